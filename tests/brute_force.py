@@ -93,7 +93,10 @@ def ranked(scores: dict, count: int) -> list[tuple]:
 
 @cache
 def post_terms(data: Dataset) -> dict[str, list[str]]:
-    bodies = {row.file_path: ("\n" + row.raw_text.replace("\r\n", "\n")).partition("\n\n")[2] for row in data.table("post_files")}
+    bodies = {
+        row.file_path: ("\n" + row.raw_text.replace("\r\n", "\n")).partition("\n\n")[2]
+        for row in data.table("post_files")
+    }
     return {path: without_stop_words(words(body), "en") for path, body in bodies.items()}
 
 
@@ -125,7 +128,9 @@ def paper_weights(data: Dataset) -> dict[tuple[str, str], Vector]:
 @cache
 def document_tokens(data: Dataset) -> dict[int, list[str]]:
     return {
-        row.doc_id: without_stop_words(regex.findall(r"[^ \t\n\v\f\r]+", (row.text or "").lower()), row.lang, ("en", "es", "fr", "de"))
+        row.doc_id: without_stop_words(
+            regex.findall(r"[^ \t\n\v\f\r]+", (row.text or "").lower()), row.lang, ("en", "es", "fr", "de")
+        )
         for row in data.table("documents")
     }
 
@@ -159,17 +164,24 @@ def distances_to_means(vectors: dict[object, Vector], groups: dict) -> dict[obje
     """For each unit vector, its squared distance to the mean of every group."""
     means = {group: mean([vectors[key] for key in keys]) for group, keys in grouped(vectors, groups.get).items()}
     norms = {group: dot(centre, centre) for group, centre in means.items()}
-    return {key: {group: 1 - 2 * dot(vector, means[group]) + norms[group] for group in means} for key, vector in vectors.items()}
+    return {
+        key: {group: 1 - 2 * dot(vector, means[group]) + norms[group] for group in means}
+        for key, vector in vectors.items()
+    }
 
 
 def cost(vectors: dict[object, Vector], groups: dict) -> float:
     """The total squared distance of unit vectors to their group's mean. Without groups they form one."""
-    means = {group: (len(keys), mean([vectors[key] for key in keys])) for group, keys in grouped(vectors, groups.get).items()}
+    means = {
+        group: (len(keys), mean([vectors[key] for key in keys])) for group, keys in grouped(vectors, groups.get).items()
+    }
     return sum(size * (1 - dot(centre, centre)) for size, centre in means.values())
 
 
 def purity(groups: dict, truth: dict) -> float:
-    return sum(Counter(map(truth.get, keys)).most_common(1)[0][1] for keys in grouped(groups, groups.get).values()) / len(groups)
+    return sum(
+        Counter(map(truth.get, keys)).most_common(1)[0][1] for keys in grouped(groups, groups.get).values()
+    ) / len(groups)
 
 
 def is_numbered_by_first_key(groups: dict) -> bool:

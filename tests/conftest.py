@@ -51,3 +51,8 @@ def empty(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Data
 @pytest.fixture(params=["awkward", "generated"])
 def data(request: pytest.FixtureRequest) -> Dataset:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def output(tmp_path: Path) -> str:
+    return str(tmp_path / "output")

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict, namedtuple
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from topicmill.sources import tables
+from topicmill.sources.snapshots import Snapshot, SnapshotTable
 
 DECLARED = {table.name: table for table in vars(tables).values() if isinstance(table, tables.Table)}
 
@@ -72,7 +75,7 @@ class Dataset:
         with duckdb.connect() as connection:
             for name in DECLARED:
                 connection.execute(f"CREATE VIEW {name} AS FROM '{self.location(name)}'")
-            return rows_of(connection.execute(statement).to_arrow_table())
+            return rows_of(connection.sql(statement).to_arrow_table())
 
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple], tolerance: float = 1e-8) -> None:
@@ -97,3 +100,41 @@ def grouped(rows: Iterable, key: Callable) -> dict:
     for row in rows:
         groups[key(row)].append(row)
     return dict(groups)
+
+
+def published(spark: SparkSession, location: str) -> list[tuple]:
+    return rows_of(SnapshotTable(spark, location).read())
+
+
+def versions(spark: SparkSession, location: str) -> int:
+    return len(list(SnapshotTable(spark, location).history()))
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+class Crash(Exception):
+    """A failure that a test brings about on purpose."""
+
+
+@contextmanager
+def crash_before_publishing(name: str, version: int = 1) -> Iterator[None]:
+    """Fail once, at the moment when a snapshot of table ``name`` is written but not yet visible."""
+    commit, crashes = SnapshotTable.commit, [Crash()]
+
+    def crash_or_commit(table: SnapshotTable, snapshot: Snapshot) -> DataFrame:
+        if crashes and table.location.endswith(f"/{name}") and snapshot.version == version:
+            raise crashes.pop()
+        return commit(table, snapshot)
+
+    with patch.object(SnapshotTable, "commit", crash_or_commit):
+        yield

@@ -14,7 +14,9 @@ from topicmill.plans import features, search, vectors
 
 def test_vocabulary_sizes(data):
     terms, folders = plain.post_terms(data), plain.post_folders(data)
-    scopes = {("folder", folder): paths for folder, paths in grouped(terms, folders.get).items()} | {("all", ""): list(terms)}
+    scopes = {
+        ("folder", folder): paths for folder, paths in grouped(terms, folders.get).items()
+    } | {("all", ""): list(terms)}
     rows = data.run(features.approx_vocabulary_size)
     assert sorted(row[:2] for row in rows) == sorted(scopes)
     for row in rows:
@@ -37,7 +39,9 @@ def test_distance_quantiles(data):
     labels, centres = plain.label_means(data)
     distances = np.sqrt(plain.squared_distances(plain.usable_vectors(data)[1], centres))
     rows = data.run(vectors.approx_distance_quantiles)
-    assert sorted(row[:2] for row in rows) == [(labels[n], pct) for n in np.unique(distances.argmin(axis=1)) for pct in (50, 90, 99)]
+    assert sorted(row[:2] for row in rows) == [
+        (labels[n], pct) for n in np.unique(distances.argmin(axis=1)) for pct in (50, 90, 99)
+    ]
     for row in rows:
         own = np.sort(distances.min(axis=1)[distances.argmin(axis=1) == labels.index(row.nearest_label)])
         low, high = math.floor((row.pct - 0.5) * len(own) / 100), math.ceil((row.pct + 0.5) * len(own) / 100)
@@ -57,7 +61,9 @@ def check_vector_neighbors(data, result):
         cosines[place[vector_id]] = -np.inf
         assert len(found) == 5
         assert sorted(row[1:] for row in found) == plain.ranked({row.neighbor_id: row.cosine for row in found}, 5)
-        assert [row.cosine for row in found] == pytest.approx([cosines[place[row.neighbor_id]] for row in found], abs=1e-12)
+        assert [row.cosine for row in found] == pytest.approx(
+            [cosines[place[row.neighbor_id]] for row in found], abs=1e-12
+        )
         fifth_best = np.partition(cosines, -5)[-5]
         hits += sum(row.cosine >= fifth_best - 1e-9 for row in found)
     assert hits >= 0.85 * len(result)

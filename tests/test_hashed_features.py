@@ -15,7 +15,10 @@ def test_known_buckets():
 
 def test_hashed_term_counts(data):
     counts = Counter(
-        (row.sentence_id, plain.bucket(token)) for row in data.table("token_rows") for token in row.raw_tokens or () if token is not None
+        (
+            row.sentence_id,
+            plain.bucket(token),
+        ) for row in data.table("token_rows") for token in row.raw_tokens or () if token is not None
     )
     assert_same_rows(data.run(features.hashed_term_counts), [(*key, count) for key, count in counts.items()])
 

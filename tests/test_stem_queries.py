@@ -12,7 +12,9 @@ def test_word_lists_keep_their_stems_aligned(data):
     for row in data.table("word_lists"):
         stemmed = row.lang in ("en", "es")
         for pos, word in enumerate(row.words or ()):
-            expected.append((row.list_id, pos, word, plain.stem(word.lower(), row.lang) if stemmed and word else word, stemmed))
+            expected.append(
+                (row.list_id, pos, word, plain.stem(word.lower(), row.lang) if stemmed and word else word, stemmed)
+            )
     assert_same_rows(data.run(text.stem_word_lists_job), expected)
 
 
@@ -60,13 +62,23 @@ def test_streamed_sentences(data):
 def test_post_stem_vectors(data):
     counts = {path: Counter(stems) for path, stems in plain.post_stems(data).items()}
     expected = [
-        (path, stem, counts[path][stem], weight) for path, vector in plain.post_vectors(data).items() for stem, weight in vector.items()
+        (
+            path,
+            stem,
+            counts[path][stem],
+            weight,
+        ) for path, vector in plain.post_vectors(data).items() for stem, weight in vector.items()
     ]
     assert_same_rows(data.run(features.post_stem_vectors), expected)
 
 
 def test_paper_keywords(data):
-    expected = [(*key, *row) for key, weights in plain.paper_weights(data).items() for row in plain.ranked(weights, 5) if row[2] > 0]
+    expected = [
+        (*key, *row)
+        for key, weights in plain.paper_weights(data).items()
+        for row in plain.ranked(weights, 5)
+        if row[2] > 0
+    ]
     assert_same_rows(data.run(features.paper_keywords), expected)
 
 
@@ -92,18 +104,28 @@ def test_cluster_top_terms(data):
 def test_cluster_representatives(data):
     expected = []
     for cluster, members in stored_clusters(data).items():
-        centre, titles = plain.unit(plain.mean(list(members.values()))), {paper.doc_id: paper.title for paper in members}
+        centre, titles = plain.unit(plain.mean(list(members.values()))), {
+            paper.doc_id: paper.title for paper in members
+        }
         cosines = {paper.doc_id: plain.dot(vector, centre) for paper, vector in members.items() if vector}
-        expected += [(*cluster, rank, doc_id, titles[doc_id], cosine) for rank, doc_id, cosine in plain.ranked(cosines, 3)]
+        expected += [
+            (*cluster, rank, doc_id, titles[doc_id], cosine) for rank, doc_id, cosine in plain.ranked(cosines, 3)
+        ]
     assert_same_rows(data.run(runs.cluster_representatives), expected)
 
 
 def test_unclustered_papers_join_the_closest_cluster(data):
     vectors = plain.non_zero_units(plain.paper_weights(data))
-    centres = {cluster: plain.unit(plain.mean(list(members.values()))) for cluster, members in stored_clusters(data).items()}
+    centres = {
+        cluster: plain.unit(plain.mean(list(members.values()))) for cluster, members in stored_clusters(data).items()
+    }
     expected = []
     for key in ((paper.project_id, paper.doc_id) for paper in data.table("papers") if paper.cluster_no is None):
-        cosines = {number: plain.dot(vectors.get(key, {}), centre) for (project, number), centre in centres.items() if project == key[0]}
+        cosines = {
+            number: plain.dot(vectors.get(key, {}), centre)
+            for (project, number), centre in centres.items()
+            if project == key[0]
+        }
         best = [row[1:] for row in plain.ranked(cosines, 1) if row[2] > 0] or [(None, None)]
         expected.append((*key, *best[0]))
     assert_same_rows(data.run(clustering.assign_unclustered_papers), expected)

@@ -2,13 +2,14 @@
 
 import math
 from collections import Counter
+from datetime import timedelta
 
 import numpy as np
 import pytest
 
 from tests import brute_force as plain
 from tests.support import assert_same_rows, grouped
-from topicmill.jobs.posts import StemVectors
+from topicmill.jobs.stem_vectors import StemVectors
 from topicmill.models import project_kmeans
 from topicmill.models.points import Sparse
 from topicmill.plans import clustering
@@ -29,12 +30,19 @@ def check_post_clusters(data, result):
     vectors = plain.post_vectors(data)
     clusters = {row.file_path: row.cluster_no for row in result if row.stem_count}
     distances = plain.distances_to_means(vectors, clusters)
-    expected = [(path, len(vector), clusters[path], distances[path][clusters[path]]) for path, vector in vectors.items()]
-    assert_same_rows(result, expected + [(path, 0, None, None) for path in plain.post_terms(data) if path not in vectors])
+    expected = [
+        (path, len(vector), clusters[path], distances[path][clusters[path]]) for path, vector in vectors.items()
+    ]
+    assert_same_rows(
+        result, expected + [(path, 0, None, None) for path in plain.post_terms(data) if path not in vectors]
+    )
     assert max(clusters.values()) < 20 and plain.is_numbered_by_first_key(clusters)
     assert np.mean(settled(distances, clusters)) >= 0.95
     assert gain_over_folders(data, clusters) >= 0.8
-    assert all(len(set(map(clusters.get, paths))) == 1 for paths in grouped(vectors, lambda path: frozenset(vectors[path].items())).values())
+    assert all(
+        len(set(map(clusters.get, paths))) == 1
+        for paths in grouped(vectors, lambda path: frozenset(vectors[path].items())).values()
+    )
 
 
 def test_post_clusters(data):
@@ -69,9 +77,13 @@ def test_method_comparison(data):
     total, methods = folders.total(), grouped(data.run(clustering.post_clustering_comparison), lambda row: row.method)
     assert methods.keys() == {"kmeans", "bisecting", "lda"}
     for rows in methods.values():
-        clusters = {number: [row.posts for row in cells] for number, cells in grouped(rows, lambda row: row.cluster_no).items()}
+        clusters = {
+            number: [row.posts for row in cells] for number, cells in grouped(rows, lambda row: row.cluster_no).items()
+        }
         assert sorted(clusters) == list(range(len(clusters))) and len(clusters) <= 20
-        assert {folder: sum(row.posts for row in cells) for folder, cells in grouped(rows, lambda row: row.folder).items()} == folders
+        assert {
+            folder: sum(row.posts for row in cells) for folder, cells in grouped(rows, lambda row: row.folder).items()
+        } == folders
         apart = entropy(map(sum, clusters.values())) + entropy(folders.values())
         purity, nmi = sum(map(max, clusters.values())) / total, 2 * (apart - entropy(row.posts for row in rows)) / apart
         assert all((row.purity, row.nmi) == pytest.approx((purity, nmi)) for row in rows)
@@ -108,8 +120,14 @@ def test_paper_clusters_of_projects_too_large_for_one_task(generated, monkeypatc
 
 def test_document_clusters(data):
     def cosines(groups):
-        centres = {group: plain.unit(plain.mean([vectors[key] for key in keys])) for group, keys in grouped(vectors, groups.get).items()}
-        return {key: {group: plain.dot(vector, centre) for group, centre in centres.items()} for key, vector in vectors.items()}
+        centres = {
+            group: plain.unit(plain.mean([vectors[key] for key in keys]))
+            for group, keys in grouped(vectors, groups.get).items()
+        }
+        return {
+            key: {group: plain.dot(vector, centre) for group, centre in centres.items()}
+            for key, vector in vectors.items()
+        }
 
     def total_cosine(groups):
         return sum(to_all[groups.get(key)] for key, to_all in cosines(groups).items())
@@ -118,10 +136,30 @@ def test_document_clusters(data):
     vectors, clusters = plain.non_zero_units(plain.hashed_tfidf(tokens)), {row.doc_id: row.cluster_no for row in result}
     to_centres, expected = cosines(clusters), []
     for number, keys in grouped(vectors, clusters.get).items():
-        top_terms = " ".join(row[1] for row in plain.ranked(Counter(term for key in keys for term in set(tokens[key])), 5))
+        top_terms = " ".join(
+            row[1] for row in plain.ranked(Counter(term for key in keys for term in set(tokens[key])), 5)
+        )
         expected += [(key, number, to_centres[key][number], len(keys), top_terms) for key in keys]
     assert_same_rows(result, expected)
     assert max(clusters.values()) < 4 and plain.is_numbered_by_first_key(clusters)
     assert np.mean([row.cosine >= max(to_centres[row.doc_id].values()) - 1e-9 for row in result]) >= 0.99
     single, by_language = total_cosine({}), total_cosine({row.doc_id: row.lang for row in data.table("documents")})
     assert total_cosine(clusters) - single >= 0.7 * (by_language - single)
+
+
+def test_cluster_trends_count_older_and_new_posts(data):
+    files = data.table("post_files")
+    border = max(row.modified_at for row in files) - timedelta(days=7)
+    stems = {path: {plain.stem(term, "en") for term in terms} for path, terms in plain.post_terms(data).items()}
+    older, newer = (
+        [stems[row.file_path] for row in files if (row.modified_at > border) == new] for new in (False, True)
+    )
+    df = Counter(stem for held in older for stem in held)
+    old_total, new_total = (
+        sum(any(2 <= df[s] <= len(older) / 2 for s in held) for held in side) for side in (older, newer)
+    )
+
+    rows = data.run(clustering.post_cluster_trends)
+    assert (sum(row.older_posts for row in rows), sum(row.new_posts for row in rows)) == (old_total, new_total)
+    assert all(row.growth == pytest.approx(row.new_posts / new_total / (row.older_posts / old_total)) for row in rows)
+    assert all(df[stem] >= 2 for row in rows for stem in row.top_stems.split())

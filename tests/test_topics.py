@@ -27,14 +27,18 @@ def test_topics_list_vocabulary_stems_by_probability(data):
         probabilities = [row.probability for row in rows]
         assert [row.rank for row in rows] == list(range(1, 11))
         assert len({row.stem for row in rows} & vocabulary) == 10
-        assert probabilities == sorted(probabilities, reverse=True) and probabilities[-1] > 0 and sum(probabilities) <= 1
+        assert probabilities == sorted(
+            probabilities, reverse=True
+        ) and probabilities[-1] > 0 and sum(probabilities) <= 1
 
 
 def test_topics_follow_the_newsgroups(generated):
     homes = plain.homes(plain.post_vectors(generated), plain.post_folders(generated))
     rows = generated.run(topics.lda_topic_terms)
     assert len({row.stem for row in rows}) >= 100
-    assert len({home for (_, home), stems in Counter((row.topic, homes[row.stem]) for row in rows).items() if stems >= 5}) >= 8
+    assert len(
+        {home for (_, home), stems in Counter((row.topic, homes[row.stem]) for row in rows).items() if stems >= 5}
+    ) >= 8
 
 
 def test_every_post_is_a_mixture_with_one_strongest_topic(data):
@@ -45,7 +49,9 @@ def test_every_post_is_a_mixture_with_one_strongest_topic(data):
         shares = [row.share for row in rows]
         strongest[path] = np.argmax(shares)
         assert min(shares) >= 0 and sum(shares) == pytest.approx(1, abs=1e-12)
-        assert [(row.topic, row.strongest) for row in rows] == [(topic, topic == strongest[path]) for topic in range(20)]
+        assert [(row.topic, row.strongest) for row in rows] == [
+            (topic, topic == strongest[path]) for topic in range(20)
+        ]
     assert plain.purity(strongest, plain.post_folders(data)) >= 0.5
 
 
@@ -82,13 +88,18 @@ def frequent_terms(data):
 
 def check_word_vectors(data, result):
     """Checks that posts are the means of their terms, and returns how much closer terms of one home are."""
-    found = {key: np.array([row.weight for row in rows]) for key, rows in grouped(sorted(result), lambda row: row[:2]).items()}
+    found = {
+        key: np.array([row.weight for row in rows])
+        for key, rows in grouped(sorted(result), lambda row: row[:2]).items()
+    }
     known = frequent_terms(data)
     posts = {path: [term for term in terms if term in known] for path, terms in plain.post_terms(data).items()}
     assert found.keys() == {("term", term) for term in known} | {("post", path) for path in posts if posts[path]}
     assert all(vector.shape == (100,) and np.isfinite(vector).all() for vector in found.values())
     for path in filter(posts.get, posts):
-        np.testing.assert_allclose(found["post", path], np.mean([found["term", term] for term in posts[path]], axis=0), atol=1e-12)
+        np.testing.assert_allclose(
+            found["post", path], np.mean([found["term", term] for term in posts[path]], axis=0), atol=1e-12
+        )
 
     homes = plain.homes(posts, plain.post_folders(data))
     units = np.array([found["term", term] / np.linalg.norm(found["term", term]) for term in homes])
@@ -128,9 +139,13 @@ def test_neighbouring_words_share_a_newsgroup(generated):
 
 def test_posts_cluster_by_meaning(data):
     rows, known, terms = data.run(topics.word_vector_post_clusters), frequent_terms(data), plain.post_terms(data)
-    assert sorted(row[:2] for row in rows) == sorted((path, sum(term in known for term in terms[path])) for path in terms)
+    assert sorted(row[:2] for row in rows) == sorted(
+        (path, sum(term in known for term in terms[path])) for path in terms
+    )
     assert all((row.cluster_no is None) == (row.known_terms == 0) for row in rows)
     clusters = {row.file_path: row.cluster_no for row in rows if row.known_terms}
     assert max(clusters.values()) < 20 and plain.is_numbered_by_first_key(clusters)
-    assert all(len(set(map(clusters.get, paths))) == 1 for paths in grouped(clusters, lambda path: tuple(terms[path])).values())
+    assert all(
+        len(set(map(clusters.get, paths))) == 1 for paths in grouped(clusters, lambda path: tuple(terms[path])).values()
+    )
     assert plain.purity(clusters, plain.post_folders(data)) >= 0.45

@@ -24,7 +24,10 @@ def test_refining_class_centres(data):
             centres[number] = matrix[nearest == number].mean(axis=0)
         if np.linalg.norm(centres - before, axis=1).max() <= 1e-4:
             break
-    expected = [(row.vector_id, labels[d.argmin()], float(d.min())) for row, d in zip(rows, plain.squared_distances(matrix, centres))]
+    expected = [
+        (row.vector_id, labels[d.argmin()], float(d.min()))
+        for row, d in zip(rows, plain.squared_distances(matrix, centres))
+    ]
     assert_same_rows(data.run(clustering.kmeans_from_label_means), expected)
 
 
@@ -33,11 +36,14 @@ def test_centres_follow_the_stream_day_by_day(data):
     centres, weights = np.array([row.features for row in rows[:10]]), np.zeros(10)
     for day in grouped(rows, lambda row: row.created_at.date()).values():
         matrix = np.array([row.features for row in day])
-        nearest = plain.squared_distances(matrix, centres).argmin(axis=1)
+        # Several centres start equal and stay so in exact arithmetic; their last bits must not break the tie.
+        nearest = plain.squared_distances(matrix, centres).round(9).argmin(axis=1)
         weights *= 0.9
         for number in np.unique(nearest):
             members = matrix[nearest == number]
-            centres[number] = (centres[number] * weights[number] + members.sum(axis=0)) / (weights[number] + len(members))
+            centres[number] = (centres[number] * weights[number] + members.sum(axis=0)) / (
+                weights[number] + len(members)
+            )
             weights[number] += len(members)
     expected = [(number, pos, float(value), float(weights[number])) for (number, pos), value in np.ndenumerate(centres)]
     assert_same_rows(data.run(streams.stream_kmeans_centers), expected)
@@ -49,11 +55,16 @@ def test_kmeans(data):
     labels = np.array([clusters[row.vector_id] for row in rows])
     distances = plain.squared_distances(matrix, means_of(matrix, labels))
     own = distances[np.arange(len(rows)), labels]
-    assert_same_rows(result, zip((row.vector_id for row in rows), labels.tolist(), np.bincount(labels)[labels].tolist(), own.tolist()))
+    assert_same_rows(
+        result,
+        zip((row.vector_id for row in rows), labels.tolist(), np.bincount(labels)[labels].tolist(), own.tolist()),
+    )
     assert labels.max() == 9 and plain.is_numbered_by_first_key(clusters)
     assert np.mean(own <= distances.min(axis=1) + 1e-9) >= 0.99
     assert own.sum() <= 1.1 * cost_of_label_means(data)
-    assert len({(tuple(row.features), clusters[row.vector_id]) for row in rows}) == len({tuple(row.features) for row in rows})
+    assert len({(tuple(row.features), clusters[row.vector_id]) for row in rows}) == len(
+        {tuple(row.features) for row in rows}
+    )
 
 
 def test_sweep_reports_true_costs_and_silhouettes(data):
@@ -66,7 +77,9 @@ def test_sweep_reports_true_costs_and_silhouettes(data):
         labels, cost = distances.argmin(axis=1), distances.min(axis=1).sum()
         sizes, is_own = np.bincount(labels), np.eye(k, dtype=bool)[labels]
         totals = between_all @ is_own
-        within, between = totals[is_own] / np.maximum(sizes[labels] - 1, 1), np.where(is_own, np.inf, totals / sizes).min(axis=1)
+        within, between = totals[is_own] / np.maximum(sizes[labels] - 1, 1), np.where(
+            is_own, np.inf, totals / sizes
+        ).min(axis=1)
         silhouette = np.where(sizes[labels] > 1, (between - within) / np.maximum(within, between), 0).mean()
         assert plain.is_numbered_by_first_key({row.vector_id: label for row, label in zip(rows, labels)})
         assert all(row[-3:] == pytest.approx((sizes[row.cluster_no], cost, silhouette)) for row in model)
@@ -78,7 +91,9 @@ def memberships(data):
     rows, matrix = plain.usable_vectors(data)
     found = grouped(sorted(data.run(clustering.gmm_dct_memberships)), lambda row: row.vector_id)
     assert len(found) == len(rows)
-    return matrix @ plain.dct_basis(32, 8, range(32)), np.array([[each.probability for each in found[row.vector_id]] for row in rows])
+    return matrix @ plain.dct_basis(32, 8, range(32)), np.array(
+        [[each.probability for each in found[row.vector_id]] for row in rows]
+    )
 
 
 def test_memberships_are_probabilities_with_the_largest_component_first(data):

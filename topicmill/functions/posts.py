@@ -79,7 +79,8 @@ def zone_minutes(fields: str) -> Column:
     """Minutes east of UTC for a column of :func:`date_fields`; null if the zone is absent or unknown."""
     named = " ".join(f"WHEN {fields}.zone = '{name}' THEN {60 * hours}" for name, hours in ZONE_HOURS.items())
     hhmm = f"try_cast({fields}.zone AS int)"
-    return F.expr(f"CASE {named} WHEN {fields}.zone RLIKE '^[+-][0-9]{{4}}$' THEN {hhmm} DIV 100 * 60 + {hhmm} % 100 END")
+    numeric = f"WHEN {fields}.zone RLIKE '^[+-][0-9]{{4}}$' THEN {hhmm} DIV 100 * 60 + {hhmm} % 100"
+    return F.expr(f"CASE {named} {numeric} END")
 
 
 def clock_time(fields: str) -> Column:

@@ -39,5 +39,6 @@ def sum_norm(vector: str) -> Column:
 
 def euclidean_norm(vector: str) -> Column:
     """The Euclidean length. The slower ``hypot`` takes over where the squares overflow or vanish."""
-    return F.expr(f"""aggregate({vector}, 0D, (total, x) -> total + x * x, squares -> IF(
-        squares > 1e-280 AND squares < 1e280, sqrt(squares), aggregate({vector}, 0D, (total, x) -> hypot(total, x))))""")
+    careful = f"aggregate({vector}, 0D, (total, x) -> hypot(total, x))"
+    root = f"squares -> IF(squares > 1e-280 AND squares < 1e280, sqrt(squares), {careful})"
+    return F.expr(f"aggregate({vector}, 0D, (total, x) -> total + x * x, {root})")

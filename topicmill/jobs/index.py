@@ -29,7 +29,11 @@ def index_documents(spark: SparkSession, papers: str, requests: str, output: str
     Publishes ``index``, where a written document also keeps its whole JSON, and ``rejected_requests``.
     """
     batch = INDEX_REQUESTS.read(spark, requests)
-    return _apply_once(spark, papers, output, [batch], lambda index: index_writes.apply_writes(index, _writes(batch, output)))
+
+    def written(index: DataFrame) -> DataFrame:
+        return index_writes.apply_writes(index, _writes(batch, output))
+
+    return _apply_once(spark, papers, output, [batch], written)
 
 
 def update_documents(spark: SparkSession, papers: str, updates: str, output: str) -> DataFrame:
@@ -124,13 +128,11 @@ def refresh_term_statistics(spark: SparkSession, papers: str, requests: str, out
     stored, batch = PAPERS.read(spark, papers, spread=True), INDEX_REQUESTS.read(spark, requests)
     table, base = SnapshotTable(spark, f"{output}/frequencies"), fingerprint(stored)
     counted = next((snapshot for snapshot in table.history() if snapshot.label == base), None)
-    if counted:
-        before = table.read(counted)
-    else:
-        before = table.publish(tfidf.document_frequencies(stored.withColumn("terms", words("body")), ["project_id"]), base)
+    full_count = tfidf.document_frequencies(stored.withColumn("terms", words("body")), ["project_id"])
+    before = table.read(counted) if counted else table.publish(full_count, base)
 
-    written = index_writes.latest_writes(index_writes.parse_requests(batch)).selectExpr(*KEY, "winner.body AS new_body")
-    bodies = written.join(stored, KEY, "left").selectExpr("project_id", "stack(2, new_body, 1, body, -1) AS (body, step)")
+    writes = index_writes.latest_writes(index_writes.parse_requests(batch)).join(stored, KEY, "left")
+    bodies = writes.selectExpr("project_id", "stack(2, winner.body, 1, body, -1) AS (body, step)")
     steps = tfidf.distinct_terms(bodies.withColumn("terms", words("body")))
     term = ["project_id", "term"]
     changes = steps.groupBy(term).agg(F.expr("sum(step) AS change")).where("change != 0")

@@ -8,9 +8,9 @@ from topicmill.models.project_kmeans import cluster_projects
 from topicmill.operators import term_centres
 from topicmill.operators.index_updates import set_clusters
 from topicmill.operators.papers import KEY, project_weights
-from topicmill.operators.skew import Lookup
 from topicmill.sources.snapshots import SnapshotTable
 from topicmill.sources.tables import PAPERS, fingerprint
+from topicmill.sources.workspace import materialize
 
 
 def cluster_papers(spark: SparkSession, papers: str, output: str, clusters: int = 6, run_no: int = 1) -> DataFrame:
@@ -38,10 +38,10 @@ def assign_unclustered(spark: SparkSession, papers: str, output: str) -> DataFra
     Publishes ``assignments`` (returned; null where no cluster shares a stem with the paper) and ``index``.
     """
     index = PAPERS.read(spark, papers, "keep", spread=True)
-    weights = project_weights(index)
+    weights = materialize(project_weights(index).select(*KEY, "cluster_no", "term", "unit_weight"))
     directions = term_centres.directions(weights.where("cluster_no IS NOT NULL"), ["project_id", "cluster_no"])
     waiting = weights.where("cluster_no IS NULL").drop("cluster_no")
-    closest = term_centres.closest(waiting, Lookup(directions, ["project_id", "term"]), KEY, "cluster_no")
+    closest = term_centres.closest(waiting, directions, ["project_id"], KEY, "cluster_no")
     everyone = index.where("cluster_no IS NULL").select(KEY).join(closest, KEY, "left")
     assignments = SnapshotTable(spark, f"{output}/assignments").publish(everyone)
     SnapshotTable(spark, f"{output}/index").publish(set_clusters(index, assignments))

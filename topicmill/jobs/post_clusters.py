@@ -8,16 +8,20 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.jobs.posts import StemVectors
-from topicmill.jobs.topics import mixtures_stage, top_stems
+from topicmill.functions.arrays import list_values
+from topicmill.jobs.stem_vectors import StemVectors, count_stems, weigh_stems
+from topicmill.jobs.topics import mixtures_stage
 from topicmill.models import kmeans
+from topicmill.models.points import SparsePoints, with_scores
 from topicmill.operators import term_centres
 from topicmill.operators.agreement import agreement
-from topicmill.operators.frames import local_frame
+from topicmill.operators.frames import in_rank_order, local_frame
 from topicmill.sources.snapshots import SnapshotTable
+from topicmill.sources.tables import POST_FILES
 from topicmill.sources.workspace import materialize
 
 
@@ -27,7 +31,16 @@ def cluster_posts(spark: SparkSession, posts: str, output: str, clusters: int =
     Publishes the stem vectors, ``centres``, ``summary`` (size and top stems) and ``assignments``. The
     last has one row per post, with null cluster and distance for a post without vocabulary stems.
     """
-    return _kmeans_stage(StemVectors.build(spark, posts, output), output, clusters)
+    return kmeans_stage(StemVectors.build(spark, posts, output), output, clusters)
+
+
+def assign_posts(spark: SparkSession, posts: str, model: str, output: str) -> DataFrame:
+    """Put further posts into the clusters of an earlier cluster-posts run, without refitting.
+
+    Publishes ``new_assignments``, with one row per post that has a stem of the saved vocabulary.
+    """
+    assignments = nearest_saved_cluster(POST_FILES.read(spark, posts, spread=True), model)
+    return SnapshotTable(spark, f"{output}/new_assignments").publish(assignments)
 
 
 def build_post_tree(spark: SparkSession, posts: str, output: str, leaves: int = 20) -> DataFrame:
@@ -47,40 +60,58 @@ def compare_methods(spark: SparkSession, posts: str, output: str, clusters: int
     """
     features = StemVectors.build(spark, posts, output)
     assignments = {
-        "kmeans": _kmeans_stage(features, output, clusters),
+        "kmeans": kmeans_stage(features, output, clusters),
         "bisecting": _tree_stage(features, output, clusters),
         "lda": mixtures_stage(features, output, clusters).withColumnRenamed("strongest", "cluster_no"),
     }
-    labelled = reduce(
-        DataFrame.union,
-        (rows.selectExpr(f"'{method}' AS method", "file_path", "cluster_no") for method, rows in assignments.items()),
-    )
+    labelled = (rows.selectExpr(f"'{name}' AS method", "file_path", "cluster_no") for name, rows in assignments.items())
     cells = materialize(
-        labelled.join(features.non_zero, "file_path")
+        reduce(DataFrame.union, labelled)
+        .join(features.non_zero, "file_path")
         .groupBy("method", "cluster_no", "folder")
         .agg(F.expr("count(*) AS posts"))
         .withColumn("cluster_no", F.expr("dense_rank() OVER (PARTITION BY method ORDER BY cluster_no) - 1"))
     )
-    return cells.join(agreement(cells, ["method"], "cluster_no", "folder", "posts").select("method", "purity", "nmi"), "method")
+    scores = agreement(cells, ["method"], "cluster_no", "folder", "posts")
+    return cells.join(scores.select("method", "purity", "nmi"), "method")
 
 
-def _kmeans_stage(features: StemVectors, output: str, clusters: int) -> DataFrame:
+def kmeans_stage(features: StemVectors, output: str, clusters: int) -> DataFrame:
     spark, label = features.vectors.sparkSession, f"{features.label} clusters={clusters}"
 
     def fit() -> DataFrame:
         clustering = _cluster(features, clusters, kmeans.Centres)
-        means, sizes = clustering.centres.means, clustering.centres.sizes.astype(int)
-        centres = local_frame(spark, zip(range(clusters), sizes, means), "cluster_no int, size bigint, centre array<double>")
-        centres = SnapshotTable(spark, f"{output}/centres").publish(centres, label)
-        described = top_stems(features, means, "cluster_no", 10).groupBy("cluster_no")
-        described = described.agg(F.expr("sort_array(collect_list(struct(rank, stem))).stem AS top_stems"))
-        SnapshotTable(spark, f"{output}/summary").publish(centres.drop("centre").join(described, "cluster_no"), label)
-        everyone = features.vectors.selectExpr("file_path", "bigint(size(stem_indices)) AS stem_count")
-        return everyone.join(clustering.assignments.select("file_path", "cluster_no", "sq_distance"), "file_path", "left")
+        rows = zip(range(clusters), clustering.centres.sizes.astype(int), clustering.centres.means)
+        centres = local_frame(spark, rows, "cluster_no int, size bigint, centre array<double>")
+        sizes = SnapshotTable(spark, f"{output}/centres").publish(centres, label).drop("centre")
+        top_stems = (
+            features.top_stems(clustering.centres.means, "cluster_no", 10)
+            .groupBy("cluster_no")
+            .agg(in_rank_order("stem").alias("top_stems"))
+        )
+        SnapshotTable(spark, f"{output}/summary").publish(sizes.join(top_stems, "cluster_no", "left"), label)
+        everyone = features.vectors.join(clustering.assignments, "file_path", "left")
+        return everyone.selectExpr("file_path", "bigint(size(stem_indices)) AS stem_count", "cluster_no", "sq_distance")
 
     return SnapshotTable(spark, f"{output}/assignments").publish_once(label, fit)
 
 
+def nearest_saved_cluster(files: DataFrame, model: str) -> DataFrame:
+    """``file_path`` and ``cluster_no`` under the vocabulary and centres published at ``model``."""
+    vocabulary, centres = (SnapshotTable(files.sparkSession, f"{model}/{name}") for name in ("vocabulary", "centres"))
+    stems, label = vocabulary.read(), vocabulary.latest().label
+    saved = centres.read().toArrow().sort_by("cluster_no")
+    if not centres.latest().label.startswith(label):
+        raise ValueError(f"the centres at {model} were fitted to another vocabulary; finish the clustering job first")
+    features = StemVectors(label, stems, weigh_stems(count_stems(files), stems))
+    means = list_values(saved["centre"]).reshape(saved.num_rows, features.weights.width)
+
+    def nearest(points: SparsePoints) -> dict[str, np.ndarray]:
+        return {"cluster_no": points.nearest(means)[0].astype(np.int32)}
+
+    return with_scores(features.non_zero, features.weights, nearest, "cluster_no int").select("file_path", "cluster_no")
+
+
 def _tree_stage(features: StemVectors, output: str, leaves: int) -> DataFrame:
     spark, label = features.vectors.sparkSession, f"{features.label} leaves={leaves}"
 
@@ -103,6 +134,7 @@ def _cluster(features: StemVectors, clusters: int, kind: type[kmeans.Centres]) -
     if layout.size <= layout.width:
         return clustering
     # The rarest stems shared columns of the model, so the distances are measured again with all of them apart.
-    weights = features.non_zero.selectExpr("file_path", "inline(arrays_zip(stem_indices, unit_weights)) AS (term, unit_weight)")
-    members = clustering.assignments.select("file_path", "cluster_no")
-    return kmeans.Clustering(term_centres.distances_to_own_mean(weights, members, ["file_path"], "cluster_no"), clustering.centres)
+    entries = "inline(arrays_zip(stem_indices, unit_weights)) AS (term, unit_weight)"
+    weights, members = features.non_zero.selectExpr("file_path", entries), clustering.assignments.drop("sq_distance")
+    measured = term_centres.distances_to_own_mean(weights, members, ["file_path"], "cluster_no")
+    return kmeans.Clustering(measured, clustering.centres)

@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.posts import newsgroup_names
 from topicmill.functions.text import bag_of
-from topicmill.models.points import Sparse
+from topicmill.jobs.stem_vectors import StemVectors
 from topicmill.operators import term_centres, tfidf
-from topicmill.operators.posts import parse, post_stems, post_terms
-from topicmill.operators.skew import Lookup, lookup_join
+from topicmill.operators.posts import parse, post_terms
 from topicmill.sources import post_tree
 from topicmill.sources.snapshots import SnapshotTable
-from topicmill.sources.tables import POST_FILES, fingerprint
+from topicmill.sources.tables import POST_FILES
 from topicmill.sources.workspace import materialize
 
 
@@ -56,74 +52,6 @@ def build_vocabulary(spark: SparkSession, posts: str, output: str, size: int = 1
     return SnapshotTable(spark, f"{output}/vocabulary").publish(chosen.selectExpr(*columns))
 
 
-@dataclass(frozen=True)
-class StemVectors:
-    """The published features of a set of posts. ``label`` identifies the files they were built from.
-
-    ``vectors`` has one row per post, with the aligned arrays ``stems``, ``stem_indices``, ``occurrences``
-    and ``unit_weights``. ``vocabulary`` has each ``stem`` with its ``stem_index``, counts and ``idf``.
-    """
-
-    label: str
-    vocabulary: DataFrame
-    vectors: DataFrame
-
-    @classmethod
-    def build(cls, spark: SparkSession, posts: str, output: str) -> StemVectors:
-        """Publish ``stem_counts``, ``vocabulary`` and ``vectors``, skipping those already built from ``posts``."""
-        files = POST_FILES.read(spark, posts, spread=True)
-        label = fingerprint(files)
-
-        def count_stems() -> DataFrame:
-            return post_stems(files).select("file_path", "folder", bag_of("terms").alias("bag"))
-
-        def choose_stems() -> DataFrame:
-            total = bags.count()
-            chosen = tfidf.vocabulary(bags.selectExpr("inline(bag)"), total).withColumn("idf", tfidf.idf(total))
-            return chosen.withColumnsRenamed({"term": "stem", "term_index": "stem_index"})
-
-        bags = SnapshotTable(spark, f"{output}/stem_counts").publish_once(label, count_stems)
-        vocabulary = SnapshotTable(spark, f"{output}/vocabulary").publish_once(label, choose_stems)
-        vectors = SnapshotTable(spark, f"{output}/vectors").publish_once(label, lambda: _weigh_stems(bags, vocabulary))
-        return cls(label, vocabulary, vectors)
-
-    @cached_property
-    def size(self) -> int:
-        return self.vocabulary.count()
-
-    @property
-    def non_zero(self) -> DataFrame:
-        return self.vectors.where("size(stem_indices) > 0")
-
-    @property
-    def weights(self) -> Sparse:
-        return Sparse("stem_indices", "unit_weights", self.size)
-
-    @property
-    def counts(self) -> Sparse:
-        return Sparse("stem_indices", "occurrences", self.size)
-
-
-def _weigh_stems(bags: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    counts = bags.selectExpr("file_path", "folder", "inline_outer(bag) AS (stem, occurrences)")
-    entry = "IF(idf IS NULL, NULL, struct(stem_index, stem, occurrences, occurrences * idf AS weight))"
-    # The length is summed over the sorted array, so not even its last bit depends on the order of the rows.
-    return (
-        lookup_join(counts, vocabulary.select("stem", "stem_index", "idf"), ["stem"], "left")
-        .groupBy("file_path", "folder")
-        .agg(F.expr(f"sort_array(collect_list({entry})) AS entries"))
-        .selectExpr(
-            "file_path",
-            "folder",
-            "entries.stem AS stems",
-            "entries.stem_index AS stem_indices",
-            "entries.occurrences AS occurrences",
-            """aggregate(entries.weight, 0D, (total, weight) -> total + weight * weight,
-                         total -> transform(entries.weight, weight -> weight / sqrt(total))) AS unit_weights""",
-        )
-    )
-
-
 def build_stem_vectors(spark: SparkSession, posts: str, output: str) -> DataFrame:
     """Build the stem counts and tf-idf vectors that the clustering and topic jobs learn from.
 
@@ -136,19 +64,21 @@ def save_folder_model(files: DataFrame, model: str) -> None:
     """Fit and publish ``term_weights`` and each folder's direction, ``centres``."""
     spark, documents = files.sparkSession, post_terms(files)
     idfs = SnapshotTable(spark, f"{model}/term_weights").publish(tfidf.inverse_frequencies(documents))
-    counts = lookup_join(tfidf.term_counts(documents), idfs.where("idf > 0"), ["term"])
+    counts = tfidf.idf_lookup(idfs.where("idf > 0")).join(tfidf.term_counts(documents))
     centres = term_centres.directions(tfidf.unit_weights(counts, ["file_path"]), ["folder"])
     SnapshotTable(spark, f"{model}/centres").publish(centres)
 
 
 def predict_folders(files: DataFrame, model: str) -> DataFrame:
     """Each post's ``predicted_folder`` and ``cosine`` under a saved model, and how many of its terms are new."""
-    idfs, centres = (SnapshotTable(files.sparkSession, f"{model}/{name}").read() for name in ("term_weights", "centres"))
+    idfs = SnapshotTable(files.sparkSession, f"{model}/term_weights").read()
+    centres = SnapshotTable(files.sparkSession, f"{model}/centres").read()
     counts = post_terms(files).select("file_path", F.inline_outer(bag_of("terms")))
-    weights = materialize(tfidf.unit_weights(lookup_join(counts, idfs, ["term"], "left"), ["file_path"]))
-    closest = term_centres.closest(weights.where("idf > 0"), Lookup(centres, ["term"]), ["file_path"], "folder")
+    weights = materialize(tfidf.unit_weights(tfidf.idf_lookup(idfs).join(counts, "left"), ["file_path"]))
+    closest = term_centres.closest(weights.where("idf > 0"), centres, [], ["file_path"], "folder")
     unseen = weights.groupBy("file_path").agg(F.expr("count(term) - count(idf) AS unseen_terms"))
-    return unseen.join(closest, "file_path", "left").selectExpr("file_path", "folder AS predicted_folder", "cosine", "unseen_terms")
+    everyone = unseen.join(closest, "file_path", "left")
+    return everyone.selectExpr("file_path", "folder AS predicted_folder", "cosine", "unseen_terms")
 
 
 def fit_folder_model(spark: SparkSession, posts: str, output: str) -> None:

@@ -6,13 +6,11 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from topicmill.functions.numbers import draw
-from topicmill.jobs.posts import StemVectors
+from topicmill.jobs.stem_vectors import StemVectors
 from topicmill.models import topics as lda
 from topicmill.models.training import TrainingSet
-from topicmill.operators.blocks import best_columns
 from topicmill.operators.frames import local_frame
 from topicmill.sources.snapshots import SnapshotTable
 
@@ -24,7 +22,8 @@ def learn_topics(spark: SparkSession, posts: str, output: str, topics: int = 20,
     """
     features = StemVectors.build(spark, posts, output)
     probabilities = _topics_stage(features, output, topics).term_probabilities()
-    return top_stems(features, probabilities, "topic", stems).selectExpr("topic", "rank", "stem", "weight AS probability")
+    described = features.top_stems(probabilities, "topic", stems)
+    return described.selectExpr("topic", "rank", "stem", "weight AS probability")
 
 
 def infer_mixtures(spark: SparkSession, posts: str, output: str, topics: int = 20) -> DataFrame:
@@ -56,7 +55,10 @@ def select_topic_count(
             best = candidates[np.argmin(perplexities)]
             for topics, perplexity in zip(candidates, perplexities):
                 report.append((topics, training.count, testing.count, perplexity, baseline, topics == best))
-    schema = "topics int, training_posts bigint, held_out_posts bigint, perplexity double, one_topic_perplexity double, chosen boolean"
+    schema = (
+        "topics int, training_posts bigint, held_out_posts bigint, "
+        "perplexity double, one_topic_perplexity double, chosen boolean"
+    )
     return SnapshotTable(spark, f"{output}/topic_counts").publish(local_frame(spark, report, schema), features.label)
 
 
@@ -79,11 +81,3 @@ def _topics_stage(features: StemVectors, output: str, topics: int) -> lda.TopicM
 
     stored = SnapshotTable(spark, f"{output}/topics").publish_once(f"{features.label} topics={topics}", fit)
     return lda.TopicModel.from_frame(stored)
-
-
-def top_stems(features: StemVectors, matrix: np.ndarray, row_name: str, count: int) -> DataFrame:
-    """For each row of a model over the vocabulary: ``rank``, ``stem`` and ``weight`` of its heaviest stems."""
-    best = best_columns(matrix[:, : features.weights.own].copy(), count)
-    rows = [(row, place + 1, column, matrix[row, column]) for (row, place), column in np.ndenumerate(best)]
-    heaviest = local_frame(features.vectors.sparkSession, rows, f"{row_name} int, rank int, stem_index bigint, weight double")
-    return features.vocabulary.select("stem_index", "stem").join(F.broadcast(heaviest.where("weight > 0")), "stem_index")

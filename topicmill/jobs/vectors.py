@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.functions.numbers import denoised
 from topicmill.functions.vectors import defect, is_usable, is_valid
 from topicmill.models import kmeans, mixture
-from topicmill.models.classes import Classes
-from topicmill.models.points import Dense, DensePoints, score
+from topicmill.models.classes import Page, class_moments
+from topicmill.models.points import Dense, DensePoints, with_scores
 from topicmill.models.training import TrainingSet
 from topicmill.operators import dct
-from topicmill.operators.frames import local_frame
+from topicmill.operators.frames import collect_if_small, local_frame
 from topicmill.sources.snapshots import ModelLog, SnapshotTable
 from topicmill.sources.tables import FEATURE_VECTORS, VECTOR_LENGTH, fingerprint
 
+# The most centres that a k-means model, which travels to every task, may have.
+MAX_CENTRES = 100_000
+
 
 def transform_vectors(spark: SparkSession, vectors: str, output: str, inverse: bool = False) -> DataFrame:
     """Store every valid vector beside its discrete cosine transform, or its inverse transform.
@@ -29,7 +34,9 @@ def transform_vectors(spark: SparkSession, vectors: str, output: str, inverse: b
     return SnapshotTable(spark, f"{output}/vectors").publish(transformed)
 
 
-def cluster_vectors(spark: SparkSession, vectors: str, output: str, clusters: int = 10, length: int = VECTOR_LENGTH) -> DataFrame:
+def cluster_vectors(
+    spark: SparkSession, vectors: str, output: str, clusters: int = 10, length: int = VECTOR_LENGTH
+) -> DataFrame:
     """Learn k-means clusters without labels. Saves ``centres`` and publishes ``assignments``."""
     clustering = kmeans.cluster(_usable(spark, vectors, length), "vector_id", Dense("features", length), clusters)
     means = clustering.centres.means
@@ -38,7 +45,12 @@ def cluster_vectors(spark: SparkSession, vectors: str, output: str, clusters: in
 
 
 def refine_class_centres(
-    spark: SparkSession, vectors: str, output: str, max_passes: int = 20, tolerance: float = 1e-4, length: int = VECTOR_LENGTH
+    spark: SparkSession,
+    vectors: str,
+    output: str,
+    max_passes: int = 20,
+    tolerance: float = 1e-4,
+    length: int = VECTOR_LENGTH,
 ) -> DataFrame:
     """Run k-means from the mean of each label until no centre moves by more than ``tolerance``.
 
@@ -48,8 +60,11 @@ def refine_class_centres(
     rows, log = _usable(spark, vectors, length), ModelLog(spark, f"{output}/centres")
     source = fingerprint(rows)
     if (log.latest() or {}).get("source") != source:
-        classes = Classes.fit(rows, length)
-        log.save(source=source, passes=0, settled=len(classes.labels) == 0, labels=classes.labels, means=classes.means)
+        classes = collect_if_small(class_moments(rows), MAX_CENTRES)
+        if classes is None:
+            raise ValueError(f"{vectors} has more than {MAX_CENTRES} labels, too many to serve as k-means centres")
+        start = Page.of(classes, length)
+        log.save(source=source, passes=0, settled=classes.num_rows == 0, labels=start.labels, means=start.means)
     state = log.latest()
     with TrainingSet(rows.select("vector_id", "features"), "vector_id", Dense("features", length)) as training:
         while not state["settled"] and state["passes"] < max_passes:
@@ -70,17 +85,22 @@ def assign_vectors(spark: SparkSession, vectors: str, model: str) -> DataFrame:
         return local_frame(spark, [], "vector_id bigint, cluster_no int, sq_distance double")
     labels, means = np.array(state["labels"], np.int32), np.array(state["means"])
 
-    def nearest(points: DensePoints) -> dict[str, np.ndarray]:
-        distances = points.squared_distances(means)
-        return {"cluster_no": labels[distances.argmin(axis=1)], "sq_distance": distances.min(axis=1)}
+    def scorer(points: DensePoints) -> dict[str, np.ndarray]:
+        nearest, distances = points.nearest(means)
+        return {"cluster_no": labels[nearest], "sq_distance": distances}
 
     layout = Dense("features", means.shape[1])
-    scored = _usable(spark, vectors, layout.width).withColumn("fit", score(layout, nearest, "cluster_no int, sq_distance double"))
-    return scored.select("vector_id", "fit.cluster_no", denoised("fit.sq_distance").alias("sq_distance"))
+    scored = with_scores(_usable(spark, vectors, layout.width), layout, scorer, "cluster_no int, sq_distance double")
+    return scored.select("vector_id", "cluster_no", denoised("sq_distance").alias("sq_distance"))
 
 
 def fit_mixture(
-    spark: SparkSession, vectors: str, output: str, components: int = 10, coefficients: int = 8, length: int = VECTOR_LENGTH
+    spark: SparkSession,
+    vectors: str,
+    output: str,
+    components: int = 10,
+    coefficients: int = 8,
+    length: int = VECTOR_LENGTH,
 ) -> DataFrame:
     """Learn a Gaussian mixture of the vectors' leading cosine coefficients.
 
@@ -93,9 +113,8 @@ def fit_mixture(
         if training.count == 0:
             return table.publish(reduced.withColumnRenamed("features", "probabilities"))
         model = mixture.fit(training, components)
-        ModelLog(spark, f"{output}/mixture").save(weights=model.weights, means=model.means, covariances=model.covariances)
-        memberships = score(layout, lambda points: {"probabilities": model.posteriors(points)}, "probabilities array<double>")
-        return table.publish(training.rows.withColumn("fit", memberships).select("vector_id", "fit.probabilities"))
+        ModelLog(spark, f"{output}/mixture").save(**asdict(model))
+        return table.publish(mixture.with_memberships(training.rows, layout, model).drop("features"))
 
 
 def _usable(spark: SparkSession, vectors: str, length: int) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,21 +15,21 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.arrays import to_matrix
 from topicmill.functions.numbers import SCORE_DECIMALS, denoised
-from topicmill.models.kmeans import silhouettes
+from topicmill.models.kmeans import mean_distances
 from topicmill.models.mixture import softmax
-from topicmill.models.points import Dense, DensePoints, score
-from topicmill.operators.frames import collect_if_small
+from topicmill.models.points import DensePoints
+from topicmill.operators.frames import collect_if_small, with_computed
+from topicmill.sources.workspace import materialize
 
-# The centres travel to every task, which measures each batch against all of them.
-MAX_CLASSES = 10_000
+# Up to this many classes travel to every task. More are dealt into pages of this size, which meet the
+# vectors in tiles of about TILE_ROWS.
+PAGE_CLASSES = 1024
+TILE_ROWS = 10_000
 
 
 @dataclass(frozen=True)
-class Classes:
-    """Size, mean and per-dimension population variance of ``features`` for each ``label``, in label order.
-
-    Scoring methods return no rows if there is no class.
-    """
+class Page:
+    """Some of the classes as arrays, in label order."""
 
     labels: np.ndarray
     sizes: np.ndarray
@@ -35,69 +37,108 @@ class Classes:
     variances: np.ndarray
 
     @classmethod
-    def fit(cls, vectors: DataFrame, width: int) -> Classes:
-        summary = Summarizer.metrics("count", "mean", "variance").summary(array_to_vector("features"))
-        moments = vectors.where("label IS NOT NULL").groupBy("label").agg(summary.alias("s"))
-        arrays = [vector_to_array(F.col(f"s.{name}")).alias(name) for name in ("mean", "variance")]
-        table = collect_if_small(moments.select("label", "s.count", *arrays), MAX_CLASSES)
-        if table is None:
-            raise ValueError(f"more than {MAX_CLASSES} classes; search their centres as vectors instead")
-        table = table.sort_by("label")
-        sizes = table["count"].to_numpy()
-        variances = to_matrix(table["variance"], width) * ((sizes - 1) / sizes)[:, None]
-        return cls(table["label"].to_numpy(), sizes, to_matrix(table["mean"], width), variances)
+    def of(cls, classes: pa.Table, width: int) -> Page:
+        rows = classes.sort_by("label")
+        matrices = (to_matrix(rows[name], width) for name in ("mean", "variance"))
+        return cls(rows["label"].to_numpy(), rows["size"].to_numpy(), *matrices)
 
-    @classmethod
-    def from_lists(cls, width: int, labels: list, sizes: list, means: list, variances: list) -> Classes:
-        return cls(np.array(labels, np.int32), np.array(sizes), *(np.reshape(rows, (-1, width)) for rows in (means, variances)))
 
-    @property
-    def layout(self) -> Dense:
-        return Dense("features", self.means.shape[1])
+# Takes a page, points and the points' labels (NaN for none), and returns one array per output column.
+Scorer = Callable[[Page, DensePoints, np.ndarray], dict[str, np.ndarray]]
+
+
+def class_moments(vectors: DataFrame) -> DataFrame:
+    """For each ``label``: its ``size``, and the ``mean`` and population ``variance`` of its ``features``."""
+    summary = Summarizer.metrics("count", "mean", "variance").summary(array_to_vector("features"))
+    arrays = (vector_to_array(F.col(f"summary.{name}")).alias(name) for name in ("mean", "variance"))
+    return (
+        vectors.where("label IS NOT NULL")
+        .groupBy("label")
+        .agg(summary.alias("summary"))
+        .select("label", F.expr("summary.count AS size"), *arrays)
+        .withColumn("variance", F.expr("transform(variance, sample -> sample * (size - 1) / size)"))
+    )
+
+
+class Classes:
+    """Scores vectors of ``width`` elements against :func:`class_moments`. Without a class, no row gets a score."""
+
+    def __init__(self, moments: DataFrame, width: int):
+        self.width = width
+        self._only_page = collect_if_small(moments, PAGE_CLASSES)
+        self._moments = moments if self._only_page is not None else materialize(moments)
 
     def nearest(self, vectors: DataFrame) -> DataFrame:
         """Add ``nearest_label`` and ``sq_distance``. Distances that differ only by noise go to the smaller label."""
 
-        def scorer(points: DensePoints) -> dict[str, np.ndarray]:
-            distances = points.squared_distances(self.means)
+        def scorer(page: Page, points: DensePoints, _: np.ndarray) -> dict[str, np.ndarray]:
+            distances = points.squared_distances(page.means)
             best = distances.round(SCORE_DECIMALS).argmin(axis=1)
-            return {"nearest_label": self.labels[best], "sq_distance": distances[np.arange(len(points)), best]}
+            return {"nearest_label": page.labels[best], "sq_distance": distances[np.arange(len(points)), best]}
 
-        return self._scored(vectors, scorer, "nearest_label int, sq_distance double")
+        best = f"min(struct(round(sq_distance, {SCORE_DECIMALS}), nearest_label, sq_distance))"
+        merged = [f"{best}.nearest_label AS nearest_label", f"{best}.sq_distance AS sq_distance"]
+        return self._scored(vectors, scorer, "nearest_label int, sq_distance double", merged)
 
     def posteriors(self, vectors: DataFrame, variance_floor: float) -> DataFrame:
         """Add ``best_label``, its ``probability`` and ``log_density``, with one diagonal Gaussian per class."""
-        variances = self.variances + variance_floor
-        offsets = np.log(self.sizes / self.sizes.sum()) - np.log(2 * np.pi * variances).sum(axis=1) / 2
-
-        def scorer(points: DensePoints) -> dict[str, np.ndarray]:
-            deviations = [((points.matrix - mean) ** 2 / variance).sum(axis=1) for mean, variance in zip(self.means, variances)]
-            logs = offsets - np.stack(deviations, axis=1) / 2
-            shares, log_density = softmax(logs)
-            return {"best_label": self.labels[logs.argmax(axis=1)], "probability": shares.max(axis=1), "log_density": log_density}
-
-        return self._scored(vectors, scorer, "best_label int, probability double, log_density double")
+        few = self._only_page
+        total = self._moments.selectExpr("sum(size)").first()[0] if few is None else few["size"].to_numpy().sum()
+
+        def scorer(page: Page, points: DensePoints, _: np.ndarray) -> dict[str, np.ndarray]:
+            variances = page.variances + variance_floor
+            deviations = [((points.matrix - mean) ** 2 / var).sum(axis=1) for mean, var in zip(page.means, variances)]
+            spreads = np.log(2 * np.pi * variances).sum(axis=1)
+            logs = np.log(page.sizes / total) - (spreads + np.stack(deviations, axis=1)) / 2
+            best_label = page.labels[logs.argmax(axis=1)]
+            return {"best_label": best_label, "log_best": logs.max(axis=1), "log_density": softmax(logs)[1]}
+
+        merged = [
+            "min(struct(-log_best, best_label)).best_label AS best_label",
+            "max(log_best) AS log_best",
+            """aggregate(collect_list(log_density), double('-Infinity'),
+                         (a, b) -> greatest(a, b) + log1p(exp(-abs(a - b)))) AS log_density""",
+        ]
+        scored = self._scored(vectors, scorer, "best_label int, log_best double, log_density double", merged)
+        return scored.withColumn("probability", F.expr("exp(log_best - log_density)")).drop("log_best")
 
     def separation(self, vectors: DataFrame) -> DataFrame:
-        """For each label of the vectors that were fitted: their number, mean ``silhouette`` and ``cost``."""
-
-        def measure(features: pa.Array, labels: pa.Array) -> pa.Array:
-            distances = DensePoints(to_matrix(features, self.layout.width)).squared_distances(self.means)
-            own = np.searchsorted(self.labels, labels.to_numpy())
-            columns = [silhouettes(distances, own, self.sizes, self.variances.sum(axis=1)), distances[np.arange(len(own)), own]]
-            return pa.StructArray.from_arrays(columns, ["silhouette", "cost"])
-
-        return (
-            vectors.where("label IS NOT NULL")
-            .withColumn("fit", F.arrow_udf(measure, "silhouette double, cost double")("features", "label"))
-            .groupBy("label")
-            .agg(
-                F.expr("count(*) AS vectors"),
-                denoised(F.avg("fit.silhouette")).alias("silhouette"),
-                denoised(F.sum("fit.cost")).alias("cost"),
-            )
+        """For each label of the vectors that the classes come from: their number, mean ``silhouette`` and ``cost``."""
+
+        def scorer(page: Page, points: DensePoints, labels: np.ndarray) -> dict[str, np.ndarray]:
+            distances, is_own = points.squared_distances(page.means), labels[:, None] == page.labels
+            within, between = mean_distances(distances, is_own, page.sizes, page.variances.sum(axis=1))
+            return {"a": within, "b": between, "cost": distances.sum(axis=1, where=is_own)}
+
+        merged = ["sum(a) AS a", "min(b) AS b", "sum(cost) AS cost"]
+        scored = self._scored(vectors.where("label IS NOT NULL"), scorer, "a double, b double, cost double", merged)
+        silhouette = "IF(b = double('Infinity') OR greatest(a, b) < 1e-24, 0, (b - a) / greatest(a, b))"
+        return scored.groupBy("label").agg(
+            F.expr("count(*) AS vectors"),
+            denoised(F.expr(f"IF(count(*) = 1, 0, avg({silhouette}))")).alias("silhouette"),
+            denoised(F.sum("cost")).alias("cost"),
         )
 
-    def _scored(self, vectors: DataFrame, scorer, schema: str) -> DataFrame:
-        scorable = vectors if len(self.labels) else vectors.where("false")
-        return scorable.withColumn("_scores", score(self.layout, scorer, schema)).select(*vectors.columns, "_scores.*")
+    def _scored(self, vectors: DataFrame, scorer: Scorer, schema: str, merged: Sequence[str]) -> DataFrame:
+        """Add the scorer's columns. With several pages, the ``merged`` aggregates combine a vector's scores."""
+        width, only_page = self.width, self._only_page
+
+        def score(rows: pa.RecordBatch | pa.Table, classes: pa.Table) -> dict[str, np.ndarray]:
+            points = DensePoints(to_matrix(rows["features"], width))
+            return scorer(Page.of(classes, width), points, rows["label"].to_numpy(zero_copy_only=False))
+
+        def score_tile(rows: pa.Table, classes: pa.Table) -> pa.Table:
+            both = rows.num_rows and classes.num_rows
+            return pa.table({**score(rows, classes), "vector_id": rows["vector_id"]} if both else {})
+
+        if only_page is not None:
+            scorable = vectors if only_page.num_rows else vectors.where("false")
+            return with_computed(scorable, ["features", "label"], lambda rows: score(rows, only_page), schema)
+
+        tiles, pages = vectors.count() // TILE_ROWS + 1, math.ceil(self._moments.count() / PAGE_CLASSES)
+        every_page, every_tile = (f"explode(sequence(0, {count - 1}))" for count in (pages, tiles))
+        rows = vectors.selectExpr("*", f"pmod(hash(vector_id), {tiles}) AS tile", f"{every_page} AS page")
+        classes = self._moments.selectExpr("*", f"pmod(hash(label), {pages}) AS page", f"{every_tile} AS tile")
+        meetings = rows.groupBy("tile", "page").cogroup(classes.groupBy("tile", "page"))
+        by_page = meetings.applyInArrow(score_tile, f"{schema}, vector_id bigint")
+        return vectors.join(by_page.groupBy("vector_id").agg(*map(F.expr, merged)), "vector_id")

@@ -10,13 +10,13 @@ from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.functions.arrays import unit_rows
 from topicmill.functions.numbers import denoised
 from topicmill.models import seeding
-from topicmill.models.points import Layout, Points, score
+from topicmill.models.points import Layout, Points, with_scores
 from topicmill.models.training import Arrays, TrainingSet
 from topicmill.sources.workspace import materialize_measured
 
@@ -44,7 +44,7 @@ class Centres:
         return cls(points.sums(labels, len(sizes)) / sizes[:, None], sizes, **fields)
 
     def assign(self, points: Points) -> np.ndarray:
-        return points.squared_distances(self.means).argmin(axis=1)
+        return points.nearest(self.means)[0]
 
     def statistics(self, points: Points, labels: np.ndarray | None = None) -> Arrays:
         """The sum and the number of the points that each centre gets."""
@@ -91,7 +91,8 @@ class Tree(Centres):
         def leaf_below(node: str) -> np.ndarray:
             if node in self.paths:
                 return np.full(len(points), self.paths.index(node))
-            return np.where(distance[node + "0"] <= distance[node + "1"], leaf_below(node + "0"), leaf_below(node + "1"))
+            left, right = node + "0", node + "1"
+            return np.where(distance[left] <= distance[right], leaf_below(left), leaf_below(right))
 
         return leaf_below("")
 
@@ -132,8 +133,8 @@ class KMeans:
         labels = self.rule.assign(points)
         distance = points.squared_distances(self.centres.means)[np.arange(len(points)), labels]
         own, mean = points.squared_norms(), (self.centres.means**2).sum(axis=1)[labels]
-        cosine = np.divide(own + mean - distance, 2 * np.sqrt(own * mean), out=np.zeros(len(points)), where=own * mean > 0)
-        return {"label": labels, "sq_distance": distance, "cosine": cosine}
+        dot, lengths = (own + mean - distance) / 2, np.sqrt(own * mean)
+        return {"label": labels, "sq_distance": distance, "cosine": dot / np.where(lengths > 0, lengths, 1)}
 
 
 def fit(training: TrainingSet, cluster_counts: Sequence[int], kind: type[Centres] = Centres) -> list[KMeans]:
@@ -164,12 +165,11 @@ def cluster(rows: DataFrame, key: str, layout: Layout, clusters: int, kind: type
             columns = ["0 AS cluster_no", "0L AS cluster_size", "0D AS sq_distance", "0D AS cosine"]
             return Clustering(rows.selectExpr(key, *columns), Tree(np.empty((0, layout.width)), np.empty(0), ()))
         (model,) = fit(training, [clusters], kind)
-        described = score(layout, model.describe, "label bigint, sq_distance double, cosine double")
-        labelled, measured = materialize_measured(
-            training.rows.select(key, described.alias("fit")).select(key, "fit.*"),
-            firsts=first_keys("label", key, len(model.centres.sizes)),
-        )
-    order = by_first_key(measured["firsts"])
+        scored = with_scores(training.rows, layout, model.describe, "label bigint, sq_distance double, cosine double")
+        firsts = ", ".join(f"min(IF(label = {label}, {key}, NULL))" for label in range(len(model.centres.sizes)))
+        labelled, measured = materialize_measured(scored.drop(*layout.columns), first_keys=F.expr(f"array({firsts})"))
+    first_keys = {label: first for label, first in enumerate(measured["first_keys"]) if first is not None}
+    order = sorted(first_keys, key=first_keys.get)
     means, sizes = model.centres.means[order], model.centres.sizes[order]
     assignments = labelled.withColumn("cluster_no", F.expr(f"int(array_position({_array(order)}, label) - 1)")).select(
         key,
@@ -181,31 +181,15 @@ def cluster(rows: DataFrame, key: str, layout: Layout, clusters: int, kind: type
     return Clustering(assignments, model.centres.keeping(order) if kind is Tree else kind(means, sizes))
 
 
-def first_keys(label: str, key: str, clusters: int) -> Column:
-    """An aggregate: the smallest ``key`` for each value of ``label``, null for an empty cluster."""
-    return F.expr(f"array({', '.join(f'min(IF({label} = {each}, {key}, NULL))' for each in range(clusters))})")
+def mean_distances(distances: np.ndarray, is_own: np.ndarray, sizes: np.ndarray, spreads: np.ndarray) -> Arrays:
+    """Each point's mean squared distance to the rest of its own group, and the least such mean to another group.
 
-
-def by_first_key(firsts: Sequence[object]) -> list[int]:
-    """The labels of the non-empty clusters, in the order of their :func:`first_keys`."""
-    return sorted((label for label, first in enumerate(firsts) if first is not None), key=firsts.__getitem__)
-
-
-def silhouettes(distances: np.ndarray, own: np.ndarray, sizes: np.ndarray, spreads: np.ndarray) -> np.ndarray:
-    """Each point's silhouette under squared Euclidean distance, from its ``distances`` to the group means.
-
-    The mean squared distance to a group's members is that to their mean plus the group's ``spread``,
-    so no two points are ever compared. It is 0 for a point alone in its group or without another group.
+    The mean squared distance to a group's members is that to their mean, given in ``distances``, plus
+    the group's ``spread``. So a silhouette needs no comparison of two points.
     """
-    if np.count_nonzero(sizes) < 2:
-        return np.zeros(len(own))
-    rows = np.arange(len(own))
-    to_members = np.where(sizes > 0, distances + spreads, np.inf)
-    within = to_members[rows, own] * sizes[own] / np.maximum(sizes[own] - 1, 1)
-    to_members[rows, own] = np.inf
-    between = to_members.min(axis=1)
-    larger = np.maximum(within, between)
-    return np.divide(between - within, larger, out=np.zeros(len(own)), where=(sizes[own] > 1) & (larger > 0))
+    to_members = distances + spreads
+    within = (to_members * sizes / np.maximum(sizes - 1, 1)).sum(axis=1, where=is_own)
+    return [within, to_members.min(axis=1, where=~is_own & (sizes > 0), initial=np.inf)]
 
 
 def _array(numbers: Sequence[float]) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from topicmill.models import kmeans
 from topicmill.models.kmeans import Centres
-from topicmill.models.points import Dense, DensePoints, score
+from topicmill.models.points import Dense, DensePoints, with_scores
 from topicmill.models.training import Arrays, TrainingSet
 from topicmill.operators.frames import local_frame
 
@@ -29,13 +29,13 @@ def sweep(rows: DataFrame, key: str, layout: Dense, cluster_counts: Sequence[int
 
         def score_all(points: DensePoints) -> dict[str, np.ndarray]:
             labels, silhouettes = zip(*(scorer(points) for scorer in scorers))
-            return {"label": np.stack(labels, axis=1), "silhouette": np.stack(silhouettes, axis=1)}
+            return {"labels": np.stack(labels, axis=1), "silhouettes": np.stack(silhouettes, axis=1)}
 
         clusters = (
-            training.rows.withColumn("fits", score(layout, score_all, "label array<bigint>, silhouette array<double>"))
-            .selectExpr(key, "fits.silhouette", "posexplode(fits.label) AS (model, label)")
+            with_scores(training.rows, layout, score_all, "labels array<bigint>, silhouettes array<double>")
+            .selectExpr(key, "silhouettes", "posexplode(labels) AS (model, label)")
             .groupBy("model", "label")
-            .agg(F.min(key).alias("first_key"), F.expr("sum(silhouette[model]) AS silhouette"))
+            .agg(F.min(key).alias("first_key"), F.expr("sum(silhouettes[model]) AS silhouette"))
             .collect()
         )
     report = []
@@ -49,13 +49,17 @@ def sweep(rows: DataFrame, key: str, layout: Dense, cluster_counts: Sequence[int
 
 def _moments(centres: Centres, points: DensePoints) -> Arrays:
     """Sum, number and total squared distance of the points nearest each centre."""
-    distances = points.squared_distances(centres.means)
-    labels = distances.argmin(axis=1)
-    return [*centres.statistics(points, labels), np.bincount(labels, distances.min(axis=1), len(centres.sizes))]
+    labels, distances = points.nearest(centres.means)
+    return [*centres.statistics(points, labels), np.bincount(labels, distances, len(centres.sizes))]
 
 
 def _scores(centres: Centres, sums: np.ndarray, sizes: np.ndarray, costs: np.ndarray, points: DensePoints) -> Arrays:
+    """Each point's cluster and silhouette, which is 0 if it is alone or there is no other cluster."""
     means = centres.moved_to(sums, sizes).means
     spreads = np.maximum(costs / np.maximum(sizes, 1) - ((means - centres.means) ** 2).sum(axis=1), 0)
     labels = centres.assign(points)
-    return [labels, kmeans.silhouettes(points.squared_distances(means), labels, sizes, spreads)]
+    is_own = labels[:, None] == np.arange(len(sizes))
+    within, between = kmeans.mean_distances(points.squared_distances(means), is_own, sizes, spreads)
+    larger = np.maximum(within, between)
+    defined = (sizes[labels] > 1) & (larger > 0) & np.isfinite(larger)
+    return [labels, np.divide(between - within, larger, out=np.zeros(len(points)), where=defined)]

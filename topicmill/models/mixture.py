@@ -5,9 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 import numpy as np
+from pyspark.sql import DataFrame
 
 from topicmill.models import seeding
-from topicmill.models.points import DensePoints
+from topicmill.models.points import Dense, DensePoints, with_scores
 from topicmill.models.training import Arrays, TrainingSet
 
 # Added to every variance, so that a component of identical vectors keeps a density.
@@ -38,7 +39,8 @@ class Mixture:
             variances, axes = np.linalg.eigh(self.covariances[component])
             variances = np.maximum(variances, RIDGE)
             whitened = DensePoints((points.matrix - self.means[component]) @ (axes / np.sqrt(variances)))
-            logs[:, component] = np.log(self.weights[component]) - (whitened.squared_norms() + np.log(variances).sum()) / 2
+            log_density = -(whitened.squared_norms() + np.log(2 * np.pi * variances).sum()) / 2
+            logs[:, component] = np.log(self.weights[component]) + log_density
         return softmax(logs)[0]
 
     def moments(self, points: DensePoints, shares: np.ndarray) -> Arrays:
@@ -81,6 +83,12 @@ def fit(training: TrainingSet, components: int) -> Mixture:
     return Mixture(mixture.weights[order], mixture.means[order], mixture.covariances[order])
 
 
+def with_memberships(rows: DataFrame, layout: Dense, mixture: Mixture) -> DataFrame:
+    """Add each point's ``probabilities`` of belonging to each component."""
+    schema = "probabilities array<double>"
+    return with_scores(rows, layout, lambda points: {"probabilities": mixture.posteriors(points)}, schema)
+
+
 def _seed(sample: DensePoints, components: int) -> Mixture:
     width = sample.matrix.shape[1]
     labels = seeding.partition(seeding.coordinates(sample, components), components)

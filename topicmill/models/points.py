@@ -8,10 +8,10 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from topicmill.functions.arrays import from_matrix, list_offsets, list_values, to_matrix
+from topicmill.functions.arrays import list_offsets, list_values, to_matrix
+from topicmill.operators.frames import with_computed
 
 
 @dataclass(frozen=True)
@@ -28,9 +28,21 @@ class DensePoints:
         return self.matrix @ others.T
 
     def squared_distances(self, centres: np.ndarray) -> np.ndarray:
-        """Taken from the differences, so that equal centres tie exactly."""
+        """Taken from the differences, which keeps their precision far from the origin."""
         return np.stack([DensePoints(self.matrix - centre).squared_norms() for centre in centres], axis=1)
 
+    def nearest(self, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each point's nearest centre and its squared distance.
+
+        The mean of equal vectors may be off in its last bit, so near ties go to the first centre too.
+        """
+        labels, least = np.zeros(len(self), np.int64), np.full(len(self), np.inf)
+        for label, centre in enumerate(centres):
+            distances = DensePoints(self.matrix - centre).squared_norms()
+            closer = distances < least * (1 - 1e-12) - 1e-24
+            labels[closer], least[closer] = label, distances[closer]
+        return labels, least
+
     def sums(self, labels: np.ndarray, count: int) -> np.ndarray:
         return np.stack([np.bincount(labels, column, count) for column in self.matrix.T], axis=1)
 
@@ -66,6 +78,10 @@ class SparsePoints:
     def squared_distances(self, centres: np.ndarray) -> np.ndarray:
         return self.squared_norms()[:, None] - 2 * self.dot(centres) + np.einsum("kd,kd->k", centres, centres)
 
+    def nearest(self, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        distances = self.squared_distances(centres)
+        return distances.argmin(axis=1), distances.min(axis=1)
+
     def sums(self, labels: np.ndarray, count: int) -> np.ndarray:
         slots = labels[self.rows] * self.width + self.columns
         return np.bincount(slots, self.values, count * self.width).reshape(count, self.width)
@@ -137,13 +153,8 @@ class Tokens:
 Layout = Dense | Sparse
 
 
-def score(layout: Layout, scorer: Callable[[Points], dict[str, np.ndarray]], schema: str) -> Column:
-    """A struct column computed from each batch of points. Matrices become array fields."""
-
-    def run(*columns: pa.Array) -> pa.Array:
-        fields = scorer(layout.points(pa.record_batch(list(columns), names=layout.columns)))
-        arrays = [from_matrix(values) if values.ndim == 2 else values for values in fields.values()]
-        return pa.StructArray.from_arrays(arrays, list(fields))
-
-    # Marked non-deterministic only so that Spark does not run it again for a filter on its result.
-    return F.arrow_udf(run, schema).asNondeterministic()(*layout.columns)
+def with_scores(
+    rows: DataFrame, layout: Layout, scorer: Callable[[Points], dict[str, np.ndarray]], schema: str
+) -> DataFrame:
+    """Add the columns that ``scorer`` computes from each batch of points. Matrices become array columns."""
+    return with_computed(rows, layout.columns, lambda batch: scorer(layout.points(batch)), schema)

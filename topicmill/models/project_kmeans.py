@@ -32,12 +32,13 @@ def cluster_projects(weights: DataFrame, clusters: int) -> DataFrame:
     weights = materialize(weights.select(*KEY, "term", "unit_weight"))
     rates = weights.groupBy("project_id").agg(F.expr(f"{TASK_ENTRIES} / count(*) AS rate")).where("rate < 1")
     large = Lookup(rates, ["project_id"])
-    if large.measured["rows"] == 0:
+    if large.is_empty:
         return _cluster_in_tasks(weights, clusters)
     rated = large.join(weights, "left")
     drawn = rated.where(draw("doc_id") < F.expr("coalesce(rate, 1)"))
     fitted = large.join(materialize(_cluster_in_tasks(drawn, clusters)), "left")
-    settled = _settle_by_joins(rated.where("rate < 1").drop("rate"), fitted.where("rate < 1").select(*KEY, "cluster_no"))
+    seeds = fitted.where("rate < 1").select(*KEY, "cluster_no")
+    settled = _settle_by_joins(rated.where("rate < 1").drop("rate"), seeds)
     return fitted.where("rate IS NULL").drop("rate").unionByName(settled)
 
 
@@ -54,7 +55,8 @@ def _cluster_project(weights: pa.RecordBatch, clusters: int) -> pa.RecordBatch:
     terms = weights["term"].dictionary_encode()
     starts = np.unique(weights["doc_id"].dictionary_encode().indices, return_index=True)[1]
     values = weights["unit_weight"].to_numpy()
-    exact = SparsePoints(np.append(starts, len(weights)), terms.indices.to_numpy().astype(int), values, len(terms.dictionary))
+    columns = terms.indices.to_numpy().astype(np.int64)
+    exact = SparsePoints(np.append(starts, len(weights)), columns, values, len(terms.dictionary))
     # The last bits of a weight depend on the order in which Spark summed; the fit must not see them.
     points = exact.with_values(values.round(7))
 
@@ -79,13 +81,13 @@ def _settle_by_joins(weights: DataFrame, seeds: DataFrame) -> DataFrame:
     for _ in range(MAX_PASSES):
         group = ["project_id", "cluster_no"]
         means = materialize(term_centres.means(weights.join(labels, KEY), labels, group).drop("size"))
-        offsets = means.groupBy(group).agg(F.expr("'' AS term"), F.expr("-sum(pow(centre_weight, 2)) / 2 AS centre_weight"))
-        centres = Lookup(means.unionByName(offsets), ["project_id", "term"])
-        scores = term_centres.dot_products(extended, centres, [*KEY, "cluster_no"], "score")
+        half_norms = means.groupBy(group).agg(F.expr("sum(centre_weight * centre_weight) / 2 AS half_norm"))
+        offsets = half_norms.selectExpr(*group, "'' AS term", "-half_norm AS centre_weight")
+        scores = term_centres.dot_products(extended, means.unionByName(offsets), ["project_id"], [*KEY, "cluster_no"])
         with_own = scores.join(labels.selectExpr(*KEY, "cluster_no AS own"), KEY, "left").withColumn(
-            "own_score", F.expr("max(IF(cluster_no = own, score, NULL)) OVER (PARTITION BY project_id, doc_id)")
+            "own_dot", F.expr("max(IF(cluster_no = own, dot, NULL)) OVER (PARTITION BY project_id, doc_id)")
         )
-        nearest = materialize(top_per_group(with_own, KEY, [best_first("score"), "cluster_no"], 1))
+        nearest = materialize(top_per_group(with_own, KEY, [best_first("dot"), "cluster_no"], 1))
         labels = nearest.select(*KEY, "cluster_no")
         restless = nearest.groupBy("project_id").agg(
             F.expr(f"count(own) < count(*) OR avg(int(own != cluster_no)) > {MOVING_OVERALL} AS restless")
@@ -98,5 +100,5 @@ def _settle_by_joins(weights: DataFrame, seeds: DataFrame) -> DataFrame:
         .selectExpr("project_id", "own", "row_number() OVER (PARTITION BY project_id ORDER BY first_id) - 1 AS number")
     )
     return lookup_join(nearest, numbers, ["project_id", "own"]).select(
-        *KEY, F.expr("number AS cluster_no"), denoised(F.expr("1 - 2 * own_score")).alias("sq_distance")
+        *KEY, F.expr("number AS cluster_no"), denoised(F.expr("1 - 2 * own_dot")).alias("sq_distance")
     )

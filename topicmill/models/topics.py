@@ -6,7 +6,7 @@ model. Because a fit can continue from a saved model, the same code serves batch
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.functions.arrays import list_values
 from topicmill.models import seeding
-from topicmill.models.points import Sparse, SparsePoints, score
+from topicmill.models.points import Sparse, SparsePoints, with_scores
 from topicmill.models.training import Arrays, TrainingSet
 from topicmill.operators.frames import local_frame
 
@@ -25,6 +25,7 @@ TOLERANCE = 0.005
 
 _MIXTURE_STEPS = 20
 _ENTRIES_AT_ONCE = 16_384
+_TINY = np.float32(1e-30)
 
 
 @dataclass(frozen=True)
@@ -39,11 +40,11 @@ class TopicModel:
     @classmethod
     def seed(cls, sample: SparsePoints, topics: int) -> TopicModel:
         """Start each topic from a cluster of the sample, which saves most of the passes a random start needs."""
-        idf = np.log((len(sample) + 2) / (np.bincount(sample.columns) + 1))
-        weighted = sample.with_values(sample.values * np.abs(idf[sample.columns]) + 1e-9)
+        idf = np.log1p(len(sample) / np.maximum(np.bincount(sample.columns), 1))
+        weighted = sample.with_values(sample.values * idf[sample.columns])
         unit = weighted.with_values(weighted.values / np.sqrt(weighted.squared_norms())[sample.rows])
         counts = sample.sums(seeding.partition(seeding.coordinates(unit, topics), topics), topics)
-        return cls(counts + np.random.default_rng(seeding.SEED).uniform(0.9, 1.1, counts.shape))
+        return cls((counts + np.random.default_rng(seeding.SEED).uniform(0.9, 1.1, counts.shape)).astype(np.float32))
 
     @classmethod
     def from_frame(cls, topics: DataFrame) -> TopicModel:
@@ -52,7 +53,7 @@ class TopicModel:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per topic."""
-        return local_frame(spark, enumerate(self.weights), "topic int, weights array<double>")
+        return local_frame(spark, enumerate(self.weights.astype(np.float32)), "topic int, weights array<float>")
 
     @property
     def prior(self) -> float:
@@ -60,21 +61,18 @@ class TopicModel:
         return 1 / len(self.weights)
 
     def term_probabilities(self) -> np.ndarray:
-        return self.weights / self.weights.sum(axis=1, keepdims=True)
+        return self.weights / self.weights.sum(axis=1, keepdims=True, dtype=np.float64)
+
+    def inference(self) -> Inference:
+        return Inference(np.maximum(_exp_expected_log(self.weights).T, _TINY).astype(np.float32, order="C"), self.prior)
 
     def remembering(self, share: float) -> TopicModel:
         """The start of a fit to new documents, in which ``share`` of the evidence so far still counts."""
         return TopicModel(self.weights, memory=share * (self.weights - self.prior))
 
-    def mixtures(self, documents: SparsePoints) -> np.ndarray:
-        """Each document's topic shares."""
-        return self._infer(documents, _exp_expected_log(self.weights))[0]
-
-    def statistics(self, documents: SparsePoints) -> Arrays:
-        term_factors = _exp_expected_log(self.weights)
-        _, topic_factors, likelihoods = self._infer(documents, term_factors)
-        counts = term_factors * documents.with_values(documents.values / likelihoods).weighted_sums(topic_factors)
-        return [counts, np.array([documents.values @ np.log(likelihoods), documents.values.sum()])]
+    @property
+    def statistics(self) -> Callable[[SparsePoints], Arrays]:
+        return self.inference().expected_counts
 
     def updated(self, counts: np.ndarray, evidence: np.ndarray) -> TopicModel:
         per_token = evidence[0] / evidence[1]
@@ -84,30 +82,49 @@ class TopicModel:
     def completion(self, documents: SparsePoints) -> Arrays:
         """Log-likelihood and number of the tokens of every second term, given each document's other terms."""
         hidden = (np.arange(len(documents.values)) - documents.offsets[documents.rows]) % 2 == 1
-        shares = self.mixtures(documents.with_values(documents.values * ~hidden))
+        shares = self.inference().mixtures(documents.with_values(documents.values * ~hidden))
         rows, columns, counts = documents.rows[hidden], documents.columns[hidden], documents.values[hidden]
         probabilities = sum(share[rows] * topic[columns] for share, topic in zip(shares.T, self.term_probabilities()))
         return [np.array([counts @ np.log(probabilities), counts.sum()])]
 
-    def _infer(self, documents: SparsePoints, term_factors: np.ndarray) -> Arrays:
+
+@dataclass(frozen=True)
+class Inference:
+    """What a task needs of a model: exp(E[log probability]) of every term (rows) in every topic (columns)."""
+
+    term_factors: np.ndarray
+    prior: float
+
+    def mixtures(self, documents: SparsePoints) -> np.ndarray:
+        """Each document's topic shares."""
+        return self._infer(documents)[0]
+
+    def expected_counts(self, documents: SparsePoints) -> Arrays:
+        """How often each topic produced each term, and the log-likelihood and number of all tokens."""
+        _, topic_factors, likelihoods = self._infer(documents)
+        credit = documents.with_values(documents.values / likelihoods).weighted_sums(topic_factors)
+        evidence = np.array([documents.values @ np.log(likelihoods), documents.values.sum()])
+        return [(credit * self.term_factors.T).astype(np.float32), evidence]
+
+    def _infer(self, documents: SparsePoints) -> Arrays:
         """Topic shares and factors per document, and each entry's likelihood under them.
 
         Documents of similar length are padded into one array, so a step is two stacked matrix products.
         """
-        by_term = np.maximum(term_factors.T, 1e-30).astype(np.float32, order="C")
-        lengths = np.diff(documents.offsets)
-        shares, factors = np.empty((2, len(documents), len(self.weights)))
+        lengths, topics = np.diff(documents.offsets), self.term_factors.shape[1]
+        shares, factors = np.empty((2, len(documents), topics))
         likelihoods = np.empty(len(documents.values))
         for members in _similar_lengths(lengths):
             real = np.arange(lengths[members].max()) < lengths[members, None]
             entries = np.where(real, documents.offsets[members, None] + np.arange(real.shape[1]), 0)
-            terms, counts = by_term[documents.columns[entries]], (documents.values[entries] * real).astype(np.float32)
-            scale = terms.max(axis=2)
+            counts = (documents.values[entries] * real).astype(np.float32)
+            terms = self.term_factors[documents.columns[entries]]
+            scale = terms @ np.ones(topics, np.float32)
             terms /= scale[:, :, None]
-            mixture = np.ones((len(members), len(self.weights)), np.float32)
+            mixture = np.ones((len(members), topics), np.float32)
             for _ in range(_MIXTURE_STEPS):
                 factor = _exp_expected_log(mixture)
-                likelihood = (terms @ factor[:, :, None])[:, :, 0] + np.float32(1e-30)
+                likelihood = (terms @ factor[:, :, None])[:, :, 0] + _TINY
                 mixture = self.prior + factor * ((counts / likelihood)[:, None] @ terms)[:, 0]
             shares[members], factors[members] = mixture, factor
             likelihoods[entries[real]] = likelihood[real].astype(np.float64) * scale[real]
@@ -121,17 +138,17 @@ def fit(training: TrainingSet, topic_counts: Sequence[int]) -> list[TopicModel]:
 
 def with_mixtures(documents: DataFrame, layout: Sparse, model: TopicModel) -> DataFrame:
     """Add the array of topic ``shares`` and the ``strongest`` topic."""
+    inference = model.inference()
 
     def scorer(points: SparsePoints) -> dict[str, np.ndarray]:
-        shares = model.mixtures(points)
+        shares = inference.mixtures(points)
         return {"shares": shares, "strongest": shares.argmax(axis=1).astype(np.int32)}
 
-    mixed = documents.withColumn("_mixture", score(layout, scorer, "shares array<double>, strongest int"))
-    return mixed.select(*documents.columns, "_mixture.*")
+    return with_scores(documents, layout, scorer, "shares array<double>, strongest int")
 
 
 def _similar_lengths(lengths: np.ndarray) -> list[np.ndarray]:
-    """Groups of documents whose lengths differ by at most a quarter and that fit the processor's cache."""
+    """Groups of documents whose lengths differ by about a quarter at most and that fit the processor's cache."""
     bands = np.ceil(np.log(lengths + 8) / np.log(1.25))
     groups = [np.flatnonzero(bands == band) for band in np.unique(bands)]
     cuts = [min(len(group), lengths[group].sum() // _ENTRIES_AT_ONCE + 1) for group in groups]
@@ -140,7 +157,7 @@ def _similar_lengths(lengths: np.ndarray) -> list[np.ndarray]:
 
 def _exp_expected_log(concentrations: np.ndarray) -> np.ndarray:
     """exp(E[log p]) for one Dirichlet distribution per row."""
-    return _exp_digamma(concentrations) / _exp_digamma(concentrations.sum(axis=1, keepdims=True))
+    return _exp_digamma(concentrations) / _exp_digamma(concentrations.sum(axis=1, keepdims=True) + _TINY)
 
 
 def _exp_digamma(x: np.ndarray) -> np.ndarray:

@@ -79,10 +79,10 @@ class TrainingSet:
         """The sum of each function's arrays over all batches of points, in one pass."""
         layout = self.layout
         no_points = layout.points(pa.record_batch(dict.fromkeys(layout.columns, pa.array([], pa.list_(pa.int64())))))
-        shapes = [[np.shape(array) for array in measure(no_points)] for measure in statistics]
+        forms = [[(array.shape, np.result_type(array, np.float32)) for array in each(no_points)] for each in statistics]
 
         def zeros() -> Arrays:
-            return [np.zeros(shape) for group in shapes for shape in group]
+            return [np.zeros(*form) for group in forms for form in group]
 
         def accumulate(batches: Iterator[pa.RecordBatch]) -> Arrays:
             sums = zeros()
@@ -92,7 +92,7 @@ class TrainingSet:
             return sums
 
         sums = iter(self.sum_partitions(accumulate, zeros(), where))
-        return [[next(sums) for _ in group] for group in shapes]
+        return [[next(sums) for _ in group] for group in forms]
 
     def sum_partitions(
         self, task: Callable[[Iterator[pa.RecordBatch]], Arrays], start: Arrays, where: Column | None = None
@@ -117,7 +117,8 @@ class TrainingSet:
         pieces, parts = rows.selectExpr(*self.layout.columns).mapInArrow(run, schema), self.partitions
         while parts > 1 and parts * sum(array.nbytes for array in start) > COLLECT_BYTES:
             grouped = pieces.selectExpr(f"part DIV {FAN_IN} AS part", "array", "offset", "data", "part AS source")
-            pieces, parts = grouped.groupBy("part", "array", "offset").applyInArrow(add, schema), math.ceil(parts / FAN_IN)
+            pieces = grouped.groupBy("part", "array", "offset").applyInArrow(add, schema)
+            parts = math.ceil(parts / FAN_IN)
         for _, number, offset, data in sorted(pieces.collect()):
             start[number].reshape(-1)[offset : offset + piece] += _unpack(data)
         return start

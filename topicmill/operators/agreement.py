@@ -16,7 +16,8 @@ def agreement(cells: DataFrame, scope: Sequence[str], first: str, second: str, c
     ``items`` is their total. ``adjusted_rand`` and ``nmi`` (mutual information over the mean entropy)
     are 1 for equal groupings. ``purity`` is the share of items in the largest cell of their ``first`` group.
     """
-    margins = cells.groupingSets([[*scope, first, second], [*scope, first], [*scope, second]], *scope, first, second).agg(
+    levels = [[*scope, first, second], [*scope, first], [*scope, second]]
+    margins = cells.groupingSets(levels, *scope, first, second).agg(
         F.expr(f"sum({count}) AS n"),
         F.expr(f"max({count}) AS largest"),
         F.expr(f"CASE WHEN grouping({second}) = 1 THEN 'a' WHEN grouping({first}) = 1 THEN 'b' ELSE 'ab' END AS side"),

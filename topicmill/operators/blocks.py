@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 BlockKernel = Callable[[pa.RecordBatch, list[tuple[int, int]]], Iterable[pa.RecordBatch]]
 
 
-def map_blocks(rows: DataFrame, block: Sequence[str], order: Sequence[str], kernel: BlockKernel, schema: str) -> DataFrame:
+def map_blocks(
+    rows: DataFrame, block: Sequence[str], order: Sequence[str], kernel: BlockKernel, schema: str
+) -> DataFrame:
     """Run ``kernel(batch, spans)`` over whole blocks, each sorted by ``order``.
 
     ``spans`` are the (start, stop) rows of the blocks in the batch. Unlike a grouped map, one call

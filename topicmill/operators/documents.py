@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.text import pattern_tokens, remove_own_stop_words
 from topicmill.operators import tfidf
+from topicmill.operators.frames import in_rank_order
 from topicmill.operators.skew import top_per_group
 
 LANGUAGES = ("en", "es", "fr", "de")
@@ -21,4 +22,4 @@ def document_terms(documents: DataFrame) -> DataFrame:
 def widespread_terms(documents: DataFrame, group: str, count: int) -> DataFrame:
     """For each ``group``, ``top_terms``: the terms found in most of its documents, joined by spaces."""
     top = top_per_group(tfidf.document_frequencies(documents, [group]), [group], [F.desc("df"), "term"], count)
-    return top.groupBy(group).agg(F.expr("array_join(sort_array(collect_list(struct(rank, term))).term, ' ') AS top_terms"))
+    return top.groupBy(group).agg(F.array_join(in_rank_order("term"), " ").alias("top_terms"))

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from topicmill.functions.arrays import from_matrix
+
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later filters will read instead of recompute.
@@ -20,6 +23,25 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def with_computed(
+    rows: DataFrame, inputs: Sequence[str], compute: Callable[[pa.RecordBatch], dict[str, np.ndarray]], schema: str
+) -> DataFrame:
+    """Add the columns of ``schema``, computed by numpy from batches of the ``inputs``. Only those leave the JVM."""
+
+    def run(*columns: pa.Array) -> pa.Array:
+        results = compute(pa.record_batch(list(columns), names=list(inputs)))
+        arrays = [from_matrix(values) if values.ndim == 2 else values for values in results.values()]
+        return pa.StructArray.from_arrays(arrays, list(results))
+
+    computed = computed_once(rows, "_computed", F.arrow_udf(run, schema)(*inputs))
+    return computed.selectExpr(*rows.columns, "_computed.*")
+
+
+def in_rank_order(value: str) -> Column:
+    """An aggregate: the group's ``value`` as an array ordered by ``rank``. For groups already cut to a few rows."""
+    return F.expr(f"sort_array(collect_list(struct(rank, {value}))).{value}")
+
+
 def collect_if_small(rows: DataFrame, limit: int) -> pa.Table | None:
     """All rows if there are at most ``limit``, else None. At most one row more is ever fetched."""
     head = rows.limit(limit + 1).toArrow()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from topicmill.operators.index_writes import parse_requests
 from topicmill.operators.papers import KEY
@@ -41,7 +42,8 @@ def fetch_as_of(lookups: DataFrame, papers: DataFrame, requests: DataFrame) -> D
         .where("reason IS NULL")
         .select(*KEY, "sent_at", "request_id", "title")
         .distinct()
-        .selectExpr(*KEY, "1L AS doc_version", "struct(sent_at, request_id, title) AS seen", "sent_at AS moment", "request_id")
+        .withColumn("seen", F.struct("sent_at", "request_id", "title"))
+        .selectExpr(*KEY, "1L AS doc_version", "seen", "sent_at AS moment", "request_id")
     )
     asked = lookups.selectExpr(*KEY, "0L AS doc_version", "asked_at AS moment", "lookup_id")
     events = stored.unionByName(written, allowMissingColumns=True).unionByName(asked, allowMissingColumns=True)

@@ -36,14 +36,16 @@ def parse_updates(updates: DataFrame, documents: DataFrame) -> DataFrame:
         f"sets_{column}": survives & (F.isnotnull(column) | json_fields.is_null_field("doc", name))
         for column, name in JSON_NAMES.items()
     }
-    reason = """CASE WHEN patch IS NULL THEN 'bad_json' WHEN doc IS NULL THEN 'no_doc_object' WHEN stored THEN NULL
-                     WHEN created_at IS NULL THEN 'unknown_document' WHEN sent_at < created_at THEN 'not_yet_created' END"""
-    return parsed.withColumns({**flags, "reason": F.expr(reason)}).select(*updates.columns, *JSON_NAMES, *flags, "reason")
+    reason = F.expr("""CASE WHEN patch IS NULL THEN 'bad_json' WHEN doc IS NULL THEN 'no_doc_object'
+                            WHEN stored THEN NULL WHEN created_at IS NULL THEN 'unknown_document'
+                            WHEN sent_at < created_at THEN 'not_yet_created' END""")
+    return parsed.withColumns({**flags, "reason": reason}).select(*updates.columns, *JSON_NAMES, *flags, "reason")
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """The updates that do not apply, as they were received, with their ``reason``."""
-    return parsed.where("reason IS NOT NULL").select("update_id", *KEY, "patch_json", "sent_at", "received_at", "reason")
+    columns = ["update_id", *KEY, "patch_json", "sent_at", "received_at", "reason"]
+    return parsed.where("reason IS NOT NULL").select(columns)
 
 
 def apply_updates(index: DataFrame, parsed: DataFrame) -> DataFrame:

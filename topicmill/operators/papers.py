@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from topicmill.functions.stemming import STEMMERS, stem_words
 from topicmill.functions.text import bag_of, remove_own_stop_words, words
 from topicmill.operators import tfidf
+from topicmill.operators.frames import computed_once
 from topicmill.operators.skew import lookup_join
 from topicmill.sources.workspace import materialize
 
@@ -22,9 +23,8 @@ def content_stems(tokens: Column) -> Column:
 
 def prepare(papers: DataFrame) -> DataFrame:
     """Each paper's ``token_count`` and its ``stems`` in text order."""
-    tokens = F.col("tokens")
-    tokenised = papers.withColumn("tokens", words("body"))
-    return tokenised.select(*KEY, F.size(tokens).cast("long").alias("token_count"), content_stems(tokens).alias("stems"))
+    stemmed = computed_once(papers, "tokens", words("body")).withColumn("stems", content_stems(F.col("tokens")))
+    return stemmed.selectExpr(*KEY, "bigint(size(tokens)) AS token_count", "stems")
 
 
 def project_weights(papers: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def project_weights(papers: DataFrame) -> DataFrame:
     idfs = frequencies.where("df < project_size").select(
         "project_id", "term", "df", tfidf.idf(F.col("project_size")).alias("idf")
     )
-    return tfidf.unit_weights(lookup_join(counts, idfs, ["project_id", "term"]), KEY)
+    return tfidf.unit_weights(tfidf.idf_lookup(idfs, ["project_id"]).join(counts), KEY)
 
 
 def _stem_of_term(lang: str) -> Column:
@@ -65,8 +65,7 @@ def stem_conflation(papers: DataFrame) -> DataFrame:
     uses = """inline(transform(pairs, (pair, i) -> named_struct(
         'stem', pair.stem, 'term', pair.term, 'is_first', NOT pair.stem <=> get(pairs, i - 1).stem)))"""
     return (
-        papers.where(lang.isin(*STEMMERS))
-        .withColumn("term", remove_own_stop_words(words("body"), lang, STEMMERS))
+        computed_once(papers.where(lang.isin(*STEMMERS)), "term", remove_own_stop_words(words("body"), lang, STEMMERS))
         .withColumn("stem", stem_words(F.col("term"), lang))
         .withColumn("pairs", F.sort_array(F.arrays_zip("stem", "term")))
         .selectExpr("lang", uses)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from topicmill.functions import posts
 from topicmill.functions.stemming import stem_words
 from topicmill.functions.text import bag_of, english_terms
+from topicmill.functions.times import DAY_MICROS
 from topicmill.operators.frames import computed_once
 
 # The headers that get a column of their own.
@@ -42,6 +43,13 @@ def post_stems(files: DataFrame) -> DataFrame:
     return post_terms(files).withColumn("terms", stem_words(F.col("terms"), F.lit("en")))
 
 
+def split_by_age(files: DataFrame, days: int) -> tuple[DataFrame, DataFrame]:
+    """The older files, and those that arrived less than ``days`` before the newest one."""
+    newest = files.selectExpr("coalesce(unix_micros(max(modified_at)), 0)").first()[0]
+    is_new = F.expr(f"modified_at > timestamp_micros({newest - days * DAY_MICROS}L)")
+    return files.where(~is_new), files.where(is_new)
+
+
 def header_table(files: DataFrame) -> DataFrame:
     """One row per file and header name, with the first value and the number of repeats."""
     listed = computed_once(files, "headers", posts.headers(posts.header_block("raw_text")))

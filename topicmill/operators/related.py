@@ -16,7 +16,7 @@ from topicmill.operators.papers import KEY
 from topicmill.operators.skew import Lookup, lookup_join, top_per_group
 from topicmill.sources.workspace import materialize
 
-# A block holds about two tiles of papers, and no paper is compared in more than this many blocks.
+# A block holds about two tiles of papers, and a paper looks for its matches in at most this many blocks.
 TILE_ROWS = 512
 BLOCKS_PER_PAPER = 16
 
@@ -64,12 +64,19 @@ def related_papers(weights: DataFrame, count: int) -> DataFrame:
 
 
 def _by_heavy_stems(vectors: DataFrame) -> DataFrame:
-    """One block per project and stem, of the papers in which it is heavy. Crowded blocks are split."""
-    postings = vectors.selectExpr(*KEY, "entries", f"explode(slice(entries.term, 1, {BLOCKS_PER_PAPER})) AS term")
-    sizes = postings.groupBy("project_id", "term").agg(F.expr(f"ceil(count(*) / {2 * TILE_ROWS}) AS parts"))
-    return lookup_join(postings, sizes.where("parts > 1"), ["project_id", "term"], "left").selectExpr(
-        *postings.columns, "pmod(xxhash64(doc_id, term), coalesce(parts, 1)) AS part"
-    )
+    """One block per project and stem, of the papers in which it is heavy.
+
+    A crowded block is dealt into parts. The tile of papers in which the stem weighs most, and which
+    are therefore everybody's likeliest matches, joins every part.
+    """
+    stem = ["project_id", "term"]
+    postings = vectors.selectExpr(*KEY, "entries", f"inline(slice(entries, 1, {BLOCKS_PER_PAPER}))")
+    crowded = postings.groupBy(stem).agg(F.expr(f"ceil(count(*) / {TILE_ROWS}) AS parts")).where("parts > 2")
+    part = F.expr("pmod(xxhash64(doc_id, term), coalesce(parts, 1))")
+    dealt = lookup_join(postings, crowded, stem, "left").withColumn("part", part)
+    heaviest = top_per_group(dealt.where("parts IS NOT NULL"), stem, [best_first("unit_weight"), "doc_id"], TILE_ROWS)
+    visiting = heaviest.withColumn("part", F.expr("explode(array_remove(sequence(0L, parts - 1), part))"))
+    return dealt.unionByName(visiting.drop("rank")).select(*KEY, "entries", "term", "part")
 
 
 def _cosines(lengths: np.ndarray, terms: np.ndarray, values: np.ndarray) -> np.ndarray:

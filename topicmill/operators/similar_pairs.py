@@ -64,7 +64,7 @@ def similar_pairs(documents: DataFrame, key: str, threshold: float) -> DataFrame
 def _distinct_vectors(described: DataFrame, threshold: float) -> DataFrame:
     """One row per distinct non-zero vector: its ``copies``, ``weights``, ``prefix`` terms and ``sketch``."""
     distinct = described.groupBy("vector_id").agg(F.expr("count(*) AS copies"), F.expr("first(terms) AS terms"))
-    counts = lookup_join(tfidf.term_counts(distinct), tfidf.inverse_frequencies(described).where("idf > 0"), ["term"])
+    counts = tfidf.idf_lookup(tfidf.inverse_frequencies(described).where("idf > 0")).join(tfidf.term_counts(distinct))
     # A term that no other vector holds adds to the length, but never to a dot product.
     shared = tfidf.unit_weights(counts, ["vector_id"]).where("df > copies OR copies > 1")
     rare_first = F.expr("sort_array(collect_list(struct(df, term, unit_weight, hash(term) AS hash))) AS entries")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 from topicmill.sources.workspace import materialize, materialize_measured
 
 # The largest measured, uncompressed size at which a lookup table is broadcast.
-BROADCAST_BYTES = 64 << 20
+BROADCAST_BYTES = 32 << 20
 
 # A hot key is spread over at most this many tasks, and at most this many keys are treated as hot.
 MAX_SALTS = 1000
@@ -37,27 +39,45 @@ def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: st
 class Lookup:
     """A table with few rows per key, computed once and measured so that joins can pick their strategy.
 
-    Further whole-table ``aggregates`` are taken in the same pass and kept in ``measured``.
+    ``popularity`` may name a positive column, such as a document frequency, that is equal within a key
+    and tells how many facts have that key. Further whole-table ``aggregates`` are kept in ``measured``.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], **aggregates: Column):
-        row_bytes = " + ".join(_size(field.name, field.dataType) for field in table.schema)
-        self.keys = list(keys)
-        self.table, self.measured = materialize_measured(
-            table, rows=F.expr("count(*)"), bytes=F.expr(f"coalesce(sum({row_bytes}), 0)"), **aggregates
-        )
-        self.is_small = self.measured["bytes"] <= BROADCAST_BYTES
+    def __init__(self, table: DataFrame, keys: Sequence[str], popularity: str | None = None, **aggregates: Column):
+        self.keys, self._popularity = list(keys), popularity
+        self._bytes = F.expr(f"nvl(sum({' + '.join(_size(field.name, field.dataType) for field in table.schema)}), 0)")
+        self.table, self.measured = materialize_measured(table, bytes=self._bytes, **aggregates)
+        self.is_empty, self.is_small = self.measured["bytes"] == 0, self.measured["bytes"] <= BROADCAST_BYTES
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
-        """Add the table's columns to ``facts``: by broadcast while it is small, else by a salted join."""
+        """Inner or left join of ``facts`` to the table.
+
+        A small table is broadcast. Of a large one with a popularity, the most popular keys are: that
+        spares most facts the shuffle and leaves no hot key in it. Any other gets a salted join.
+        """
         if self.is_small:
             return facts.join(F.broadcast(self.table), self.keys, how)
-        return salted_join(facts, self.table, self.keys, how)
-
-
-def lookup_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        if self._popularity is None:
+            return salted_join(facts, self.table, self.keys, how)
+        head, tail = F.broadcast(self.table.where(self._is_popular)), self.table.where(~self._is_popular)
+        others = facts.join(head, self.keys, "left_anti")
+        return facts.join(head, self.keys).unionByName(others.join(tail, self.keys, how))
+
+    @cached_property
+    def _is_popular(self) -> Column:
+        """Selects the keys from the lowest power of two at which they still fit a broadcast."""
+        levels = self.table.groupBy(F.floor(F.log2(self._popularity))).agg(self._bytes).collect()
+        levels.sort(reverse=True)
+        so_far = accumulate(size for _, size in levels)
+        too_many = next(level for (level, _), size in zip(levels, so_far) if size > BROADCAST_BYTES)
+        return F.floor(F.log2(self._popularity)) > too_many
+
+
+def lookup_join(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", popularity: str | None = None
+) -> DataFrame:
     """Join through a :class:`Lookup` that is needed only once."""
-    return Lookup(table, keys).join(facts, how)
+    return Lookup(table, keys, popularity).join(facts, how)
 
 
 def _size(value: str, data_type: DataType) -> str:

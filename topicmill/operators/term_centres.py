@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.functions.numbers import best_first, denoised
-from topicmill.operators.skew import Lookup, lookup_join, top_per_group
+from topicmill.operators.skew import lookup_join, top_per_group
 from topicmill.sources.workspace import materialize
 
 
@@ -33,23 +33,24 @@ def directions(weights: DataFrame, group: Sequence[str]) -> DataFrame:
     return lookup_join(sums, lengths, group).selectExpr(*group, "term", "total / length AS centre_weight")
 
 
-def dot_products(weights: DataFrame, centres: Lookup, by: Sequence[str], name: str = "cosine") -> DataFrame:
-    """Dot products of documents with the centres they share a term with, one row per value of ``by``."""
-    return centres.join(weights).groupBy(*by).agg(F.expr(f"sum(unit_weight * centre_weight) AS {name}"))
+def dot_products(weights: DataFrame, centres: DataFrame, scope: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """The ``dot`` of documents with the centres of their ``scope`` that share a term, per value of ``by``."""
+    matched = lookup_join(weights, centres, [*scope, "term"])
+    return matched.groupBy(*by).agg(F.expr("sum(unit_weight * centre_weight) AS dot"))
 
 
-def closest(weights: DataFrame, centres: Lookup, key: Sequence[str], label: str) -> DataFrame:
+def closest(weights: DataFrame, centres: DataFrame, scope: Sequence[str], key: Sequence[str], label: str) -> DataFrame:
     """For each document, the ``label`` of the direction with the greatest positive ``cosine``."""
-    cosines = dot_products(weights, centres, [*key, label])
+    cosines = dot_products(weights, centres, scope, [*key, label]).withColumnRenamed("dot", "cosine")
     return top_per_group(cosines, key, [best_first("cosine"), label], 1).drop("rank")
 
 
 def distances_to_own_mean(weights: DataFrame, members: DataFrame, key: Sequence[str], group: str) -> DataFrame:
     """Add ``sq_distance``, from each of the ``members`` to the mean of its ``group``."""
     grouped = weights.join(members.select(*key, group), list(key))
-    centres = Lookup(means(grouped, members, [group]).drop("size"), [group, "term"])
-    norms = centres.table.groupBy(group).agg(F.expr("sum(centre_weight * centre_weight) AS sq_norm"))
-    measured = lookup_join(members.join(dot_products(grouped, centres, key, "dot"), list(key)), norms, [group])
+    centres = materialize(means(grouped, members, [group]).drop("size"))
+    norms = centres.groupBy(group).agg(F.expr("sum(centre_weight * centre_weight) AS sq_norm"))
+    measured = lookup_join(members.join(dot_products(grouped, centres, [group], key), list(key)), norms, [group])
     return measured.select(*members.columns, denoised(F.expr("1 - 2 * dot + sq_norm")).alias("sq_distance"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from topicmill.functions.numbers import best_first
 from topicmill.functions.times import DAY_MICROS
 from topicmill.operators import term_centres, tfidf
-from topicmill.operators.skew import Lookup, top_per_group
+from topicmill.operators.skew import top_per_group
 
 
 def search(documents: DataFrame, key: str, searches: DataFrame, count: int) -> DataFrame:
@@ -16,11 +16,11 @@ def search(documents: DataFrame, key: str, searches: DataFrame, count: int) -> D
 
     Searches are weighted by the documents' frequencies; terms that no document holds are ignored.
     """
-    idfs = Lookup(tfidf.inverse_frequencies(documents).where("idf > 0").drop("df"), ["term"])
+    idfs = tfidf.idf_lookup(tfidf.inverse_frequencies(documents).where("idf > 0"))
     asked = tfidf.unit_weights(idfs.join(tfidf.term_counts(searches)), ["search_id"])
-    wanted = Lookup(asked.selectExpr("search_id", "term", "unit_weight AS centre_weight"), ["term"])
+    wanted = asked.selectExpr("search_id", "term", "unit_weight AS centre_weight")
     weights = tfidf.unit_weights(idfs.join(tfidf.term_counts(documents.select(key, "terms"))), [key])
-    cosines = term_centres.dot_products(weights, wanted, ["search_id", key])
+    cosines = term_centres.dot_products(weights, wanted, [], ["search_id", key]).withColumnRenamed("dot", "cosine")
     return top_per_group(cosines, ["search_id"], [best_first("cosine"), key], count)
 
 

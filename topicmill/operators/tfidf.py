@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.numbers import ratio_or_zero
 from topicmill.functions.text import bag_of
-from topicmill.operators.skew import lookup_join, number_rows
+from topicmill.operators.skew import Lookup, number_rows
 
 
 def idf(document_count: Column | int) -> Column:
@@ -54,6 +54,11 @@ def inverse_frequencies(documents: DataFrame, min_df: int = 1) -> DataFrame:
     return document_frequencies(documents).withColumn("idf", weight)
 
 
+def idf_lookup(idfs: DataFrame, scope: Sequence[str] = ()) -> Lookup:
+    """Prepare a table of ``term``, ``df`` and more for joining. However large, its common terms are broadcast."""
+    return Lookup(idfs, [*scope, "term"], popularity="df")
+
+
 def vocabulary(counts: DataFrame, document_count: int, min_df: int = 2, max_share: float = 0.5) -> DataFrame:
     """The terms that are neither too rare nor too common, with ``term_index`` 0 for the most used one."""
     informative = term_statistics(counts).where(f"df >= {min_df} AND df <= {int(document_count * max_share)}")
@@ -69,4 +74,4 @@ def unit_weights(counts: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def tfidf(documents: DataFrame, key: Sequence[str]) -> DataFrame:
     """Weigh every term of every document by the frequencies of this same collection."""
-    return unit_weights(lookup_join(term_counts(documents), inverse_frequencies(documents), ["term"]), key)
+    return unit_weights(idf_lookup(inverse_frequencies(documents)).join(term_counts(documents)), key)

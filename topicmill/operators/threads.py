@@ -11,7 +11,7 @@ from topicmill.operators.skew import Lookup, lookup_join
 from topicmill.sources.workspace import materialize
 
 # Jumps per pass while the links are small enough to broadcast, when a further jump costs no shuffle.
-BROADCAST_JUMPS = 3
+BROADCAST_JUMPS = 7
 
 
 def reply_links(files: DataFrame) -> DataFrame:

@@ -47,7 +47,8 @@ POSTS = """posts AS (
     FROM post_files)"""
 
 HEADERS = rf"""{POSTS},
-unfolded AS (SELECT file_path, string_split(regexp_replace(head, '[ \t]*(\n[ \t]+)+', ' ', 'g'), chr(10)) AS lines FROM posts),
+unfolded AS (
+    SELECT file_path, string_split(regexp_replace(head, '[ \t]*(\n[ \t]+)+', ' ', 'g'), chr(10)) AS lines FROM posts),
 lines AS (SELECT file_path, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM unfolded),
 headers AS (
     SELECT file_path, lower(split_part(line, ':', 1)) AS header_name,
@@ -56,7 +57,8 @@ headers AS (
     FROM lines WHERE regexp_matches(line, '^[^: \t]+:') GROUP BY ALL),
 parsed AS (
     SELECT * FROM posts
-    LEFT JOIN (SELECT file_path, map(list(header_name), list(header_value)) AS h FROM headers GROUP BY ALL) USING (file_path)),
+    LEFT JOIN (SELECT file_path, map(list(header_name), list(header_value)) AS h FROM headers GROUP BY ALL)
+    USING (file_path)),
 copies AS (
     SELECT *, h['message-id'] AS message_id,
            row_number() OVER (PARTITION BY h['message-id'] ORDER BY modified_at, file_path) AS copy_no
@@ -67,13 +69,16 @@ uses AS (SELECT file_path, folder, modified_at, unnest({english_terms("body")})
 counts AS (SELECT *, count(*) AS occurrences FROM uses GROUP BY ALL)"""
 
 POST_WEIGHTS = f"""{POST_COUNTS},
-idfs AS (SELECT term, count(*) AS df, ln(((SELECT count(*) FROM post_files) + 1) / (count(*) + 1)) AS idf FROM counts GROUP BY term),
+idfs AS (
+    SELECT term, count(*) AS df, ln(((SELECT count(*) FROM post_files) + 1) / (count(*) + 1)) AS idf
+    FROM counts GROUP BY term),
 weights AS (
     SELECT *, occurrences * idf AS weight,
            coalesce(weight / nullif(sqrt(sum(weight * weight) OVER (PARTITION BY file_path)), 0), 0) AS unit_weight
     FROM counts JOIN idfs USING (term))"""
 
-REQUESTS = f"""received AS (SELECT DISTINCT *, CASE WHEN json_valid(doc_json) THEN doc_json END AS doc FROM index_requests),
+REQUESTS = f"""received AS (
+    SELECT DISTINCT *, CASE WHEN json_valid(doc_json) THEN doc_json END AS doc FROM index_requests),
 requests AS (
     SELECT request_id, project_id, sent_at, received_at, doc,
            CASE WHEN json_type(doc, '$.id') IN ('VARCHAR', 'BIGINT', 'UBIGINT')
@@ -104,7 +109,8 @@ newest AS (SELECT * FROM assignments QUALIFY run_no = max(run_no) OVER (PARTITIO
 
 def valid_vectors(table: str) -> str:
     all_finite = "len(features) > 0 AND len(list_filter(features, lambda x: isfinite(x))) = len(features)"
-    return f"SELECT *, sqrt(list_sum(list_transform(features, lambda x: x * x))) AS norm FROM {table} WHERE {all_finite}"
+    norm = "sqrt(list_sum(list_transform(features, lambda x: x * x)))"
+    return f"SELECT *, {norm} AS norm FROM {table} WHERE {all_finite}"
 
 
 def dct(vector: str, count: str) -> str:
@@ -115,12 +121,17 @@ def dct(vector: str, count: str) -> str:
 
 def nearest_class(points: str) -> str:
     """``distances`` from all ``points`` to each label's mean, and the ``nearest`` of them."""
-    return f"""cells AS (SELECT vector_id, label, unnest(features) AS x, generate_subscripts(features, 1) - 1 AS pos FROM {points}),
+    return f"""cells AS (
+    SELECT vector_id, label, unnest(features) AS x, generate_subscripts(features, 1) - 1 AS pos FROM {points}),
 classes AS (
     SELECT label AS class, pos, avg(x) AS mean, var_pop(x) AS variance, count(*) AS size
     FROM cells WHERE label IS NOT NULL GROUP BY ALL),
-distances AS (SELECT vector_id, label, class, sum(pow(x - mean, 2)) AS sq_distance FROM cells JOIN classes USING (pos) GROUP BY ALL),
-nearest AS (SELECT * FROM distances QUALIFY row_number() OVER (PARTITION BY vector_id ORDER BY round(sq_distance, 9), class) = 1)"""
+distances AS (
+    SELECT vector_id, label, class, sum(pow(x - mean, 2)) AS sq_distance
+    FROM cells JOIN classes USING (pos) GROUP BY ALL),
+nearest AS (
+    SELECT *
+    FROM distances QUALIFY row_number() OVER (PARTITION BY vector_id ORDER BY round(sq_distance, 9), class) = 1)"""
 
 
 VECTORS = f"valid AS ({valid_vectors('feature_vectors')}), usable AS (SELECT * FROM valid WHERE len(features) = 32)"

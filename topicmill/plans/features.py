@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.numbers import best_first, denoised
+from topicmill.functions.text import or_empty
 from topicmill.jobs import posts as jobs
 from topicmill.operators import dct, hashing, sketches, text_search, tfidf
 from topicmill.operators.documents import document_terms
@@ -49,7 +50,7 @@ def post_stem_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sentence's tokens, exactly as given, counted by hash bucket."""
-    sentences = TOKEN_ROWS.load(spark, data_dir).selectExpr("sentence_id", "nvl(array_compact(raw_tokens), array()) AS terms")
+    sentences = TOKEN_ROWS.load(spark, data_dir).withColumn("terms", or_empty(F.array_compact("raw_tokens")))
     entries = "inline(arrays_zip(buckets, CAST(occurrences AS array<bigint>))) AS (bucket, occurrences)"
     return hashing.hashed_counts(sentences).selectExpr("sentence_id", entries)
 
@@ -76,12 +77,14 @@ def post_dct_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def paper_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five stems that best set each paper apart within its project."""
     weights = project_weights(PAPERS.load(spark, data_dir, spread=True))
-    return top_per_group(weights, KEY, [best_first("weight"), "term"], 5).selectExpr(*KEY, "rank", "term AS stem", "weight")
+    top = top_per_group(weights, KEY, [best_first("weight"), "term"], 5)
+    return top.selectExpr(*KEY, "rank", "term AS stem", "weight")
 
 
 def recency_weighted_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each newsgroup's twenty current terms, with a post's weight fading by a factor of e every week."""
-    return text_search.current_terms(_posts(spark, data_dir), fade_days=7, count=20).select("folder", "rank", "term", "score")
+    top = text_search.current_terms(_posts(spark, data_dir), fade_days=7, count=20)
+    return top.select("folder", "rank", "term", "score")
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:

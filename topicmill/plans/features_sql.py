@@ -5,7 +5,8 @@ from topicmill.plans.common_sql import POST_COUNTS, POST_WEIGHTS
 TERM_COUNTS = f"WITH {POST_COUNTS} SELECT file_path, term, occurrences FROM counts"
 
 VOCABULARY = f"""
-WITH {POST_COUNTS}, totals AS (SELECT term, sum(occurrences)::bigint AS occurrences, count(*) AS df FROM counts GROUP BY term)
+WITH {POST_COUNTS}, totals AS (
+    SELECT term, sum(occurrences)::bigint AS occurrences, count(*) AS df FROM counts GROUP BY term)
 SELECT term, (row_number() OVER (ORDER BY occurrences DESC, term) - 1)::integer AS term_index, occurrences, df
 FROM totals WHERE df >= 2 AND 2 * df <= (SELECT count(*) FROM post_files) QUALIFY term_index < 262144"""
 
@@ -15,7 +16,9 @@ TFIDF_WEIGHTS = f"WITH {POST_WEIGHTS} SELECT file_path, term, weight, unit_weigh
 
 CURRENT_TERMS = f"""
 WITH {POST_WEIGHTS},
-ages AS (SELECT *, ((SELECT epoch_us(max(modified_at)) FROM post_files) - epoch_us(modified_at)) / 86400e6 AS age FROM weights),
+ages AS (
+    SELECT *, ((SELECT epoch_us(max(modified_at)) FROM post_files) - epoch_us(modified_at)) / 86400e6 AS age
+    FROM weights),
 scores AS (SELECT folder, term, sum(exp(-age / 7) * idf) AS score FROM ages GROUP BY ALL)
 SELECT folder, row_number() OVER (PARTITION BY folder ORDER BY round(score, 6) DESC, term)::integer AS rank, term, score
 FROM scores QUALIFY rank <= 20"""

@@ -30,7 +30,8 @@ def index_partial_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = PAPERS.location(data_dir), UPDATE_REQUESTS.location(data_dir)
     updated = jobs.update_documents(spark, *inputs, new_location(spark, "index"))
     before = PAPERS.load(spark, data_dir).selectExpr(*KEY, "doc_version AS version_before")
-    return updated.join(before, KEY).selectExpr(*KEY, *index_writes.JSON_NAMES, "doc_version - version_before AS updates")
+    counted = updated.join(before, KEY).selectExpr("*", "doc_version - version_before AS updates")
+    return counted.select(*KEY, *index_writes.JSON_NAMES, "updates")
 
 
 def index_log_replay(spark: SparkSession, data_dir: str) -> DataFrame:

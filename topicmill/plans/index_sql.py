@@ -4,7 +4,8 @@ from topicmill.plans.common_sql import REQUESTS, json_int, json_string, words
 
 _FIELDS = {"title": "$.doc.title", "body": "$.doc.body", "lang": "$.doc.lang", "cluster_no": "$.doc.cluster"}
 
-_UPDATES = """patches AS (SELECT DISTINCT *, CASE WHEN json_valid(patch_json) THEN patch_json END AS patch FROM update_requests),
+_UPDATES = """patches AS (
+    SELECT DISTINCT *, CASE WHEN json_valid(patch_json) THEN patch_json END AS patch FROM update_requests),
 updates AS (SELECT * FROM patches WHERE json_type(patch, '$.doc') = 'OBJECT')"""
 
 
@@ -62,7 +63,8 @@ seen AS (
                 ELSE lower(f.type) END AS json_type,
            count(*) AS requests
     FROM writes, json_each(doc) f GROUP BY ALL)
-SELECT *, count(*) FILTER (json_type != 'null') OVER (PARTITION BY project_id, field_name) > 1 AS conflicting FROM seen"""
+SELECT *, count(*) FILTER (json_type != 'null') OVER (PARTITION BY project_id, field_name) > 1 AS conflicting
+FROM seen"""
 
 CHANGED_FREQUENCIES = f"""
 WITH {REQUESTS},

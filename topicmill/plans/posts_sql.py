@@ -4,7 +4,8 @@ from topicmill.plans.common_sql import HEADERS
 
 ACCEPTED_POSTS = f"""
 WITH {HEADERS}
-SELECT file_path, regexp_extract(file_path, '^(.*)/', 1) AS folder, regexp_extract(file_path, '[0-9]+$')::bigint AS post_id,
+SELECT file_path, regexp_extract(file_path, '^(.*)/', 1) AS folder,
+       regexp_extract(file_path, '[0-9]+$')::bigint AS post_id,
        message_id, h['subject'] AS subject, h['from'] AS sender, h['newsgroups'] AS newsgroups, body
 FROM copies WHERE regexp_matches(file_path, '/[0-9]{{1,18}}$')"""
 

@@ -10,9 +10,9 @@ from topicmill.operators import cluster_runs, term_centres
 from topicmill.operators.agreement import agreement
 from topicmill.operators.cluster_runs import RUN
 from topicmill.operators.papers import KEY, project_weights
-from topicmill.operators.skew import Lookup, top_per_group
+from topicmill.operators.skew import top_per_group
 from topicmill.sources.tables import CLUSTERS, INDEX_REQUESTS, PAPERS
-from topicmill.sources.workspace import new_location
+from topicmill.sources.workspace import materialize, new_location
 
 _CLUSTER = ["project_id", "cluster_no"]
 
@@ -47,7 +47,7 @@ def cluster_run_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How documents move between clusters from run to run, and which old cluster each new one continues."""
     by_size = "OVER (PARTITION BY project_id, run_no, cluster_no ORDER BY documents DESC, previous_cluster)"
     moves = cluster_runs.transitions(CLUSTERS.load(spark, data_dir))
-    return moves.selectExpr(*RUN, "cluster_no", "previous_cluster", "documents", f"row_number() {by_size} = 1 AS main_source")
+    return moves.drop("previous_run").selectExpr("*", f"row_number() {by_size} = 1 AS main_source")
 
 
 def cluster_run_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,15 +61,17 @@ def cluster_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten stems with the greatest mean weight in each cluster of the index."""
     papers = PAPERS.load(spark, data_dir, spread=True)
     weights, members = (rows.where("cluster_no IS NOT NULL") for rows in (project_weights(papers), papers))
-    top = top_per_group(term_centres.means(weights, members, _CLUSTER), _CLUSTER, [best_first("centre_weight"), "term"], 10)
+    means = term_centres.means(weights, members, _CLUSTER)
+    top = top_per_group(means, _CLUSTER, [best_first("centre_weight"), "term"], 10)
     return top.selectExpr(*_CLUSTER, "rank", "term AS stem", "centre_weight AS mean_weight", "size AS cluster_size")
 
 
 def cluster_representatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three papers closest to the mean of each cluster of the index."""
     papers = PAPERS.load(spark, data_dir, spread=True)
-    weights = project_weights(papers).where("cluster_no IS NOT NULL")
-    centres = Lookup(term_centres.directions(weights, _CLUSTER), [*_CLUSTER, "term"])
-    cosines = term_centres.dot_products(weights, centres, [*KEY, "cluster_no"])
-    top = top_per_group(cosines, _CLUSTER, [best_first("cosine"), "doc_id"], 3)
-    return top.join(papers.select(*KEY, "title"), KEY).select(*_CLUSTER, "rank", "doc_id", "title", "cosine")
+    members = project_weights(papers).where("cluster_no IS NOT NULL")
+    weights = materialize(members.select(*KEY, "cluster_no", "term", "unit_weight"))
+    centres = term_centres.directions(weights, _CLUSTER)
+    cosines = term_centres.dot_products(weights, centres, _CLUSTER, [*KEY, "cluster_no"])
+    top = top_per_group(cosines, _CLUSTER, [best_first("dot"), "doc_id"], 3).join(papers.select(*KEY, "title"), KEY)
+    return top.selectExpr(*_CLUSTER, "rank", "doc_id", "title", "dot AS cosine")

@@ -35,7 +35,8 @@ SELECT project_id, count(*) AS documents, count(*) FILTER (run_no IS NULL) AS un
 FROM indexed LEFT JOIN newest USING (project_id, doc_id) GROUP BY project_id"""
 
 CLUSTER_SIZES = f"""
-WITH {ASSIGNMENTS}, sizes AS (SELECT project_id, run_no, cluster_no, count(*) AS documents FROM assignments GROUP BY ALL)
+WITH {ASSIGNMENTS}, sizes AS (
+    SELECT project_id, run_no, cluster_no, count(*) AS documents FROM assignments GROUP BY ALL)
 SELECT *, documents / sum(documents) OVER (PARTITION BY project_id, run_no) AS share,
        row_number() OVER (PARTITION BY project_id, run_no ORDER BY documents DESC, cluster_no)::integer AS size_rank
 FROM sizes"""
@@ -43,7 +44,8 @@ FROM sizes"""
 TRANSITIONS = f"""
 WITH {_MOVES}
 SELECT * EXCLUDE (previous_run),
-       row_number() OVER (PARTITION BY project_id, run_no, cluster_no ORDER BY documents DESC, previous_cluster) = 1 AS main_source
+       row_number() OVER (
+           PARTITION BY project_id, run_no, cluster_no ORDER BY documents DESC, previous_cluster) = 1 AS main_source
 FROM moves"""
 
 RUN_AGREEMENT = f"""

@@ -7,15 +7,22 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.numbers import NOISE
 from topicmill.functions.text import english_terms
-from topicmill.functions.times import DAY_MICROS
 from topicmill.functions.vectors import euclidean_norm, has_direction
 from topicmill.jobs import posts as jobs
 from topicmill.operators import dct, term_centres, text_search, tfidf, vector_search
 from topicmill.operators.papers import KEY, project_weights
-from topicmill.operators.posts import post_terms
+from topicmill.operators.posts import post_terms, split_by_age
 from topicmill.operators.related import related_papers
 from topicmill.operators.similar_pairs import similar_pairs
-from topicmill.sources.tables import FEATURE_VECTORS, PAPERS, POST_FILES, PROBE_VECTORS, SEARCH_QUERIES, VECTOR_LENGTH, Table
+from topicmill.sources.tables import (
+    FEATURE_VECTORS,
+    PAPERS,
+    POST_FILES,
+    PROBE_VECTORS,
+    SEARCH_QUERIES,
+    VECTOR_LENGTH,
+    Table,
+)
 from topicmill.sources.workspace import new_location
 
 
@@ -30,13 +37,15 @@ def vector_cosine_topk(spark: SparkSession, data_dir: str) -> DataFrame:
         _directions(spark, data_dir, table).selectExpr("0 AS cell", "id", "features AS vector")
         for table in (PROBE_VECTORS, FEATURE_VECTORS)
     )
-    return vector_search.exact_top_k(probes, vectors, 10).selectExpr("id AS probe_id", "rank", "neighbor AS vector_id", "cosine")
+    top = vector_search.exact_top_k(probes, vectors, 10)
+    return top.selectExpr("id AS probe_id", "rank", "neighbor AS vector_id", "cosine")
 
 
 def vector_neighbors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five close neighbours for every vector of the collection."""
     vectors = _directions(spark, data_dir, FEATURE_VECTORS).withColumnRenamed("features", "vector")
-    return vector_search.approximate_neighbors(vectors, 5).selectExpr("id AS vector_id", "rank", "neighbor AS neighbor_id", "cosine")
+    top = vector_search.approximate_neighbors(vectors, 5)
+    return top.selectExpr("id AS vector_id", "rank", "neighbor AS neighbor_id", "cosine")
 
 
 def dct_search_recall(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +56,8 @@ def dct_search_recall(spark: SparkSession, data_dir: str) -> DataFrame:
             dct.transform(_directions(spark, data_dir, table), "features", "coefficients")
             .withColumn("cell", F.expr(f"explode(array(4, 8, 16, {VECTOR_LENGTH}))"))
             .withColumn("cut", F.expr("slice(coefficients, 1, cell)"))
-            .withColumn("cut", F.when(euclidean_norm("cut") < NOISE, F.expr("array_repeat(0D, cell)")).otherwise(F.col("cut")))
+            .withColumn("length", euclidean_norm("cut"))
+            .withColumn("cut", F.expr(f"IF(length < {NOISE}, array_repeat(0D, cell), cut)"))
             .selectExpr("cell", "id", f"IF(cell = {VECTOR_LENGTH}, features, cut) AS vector")
         )
 
@@ -89,8 +99,7 @@ def folder_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_post_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts of the last seven days, filed under the closest folder of a model saved from the older ones."""
-    files, model = POST_FILES.load(spark, data_dir, spread=True), new_location(spark, "folder-model")
-    newest = files.selectExpr("coalesce(unix_micros(max(modified_at)), 0)").first()[0]
-    is_new = F.expr(f"modified_at > timestamp_micros({newest - 7 * DAY_MICROS}L)")
-    jobs.save_folder_model(files.where(~is_new), model)
-    return jobs.predict_folders(files.where(is_new), model)
+    older, newer = split_by_age(POST_FILES.load(spark, data_dir, spread=True), days=7)
+    model = new_location(spark, "folder-model")
+    jobs.save_folder_model(older, model)
+    return jobs.predict_folders(newer, model)

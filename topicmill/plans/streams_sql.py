@@ -9,7 +9,8 @@ FROM copies QUALIFY copy_no = 1"""
 
 TERM_HISTORY = f"""
 WITH {POST_WEIGHTS}
-SELECT term, sum(occurrences)::bigint AS occurrences, df, idf, min(modified_at)::date AS first_day FROM weights GROUP BY ALL"""
+SELECT term, sum(occurrences)::bigint AS occurrences, df, idf, min(modified_at)::date AS first_day
+FROM weights GROUP BY ALL"""
 
 CURRENT_DOCUMENTS = f"WITH {REQUESTS} SELECT project_id, doc_id, request_id, title, body, lang, cluster_no FROM indexed"
 

@@ -89,4 +89,5 @@ def stem_conflation(spark: SparkSession, data_dir: str) -> DataFrame:
 def paper_text_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each paper's stems in text order, with its counts before and after stop words are removed."""
     stored = jobs.prepare_papers(spark, PAPERS.location(data_dir), new_location(spark, "prepared-papers"))
-    return stored.selectExpr(*KEY, "token_count", "bigint(size(stems)) AS stem_count", "array_join(stems, ' ') AS stems")
+    joined = "bigint(size(stems)) AS stem_count", "array_join(stems, ' ') AS stems"
+    return stored.selectExpr(*KEY, "token_count", *joined)

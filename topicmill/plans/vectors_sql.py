@@ -4,7 +4,8 @@ from topicmill.plans.common_sql import VECTORS, dct, nearest_class
 
 _ELEMENTS = f"""{VECTORS},
 elements AS (
-    SELECT vector_id, norm, len(features) AS n, unnest(features) AS x, (generate_subscripts(features, 1) - 1)::integer AS pos
+    SELECT vector_id, norm, len(features) AS n, unnest(features) AS x,
+           (generate_subscripts(features, 1) - 1)::integer AS pos
     FROM valid),
 places AS (SELECT DISTINCT n, pos FROM elements),
 basis AS (
@@ -25,12 +26,16 @@ FROM elements e JOIN basis b ON e.n = b.n AND e.pos = b.k GROUP BY vector_id, b.
 
 COMPRESSION_ERRORS = f"""
 WITH {_ELEMENTS},
-cut AS (SELECT *, ceil(n * keep_percent / 100)::integer AS kept FROM spectra, (VALUES (25), (50), (100)) t(keep_percent)),
-restored AS (SELECT vector_id, keep_percent, kept, pos, sum(c * wave) AS y FROM cut JOIN basis USING (n, k) WHERE k < kept GROUP BY ALL),
+cut AS (
+    SELECT *, ceil(n * keep_percent / 100)::integer AS kept FROM spectra, (VALUES (25), (50), (100)) t(keep_percent)),
+restored AS (
+    SELECT vector_id, keep_percent, kept, pos, sum(c * wave) AS y
+    FROM cut JOIN basis USING (n, k) WHERE k < kept GROUP BY ALL),
 errors AS (
     SELECT vector_id, keep_percent, kept, norm, sqrt(avg(pow(y - x, 2))) AS rms, max(abs(y - x)) AS worst
     FROM restored JOIN elements USING (vector_id, pos) GROUP BY ALL)
-SELECT vector_id, keep_percent, kept, if(rms <= 1e-6 * norm, 0, rms) AS rms_error, if(worst <= 1e-6 * norm, 0, worst) AS max_error
+SELECT vector_id, keep_percent, kept, if(rms <= 1e-6 * norm, 0, rms) AS rms_error,
+       if(worst <= 1e-6 * norm, 0, worst) AS max_error
 FROM errors"""
 
 ENERGY_SPECTRUM = f"""
@@ -86,7 +91,8 @@ gaps AS (
     SELECT p.vector_id, p.label = q.label AS is_own, avg(pow(list_distance(p.features, q.features), 2)) AS gap
     FROM labelled p JOIN labelled q ON p.vector_id != q.vector_id GROUP BY p.vector_id, p.label, q.label),
 sides AS (SELECT vector_id, min(gap) FILTER (is_own) AS a, min(gap) FILTER (NOT is_own) AS b FROM gaps GROUP BY ALL)
-SELECT label, count(*) AS vectors, avg(coalesce((b - a) / nullif(greatest(a, b), 0), 0)) AS silhouette, sum(sq_distance) AS cost
+SELECT label, count(*) AS vectors, avg(coalesce((b - a) / nullif(greatest(a, b), 0), 0)) AS silhouette,
+       sum(sq_distance) AS cost
 FROM distances LEFT JOIN sides USING (vector_id) WHERE class = label GROUP BY label"""
 
 OUTLIERS = f"""

@@ -36,6 +36,8 @@ def write_tree(files: DataFrame, root: str) -> int:
                     stream.write(text.as_buffer())
             yield pa.record_batch({"files": [len(paths)]})
 
+    system, base = FileSystem.from_uri(uri)
+    system.create_dir(base)
     written = files.select("file_path", "raw_text").mapInArrow(write, "files bigint")
     return written.selectExpr("coalesce(sum(files), 0)").first()[0]
 
@@ -76,7 +78,8 @@ def read_files(listing: DataFrame, root: str) -> DataFrame:
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     spread = listing.select("file_path", "modified_at").repartition(tasks, "file_path")
     files = spread.mapInArrow(read, "file_path string, modified_at timestamp, raw_text string")
-    return files.selectExpr("file_path", "regexp_extract(file_path, '(?s)^(.*)/', 1) AS folder", "modified_at", "raw_text")
+    folder = "regexp_extract(file_path, '(?s)^(.*)/', 1) AS folder"
+    return files.selectExpr("file_path", folder, "modified_at", "raw_text")
 
 
 def _arrow_uri(spark: SparkSession, location: str) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from typing import Literal
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from pyspark.sql.types import StructType
 from topicmill.sources.files import Folder
 from topicmill.sources.snapshots import SnapshotTable
 
-# Below this many bytes per core, a table may have fewer Parquet row groups than there are cores.
-ROW_GROUP_BYTES = 128 << 20
+# Below this many bytes per core, a table may have far fewer Parquet row groups than there are cores.
+SPREAD_BELOW_BYTES = 32 << 20
 
 
 class SchemaMismatch(ValueError):
@@ -53,7 +54,7 @@ class Table:
         schema = self._checked(stored.schema, location, other_columns)
         rows = stored.select(schema.names) if snapshot else spark.read.schema(schema).parquet(location)
         cores = spark.sparkContext.defaultParallelism
-        if spread and Folder(spark, location).total_bytes() < cores * ROW_GROUP_BYTES:
+        if spread and Folder(spark, location).total_bytes() < cores * SPREAD_BELOW_BYTES:
             return rows.repartition(cores, *self.key)
         return rows
 
@@ -121,7 +122,7 @@ VECTOR_LENGTH = 32
 
 def fingerprint(*frames: DataFrame) -> str:
     """A label that changes whenever a file behind one of ``frames`` does. No file content is read."""
-    files = sorted({uri for frame in frames for uri in frame.inputFiles()})
+    files = sorted({unquote(uri) for frame in frames for uri in frame.inputFiles()})
     if not files:
         return "empty"
     listing = frames[0].sparkSession.read.format("binaryFile").load(files)

@@ -78,11 +78,18 @@ def monitor_requests(spark: SparkSession, inbox: str, output: str) -> DataFrame:
             counts.count()
             table.merge(counts, ["hour_start"], lambda stored, new: totals(new.unionByName(stored)), label)
 
-    is_late = f"unix_micros(received_at) - unix_micros(sent_at) > {HOUR_MICROS}"
-    sightings = f"""stack(2,
-        array(string(request_id)),                           1, int(reason IS NOT NULL), 0,                   int({is_late}),
-        IF(reason IS NULL, array(project_id, doc_id), NULL), 0, 0,                       int(reason IS NULL), 0
-    ) AS (subject, {", ".join(measures)})"""
-    requests = index_writes.parse_requests(INDEX_REQUESTS.stream(spark, inbox)).withColumn("hour_start", utc_hour("sent_at"))
-    drain(requests.selectExpr("hour_start", sightings).dropDuplicates(["hour_start", "subject"]), output, handle)
+    # A request is a sighting of itself and, if it is valid, of its document in that hour. Only first ones count.
+    sightings = (
+        index_writes.parse_requests(INDEX_REQUESTS.stream(spark, inbox))
+        .withColumn("hour_start", utc_hour("sent_at"))
+        .withColumn("is_valid", F.isnull("reason"))
+        .withColumn("is_late", F.expr(f"unix_micros(received_at) - unix_micros(sent_at) > {HOUR_MICROS}"))
+        .selectExpr(
+            "hour_start",
+            f"""stack(2, array(string(request_id)), 1, int(NOT is_valid), 0, int(is_late),
+                         IF(is_valid, array(project_id, doc_id), NULL), 0, 0, int(is_valid), 0
+                ) AS (subject, {", ".join(measures)})""",
+        )
+    )
+    drain(sightings.dropDuplicates(["hour_start", "subject"]), output, handle)
     return table.read()

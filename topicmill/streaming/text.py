@@ -24,7 +24,8 @@ def ingest_messages(spark: SparkSession, inbox: str, output: str) -> DataFrame:
 
     def earliest(copies: DataFrame) -> DataFrame:
         first = F.expr("min(struct(modified_at, file_path, subject, body)) AS first")
-        return copies.groupBy("message_id").agg(first, F.expr("sum(files) AS files")).select("message_id", "first.*", "files")
+        reduced = copies.groupBy("message_id").agg(first, F.expr("sum(files) AS files"))
+        return reduced.select("message_id", "first.*", "files")
 
     def handle(batch: DataFrame, label: str) -> None:
         parsed = parse(batch)
@@ -52,7 +53,8 @@ def count_terms(spark: SparkSession, inbox: str, output: str) -> DataFrame:
     def handle(batch: DataFrame, label: str) -> None:
         latest = table.latest()
         posts = batch.count() + (latest.details["posts"] if latest else 0)
-        counts = tfidf.term_counts(post_terms(batch).withColumns({"df": F.lit(1), "first_day": utc_date("modified_at")}))
+        dated = post_terms(batch).withColumn("first_day", utc_date("modified_at"))
+        counts = tfidf.term_counts(dated).withColumn("df", F.lit(1))
         table.merge(totals(counts), ["term"], lambda stored, new: totals(new.unionByName(stored)), label, posts=posts)
 
     drain(POST_FILES.stream(spark, inbox), output, handle)

@@ -11,7 +11,7 @@ from topicmill.models.topics import TopicModel
 from topicmill.models.training import TrainingSet
 from topicmill.operators import hashing, tfidf
 from topicmill.operators.blocks import best_columns
-from topicmill.operators.frames import local_frame
+from topicmill.operators.frames import in_rank_order, local_frame
 from topicmill.operators.posts import post_stems
 from topicmill.sources.snapshots import SnapshotTable
 from topicmill.sources.tables import POST_FILES
@@ -76,11 +76,14 @@ def _drift(batch_no: int, posts: int, before: TopicModel | None, after: TopicMod
 def _named(drift: DataFrame, stems: DataFrame) -> DataFrame:
     """Replace each topic's top ``buckets`` by ``top_stems``: the most used stem of each, joined by spaces."""
     columns = [name for name in drift.columns if name != "buckets"]
-    wanted = drift.selectExpr(*columns, "posexplode(buckets) AS (place, bucket)")
-    return (
-        stems.join(F.broadcast(wanted), "bucket")
-        .groupBy(*columns, "place")
+    wanted = drift.selectExpr(*columns, "posexplode(buckets) AS (rank, bucket)")
+    names = (
+        stems.join(F.broadcast(wanted), "bucket", "left_semi")
+        .groupBy("bucket")
         .agg(F.expr("min(struct(-occurrences, term)).term AS stem"))
+    )
+    return (
+        wanted.join(names, "bucket", "left")
         .groupBy(columns)
-        .agg(F.expr("array_join(sort_array(collect_list(struct(place, stem))).stem, ' ') AS top_stems"))
+        .agg(F.array_join(in_rank_order("stem"), " ").alias("top_stems"))
     )

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +9,13 @@ from pyspark.sql import functions as F
 from topicmill.functions.numbers import denoised
 from topicmill.functions.times import utc_date
 from topicmill.functions.vectors import is_usable
-from topicmill.models.classes import Classes
+from topicmill.models.classes import Classes, class_moments
 from topicmill.models.kmeans import Centres
 from topicmill.models.points import Dense
 from topicmill.models.training import TrainingSet
 from topicmill.operators import dct
 from topicmill.operators.frames import local_frame
-from topicmill.sources.snapshots import ModelLog
+from topicmill.sources.snapshots import ModelLog, SnapshotTable
 from topicmill.sources.tables import FEATURE_VECTORS, VECTOR_LENGTH
 from topicmill.streaming.inbox import drain, drain_to_table
 
@@ -34,19 +32,24 @@ def watch_vectors(
     def reduced(vectors: DataFrame) -> DataFrame:
         return dct.leading_coefficients(vectors.where(is_usable("features", length)), coefficients)
 
-    log = ModelLog(spark, f"{output}/classes")
-    if log.latest() is None:
-        log.save(**asdict(Classes.fit(reduced(FEATURE_VECTORS.read(spark, labelled)), coefficients)))
-    classes = Classes.from_lists(coefficients, **log.latest())
-    assigned = classes.nearest(reduced(FEATURE_VECTORS.stream(spark, inbox)))
-    assignments = drain_to_table(assigned.select("vector_id", "created_at", "nearest_label", "sq_distance"), output, "assignments")
+    classes = SnapshotTable(spark, f"{output}/classes").publish_once(
+        f"coefficients={coefficients}", lambda: class_moments(reduced(FEATURE_VECTORS.read(spark, labelled)))
+    )
+    assigned = Classes(classes, coefficients).nearest(reduced(FEATURE_VECTORS.stream(spark, inbox)))
+    assignments = drain_to_table(assigned.drop("label", "features"), output, "assignments")
     return assignments.groupBy(utc_date("created_at").alias("created_day"), "nearest_label").agg(
         F.expr("count(*) AS vectors"), denoised(F.avg("sq_distance")).alias("mean_sq_distance")
     )
 
 
 def follow_centres(
-    spark: SparkSession, seeds: str, inbox: str, output: str, clusters: int = 10, decay: float = 0.9, length: int = VECTOR_LENGTH
+    spark: SparkSession,
+    seeds: str,
+    inbox: str,
+    output: str,
+    clusters: int = 10,
+    decay: float = 0.9,
+    length: int = VECTOR_LENGTH,
 ) -> DataFrame:
     """Let k-means centres follow arriving vectors, one update per UTC day, slowly forgetting older days.
 
