@@ -6,7 +6,7 @@ from contextlib import suppress
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import Crash, assert_same_rows, crash_before_publishing, published, rows_of, versions
+from tests.support import Crash, assert_same_rows, crash_before_publishing, published, rows_of, versions, write_table
 from topicmill.functions.times import utc_monday
 from topicmill.plans import streams
 from topicmill.sources import snapshots
@@ -102,3 +102,12 @@ def test_moving_topics_survive_a_crash_between_report_and_model(spark, awkward):
         report = inbox.replay(POST_FILES.load(spark, str(awkward.folder)), job, utc_monday("modified_at"))
     assert_same_rows(rows_of(report), expected)
     assert len(restarts) == 1
+
+
+def test_a_run_before_anything_has_arrived_does_no_harm(spark, awkward, output, tmp_path):
+    folder = tmp_path / "inbox"
+    folder.mkdir()
+    assert text.count_terms(spark, str(folder), output).isEmpty()
+    write_table(folder / "all.parquet", "post_files", awkward.table("post_files"))
+    expected = awkward.run(streams.stream_document_frequencies)
+    assert_same_rows(rows_of(text.count_terms(spark, str(folder), output).select(*expected[0]._fields)), expected)

@@ -21,12 +21,16 @@ def json_object(text: str) -> Column:
                       try_cast(members['value'] AS map<string, variant>), NULL))[0]""")
 
 
-def json_type(value: str) -> Column:
-    """``string``, ``number``, ``boolean``, ``array``, ``object`` or ``null``; SQL null for an absent value."""
-    return F.expr(f"""CASE regexp_extract(schema_of_variant({value}), '^[A-Z]+', 0)
+def _json_type(value: str) -> str:
+    return f"""CASE regexp_extract(schema_of_variant({value}), '^[A-Z]+', 0)
         WHEN 'STRING' THEN 'string' WHEN 'BIGINT' THEN 'number' WHEN 'DECIMAL' THEN 'number'
         WHEN 'DOUBLE' THEN 'number' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'ARRAY' THEN 'array'
-        WHEN 'OBJECT' THEN 'object' WHEN 'VOID' THEN 'null' END""")
+        WHEN 'OBJECT' THEN 'object' WHEN 'VOID' THEN 'null' END"""
+
+
+def field_types(fields: str) -> Column:
+    """(name, type) of every field: ``string``, ``number``, ``boolean``, ``array``, ``object`` or ``null``."""
+    return F.expr(f"map_entries(transform_values({fields}, (name, value) -> {_json_type('value')}))")
 
 
 def _of_type(fields: str, name: str, spark_type: str) -> str:
@@ -58,4 +62,5 @@ def integer_text(text: str, fields: str, name: str) -> Column:
     small = F.expr(f"CAST({_of_type(fields, name, 'BIGINT')} AS string)")
     # Beyond 64 bits the parsed value no longer tells integers from other numbers, but the text does.
     digits = F.regexp_substr(F.get_json_object(text, f"$.{name}"), F.lit(r"^-?\d+$"))
-    return F.coalesce(small, F.when(json_type(f"{fields}['{name}']") == "number", digits))
+    is_number = F.expr(_json_type(f"{fields}['{name}']")) == "number"
+    return F.coalesce(small, F.when(is_number, digits))

@@ -16,7 +16,7 @@ from topicmill.functions.numbers import draw
 from topicmill.models.points import Layout, Points, Tokens
 
 # Partitions hold at most the larger number of array elements. Up to SMALL_PARTITIONS hold the smaller.
-PARTITION_ELEMENTS = (25_000, 8_000_000)
+PARTITION_ELEMENTS = (25_000, 16_000_000)
 SMALL_PARTITIONS = 8
 
 # Starting values are fitted to a sample of about this many rows; the passes then use every row.

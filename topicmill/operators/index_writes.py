@@ -79,8 +79,11 @@ def apply_writes(index: DataFrame, writes: DataFrame, count_superseded: bool = T
     new_values |= {"doc_type": "'paper'", "indexed_at": "winner.sent_at"}
     columns = {name: F.expr(f"IF(_replaces, {value}, `{name}`)") for name, value in new_values.items()}
     versions = "coalesce(writes, 0)" if count_superseded else "int(_replaces)"
+    # Unlike a full outer join, these two let a small batch be broadcast and the index stay where it is.
+    writes = writes.select(*KEY, "winner", "writes")
     return (
-        index.join(writes.select(*KEY, "winner", "writes"), KEY, "full")
+        index.join(writes, KEY, "left")
+        .unionByName(writes.join(index, KEY, "left_anti"), allowMissingColumns=True)
         .withColumn("_replaces", replaces)
         .withColumns({**columns, "doc_version": F.expr(f"coalesce(doc_version, 0) + {versions}")})
         .drop("winner", "writes", "_replaces")
@@ -90,10 +93,12 @@ def apply_writes(index: DataFrame, writes: DataFrame, count_superseded: bool = T
 def field_types(requests: DataFrame) -> DataFrame:
     """Which JSON types each project's top-level fields have had, and which fields have had several."""
     return (
-        parse_requests(requests.distinct())
+        parse_requests(requests)
         .where("reason IS NULL")
-        .selectExpr("project_id", "explode(fields) AS (field_name, value)")
-        .groupBy("project_id", "field_name", json_fields.json_type("value").alias("json_type"))
+        .select("request_id", "project_id", json_fields.field_types("fields").alias("types"))
+        .distinct()
+        .selectExpr("project_id", "inline_outer(types) AS (field_name, json_type)")
+        .groupBy("project_id", "field_name", "json_type")
         .agg(F.expr("count(*) AS requests"))
         .selectExpr("*", "count_if(json_type != 'null') OVER (PARTITION BY project_id, field_name) > 1 AS conflicting")
     )

@@ -18,19 +18,27 @@ BROADCAST_BYTES = 32 << 20
 # A hot key is spread over at most this many tasks, and at most this many keys are treated as hot.
 MAX_SALTS = 1000
 
+# No key with fewer rows than this is worth spreading.
+HOT_FROM_ROWS = 1000
+
 
 def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner or left join of ``facts``, whose keys may be skewed, to a table with few rows per key.
 
-    One pass over the keys finds those that would overfill a shuffle partition. Their facts are dealt
-    out by a hash of the row, and their table rows are repeated once per share.
+    One pass measures the facts' keys. If they fit a broadcast, they narrow the table before anything is
+    shuffled. The facts of keys that would unbalance the shuffle are dealt out by a hash of the
+    row, and their table rows are repeated once per share.
     """
-    salts = min(max(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2), MAX_SALTS)
-    key_hash = f"xxhash64({', '.join(keys)})"
-    hot_keys = facts.selectExpr(f"{key_hash} AS key").freqItems(["key"], 1 / salts).first()[0]
+    keys, key_hash = list(keys), f"xxhash64({', '.join(keys)})"
+    salts = min(4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+    measures = F.expr("count(*)"), _total_bytes(facts.select(keys)), F.expr(f"approx_top_k({key_hash}, {salts})")
+    rows, key_bytes, frequent = facts.agg(*measures).first()
+    if key_bytes <= BROADCAST_BYTES:
+        table = table.join(F.broadcast(facts.select(keys)), keys, "left_semi")
+    hot_keys = [f"{key}L" for key, count in frequent if count > max(rows / salts, HOT_FROM_ROWS)]
     if not hot_keys:
-        return facts.join(table, list(keys), how)
-    shares = F.expr(f"IF({key_hash} IN ({', '.join(f'{key}L' for key in hot_keys)}), {salts}, 1)")
+        return facts.join(table, keys, how)
+    shares = F.expr(f"IF({key_hash} IN ({', '.join(hot_keys)}), {salts}, 1)")
     dealt = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), shares))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
@@ -45,7 +53,7 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str], popularity: str | None = None, **aggregates: Column):
         self.keys, self._popularity = list(keys), popularity
-        self._bytes = F.expr(f"nvl(sum({' + '.join(_size(field.name, field.dataType) for field in table.schema)}), 0)")
+        self._bytes = _total_bytes(table)
         self.table, self.measured = materialize_measured(table, bytes=self._bytes, **aggregates)
         self.is_empty, self.is_small = self.measured["bytes"] == 0, self.measured["bytes"] <= BROADCAST_BYTES
 
@@ -80,6 +88,10 @@ def lookup_join(
     return Lookup(table, keys, popularity).join(facts, how)
 
 
+def _total_bytes(rows: DataFrame) -> Column:
+    return F.expr(f"coalesce(sum({' + '.join(_size(field.name, field.dataType) for field in rows.schema)}), 0)")
+
+
 def _size(value: str, data_type: DataType) -> str:
     """SQL for about how many bytes ``value`` takes in a broadcast row."""
     if isinstance(data_type, StringType | BinaryType):

@@ -91,5 +91,15 @@ def monitor_requests(spark: SparkSession, inbox: str, output: str) -> DataFrame:
                 ) AS (subject, {", ".join(measures)})""",
         )
     )
-    drain(sightings.dropDuplicates(["hour_start", "subject"]), output, handle)
+    drain(_first_sightings(sightings), output, handle)
     return table.read()
+
+
+def _first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch in which it first appears.
+
+    ``dropDuplicates`` would send all copies of a row to one task; an aggregation merges them on the
+    way. Within a batch, and again when it is replayed, the current time is one fixed value.
+    """
+    in_one_batch = F.expr("min(seen_at) = max(seen_at) AS is_new")
+    return stream.withColumn("seen_at", F.current_timestamp()).groupBy(stream.columns).agg(in_one_batch).where("is_new")
