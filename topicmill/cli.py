@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicmill.jobs import index, papers, post_clusters, posts, text, topics, vectors, word_vectors
+from topicmill.jobs import folders, index, papers, post_clusters, posts, text, topics, vectors, word_vectors
 from topicmill.plans import catalog
 from topicmill.streaming import index as index_streams
 from topicmill.streaming import text as text_streams
@@ -66,8 +66,8 @@ COMMANDS = (
     posts.ingest_posts,
     posts.build_vocabulary,
     posts.build_stem_vectors,
-    posts.fit_folder_model,
-    posts.file_posts,
+    folders.fit_folder_model,
+    folders.file_posts,
     post_clusters.cluster_posts,
     post_clusters.assign_posts,
     post_clusters.build_post_tree,

@@ -127,7 +127,7 @@ def refresh_term_statistics(spark: SparkSession, papers: str, requests: str, out
     """
     stored, batch = PAPERS.read(spark, papers, spread=True), INDEX_REQUESTS.read(spark, requests)
     table, base = SnapshotTable(spark, f"{output}/frequencies"), fingerprint(stored)
-    counted = next((snapshot for snapshot in table.history() if snapshot.label == base), None)
+    counted = table.find(base)
     full_count = tfidf.document_frequencies(stored.withColumn("terms", words("body")), ["project_id"])
     before = table.read(counted) if counted else table.publish(full_count, base)
 
@@ -163,7 +163,7 @@ def _apply_once(
         current = index.read(latest)
         in_place = sorted(current.inputFiles()) == sorted(stored.inputFiles())
         repeated = (latest.label, latest.details.get("base")) == (label, base)
-        if repeated or (in_place and any(snapshot.label == label for snapshot in index.history())):
+        if repeated or (in_place and index.find(label)):
             return current
     return index.publish(apply(stored), label, base=base)
 

@@ -83,13 +83,14 @@ def kmeans_stage(features: StemVectors, output: str, clusters: int) -> DataFrame
         clustering = _cluster(features, clusters, kmeans.Centres)
         rows = zip(range(clusters), clustering.centres.sizes.astype(int), clustering.centres.means)
         centres = local_frame(spark, rows, "cluster_no int, size bigint, centre array<double>")
-        sizes = SnapshotTable(spark, f"{output}/centres").publish(centres, label).drop("centre")
+        centres = SnapshotTable(spark, f"{output}/centres").publish(centres, label, vocabulary=features.label)
         top_stems = (
             features.top_stems(clustering.centres.means, "cluster_no", 10)
             .groupBy("cluster_no")
             .agg(in_rank_order("stem").alias("top_stems"))
         )
-        SnapshotTable(spark, f"{output}/summary").publish(sizes.join(top_stems, "cluster_no", "left"), label)
+        summary = centres.drop("centre").join(top_stems, "cluster_no", "left")
+        SnapshotTable(spark, f"{output}/summary").publish(summary, label)
         everyone = features.vectors.join(clustering.assignments, "file_path", "left")
         return everyone.selectExpr("file_path", "bigint(size(stem_indices)) AS stem_count", "cluster_no", "sq_distance")
 
@@ -97,12 +98,10 @@ def kmeans_stage(features: StemVectors, output: str, clusters: int) -> DataFrame
 
 
 def nearest_saved_cluster(files: DataFrame, model: str) -> DataFrame:
-    """``file_path`` and ``cluster_no`` under the vocabulary and centres published at ``model``."""
+    """``file_path`` and ``cluster_no`` under the centres at ``model`` and the vocabulary they were fitted to."""
     vocabulary, centres = (SnapshotTable(files.sparkSession, f"{model}/{name}") for name in ("vocabulary", "centres"))
-    stems, label = vocabulary.read(), vocabulary.latest().label
-    saved = centres.read().toArrow().sort_by("cluster_no")
-    if not centres.latest().label.startswith(label):
-        raise ValueError(f"the centres at {model} were fitted to another vocabulary; finish the clustering job first")
+    saved, label = centres.read().toArrow().sort_by("cluster_no"), centres.latest().details["vocabulary"]
+    stems = vocabulary.read(vocabulary.find(label))
     features = StemVectors(label, stems, weigh_stems(count_stems(files), stems))
     means = list_values(saved["centre"]).reshape(saved.num_rows, features.weights.width)
 

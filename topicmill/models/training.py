@@ -23,7 +23,7 @@ SMALL_PARTITIONS = 8
 SEED_ROWS = 2000
 
 # Partial sums are added up on the executors, in pieces and so many at a time, until they fit the limit.
-COLLECT_BYTES = 96 << 20
+COLLECT_BYTES = 32 << 20
 PIECE_ELEMENTS = 1 << 18
 FAN_IN = 64
 

@@ -26,8 +26,8 @@ def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     """Inner or left join of ``facts``, whose keys may be skewed, to a table with few rows per key.
 
     One pass measures the facts' keys. If they fit a broadcast, they narrow the table before anything is
-    shuffled. The facts of keys that would unbalance the shuffle are dealt out by a hash of the
-    row, and their table rows are repeated once per share.
+    shuffled. The facts of keys that would unbalance the shuffle are dealt out by a hash of the row,
+    and their table rows are repeated once per share.
     """
     keys, key_hash = list(keys), f"xxhash64({', '.join(keys)})"
     salts = min(4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)

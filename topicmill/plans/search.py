@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from topicmill.functions.numbers import NOISE
 from topicmill.functions.text import english_terms
 from topicmill.functions.vectors import euclidean_norm, has_direction
-from topicmill.jobs import posts as jobs
+from topicmill.jobs import folders
 from topicmill.operators import dct, term_centres, text_search, tfidf, vector_search
 from topicmill.operators.papers import KEY, project_weights
 from topicmill.operators.posts import post_terms, split_by_age
@@ -101,5 +101,5 @@ def new_post_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts of the last seven days, filed under the closest folder of a model saved from the older ones."""
     older, newer = split_by_age(POST_FILES.load(spark, data_dir, spread=True), days=7)
     model = new_location(spark, "folder-model")
-    jobs.save_folder_model(older, model)
-    return jobs.predict_folders(newer, model)
+    folders.save_folder_model(older, model)
+    return folders.predict_folders(newer, model)

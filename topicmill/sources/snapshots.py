@@ -49,10 +49,9 @@ class SnapshotTable:
     def latest(self) -> Snapshot | None:
         return next(self.history(), None)
 
-    def is_at(self, label: str) -> bool:
-        """Whether the newest snapshot carries ``label``."""
-        latest = self.latest()
-        return latest is not None and latest.label == label
+    def find(self, label: str) -> Snapshot | None:
+        """The newest snapshot with this label."""
+        return next((snapshot for snapshot in self.history() if snapshot.label == label), None)
 
     def read(self, snapshot: Snapshot | None = None) -> DataFrame:
         """The rows of ``snapshot``, by default the newest one."""
@@ -79,7 +78,8 @@ class SnapshotTable:
 
     def publish_once(self, label: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A restartable stage: ``build`` runs only if the table is not already at ``label``."""
-        return self.read() if self.is_at(label) else self.publish(build(), label)
+        latest = self.latest()
+        return self.read(latest) if latest and latest.label == label else self.publish(build(), label)
 
     def append(self, rows: DataFrame, label: str | None = None, **details: Any) -> DataFrame:
         """Add ``rows``. Repeating the newest label changes nothing."""

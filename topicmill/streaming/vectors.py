@@ -17,7 +17,7 @@ from topicmill.operators import dct
 from topicmill.operators.frames import local_frame
 from topicmill.sources.snapshots import ModelLog, SnapshotTable
 from topicmill.sources.tables import FEATURE_VECTORS, VECTOR_LENGTH
-from topicmill.streaming.inbox import drain, drain_to_table
+from topicmill.streaming.inbox import drain
 
 
 def watch_vectors(
@@ -32,12 +32,16 @@ def watch_vectors(
     def reduced(vectors: DataFrame) -> DataFrame:
         return dct.leading_coefficients(vectors.where(is_usable("features", length)), coefficients)
 
-    classes = SnapshotTable(spark, f"{output}/classes").publish_once(
+    moments = SnapshotTable(spark, f"{output}/classes").publish_once(
         f"coefficients={coefficients}", lambda: class_moments(reduced(FEATURE_VECTORS.read(spark, labelled)))
     )
-    assigned = Classes(classes, coefficients).nearest(reduced(FEATURE_VECTORS.stream(spark, inbox)))
-    assignments = drain_to_table(assigned.drop("label", "features"), output, "assignments")
-    return assignments.groupBy(utc_date("created_at").alias("created_day"), "nearest_label").agg(
+    classes, assignments = Classes(moments, coefficients), SnapshotTable(spark, f"{output}/assignments")
+
+    def handle(batch: DataFrame, label: str) -> None:
+        assignments.append(classes.nearest(batch).drop("label", "features"), label)
+
+    drain(reduced(FEATURE_VECTORS.stream(spark, inbox)), output, handle)
+    return assignments.read().groupBy(utc_date("created_at").alias("created_day"), "nearest_label").agg(
         F.expr("count(*) AS vectors"), denoised(F.avg("sq_distance")).alias("mean_sq_distance")
     )
 
