@@ -8,12 +8,13 @@ import numpy as np
 import pytest
 
 from tests import awkward_rows
+from tests import brute_force as plain
 from tests.support import Crash, assert_same_rows, crash_before_publishing, published, rows_of, versions, write_table
 from topicmill.jobs import index, papers, post_clusters, posts, text, vectors
 from topicmill.models import kmeans
 from topicmill.plans import clustering
 from topicmill.plans import index as index_queries
-from topicmill.sources.snapshots import ModelLog
+from topicmill.sources.snapshots import StateLog
 
 
 def reasons(spark, location):
@@ -74,6 +75,14 @@ def test_a_weekly_load_resumes_after_its_last_published_batch(spark, awkward, ou
     assert (versions(spark, f"{output}/index"), written) == (3, 4)
 
 
+def test_refreshed_frequencies_equal_a_full_recount(spark, awkward, output):
+    inputs = awkward.location("papers"), awkward.location("index_requests")
+    index.refresh_term_statistics(spark, *inputs, output)
+    documents = rows_of(index.index_documents(spark, *inputs, output))
+    recount = Counter((row.project_id, word) for row in documents for word in set(plain.words(row.body)))
+    assert_same_rows(published(spark, f"{output}/frequencies"), [(*key, df) for key, df in recount.items()])
+
+
 def test_writing_back_is_idempotent_and_sets_unknown_documents_aside(spark, awkward, output):
     clusters = awkward.location("clusters")
     once = index.write_back_clusters(spark, awkward.location("papers"), clusters, output)
@@ -173,5 +182,5 @@ def test_a_tree_without_its_empty_leaves_has_no_one_sided_split():
 
 def test_the_mixture_is_saved(spark, awkward, output):
     vectors.fit_mixture(spark, awkward.location("feature_vectors"), output, components=3, coefficients=2)
-    saved = ModelLog(spark, f"{output}/mixture").latest()
+    saved = StateLog(spark, f"{output}/mixture").latest()
     assert [np.shape(saved[name]) for name in ("weights", "means", "covariances")] == [(3,), (3, 2), (3, 2, 2)]

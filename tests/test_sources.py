@@ -77,6 +77,10 @@ def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, table, monkey
     assert dict(after.collect()) == dict.fromkeys(range(40), 1) | {3: 2, 99: 2}
     assert len(before & set(after.inputFiles())) == 3
 
+    monkeypatch.setattr(snapshots, "MAX_SMALL_FILES", 3)
+    compacted = table.merge(spark.sql("VALUES (100L, 1L) AS t(id, n)"), ["id"], add, "one too many")
+    assert (len(compacted.inputFiles()), dict(compacted.collect())) == (1, dict(after.collect()) | {100: 1})
+
 
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     files = workspace.materialize(spark.range(3)).inputFiles()

@@ -10,7 +10,7 @@ from tests.support import Crash, assert_same_rows, crash_before_publishing, publ
 from topicmill.functions.times import utc_monday
 from topicmill.plans import streams
 from topicmill.sources import snapshots
-from topicmill.sources.snapshots import ModelLog
+from topicmill.sources.snapshots import StateLog
 from topicmill.sources.tables import CLUSTERS, FEATURE_VECTORS, INDEX_REQUESTS, POST_FILES
 from topicmill.streaming import inbox, index, text, topics, vectors
 
@@ -82,13 +82,13 @@ def test_streamed_clusters_keep_other_fields_and_set_unknown_documents_aside(spa
 
 
 def test_moving_centres_resume_within_a_delivery_of_several_days(spark, awkward, monkeypatch):
-    def save_and_crash(log, **state):
-        save(log, **state)
-        if state["day"]:
+    def save_and_crash(log, state):
+        save(log, state)
+        if "day" in state:
             raise Crash
 
-    expected, restarts, save = awkward.run(streams.stream_kmeans_centers), [], ModelLog.save
-    monkeypatch.setattr(ModelLog, "save", save_and_crash)
+    expected, restarts, save = awkward.run(streams.stream_kmeans_centers), [], StateLog.save
+    monkeypatch.setattr(StateLog, "save", save_and_crash)
     table, job = awkward.location("feature_vectors"), surviving(vectors.follow_centres, restarts)
     centres = inbox.replay(FEATURE_VECTORS.read(spark, table), job, utc_monday("created_at"), seeds=table)
     assert_same_rows(rows_of(centres.selectExpr("cluster_no", "posexplode(centre)", "weight")), expected)

@@ -15,6 +15,11 @@ def list_offsets(lists: ListColumn) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
 
 
+def list_rows(lists: ListColumn) -> np.ndarray:
+    """For each flattened value, the number of the list it comes from."""
+    return np.repeat(np.arange(len(lists)), np.diff(list_offsets(lists)))
+
+
 def list_values(lists: ListColumn) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy()
 

@@ -123,7 +123,7 @@ def fetch_document(spark: SparkSession, papers: str, project_id: str, doc_id: st
 def refresh_term_statistics(spark: SparkSession, papers: str, requests: str, output: str) -> DataFrame:
     """Update each project's document frequencies for a batch of requests, tokenising only what it touches.
 
-    Publishes ``frequencies`` twice, before and after the batch, and returns the counts that changed.
+    Publishes ``frequencies`` before and after the batch, and ``changes``, the counts that differ.
     """
     stored, batch = PAPERS.read(spark, papers, spread=True), INDEX_REQUESTS.read(spark, requests)
     table, base = SnapshotTable(spark, f"{output}/frequencies"), fingerprint(stored)
@@ -136,11 +136,16 @@ def refresh_term_statistics(spark: SparkSession, papers: str, requests: str, out
     steps = tfidf.distinct_terms(bodies.withColumn("terms", words("body")))
     term = ["project_id", "term"]
     changes = steps.groupBy(term).agg(F.expr("sum(step) AS change")).where("change != 0")
-    merged = before.join(changes, term, "full").selectExpr(*term, "nvl(df, 0) + nvl(change, 0) AS df").where("df > 0")
-    after = table.publish_once(f"{base}+{fingerprint(batch)}", lambda: merged)
 
-    both = before.withColumnRenamed("df", "df_before").join(after.withColumnRenamed("df", "df_after"), term, "full")
-    return both.fillna(0).where("df_before != df_after")
+    def changed_counts() -> DataFrame:
+        known = salted_join(materialize(changes), before, term, "left").fillna(0)
+        return known.selectExpr(*term, "df AS df_before", "df + change AS df_after")
+
+    label = f"{base}+{fingerprint(batch)}"
+    changed = SnapshotTable(spark, f"{output}/changes").publish_once(label, changed_counts)
+    remaining = changed.where("df_after > 0").selectExpr(*term, "df_after AS df")
+    table.publish_once(label, lambda: before.join(changed, term, "left_anti").unionByName(remaining))
+    return changed
 
 
 def export_clusters(spark: SparkSession, clusters: str, output: str) -> DataFrame:

@@ -15,7 +15,7 @@ from topicmill.models.points import Dense, DensePoints, with_scores
 from topicmill.models.training import TrainingSet
 from topicmill.operators import dct
 from topicmill.operators.frames import collect_if_small, local_frame
-from topicmill.sources.snapshots import ModelLog, SnapshotTable
+from topicmill.sources.snapshots import SnapshotTable, StateLog
 from topicmill.sources.tables import FEATURE_VECTORS, VECTOR_LENGTH, fingerprint
 
 # The most centres that a k-means model, which travels to every task, may have.
@@ -39,8 +39,8 @@ def cluster_vectors(
 ) -> DataFrame:
     """Learn k-means clusters without labels. Saves ``centres`` and publishes ``assignments``."""
     clustering = kmeans.cluster(_usable(spark, vectors, length), "vector_id", Dense("features", length), clusters)
-    means = clustering.centres.means
-    ModelLog(spark, f"{output}/centres").save(labels=np.arange(len(means)), means=means, sizes=clustering.centres.sizes)
+    means, sizes = clustering.centres.means, clustering.centres.sizes
+    StateLog(spark, f"{output}/centres").save({"labels": np.arange(len(means)), "means": means, "sizes": sizes})
     return SnapshotTable(spark, f"{output}/assignments").publish(clustering.assignments.drop("cosine"))
 
 
@@ -57,14 +57,15 @@ def refine_class_centres(
     Saves ``centres`` after every pass and, when run again on the same input, goes on from the last one.
     Returns every vector's nearest final centre, which keeps its label as ``cluster_no``.
     """
-    rows, log = _usable(spark, vectors, length), ModelLog(spark, f"{output}/centres")
+    rows, log = _usable(spark, vectors, length), StateLog(spark, f"{output}/centres")
     source = fingerprint(rows)
     if (log.latest() or {}).get("source") != source:
         classes = collect_if_small(class_moments(rows), MAX_CENTRES)
         if classes is None:
             raise ValueError(f"{vectors} has more than {MAX_CENTRES} labels, too many to serve as k-means centres")
         start = Page.of(classes, length)
-        log.save(source=source, passes=0, settled=classes.num_rows == 0, labels=start.labels, means=start.means)
+        progress = {"source": source, "passes": 0, "settled": classes.num_rows == 0}
+        log.save({"labels": start.labels, "means": start.means, **progress})
     state = log.latest()
     with TrainingSet(rows.select("vector_id", "features"), "vector_id", Dense("features", length)) as training:
         while not state["settled"] and state["passes"] < max_passes:
@@ -72,13 +73,13 @@ def refine_class_centres(
             means = centres.moved_to(*training.totals([centres.statistics])[0]).means
             settled = np.linalg.norm(means - centres.means, axis=1).max() <= tolerance
             state |= {"passes": state["passes"] + 1, "settled": settled, "means": means}
-            log.save(**state)
+            log.save(state)
     return assign_vectors(spark, vectors, output)
 
 
 def assign_vectors(spark: SparkSession, vectors: str, model: str) -> DataFrame:
     """Assign vectors to the nearest of the centres that a clustering job saved under ``model``."""
-    state = ModelLog(spark, f"{model}/centres").latest()
+    state = StateLog(spark, f"{model}/centres").latest()
     if state is None:
         raise FileNotFoundError(f"no centres have been saved under {model}")
     if not state["labels"]:
@@ -113,7 +114,7 @@ def fit_mixture(
         if training.count == 0:
             return table.publish(reduced.withColumnRenamed("features", "probabilities"))
         model = mixture.fit(training, components)
-        ModelLog(spark, f"{output}/mixture").save(**asdict(model))
+        StateLog(spark, f"{output}/mixture").save(asdict(model))
         return table.publish(mixture.with_memberships(training.rows, layout, model).drop("features"))
 
 

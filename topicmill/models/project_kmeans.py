@@ -10,18 +10,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.functions.numbers import best_first, denoised, draw
+from topicmill.functions.numbers import SCORE_DECIMALS, denoised, draw
 from topicmill.models import seeding
 from topicmill.models.kmeans import MAX_PASSES, MOVING_OVERALL, Centres, KMeans
 from topicmill.models.points import SparsePoints
-from topicmill.operators import term_centres
 from topicmill.operators.blocks import map_blocks
 from topicmill.operators.papers import KEY
-from topicmill.operators.skew import Lookup, lookup_join, top_per_group
-from topicmill.sources.workspace import materialize
+from topicmill.operators.skew import Lookup, lookup_join
+from topicmill.sources.workspace import cached, materialize, materialize_measured
 
 # About the most (paper, stem) weights that one task clusters by itself.
 TASK_ENTRIES = 400_000
@@ -37,8 +36,8 @@ def cluster_projects(weights: DataFrame, clusters: int) -> DataFrame:
     rated = large.join(weights, "left")
     drawn = rated.where(draw("doc_id") < F.expr("coalesce(rate, 1)"))
     fitted = large.join(materialize(_cluster_in_tasks(drawn, clusters)), "left")
-    seeds = fitted.where("rate < 1").select(*KEY, "cluster_no")
-    settled = _settle_by_joins(rated.where("rate < 1").drop("rate"), seeds)
+    with cached(rated.where("rate < 1").drop("rate").repartition(*KEY)) as large_weights:
+        settled = _settle_by_joins(large_weights, fitted.where("rate < 1").select(*KEY, "cluster_no"), clusters)
     return fitted.where("rate IS NULL").drop("rate").unionByName(settled)
 
 
@@ -70,35 +69,43 @@ def _cluster_project(weights: pa.RecordBatch, clusters: int) -> pa.RecordBatch:
     return papers.append_column("cluster_no", pa.array(labels)).append_column("sq_distance", pa.array(distances))
 
 
-def _settle_by_joins(weights: DataFrame, seeds: DataFrame) -> DataFrame:
+def _settle_by_joins(weights: DataFrame, seeds: DataFrame, clusters: int) -> DataFrame:
     """Lloyd's iteration for all of these projects at once, starting from the clusters of some papers."""
-    papers = materialize(weights.select(KEY).distinct())
-    first_papers = papers.groupBy("project_id").agg(F.expr("min(doc_id) AS doc_id"), F.expr("0 AS cluster_no"))
-    labels = seeds.unionByName(first_papers.join(seeds.select("project_id").distinct(), "project_id", "left_anti"))
-    # With the empty term at 1 in every paper and at -|mean|^2 / 2 in every centre, the greatest dot
-    # product marks the nearest centre, even one that shares no stem with the paper.
-    extended = weights.unionByName(papers.selectExpr(*KEY, "'' AS term", "1D AS unit_weight"))
+    first_papers = weights.groupBy("project_id").agg(F.expr("min(doc_id) AS doc_id"), F.expr("0 AS cluster_no"))
+    unseeded = first_papers.join(seeds.select("project_id").distinct(), "project_id", "left_anti")
+    labels = materialize(seeds.unionByName(unseeded))
     for _ in range(MAX_PASSES):
-        group = ["project_id", "cluster_no"]
-        means = materialize(term_centres.means(weights.join(labels, KEY), labels, group).drop("size"))
-        half_norms = means.groupBy(group).agg(F.expr("sum(centre_weight * centre_weight) / 2 AS half_norm"))
-        offsets = half_norms.selectExpr(*group, "'' AS term", "-half_norm AS centre_weight")
-        scores = term_centres.dot_products(extended, means.unionByName(offsets), ["project_id"], [*KEY, "cluster_no"])
-        with_own = scores.join(labels.selectExpr(*KEY, "cluster_no AS own"), KEY, "left").withColumn(
-            "own_dot", F.expr("max(IF(cluster_no = own, dot, NULL)) OVER (PARTITION BY project_id, doc_id)")
+        nearest = "int(array_position(levels, array_min(levels)) - 1) AS nearest"
+        step, measured = materialize_measured(
+            _distances_to_means(weights, labels, clusters)
+            .withColumn("levels", F.expr(f"transform(distances, distance -> rint(distance * 1e{SCORE_DECIMALS}))"))
+            .join(labels, KEY, "left")
+            .selectExpr(*KEY, "cluster_no", "distances[cluster_no] AS sq_distance", nearest),
+            settled=F.expr(f"count(cluster_no) = count(*) AND avg(int(cluster_no != nearest)) <= {MOVING_OVERALL}"),
         )
-        nearest = materialize(top_per_group(with_own, KEY, [best_first("dot"), "cluster_no"], 1))
-        labels = nearest.select(*KEY, "cluster_no")
-        restless = nearest.groupBy("project_id").agg(
-            F.expr(f"count(own) < count(*) OR avg(int(own != cluster_no)) > {MOVING_OVERALL} AS restless")
-        )
-        if restless.where("restless").isEmpty():
+        if measured["settled"]:
             break
+        labels = step.selectExpr(*KEY, "nearest AS cluster_no")
     numbers = (
-        nearest.groupBy("project_id", "own")
+        step.groupBy("project_id", "cluster_no")
         .agg(F.expr("min(doc_id) AS first_id"))
-        .selectExpr("project_id", "own", "row_number() OVER (PARTITION BY project_id ORDER BY first_id) - 1 AS number")
-    )
-    return lookup_join(nearest, numbers, ["project_id", "own"]).select(
-        *KEY, F.expr("number AS cluster_no"), denoised(F.expr("1 - 2 * own_dot")).alias("sq_distance")
+        .withColumn("number", F.expr("row_number() OVER (PARTITION BY project_id ORDER BY first_id) - 1"))
     )
+    numbered = lookup_join(step, numbers, ["project_id", "cluster_no"])
+    return numbered.select(*KEY, F.expr("number AS cluster_no"), denoised("sq_distance").alias("sq_distance"))
+
+
+def _distances_to_means(weights: DataFrame, labels: DataFrame, clusters: int) -> DataFrame:
+    """Each paper's squared ``distances`` to the means of its project's clusters; null for an empty cluster."""
+
+    def per_cluster(template: str, name: str) -> Column:
+        return F.expr(f"array({', '.join(template.format(c=number) for number in range(clusters))}) AS {name}")
+
+    stem = ["project_id", "term"]
+    totals = F.expr("count(*) AS df"), per_cluster("sum(IF(cluster_no = {c}, unit_weight, 0))", "sums")
+    sums = Lookup(weights.join(labels, KEY).groupBy(stem).agg(*totals), stem, popularity="df")
+    sizes = labels.groupBy("project_id").agg(per_cluster("nullif(double(count_if(cluster_no = {c})), 0)", "sizes"))
+    squares = sums.table.groupBy("project_id").agg(per_cluster("sum(sums[{c}] * sums[{c}])", "squares"))
+    dots = sums.join(weights, "left").groupBy(KEY).agg(per_cluster("nvl(sum(unit_weight * sums[{c}]), 0)", "dots"))
+    distances = per_cluster("1 - (2 * dots[{c}] - squares[{c}] / sizes[{c}]) / sizes[{c}]", "distances")
+    return lookup_join(dots, sizes.join(squares, "project_id"), ["project_id"]).select(*KEY, distances)

@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.functions.arrays import from_matrix, list_offsets, list_values
+from topicmill.functions.arrays import from_matrix, list_rows, list_values
 from topicmill.functions.numbers import NOISE, denoised
 from topicmill.functions.vectors import euclidean_norm, max_norm
 
@@ -83,7 +83,7 @@ def sparse_coefficients(indices: str, values: str, width: int, count: int) -> Co
     """
 
     def coefficients(index_lists: pa.Array, value_lists: pa.Array) -> pa.Array:
-        row = np.repeat(np.arange(len(index_lists)), np.diff(list_offsets(index_lists)))
+        row = list_rows(index_lists)
         turn = np.exp(1j * np.pi * (list_values(index_lists) + 0.5) / width)
         wave = list_values(value_lists).astype(complex)
         is_zero = np.bincount(row[wave != 0], minlength=len(index_lists)) == 0

@@ -1,33 +1,41 @@
 """All pairs of documents whose tf-idf cosine reaches a threshold, with none missed.
 
-Three exact filters stand between the collection and the pairs whose cosine is computed:
+Four exact filters stand between the collection and the pairs whose cosine is computed. The last three
+rest on one fact: the terms that two similar vectors share make up at least the threshold of each one's length.
 
 1. Documents with the same terms are one vector; their copies are paired only in the output.
 2. With terms ordered from rare to common, a vector's *prefix* ends where the rest is shorter than the
-   threshold. Two similar vectors must share a prefix term, so only those sharing one ever meet.
-3. Folding a vector's terms into a few buckets, each holding the length of its part, can only raise a
-   dot product (Cauchy-Schwarz). Vectors that meet compare these sketches before anything is emitted.
+   threshold. The first term that two similar vectors share is in both prefixes, so only such vectors meet.
+3. Their second shared term is likewise among a few *followers* of the first. Where a term is in many
+   prefixes, only vectors that also agree in a follower meet.
+4. Folding a vector's terms into a few buckets, each holding the length of its part, can only raise a
+   dot product. Vectors that meet compare these *sketches* before anything is emitted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.functions.arrays import list_offsets, list_values
+from topicmill.functions.arrays import list_offsets, list_rows, list_values
 from topicmill.functions.numbers import SCORE_DECIMALS, score_level
 from topicmill.operators import tfidf
 from topicmill.operators.blocks import map_blocks, tile_meetings
-from topicmill.operators.skew import lookup_join, salted_join
+from topicmill.operators.frames import with_computed
+from topicmill.operators.skew import Lookup, salted_join
 from topicmill.sources.workspace import materialize
 
-# The vectors that share a prefix term, and the copies of one vector, are dealt into tiles of about this size.
+# The vectors that meet, and the copies of one vector, are dealt into tiles of about this size.
 TILE_ROWS = 1024
 
+# The vectors of a crowded term are divided by follower into one part for this many of them.
+ROWS_PER_PART = 8
+
 SKETCH_BUCKETS = 256
 _SKETCH_LEVELS = 255
 
@@ -40,94 +48,132 @@ def similar_pairs(documents: DataFrame, key: str, threshold: float) -> DataFrame
 
     ``documents`` have a ``terms`` array; ``a`` and ``b`` are structs of their other columns.
     """
-    described = documents.withColumn("terms", F.sort_array("terms")).select(
-        F.struct(*(name for name in documents.columns if name != "terms")).alias("document"),
-        F.expr("unhex(sha2(array_join(terms, ' '), 256)) AS vector_id"),
-        "terms",
+    described = materialize(
+        documents.withColumn("terms", F.sort_array("terms")).select(
+            F.struct(*(name for name in documents.columns if name != "terms")).alias("document"),
+            F.expr("unhex(sha2(array_join(terms, ' '), 256)) AS vector_id"),
+            "terms",
+        )
     )
-    described = materialize(described)
     vectors = materialize(_distinct_vectors(described, threshold - _SAFETY))
-    pairs = materialize(_candidates(vectors, threshold - _SAFETY))
-    for side in "ab":
-        found = vectors.selectExpr(f"vector_id AS id_{side}", f"copies AS copies_{side}", f"weights AS weights_{side}")
-        pairs = salted_join(pairs, found, [f"id_{side}"])
-    products = "map_zip_with(map_from_entries(weights_a), map_from_entries(weights_b), (term, a, b) -> nvl(a * b, 0D))"
-    different = (
-        pairs.selectExpr("*", f"aggregate(map_values({products}), 0D, (total, x) -> total + x) AS cosine")
-        .where(score_level("cosine") >= round(threshold * 10**SCORE_DECIMALS))
-        .select("id_a", "copies_a", "id_b", "copies_b", "cosine")
-    )
+    candidates = materialize(_promising_pairs(_blocks(vectors), threshold - _SAFETY))
+    different = _with_cosines(candidates, vectors).where(score_level("cosine") >= round(threshold * 10**SCORE_DECIMALS))
     equal = vectors.where("copies > 1").selectExpr("vector_id", "copies", "vector_id", "copies", "1D")
-    return _pair_copies(different.union(equal), described.join(vectors.select("vector_id", "copies"), "vector_id"), key)
+    return _pair_copies(different.union(equal), described, key)
 
 
 def _distinct_vectors(described: DataFrame, threshold: float) -> DataFrame:
-    """One row per distinct non-zero vector: its ``copies``, ``weights``, ``prefix`` terms and ``sketch``."""
+    """One row per distinct vector: its ``copies``, its ``terms`` and ``weights`` rarest first, and its summary.
+
+    From here on, a term is its 64-bit hash.
+    """
     distinct = described.groupBy("vector_id").agg(F.expr("count(*) AS copies"), F.expr("first(terms) AS terms"))
     counts = tfidf.idf_lookup(tfidf.inverse_frequencies(described).where("idf > 0")).join(tfidf.term_counts(distinct))
-    # A term that no other vector holds adds to the length, but never to a dot product.
-    shared = tfidf.unit_weights(counts, ["vector_id"]).where("df > copies OR copies > 1")
-    rare_first = F.expr("sort_array(collect_list(struct(df, term, unit_weight, hash(term) AS hash))) AS entries")
-
-    def summarise(weight_lists: pa.Array, hash_lists: pa.Array) -> pa.Array:
-        offsets, squares = list_offsets(weight_lists), list_values(weight_lists) ** 2
-        row = np.repeat(np.arange(len(weight_lists)), np.diff(offsets))
-        before = np.concatenate([[0], np.cumsum(squares)])
-        in_prefix = before[offsets[1:]][row] - before[:-1] >= threshold**2
-        slot = row * SKETCH_BUCKETS + list_values(hash_lists) % SKETCH_BUCKETS
-        lengths = np.sqrt(np.bincount(slot, squares, len(weight_lists) * SKETCH_BUCKETS)).clip(0, 1)
-        sketches = np.ceil(lengths * _SKETCH_LEVELS).astype(np.uint8).reshape(-1, SKETCH_BUCKETS)
-        columns = [np.bincount(row[in_prefix], minlength=len(weight_lists)), [bytes(sketch) for sketch in sketches]]
-        return pa.StructArray.from_arrays(columns, ["prefix_size", "sketch"])
-
-    summary = F.arrow_udf(summarise, "prefix_size bigint, sketch binary")("entries.unit_weight", "entries.hash")
+    # A term that no other document holds adds to the length, but never to a dot product.
+    shared = "IF(df > 1, struct(df, xxhash64(term) AS term, occurrences * idf AS weight), NULL)"
+
+    def summarise(weights: pa.Array, terms: pa.Array) -> pa.Array:
+        return _summaries(weights, terms, threshold)
+
     return (
-        shared.groupBy("vector_id", "copies")
-        .agg(rare_first)
-        .withColumn("summary", summary)
+        counts.groupBy("vector_id", "copies")
+        .agg(
+            F.expr(f"sort_array(collect_list({shared})) AS entries"),
+            F.expr("sqrt(sum(pow(occurrences * idf, 2))) AS length"),
+        )
         .selectExpr(
             "vector_id",
             "copies",
-            "transform(entries, entry -> struct(entry.term AS term, entry.unit_weight AS weight)) AS weights",
-            "slice(entries.term, 1, int(summary.prefix_size)) AS prefix",
-            "summary.sketch",
+            "entries.term AS terms",
+            "transform(entries.weight, weight -> weight / length) AS weights",
         )
+        .withColumn("summary", F.arrow_udf(summarise, "followers array<int>, sketch binary")("weights", "terms"))
     )
 
 
-def _candidates(vectors: DataFrame, threshold: float) -> DataFrame:
-    """The distinct (``id_a``, ``id_b``) that share a prefix term and whose sketches allow the threshold."""
-    postings = vectors.selectExpr("explode(prefix) AS term", "vector_id", "sketch")
-    crowded = postings.groupBy("term").agg(F.expr(f"ceil(count(*) / {TILE_ROWS}) AS tiles")).where("tiles > 1")
-    blocks = (
-        lookup_join(postings, crowded, ["term"], "left")
-        .withColumn("meeting", F.explode(tile_meetings("vector_id", "coalesce(tiles, 1)")))
-        .drop("tiles")
+def _summaries(weights: pa.Array, terms: pa.Array, threshold: float) -> pa.Array:
+    """Each vector's sketch, and for each term of its prefix the number of followers.
+
+    The end of the vector counts as one more follower if the term could reach the threshold alone.
+    """
+    offsets, row, squares = list_offsets(weights), list_rows(weights), list_values(weights) ** 2
+    before, end = np.concatenate([[0], np.cumsum(squares)]), offsets[1:][row]
+    last_follower = np.searchsorted(before, before[end] + squares - threshold**2, side="right") - 1
+    followers = (np.minimum(last_follower, end) - np.arange(len(row))).astype(np.int32)
+    prefix_offsets = np.concatenate([[0], np.cumsum(followers > 0)])[offsets].astype(np.int32)
+
+    slot = row * SKETCH_BUCKETS + list_values(terms) % SKETCH_BUCKETS
+    lengths = np.sqrt(np.bincount(slot, squares, len(weights) * SKETCH_BUCKETS)).clip(0, 1)
+    sketches = np.ceil(lengths * _SKETCH_LEVELS).astype(np.uint8).reshape(-1, SKETCH_BUCKETS)
+    columns = [pa.ListArray.from_arrays(prefix_offsets, followers[followers > 0]), pa.array(map(bytes, sketches))]
+    return pa.StructArray.from_arrays(columns, ["followers", "sketch"])
+
+
+def _blocks(vectors: DataFrame) -> DataFrame:
+    """Each vector's ``sketch``, once for every block (``term``, ``part``, ``meeting``) in which it meets others."""
+    prefixes = vectors.selectExpr("*", "posexplode(summary.followers) AS (pos, followers)")
+    postings = prefixes.selectExpr("vector_id", "summary.sketch", "terms[pos] AS term", "terms", "pos", "followers")
+    by_term = postings.groupBy("term").agg(F.expr("count(*) AS holders"))
+    crowded = Lookup(by_term.where(f"holders > {TILE_ROWS}"), ["term"], popularity="holders")
+    if crowded.is_empty:
+        return postings.selectExpr("vector_id", "sketch", "term", "0 AS part", "0 AS meeting")
+
+    followers = "slice(array_append(terms, 0L), pos + 2, followers)"
+    parts = f"array_distinct(transform({followers}, follower -> pmod(follower, ceil(holders / {ROWS_PER_PART}))))"
+    divided = crowded.join(postings, "left").selectExpr(
+        "vector_id", "sketch", "term", f"explode(IF(holders IS NULL, array(0L), {parts})) AS part"
     )
+    by_part = divided.groupBy("term", "part").agg(F.expr(f"ceil(count(*) / {TILE_ROWS}) AS tiles"))
+    tiled = Lookup(by_part.where("tiles > 1"), ["term", "part"], popularity="tiles").join(divided, "left")
+    return tiled.withColumn("meeting", F.explode(tile_meetings("vector_id", "coalesce(tiles, 1)"))).drop("tiles")
+
+
+def _promising_pairs(blocks: DataFrame, threshold: float) -> DataFrame:
+    """The distinct (``id_a``, ``id_b``) that meet in a block and whose sketches allow the threshold."""
+    compare, schema = partial(_compare_sketches, threshold=threshold), "id_a binary, id_b binary"
+    return map_blocks(blocks, ["term", "part", "meeting"], ["vector_id"], compare, schema).distinct()
+
+
+def _compare_sketches(batch: pa.RecordBatch, spans: list, threshold: float) -> Iterator[pa.RecordBatch]:
+    sketches = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint8)
+    sketches = sketches.reshape(-1, SKETCH_BUCKETS).astype(np.float32)
+    found = [np.empty((0, 2), np.int64)]
+    for start, stop in spans:
+        if stop - start > 1:
+            bounds = sketches[start:stop] @ sketches[start:stop].T
+            found.append(np.argwhere(bounds >= threshold * _SKETCH_LEVELS**2) + start)
+    first, second = np.concatenate(found).T
+    ids = batch["vector_id"]
+    yield pa.record_batch({"id_a": ids.take(first[first < second]), "id_b": ids.take(second[first < second])})
+
+
+def _with_cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    for side in "ab":
+        columns = (f"{name} AS {name}_{side}" for name in ("copies", "terms", "weights"))
+        pairs = salted_join(pairs, vectors.selectExpr(f"vector_id AS id_{side}", *columns), [f"id_{side}"])
+    measured = with_computed(pairs, ["terms_a", "weights_a", "terms_b", "weights_b"], _dot_products, "cosine double")
+    return measured.select("id_a", "copies_a", "id_b", "copies_b", "cosine")
 
-    def promising(batch: pa.RecordBatch, spans: list[tuple[int, int]]) -> Iterator[pa.RecordBatch]:
-        sketches = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint8)
-        sketches = sketches.reshape(-1, SKETCH_BUCKETS).astype(np.float32)
-        found = [np.empty((0, 2), np.int64)]
-        for start, stop in spans:
-            if stop - start > 1:
-                bounds = sketches[start:stop] @ sketches[start:stop].T
-                found.append(np.argwhere(bounds >= threshold * _SKETCH_LEVELS**2) + start)
-        first, second = np.concatenate(found).T
-        ids = batch["vector_id"]
-        yield pa.record_batch({"id_a": ids.take(first[first < second]), "id_b": ids.take(second[first < second])})
 
-    return map_blocks(blocks, ["term", "meeting"], ["vector_id"], promising, "id_a binary, id_b binary").distinct()
+def _dot_products(pairs: pa.RecordBatch) -> dict[str, np.ndarray]:
+    # Every (pair, term) gets a number of its own, so that a single intersection serves the whole batch.
+    both = pa.concat_arrays([pairs["terms_a"], pairs["terms_b"]])
+    terms, pair = both.flatten().dictionary_encode(), list_rows(both) % len(pairs)
+    numbers = np.split(pair * len(terms.dictionary) + terms.indices.to_numpy(), [list_offsets(both)[len(pairs)]])
+    _, in_a, in_b = np.intersect1d(*numbers, assume_unique=True, return_indices=True)
+    products = list_values(pairs["weights_a"])[in_a] * list_values(pairs["weights_b"])[in_b]
+    return {"cosine": np.bincount(pair[in_a], products, len(pairs))}
 
 
-def _pair_copies(pairs: DataFrame, documents: DataFrame, key: str) -> DataFrame:
+def _pair_copies(pairs: DataFrame, described: DataFrame, key: str) -> DataFrame:
     """Turn pairs of vectors into pairs of documents, one tile of copies at a time."""
-    tile = f"pmod(xxhash64(document.{key}), ceil(copies / {TILE_ROWS}))"
+    by_vector = described.groupBy("vector_id").agg(F.expr(f"ceil(count(*) / {TILE_ROWS}) AS tiles"))
+    dealt = Lookup(by_vector.where("tiles > 1"), ["vector_id"], popularity="tiles").join(described, "left")
+    own_tile = f"pmod(xxhash64(document.{key}), coalesce(tiles, 1)) AS tile"
     for side, spread_by in (("a", "id_b"), ("b", f"a.{key}")):
-        members = documents.selectExpr(f"vector_id AS id_{side}", f"{tile} AS tile", f"document AS {side}")
+        members = dealt.selectExpr(f"vector_id AS id_{side}", own_tile, f"document AS {side}")
         tiled = pairs.withColumn("tile", F.expr(f"explode(sequence(0L, ceil(copies_{side} / {TILE_ROWS}) - 1))"))
-        tiled = tiled.repartition(f"id_{side}", "tile", spread_by)
-        pairs = tiled.join(members, [f"id_{side}", "tile"]).drop("tile")
+        pairs = tiled.repartition(f"id_{side}", "tile", spread_by).join(members, [f"id_{side}", "tile"]).drop("tile")
     in_order = f"a.{key} < b.{key}"
     return pairs.where(f"id_a != id_b OR {in_order}").selectExpr(
         f"IF({in_order}, a, b) AS a", f"IF({in_order}, b, a) AS b", "cosine"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -23,15 +24,13 @@ class Folder:
         """The location with its scheme, also where that is only implied by the session's default."""
         return self._fs.makeQualified(self._path()).toUri().toASCIIString()
 
-    def exists(self, name: str = "") -> bool:
-        return self._fs.exists(self._path(name))
+    def names(self, descending: bool = False) -> Iterator[str]:
+        """Names of the visible entries in order, fetched as they are asked for; none if there is no folder."""
+        entries = self._fs.globStatus(self._path("[^._]*")) or []
+        return (entry.getPath().getName() for entry in (reversed(entries) if descending else entries))
 
-    def names(self) -> list[str]:
-        """Sorted names of the visible entries; none if the folder does not exist."""
-        if not self.exists():
-            return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._path()))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+    def is_empty(self) -> bool:
+        return next(self.names(), None) is None
 
     def total_bytes(self) -> int:
         return self._fs.getContentSummary(self._path()).getLength()

@@ -14,6 +14,7 @@ from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from topicmill.sources.files import Folder
@@ -21,6 +22,32 @@ from topicmill.sources.files import Folder
 # Up to this many files, a merge rewrites them all instead of first finding the ones that change.
 REWRITE_ALL_FILES = 32
 
+# A merge also folds in the small files that earlier ones have left, once there are this many.
+SMALL_FILE_BYTES = 8 << 20
+MAX_SMALL_FILES = 256
+
+
+class StateLog:
+    """Numbered states of something small, such as a set of centres, in one JSON file each."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._folder = Folder(spark, location)
+
+    def history(self) -> Iterator[dict[str, Any]]:
+        """The saved states, newest first."""
+        return (json.loads(self._folder.read_text(name)) for name in self._folder.names(descending=True))
+
+    def latest(self) -> dict[str, Any] | None:
+        return next(self.history(), None)
+
+    def next_number(self) -> int:
+        return int(next(self._folder.names(descending=True), "0").removesuffix(".json")) + 1
+
+    def save(self, state: dict[str, Any], number: int | None = None) -> None:
+        """Add a state, with numpy arrays as nested lists. Fails if its ``number`` is already taken."""
+        text = json.dumps(state, default=lambda array: array.tolist())
+        self._folder.create_text(f"{number or self.next_number():010d}.json", text)
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -39,12 +66,11 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
-        self._log = Folder(spark, f"{self.location}/_snapshots")
+        self._log = StateLog(spark, f"{self.location}/_snapshots")
 
     def history(self) -> Iterator[Snapshot]:
         """The published snapshots, newest first."""
-        for name in reversed(self._log.names()):
-            yield Snapshot(**json.loads(self._log.read_text(name)))
+        return (Snapshot(**state) for state in self._log.history())
 
     def latest(self) -> Snapshot | None:
         return next(self.history(), None)
@@ -62,14 +88,13 @@ class SnapshotTable:
 
     def stage(self, rows: DataFrame, label: str | None = None, keep: Sequence[str] = (), **details: Any) -> Snapshot:
         """Write the next snapshot without showing it. It consists of ``rows`` and the ``keep`` paths."""
-        version = len(self._log.names()) + 1
-        path = f"data/{uuid.uuid4().hex}"
+        version, path = self._log.next_number(), f"data/{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.location}/{path}")
         return Snapshot(version, label, rows.schema.jsonValue(), [*keep, path], details)
 
     def commit(self, snapshot: Snapshot) -> DataFrame:
         """Show a staged snapshot and return its rows. Fails if another was published since it was staged."""
-        self._log.create_text(f"{snapshot.version:010d}.json", json.dumps(asdict(snapshot)))
+        self._log.save(asdict(snapshot), snapshot.version)
         return self.read(snapshot)
 
     def publish(self, rows: DataFrame, label: str | None = None, **details: Any) -> DataFrame:
@@ -108,32 +133,27 @@ class SnapshotTable:
         stored = self.read(latest)
         if latest.label == label:
             return stored
-        untouched = []
-        files = {uri.rsplit("/", 1)[1]: "/".join(uri.rsplit("/", 3)[1:]) for uri in stored.inputFiles()}
-        if len(files) > REWRITE_ALL_FILES:
-            hits = stored.select(*keys, "_metadata.file_name").join(changes, list(keys), "left_semi")
-            touched = {row.file_name for row in hits.select("file_name").distinct().collect()}
-            untouched = [path for name, path in files.items() if name not in touched]
-            stored = self._scan(latest, [files[name] for name in touched]) if touched else stored.limit(0)
-        return self.commit(self.stage(combine(stored, changes), label, untouched, **details))
+        kept = []
+        if len(stored.inputFiles()) > REWRITE_ALL_FILES:
+            rewritten, kept = _files_to_rewrite(stored, changes, keys)
+            stored = self._scan(latest, rewritten) if rewritten else stored.limit(0)
+        return self.commit(self.stage(combine(stored, changes), label, kept, **details))
 
     def _scan(self, snapshot: Snapshot, paths: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(snapshot.schema))
         return reader.parquet(*(f"{self.location}/{path}" for path in paths))
 
 
-class ModelLog:
-    """Numbered states of a small model, such as a set of centres, one JSON file each."""
-
-    def __init__(self, spark: SparkSession, location: str):
-        self._folder = Folder(spark, location)
-        self._names = self._folder.names()
-
-    def latest(self) -> dict[str, Any] | None:
-        return json.loads(self._folder.read_text(self._names[-1])) if self._names else None
-
-    def save(self, **state: Any) -> None:
-        """Add a state. Numpy arrays are stored as nested lists."""
-        name = f"{len(self._names) + 1:010d}.json"
-        self._folder.create_text(name, json.dumps(state, default=lambda array: array.tolist()))
-        self._names.append(name)
+def _files_to_rewrite(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> tuple[list[str], list[str]]:
+    """The files that hold a changed key, along with the small ones if those have piled up; and the others."""
+    paths = {uri.rsplit("/", 1)[1]: "/".join(uri.rsplit("/", 3)[1:]) for uri in stored.inputFiles()}
+    files = (
+        stored.select(*keys, "_metadata.file_name", "_metadata.file_size")
+        .join(changes.selectExpr(*keys, "true AS changed"), list(keys), "left")
+        .groupBy("file_name", "file_size")
+        .agg(F.expr("count(changed) > 0 AS changed"))
+        .collect()
+    )
+    small = {file.file_name for file in files if file.file_size < SMALL_FILE_BYTES}
+    chosen = {file.file_name for file in files if file.changed} | (small if len(small) > MAX_SMALL_FILES else set())
+    return [paths[name] for name in chosen], [paths[file.file_name] for file in files if file.file_name not in chosen]

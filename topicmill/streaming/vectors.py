@@ -15,7 +15,7 @@ from topicmill.models.points import Dense
 from topicmill.models.training import TrainingSet
 from topicmill.operators import dct
 from topicmill.operators.frames import local_frame
-from topicmill.sources.snapshots import ModelLog, SnapshotTable
+from topicmill.sources.snapshots import SnapshotTable, StateLog
 from topicmill.sources.tables import FEATURE_VECTORS, VECTOR_LENGTH
 from topicmill.streaming.inbox import drain
 
@@ -61,24 +61,24 @@ def follow_centres(
     several days is applied day by day, and ``centres`` are saved after each. Returns every centre's
     ``cluster_no``, ``centre`` and ``weight``.
     """
-    log, layout = ModelLog(spark, f"{output}/centres"), Dense("features", length)
+    log, layout = StateLog(spark, f"{output}/centres"), Dense("features", length)
     if log.latest() is None:
         usable = FEATURE_VECTORS.read(spark, seeds).where(is_usable("features", length))
         means = [row.features for row in usable.orderBy("created_at", "vector_id").take(clusters)]
-        log.save(batch=None, day=None, labels=np.arange(len(means)), means=means, weights=np.zeros(len(means)))
+        log.save({"labels": np.arange(len(means)), "means": means, "weights": np.zeros(len(means))})
 
     def handle(batch: DataFrame, label: str) -> None:
         state = log.latest()
         means, weights = np.array(state["means"]), np.array(state["weights"])
         with TrainingSet(batch, "vector_id", layout) as training:
             for day in sorted(row.day for row in training.rows.select("day").distinct().collect()):
-                if state["batch"] == label and day <= state["day"]:
+                if state.get("batch") == label and day <= state["day"]:
                     continue
                 centres = Centres(means, weights * decay)
                 ((sums, sizes),) = training.totals([centres.statistics], where=F.expr(f"day = '{day}'"))
                 weights = centres.sizes + sizes
                 means = centres.moved_to(means * centres.sizes[:, None] + sums, np.where(sizes > 0, weights, 0)).means
-                log.save(batch=label, day=day, labels=state["labels"], means=means, weights=weights)
+                log.save(state | {"batch": label, "day": day, "means": means, "weights": weights})
 
     arriving = FEATURE_VECTORS.stream(spark, inbox).where(is_usable("features", length))
     drain(arriving.select("vector_id", "features", utc_date("created_at").cast("string").alias("day")), output, handle)
