@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import Dataset, assert_same_rows, settings
+from topicmill.models.training import TrainingSet
 from topicmill.plans import catalog, clustering, features, topics
 
 
@@ -39,6 +40,19 @@ def test_the_layout_of_the_input_does_not_matter(spark, generated, rearranged, q
         assert_same_rows(rearranged.run(query), expected, tolerance=1e-12)
 
 
+def test_a_fit_survives_losing_all_cached_and_shuffled_data_before_every_pass(spark, generated, monkeypatch):
+    def lose_the_executor_then_sum(training, *arguments):
+        environment = spark.sparkContext._jsc.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in list(spark.sparkContext._jsc.getPersistentRDDs()):
+            environment.blockManager().master().removeRdd(cached, True)
+        return sum_partitions(training, *arguments)
+
+    expected, sum_partitions = generated.run(clustering.kmeans_vectors), TrainingSet.sum_partitions
+    monkeypatch.setattr(TrainingSet, "sum_partitions", lose_the_executor_then_sum)
+    assert_same_rows(generated.run_again(clustering.kmeans_vectors), expected, tolerance=0)
+
+
 @pytest.mark.parametrize("query", catalog.queries().values())
 def test_empty_tables(empty, query):
     expected = {

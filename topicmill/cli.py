@@ -32,7 +32,7 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str = "") -> Da
     """
     queries = catalog.queries()
     if name not in queries:
-        raise SystemExit(f"unknown query {name}; choose from {', '.join(sorted(queries))}")
+        raise SystemExit(f"unknown query {name}; query --help lists them")
     result = queries[name](spark, data_dir)
     if not output:
         return result
@@ -96,7 +96,10 @@ def build_parser() -> argparse.ArgumentParser:
     for job in COMMANDS:
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(job.__name__.replace("_", "-"), help=description.splitlines()[0])
-        command.description = description
+        command.description, command.formatter_class = description, argparse.RawDescriptionHelpFormatter
+        if job is query:
+            purposes = (f"  {name}: {each.__doc__.splitlines()[0]}" for name, each in catalog.queries().items())
+            command.epilog = "\n".join(["queries:", *purposes]).replace("``", "")
         command.set_defaults(job=job)
         _add_options(command, job)
     return parser
