@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -9,6 +9,16 @@ from pyspark.sql import SparkSession
 
 from tests import awkward_rows
 from tests.support import Dataset, write_tables
+from topicmill.plans import catalog
+
+# On tables this small, the time goes into starting tasks and compiling code.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+QUICK_ON_SMALL_TABLES = {
+    "spark.default.parallelism": "2",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 @pytest.fixture(scope="session")
@@ -19,10 +29,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", "-Duser.language=tr -Duser.country=TR -XX:+UseParallelGC")
+        .config("spark.driver.extraJavaOptions", f"-Duser.language=tr -Duser.country=TR {QUICK_JVM}")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=QUICK_ON_SMALL_TABLES)
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()
     )
@@ -32,20 +42,33 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def generated(spark: SparkSession) -> Dataset:
+def open_dataset(spark: SparkSession, request: pytest.FixtureRequest) -> Callable[[Path], Dataset]:
+    """When most of the suite is selected, all queries are run up front, which is faster than one by one."""
+
+    def open_folder(folder: Path) -> Dataset:
+        dataset = Dataset(spark, folder)
+        if len(request.session.items) > 2 * len(catalog.queries()):
+            dataset.run_side_by_side(catalog.queries().values())
+        return dataset
+
+    return open_folder
+
+
+@pytest.fixture(scope="session")
+def generated(open_dataset: Callable[[Path], Dataset]) -> Dataset:
     """Generated tables with enough rows for models to learn from."""
-    return Dataset(spark, Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return open_dataset(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def awkward(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Dataset:
+def awkward(open_dataset: Callable[[Path], Dataset], tmp_path_factory: pytest.TempPathFactory) -> Dataset:
     """A few hand-written rows with every kind of damage, tie and repeat."""
-    return Dataset(spark, write_tables(tmp_path_factory.mktemp("awkward"), **awkward_rows.TABLES))
+    return open_dataset(write_tables(tmp_path_factory.mktemp("awkward"), **awkward_rows.TABLES))
 
 
 @pytest.fixture(scope="session")
-def empty(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Dataset:
-    return Dataset(spark, write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(awkward_rows.TABLES, ())))
+def empty(open_dataset: Callable[[Path], Dataset], tmp_path_factory: pytest.TempPathFactory) -> Dataset:
+    return open_dataset(write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(awkward_rows.TABLES, ())))
 
 
 @pytest.fixture(params=["awkward", "generated"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict, namedtuple
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -68,6 +69,12 @@ class Dataset:
             self._results[query] = self.run_again(query)
         return self._results[query]
 
+    def run_side_by_side(self, queries: Iterable[Query]) -> None:
+        """A query that fails here leaves no result, so the test that needs it runs it again and shows the error."""
+        with ThreadPoolExecutor(6) as pool:
+            for query in queries:
+                pool.submit(self.run, query)
+
     def run_again(self, query: Query) -> list[tuple]:
         return rows_of(query(self.spark, str(self.folder)))
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 from dataclasses import dataclass
 from typing import Literal
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from topicmill.sources.files import Folder
@@ -123,8 +124,6 @@ VECTOR_LENGTH = 32
 def fingerprint(*frames: DataFrame) -> str:
     """A label that changes whenever a file behind one of ``frames`` does. No file content is read."""
     files = sorted({unquote(uri) for frame in frames for uri in frame.inputFiles()})
-    if not files:
-        return "empty"
-    listing = frames[0].sparkSession.read.format("binaryFile").load(files)
-    digest = listing.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))))
-    return digest.first()[0]
+    reader = frames[0].sparkSession.read.format("binaryFile")
+    listing = reader.load(files).selectExpr("path", "length", "unix_micros(modificationTime)").collect()
+    return hashlib.sha256(json.dumps(sorted(listing)).encode()).hexdigest()[:16]
