@@ -6,6 +6,7 @@ from contextlib import suppress
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.awkward_rows import request
 from tests.support import Crash, assert_same_rows, crash_before_publishing, published, rows_of, versions, write_table
 from topicmill.functions.times import utc_monday
 from topicmill.plans import streams
@@ -32,14 +33,14 @@ def crash_after_every_batch(monkeypatch, module):
     """Each batch fails once after all its tables are published, so that Spark hands it over again."""
     seen = set()
 
-    def drain(stream, output, handle):
+    def drain(stream, output, name, handle):
         def handle_and_crash(batch, label):
             handle(batch, label)
             if label not in seen:
                 seen.add(label)
                 raise Crash
 
-        inbox.drain(stream, output, handle_and_crash)
+        inbox.drain(stream, output, name, handle_and_crash)
 
     monkeypatch.setattr(module, "drain", drain)
 
@@ -111,3 +112,14 @@ def test_a_run_before_anything_has_arrived_does_no_harm(spark, awkward, output,
     write_table(folder / "all.parquet", "post_files", awkward.table("post_files"))
     expected = awkward.run(streams.stream_document_frequencies)
     assert_same_rows(rows_of(text.count_terms(spark, str(folder), output).select(*expected[0]._fields)), expected)
+
+
+def test_two_streams_take_turns_on_one_index(spark, awkward, output, tmp_path):
+    papers, requests, clusters = awkward.location("papers"), tmp_path / "requests", tmp_path / "clusters"
+    write_table(requests / "0.parquet", "index_requests", [request(1, "delta", {"id": "a", "title": "First"}, 1)])
+    write_table(clusters / "0.parquet", "clusters", [("a", "delta", 1, 4, None)])
+    index.upsert_documents(spark, papers, str(requests), output)
+    index.set_clusters(spark, papers, str(clusters), output)
+    write_table(requests / "1.parquet", "index_requests", [request(2, "delta", {"id": "b", "title": "Second"}, 2)])
+    documents = index.upsert_documents(spark, papers, str(requests), output).where("project_id = 'delta'")
+    assert_same_rows(rows_of(documents.select("title", "cluster_no")), [("First", 4), ("Second", None)])

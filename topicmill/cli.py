@@ -70,6 +70,7 @@ COMMANDS = (
     folders.file_posts,
     post_clusters.cluster_posts,
     post_clusters.assign_posts,
+    post_clusters.report_trends,
     post_clusters.build_post_tree,
     post_clusters.compare_methods,
     topics.learn_topics,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from topicmill.functions.text import words
 from topicmill.functions.times import utc_monday
 from topicmill.operators import cluster_runs, index_updates, index_writes, tfidf
+from topicmill.operators.frames import with_null_columns
 from topicmill.operators.papers import KEY
 from topicmill.operators.skew import salted_join
 from topicmill.sources.snapshots import SnapshotTable
@@ -93,7 +94,7 @@ def index_by_week(spark: SparkSession, papers: str, requests: str, output: str,
     weeks = sorted(str(row.week_start) for row in parsed.select("week_start").distinct().collect())
 
     finished = {snapshot.label: snapshot for snapshot in index.history()}
-    current = index_writes.with_provenance(PAPERS.read(spark, papers, "keep"))
+    current = with_null_columns(PAPERS.read(spark, papers, "keep"), index_writes.PROVENANCE)
     published = current.selectExpr("date(NULL) AS week_start", "*").limit(0)
     for batch_no, week in enumerate(weeks, 1):
         if week in finished:

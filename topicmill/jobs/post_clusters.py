@@ -20,9 +20,10 @@ from topicmill.models.points import SparsePoints, with_scores
 from topicmill.operators import term_centres
 from topicmill.operators.agreement import agreement
 from topicmill.operators.frames import in_rank_order, local_frame
+from topicmill.operators.posts import split_by_age
 from topicmill.sources.snapshots import SnapshotTable
-from topicmill.sources.tables import POST_FILES
-from topicmill.sources.workspace import materialize
+from topicmill.sources.tables import POST_FILES, fingerprint
+from topicmill.sources.workspace import materialize, materialize_measured
 
 
 def cluster_posts(spark: SparkSession, posts: str, output: str, clusters: int = 20) -> DataFrame:
@@ -31,7 +32,7 @@ def cluster_posts(spark: SparkSession, posts: str, output: str, clusters: int =
     Publishes the stem vectors, ``centres``, ``summary`` (size and top stems) and ``assignments``. The
     last has one row per post, with null cluster and distance for a post without vocabulary stems.
     """
-    return kmeans_stage(StemVectors.build(spark, posts, output), output, clusters)
+    return _kmeans_stage(StemVectors.build(spark, posts, output), output, clusters)
 
 
 def assign_posts(spark: SparkSession, posts: str, model: str, output: str) -> DataFrame:
@@ -39,10 +40,29 @@ def assign_posts(spark: SparkSession, posts: str, model: str, output: str) -> Da
 
     Publishes ``new_assignments``, with one row per post that has a stem of the saved vocabulary.
     """
-    assignments = nearest_saved_cluster(POST_FILES.read(spark, posts, spread=True), model)
+    assignments = _nearest_saved_cluster(POST_FILES.read(spark, posts, spread=True), model)
     return SnapshotTable(spark, f"{output}/new_assignments").publish(assignments)
 
 
+def report_trends(spark: SparkSession, posts: str, output: str, days: int = 7, clusters: int = 20) -> DataFrame:
+    """Cluster the older posts, file those of the last days with the saved model, and compare the clusters' shares.
+
+    Publishes the model's tables and ``trends``, where ``growth`` is a cluster's share of the new posts
+    divided by its share of the older ones.
+    """
+    files = POST_FILES.read(spark, posts, spread=True)
+    older, newer = split_by_age(files, days)
+    _kmeans_stage(StemVectors.of(older, f"{fingerprint(files)} days={days}", output), output, clusters)
+    summary = SnapshotTable(spark, f"{output}/summary").read()
+    known = summary.selectExpr("cluster_no", "array_join(top_stems, ' ') AS top_stems", "size AS older_posts")
+    arrivals = _nearest_saved_cluster(newer, output).groupBy("cluster_no").agg(F.expr("count(*) AS new_posts"))
+    counts, measured = materialize_measured(
+        known.join(arrivals, "cluster_no", "left").fillna(0), overall=F.expr("sum(new_posts) / sum(older_posts)")
+    )
+    growth = F.try_divide(F.expr("new_posts / older_posts"), F.lit(measured["overall"]))
+    return SnapshotTable(spark, f"{output}/trends").publish(counts.withColumn("growth", growth))
+
+
 def build_post_tree(spark: SparkSession, posts: str, output: str, leaves: int = 20) -> DataFrame:
     """Organise posts into a hierarchy by splitting clusters in two again and again.
 
@@ -60,7 +80,7 @@ def compare_methods(spark: SparkSession, posts: str, output: str, clusters: int
     """
     features = StemVectors.build(spark, posts, output)
     assignments = {
-        "kmeans": kmeans_stage(features, output, clusters),
+        "kmeans": _kmeans_stage(features, output, clusters),
         "bisecting": _tree_stage(features, output, clusters),
         "lda": mixtures_stage(features, output, clusters).withColumnRenamed("strongest", "cluster_no"),
     }
@@ -76,7 +96,7 @@ def compare_methods(spark: SparkSession, posts: str, output: str, clusters: int
     return cells.join(scores.select("method", "purity", "nmi"), "method")
 
 
-def kmeans_stage(features: StemVectors, output: str, clusters: int) -> DataFrame:
+def _kmeans_stage(features: StemVectors, output: str, clusters: int) -> DataFrame:
     spark, label = features.vectors.sparkSession, f"{features.label} clusters={clusters}"
 
     def fit() -> DataFrame:
@@ -97,7 +117,7 @@ def kmeans_stage(features: StemVectors, output: str, clusters: int) -> DataFrame
     return SnapshotTable(spark, f"{output}/assignments").publish_once(label, fit)
 
 
-def nearest_saved_cluster(files: DataFrame, model: str) -> DataFrame:
+def _nearest_saved_cluster(files: DataFrame, model: str) -> DataFrame:
     """``file_path`` and ``cluster_no`` under the centres at ``model`` and the vocabulary they were fitted to."""
     vocabulary, centres = (SnapshotTable(files.sparkSession, f"{model}/{name}") for name in ("vocabulary", "centres"))
     saved, label = centres.read().toArrow().sort_by("cluster_no"), centres.latest().details["vocabulary"]

@@ -56,6 +56,10 @@ class Centres:
         means = np.divide(sums, sizes[:, None], out=self.means.copy(), where=sizes[:, None] > 0)
         return replace(self, means=means, sizes=sizes)
 
+    def keeping(self, labels: list[int]) -> Self:
+        """Only these centres, in this order."""
+        return replace(self, means=self.means[labels], sizes=self.sizes[labels])
+
 
 @dataclass(frozen=True)
 class Directions(Centres):
@@ -69,7 +73,7 @@ class Directions(Centres):
 class Tree(Centres):
     """The leaves of a binary tree. From the root down, a point takes the side with the nearer mean."""
 
-    paths: tuple[str, ...]
+    paths: tuple[str, ...] = ()
 
     @classmethod
     def seed(cls, sample: Points, clusters: int) -> Self:
@@ -96,16 +100,16 @@ class Tree(Centres):
 
         return leaf_below("")
 
-    def keeping(self, leaves: Sequence[int]) -> Tree:
+    def keeping(self, labels: list[int]) -> Self:
         """The tree of only these leaves, in this order. At each split, side 0 holds the earliest of them."""
-        old = [self.paths[leaf] for leaf in leaves]
+        old = [self.paths[label] for label in labels]
 
         def new_digit(path: str, depth: int) -> str:
             sides = [other[depth] for other in old if other.startswith(path[:depth])]
             return str(int(path[depth] != sides[0])) if len(set(sides)) == 2 else ""
 
         paths = tuple("".join(new_digit(path, depth) for depth in range(len(path))) for path in old)
-        return Tree(self.means[list(leaves)], self.sizes[list(leaves)], paths)
+        return replace(super().keeping(labels), paths=paths)
 
 
 @dataclass(frozen=True)
@@ -163,22 +167,22 @@ def cluster(rows: DataFrame, key: str, layout: Layout, clusters: int, kind: type
     with TrainingSet(rows.select(key, *layout.columns), key, layout) as training:
         if training.count == 0:
             columns = ["0 AS cluster_no", "0L AS cluster_size", "0D AS sq_distance", "0D AS cosine"]
-            return Clustering(rows.selectExpr(key, *columns), Tree(np.empty((0, layout.width)), np.empty(0), ()))
+            return Clustering(rows.selectExpr(key, *columns), kind(np.empty((0, layout.width)), np.empty(0)))
         (model,) = fit(training, [clusters], kind)
         scored = with_scores(training.rows, layout, model.describe, "label bigint, sq_distance double, cosine double")
         firsts = ", ".join(f"min(IF(label = {label}, {key}, NULL))" for label in range(len(model.centres.sizes)))
         labelled, measured = materialize_measured(scored.drop(*layout.columns), first_keys=F.expr(f"array({firsts})"))
     first_keys = {label: first for label, first in enumerate(measured["first_keys"]) if first is not None}
     order = sorted(first_keys, key=first_keys.get)
-    means, sizes = model.centres.means[order], model.centres.sizes[order]
+    centres = model.centres.keeping(order)
     assignments = labelled.withColumn("cluster_no", F.expr(f"int(array_position({_array(order)}, label) - 1)")).select(
         key,
         "cluster_no",
-        F.expr(f"{_array(sizes)}[cluster_no] AS cluster_size"),
+        F.expr(f"{_array(centres.sizes)}[cluster_no] AS cluster_size"),
         denoised("sq_distance").alias("sq_distance"),
         "cosine",
     )
-    return Clustering(assignments, model.centres.keeping(order) if kind is Tree else kind(means, sizes))
+    return Clustering(assignments, centres)
 
 
 def mean_distances(distances: np.ndarray, is_own: np.ndarray, sizes: np.ndarray, spreads: np.ndarray) -> Arrays:

@@ -37,6 +37,12 @@ def with_computed(
     return computed.selectExpr(*rows.columns, "_computed.*")
 
 
+def with_null_columns(rows: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Add those of the named columns that are missing, as nulls of the given SQL types."""
+    missing = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items() if name not in rows.columns)
+    return rows.selectExpr("*", *missing)
+
+
 def in_rank_order(value: str) -> Column:
     """An aggregate: the group's ``value`` as an array ordered by ``rank``. For groups already cut to a few rows."""
     return F.expr(f"sort_array(collect_list(struct(rank, {value}))).{value}")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.functions import json_fields
-from topicmill.operators.frames import computed_once
+from topicmill.operators.frames import computed_once, with_null_columns
 from topicmill.operators.papers import KEY
 
 # The columns that a request can fill, with the JSON field that each comes from.
@@ -60,18 +60,13 @@ def latest_writes(parsed: DataFrame) -> DataFrame:
     )
 
 
-def with_provenance(index: DataFrame) -> DataFrame:
-    missing = {name: F.expr(f"CAST(NULL AS {kind})") for name, kind in PROVENANCE.items() if name not in index.columns}
-    return index.withColumns(missing)
-
-
 def apply_writes(index: DataFrame, writes: DataFrame, count_superseded: bool = True) -> DataFrame:
     """The index after :func:`latest_writes`. No old value of a replaced document survives.
 
     A winner that is no newer than the request a document already reflects leaves its fields alone. The
     version rises by all the ``writes`` or, without ``count_superseded``, by one for a replacement.
     """
-    index = with_provenance(index)
+    index = with_null_columns(index, PROVENANCE)
     replaces = F.expr("""winner IS NOT NULL AND (request_id IS NULL OR winner.sent_at > sent_at
                          OR winner.sent_at = sent_at AND winner.request_id > request_id)""")
     new_values = dict.fromkeys((name for name in index.columns if name not in (*KEY, "doc_version")), "NULL")

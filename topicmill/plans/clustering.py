@@ -7,16 +7,13 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.vectors import is_usable
 from topicmill.jobs import papers, post_clusters, vectors
-from topicmill.jobs.stem_vectors import StemVectors
 from topicmill.models import kmeans
 from topicmill.models.kmeans_sweep import sweep
 from topicmill.models.points import Dense, Sparse
 from topicmill.operators import hashing
 from topicmill.operators.documents import document_terms, widespread_terms
-from topicmill.operators.posts import split_by_age
-from topicmill.sources.snapshots import SnapshotTable
 from topicmill.sources.tables import DOCUMENTS, FEATURE_VECTORS, PAPERS, POST_FILES, VECTOR_LENGTH
-from topicmill.sources.workspace import materialize, materialize_measured, new_location
+from topicmill.sources.workspace import materialize, new_location
 
 
 def kmeans_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,20 +57,8 @@ def post_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_cluster_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which subjects are gaining: clusters saved from older posts, and how the last seven days fill them.
-
-    ``growth`` is a cluster's share of the new posts divided by its share of the older ones.
-    """
-    older, newer = split_by_age(POST_FILES.load(spark, data_dir, spread=True), days=7)
-    model = new_location(spark, "post-clusters")
-    post_clusters.kmeans_stage(StemVectors.of(older, "older posts", model), model, clusters=20)
-    arrivals = post_clusters.nearest_saved_cluster(newer, model).groupBy("cluster_no").count()
-    counted = SnapshotTable(spark, f"{model}/summary").read().join(arrivals, "cluster_no", "left").fillna(0)
-    counted, totals = materialize_measured(counted, older=F.sum("size"), newer=F.sum("count"))
-    growth = F.try_divide(F.col("count") * float(totals["older"] or 0), F.col("size") * float(totals["newer"] or 0))
-    return counted.withColumn("growth", growth).selectExpr(
-        "cluster_no", "array_join(top_stems, ' ') AS top_stems", "size AS older_posts", "count AS new_posts", "growth"
-    )
+    """Which subjects are gaining: clusters saved from older posts, and how the last seven days fill them."""
+    return post_clusters.report_trends(spark, POST_FILES.location(data_dir), new_location(spark, "post-clusters"))
 
 
 def bisecting_post_tree(spark: SparkSession, data_dir: str) -> DataFrame:

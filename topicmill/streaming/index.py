@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.times import HOUR_MICROS, utc_hour
 from topicmill.operators import cluster_runs, index_updates, index_writes
+from topicmill.operators.frames import with_null_columns
 from topicmill.operators.papers import KEY
 from topicmill.sources.snapshots import SnapshotTable
 from topicmill.sources.tables import CLUSTERS, INDEX_REQUESTS, PAPERS
 from topicmill.sources.workspace import cached
 from topicmill.streaming.inbox import drain
 
+# Its fields are in the order that decides between two assignments of one document.
+_ASSIGNMENT = {"assignment": "struct<run_no: int, assigned_at: timestamp, cluster_no: int>"}
+
 
 def upsert_documents(spark: SparkSession, papers: str, inbox: str, output: str) -> DataFrame:
     """Keep the index current from arriving index requests; an older request never overwrites a newer one.
@@ -20,9 +24,8 @@ def upsert_documents(spark: SparkSession, papers: str, inbox: str, output: str)
     Maintains ``index``, which starts as ``papers``, and ``rejected_requests``. Every document remembers
     its winning request, so no other state is needed. Its version rises when the winner changes.
     """
-    index, rejected = SnapshotTable(spark, f"{output}/index"), SnapshotTable(spark, f"{output}/rejected_requests")
-    if index.latest() is None:
-        index.publish(index_writes.with_provenance(PAPERS.read(spark, papers, "keep")))
+    index = _open_index(spark, papers, output, index_writes.PROVENANCE)
+    rejected = SnapshotTable(spark, f"{output}/rejected_requests")
 
     def replace_older(stored: DataFrame, writes: DataFrame) -> DataFrame:
         return index_writes.apply_writes(stored, writes, count_superseded=False)
@@ -32,7 +35,7 @@ def upsert_documents(spark: SparkSession, papers: str, inbox: str, output: str)
             rejected.append(index_writes.rejected(batch), label)
             index.merge(index_writes.latest_writes(batch), KEY, replace_older, label)
 
-    drain(index_writes.parse_requests(INDEX_REQUESTS.stream(spark, inbox)).drop("fields"), output, handle)
+    drain(index_writes.parse_requests(INDEX_REQUESTS.stream(spark, inbox)).drop("fields"), output, "requests", handle)
     return index.read()
 
 
@@ -42,10 +45,8 @@ def set_clusters(spark: SparkSession, papers: str, inbox: str, output: str) -> D
     Maintains ``index``, which starts as ``papers`` and remembers each document's winning ``assignment``,
     and ``unknown_documents``.
     """
-    index, unknown = SnapshotTable(spark, f"{output}/index"), SnapshotTable(spark, f"{output}/unknown_documents")
-    if index.latest() is None:
-        none = F.expr("CAST(NULL AS struct<run_no: int, assigned_at: timestamp, cluster_no: int>)")
-        index.publish(PAPERS.read(spark, papers, "keep").withColumn("assignment", none))
+    index = _open_index(spark, papers, output, _ASSIGNMENT)
+    unknown = SnapshotTable(spark, f"{output}/unknown_documents")
 
     def keep_newest(stored: DataFrame, offers: DataFrame) -> DataFrame:
         newest = stored.join(offers, KEY, "left").withColumn("assignment", F.greatest("assignment", "offer"))
@@ -56,7 +57,7 @@ def set_clusters(spark: SparkSession, papers: str, inbox: str, output: str) -> D
         unknown.append(offers.join(index.read(), KEY, "left_anti").select(*KEY, "offer.*"), label)
         index.merge(offers, KEY, keep_newest, label)
 
-    drain(cluster_runs.complete(CLUSTERS.stream(spark, inbox)), output, handle)
+    drain(cluster_runs.complete(CLUSTERS.stream(spark, inbox)), output, "clusters", handle)
     return index.read()
 
 
@@ -67,34 +68,44 @@ def monitor_requests(spark: SparkSession, inbox: str, output: str) -> DataFrame:
     keeps a small key for every request and for every document of an hour, without a watermark.
     """
     table = SnapshotTable(spark, f"{output}/hourly_counts")
-    measures = ["requests", "rejected", "documents", "late"]
 
-    def totals(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("hour_start").agg(*(F.expr(f"sum({name}) AS {name}") for name in measures))
+    def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return new.unionByName(stored).groupBy("hour_start").sum().toDF(*new.columns)
 
     def handle(batch: DataFrame, label: str) -> None:
-        with cached(totals(batch)) as counts:
+        counts = batch.groupBy("hour_start").agg(
+            F.expr("count(request) AS requests"),
+            F.expr("count_if(request.is_rejected) AS rejected"),
+            F.expr("count(document) AS documents"),
+            F.expr("count_if(request.is_late) AS late"),
+        )
+        with cached(counts):
             # The state store moves on only if the batch is computed, also when its merge is a repeat.
             counts.count()
-            table.merge(counts, ["hour_start"], lambda stored, new: totals(new.unionByName(stored)), label)
-
-    # A request is a sighting of itself and, if it is valid, of its document in that hour. Only first ones count.
-    sightings = (
-        index_writes.parse_requests(INDEX_REQUESTS.stream(spark, inbox))
-        .withColumn("hour_start", utc_hour("sent_at"))
-        .withColumn("is_valid", F.isnull("reason"))
-        .withColumn("is_late", F.expr(f"unix_micros(received_at) - unix_micros(sent_at) > {HOUR_MICROS}"))
-        .selectExpr(
-            "hour_start",
-            f"""stack(2, array(string(request_id)), 1, int(NOT is_valid), 0, int(is_late),
-                         IF(is_valid, array(project_id, doc_id), NULL), 0, 0, int(is_valid), 0
-                ) AS (subject, {", ".join(measures)})""",
-        )
+            table.merge(counts, ["hour_start"], add_up, label)
+
+    is_late = f"unix_micros(received_at) - unix_micros(sent_at) > {HOUR_MICROS} AS is_late"
+    requests = index_writes.parse_requests(INDEX_REQUESTS.stream(spark, inbox)).select(
+        utc_hour("sent_at").alias("hour_start"),
+        F.expr(f"struct(request_id, reason IS NOT NULL AS is_rejected, {is_late}) AS request"),
+        F.expr("IF(reason IS NULL, struct(project_id, doc_id), NULL) AS document"),
     )
-    drain(_first_sightings(sightings), output, handle)
+    # Each row is two sightings, of its request and of its document, and either counts only the first time.
+    sightings = requests.selectExpr("hour_start", "stack(2, request, NULL, NULL, document) AS (request, document)")
+    drain(_first_sightings(sightings), output, "hourly_counts", handle)
     return table.read()
 
 
+def _open_index(spark: SparkSession, papers: str, output: str, needed: dict[str, str]) -> SnapshotTable:
+    """The index under ``output``, started from ``papers`` if it is new, with the columns that a stream needs."""
+    index = SnapshotTable(spark, f"{output}/index")
+    latest = index.latest()
+    documents = index.read(latest) if latest else PAPERS.read(spark, papers, "keep")
+    if latest is None or not needed.keys() <= set(documents.columns):
+        index.publish(with_null_columns(documents, needed))
+    return index
+
+
 def _first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch in which it first appears.
 

@@ -33,7 +33,7 @@ def ingest_messages(spark: SparkSession, inbox: str, output: str) -> DataFrame:
         arrived = earliest(parsed.where("reason IS NULL").withColumn("files", F.lit(1)))
         messages.merge(arrived, ["message_id"], lambda stored, new: earliest(new.unionByName(stored)), label)
 
-    drain(POST_FILES.stream(spark, inbox), output, handle)
+    drain(POST_FILES.stream(spark, inbox), output, "messages", handle)
     return messages.read()
 
 
@@ -57,13 +57,16 @@ def count_terms(spark: SparkSession, inbox: str, output: str) -> DataFrame:
         counts = tfidf.term_counts(dated).withColumn("df", F.lit(1))
         table.merge(totals(counts), ["term"], lambda stored, new: totals(new.unionByName(stored)), label, posts=posts)
 
-    drain(POST_FILES.stream(spark, inbox), output, handle)
+    drain(POST_FILES.stream(spark, inbox), output, "term_counts", handle)
     snapshot = table.latest()
     return table.read(snapshot).withColumn("idf", tfidf.idf(snapshot.details["posts"]))
 
 
 def stem_sentences(spark: SparkSession, inbox: str, output: str) -> DataFrame:
-    """Lower-case arriving token lists, remove their language's stop words and stem them. Appends to ``stems``."""
+    """Lower-case arriving token lists, remove their language's stop words and stem them.
+
+    Appends to ``sentence_stems``, a table of Spark's file sink that is read as plain Parquet.
+    """
     tokens = F.transform(F.array_remove(F.array_compact("raw_tokens"), ""), lambda token: lower(token))
     stems = TOKEN_ROWS.stream(spark, inbox).select("sentence_id", "label", content_stems(tokens).alias("stems"))
-    return drain_to_table(stems, output, "stems")
+    return drain_to_table(stems, output, "sentence_stems")

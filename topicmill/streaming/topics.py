@@ -59,7 +59,7 @@ def follow_topics(spark: SparkSession, inbox: str, output: str, topics: int = 20
         # The model comes last: until it is published, a repeat of this batch starts from the same state.
         saved.publish(model.to_frame(spark), label)
 
-    drain(POST_FILES.stream(spark, inbox), output, handle)
+    drain(POST_FILES.stream(spark, inbox), output, "topics", handle)
     return report.read()
 
 

@@ -40,7 +40,7 @@ def watch_vectors(
     def handle(batch: DataFrame, label: str) -> None:
         assignments.append(classes.nearest(batch).drop("label", "features"), label)
 
-    drain(reduced(FEATURE_VECTORS.stream(spark, inbox)), output, handle)
+    drain(reduced(FEATURE_VECTORS.stream(spark, inbox)), output, "assignments", handle)
     return assignments.read().groupBy(utc_date("created_at").alias("created_day"), "nearest_label").agg(
         F.expr("count(*) AS vectors"), denoised(F.avg("sq_distance")).alias("mean_sq_distance")
     )
@@ -81,7 +81,8 @@ def follow_centres(
                 log.save(state | {"batch": label, "day": day, "means": means, "weights": weights})
 
     arriving = FEATURE_VECTORS.stream(spark, inbox).where(is_usable("features", length))
-    drain(arriving.select("vector_id", "features", utc_date("created_at").cast("string").alias("day")), output, handle)
+    dated = arriving.select("vector_id", "features", utc_date("created_at").cast("string").alias("day"))
+    drain(dated, output, "centres", handle)
     state = log.latest()
     rows = zip(state["labels"], state["means"], state["weights"])
     return local_frame(spark, rows, "cluster_no int, centre array<double>, weight double")
