@@ -6,19 +6,27 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicmill.functions.arrays import list_rows, list_values
 from topicmill.functions.text import bag_of
 from topicmill.models.points import Sparse
 from topicmill.operators import tfidf
 from topicmill.operators.blocks import best_columns
 from topicmill.operators.frames import local_frame
 from topicmill.operators.posts import post_stems
-from topicmill.operators.skew import lookup_join
+from topicmill.operators.skew import fits_broadcast, lookup_join
 from topicmill.sources.snapshots import SnapshotTable
 from topicmill.sources.tables import POST_FILES, fingerprint
 
+_VECTOR_COLUMNS = (
+    "file_path string, folder string, "
+    "stems array<string>, stem_indices array<bigint>, occurrences array<bigint>, unit_weights array<double>"
+)
+
 
 @dataclass(frozen=True)
 class StemVectors:
@@ -84,9 +92,37 @@ def _choose_stems(bags: DataFrame) -> DataFrame:
 
 
 def weigh_stems(bags: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The vectors of :func:`count_stems` under a vocabulary, which may come from other posts."""
+    """The vectors of :func:`count_stems` under a vocabulary, which may come from other posts.
+
+    A vocabulary that fits a broadcast is applied within each row. A larger one is joined to the exploded counts.
+    """
+    idfs = vocabulary.select("stem", "stem_index", "idf")
+    if not fits_broadcast(idfs):
+        return _weigh_by_join(bags, vocabulary)
+    known = idfs.toArrow().combine_chunks()
+    counts = bags.selectExpr("file_path", "folder", "bag.term AS stems", "bag.occurrences AS occurrences")
+    return counts.mapInArrow(lambda batches: (_weigh_batch(batch, known) for batch in batches), _VECTOR_COLUMNS)
+
+
+def _weigh_batch(posts: pa.RecordBatch, known: pa.Table) -> pa.RecordBatch:
+    places = pc.index_in(posts["stems"].flatten(), known["stem"]).fill_null(-1).to_numpy()
+    kept, rows = np.flatnonzero(places >= 0), list_rows(posts["stems"])
+    stems, counts, rows = known.take(places[kept]), list_values(posts["occurrences"])[kept], rows[kept]
+    weights = counts * stems["idf"].to_numpy()
+    entries = {
+        "stems": stems["stem"].combine_chunks(),
+        "stem_indices": stems["stem_index"].combine_chunks(),
+        "occurrences": counts,
+        "unit_weights": weights / np.sqrt(np.bincount(rows, weights**2))[rows],
+    }
+    offsets = np.searchsorted(rows, np.arange(len(posts) + 1)).astype(np.int32)
+    lists = {name: pa.ListArray.from_arrays(offsets, values) for name, values in entries.items()}
+    return pa.record_batch({"file_path": posts["file_path"], "folder": posts["folder"], **lists})
+
+
+def _weigh_by_join(bags: DataFrame, vocabulary: DataFrame) -> DataFrame:
     counts = bags.selectExpr("file_path", "folder", "inline_outer(bag) AS (stem, occurrences)")
-    entry = "IF(idf IS NULL, NULL, struct(stem_index, stem, occurrences, occurrences * idf AS weight))"
+    entry = "IF(idf IS NULL, NULL, struct(stem, stem_index, occurrences, occurrences * idf AS weight))"
     # The length is summed over the sorted array, so not even its last bit depends on the order of the rows.
     return (
         lookup_join(counts, vocabulary.drop("occurrences"), ["stem"], "left", popularity="df")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.operators.tfidf import term_totals
+from topicmill.sources.workspace import materialize_measured
 
 DEFAULT_WIDTH = 1 << 18
 
@@ -28,17 +29,17 @@ def hashed_counts(documents: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame
     return _as_arrays(_hashed(documents, width), documents.columns, "_counts", "occurrences")
 
 
-def hashed_tfidf(documents: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
-    """Add ``buckets`` and their ``unit_weights``: count x idf of the bucket, scaled to length 1.
+def hashed_tfidf(documents: DataFrame, keep: Sequence[str], width: int = DEFAULT_WIDTH) -> DataFrame:
+    """The ``keep`` columns with ``buckets`` and their ``unit_weights``: count x idf, scaled to length 1.
 
     The fitted idf has ``width`` entries whatever the size of the collection, and no row is shuffled.
     """
-    if documents.select().isEmpty():
-        return hashed_counts(documents, width).withColumnRenamed("occurrences", "unit_weights")
-    counts = _hashed(documents, width)
+    counts, measured = materialize_measured(_hashed(documents, width).select(*keep, "_counts"), rows=F.expr("count(*)"))
+    if measured["rows"] == 0:
+        return _as_arrays(counts, keep, "_counts", "unit_weights")
     weighted = IDF(inputCol="_counts", outputCol="_weights").fit(counts).transform(counts)
     scaled = Normalizer(inputCol="_weights", outputCol="_unit").transform(weighted)
-    return _as_arrays(scaled, documents.columns, "_unit", "unit_weights")
+    return _as_arrays(scaled, keep, "_unit", "unit_weights")
 
 
 def with_bucket(terms: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:

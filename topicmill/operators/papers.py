@@ -33,13 +33,14 @@ def project_weights(papers: DataFrame) -> DataFrame:
     Papers whose vector is zero have no rows. The stored ``cluster_no`` is carried along.
     """
     bags = materialize(papers.select(*KEY, "cluster_no", bag_of(content_stems(words("body"))).alias("bag")))
-    counts = bags.select(*KEY, "cluster_no", F.inline("bag"))
+    frequencies = tfidf.term_statistics(bags.selectExpr("project_id", "inline(bag)"), ["project_id"])
+    # Most stems are in a single paper of their project; leaving them out keeps the lookup small.
+    shared = tfidf.idf_lookup(frequencies.where("df > 1").drop("occurrences"), ["project_id"])
     sizes = bags.groupBy("project_id").agg(F.expr("count(*) AS project_size"))
-    frequencies = lookup_join(tfidf.term_statistics(counts, ["project_id"]), sizes, ["project_id"])
-    idfs = frequencies.where("df < project_size").select(
-        "project_id", "term", "df", tfidf.idf(F.col("project_size")).alias("idf")
-    )
-    return tfidf.unit_weights(tfidf.idf_lookup(idfs, ["project_id"]).join(counts), KEY)
+    sized = lookup_join(bags, sizes, ["project_id"], popularity="project_size")
+    counts = shared.join(sized.selectExpr(*KEY, "cluster_no", "project_size", "inline(bag)"), "left").fillna(1, "df")
+    telling = counts.where("df < project_size").withColumn("idf", tfidf.idf(F.col("project_size")))
+    return tfidf.unit_weights(telling, KEY)
 
 
 def _stem_of_term(lang: str) -> Column:

@@ -88,6 +88,11 @@ def lookup_join(
     return Lookup(table, keys, popularity).join(facts, how)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measures a table that is cheap to scan."""
+    return table.agg(_total_bytes(table)).first()[0] <= BROADCAST_BYTES
+
+
 def _total_bytes(rows: DataFrame) -> Column:
     return F.expr(f"coalesce(sum({' + '.join(_size(field.name, field.dataType) for field in rows.schema)}), 0)")
 

@@ -13,7 +13,7 @@ from topicmill.models.points import Dense, Sparse
 from topicmill.operators import hashing
 from topicmill.operators.documents import document_terms, widespread_terms
 from topicmill.sources.tables import DOCUMENTS, FEATURE_VECTORS, PAPERS, POST_FILES, VECTOR_LENGTH
-from topicmill.sources.workspace import materialize, new_location
+from topicmill.sources.workspace import new_location
 
 
 def kmeans_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def gmm_dct_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_cosine_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multilingual documents in four clusters by cosine, each described by its size and commonest terms."""
-    hashed = materialize(hashing.hashed_tfidf(document_terms(DOCUMENTS.load(spark, data_dir, spread=True))))
+    hashed = hashing.hashed_tfidf(document_terms(DOCUMENTS.load(spark, data_dir, spread=True)), ["doc_id", "terms"])
     layout = Sparse("buckets", "unit_weights", hashing.DEFAULT_WIDTH)
     non_zero = hashed.where("array_max(unit_weights) > 0")
     members = kmeans.cluster(non_zero, "doc_id", layout, 4, kmeans.Directions).assignments

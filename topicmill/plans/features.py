@@ -57,7 +57,7 @@ def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashed_tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents in several languages as unit-length hashed tf-idf vectors."""
-    vectors = hashing.hashed_tfidf(document_terms(DOCUMENTS.load(spark, data_dir, spread=True)))
+    vectors = hashing.hashed_tfidf(document_terms(DOCUMENTS.load(spark, data_dir, spread=True)), ["doc_id"])
     return vectors.selectExpr("doc_id", "inline(arrays_zip(buckets, unit_weights)) AS (bucket, unit_weight)")
 
 
@@ -69,7 +69,7 @@ def hash_width_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_dct_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's wide hashed tf-idf vector shrunk to its first 32 cosine coefficients."""
     coefficients = dct.sparse_coefficients("buckets", "unit_weights", hashing.DEFAULT_WIDTH, 32)
-    vectors = hashing.hashed_tfidf(_posts(spark, data_dir))
+    vectors = hashing.hashed_tfidf(_posts(spark, data_dir), ["file_path"])
     rows = vectors.select("file_path", F.posexplode(coefficients).alias("k", "coefficient"))
     return rows.withColumn("coefficient", denoised("coefficient"))
 
