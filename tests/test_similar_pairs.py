@@ -4,6 +4,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force as plain
 from tests.support import assert_same_rows
@@ -25,3 +26,10 @@ def test_short_texts_over_a_tiny_vocabulary(spark, monkeypatch, threshold):
     )
     assert len(expected) > 500
     assert_same_rows(found.select("a.id", "b.id", "cosine").collect(), expected)
+
+
+def test_the_pairs_of_many_copies_come_from_many_tasks(spark):
+    texts = spark.range(301).selectExpr("id", "array(IF(id = 0, 'other', 'same')) AS terms")
+    by_task = similar_pairs.similar_pairs(texts, "id", 0.8).groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in by_task.collect()]
+    assert sum(sizes) == 300 * 299 / 2 and max(sizes) < sum(sizes) / 4

@@ -43,6 +43,13 @@ def with_null_columns(rows: DataFrame, types: dict[str, str]) -> DataFrame:
     return rows.selectExpr("*", *missing)
 
 
+def spread_out(rows: DataFrame, *key: str) -> DataFrame:
+    """Repartition rows that will each grow into much more. Left to itself, Spark would go by their present size."""
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *key)
+
+
 def in_rank_order(value: str) -> Column:
     """An aggregate: the group's ``value`` as an array ordered by ``rank``. For groups already cut to a few rows."""
     return F.expr(f"sort_array(collect_list(struct(rank, {value}))).{value}")

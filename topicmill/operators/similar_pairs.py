@@ -26,7 +26,7 @@ from topicmill.functions.arrays import list_offsets, list_rows, list_values
 from topicmill.functions.numbers import SCORE_DECIMALS, score_level
 from topicmill.operators import tfidf
 from topicmill.operators.blocks import map_blocks, tile_meetings
-from topicmill.operators.frames import with_computed
+from topicmill.operators.frames import spread_out, with_computed
 from topicmill.operators.skew import Lookup, salted_join
 from topicmill.sources.workspace import materialize
 
@@ -173,7 +173,7 @@ def _pair_copies(pairs: DataFrame, described: DataFrame, key: str) -> DataFrame:
     for side, spread_by in (("a", "id_b"), ("b", f"a.{key}")):
         members = dealt.selectExpr(f"vector_id AS id_{side}", own_tile, f"document AS {side}")
         tiled = pairs.withColumn("tile", F.expr(f"explode(sequence(0L, ceil(copies_{side} / {TILE_ROWS}) - 1))"))
-        pairs = tiled.repartition(f"id_{side}", "tile", spread_by).join(members, [f"id_{side}", "tile"]).drop("tile")
+        pairs = spread_out(tiled, f"id_{side}", "tile", spread_by).join(members, [f"id_{side}", "tile"]).drop("tile")
     in_order = f"a.{key} < b.{key}"
     return pairs.where(f"id_a != id_b OR {in_order}").selectExpr(
         f"IF({in_order}, a, b) AS a", f"IF({in_order}, b, a) AS b", "cosine"

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
+from topicmill.operators.frames import spread_out
 from topicmill.sources.files import Folder
 
 
@@ -61,8 +62,7 @@ def list_tree(spark: SparkSession, root: str) -> DataFrame:
 
 def read_files(listing: DataFrame, root: str) -> DataFrame:
     """The listed files in the form of the ``post_files`` table. Bytes that are not UTF-8 become U+FFFD."""
-    spark = listing.sparkSession
-    uri = _arrow_uri(spark, root)
+    uri = _arrow_uri(listing.sparkSession, root)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = FileSystem.from_uri(uri)
@@ -74,9 +74,7 @@ def read_files(listing: DataFrame, root: str) -> DataFrame:
         for batch in batches:
             yield batch.append_column("raw_text", pa.array(map(text_of, batch["file_path"].to_pylist()), pa.string()))
 
-    # The listing is tiny next to the files, so the number of tasks must not be derived from its size.
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    spread = listing.select("file_path", "modified_at").repartition(tasks, "file_path")
+    spread = spread_out(listing.select("file_path", "modified_at"), "file_path")
     files = spread.mapInArrow(read, "file_path string, modified_at timestamp, raw_text string")
     folder = "regexp_extract(file_path, '(?s)^(.*)/', 1) AS folder"
     return files.selectExpr("file_path", folder, "modified_at", "raw_text")
