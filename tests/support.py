@@ -80,8 +80,8 @@ class Dataset:
 
     def sql(self, statement: str) -> list[tuple]:
         with duckdb.connect() as connection:
-            for name in DECLARED:
-                connection.execute(f"CREATE VIEW {name} AS FROM '{self.location(name)}'")
+            for path in self.folder.glob("*.parquet"):
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
             return rows_of(connection.sql(statement).to_arrow_table())
 
 

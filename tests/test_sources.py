@@ -9,6 +9,7 @@ from pyspark.errors import PythonException
 from tests.awkward_rows import CLUSTERS as CLUSTER_ROWS
 from tests.support import write_table
 from topicmill.sources import post_tree, snapshots, workspace
+from topicmill.sources.files import Folder
 from topicmill.sources.snapshots import SnapshotTable
 from topicmill.sources.tables import CLUSTERS, SchemaMismatch, fingerprint
 
@@ -87,10 +88,20 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
-def test_a_cluster_must_name_a_shared_folder():
+def test_a_cluster_without_a_shared_file_system_must_name_a_folder(spark):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc))
+
+
+def test_only_intermediate_results_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given, made = spark.read.parquet(str(tmp_path / "given")), workspace.materialize(spark.range(3))
+    made_in = Folder(spark, made.inputFiles()[0].rpartition("/")[0])
+    workspace.release(given, made)
+    assert made_in.is_empty() and given.count() == 3
+    with pytest.raises(PermissionError):
+        Folder(spark, str(tmp_path)).remove_temporary()
 
 
 def test_a_tree_of_files_reads_back_exactly(spark, tmp_path):

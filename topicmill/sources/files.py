@@ -16,6 +16,12 @@ class Folder:
         self._jvm = spark._jvm
         self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path().getFileSystem(spark._jsc.hadoopConfiguration())
+        self._temporary = False
+
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> Folder:
+        """Hadoop's folder for temporary data, on the session's default file system."""
+        return cls(spark, spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir"))
 
     def _path(self, name: str = ""):
         return self._hadoop_path(f"{self.location}/{name}")
@@ -59,5 +65,17 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(self._path(name), target):
             raise FileExistsError(f"cannot create {destination}: it exists or another writer was first")
 
-    def remove_on_exit(self) -> None:
-        self._fs.deleteOnExit(self._path())
+    def create_temporary(self) -> None:
+        """Make the folder, which must be new, and have it removed when the application ends."""
+        path = self._path()
+        if self._fs.exists(path) or not self._fs.mkdirs(path):
+            raise FileExistsError(f"cannot create {self.location}")
+        self._fs.deleteOnExit(path)
+        self._temporary = True
+
+    def remove_temporary(self) -> None:
+        """Remove the folder early. Only one that this object has created can be removed."""
+        if not self._temporary:
+            raise PermissionError(f"{self.location} is not a temporary folder of this run")
+        self._fs.delete(self._path(), True)
+        self._fs.cancelDeleteOnExit(self._path())

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-import json
 from dataclasses import dataclass
 from typing import Literal
 from urllib.parse import unquote
@@ -122,8 +120,7 @@ VECTOR_LENGTH = 32
 
 
 def fingerprint(*frames: DataFrame) -> str:
-    """A label that changes whenever a file behind one of ``frames`` does. No file content is read."""
-    files = sorted({unquote(uri) for frame in frames for uri in frame.inputFiles()})
-    reader = frames[0].sparkSession.read.format("binaryFile")
-    listing = reader.load(files).selectExpr("path", "length", "unix_micros(modificationTime)").collect()
-    return hashlib.sha256(json.dumps(sorted(listing)).encode()).hexdigest()[:16]
+    """A label that changes whenever a file behind one of ``frames`` does. No column of the files is read."""
+    listings = (frame.inputFiles() for frame in frames)
+    files = frames[0].sparkSession.read.format("binaryFile").load([unquote(uri) for uri in set().union(*listings)])
+    return files.selectExpr("lpad(lower(hex(bit_xor(xxhash64(path, length, modificationTime)))), 16, '0')").first()[0]

@@ -5,41 +5,56 @@ A written table cuts lineage, survives the loss of any executor and tells the pl
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from topicmill.sources.files import Folder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_stored_in: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may go without naming one."""
+    """The session's checkpoint folder, or else Hadoop's scratch folder on the session's default file system.
+
+    A cluster whose default file system is each machine's own disk has to name a folder.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    fallback = Folder.scratch(spark).uri()
+    if fallback.startswith("file:") and context.master.split("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="topicmill-"))
+    context.setCheckpointDir(fallback)
     return context.getCheckpointDir()
 
 
 def new_location(spark: SparkSession, purpose: str) -> str:
-    """A location in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused location in the shared folder. What is written there lasts until the application ends."""
+    return f"{_new_folder(spark, purpose).location}/data"
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> Folder:
+    folder = Folder(spark, f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
+    folder.create_temporary()
+    return folder
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and return a scan of the result, which lasts until the application ends."""
+    """Compute ``frame`` once and return a scan of the result, which lasts until :func:`release` or the end."""
     spark = frame.sparkSession
-    location = new_location(spark, "stage")
-    frame.write.parquet(location)
-    Folder(spark, location).remove_on_exit()
-    return spark.read.schema(frame.schema).parquet(location)
+    folder = _new_folder(spark, "stage")
+    frame.write.parquet(f"{folder.location}/data")
+    stored = spark.read.schema(frame.schema).parquet(f"{folder.location}/data")
+    _stored_in[stored] = folder
+    return stored
 
 
 def materialize_measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -49,6 +64,29 @@ def materialize_measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFr
     return stored, observation.get
 
 
+def release(*frames: DataFrame) -> None:
+    """Free the space of results of :func:`materialize` that nothing will read again. Other frames are left alone."""
+    for frame in frames:
+        if folder := _stored_in.pop(frame, None):
+            folder.remove_temporary()
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each action's shuffle files as it ends, instead of at some later garbage collection.
+
+    A chain of materialized steps then needs the disk of its largest step, not that of all of them.
+    """
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors while it is scanned repeatedly; lost blocks are recomputed."""
