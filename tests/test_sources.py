@@ -2,8 +2,10 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import unquote
 
 import pytest
+from pyarrow.fs import LocalFileSystem
 from pyspark.errors import PythonException
 
 from tests.awkward_rows import CLUSTERS as CLUSTER_ROWS
@@ -67,20 +69,40 @@ def test_a_repeated_label_changes_nothing(spark, table):
     assert ids(table.publish_once("two", pytest.fail)) == [0, 0]
 
 
-def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, table, monkeypatch):
+def test_a_merge_writes_only_as_many_rows_as_it_changes(spark, table):
     def add(stored, new):
         return stored.union(new).groupBy("id").sum("n").toDF("id", "n")
 
-    monkeypatch.setattr(snapshots, "REWRITE_ALL_FILES", 2)
-    before = set(table.publish(spark.range(0, 40, 1, 4).selectExpr("id", "1L AS n")).inputFiles())
-    table.merge(spark.sql("VALUES (99L, 1L) AS t(id, n)"), ["id"], add, "only a new key")
-    after = table.merge(spark.sql("VALUES (3L, 1L), (99L, 1L) AS t(id, n)"), ["id"], add, "known keys")
-    assert dict(after.collect()) == dict.fromkeys(range(40), 1) | {3: 2, 99: 2}
-    assert len(before & set(after.inputFiles())) == 3
-
-    monkeypatch.setattr(snapshots, "MAX_SMALL_FILES", 3)
-    compacted = table.merge(spark.sql("VALUES (100L, 1L) AS t(id, n)"), ["id"], add, "one too many")
-    assert (len(compacted.inputFiles()), dict(compacted.collect())) == (1, dict(after.collect()) | {100: 1})
+    before = set(table.publish(spark.range(0, 100_000, 1, 64).selectExpr("id", "1L AS n")).inputFiles())
+    after = table.merge(spark.range(0, 100_000, 200).selectExpr("id", "1L AS n"), ["id"], add, "scattered")
+    assert spark.read.parquet(*map(unquote, set(after.inputFiles()) - before)).count() == 500
+    assert dict(after.groupBy("n").count().collect()) == {1: 99_500, 2: 500}
+
+
+def test_deltas_are_resolved_on_reading_and_folded_as_they_pile_up(spark, table, monkeypatch):
+    def add(keys, note):
+        changes = spark.createDataFrame([(key, 1, note) for key in keys], "id long, n long, note string")
+        rows = table.accumulate(changes, ["id"], {"n": "sum(n)"}, note).where("note != 'start'").collect()
+        return {row.id: row[1:] for row in rows}, len(table.latest().deltas)
+
+    for name, limit in {"REWRITE_ALL_FILES": 2, "MAX_DELTAS": 2, "MAX_DELTA_SHARE": 9}.items():
+        monkeypatch.setattr(snapshots, name, limit)
+    table.publish(spark.range(0, 40, 1, 4).selectExpr("id", "1L AS n", "'start' AS note"))
+    assert add([3, None], "a") == add([3, None], "a") == ({3: (2, "a"), None: (1, "a")}, 1)
+    assert add([None, 99], "b") == ({3: (2, "a"), None: (2, "b"), 99: (1, "b")}, 2)
+    assert add([3], "c") == ({3: (3, "c"), None: (2, "b"), 99: (1, "b")}, 1)
+    monkeypatch.setattr(snapshots, "MAX_DELTA_SHARE", 0)
+    assert add([99], "d") == ({3: (3, "c"), None: (2, "b"), 99: (2, "d")}, 0)
+    assert table.read().count() == 42
+
+
+def test_a_large_folder_is_listed_in_bounded_pages(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(post_tree, "PAGE_ENTRIES", 10)
+    (tmp_path / "large").mkdir()
+    for number in range(25):
+        (tmp_path / "large" / str(number)).touch()
+    assert [len(page) for page in post_tree.pages(LocalFileSystem(), str(tmp_path), "large")] == [10, 10, 5]
+    assert post_tree.list_tree(spark, str(tmp_path)).count() == 25
 
 
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):

@@ -7,16 +7,25 @@ narrowed to new files before any is opened.
 
 from __future__ import annotations
 
+import os
 import posixpath
 import re
 from collections.abc import Iterator
+from functools import reduce
+from itertools import batched
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topicmill.operators.frames import spread_out
 from topicmill.sources.files import Folder
+from topicmill.sources.workspace import materialize_measured
+
+PAGE_ENTRIES = 10_000
+
+_ENTRIES = "file_path string, is_folder boolean, micros bigint"
 
 
 def write_tree(files: DataFrame, root: str) -> int:
@@ -44,20 +53,43 @@ def write_tree(files: DataFrame, root: str) -> int:
 
 
 def list_tree(spark: SparkSession, root: str) -> DataFrame:
-    """The ``file_path``, relative to ``root``, and ``modified_at`` of every file. One task lists each top folder."""
-    uri = _arrow_uri(spark, root)
-    system, base = FileSystem.from_uri(uri)
-    folders = [base, *(entry.path for entry in system.get_file_info(FileSelector(base)) if not entry.is_file)]
+    """The ``file_path``, relative to ``root``, and ``modified_at`` of every file.
 
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number in (number for batch in batches for number in batch["id"].to_pylist()):
-            entries = FileSystem.from_uri(uri)[0].get_file_info(FileSelector(folders[number], recursive=number > 0))
-            if files := [entry for entry in entries if entry.is_file]:
-                paths = [entry.path[len(base) :].lstrip("/") for entry in files]
-                yield pa.record_batch({"file_path": paths, "micros": [entry.mtime_ns // 1000 for entry in files]})
+    The tree is listed level by level. The folders of a level are spread over the tasks and listed in pages.
+    """
+    uri = _arrow_uri(spark, root)
 
-    listing = spark.range(0, len(folders), 1, len(folders)).mapInArrow(walk, "file_path string, micros bigint")
-    return listing.selectExpr("file_path", "timestamp_micros(micros) AS modified_at")
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = FileSystem.from_uri(uri)
+        for folder in (folder for batch in batches for folder in batch["file_path"].to_pylist()):
+            yield from pages(system, base, folder)
+
+    levels, folders = [], spark.sql("SELECT '' AS file_path")
+    while True:
+        entries = spread_out(folders, "file_path").mapInArrow(list_folders, _ENTRIES)
+        entries, measured = materialize_measured(entries, folders=F.count_if("is_folder"))
+        levels.append(entries.where("NOT is_folder").selectExpr("file_path", "timestamp_micros(micros) AS modified_at"))
+        if not measured["folders"]:
+            return reduce(DataFrame.union, levels)
+        folders = entries.where("is_folder").select("file_path")
+
+
+def pages(system: FileSystem, base: str, folder: str) -> Iterator[pa.RecordBatch]:
+    """The entries of one folder. A mounted file system is read as it goes; other clients fetch all names first."""
+    path = posixpath.join(base, folder)
+    if isinstance(system, LocalFileSystem):
+        entries = (system.get_file_info(entry.path) for entry in os.scandir(path))
+    else:
+        entries = system.get_file_info(FileSelector(path))
+    files_and_folders = (entry for entry in entries if entry.type in (FileType.File, FileType.Directory))
+    for page in batched(files_and_folders, PAGE_ENTRIES):
+        yield pa.record_batch(
+            {
+                "file_path": [posixpath.join(folder, entry.base_name) for entry in page],
+                "is_folder": [not entry.is_file for entry in page],
+                "micros": [(entry.mtime_ns or 0) // 1000 for entry in page],
+            }
+        )
 
 
 def read_files(listing: DataFrame, root: str) -> DataFrame:

@@ -3,14 +3,18 @@
 Rows are written to a fresh folder under ``<table>/data``. They become visible when a small numbered
 file in ``<table>/_snapshots`` names them. Nothing is overwritten or deleted, so a job that stops
 half-way leaves the last snapshot in force, and earlier snapshots stay readable.
+
+A batch of changes to a large table is written as a delta, which readers resolve by key, so the write is as
+large as the batch. Deltas are folded into the table once they have grown to a fair share of it.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from topicmill.sources.files import Folder
+from topicmill.sources.workspace import cached
 
-# Up to this many files, a merge rewrites them all instead of first finding the ones that change.
+# A table of up to this many files is rewritten at once instead of getting a delta.
 REWRITE_ALL_FILES = 32
 
-# A merge also folds in the small files that earlier ones have left, once there are this many.
-SMALL_FILE_BYTES = 8 << 20
-MAX_SMALL_FILES = 256
+# So many deltas are folded into one, and deltas of this share of the table's bytes are folded into the table.
+MAX_DELTAS = 16
+MAX_DELTA_SHARE = 0.25
 
 
 class StateLog:
@@ -58,6 +63,9 @@ class Snapshot:
     schema: dict[str, Any]
     paths: list[str]
     details: dict[str, Any]
+    deltas: list[str] = field(default_factory=list)
+    keys: list[str] = field(default_factory=list)
+    aggregates: dict[str, str] = field(default_factory=dict)
 
 
 class SnapshotTable:
@@ -84,7 +92,12 @@ class SnapshotTable:
         snapshot = snapshot or self.latest()
         if snapshot is None:
             raise FileNotFoundError(f"nothing has been published at {self.location}")
-        return self._scan(snapshot, snapshot.paths)
+        base, deltas = self._scan(snapshot, snapshot.paths), [self._scan(snapshot, [path]) for path in snapshot.deltas]
+        if not deltas:
+            return base
+        changed = self._scan(snapshot, snapshot.deltas)
+        resolved = _fold([_matching(base, changed, snapshot.keys), *deltas], snapshot.keys, snapshot.aggregates)
+        return _matching(base, changed, snapshot.keys, "left_anti").unionByName(resolved)
 
     def stage(self, rows: DataFrame, label: str | None = None, keep: Sequence[str] = (), **details: Any) -> Snapshot:
         """Write the next snapshot without showing it. It consists of ``rows`` and the ``keep`` paths."""
@@ -101,59 +114,77 @@ class SnapshotTable:
         """Replace the table's content with ``rows``."""
         return self.commit(self.stage(rows, label, **details))
 
-    def publish_once(self, label: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def publish_once(self, label: str, build: Callable[[], DataFrame], **details: Any) -> DataFrame:
         """A restartable stage: ``build`` runs only if the table is not already at ``label``."""
         latest = self.latest()
-        return self.read(latest) if latest and latest.label == label else self.publish(build(), label)
+        return self.read(latest) if latest and latest.label == label else self.publish(build(), label, **details)
 
     def append(self, rows: DataFrame, label: str | None = None, **details: Any) -> DataFrame:
         """Add ``rows``. Repeating the newest label changes nothing."""
         latest = self.latest()
         if latest and label is not None and latest.label == label:
             return self.read(latest)
+        if latest and latest.deltas:
+            return self.publish(self.read(latest).unionByName(rows), label, **details)
         return self.commit(self.stage(rows, label, latest.paths if latest else (), **details))
 
-    def merge(
-        self,
-        changes: DataFrame,
-        keys: Sequence[str],
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        label: str,
-        **details: Any,
+    def accumulate(
+        self, changes: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str], label: str, **details: Any
     ) -> DataFrame:
-        """Fold ``changes`` into the table, rewriting only the files that hold one of their keys.
+        """Fold in ``changes``, which have one row per key, without reading a large table.
 
-        ``combine(stored, changes)`` gets the rows of those files and returns the rows that replace
-        them. The first merge into an empty table stores ``changes`` as they are. Repeating the
-        newest label changes nothing.
+        ``aggregates`` give SQL that combines a column's values for one key, such as ``sum(n)``, and that can be
+        applied to its own results. Other columns take the newest value. Repeating the newest label changes nothing.
         """
         latest = self.latest()
-        if latest is None:
-            return self.publish(changes, label, **details)
-        stored = self.read(latest)
-        if latest.label == label:
-            return stored
-        kept = []
-        if len(stored.inputFiles()) > REWRITE_ALL_FILES:
-            rewritten, kept = _files_to_rewrite(stored, changes, keys)
-            stored = self._scan(latest, rewritten) if rewritten else stored.limit(0)
-        return self.commit(self.stage(combine(stored, changes), label, kept, **details))
+        if latest is None or latest.label == label:
+            return self.publish_once(label, lambda: changes, **details)
+        if self._is_due_for_rewrite(latest, keys, aggregates):
+            return self.publish(_fold([self.read(latest), changes], keys, aggregates), label, **details)
+        deltas = latest.deltas
+        if len(deltas) >= MAX_DELTAS:
+            deltas, changes = [], _fold([*(self._scan(latest, [path]) for path in deltas), changes], keys, aggregates)
+        staged = self.stage(changes, label, deltas, **details)
+        rule = {"keys": list(keys), "aggregates": dict(aggregates)}
+        return self.commit(replace(staged, schema=latest.schema, paths=latest.paths, deltas=staged.paths, **rule))
+
+    def merge(
+        self, changes: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame, DataFrame], DataFrame], label: str
+    ) -> DataFrame:
+        """Like :meth:`accumulate`, for a published table whose new rows depend on the stored ones in any way.
+
+        ``combine(stored, changes)`` gets at least the stored rows of the changed keys and returns their successors.
+        """
+        latest, stored = self.latest(), self.read()
+        if self._is_due_for_rewrite(latest, keys, {}):
+            return self.publish_once(label, lambda: combine(stored, changes))
+        with cached(_matching(stored, changes, keys)) as touched:
+            return self.accumulate(combine(touched, changes), keys, {}, label)
+
+    def _is_due_for_rewrite(self, latest: Snapshot, keys: Sequence[str], aggregates: Mapping[str, str]) -> bool:
+        def size(paths: Sequence[str]) -> int:
+            return sum(Folder(self.spark, f"{self.location}/{path}").total_bytes() for path in paths)
+
+        if not latest.deltas:
+            return len(self.read(latest).inputFiles()) <= REWRITE_ALL_FILES
+        other_rule = (latest.keys, latest.aggregates) != (list(keys), dict(aggregates))
+        return other_rule or size(latest.deltas) > MAX_DELTA_SHARE * size(latest.paths)
 
     def _scan(self, snapshot: Snapshot, paths: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(snapshot.schema))
         return reader.parquet(*(f"{self.location}/{path}" for path in paths))
 
 
-def _files_to_rewrite(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> tuple[list[str], list[str]]:
-    """The files that hold a changed key, along with the small ones if those have piled up; and the others."""
-    paths = {uri.rsplit("/", 1)[1]: "/".join(uri.rsplit("/", 3)[1:]) for uri in stored.inputFiles()}
-    files = (
-        stored.select(*keys, "_metadata.file_name", "_metadata.file_size")
-        .join(changes.selectExpr(*keys, "true AS changed"), list(keys), "left")
-        .groupBy("file_name", "file_size")
-        .agg(F.expr("count(changed) > 0 AS changed"))
-        .collect()
-    )
-    small = {file.file_name for file in files if file.file_size < SMALL_FILE_BYTES}
-    chosen = {file.file_name for file in files if file.changed} | (small if len(small) > MAX_SMALL_FILES else set())
-    return [paths[name] for name in chosen], [paths[file.file_name] for file in files if file.file_name not in chosen]
+def _matching(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """Null keys match one another, as they do in a grouping."""
+    wanted = others.select(*(F.col(key).alias(f"_{key}") for key in keys))
+    return rows.join(wanted, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys], how)
+
+
+def _fold(layers: Sequence[DataFrame], keys: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
+    """One row per key from ``layers``, oldest first."""
+    columns = layers[0].columns
+    rows = reduce(DataFrame.unionByName, (layer.withColumn("_age", F.lit(-n)) for n, layer in enumerate(layers)))
+    newest = {name: f"min_by(`{name}`, _age)" for name in columns if name not in keys}
+    values = (F.expr(aggregate).alias(name) for name, aggregate in {**newest, **aggregates}.items())
+    return rows.groupBy(*keys).agg(F.min("_age"), *values).select(columns)

@@ -107,6 +107,7 @@ CLUSTERS = Table(
 TOKEN_ROWS = Table(
     "token_rows", "sentence_id bigint, label bigint, lang string, raw_tokens array<string>", ("sentence_id",)
 )
+STOP_WORDS = Table("stop_words", "word string", ("word",))
 WORD_LISTS = Table("word_lists", "list_id bigint, lang string, words array<string>", ("list_id",))
 FEATURE_VECTORS = Table(
     "feature_vectors", "vector_id bigint, label int, features array<double>, created_at timestamp", ("vector_id",)

@@ -16,6 +16,8 @@ from topicmill.streaming.inbox import drain
 
 # Its fields are in the order that decides between two assignments of one document.
 _ASSIGNMENT = {"assignment": "struct<run_no: int, assigned_at: timestamp, cluster_no: int>"}
+_NEWEST = "max(struct(run_no, assigned_at, cluster_no))"
+_NEWEST_OFFER = {name: f"{_NEWEST}.{name}" for name in ("run_no", "assigned_at", "cluster_no")}
 
 
 def upsert_documents(spark: SparkSession, papers: str, inbox: str, output: str) -> DataFrame:
@@ -32,7 +34,7 @@ def upsert_documents(spark: SparkSession, papers: str, inbox: str, output: str)
 
     def handle(batch: DataFrame, label: str) -> None:
         with cached(batch):
-            rejected.append(index_writes.rejected(batch), label)
+            rejected.accumulate(index_writes.rejected(batch), ["request_id"], {}, label)
             index.merge(index_writes.latest_writes(batch), KEY, replace_older, label)
 
     drain(index_writes.parse_requests(INDEX_REQUESTS.stream(spark, inbox)).drop("fields"), output, "requests", handle)
@@ -43,7 +45,7 @@ def set_clusters(spark: SparkSession, papers: str, inbox: str, output: str) -> D
     """Set documents' clusters as assignments arrive; an older run never overwrites a newer one.
 
     Maintains ``index``, which starts as ``papers`` and remembers each document's winning ``assignment``,
-    and ``unknown_documents``.
+    and ``unknown_documents``, with the newest assignment of each.
     """
     index = _open_index(spark, papers, output, _ASSIGNMENT)
     unknown = SnapshotTable(spark, f"{output}/unknown_documents")
@@ -53,8 +55,9 @@ def set_clusters(spark: SparkSession, papers: str, inbox: str, output: str) -> D
         return index_updates.with_cluster(newest, "assignment.cluster_no").select(stored.columns)
 
     def handle(batch: DataFrame, label: str) -> None:
-        offers = batch.groupBy(KEY).agg(F.expr("max(struct(run_no, assigned_at, cluster_no)) AS offer"))
-        unknown.append(offers.join(index.read(), KEY, "left_anti").select(*KEY, "offer.*"), label)
+        offers = batch.groupBy(KEY).agg(F.expr(f"{_NEWEST} AS offer"))
+        known = index.read().join(offers, KEY, "left_semi")
+        unknown.accumulate(offers.join(known, KEY, "left_anti").select(*KEY, "offer.*"), KEY, _NEWEST_OFFER, label)
         index.merge(offers, KEY, keep_newest, label)
 
     drain(cluster_runs.complete(CLUSTERS.stream(spark, inbox)), output, "clusters", handle)
@@ -69,9 +72,6 @@ def monitor_requests(spark: SparkSession, inbox: str, output: str) -> DataFrame:
     """
     table = SnapshotTable(spark, f"{output}/hourly_counts")
 
-    def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return new.unionByName(stored).groupBy("hour_start").sum().toDF(*new.columns)
-
     def handle(batch: DataFrame, label: str) -> None:
         counts = batch.groupBy("hour_start").agg(
             F.expr("count(request) AS requests"),
@@ -82,7 +82,7 @@ def monitor_requests(spark: SparkSession, inbox: str, output: str) -> DataFrame:
         with cached(counts):
             # The state store moves on only if the batch is computed, also when its merge is a repeat.
             counts.count()
-            table.merge(counts, ["hour_start"], add_up, label)
+            table.accumulate(counts, ["hour_start"], {name: f"sum({name})" for name in counts.columns[1:]}, label)
 
     is_late = f"unix_micros(received_at) - unix_micros(sent_at) > {HOUR_MICROS} AS is_late"
     requests = index_writes.parse_requests(INDEX_REQUESTS.stream(spark, inbox)).select(

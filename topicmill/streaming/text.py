@@ -14,6 +14,10 @@ from topicmill.sources.snapshots import SnapshotTable
 from topicmill.sources.tables import POST_FILES, TOKEN_ROWS
 from topicmill.streaming.inbox import drain, drain_to_table
 
+_MESSAGE = ("modified_at", "file_path", "subject", "body")
+_EARLIEST_COPY = {name: f"min(struct({', '.join(_MESSAGE)})).{name}" for name in _MESSAGE} | {"files": "sum(files)"}
+_TERM_TOTALS = {"occurrences": "sum(occurrences)", "df": "sum(df)", "first_day": "min(first_day)"}
+
 
 def ingest_messages(spark: SparkSession, inbox: str, output: str) -> DataFrame:
     """Keep one row per Message-ID as post files arrive: that of its earliest file, with a count of all.
@@ -22,16 +26,11 @@ def ingest_messages(spark: SparkSession, inbox: str, output: str) -> DataFrame:
     """
     messages, rejected = SnapshotTable(spark, f"{output}/messages"), SnapshotTable(spark, f"{output}/rejected_files")
 
-    def earliest(copies: DataFrame) -> DataFrame:
-        first = F.expr("min(struct(modified_at, file_path, subject, body)) AS first")
-        reduced = copies.groupBy("message_id").agg(first, F.expr("sum(files) AS files"))
-        return reduced.select("message_id", "first.*", "files")
-
     def handle(batch: DataFrame, label: str) -> None:
         parsed = parse(batch)
         rejected.append(parsed.where("reason IS NOT NULL").select(*batch.columns, "reason"), label)
-        arrived = earliest(parsed.where("reason IS NULL").withColumn("files", F.lit(1)))
-        messages.merge(arrived, ["message_id"], lambda stored, new: earliest(new.unionByName(stored)), label)
+        arrived = _by_key(parsed.where("reason IS NULL").withColumn("files", F.lit(1)), "message_id", _EARLIEST_COPY)
+        messages.accumulate(arrived, ["message_id"], _EARLIEST_COPY, label)
 
     drain(POST_FILES.stream(spark, inbox), output, "messages", handle)
     return messages.read()
@@ -41,21 +40,16 @@ def count_terms(spark: SparkSession, inbox: str, output: str) -> DataFrame:
     """Keep each term's occurrences, document frequency and first day current as posts arrive.
 
     Maintains ``term_counts``. The idf depends on the number of all posts, so it is added on reading and
-    a batch rewrites only the terms it holds.
+    a batch writes only the terms it holds.
     """
     table = SnapshotTable(spark, f"{output}/term_counts")
 
-    def totals(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("term").agg(
-            F.expr("sum(occurrences) AS occurrences"), F.expr("sum(df) AS df"), F.expr("min(first_day) AS first_day")
-        )
-
     def handle(batch: DataFrame, label: str) -> None:
         latest = table.latest()
         posts = batch.count() + (latest.details["posts"] if latest else 0)
         dated = post_terms(batch).withColumn("first_day", utc_date("modified_at"))
         counts = tfidf.term_counts(dated).withColumn("df", F.lit(1))
-        table.merge(totals(counts), ["term"], lambda stored, new: totals(new.unionByName(stored)), label, posts=posts)
+        table.accumulate(_by_key(counts, "term", _TERM_TOTALS), ["term"], _TERM_TOTALS, label, posts=posts)
 
     drain(POST_FILES.stream(spark, inbox), output, "term_counts", handle)
     snapshot = table.latest()
@@ -70,3 +64,7 @@ def stem_sentences(spark: SparkSession, inbox: str, output: str) -> DataFrame:
     tokens = F.transform(F.array_remove(F.array_compact("raw_tokens"), ""), lambda token: lower(token))
     stems = TOKEN_ROWS.stream(spark, inbox).select("sentence_id", "label", content_stems(tokens).alias("stems"))
     return drain_to_table(stems, output, "sentence_stems")
+
+
+def _by_key(rows: DataFrame, key: str, aggregates: dict[str, str]) -> DataFrame:
+    return rows.groupBy(key).agg(*(F.expr(aggregate).alias(name) for name, aggregate in aggregates.items()))
