@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests import brute_force as plain
-from tests.support import grouped
+from tests.support import assert_same_rows, grouped
 from topicmill.operators import related, vector_search
 from topicmill.plans import features, search, vectors
 
@@ -73,11 +73,13 @@ def test_vector_neighbors(data):
     check_vector_neighbors(data, data.run(search.vector_neighbors_approx))
 
 
-def test_vector_neighbors_with_several_levels_of_pivots_and_crowded_cells(generated, monkeypatch):
+def test_vector_neighbors_do_not_depend_on_tiles_or_broadcasts(generated, monkeypatch):
     monkeypatch.setattr(vector_search, "CELL_ROWS", 6)
+    expected = generated.run_again(search.vector_neighbors_approx)
+    check_vector_neighbors(generated, expected)
     monkeypatch.setattr(vector_search, "BROADCAST_VECTORS", 50)
     monkeypatch.setattr(vector_search, "TILE_ROWS", 16)
-    check_vector_neighbors(generated, generated.run_again(search.vector_neighbors_approx))
+    assert_same_rows(generated.run_again(search.vector_neighbors_approx), expected)
 
 
 def related_paper_recall(data, result):
@@ -97,13 +99,15 @@ def related_paper_recall(data, result):
     return {project: hits[project] / count for project, count in wanted.items() if count}
 
 
-def test_related_papers_are_exact_in_projects_of_few_tiles(data, monkeypatch):
+def test_related_papers_are_exact_without_crowded_stems(data, monkeypatch):
     assert set(related_paper_recall(data, data.run(search.related_papers_approx)).values()) == {1}
     monkeypatch.setattr(related, "TILE_ROWS", 16)
     assert set(related_paper_recall(data, data.run_again(search.related_papers_approx)).values()) == {1}
 
 
-def test_related_papers_in_projects_too_large_to_search_exactly(generated, monkeypatch):
+def test_related_papers_of_crowded_stems_do_not_depend_on_tiles(generated, monkeypatch):
+    monkeypatch.setattr(related, "CROWD", 3)
+    expected = generated.run_again(search.related_papers_approx)
+    assert 0.85 <= min(related_paper_recall(generated, expected).values()) < 1
     monkeypatch.setattr(related, "TILE_ROWS", 3)
-    recall = related_paper_recall(generated, generated.run_again(search.related_papers_approx))
-    assert 0.85 <= min(recall.values()) < 1
+    assert_same_rows(generated.run_again(search.related_papers_approx), expected)

@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicmill.operators.skew import lookup_join
+
 BlockKernel = Callable[[pa.RecordBatch, list[tuple[int, int]]], Iterable[pa.RecordBatch]]
 
 
@@ -45,6 +47,27 @@ def tile_meetings(key: str, tiles: str) -> Column:
     return F.expr(f"transform({others}, other -> least({own}, other) * {tiles} + greatest({own}, other))")
 
 
+def tile_grid(rows: DataFrame, cell: Sequence[str], key: str, tile_rows: int) -> DataFrame:
+    """Add ``query_tile`` and ``member_tile``, so that in each cell every row meets every one that ``is_member``.
+
+    A row lies in one tile of its own side and is repeated for every tile of the other.
+    """
+    grids = rows.groupBy(*cell).agg(
+        F.expr(f"greatest(ceil(count_if(NOT is_member) / {tile_rows}), 1) AS query_tiles"),
+        F.expr(f"greatest(ceil(count_if(is_member) / {tile_rows}), 1) AS member_tiles"),
+    )
+
+    def tiles(side: str, is_own: str) -> str:
+        return f"explode(IF({is_own}, array(pmod(hash({key}), {side}s)), sequence(0L, {side}s - 1))) AS {side}"
+
+    return (
+        lookup_join(rows, grids.where("query_tiles * member_tiles > 1"), cell, "left")
+        .fillna(1, ["query_tiles", "member_tiles"])
+        .selectExpr("*", tiles("query_tile", "NOT is_member"))
+        .selectExpr(*rows.columns, "query_tile", tiles("member_tile", "is_member"))
+    )
+
+
 def best_columns(levels: np.ndarray, count: int) -> np.ndarray:
     """Each row's ``count`` greatest columns, best first, ties to the left. Overwrites ``levels``."""
     rows = np.arange(len(levels))

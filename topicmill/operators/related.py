@@ -11,45 +11,53 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.arrays import list_offsets
 from topicmill.functions.numbers import SCORE_DECIMALS, best_first
-from topicmill.operators.blocks import best_columns, map_blocks, tile_meetings
+from topicmill.operators.blocks import best_columns, map_blocks, tile_grid
 from topicmill.operators.papers import KEY
-from topicmill.operators.skew import Lookup, lookup_join, top_per_group
+from topicmill.operators.skew import Lookup, top_per_group
 from topicmill.sources.workspace import materialize
 
-# A block holds about two tiles of papers, and a paper looks for its matches in at most this many blocks.
+# A stem that more papers of a project hold is crowded. So many of them, the heaviest, are always offered for it,
+# and so is every paper in which it weighs STRONG_WEIGHT or more.
+CROWD = 512
+STRONG_WEIGHT = 0.25
+
+# A paper asks for all its stems but the lightest crowded ones, up to this share of its shared stems' squared weight.
+UNASKED_SHARE = 0.15
+
+# A block holds about this many papers that ask and as many that are offered.
 TILE_ROWS = 512
-BLOCKS_PER_PAPER = 16
 
 # A term in more papers of a block than this is multiplied as a dense column.
 _DENSE_FROM = 24
 
+_ONE_TILE_FOR_ALL = "0L AS query_tile", "0L AS member_tile", "true AS asks", "true AS offered"
+
 
 def related_papers(weights: DataFrame, count: int) -> DataFrame:
     """Up to ``count`` rows per paper with ``rank``, ``related_id`` and the pair's true, positive ``cosine``.
 
-    A project of up to ``BLOCKS_PER_PAPER`` tiles is searched exactly, every tile meeting every other.
-    In a larger one a paper meets the papers that share one of its heaviest stems with it, which keeps
-    the work per paper constant and makes the answer approximate.
+    A paper gets the best of the papers that are offered for the stems it asks for. That is exact unless stems
+    are crowded. A project too small to have any is compared in one block instead of one per stem.
     """
-    heaviest_first = F.expr("sort_array(collect_list(struct(unit_weight, term)), false) AS entries")
-    vectors = materialize(weights.where("df > 1").groupBy(KEY).agg(heaviest_first))
-    sizes = vectors.groupBy("project_id").agg(F.expr(f"ceil(count(*) / {TILE_ROWS}) AS tiles"))
-    projects = Lookup(sizes, ["project_id"], large=F.expr(f"count_if(tiles > {BLOCKS_PER_PAPER})"))
-    sized = projects.join(vectors)
-    blocks = sized.where(f"tiles <= {BLOCKS_PER_PAPER}").select(
-        *KEY, "entries", F.expr("'' AS term"), F.explode(tile_meetings("doc_id", "tiles")).alias("part")
-    )
-    if projects.measured["large"]:
-        blocks = blocks.unionByName(_by_heavy_stems(sized.where(f"tiles > {BLOCKS_PER_PAPER}")))
+    lightest_first = F.expr("sort_array(collect_list(struct(unit_weight, term, df))) AS entries")
+    vectors = materialize(weights.where("df > 1").groupBy(KEY).agg(lightest_first))
+    sizes = vectors.groupBy("project_id").agg(F.expr(f"count(*) > {min(CROWD, TILE_ROWS)} AS by_stem"))
+    large = Lookup(sizes.where("by_stem"), ["project_id"])
+    marked = large.join(vectors, "left")
+    blocks = marked.where("by_stem IS NULL").selectExpr(*KEY, "entries", "'' AS term", *_ONE_TILE_FOR_ALL)
+    if not large.is_empty:
+        blocks = blocks.unionByName(_by_stem(marked.where("by_stem")))
 
     def search(batch: pa.RecordBatch, spans: list[tuple[int, int]]) -> Iterator[pa.RecordBatch]:
         offsets = list_offsets(batch["entries"])
-        values, terms = batch["entries"].flatten().flatten()
+        values, terms, _ = batch["entries"].flatten().flatten()
         values, terms = values.to_numpy(), terms.dictionary_encode().indices.to_numpy()
-        found = []
+        asks, offered = (batch[role].to_numpy(False) for role in ("asks", "offered"))
+        ids, found = batch["doc_id"].dictionary_encode().indices.to_numpy(), []
         for start, stop in spans:
             held = slice(offsets[start], offsets[stop])
             cosines = _cosines(np.diff(offsets[start : stop + 1]), terms[held], values[held])
+            cosines *= asks[start:stop, None] & offered[start:stop] & (ids[start:stop, None] != ids[start:stop])
             best = best_columns(np.where(cosines > 0, np.rint(cosines * 10.0**SCORE_DECIMALS), -1), count)
             paper = np.repeat(np.arange(stop - start), best.shape[1])
             found.append((paper + start, best.ravel() + start, cosines[paper, best.ravel()]))
@@ -58,25 +66,31 @@ def related_papers(weights: DataFrame, count: int) -> DataFrame:
         yield matches.append_column("cosine", pa.array(cosine)).filter(cosine > 0)
 
     schema = "project_id string, doc_id string, related_id string, cosine double"
-    matches = map_blocks(blocks, ["project_id", "term", "part"], ["doc_id"], search, schema)
+    matches = map_blocks(blocks, ["project_id", "term", "query_tile", "member_tile"], ["doc_id"], search, schema)
     distinct = matches.repartition(*KEY).groupBy(*KEY, "related_id").agg(F.expr("max(cosine) AS cosine"))
     return top_per_group(distinct, KEY, [best_first("cosine"), "related_id"], count)
 
 
-def _by_heavy_stems(vectors: DataFrame) -> DataFrame:
-    """One block per project and stem, of the papers in which it is heavy.
-
-    A crowded block is dealt into parts. The tile of papers in which the stem weighs most, and which
-    are therefore everybody's likeliest matches, joins every part.
-    """
-    stem = ["project_id", "term"]
-    postings = vectors.selectExpr(*KEY, "entries", f"inline(slice(entries, 1, {BLOCKS_PER_PAPER}))")
-    crowded = postings.groupBy(stem).agg(F.expr(f"ceil(count(*) / {TILE_ROWS}) AS parts")).where("parts > 2")
-    part = F.expr("pmod(xxhash64(doc_id, term), coalesce(parts, 1))")
-    dealt = lookup_join(postings, crowded, stem, "left").withColumn("part", part)
-    heaviest = top_per_group(dealt.where("parts IS NOT NULL"), stem, [best_first("unit_weight"), "doc_id"], TILE_ROWS)
-    visiting = heaviest.withColumn("part", F.expr("explode(array_remove(sequence(0L, parts - 1), part))"))
-    return dealt.unionByName(visiting.drop("rank")).select(*KEY, "entries", "term", "part")
+def _by_stem(vectors: DataFrame) -> DataFrame:
+    """One block for each stem of a project, or a grid of them if the stem is crowded."""
+    allowance = f"{UNASKED_SHARE}D * aggregate(entries.unit_weight, 0D, (total, weight) -> total + weight * weight)"
+    unasked = f"""aggregate(
+        filter(entries, entry -> entry.df > {CROWD}),
+        named_struct('left', {allowance}, 'upto', get(entries, -1)),
+        (so_far, entry) -> named_struct(
+            'left', so_far.left - power(entry.unit_weight, 2),
+            'upto', IF(so_far.left >= power(entry.unit_weight, 2), entry, so_far.upto))).upto AS last_unasked"""
+    stem, paper = ["project_id", "term"], [*KEY, "entries", "term"]
+    postings = vectors.selectExpr(*KEY, "entries", unasked).selectExpr("*", "inline(entries)")
+    crowded = postings.where(f"df > {CROWD}")
+    asking = crowded.where("last_unasked IS NULL OR struct(unit_weight, term, df) > last_unasked")
+    heaviest = top_per_group(crowded, stem, [best_first("unit_weight"), "doc_id"], CROWD).drop("rank")
+    is_strong = F.col("unit_weight") >= STRONG_WEIGHT
+    offered = crowded.where(is_strong).union(heaviest.where(~is_strong))
+    sides = asking.selectExpr(*paper, "false AS is_member").union(offered.selectExpr(*paper, "true"))
+    roles = "query_tile", "member_tile", "NOT is_member AS asks", "is_member AS offered"
+    grids = tile_grid(sides, stem, "doc_id", TILE_ROWS).selectExpr(*paper, *roles)
+    return postings.where(f"df <= {CROWD}").selectExpr(*paper, *_ONE_TILE_FOR_ALL).union(grids)
 
 
 def _cosines(lengths: np.ndarray, terms: np.ndarray, values: np.ndarray) -> np.ndarray:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.numbers import best_first
 from topicmill.functions.times import DAY_MICROS
-from topicmill.operators import term_centres, tfidf
-from topicmill.operators.skew import top_per_group
+from topicmill.operators import tfidf
+from topicmill.operators.skew import lookup_join, top_per_group
 
 
 def search(documents: DataFrame, key: str, searches: DataFrame, count: int) -> DataFrame:
@@ -16,11 +16,16 @@ def search(documents: DataFrame, key: str, searches: DataFrame, count: int) -> D
 
     Searches are weighted by the documents' frequencies; terms that no document holds are ignored.
     """
-    idfs = tfidf.idf_lookup(tfidf.inverse_frequencies(documents).where("idf > 0"))
-    asked = tfidf.unit_weights(idfs.join(tfidf.term_counts(searches)), ["search_id"])
-    wanted = asked.selectExpr("search_id", "term", "unit_weight AS centre_weight")
-    weights = tfidf.unit_weights(idfs.join(tfidf.term_counts(documents.select(key, "terms"))), [key])
-    cosines = term_centres.dot_products(weights, wanted, [], ["search_id", key]).withColumnRenamed("dot", "cosine")
+    bags, idfs = tfidf.stored_bags(documents.select(key, "terms"))
+    asked = tfidf.unit_weights(idfs.join(tfidf.term_counts(searches)).where("idf > 0"), ["search_id"])
+    wanted = asked.selectExpr("search_id", "term", "unit_weight * idf AS factor")
+    cosines = (
+        lookup_join(bags.selectExpr(key, "inline(bag)"), wanted, ["term"])
+        .groupBy("search_id", key)
+        .agg(F.expr("sum(occurrences * factor) AS dot"))
+        .join(tfidf.lengths(bags, [key], idfs), key)
+        .selectExpr("search_id", key, "dot / length AS cosine")
+    )
     return top_per_group(cosines, ["search_id"], [best_first("cosine"), key], count)
 
 

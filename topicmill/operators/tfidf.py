@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from topicmill.functions.numbers import ratio_or_zero
 from topicmill.functions.text import bag_of
 from topicmill.operators.skew import Lookup, number_rows
+from topicmill.sources.workspace import materialize_measured
 
 
 def idf(document_count: Column | int) -> Column:
@@ -72,6 +73,22 @@ def unit_weights(counts: DataFrame, key: Sequence[str]) -> DataFrame:
     return weighted.withColumn("unit_weight", ratio_or_zero("weight", norm))
 
 
+def stored_bags(documents: DataFrame) -> tuple[DataFrame, Lookup]:
+    """Tokenise once: the documents with a ``bag`` of counts in place of their terms, and the idf of every term."""
+    bags, measured = materialize_measured(documents.withColumn("bag", bag_of("terms")).drop("terms"), rows=F.count("*"))
+    frequencies = term_statistics(bags.selectExpr("inline(bag)")).drop("occurrences")
+    return bags, idf_lookup(frequencies.withColumn("idf", idf(measured["rows"])))
+
+
+def lengths(bags: DataFrame, key: Sequence[str], idfs: Lookup) -> DataFrame:
+    """The Euclidean ``length`` of each document's weights. One row per document is shuffled, not one per term."""
+    counts = idfs.join(bags.selectExpr(*key, "inline(bag)"))
+    return counts.groupBy(*key).agg(F.expr("sqrt(sum(power(occurrences * idf, 2))) AS length"))
+
+
 def tfidf(documents: DataFrame, key: Sequence[str]) -> DataFrame:
     """Weigh every term of every document by the frequencies of this same collection."""
-    return unit_weights(idf_lookup(inverse_frequencies(documents)).join(term_counts(documents)), key)
+    bags, idfs = stored_bags(documents)
+    counts = bags.join(lengths(bags, key, idfs), list(key)).select("*", F.inline("bag"))
+    weighted = idfs.join(counts.drop("bag")).withColumn("weight", F.expr("occurrences * idf"))
+    return weighted.withColumn("unit_weight", ratio_or_zero("weight", "length")).drop("length")
