@@ -46,10 +46,10 @@ def test_a_fit_survives_losing_all_cached_and_shuffled_data_before_every_pass(sp
         environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
         for cached in list(spark.sparkContext._jsc.getPersistentRDDs()):
             environment.blockManager().master().removeRdd(cached, True)
-        return sum_partitions(training, *arguments)
+        return totals(training, *arguments)
 
-    expected, sum_partitions = generated.run(clustering.kmeans_vectors), TrainingSet.sum_partitions
-    monkeypatch.setattr(TrainingSet, "sum_partitions", lose_the_executor_then_sum)
+    expected, totals = generated.run(clustering.kmeans_vectors), TrainingSet.totals
+    monkeypatch.setattr(TrainingSet, "totals", lose_the_executor_then_sum)
     assert_same_rows(generated.run_again(clustering.kmeans_vectors), expected, tolerance=0)
 
 

@@ -6,6 +6,7 @@ from contextlib import suppress
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests import brute_force as plain
 from tests.awkward_rows import request
 from tests.support import Crash, assert_same_rows, crash_before_publishing, published, rows_of, versions, write_table
 from topicmill.functions.times import utc_monday
@@ -96,12 +97,15 @@ def test_moving_centres_resume_within_a_delivery_of_several_days(spark, awkward,
     assert len(restarts) == 6
 
 
-def test_moving_topics_survive_a_crash_between_report_and_model(spark, awkward):
+def test_moving_topics_survive_a_crash_between_report_and_model(spark, awkward, output):
     expected, restarts = awkward.run(streams.stream_topic_updates), []
     job = surviving(topics.follow_topics, restarts)
     with crash_before_publishing("topics", version=2):
-        report = inbox.replay(POST_FILES.load(spark, str(awkward.folder)), job, utc_monday("modified_at"))
+        posts = POST_FILES.load(spark, str(awkward.folder))
+        report = inbox.replay(posts, job, utc_monday("modified_at"), output=output)
     assert_same_rows(rows_of(report), expected)
+    stems = {plain.stem(term, "en") for terms in plain.post_terms(awkward).values() for term in terms}
+    assert sorted(row.stem for row in published(spark, f"{output}/topics")) == sorted(stems)
     assert len(restarts) == 1
 
 
@@ -123,3 +127,22 @@ def test_two_streams_take_turns_on_one_index(spark, awkward, output, tmp_path):
     write_table(requests / "1.parquet", "index_requests", [request(2, "delta", {"id": "b", "title": "Second"}, 2)])
     documents = index.upsert_documents(spark, papers, str(requests), output).where("project_id = 'delta'")
     assert_same_rows(rows_of(documents.select("title", "cluster_no")), [("First", 4), ("Second", None)])
+
+
+def test_an_invalid_request_that_comes_twice_is_quarantined_once(spark, awkward, output, tmp_path):
+    for number in range(2):
+        write_table(tmp_path / "inbox" / f"{number}.parquet", "index_requests", [request(1, "alpha", "not JSON", 1)])
+        index.upsert_documents(spark, awkward.location("papers"), str(tmp_path / "inbox"), output)
+    assert [row.request_id for row in published(spark, f"{output}/rejected_requests")] == [1]
+
+
+def test_centres_get_one_batch_per_date(awkward, monkeypatch):
+    def note_and_save(log, state):
+        saved.append(state)
+        save(log, state)
+
+    saved, save = [], StateLog.save
+    monkeypatch.setattr(StateLog, "save", note_and_save)
+    awkward.run_again(streams.stream_kmeans_centers)
+    batches, days = ({state[name] for state in saved[1:]} for name in ("batch", "day"))
+    assert len(batches) == len(days) == len(saved) - 1 > 1

@@ -9,9 +9,7 @@ import pytest
 
 from tests import brute_force as plain
 from tests.support import assert_same_rows, grouped
-from topicmill.jobs.stem_vectors import StemVectors
 from topicmill.models import project_kmeans
-from topicmill.models.points import Sparse
 from topicmill.plans import clustering
 
 
@@ -49,12 +47,6 @@ def test_post_clusters(data):
     check_post_clusters(data, data.run(clustering.post_clustering_job))
 
 
-def test_distances_stay_exact_when_rare_stems_share_model_columns(generated, monkeypatch):
-    narrow = property(lambda features: Sparse("stem_indices", "unit_weights", features.size, own=2000, shared=500))
-    monkeypatch.setattr(StemVectors, "weights", narrow)
-    check_post_clusters(generated, generated.run_again(clustering.post_clustering_job))
-
-
 def test_post_tree(data):
     vectors, result = plain.post_vectors(data), data.run(clustering.bisecting_post_tree)
     leaves = {row.file_path: row.tree_path for row in result}
@@ -113,9 +105,10 @@ def test_paper_clusters(data):
     check_paper_clusters(data, data.run(clustering.paper_clustering_job))
 
 
-def test_paper_clusters_of_projects_too_large_for_one_task(generated, monkeypatch):
+def test_projects_too_large_for_one_task_get_the_same_clusters(generated, monkeypatch):
+    expected = generated.run(clustering.paper_clustering_job)
     monkeypatch.setattr(project_kmeans, "TASK_ENTRIES", 2000)
-    check_paper_clusters(generated, generated.run_again(clustering.paper_clustering_job))
+    assert_same_rows(generated.run_again(clustering.paper_clustering_job), expected)
 
 
 def test_document_clusters(data):

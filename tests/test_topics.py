@@ -8,7 +8,6 @@ import pytest
 
 from tests import brute_force as plain
 from tests.support import grouped
-from topicmill.models import word_vectors
 from topicmill.models.topics import _exp_digamma
 from topicmill.plans import streams, topics
 
@@ -86,7 +85,7 @@ def frequent_terms(data):
     return {term for term, count in uses.items() if count >= 5}
 
 
-def check_word_vectors(data, result):
+def check_word_vectors(data, result, among=None):
     """Checks that posts are the means of their terms, and returns how much closer terms of one home are."""
     found = {
         key: np.array([row.weight for row in rows])
@@ -102,6 +101,7 @@ def check_word_vectors(data, result):
         )
 
     homes = plain.homes(posts, plain.post_folders(data))
+    homes = {term: homes[term] for term in among or homes}
     units = np.array([found["term", term] / np.linalg.norm(found["term", term]) for term in homes])
     home = np.unique(list(homes.values()), return_inverse=True)[1]
     cosines, same = units @ units.T, home[:, None] == home
@@ -116,9 +116,10 @@ def test_words_of_one_newsgroup_lie_closer_together(generated):
     assert check_word_vectors(generated, generated.run(topics.post_word_vectors)) >= 0.05
 
 
-def test_terms_beyond_the_trained_ones_are_placed_by_their_context(generated, monkeypatch):
-    monkeypatch.setattr(word_vectors, "MAX_TRAINED_TERMS", 1000)
-    assert check_word_vectors(generated, generated.run_again(topics.post_word_vectors)) >= 0.05
+def test_the_rarest_terms_are_trained_too(generated):
+    uses = Counter(term for terms in plain.post_terms(generated).values() for term in terms)
+    rarest = {term for term, count in uses.items() if count == 5}
+    assert check_word_vectors(generated, generated.run(topics.post_word_vectors), rarest) >= 0.05
 
 
 def test_thesaurus(data):

@@ -9,15 +9,14 @@ from __future__ import annotations
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.functions.arrays import list_values
-from topicmill.jobs.stem_vectors import StemVectors, count_stems, weigh_stems
+from topicmill.jobs.stem_vectors import StemVectors
 from topicmill.jobs.topics import mixtures_stage
-from topicmill.models import kmeans
-from topicmill.models.points import SparsePoints, with_scores
-from topicmill.operators import term_centres
+from topicmill.models import text_clusters
+from topicmill.models.corpus import TermTable
+from topicmill.models.text_clusters import Clusters, Descent, Nearest
 from topicmill.operators.agreement import agreement
 from topicmill.operators.frames import in_rank_order, local_frame
 from topicmill.operators.posts import split_by_age
@@ -29,8 +28,8 @@ from topicmill.sources.workspace import materialize, materialize_measured
 def cluster_posts(spark: SparkSession, posts: str, output: str, clusters: int = 20) -> DataFrame:
     """Cluster posts with k-means on the tf-idf of their stems.
 
-    Publishes the stem vectors, ``centres``, ``summary`` (size and top stems) and ``assignments``. The
-    last has one row per post, with null cluster and distance for a post without vocabulary stems.
+    Publishes the stem vectors, ``centres`` (each stem's weight by cluster), ``summary`` (size and top stems) and
+    ``assignments``. The last has one row per post, with null cluster and distance for a post without stems.
     """
     return _kmeans_stage(StemVectors.build(spark, posts, output), output, clusters)
 
@@ -66,12 +65,29 @@ def report_trends(spark: SparkSession, posts: str, output: str, days: int = 7, c
 def build_post_tree(spark: SparkSession, posts: str, output: str, leaves: int = 20) -> DataFrame:
     """Organise posts into a hierarchy by splitting clusters in two again and again.
 
-    Publishes the stem vectors, ``tree`` (every node's size and centre) and ``tree_assignments``. A path
-    is ``r`` and one digit per split, 0 for the side that holds the smallest file path.
+    Publishes the stem vectors, ``tree`` (every node's path, size and number), ``tree_centres`` (each stem's weight
+    by node number) and ``tree_assignments``. A path is ``r`` and one digit per split, 0 for the side that holds
+    the smallest file path.
     """
     return _tree_stage(StemVectors.build(spark, posts, output), output, leaves)
 
 
+def route_posts(spark: SparkSession, posts: str, model: str, output: str) -> DataFrame:
+    """Send further posts down the tree of an earlier build-post-tree run, without refitting.
+
+    Publishes ``new_tree_paths``: each post's leaf and its distance to that leaf's centre, both null for a post
+    without a stem of the saved vocabulary.
+    """
+    features, centres, nodes = _saved(POST_FILES.read(spark, posts, spread=True), model, "tree_centres", "tree")
+    paths = {node.tree_path for node in nodes}
+    leaves = [node for node in nodes if node.tree_path + "0" not in paths]
+    rule = Descent(np.array([leaf.size for leaf in leaves]), paths=tuple(leaf.tree_path[1:] for leaf in leaves))
+    tree = Clusters.of(centres, np.eye(centres.width)[:, [leaf.node_no for leaf in leaves]] * rule.sizes, rule)
+    routed = features.vectors.join(tree.assign(features.corpus("unit_weights")), "file_path", "left")
+    described = routed.select("file_path", _tree_path(rule, "label"), "sq_distance")
+    return SnapshotTable(spark, f"{output}/new_tree_paths").publish(described)
+
+
 def compare_methods(spark: SparkSession, posts: str, output: str, clusters: int = 20) -> DataFrame:
     """Measure how well k-means, bisecting k-means and a topic model recover the folders.
 
@@ -100,60 +116,54 @@ def _kmeans_stage(features: StemVectors, output: str, clusters: int) -> DataFram
     spark, label = features.vectors.sparkSession, f"{features.label} clusters={clusters}"
 
     def fit() -> DataFrame:
-        clustering = _cluster(features, clusters, kmeans.Centres)
-        rows = zip(range(clusters), clustering.centres.sizes.astype(int), clustering.centres.means)
-        centres = local_frame(spark, rows, "cluster_no int, size bigint, centre array<double>")
-        centres = SnapshotTable(spark, f"{output}/centres").publish(centres, label, vocabulary=features.label)
-        top_stems = (
-            features.top_stems(clustering.centres.means, "cluster_no", 10)
-            .groupBy("cluster_no")
-            .agg(in_rank_order("stem").alias("top_stems"))
-        )
-        summary = centres.drop("centre").join(top_stems, "cluster_no", "left")
-        SnapshotTable(spark, f"{output}/summary").publish(summary, label)
-        everyone = features.vectors.join(clustering.assignments, "file_path", "left")
+        assignments, fitted = text_clusters.cluster(features.corpus("unit_weights"), clusters)
+        centres = _publish_centres(fitted.means(), f"{output}/centres", label, features)
+        heaviest = features.named(TermTable.of(centres).heaviest(10).where("weight > 0"))
+        top_stems = heaviest.groupBy("position").agg(in_rank_order("stem")).toDF("cluster_no", "top_stems")
+        sizes = local_frame(spark, enumerate(fitted.rule.sizes.astype(int)), "cluster_no int, size bigint")
+        SnapshotTable(spark, f"{output}/summary").publish(sizes.join(top_stems, "cluster_no", "left"), label)
+        everyone = features.vectors.join(assignments, "file_path", "left")
         return everyone.selectExpr("file_path", "bigint(size(stem_indices)) AS stem_count", "cluster_no", "sq_distance")
 
     return SnapshotTable(spark, f"{output}/assignments").publish_once(label, fit)
 
 
 def _nearest_saved_cluster(files: DataFrame, model: str) -> DataFrame:
-    """``file_path`` and ``cluster_no`` under the centres at ``model`` and the vocabulary they were fitted to."""
-    vocabulary, centres = (SnapshotTable(files.sparkSession, f"{model}/{name}") for name in ("vocabulary", "centres"))
-    saved, label = centres.read().toArrow().sort_by("cluster_no"), centres.latest().details["vocabulary"]
-    stems = vocabulary.read(vocabulary.find(label))
-    features = StemVectors(label, stems, weigh_stems(count_stems(files), stems))
-    means = list_values(saved["centre"]).reshape(saved.num_rows, features.weights.width)
-
-    def nearest(points: SparsePoints) -> dict[str, np.ndarray]:
-        return {"cluster_no": points.nearest(means)[0].astype(np.int32)}
-
-    return with_scores(features.non_zero, features.weights, nearest, "cluster_no int").select("file_path", "cluster_no")
+    features, centres, summary = _saved(files, model, "centres", "summary")
+    sizes = np.array([cluster.size for cluster in summary])
+    clusters = Clusters.of(centres, np.eye(centres.width, len(sizes)) * sizes, Nearest(sizes))
+    return clusters.assign(features.corpus("unit_weights")).selectExpr("file_path", "int(label) AS cluster_no")
 
 
 def _tree_stage(features: StemVectors, output: str, leaves: int) -> DataFrame:
     spark, label = features.vectors.sparkSession, f"{features.label} leaves={leaves}"
 
     def fit() -> DataFrame:
-        clustering = _cluster(features, leaves, kmeans.Tree)
-        paths, nodes = clustering.centres.nodes()
-        rows = zip((f"r{path}" for path in paths), nodes.sizes.astype(int), nodes.means)
-        tree = local_frame(spark, rows, "tree_path string, size bigint, centre array<double>")
-        SnapshotTable(spark, f"{output}/tree").publish(tree, label)
-        leaf_paths = F.lit([f"r{path}" for path in clustering.centres.paths]).cast("array<string>")
-        tree_path = F.get(leaf_paths, F.col("cluster_no")).alias("tree_path")
-        return clustering.assignments.select("file_path", "cluster_no", tree_path, "sq_distance")
+        assignments, tree = text_clusters.bisect(features.corpus("unit_weights"), leaves)
+        paths, below = tree.rule.nodes()
+        _publish_centres(tree.means(below), f"{output}/tree_centres", label, features)
+        nodes = zip((f"r{path}" for path in paths), (below @ tree.rule.sizes).astype(int), range(len(paths)))
+        described = local_frame(spark, nodes, "tree_path string, size bigint, node_no int")
+        SnapshotTable(spark, f"{output}/tree").publish(described, label)
+        return assignments.select("file_path", "cluster_no", _tree_path(tree.rule, "cluster_no"), "sq_distance")
 
     return SnapshotTable(spark, f"{output}/tree_assignments").publish_once(label, fit)
 
 
-def _cluster(features: StemVectors, clusters: int, kind: type[kmeans.Centres]) -> kmeans.Clustering:
-    layout = features.weights
-    clustering = kmeans.cluster(features.non_zero, "file_path", layout, clusters, kind)
-    if layout.size <= layout.width:
-        return clustering
-    # The rarest stems shared columns of the model, so the distances are measured again with all of them apart.
-    entries = "inline(arrays_zip(stem_indices, unit_weights)) AS (term, unit_weight)"
-    weights, members = features.non_zero.selectExpr("file_path", entries), clustering.assignments.drop("sq_distance")
-    measured = term_centres.distances_to_own_mean(weights, members, ["file_path"], "cluster_no")
-    return kmeans.Clustering(measured, clustering.centres)
+def _tree_path(rule: Descent, leaf: str) -> Column:
+    paths = F.lit([f"r{path}" for path in rule.paths]).cast("array<string>")
+    return F.get(paths, F.col(leaf).cast("int")).alias("tree_path")
+
+
+def _publish_centres(means: DataFrame, location: str, label: str, features: StemVectors) -> DataFrame:
+    table = SnapshotTable(means.sparkSession, location)
+    return table.publish(means.withColumnRenamed("term", "stem_index"), label, vocabulary=features.label)
+
+
+def _saved(files: DataFrame, model: str, centres: str, description: str) -> tuple[StemVectors, TermTable, list]:
+    """A model's newest description in order, the centres of the same fit, and ``files`` under their vocabulary."""
+    means, described = (SnapshotTable(files.sparkSession, f"{model}/{name}") for name in (centres, description))
+    rows = sorted(described.read().collect())
+    snapshot = means.find(described.latest().label)
+    features = StemVectors.under_saved_vocabulary(files, model, snapshot.details["vocabulary"])
+    return features, TermTable.of(means.read(snapshot)), rows

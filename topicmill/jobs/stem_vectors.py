@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +12,13 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.arrays import list_rows, list_values
 from topicmill.functions.text import bag_of
-from topicmill.models.points import Sparse
+from topicmill.models.corpus import Corpus
 from topicmill.operators import tfidf
-from topicmill.operators.blocks import best_columns
-from topicmill.operators.frames import local_frame
 from topicmill.operators.posts import post_stems
 from topicmill.operators.skew import fits_broadcast, lookup_join
 from topicmill.sources.snapshots import SnapshotTable
 from topicmill.sources.tables import POST_FILES, fingerprint
+from topicmill.sources.workspace import materialize
 
 _VECTOR_COLUMNS = (
     "file_path string, folder string, "
@@ -56,29 +54,25 @@ class StemVectors:
         vocabulary = table("vocabulary").publish_once(label, lambda: _choose_stems(bags))
         return cls(label, vocabulary, table("vectors").publish_once(label, lambda: weigh_stems(bags, vocabulary)))
 
-    @cached_property
-    def size(self) -> int:
-        return self.vocabulary.count()
+    @classmethod
+    def under_saved_vocabulary(cls, files: DataFrame, model: str, label: str) -> StemVectors:
+        """Further posts, weighed by the vocabulary that was published under ``model`` with this label."""
+        saved = SnapshotTable(files.sparkSession, f"{model}/vocabulary")
+        vocabulary = saved.read(saved.find(label))
+        return cls(label, vocabulary, materialize(weigh_stems(count_stems(files), vocabulary)))
 
     @property
     def non_zero(self) -> DataFrame:
         return self.vectors.where("size(stem_indices) > 0")
 
-    @property
-    def weights(self) -> Sparse:
-        return Sparse("stem_indices", "unit_weights", self.size)
+    def corpus(self, values: str, *others: str) -> Corpus:
+        """The posts with a vocabulary stem as vectors of ``unit_weights`` or of ``occurrences``."""
+        rows = self.non_zero.select("file_path", "stem_indices", values, *others)
+        return Corpus(rows, "file_path", "stem_indices", values)
 
-    @property
-    def counts(self) -> Sparse:
-        return Sparse("stem_indices", "occurrences", self.size)
-
-    def top_stems(self, model: np.ndarray, row_name: str, count: int) -> DataFrame:
-        """For each row of a model over the vocabulary: ``rank``, ``stem`` and ``weight`` of its heaviest stems."""
-        best = best_columns(model[:, : self.weights.own].copy(), count)
-        rows = [(row, place + 1, column, model[row, column]) for (row, place), column in np.ndenumerate(best)]
-        schema = f"{row_name} int, rank int, stem_index bigint, weight double"
-        heaviest = local_frame(self.vectors.sparkSession, rows, schema).where("weight > 0")
-        return self.vocabulary.select("stem_index", "stem").join(F.broadcast(heaviest), "stem_index")
+    def named(self, rows: DataFrame) -> DataFrame:
+        """Add the ``stem`` of each ``term``, which is how the models call a stem's index."""
+        return rows.join(self.vocabulary.selectExpr("stem_index AS term", "stem"), "term")
 
 
 def count_stems(files: DataFrame) -> DataFrame:

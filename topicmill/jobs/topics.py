@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -10,20 +11,39 @@ from pyspark.sql import DataFrame, SparkSession
 from topicmill.functions.numbers import draw
 from topicmill.jobs.stem_vectors import StemVectors
 from topicmill.models import topics as lda
-from topicmill.models.training import TrainingSet
+from topicmill.models.seeding import sketch_texts
 from topicmill.operators.frames import local_frame
 from topicmill.sources.snapshots import SnapshotTable
+from topicmill.sources.tables import POST_FILES
 
 
 def learn_topics(spark: SparkSession, posts: str, output: str, topics: int = 20, stems: int = 10) -> DataFrame:
     """Learn topics by latent Dirichlet allocation and return the most probable stems of each.
 
-    Publishes the stem vectors and ``topics``, whose weights are in the order of the vocabulary.
+    Publishes the stem vectors and ``topics``, which has each stem's expected counts by topic.
     """
     features = StemVectors.build(spark, posts, output)
-    probabilities = _topics_stage(features, output, topics).term_probabilities()
-    described = features.top_stems(probabilities, "topic", stems)
-    return described.selectExpr("topic", "rank", "stem", "weight AS probability")
+    described = features.named(_topics_stage(features, output, topics).top_terms(stems))
+    return described.select("topic", "rank", "stem", "probability")
+
+
+def list_stem_probabilities(spark: SparkSession, model: str) -> DataFrame:
+    """Every stem of the topics that an earlier run has saved, with its ``probabilities`` by topic."""
+    saved, vocabulary = SnapshotTable(spark, f"{model}/topics"), SnapshotTable(spark, f"{model}/vocabulary")
+    probabilities = lda.TopicModel.of(saved.read()).term_probabilities().withColumnRenamed("term", "stem_index")
+    stems = vocabulary.read(vocabulary.find(saved.latest().details["vocabulary"]))
+    return probabilities.join(stems, "stem_index").select("stem", "probabilities")
+
+
+def infer_new_mixtures(spark: SparkSession, posts: str, model: str, output: str) -> DataFrame:
+    """Express further posts as ``shares`` of the topics that an earlier run has saved, without refitting.
+
+    Publishes ``new_mixtures``, with one row per post that has a stem of the saved vocabulary.
+    """
+    saved, files = SnapshotTable(spark, f"{model}/topics"), POST_FILES.read(spark, posts, spread=True)
+    topics = lda.TopicModel.of(saved.read())
+    features = StemVectors.under_saved_vocabulary(files, model, saved.latest().details["vocabulary"])
+    return SnapshotTable(spark, f"{output}/new_mixtures").publish(topics.mixtures(features.corpus("occurrences")))
 
 
 def infer_mixtures(spark: SparkSession, posts: str, output: str, topics: int = 20) -> DataFrame:
@@ -44,17 +64,18 @@ def select_topic_count(
     and ``chosen`` for the lowest.
     """
     features = StemVectors.build(spark, posts, output)
-    layout, is_held_out = features.counts, draw("'held out'", "file_path") < held_out
-    rows = features.non_zero.select("file_path", *layout.columns)
-    testing = TrainingSet(rows.where(is_held_out).where("size(stem_indices) > 1"), "file_path", layout)
-    report = []
-    with TrainingSet(rows.where(~is_held_out), "file_path", layout) as training:
-        if training.count and testing.count:
-            evidence = testing.totals([model.completion for model in lda.fit(training, [1, *candidates])])
-            baseline, *perplexities = (np.exp(-log_likelihood / tokens) for ((log_likelihood, tokens),) in evidence)
-            best = candidates[np.argmin(perplexities)]
-            for topics, perplexity in zip(candidates, perplexities):
-                report.append((topics, training.count, testing.count, perplexity, baseline, topics == best))
+    is_held_out = draw("'held out'", "file_path") < held_out
+    training = replace(features, vectors=features.vectors.where(~is_held_out)).corpus("unit_weights", "occurrences")
+    unseen = features.vectors.where(is_held_out).where("size(stem_indices) > 1")
+    testing, report = replace(features, vectors=unseen).corpus("occurrences"), []
+    if training.count and testing.count:
+        sketch, counts = sketch_texts(training, max(candidates), "occurrences")
+        stems = features.vocabulary.count()
+        with counts, testing:
+            baseline, *perplexities = (lda.fit(counts, sketch, k, stems).perplexity(testing) for k in (1, *candidates))
+        best = candidates[np.argmin(perplexities)]
+        for topics, perplexity in zip(candidates, perplexities):
+            report.append((topics, training.count, testing.count, perplexity, baseline, topics == best))
     schema = (
         "topics int, training_posts bigint, held_out_posts bigint, "
         "perplexity double, one_topic_perplexity double, chosen boolean"
@@ -64,20 +85,20 @@ def select_topic_count(
 
 def mixtures_stage(features: StemVectors, output: str, topics: int) -> DataFrame:
     def infer() -> DataFrame:
-        mixed = lda.with_mixtures(features.non_zero, features.counts, _topics_stage(features, output, topics))
-        return mixed.select("file_path", "shares", "strongest")
+        return _topics_stage(features, output, topics).mixtures(features.corpus("occurrences"))
 
     table = SnapshotTable(features.vectors.sparkSession, f"{output}/mixtures")
     return table.publish_once(f"{features.label} topics={topics}", infer)
 
 
 def _topics_stage(features: StemVectors, output: str, topics: int) -> lda.TopicModel:
-    spark, layout = features.vectors.sparkSession, features.counts
-
     def fit() -> DataFrame:
-        with TrainingSet(features.non_zero.select("file_path", *layout.columns), "file_path", layout) as training:
-            (model,) = lda.fit(training, [topics]) if training.count else [lda.TopicModel(np.empty((topics, 0)))]
-        return model.to_frame(spark)
-
-    stored = SnapshotTable(spark, f"{output}/topics").publish_once(f"{features.label} topics={topics}", fit)
-    return lda.TopicModel.from_frame(stored)
+        posts = features.corpus("unit_weights", "occurrences")
+        if posts.count == 0:
+            return features.vocabulary.selectExpr("stem_index", "array(0D) AS counts")
+        sketch, counts = sketch_texts(posts, topics, "occurrences")
+        with counts:
+            return lda.fit(counts, sketch, topics).counts.frame.toDF("stem_index", "counts")
+
+    table = SnapshotTable(features.vectors.sparkSession, f"{output}/topics")
+    return lda.TopicModel.of(table.publish_once(f"{features.label} topics={topics}", fit, vocabulary=features.label))

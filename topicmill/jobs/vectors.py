@@ -10,16 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from topicmill.functions.numbers import denoised
 from topicmill.functions.vectors import defect, is_usable, is_valid
 from topicmill.models import kmeans, mixture
-from topicmill.models.classes import Page, class_moments
-from topicmill.models.points import Dense, DensePoints, with_scores
+from topicmill.models.classes import Classes, class_moments
+from topicmill.models.points import Dense
 from topicmill.models.training import TrainingSet
 from topicmill.operators import dct
-from topicmill.operators.frames import collect_if_small, local_frame
+from topicmill.operators.frames import local_frame
 from topicmill.sources.snapshots import SnapshotTable, StateLog
 from topicmill.sources.tables import FEATURE_VECTORS, VECTOR_LENGTH, fingerprint
+from topicmill.sources.workspace import cached
 
-# The most centres that a k-means model, which travels to every task, may have.
-MAX_CENTRES = 100_000
+_MEMBERSHIPS = "vector_id bigint, probabilities array<double>, log_density double"
 
 
 def transform_vectors(spark: SparkSession, vectors: str, output: str, inverse: bool = False) -> DataFrame:
@@ -39,8 +39,9 @@ def cluster_vectors(
 ) -> DataFrame:
     """Learn k-means clusters without labels. Saves ``centres`` and publishes ``assignments``."""
     clustering = kmeans.cluster(_usable(spark, vectors, length), "vector_id", Dense("features", length), clusters)
-    means, sizes = clustering.centres.means, clustering.centres.sizes
-    StateLog(spark, f"{output}/centres").save({"labels": np.arange(len(means)), "means": means, "sizes": sizes})
+    rows = zip(range(clusters), clustering.centres.sizes.astype(int), clustering.centres.means)
+    centres = local_frame(spark, rows, "label int, size bigint, mean array<double>")
+    SnapshotTable(spark, f"{output}/centres").publish(centres, length=length)
     return SnapshotTable(spark, f"{output}/assignments").publish(clustering.assignments.drop("cosine"))
 
 
@@ -57,41 +58,39 @@ def refine_class_centres(
     Saves ``centres`` after every pass and, when run again on the same input, goes on from the last one.
     Returns every vector's nearest final centre, which keeps its label as ``cluster_no``.
     """
-    rows, log = _usable(spark, vectors, length), StateLog(spark, f"{output}/centres")
-    source = fingerprint(rows)
-    if (log.latest() or {}).get("source") != source:
-        classes = collect_if_small(class_moments(rows), MAX_CENTRES)
-        if classes is None:
-            raise ValueError(f"{vectors} has more than {MAX_CENTRES} labels, too many to serve as k-means centres")
-        start = Page.of(classes, length)
-        progress = {"source": source, "passes": 0, "settled": classes.num_rows == 0}
-        log.save({"labels": start.labels, "means": start.means, **progress})
-    state = log.latest()
-    with TrainingSet(rows.select("vector_id", "features"), "vector_id", Dense("features", length)) as training:
-        while not state["settled"] and state["passes"] < max_passes:
-            centres = kmeans.Centres(np.array(state["means"]), np.zeros(len(state["labels"])))
-            means = centres.moved_to(*training.totals([centres.statistics])[0]).means
-            settled = np.linalg.norm(means - centres.means, axis=1).max() <= tolerance
-            state |= {"passes": state["passes"] + 1, "settled": settled, "means": means}
-            log.save(state)
+    rows, saved = _usable(spark, vectors, length), SnapshotTable(spark, f"{output}/centres")
+    source, latest = fingerprint(rows), saved.latest()
+    if latest is None or latest.label != source:
+        start = class_moments(rows).selectExpr("label", "size", "mean", "true AS moved")
+        saved.publish(start, source, length=length, passes=0)
+    with cached(rows.select("vector_id", "label", "features")) as points:
+        for passes in range(saved.latest().details["passes"], max_passes):
+            centres = saved.read()
+            if centres.where("moved").isEmpty():
+                break
+            moved = _moved_to_members(centres, points, length, tolerance)
+            saved.publish(moved, source, length=length, passes=passes + 1)
     return assign_vectors(spark, vectors, output)
 
 
-def assign_vectors(spark: SparkSession, vectors: str, model: str) -> DataFrame:
-    """Assign vectors to the nearest of the centres that a clustering job saved under ``model``."""
-    state = StateLog(spark, f"{model}/centres").latest()
-    if state is None:
-        raise FileNotFoundError(f"no centres have been saved under {model}")
-    if not state["labels"]:
-        return local_frame(spark, [], "vector_id bigint, cluster_no int, sq_distance double")
-    labels, means = np.array(state["labels"], np.int32), np.array(state["means"])
+def _moved_to_members(centres: DataFrame, points: DataFrame, length: int, tolerance: float) -> DataFrame:
+    members = Classes(centres, length).nearest(points).selectExpr("nearest_label AS label", "features")
+    means = class_moments(members).selectExpr("label", "size AS members", "mean AS new_mean")
+    shift = "sqrt(aggregate(zip_with(mean, new_mean, (a, b) -> (a - b) * (a - b)), 0D, (a, b) -> a + b))"
+    return centres.join(means, "label", "left").selectExpr(
+        "label",
+        "nvl(members, 0) AS size",
+        "nvl(new_mean, mean) AS mean",
+        f"members > 0 AND {shift} > {tolerance} AS moved",
+    )
 
-    def scorer(points: DensePoints) -> dict[str, np.ndarray]:
-        nearest, distances = points.nearest(means)
-        return {"cluster_no": labels[nearest], "sq_distance": distances}
 
-    layout = Dense("features", means.shape[1])
-    scored = with_scores(_usable(spark, vectors, layout.width), layout, scorer, "cluster_no int, sq_distance double")
+def assign_vectors(spark: SparkSession, vectors: str, model: str) -> DataFrame:
+    """Assign vectors to the nearest of the centres, however many, that a clustering job saved under ``model``."""
+    saved = SnapshotTable(spark, f"{model}/centres")
+    centres, length = saved.read(), saved.latest().details["length"]
+    scored = Classes(centres, length).nearest(_usable(spark, vectors, length))
+    scored = scored.withColumnRenamed("nearest_label", "cluster_no")
     return scored.select("vector_id", "cluster_no", denoised("sq_distance").alias("sq_distance"))
 
 
@@ -106,16 +105,34 @@ def fit_mixture(
     """Learn a Gaussian mixture of the vectors' leading cosine coefficients.
 
     Saves ``mixture`` (weights, means, covariances) and publishes ``memberships``, each vector's
-    ``probabilities`` by component.
+    ``probabilities`` by component and its ``log_density``.
     """
     layout, table = Dense("features", coefficients), SnapshotTable(spark, f"{output}/memberships")
     reduced = dct.leading_coefficients(_usable(spark, vectors, length).select("vector_id", "features"), coefficients)
     with TrainingSet(reduced, "vector_id", layout) as training:
         if training.count == 0:
-            return table.publish(reduced.withColumnRenamed("features", "probabilities"))
+            StateLog(spark, f"{output}/mixture").save({"weights": [], "length": length})
+            return table.publish(local_frame(spark, [], _MEMBERSHIPS))
         model = mixture.fit(training, components)
-        StateLog(spark, f"{output}/mixture").save(asdict(model))
-        return table.publish(mixture.with_memberships(training.rows, layout, model).drop("features"))
+        StateLog(spark, f"{output}/mixture").save(asdict(model) | {"length": length})
+        return table.publish(mixture.with_memberships(training.rows, layout, model).drop("features", "turn", "block"))
+
+
+def score_memberships(spark: SparkSession, vectors: str, model: str, output: str) -> DataFrame:
+    """Give further vectors their memberships and density under a saved mixture, without refitting.
+
+    Publishes ``new_memberships``, which is empty if the mixture was fitted to no vectors.
+    """
+    state, table = StateLog(spark, f"{model}/mixture").latest(), SnapshotTable(spark, f"{output}/new_memberships")
+    if state is None:
+        raise FileNotFoundError(f"no mixture has been saved under {model}")
+    if not state["weights"]:
+        return table.publish(local_frame(spark, [], _MEMBERSHIPS))
+    saved = mixture.Mixture(*(np.array(state[name]) for name in ("weights", "means", "covariances")))
+    layout = Dense("features", saved.means.shape[1])
+    usable = _usable(spark, vectors, state["length"]).select("vector_id", "features")
+    reduced = dct.leading_coefficients(usable, layout.width)
+    return table.publish(mixture.with_memberships(reduced, layout, saved).drop("features"))
 
 
 def _usable(spark: SparkSession, vectors: str, length: int) -> DataFrame:

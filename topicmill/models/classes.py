@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.functions.arrays import to_matrix
-from topicmill.functions.numbers import SCORE_DECIMALS, denoised
+from topicmill.functions.numbers import denoised
 from topicmill.models.kmeans import mean_distances
 from topicmill.models.mixture import softmax
 from topicmill.models.points import DensePoints
@@ -34,12 +34,12 @@ class Page:
     labels: np.ndarray
     sizes: np.ndarray
     means: np.ndarray
-    variances: np.ndarray
+    variances: np.ndarray | None = None
 
     @classmethod
     def of(cls, classes: pa.Table, width: int) -> Page:
         rows = classes.sort_by("label")
-        matrices = (to_matrix(rows[name], width) for name in ("mean", "variance"))
+        matrices = (to_matrix(rows[name], width) for name in ("mean", "variance") if name in rows.column_names)
         return cls(rows["label"].to_numpy(), rows["size"].to_numpy(), *matrices)
 
 
@@ -68,15 +68,19 @@ class Classes:
         self._only_page = collect_if_small(moments, PAGE_CLASSES)
         self._moments = moments if self._only_page is not None else materialize(moments)
 
-    def nearest(self, vectors: DataFrame) -> DataFrame:
-        """Add ``nearest_label`` and ``sq_distance``. Distances that differ only by noise go to the smaller label."""
+    def nearest(self, vectors: DataFrame, decimals: int | None = None) -> DataFrame:
+        """Add ``nearest_label`` and ``sq_distance``. Ties, at ``decimals`` places if given, go to the smaller label."""
 
         def scorer(page: Page, points: DensePoints, _: np.ndarray) -> dict[str, np.ndarray]:
+            if decimals is None:
+                best, least = points.nearest(page.means)
+                return {"nearest_label": page.labels[best], "sq_distance": least}
             distances = points.squared_distances(page.means)
-            best = distances.round(SCORE_DECIMALS).argmin(axis=1)
+            best = distances.round(decimals).argmin(axis=1)
             return {"nearest_label": page.labels[best], "sq_distance": distances[np.arange(len(points)), best]}
 
-        best = f"min(struct(round(sq_distance, {SCORE_DECIMALS}), nearest_label, sq_distance))"
+        compared = "sq_distance" if decimals is None else f"round(sq_distance, {decimals})"
+        best = f"min(struct({compared} AS compared, nearest_label, sq_distance))"
         merged = [f"{best}.nearest_label AS nearest_label", f"{best}.sq_distance AS sq_distance"]
         return self._scored(vectors, scorer, "nearest_label int, sq_distance double", merged)
 

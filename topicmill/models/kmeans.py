@@ -1,4 +1,4 @@
-"""K-means by Euclidean distance, by cosine, and as a tree of two-way splits.
+"""K-means of dense vectors, by Euclidean distance or by cosine.
 
 Fits stop on a measured guarantee: hardly any point is nearer another cluster's mean than its own.
 """
@@ -15,17 +15,20 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.arrays import unit_rows
 from topicmill.functions.numbers import denoised
-from topicmill.models import seeding
-from topicmill.models.points import Layout, Points, with_scores
-from topicmill.models.training import Arrays, TrainingSet
+from topicmill.models.exact_sums import Arrays
+from topicmill.models.points import Dense, DensePoints, with_scores
+from topicmill.models.seeding import summarise
+from topicmill.models.training import TrainingSet
 from topicmill.sources.workspace import materialize_measured
 
-MAX_PASSES = 40
+MAX_PASSES = 100
 
 # A fit has settled when at most these shares of all points, and of any one cluster, would still move.
 MOVING_OVERALL = 0.01
 MOVING_PER_CLUSTER = 0.08
 
+SCORES = "label bigint, sq_distance double, cosine double"
+
 
 @dataclass(frozen=True)
 class Centres:
@@ -34,19 +37,10 @@ class Centres:
     means: np.ndarray
     sizes: np.ndarray
 
-    @classmethod
-    def seed(cls, sample: Points, clusters: int) -> Self:
-        return cls.of(sample, seeding.partition(seeding.coordinates(sample, clusters), clusters))
-
-    @classmethod
-    def of(cls, points: Points, labels: np.ndarray, **fields: object) -> Self:
-        sizes = np.bincount(labels)
-        return cls(points.sums(labels, len(sizes)) / sizes[:, None], sizes, **fields)
-
-    def assign(self, points: Points) -> np.ndarray:
+    def assign(self, points: DensePoints) -> np.ndarray:
         return points.nearest(self.means)[0]
 
-    def statistics(self, points: Points, labels: np.ndarray | None = None) -> Arrays:
+    def statistics(self, points: DensePoints, labels: np.ndarray | None = None) -> Arrays:
         """The sum and the number of the points that each centre gets."""
         labels = self.assign(points) if labels is None else labels
         return [points.sums(labels, len(self.sizes)), np.bincount(labels, minlength=len(self.sizes))]
@@ -65,51 +59,13 @@ class Centres:
 class Directions(Centres):
     """Means of unit vectors. A point belongs to the one with the greatest cosine."""
 
-    def assign(self, points: Points) -> np.ndarray:
+    def assign(self, points: DensePoints) -> np.ndarray:
         return points.dot(unit_rows(self.means)).argmax(axis=1)
 
 
-@dataclass(frozen=True)
-class Tree(Centres):
-    """The leaves of a binary tree. From the root down, a point takes the side with the nearer mean."""
-
-    paths: tuple[str, ...] = ()
-
-    @classmethod
-    def seed(cls, sample: Points, clusters: int) -> Self:
-        paths, labels = np.unique(seeding.bisect(seeding.coordinates(sample, clusters), clusters), return_inverse=True)
-        return cls.of(sample, labels, paths=tuple(paths))
-
-    def nodes(self) -> tuple[list[str], Centres]:
-        """The paths of all nodes, leaves included, with the mean and size of what lies below each."""
-        nodes = sorted({path[:depth] for path in self.paths for depth in range(len(path) + 1)})
-        below = np.array([[path.startswith(node) for path in self.paths] for node in nodes])
-        below = below.reshape(len(nodes), len(self.paths))
-        weights = below * np.maximum(self.sizes, 1e-12)
-        return nodes, Centres(weights / weights.sum(axis=1, keepdims=True) @ self.means, below @ self.sizes)
-
-    def assign(self, points: Points) -> np.ndarray:
-        nodes, centres = self.nodes()
-        distance = dict(zip(nodes, points.squared_distances(centres.means).T))
-
-        def leaf_below(node: str) -> np.ndarray:
-            if node in self.paths:
-                return np.full(len(points), self.paths.index(node))
-            left, right = node + "0", node + "1"
-            return np.where(distance[left] <= distance[right], leaf_below(left), leaf_below(right))
-
-        return leaf_below("")
-
-    def keeping(self, labels: list[int]) -> Self:
-        """The tree of only these leaves, in this order. At each split, side 0 holds the earliest of them."""
-        old = [self.paths[label] for label in labels]
-
-        def new_digit(path: str, depth: int) -> str:
-            sides = [other[depth] for other in old if other.startswith(path[:depth])]
-            return str(int(path[depth] != sides[0])) if len(set(sides)) == 2 else ""
-
-        paths = tuple("".join(new_digit(path, depth) for depth in range(len(path))) for path in old)
-        return replace(super().keeping(labels), paths=paths)
+def is_calm(leaving: np.ndarray, sizes: np.ndarray) -> bool:
+    """Whether a fit has settled, given how many points would leave each of the clusters of these sizes."""
+    return leaving.sum() <= MOVING_OVERALL * sizes.sum() and all(leaving <= MOVING_PER_CLUSTER * sizes)
 
 
 @dataclass(frozen=True)
@@ -120,19 +76,18 @@ class KMeans:
     rule: Centres | None = None
     settled: bool = False
 
-    def statistics(self, points: Points) -> Arrays:
+    def statistics(self, points: DensePoints) -> Arrays:
         labels = self.centres.assign(points)
         before = self.rule.assign(points) if self.rule else labels
         leaving = np.bincount(before[before != labels], minlength=len(self.centres.sizes))
         return [*self.centres.statistics(points, labels), leaving]
 
     def updated(self, sums: np.ndarray, sizes: np.ndarray, leaving: np.ndarray) -> KMeans:
-        calm = leaving.sum() <= MOVING_OVERALL * sizes.sum() and all(leaving <= MOVING_PER_CLUSTER * self.centres.sizes)
-        if self.rule and calm:
+        if self.rule and is_calm(leaving, self.centres.sizes):
             return replace(self, settled=True)
         return KMeans(self.centres.moved_to(sums, sizes), rule=self.centres)
 
-    def describe(self, points: Points) -> dict[str, np.ndarray]:
+    def describe(self, points: DensePoints) -> dict[str, np.ndarray]:
         """Each point's cluster, with its squared distance to that cluster's mean and its cosine with it."""
         labels = self.rule.assign(points)
         distance = points.squared_distances(self.centres.means)[np.arange(len(points)), labels]
@@ -143,12 +98,9 @@ class KMeans:
 
 def fit(training: TrainingSet, cluster_counts: Sequence[int], kind: type[Centres] = Centres) -> list[KMeans]:
     """One model for each number of clusters, all fitted in the same passes over a non-empty set."""
-    seeds = training.on_sample(kind.seed, cluster_counts)
-    if any(len(seed.sizes) < count and seed.sizes.sum() < training.count for seed, count in zip(seeds, cluster_counts)):
-        # Copies of a few vectors crowded the others out of the sample.
-        distinct = training.rows.groupBy(training.layout.columns).agg(F.min(training.key).alias(training.key))
-        seeds = TrainingSet(distinct, training.key, training.layout).on_sample(kind.seed, cluster_counts)
-    return training.fit([KMeans(seed) for seed in seeds], MAX_PASSES)
+    summary = summarise(training, training.layout)
+    starts = (summary.merged(summary.partition(clusters)) for clusters in cluster_counts)
+    return training.fit([KMeans(kind(start.means, start.sizes)) for start in starts], MAX_PASSES)
 
 
 @dataclass(frozen=True)
@@ -162,27 +114,35 @@ class Clustering:
     centres: Centres
 
 
-def cluster(rows: DataFrame, key: str, layout: Layout, clusters: int, kind: type[Centres] = Centres) -> Clustering:
+def cluster(rows: DataFrame, key: str, layout: Dense, clusters: int, kind: type[Centres] = Centres) -> Clustering:
     """Group ``rows`` into at most ``clusters`` clusters."""
-    with TrainingSet(rows.select(key, *layout.columns), key, layout) as training:
+    with TrainingSet(rows.select(key, layout.column), key, layout) as training:
         if training.count == 0:
-            columns = ["0 AS cluster_no", "0L AS cluster_size", "0D AS sq_distance", "0D AS cosine"]
-            return Clustering(rows.selectExpr(key, *columns), kind(np.empty((0, layout.width)), np.empty(0)))
+            return Clustering(no_assignments(rows, key), kind(np.empty((0, layout.width)), np.empty(0)))
         (model,) = fit(training, [clusters], kind)
-        scored = with_scores(training.rows, layout, model.describe, "label bigint, sq_distance double, cosine double")
-        firsts = ", ".join(f"min(IF(label = {label}, {key}, NULL))" for label in range(len(model.centres.sizes)))
-        labelled, measured = materialize_measured(scored.drop(*layout.columns), first_keys=F.expr(f"array({firsts})"))
+        scored = with_scores(training.rows, layout, model.describe, SCORES)
+        assignments, order = numbered(scored, key, model.centres.sizes)
+    return Clustering(assignments, model.centres.keeping(order))
+
+
+def no_assignments(rows: DataFrame, key: str) -> DataFrame:
+    return rows.selectExpr(key, "0 AS cluster_no", "0L AS cluster_size", "0D AS sq_distance", "0D AS cosine").limit(0)
+
+
+def numbered(scored: DataFrame, key: str, sizes: np.ndarray) -> tuple[DataFrame, list[int]]:
+    """Turn rows with :data:`SCORES` into assignments. Also returns the labels in the order of their ``cluster_no``."""
+    firsts = F.expr(f"array({', '.join(f'min(IF(label = {label}, {key}, NULL))' for label in range(len(sizes)))})")
+    labelled, measured = materialize_measured(scored.select(key, "label", "sq_distance", "cosine"), first_keys=firsts)
     first_keys = {label: first for label, first in enumerate(measured["first_keys"]) if first is not None}
     order = sorted(first_keys, key=first_keys.get)
-    centres = model.centres.keeping(order)
     assignments = labelled.withColumn("cluster_no", F.expr(f"int(array_position({_array(order)}, label) - 1)")).select(
         key,
         "cluster_no",
-        F.expr(f"{_array(centres.sizes)}[cluster_no] AS cluster_size"),
+        F.expr(f"{_array(sizes[order])}[cluster_no] AS cluster_size"),
         denoised("sq_distance").alias("sq_distance"),
         "cosine",
     )
-    return Clustering(assignments, centres)
+    return assignments, order
 
 
 def mean_distances(distances: np.ndarray, is_own: np.ndarray, sizes: np.ndarray, spreads: np.ndarray) -> Arrays:

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.models import kmeans
+from topicmill.models.exact_sums import Arrays
 from topicmill.models.kmeans import Centres
 from topicmill.models.points import Dense, DensePoints, with_scores
-from topicmill.models.training import Arrays, TrainingSet
+from topicmill.models.training import TrainingSet
 from topicmill.operators.frames import local_frame
 
 SCHEMA = "k int, cluster_no int, centre array<double>, cluster_size bigint, cost double, silhouette double"
@@ -20,7 +21,7 @@ SCHEMA = "k int, cluster_no int, centre array<double>, cluster_size bigint, cost
 
 def sweep(rows: DataFrame, key: str, layout: Dense, cluster_counts: Sequence[int]) -> DataFrame:
     """One row per ``k`` and cluster: its ``centre`` and size, and the model's ``cost`` and mean ``silhouette``."""
-    with TrainingSet(rows.select(key, *layout.columns), key, layout) as training:
+    with TrainingSet(rows.select(key, layout.column), key, layout) as training:
         if training.count == 0:
             return local_frame(rows.sparkSession, [], SCHEMA)
         models = [model.centres for model in kmeans.fit(training, cluster_counts)]

@@ -7,16 +7,19 @@ from dataclasses import dataclass, replace
 import numpy as np
 from pyspark.sql import DataFrame
 
-from topicmill.models import seeding
+from topicmill.models.exact_sums import Arrays
 from topicmill.models.points import Dense, DensePoints, with_scores
-from topicmill.models.training import Arrays, TrainingSet
+from topicmill.models.seeding import Summary, summarise
+from topicmill.models.training import TrainingSet
 
 # Added to every variance, so that a component of identical vectors keeps a density.
 RIDGE = 1e-6
 
 # A fit has settled when a step changes a point's probabilities by less than this in total, on average.
 TOLERANCE = 0.008
-MAX_PASSES = 100
+MAX_PASSES = 500
+
+_WARM_UP_STEPS = 60
 
 
 def softmax(logs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -34,6 +37,10 @@ class Mixture:
     covariances: np.ndarray
 
     def posteriors(self, points: DensePoints) -> np.ndarray:
+        return self.score(points)[0]
+
+    def score(self, points: DensePoints) -> tuple[np.ndarray, np.ndarray]:
+        """Each point's probabilities by component, and the logarithm of the mixture's density there."""
         logs = np.full((len(points), len(self.weights)), -np.inf)
         for component in np.flatnonzero(self.weights):
             variances, axes = np.linalg.eigh(self.covariances[component])
@@ -41,7 +48,7 @@ class Mixture:
             whitened = DensePoints((points.matrix - self.means[component]) @ (axes / np.sqrt(variances)))
             log_density = -(whitened.squared_norms() + np.log(2 * np.pi * variances).sum()) / 2
             logs[:, component] = np.log(self.weights[component]) + log_density
-        return softmax(logs)[0]
+        return softmax(logs)
 
     def moments(self, points: DensePoints, shares: np.ndarray) -> Arrays:
         """Each component's mass, and its first and second moments about its present mean."""
@@ -77,24 +84,25 @@ class _Fit:
 
 def fit(training: TrainingSet, components: int) -> Mixture:
     """A mixture for a non-empty set, its components ordered by the total probability that they get."""
-    (start,) = training.on_sample(_seed, [components])
-    (result,) = training.fit([_Fit(start)], MAX_PASSES)
+    (result,) = training.fit([_Fit(_start(summarise(training, training.layout), components))], MAX_PASSES)
     mixture, order = result.mixture, np.argsort(-result.following.weights, kind="stable")
     return Mixture(mixture.weights[order], mixture.means[order], mixture.covariances[order])
 
 
 def with_memberships(rows: DataFrame, layout: Dense, mixture: Mixture) -> DataFrame:
-    """Add each point's ``probabilities`` of belonging to each component."""
-    schema = "probabilities array<double>"
-    return with_scores(rows, layout, lambda points: {"probabilities": mixture.posteriors(points)}, schema)
-
-
-def _seed(sample: DensePoints, components: int) -> Mixture:
-    width = sample.matrix.shape[1]
-    labels = seeding.partition(seeding.coordinates(sample, components), components)
-    blank = Mixture(np.zeros(components), np.tile(sample.matrix.mean(axis=0), (components, 1)), np.eye(width))
-    state = _Fit(blank.estimated(*blank.moments(sample, np.eye(components)[labels])))
-    for _ in range(MAX_PASSES):
-        if not state.settled:
-            state = state.updated(*state.statistics(sample))
-    return state.following
+    """Add each point's ``probabilities`` of belonging to each component, and its ``log_density``."""
+    names, schema = ("probabilities", "log_density"), "probabilities array<double>, log_density double"
+    return with_scores(rows, layout, lambda points: dict(zip(names, mixture.score(points))), schema)
+
+
+def _start(summary: Summary, components: int) -> Mixture:
+    """A mixture fitted to the weighted groups of a summary, each of which counts as a round cloud."""
+    points, identity = DensePoints(summary.means), np.eye(summary.means.shape[1])
+    mixture = Mixture(np.zeros(components), np.tile(summary.means.mean(axis=0), (components, 1)), identity)
+    shares = np.eye(components)[summary.partition(components)]
+    for _ in range(_WARM_UP_STEPS):
+        mass, first, second = mixture.moments(points, shares * summary.sizes[:, None])
+        within = (summary.scatter @ shares)[:, None, None] * identity / len(identity)
+        mixture = mixture.estimated(mass, first, second + within)
+        shares = mixture.posteriors(points)
+    return mixture

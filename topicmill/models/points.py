@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from topicmill.functions.arrays import list_offsets, list_values, to_matrix
+from topicmill.functions.arrays import to_matrix
 from topicmill.operators.frames import with_computed
 
 
@@ -75,13 +75,6 @@ class SparsePoints:
     def dot(self, others: np.ndarray) -> np.ndarray:
         return np.stack([self.row_totals(other.take(self.columns) * self.values) for other in others], axis=1)
 
-    def squared_distances(self, centres: np.ndarray) -> np.ndarray:
-        return self.squared_norms()[:, None] - 2 * self.dot(centres) + np.einsum("kd,kd->k", centres, centres)
-
-    def nearest(self, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        distances = self.squared_distances(centres)
-        return distances.argmin(axis=1), distances.min(axis=1)
-
     def sums(self, labels: np.ndarray, count: int) -> np.ndarray:
         slots = labels[self.rows] * self.width + self.columns
         return np.bincount(slots, self.values, count * self.width).reshape(count, self.width)
@@ -91,9 +84,6 @@ class SparsePoints:
         return np.stack([np.bincount(self.columns, self.values * each[self.rows], self.width) for each in weights.T])
 
 
-Points = DensePoints | SparsePoints
-
-
 @dataclass(frozen=True)
 class Dense:
     """Vectors stored as one array column of ``width`` numbers."""
@@ -101,60 +91,12 @@ class Dense:
     column: str
     width: int
 
-    @property
-    def columns(self) -> list[str]:
-        return [self.column]
-
     def points(self, batch: pa.RecordBatch | pa.Table) -> DensePoints:
         return DensePoints(to_matrix(batch[self.column], self.width).astype(np.float64, copy=False))
 
 
-@dataclass(frozen=True)
-class Sparse:
-    """Vectors stored as an array of indices below ``size`` and an array of their values.
-
-    A model has one column for each of the first ``own`` indices. The rest take turns in ``shared``
-    further columns, so the model's size is bounded however large a vocabulary grows.
-    """
-
-    indices: str
-    values: str
-    size: int
-    own: int = 1 << 18
-    shared: int = 1 << 16
-
-    @property
-    def columns(self) -> list[str]:
-        return [self.indices, self.values]
-
-    @property
-    def width(self) -> int:
-        return min(self.size, self.own + self.shared)
-
-    def points(self, batch: pa.RecordBatch | pa.Table) -> SparsePoints:
-        columns = list_values(batch[self.indices]).astype(np.int64, copy=False)
-        if self.size > self.width:
-            columns = np.where(columns < self.own, columns, self.own + (columns - self.own) % self.shared)
-        values = list_values(batch[self.values]).astype(np.float64, copy=False)
-        return SparsePoints(list_offsets(batch[self.indices]), columns, values, self.width)
-
-
-@dataclass(frozen=True)
-class Tokens:
-    """Texts stored as one array column of terms, for models that read them in order."""
-
-    column: str
-
-    @property
-    def columns(self) -> list[str]:
-        return [self.column]
-
-
-Layout = Dense | Sparse
-
-
 def with_scores(
-    rows: DataFrame, layout: Layout, scorer: Callable[[Points], dict[str, np.ndarray]], schema: str
+    rows: DataFrame, layout: Dense, scorer: Callable[[DensePoints], dict[str, np.ndarray]], schema: str
 ) -> DataFrame:
     """Add the columns that ``scorer`` computes from each batch of points. Matrices become array columns."""
-    return with_computed(rows, layout.columns, lambda batch: scorer(layout.points(batch)), schema)
+    return with_computed(rows, [layout.column], lambda batch: scorer(layout.points(batch)), schema)

@@ -1,111 +1,135 @@
 """A separate k-means clustering for every project, all in one job.
 
-Most projects are small, and a task clusters each of them whole. A project that exceeds the task's
-budget is seeded from a sample of that size and then settles by Lloyd's iteration written as joins.
+Papers start in clusters drawn from their ids. In the first passes half of them at a time may move to where the total
+cost falls most, which frees a paper from the pull of its own share in its cluster's mean. Then Lloyd's rule applies.
+Each project stops when it has settled. A small project takes these steps within one task and a large one by
+joins; the result is the same.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.functions.numbers import SCORE_DECIMALS, denoised, draw
-from topicmill.models import seeding
-from topicmill.models.kmeans import MAX_PASSES, MOVING_OVERALL, Centres, KMeans
+from topicmill.functions.arrays import to_matrix
+from topicmill.functions.numbers import SCORE_DECIMALS, denoised
+from topicmill.models.kmeans import MAX_PASSES, MOVING_OVERALL
 from topicmill.models.points import SparsePoints
+from topicmill.models.training import report_unsettled
 from topicmill.operators.blocks import map_blocks
+from topicmill.operators.frames import with_computed
 from topicmill.operators.papers import KEY
 from topicmill.operators.skew import Lookup, lookup_join
-from topicmill.sources.workspace import cached, materialize, materialize_measured
+from topicmill.sources.workspace import cached, materialize, materialize_measured, release
 
-# About the most (paper, stem) weights that one task clusters by itself.
-TASK_ENTRIES = 400_000
+# About the most (paper, stem) weights of one project that a task holds.
+TASK_ENTRIES = 2_000_000
+
+EXPLORING_PASSES = 6
+
+_RESULT = [*KEY, "label", "sq_distance", "settled"]
 
 
 def cluster_projects(weights: DataFrame, clusters: int) -> DataFrame:
     """``cluster_no`` and ``sq_distance`` for each paper in ``weights``. Clusters count by smallest ``doc_id``."""
-    weights = materialize(weights.select(*KEY, "term", "unit_weight"))
-    rates = weights.groupBy("project_id").agg(F.expr(f"{TASK_ENTRIES} / count(*) AS rate")).where("rate < 1")
-    large = Lookup(rates, ["project_id"])
-    if large.is_empty:
-        return _cluster_in_tasks(weights, clusters)
-    rated = large.join(weights, "left")
-    drawn = rated.where(draw("doc_id") < F.expr("coalesce(rate, 1)"))
-    fitted = large.join(materialize(_cluster_in_tasks(drawn, clusters)), "left")
-    with cached(rated.where("rate < 1").drop("rate").repartition(*KEY)) as large_weights:
-        settled = _settle_by_joins(large_weights, fitted.where("rate < 1").select(*KEY, "cluster_no"), clusters)
-    return fitted.where("rate IS NULL").drop("rate").unionByName(settled)
+    weights = materialize(weights.selectExpr(*KEY, "term", "unit_weight", f"pmod(hash(doc_id), {2 * clusters}) AS lot"))
+    sizes = weights.groupBy("project_id").agg(F.expr(f"count(*) > {TASK_ENTRIES} AS is_large"))
+    large = Lookup(sizes.where("is_large"), ["project_id"])
+    marked = large.join(weights, "left")
+    parts = [_cluster_in_tasks(marked.where("is_large IS NULL"), clusters)]
+    if not large.is_empty:
+        with cached(marked.where("is_large").repartition(*KEY)) as large_weights:
+            parts += _cluster_by_joins(large_weights, clusters)
+    fitted, measured = materialize_measured(reduce(DataFrame.union, parts), unsettled=F.expr("count_if(NOT settled)"))
+    if measured["unsettled"]:
+        report_unsettled("the clustering of some projects", MAX_PASSES)
+    release(weights, *parts)
+    numbers = (
+        fitted.groupBy("project_id", "label")
+        .agg(F.expr("min(doc_id) AS first_id"))
+        .withColumn("cluster_no", F.expr("row_number() OVER (PARTITION BY project_id ORDER BY first_id) - 1"))
+    )
+    numbered = lookup_join(fitted, numbers, ["project_id", "label"])
+    return numbered.select(*KEY, "cluster_no", denoised("sq_distance").alias("sq_distance"))
+
+
+def _step(
+    dots: np.ndarray, sizes: np.ndarray, squares: np.ndarray, labels: np.ndarray, lots: np.ndarray, pass_no: int
+) -> dict[str, np.ndarray]:
+    """Where papers go, from their ``dots`` with the clusters' sums and the ``sizes`` and ``squares`` of those."""
+    papers, counts = np.arange(len(labels)), np.broadcast_to(np.maximum(sizes, 1), dots.shape)
+    own, distances = (papers, labels), 1 - (2 * dots - squares / counts) / counts
+    if pass_no < EXPLORING_PASSES:
+        costs, may_move = distances * sizes / (sizes + 1), lots % 2 == pass_no % 2
+        costs[own] = distances[own] * counts[own] / np.maximum(counts[own] - 1, 1)
+    else:
+        costs, may_move = np.where(sizes > 0, distances, np.inf), True
+    levels = costs.round(SCORE_DECIMALS)
+    restless = levels.min(axis=1) < levels[own]
+    following = np.where(restless & may_move, levels.argmin(axis=1), labels).astype(np.int32)
+    return {"sq_distance": distances[own], "restless": restless, "following": following}
 
 
 def _cluster_in_tasks(weights: DataFrame, clusters: int) -> DataFrame:
     def run(batch: pa.RecordBatch, spans: list[tuple[int, int]]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches([_cluster_project(batch[start:stop], clusters) for start, stop in spans])
 
-    schema = "project_id string, doc_id string, cluster_no int, sq_distance double"
-    fitted = map_blocks(weights, ["project_id"], ["doc_id", "term"], run, schema)
-    return fitted.withColumn("sq_distance", denoised("sq_distance"))
+    schema = "project_id string, doc_id string, label int, sq_distance double, settled boolean"
+    return map_blocks(weights, ["project_id"], ["doc_id", "term"], run, schema)
 
 
 def _cluster_project(weights: pa.RecordBatch, clusters: int) -> pa.RecordBatch:
     terms = weights["term"].dictionary_encode()
     starts = np.unique(weights["doc_id"].dictionary_encode().indices, return_index=True)[1]
-    values = weights["unit_weight"].to_numpy()
-    columns = terms.indices.to_numpy().astype(np.int64)
-    exact = SparsePoints(np.append(starts, len(weights)), columns, values, len(terms.dictionary))
-    # The last bits of a weight depend on the order in which Spark summed; the fit must not see them.
-    points = exact.with_values(values.round(7))
-
-    model = KMeans(Centres.of(points, seeding.partition(seeding.coordinates(points, clusters), clusters, attempts=2)))
-    for _ in range(MAX_PASSES):
-        if not model.settled:
-            model = model.updated(*model.statistics(points))
-    labels = pa.array(model.rule.assign(points)).dictionary_encode().indices.to_numpy()
-    distances = exact.squared_distances(Centres.of(exact, labels).means)[np.arange(len(exact)), labels]
-    papers = weights.select(KEY).take(starts)
-    return papers.append_column("cluster_no", pa.array(labels)).append_column("sq_distance", pa.array(distances))
-
-
-def _settle_by_joins(weights: DataFrame, seeds: DataFrame, clusters: int) -> DataFrame:
-    """Lloyd's iteration for all of these projects at once, starting from the clusters of some papers."""
-    first_papers = weights.groupBy("project_id").agg(F.expr("min(doc_id) AS doc_id"), F.expr("0 AS cluster_no"))
-    unseeded = first_papers.join(seeds.select("project_id").distinct(), "project_id", "left_anti")
-    labels = materialize(seeds.unionByName(unseeded))
-    for _ in range(MAX_PASSES):
-        nearest = "int(array_position(levels, array_min(levels)) - 1) AS nearest"
-        step, measured = materialize_measured(
-            _distances_to_means(weights, labels, clusters)
-            .withColumn("levels", F.expr(f"transform(distances, distance -> rint(distance * 1e{SCORE_DECIMALS}))"))
-            .join(labels, KEY, "left")
-            .selectExpr(*KEY, "cluster_no", "distances[cluster_no] AS sq_distance", nearest),
-            settled=F.expr(f"count(cluster_no) = count(*) AND avg(int(cluster_no != nearest)) <= {MOVING_OVERALL}"),
-        )
-        if measured["settled"]:
+    columns, values = terms.indices.to_numpy().astype(np.int64), weights["unit_weight"].to_numpy()
+    points = SparsePoints(np.append(starts, len(weights)), columns, values, len(terms.dictionary))
+    lots = weights["lot"].to_numpy()[starts]
+    step = {"following": lots // 2}
+    for pass_no in range(MAX_PASSES):
+        labels = step["following"]
+        sums, sizes = points.sums(labels.astype(np.int64), clusters), np.bincount(labels, minlength=clusters)
+        step = _step(points.dot(sums), sizes, (sums**2).sum(axis=1), labels, lots, pass_no)
+        if settled := step["restless"].mean() <= MOVING_OVERALL:
             break
-        labels = step.selectExpr(*KEY, "nearest AS cluster_no")
-    numbers = (
-        step.groupBy("project_id", "cluster_no")
-        .agg(F.expr("min(doc_id) AS first_id"))
-        .withColumn("number", F.expr("row_number() OVER (PARTITION BY project_id ORDER BY first_id) - 1"))
-    )
-    numbered = lookup_join(step, numbers, ["project_id", "cluster_no"])
-    return numbered.select(*KEY, F.expr("number AS cluster_no"), denoised("sq_distance").alias("sq_distance"))
+    results = labels, step["sq_distance"], np.full(len(labels), settled)
+    return pa.record_batch([*weights.select(KEY).take(starts).columns, *results], names=_RESULT)
+
 
+def _cluster_by_joins(weights: DataFrame, clusters: int) -> Iterator[DataFrame]:
+    """The results of the projects that settle in each pass, which then leave the iteration."""
 
-def _distances_to_means(weights: DataFrame, labels: DataFrame, clusters: int) -> DataFrame:
-    """Each paper's squared ``distances`` to the means of its project's clusters; null for an empty cluster."""
+    def decide(batch: pa.RecordBatch, pass_no: int) -> dict[str, np.ndarray]:
+        matrices = (to_matrix(batch[name], clusters) for name in ("dots", "sizes", "squares"))
+        return _step(*matrices, batch["label"].to_numpy(), batch["lot"].to_numpy(), pass_no)
 
     def per_cluster(template: str, name: str) -> Column:
         return F.expr(f"array({', '.join(template.format(c=number) for number in range(clusters))}) AS {name}")
 
-    stem = ["project_id", "term"]
-    totals = F.expr("count(*) AS df"), per_cluster("sum(IF(cluster_no = {c}, unit_weight, 0))", "sums")
-    sums = Lookup(weights.join(labels, KEY).groupBy(stem).agg(*totals), stem, popularity="df")
-    sizes = labels.groupBy("project_id").agg(per_cluster("nullif(double(count_if(cluster_no = {c})), 0)", "sizes"))
-    squares = sums.table.groupBy("project_id").agg(per_cluster("sum(sums[{c}] * sums[{c}])", "squares"))
-    dots = sums.join(weights, "left").groupBy(KEY).agg(per_cluster("nvl(sum(unit_weight * sums[{c}]), 0)", "dots"))
-    distances = per_cluster("1 - (2 * dots[{c}] - squares[{c}] / sizes[{c}]) / sizes[{c}]", "distances")
-    return lookup_join(dots, sizes.join(squares, "project_id"), ["project_id"]).select(*KEY, distances)
+    stem, active, stale = ["project_id", "term"], weights.withColumn("label", F.expr("int(lot div 2)")), []
+    for pass_no in range(MAX_PASSES):
+        totals = F.expr("count(*) AS df"), per_cluster("sum(IF(label = {c}, unit_weight, 0))", "sums")
+        sums = Lookup(active.groupBy(stem).agg(*totals), stem, popularity="df")
+        by_paper = sums.join(active).groupBy(*KEY, "label", "lot")
+        dots = materialize(by_paper.agg(per_cluster("sum(unit_weight * sums[{c}])", "dots")))
+        sizes = dots.groupBy("project_id").agg(per_cluster("count_if(label = {c})", "sizes"))
+        squares = sums.table.groupBy("project_id").agg(per_cluster("sum(sums[{c}] * sums[{c}])", "squares"))
+        projects = Lookup(sizes.join(squares, "project_id"), ["project_id"])
+        inputs = ["dots", "sizes", "squares", "label", "lot"]
+        outputs = "sq_distance double, restless boolean, following int"
+        step = materialize(with_computed(projects.join(dots), inputs, partial(decide, pass_no=pass_no), outputs))
+
+        calm = step.groupBy("project_id").agg(F.expr(f"avg(int(restless)) <= {MOVING_OVERALL} AS settled"))
+        states = Lookup(calm, ["project_id"], settled=F.count_if("settled"), projects=F.count("*"))
+        release(sums.table, dots, projects.table, *stale)
+        papers, stale = states.join(step), [step, states.table]
+        if states.measured["settled"] == states.measured["projects"] or pass_no == MAX_PASSES - 1:
+            yield papers.select(_RESULT)
+            return
+        if states.measured["settled"]:
+            yield materialize(papers.where("settled").select(_RESULT))
+        active = weights.join(papers.where("NOT settled").selectExpr(*KEY, "following AS label"), KEY)

@@ -1,71 +1,115 @@
-"""First guesses for a clustering, made inside one task from a bounded number of points."""
+"""Starting values for a fit, taken from all rows.
+
+Each block draws candidates from its rows in proportion to squared distance, so even a tiny far group gets one, and
+reduces the rows to the candidates' means and numbers of members. Summaries of blocks are reduced again in the same
+way until few are left. A grouping of these weighted points costs, up to a constant, what it costs on all rows.
+"""
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 
-from topicmill.functions.arrays import unit_rows
-from topicmill.models.points import DensePoints, Points
+from topicmill.functions.arrays import from_matrix, to_matrix, unit_rows
+from topicmill.models.corpus import Block, Corpus
+from topicmill.models.exact_sums import Arrays
+from topicmill.models.points import Dense, DensePoints
+from topicmill.models.training import Blocks
+from topicmill.sources.workspace import materialize
 
 SEED = 7
 
-
-def coordinates(points: Points, clusters: int) -> np.ndarray:
-    """Dense coordinates in which to look for ``clusters`` groups.
-
-    Sparse texts are all nearly equally far apart, so k-means++ would give its centres to single odd
-    texts. Their leading singular directions keep what texts have in common and drop the rest.
-    """
-    if isinstance(points, DensePoints):
-        return points.matrix - np.median(points.matrix, axis=0)
-    basis = np.random.default_rng(SEED).standard_normal((len(points), clusters + clusters // 4 + 1))
-    for _ in range(8):
-        basis = points.dot(points.weighted_sums(np.linalg.qr(basis)[0]))
-    return unit_rows(basis)
-
-
-def partition(matrix: np.ndarray, clusters: int, attempts: int = 8) -> np.ndarray:
-    """Labels from 0 without gaps: the best of several k-means++ runs. Fewer if distinct rows run out."""
-    rng = np.random.default_rng(SEED)
-    runs = (_settle(matrix, _spread_centres(matrix, clusters, rng)) for _ in range(attempts))
-    return np.unique(max(runs, key=lambda labels: _explained(matrix, labels)), return_inverse=True)[1]
-
-
-def bisect(matrix: np.ndarray, leaves: int) -> np.ndarray:
-    """Each row's path of ``0`` and ``1`` in a tree grown by always making the split that gains most."""
-    paths = np.full(len(matrix), "", dtype=object)
-    splits = {}
-    for _ in range(leaves - 1):
-        for leaf in sorted(set(paths) - set(splits)):
-            members = matrix[paths == leaf]
-            sides = partition(members, 2)
-            splits[leaf] = (_explained(members - members.mean(axis=0), sides) if sides.any() else -1, sides)
-        leaf = max(splits, key=lambda path: splits[path][0])
-        sides = splits.pop(leaf)[1]
-        if not sides.any():
-            break
-        paths[paths == leaf] = np.where(sides, leaf + "1", leaf + "0")
-    return paths
-
-
-def _spread_centres(matrix: np.ndarray, clusters: int, rng: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++: of a few rows drawn by squared distance, take the one that lowers the cost most."""
+# A summary has the candidates of this many rounds, and this many summaries are reduced or collected together.
+ROUNDS, DRAWS_PER_ROUND = 8, 64
+FAN_IN = 8
+
+STARTS = 8
+POWER_PASSES = 5
+
+_ROWS_AT_ONCE = 8192
+
+
+@dataclass(frozen=True)
+class Summary:
+    """Small groups that hold all rows between them: their means, sizes and sums of squared distances to the mean."""
+
+    means: np.ndarray
+    sizes: np.ndarray
+    scatter: np.ndarray
+
+    def reduced(self, rng: np.random.Generator) -> Summary:
+        points = self.means - np.median(self.means, axis=0)
+        nearest, labels = DensePoints(points - points[0]).squared_norms(), np.zeros(len(points), np.int64)
+        for _ in range(ROUNDS):
+            priority = self.sizes * nearest / rng.exponential(size=len(points))
+            drawn = np.argsort(-priority, kind="stable")[:DRAWS_PER_ROUND]
+            candidates = points[drawn]
+            for rows in np.array_split(np.arange(len(points)), len(points) // _ROWS_AT_ONCE + 1):
+                best = ((candidates**2).sum(axis=1) - 2 * points[rows] @ candidates.T).argmin(axis=1)
+                distances = DensePoints(points[rows] - candidates[best]).squared_norms()
+                closer = distances < nearest[rows]
+                labels[rows[closer]], nearest[rows[closer]] = drawn[best[closer]], distances[closer]
+        return self.merged(labels)
+
+    def merged(self, labels: np.ndarray) -> Summary:
+        """One group for each distinct label. Equal points keep their exact value as their mean."""
+        _, first, labels = np.unique(labels, return_index=True, return_inverse=True)
+        sizes, offsets = np.bincount(labels, self.sizes), self.means - self.means[first][labels]
+        shifts = DensePoints(offsets * self.sizes[:, None]).sums(labels, len(sizes)) / sizes[:, None]
+        scatter = self.scatter + self.sizes * DensePoints(offsets - shifts[labels]).squared_norms()
+        return Summary(self.means[first] + shifts, sizes, np.bincount(labels, scatter))
+
+    def partition(self, clusters: int) -> np.ndarray:
+        """Labels from 0 without gaps: the cheapest of several k-means++ runs. Fewer if distinct points run out."""
+        rng, points = np.random.default_rng(SEED), self.means - np.median(self.means, axis=0)
+        runs = (_settle(points, self.sizes, _spread_centres(points, self.sizes, clusters, rng)) for _ in range(STARTS))
+        return np.unique(min(runs, key=lambda labels: self.merged(labels).scatter.sum()), return_inverse=True)[1]
+
+
+def summarise(rows: Blocks, layout: Dense) -> Summary:
+    def reduce(groups: pa.Table) -> pa.Table:
+        merged = _from_table(groups, layout.width).reduced(np.random.default_rng(SEED))
+        numbers = {"block": pa.repeat(groups["block"][0], len(merged.sizes)), "turn": np.arange(len(merged.sizes))}
+        return pa.table(numbers | {"mean": from_matrix(merged.means), "size": merged.sizes, "scatter": merged.scatter})
+
+    schema = "block int, turn bigint, mean array<double>, size double, scatter double"
+    groups = rows.rows.selectExpr("block", "turn", f"{layout.column} AS mean", "1D AS size", "0D AS scatter")
+    groups, blocks = groups.groupBy("block").applyInArrow(reduce, schema), rows.blocks
+    while blocks > FAN_IN:
+        coarser = {"block": F.expr(f"int(block div {FAN_IN})"), "turn": F.expr(f"turn * {blocks} + block")}
+        groups = groups.withColumns(coarser).groupBy("block").applyInArrow(reduce, schema)
+        blocks = math.ceil(blocks / FAN_IN)
+    return _from_table(groups.toArrow(), layout.width)
+
+
+def _from_table(groups: pa.Table, width: int) -> Summary:
+    groups = groups.sort_by([("block", "ascending"), ("turn", "ascending")])
+    means = to_matrix(groups["mean"], width).astype(float)
+    return Summary(means, groups["size"].to_numpy(), groups["scatter"].to_numpy())
+
+
+def _spread_centres(matrix: np.ndarray, sizes: np.ndarray, clusters: int, rng: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++: of a few points drawn by squared distance, take the one that lowers the cost most."""
     points = DensePoints(matrix)
-    chosen = [rng.integers(len(matrix))]
-    nearest = points.squared_distances(matrix[chosen])[:, 0]
-    while len(chosen) < clusters and nearest.sum() > 0:
-        trials = rng.choice(len(matrix), 4, p=nearest / nearest.sum())
-        outcomes = np.minimum(points.squared_distances(matrix[trials]), nearest[:, None])
+    chosen = [rng.choice(len(matrix), p=sizes / sizes.sum())]
+    costs = sizes * points.squared_distances(matrix[chosen])[:, 0]
+    while len(chosen) < clusters and costs.sum() > 0:
+        trials = rng.choice(len(matrix), 4, p=costs / costs.sum())
+        outcomes = np.minimum(sizes[:, None] * points.squared_distances(matrix[trials]), costs[:, None])
         best = outcomes.sum(axis=0).argmin()
         chosen.append(trials[best])
-        nearest = outcomes[:, best]
+        costs = outcomes[:, best]
     return matrix[chosen]
 
 
-def _settle(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def _settle(matrix: np.ndarray, sizes: np.ndarray, centres: np.ndarray) -> np.ndarray:
     labels = DensePoints(matrix).squared_distances(centres).argmin(axis=1)
     for _ in range(30):
-        membership = labels == np.arange(len(centres))[:, None]
+        membership = (labels == np.arange(len(centres))[:, None]) * sizes
         centres = membership @ matrix / membership.sum(axis=1, keepdims=True)
         moved = ((centres**2).sum(axis=1) - 2 * matrix @ centres.T).argmin(axis=1)
         if (moved == labels).all() or len(np.unique(moved)) < len(centres):
@@ -74,7 +118,48 @@ def _settle(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return labels
 
 
-def _explained(matrix: np.ndarray, labels: np.ndarray) -> float:
-    """The part of the rows' sum of squares that their cluster means account for."""
-    membership = labels == np.unique(labels)[:, None]
-    return (((membership @ matrix) ** 2).sum(axis=1) / membership.sum(axis=1)).sum()
+@dataclass(frozen=True)
+class Sketch:
+    """Dense coordinates of all texts of a corpus, in its ``layout`` column, and their summary.
+
+    Sparse texts are all nearly equally far apart, so drawing by distance would pick single odd ones. Their
+    leading singular directions keep what texts have in common and drop the rest.
+    """
+
+    layout: Dense
+    summary: Summary
+
+    def groups(self, block: Block) -> np.ndarray:
+        """For each text of a block, the nearest group of the summary."""
+        points, means = self.layout.points(block.rows).matrix, self.summary.means
+        parts = np.array_split(points, len(points) * len(means) // (1 << 22) + 1)
+        return np.concatenate([((means**2).sum(axis=1) - 2 * part @ means.T).argmin(axis=1) for part in parts])
+
+
+def sketch_texts(texts: Corpus, clusters: int, values: str | None = None) -> tuple[Sketch, Corpus]:
+    """Power iteration on non-empty unit vectors. Returns them with their coordinates, and other ``values``."""
+    width, values = clusters + clusters // 4 + 1, values or texts.values
+    directions, whitening = None, np.eye(width)
+
+    def coordinates(block: Block) -> np.ndarray:
+        if block.model.size == 0:
+            return np.random.default_rng([SEED, block.number]).uniform(-1, 1, (len(block.points), width))
+        return block.points.dot((block.model @ whitening).T.copy())
+
+    def multiply(block: Block) -> Arrays:
+        located = coordinates(block)
+        return [block.points.weighted_sums(located).T, located.T @ located]
+
+    with texts:
+        for _ in range(POWER_PASSES):
+            following, (gram,) = texts.sum_by_term(directions, multiply, width, texts.count, [(width, width)])
+            if directions:
+                directions.release()
+            strengths, axes = np.linalg.eigh(gram)
+            directions, whitening = following, axes / np.sqrt(np.maximum(strengths, 1e-9 * strengths.max()))
+        scored = texts.scores(
+            directions, lambda block: {"at": unit_rows(coordinates(block))}, "at array<double>", [texts.terms, values]
+        )
+        located = Corpus(materialize(scored), texts.key, texts.terms, values)
+    directions.release()
+    return Sketch(Dense("at", width), summarise(located, Dense("at", width))), located

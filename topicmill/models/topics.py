@@ -1,24 +1,25 @@
 """Latent Dirichlet allocation by variational Bayes (Blei, Ng and Jordan 2003; Hoffman, Blei and Bach 2010).
 
-Tasks infer their documents' mixtures and return expected term counts per topic; their sum is the next
+Tasks infer their documents' mixtures and return expected counts by term and topic; their sum is the next
 model. Because a fit can continue from a saved model, the same code serves batch and streaming jobs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from topicmill.functions.arrays import list_values
-from topicmill.models import seeding
-from topicmill.models.points import Sparse, SparsePoints, with_scores
-from topicmill.models.training import Arrays, TrainingSet
-from topicmill.operators.frames import local_frame
+from topicmill.models.corpus import Block, Corpus, TermTable
+from topicmill.models.exact_sums import Arrays
+from topicmill.models.points import SparsePoints
+from topicmill.models.seeding import Sketch
+from topicmill.models.training import report_unsettled
 
-MAX_PASSES = 20
+MAX_PASSES = 100
 
 # A fit has settled when a pass raises the log-likelihood by less than this per token.
 TOLERANCE = 0.005
@@ -30,62 +31,68 @@ _TINY = np.float32(1e-30)
 
 @dataclass(frozen=True)
 class TopicModel:
-    """``weights`` holds one row of pseudo-counts per topic. ``memory`` is the part owed to earlier data."""
+    """How often each term is expected to have come from each topic. ``totals`` include the prior of every term."""
 
-    weights: np.ndarray
-    memory: np.ndarray | float = 0.0
-    log_likelihood: float = -np.inf
-    settled: bool = False
+    counts: TermTable
+    totals: np.ndarray
 
     @classmethod
-    def seed(cls, sample: SparsePoints, topics: int) -> TopicModel:
-        """Start each topic from a cluster of the sample, which saves most of the passes a random start needs."""
-        idf = np.log1p(len(sample) / np.maximum(np.bincount(sample.columns), 1))
-        weighted = sample.with_values(sample.values * idf[sample.columns])
-        unit = weighted.with_values(weighted.values / np.sqrt(weighted.squared_norms())[sample.rows])
-        counts = sample.sums(seeding.partition(seeding.coordinates(unit, topics), topics), topics)
-        return cls((counts + np.random.default_rng(seeding.SEED).uniform(0.9, 1.1, counts.shape)).astype(np.float32))
-
-    @classmethod
-    def from_frame(cls, topics: DataFrame) -> TopicModel:
-        table = topics.toArrow().sort_by("topic")
-        return cls(list_values(table["weights"]).reshape(table.num_rows, -1))
-
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        """One row per topic."""
-        return local_frame(spark, enumerate(self.weights.astype(np.float32)), "topic int, weights array<float>")
+    def of(cls, counts: DataFrame) -> TopicModel:
+        """From stored rows of a term and its counts."""
+        table = TermTable.of(counts)
+        prior = 1 / table.width
+        return cls(table, table.totals(lambda rows: (rows + prior).sum(axis=0)))
 
     @property
     def prior(self) -> float:
         """The Dirichlet concentration, both of a document's topics and of a topic's terms."""
-        return 1 / len(self.weights)
+        return 1 / len(self.totals)
 
-    def term_probabilities(self) -> np.ndarray:
-        return self.weights / self.weights.sum(axis=1, keepdims=True, dtype=np.float64)
+    def term_probabilities(self) -> DataFrame:
+        """Each ``term`` with its ``probabilities`` by topic."""
+        shares = F.zip_with("weights", F.lit(self.totals.tolist()), lambda count, total: (count + self.prior) / total)
+        return self.counts.frame.select("term", shares.alias("probabilities"))
 
-    def inference(self) -> Inference:
-        return Inference(np.maximum(_exp_expected_log(self.weights).T, _TINY).astype(np.float32, order="C"), self.prior)
+    def top_terms(self, count: int) -> DataFrame:
+        """The ``rank``, ``term`` and ``probability`` of the most probable terms of each ``topic``."""
+        probability = (F.col("weight") + self.prior) / F.get(F.lit(self.totals.tolist()), F.col("position"))
+        top = self.counts.heaviest(count).withColumn("probability", probability)
+        return top.selectExpr("position AS topic", "rank", "term", "probability")
 
-    def remembering(self, share: float) -> TopicModel:
-        """The start of a fit to new documents, in which ``share`` of the evidence so far still counts."""
-        return TopicModel(self.weights, memory=share * (self.weights - self.prior))
+    def inference(self, precision: type = np.float64, smoothing: float = 0) -> Callable[[Block], Inference]:
+        prior, scale = self.prior, _exp_digamma(self.totals + _TINY)
 
-    @property
-    def statistics(self) -> Callable[[SparsePoints], Arrays]:
-        return self.inference().expected_counts
+        def for_block(block: Block) -> Inference:
+            factors = _exp_digamma(block.model + prior + smoothing) / scale
+            return Inference(np.maximum(factors, _TINY).astype(precision), prior)
+
+        return for_block
+
+    def mixtures(self, documents: Corpus) -> DataFrame:
+        """Each document's array of topic ``shares`` and its ``strongest`` topic."""
+        inference = self.inference()
+
+        def scorer(block: Block) -> dict[str, np.ndarray]:
+            shares = inference(block).mixtures(block.points)
+            return {"shares": shares, "strongest": shares.argmax(axis=1).astype(np.int32)}
 
-    def updated(self, counts: np.ndarray, evidence: np.ndarray) -> TopicModel:
-        per_token = evidence[0] / evidence[1]
-        settled = abs(per_token - self.log_likelihood) < TOLERANCE
-        return TopicModel(self.prior + self.memory + counts, self.memory, per_token, settled)
+        return documents.scores(self.counts, scorer, "shares array<double>, strongest int")
 
-    def completion(self, documents: SparsePoints) -> Arrays:
-        """Log-likelihood and number of the tokens of every second term, given each document's other terms."""
-        hidden = (np.arange(len(documents.values)) - documents.offsets[documents.rows]) % 2 == 1
-        shares = self.inference().mixtures(documents.with_values(documents.values * ~hidden))
-        rows, columns, counts = documents.rows[hidden], documents.columns[hidden], documents.values[hidden]
-        probabilities = sum(share[rows] * topic[columns] for share, topic in zip(shares.T, self.term_probabilities()))
-        return [np.array([counts @ np.log(probabilities), counts.sum()])]
+    def perplexity(self, documents: Corpus) -> float:
+        """Of the tokens of every second term, given each document's other terms."""
+        inference, prior, totals = self.inference(), self.prior, self.totals
+
+        def complete(block: Block) -> dict[str, np.ndarray]:
+            points = block.points
+            hidden = points.values * ((np.arange(len(points.values)) - points.offsets[points.rows]) % 2)
+            shares = inference(block).mixtures(points.with_values(points.values - hidden))
+            topics = ((block.model + prior) / totals).T
+            likelihood = sum(share[points.rows] * topic[points.columns] for share, topic in zip(shares.T, topics))
+            log_likelihood = points.row_totals(hidden * np.log(likelihood))
+            return {"log_likelihood": log_likelihood, "tokens": points.row_totals(hidden)}
+
+        completed = documents.scores(self.counts, complete, "log_likelihood double, tokens double")
+        return completed.selectExpr("exp(-sum(log_likelihood) / sum(tokens))").first()[0]
 
 
 @dataclass(frozen=True)
@@ -100,11 +107,11 @@ class Inference:
         return self._infer(documents)[0]
 
     def expected_counts(self, documents: SparsePoints) -> Arrays:
-        """How often each topic produced each term, and the log-likelihood and number of all tokens."""
+        """How often each term came from each topic, and the log-likelihood and number of all tokens."""
         _, topic_factors, likelihoods = self._infer(documents)
         credit = documents.with_values(documents.values / likelihoods).weighted_sums(topic_factors)
         evidence = np.array([documents.values @ np.log(likelihoods), documents.values.sum()])
-        return [(credit * self.term_factors.T).astype(np.float32), evidence]
+        return [credit.T * self.term_factors, evidence]
 
     def _infer(self, documents: SparsePoints) -> Arrays:
         """Topic shares and factors per document, and each entry's likelihood under them.
@@ -117,11 +124,11 @@ class Inference:
         for members in _similar_lengths(lengths):
             real = np.arange(lengths[members].max()) < lengths[members, None]
             entries = np.where(real, documents.offsets[members, None] + np.arange(real.shape[1]), 0)
-            counts = (documents.values[entries] * real).astype(np.float32)
+            counts = (documents.values[entries] * real).astype(self.term_factors.dtype)
             terms = self.term_factors[documents.columns[entries]]
-            scale = terms @ np.ones(topics, np.float32)
+            scale = terms @ np.ones(topics, terms.dtype)
             terms /= scale[:, :, None]
-            mixture = np.ones((len(members), topics), np.float32)
+            mixture = np.ones((len(members), topics), terms.dtype)
             for _ in range(_MIXTURE_STEPS):
                 factor = _exp_expected_log(mixture)
                 likelihood = (terms @ factor[:, :, None])[:, :, 0] + _TINY
@@ -131,20 +138,61 @@ class Inference:
         return [shares / shares.sum(axis=1, keepdims=True), factors, likelihoods]
 
 
-def fit(training: TrainingSet, topic_counts: Sequence[int]) -> list[TopicModel]:
-    """One model for each number of topics, all fitted in the same passes over a non-empty set of counts."""
-    return training.fit(training.on_sample(TopicModel.seed, topic_counts), MAX_PASSES)
-
-
-def with_mixtures(documents: DataFrame, layout: Sparse, model: TopicModel) -> DataFrame:
-    """Add the array of topic ``shares`` and the ``strongest`` topic."""
-    inference = model.inference()
-
-    def scorer(points: SparsePoints) -> dict[str, np.ndarray]:
-        shares = inference.mixtures(points)
-        return {"shares": shares, "strongest": shares.argmax(axis=1).astype(np.int32)}
-
-    return with_scores(documents, layout, scorer, "shares array<double>, strongest int")
+def fit(documents: Corpus, sketch: Sketch, topics: int, terms: int | None = None) -> TopicModel:
+    """Learn from all counts, for a vocabulary of so many ``terms`` or else of just those in the documents.
+
+    Each topic starts as a cluster, which saves most of the passes that a random start needs.
+    """
+    clusters, tokens, terms = sketch.summary.partition(topics), _tokens(documents), terms or documents.vocabulary_size
+
+    def count_by_cluster(block: Block) -> Arrays:
+        counts = block.points.sums(clusters[sketch.groups(block)], topics)
+        return [counts.T, counts.sum(axis=1)]
+
+    counts, (totals,) = documents.sum_by_term(None, count_by_cluster, topics, tokens, [(topics,)])
+    # In the first pass every term counts once more in every topic, so that it can leave its cluster.
+    return _settle(documents, TopicModel(counts, totals + terms), tokens, terms / topics, smoothing=1)
+
+
+def update(documents: Corpus, earlier: TopicModel, decay: float) -> DataFrame:
+    """The counts after learning from new documents, when ``decay`` of the evidence so far still counts."""
+    memory = earlier.counts.frame.withColumn("weights", F.transform("weights", lambda count: count * decay))
+    new_terms = documents.routes.select("term").distinct().join(memory, "term", "left_anti").count()
+    priors = earlier.prior * earlier.counts.frame.count()
+    fixed = decay * (earlier.totals - priors) + priors + earlier.prior * new_terms
+    learned = _settle(documents, earlier, _tokens(documents), fixed, memory).counts.frame
+    return learned.unionByName(memory.join(learned, "term", "left_anti"))
+
+
+def _tokens(documents: Corpus) -> int:
+    return documents.rows.selectExpr(f"sum(aggregate({documents.values}, 0L, (a, b) -> a + b))").first()[0]
+
+
+def _settle(
+    documents: Corpus,
+    model: TopicModel,
+    tokens: int,
+    fixed_totals: np.ndarray | float,
+    memory: DataFrame | None = None,
+    smoothing: float = 0,
+) -> TopicModel:
+    topics, before = len(model.totals), -np.inf
+    shapes = [(topics,), (2,)]
+
+    def expect(block: Block) -> Arrays:
+        counts, evidence = inference(block).expected_counts(block.points)
+        return [counts, counts.sum(axis=0), evidence]
+
+    for _ in range(MAX_PASSES):
+        inference = model.inference(np.float32, smoothing)
+        counts, (totals, evidence) = documents.sum_by_term(model.counts, expect, topics, tokens, shapes, memory)
+        model.counts.release()
+        model, per_token, smoothing = TopicModel(counts, fixed_totals + totals), evidence[0] / evidence[1], 0
+        if abs(per_token - before) < TOLERANCE:
+            return model
+        before = per_token
+    report_unsettled("the topic model", MAX_PASSES)
+    return model
 
 
 def _similar_lengths(lengths: np.ndarray) -> list[np.ndarray]:

@@ -1,34 +1,31 @@
-"""Iterative fitting: every pass sends a small model to the data and sums what the tasks measure."""
+"""Iterative fitting: every pass sends a model to all rows and lets Spark sum what the tasks measure."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from typing import Any, Protocol, Self, TypeVar
+import warnings
+from collections.abc import Callable, Sequence
+from typing import Protocol, Self, TypeVar
 
 import numpy as np
-import pyarrow as pa
-from pyspark import TaskContext, cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.functions.numbers import draw
-from topicmill.models.points import Layout, Points, Tokens
+from topicmill.models import exact_sums
+from topicmill.models.exact_sums import Arrays
+from topicmill.models.points import Dense, DensePoints
 
-# Partitions hold at most the larger number of array elements. Up to SMALL_PARTITIONS hold the smaller.
-PARTITION_ELEMENTS = (25_000, 16_000_000)
-SMALL_PARTITIONS = 8
+# Blocks hold at most the larger number of array elements. Up to SMALL_BLOCKS of them hold the smaller.
+BLOCK_ELEMENTS = (100_000, 4_000_000)
+SMALL_BLOCKS = 8
 
-# Starting values are fitted to a sample of about this many rows; the passes then use every row.
-SEED_ROWS = 2000
 
-# Partial sums are added up on the executors, in pieces and so many at a time, until they fit the limit.
-COLLECT_BYTES = 32 << 20
-PIECE_ELEMENTS = 1 << 18
-FAN_IN = 64
+class UnsettledFit(UserWarning):
+    """A fit has reached its limit of passes while its model was still changing."""
 
-Arrays = list[np.ndarray]
-Result = TypeVar("Result")
+
+def report_unsettled(what: str, passes: int) -> None:
+    warnings.warn(f"{what} has not settled within {passes} passes", UnsettledFit, stacklevel=2)
 
 
 class Trainable(Protocol):
@@ -36,7 +33,7 @@ class Trainable(Protocol):
 
     settled: bool
 
-    def statistics(self, points: Points) -> Arrays: ...
+    def statistics(self, points: DensePoints) -> Arrays: ...
 
     def updated(self, *totals: np.ndarray) -> Self: ...
 
@@ -44,19 +41,21 @@ class Trainable(Protocol):
 Model = TypeVar("Model", bound=Trainable)
 
 
-class TrainingSet:
-    """Rows cached in an arrangement that depends on their keys alone. Use it as a context manager.
+class Blocks:
+    """Rows dealt into numbered blocks of bounded size, one per task, and cached while used as a context manager.
 
-    The same rows meet in the same order whatever the files, partitions or cores of the input, and
-    partial sums are added in a fixed order. A fit is therefore repeatable, also after a lost executor.
+    The arrangement depends on the keys and on the lengths of the array column ``elements`` alone. The same rows
+    meet in the same order whatever the files, partitions or cores of the input, and sums over the blocks are
+    exact. A fit is therefore repeatable, also after a lost executor.
     """
 
-    def __init__(self, rows: DataFrame, key: str, layout: Layout | Tokens):
-        self.key, self.layout = key, layout
-        self.count, elements = rows.selectExpr("count(*)", f"coalesce(sum(size({layout.columns[0]})), 0)").first()
-        least, most = PARTITION_ELEMENTS
-        self.partitions = 2 ** math.ceil(math.log2(max(1, min(elements / least, SMALL_PARTITIONS), elements / most)))
-        self.rows = rows.repartition(self.partitions, key).sortWithinPartitions(F.xxhash64(key), key)
+    def __init__(self, rows: DataFrame, key: str, elements: str, small_block: int | None = None):
+        self.key = key
+        self.count, size = rows.selectExpr("count(*)", f"coalesce(sum(size({elements})), 0)").first()
+        least, most = small_block or BLOCK_ELEMENTS[0], BLOCK_ELEMENTS[1]
+        self.blocks = 2 ** math.ceil(math.log2(max(1, min(size / least, SMALL_BLOCKS), size / most)))
+        dealt = rows.withColumns({"turn": F.xxhash64(key), "block": F.expr(f"pmod(hash({key}), {self.blocks})")})
+        self.rows = dealt.repartitionById(self.blocks, "block").sortWithinPartitions("block", "turn", key)
 
     def __enter__(self) -> Self:
         self.rows.persist()
@@ -65,86 +64,35 @@ class TrainingSet:
     def __exit__(self, *error: object) -> None:
         self.rows.unpersist()
 
+
+class TrainingSet(Blocks):
+    """Dense vectors, whose models are small enough to travel with every task."""
+
+    def __init__(self, rows: DataFrame, key: str, layout: Dense):
+        super().__init__(rows, key, layout.column)
+        self.layout = layout
+
     def fit(self, models: Sequence[Model], max_passes: int) -> list[Model]:
         """Improve the models until they settle. All of them share each pass over the data."""
         for _ in range(max_passes):
-            active = [model.statistics for model in models if not model.settled]
-            if not active:
+            sums = iter(self.totals([model.statistics for model in models if not model.settled]))
+            models = [model if model.settled else model.updated(*next(sums)) for model in models]
+            if all(model.settled for model in models):
                 break
-            totals = iter(self.totals(active))
-            models = [model if model.settled else model.updated(*next(totals)) for model in models]
+        else:
+            report_unsettled("a fit to dense vectors", max_passes)
         return list(models)
 
-    def totals(self, statistics: Sequence[Callable[[Points], Arrays]], where: Column | None = None) -> list[Arrays]:
-        """The sum of each function's arrays over all batches of points, in one pass."""
-        layout = self.layout
-        no_points = layout.points(pa.record_batch(dict.fromkeys(layout.columns, pa.array([], pa.list_(pa.int64())))))
-        forms = [[(array.shape, np.result_type(array, np.float32)) for array in each(no_points)] for each in statistics]
-
-        def zeros() -> Arrays:
-            return [np.zeros(*form) for group in forms for form in group]
-
-        def accumulate(batches: Iterator[pa.RecordBatch]) -> Arrays:
-            sums = zeros()
-            for points in map(layout.points, batches):
-                for total, part in zip(sums, (array for measure in statistics for array in measure(points))):
-                    total += part
-            return sums
-
-        sums = iter(self.sum_partitions(accumulate, zeros(), where))
-        return [[next(sums) for _ in group] for group in forms]
-
-    def sum_partitions(
-        self, task: Callable[[Iterator[pa.RecordBatch]], Arrays], start: Arrays, where: Column | None = None
-    ) -> Arrays:
-        """Add to ``start``, in place, the arrays that ``task`` returns for each partition."""
-        packed_task, piece = _pack(task), PIECE_ELEMENTS
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            part = TaskContext.get().partitionId()
-            yield pa.RecordBatch.from_pylist([
-                {"part": part, "array": number, "offset": offset, "data": _pack(array.ravel()[offset : offset + piece])}
-                for number, array in enumerate(_unpack(packed_task)(batches))
-                for offset in range(0, array.size, piece)
-            ])
-
-        def add(pieces: pa.Table) -> pa.Table:
-            total = sum(_unpack(data.as_py()) for data in pieces.sort_by("source")["data"])
-            return pieces.select(["part", "array", "offset"])[:1].append_column("data", [[_pack(total)]])
-
-        schema = "part bigint, array bigint, offset bigint, data binary"
-        rows = self.rows if where is None else self.rows.where(where)
-        pieces, parts = rows.selectExpr(*self.layout.columns).mapInArrow(run, schema), self.partitions
-        while parts > 1 and parts * sum(array.nbytes for array in start) > COLLECT_BYTES:
-            grouped = pieces.selectExpr(f"part DIV {FAN_IN} AS part", "array", "offset", "data", "part AS source")
-            pieces = grouped.groupBy("part", "array", "offset").applyInArrow(add, schema)
-            parts = math.ceil(parts / FAN_IN)
-        for _, number, offset, data in sorted(pieces.collect()):
-            start[number].reshape(-1)[offset : offset + piece] += _unpack(data)
-        return start
-
-    def on_sample(self, fit: Callable[[Points, int], Result], settings: Sequence[int]) -> list[Result]:
-        """Run ``fit(sample, setting)`` on the executors, one task per setting."""
-        layout, key = self.layout, self.key
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sample = pa.Table.from_batches(batches).sort_by(key)
-            place = sample["_place"][0].as_py()
-            yield pa.record_batch({"place": [place], "data": [_pack(fit(layout.points(sample), settings[place]))]})
-
-        copies = (
-            self.rows.where(draw(key) < SEED_ROWS / self.count)
-            .selectExpr(key, *layout.columns, f"explode(sequence(0, {len(settings) - 1})) AS _place")
-            .repartitionById(len(settings), "_place")
-        )
-        return [_unpack(data) for _, data in sorted(copies.mapInArrow(run, "place bigint, data binary").collect())]
-
-
-def _pack(value: Any) -> bytes:
-    """Pickled and compressed; sums over a vocabulary are mostly zeros."""
-    raw = cloudpickle.dumps(value)
-    return len(raw).to_bytes(8) + pa.compress(raw, "lz4", asbytes=True)
-
-
-def _unpack(data: bytes) -> Any:
-    return cloudpickle.loads(pa.decompress(memoryview(data)[8:], int.from_bytes(data[:8]), "lz4"))
+    def totals(self, statistics: Sequence[Callable[[DensePoints], Arrays]]) -> list[Arrays]:
+        return totals(self.rows, self.layout, statistics)
+
+
+def totals(rows: DataFrame, layout: Dense, statistics: Sequence[Callable[[DensePoints], Arrays]]) -> list[Arrays]:
+    """The sum of each function's arrays over all points, in one pass."""
+    shapes = [[array.shape for array in each(DensePoints(np.empty((0, layout.width))))] for each in statistics]
+    sums = exact_sums.total(
+        rows.select(layout.column),
+        lambda batch: [array for each in statistics for array in each(layout.points(batch))],
+        [shape for group in shapes for shape in group],
+    )
+    return [[sums.pop(0) for _ in group] for group in shapes]

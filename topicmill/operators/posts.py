@@ -43,11 +43,11 @@ def post_stems(files: DataFrame) -> DataFrame:
     return post_terms(files).withColumn("terms", stem_words(F.col("terms"), F.lit("en")))
 
 
-def split_by_age(files: DataFrame, days: int) -> tuple[DataFrame, DataFrame]:
-    """The older files, and those that arrived less than ``days`` before the newest one."""
-    newest = files.selectExpr("coalesce(unix_micros(max(modified_at)), 0)").first()[0]
-    is_new = F.expr(f"modified_at > timestamp_micros({newest - days * DAY_MICROS}L)")
-    return files.where(~is_new), files.where(is_new)
+def split_by_age(rows: DataFrame, days: int, time: str = "modified_at") -> tuple[DataFrame, DataFrame]:
+    """The older rows, and those that arrived less than ``days`` before the newest one."""
+    newest = rows.selectExpr(f"coalesce(unix_micros(max({time})), 0)").first()[0]
+    is_new = F.expr(f"{time} > timestamp_micros({newest - days * DAY_MICROS}L)")
+    return rows.where(~is_new), rows.where(is_new)
 
 
 def header_table(files: DataFrame) -> DataFrame:

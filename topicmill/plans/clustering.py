@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.vectors import is_usable
 from topicmill.jobs import papers, post_clusters, vectors
-from topicmill.models import kmeans
+from topicmill.models import text_clusters
+from topicmill.models.corpus import Corpus
 from topicmill.models.kmeans_sweep import sweep
-from topicmill.models.points import Dense, Sparse
+from topicmill.models.points import Dense
 from topicmill.operators import hashing
 from topicmill.operators.documents import document_terms, widespread_terms
+from topicmill.plans.arrivals import older_and_newer
 from topicmill.sources.tables import DOCUMENTS, FEATURE_VECTORS, PAPERS, POST_FILES, VECTOR_LENGTH
 from topicmill.sources.workspace import new_location
 
@@ -40,12 +42,21 @@ def gmm_dct_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.selectExpr("vector_id", "posexplode(probabilities) AS (component, probability)")
 
 
+def new_vector_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Memberships and density of all vectors under a mixture that was saved before the last seven days."""
+    older, newer = older_and_newer(spark, data_dir, FEATURE_VECTORS, "created_at")
+    model = new_location(spark, "mixture")
+    fitted = vectors.fit_mixture(spark, older, model).withColumn("is_new", F.lit(False))
+    scored = vectors.score_memberships(spark, newer, model, model).withColumn("is_new", F.lit(True))
+    by_component = fitted.unionByName(scored).selectExpr("*", "posexplode(probabilities) AS (component, probability)")
+    return by_component.select("vector_id", "component", "is_new", "probability", "log_density")
+
+
 def kmeans_cosine_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multilingual documents in four clusters by cosine, each described by its size and commonest terms."""
     hashed = hashing.hashed_tfidf(document_terms(DOCUMENTS.load(spark, data_dir, spread=True)), ["doc_id", "terms"])
-    layout = Sparse("buckets", "unit_weights", hashing.DEFAULT_WIDTH)
-    non_zero = hashed.where("array_max(unit_weights) > 0")
-    members = kmeans.cluster(non_zero, "doc_id", layout, 4, kmeans.Directions).assignments
+    non_zero = Corpus(hashed.where("array_max(unit_weights) > 0").drop("terms"), "doc_id", "buckets", "unit_weights")
+    members, _ = text_clusters.cluster(non_zero, 4, text_clusters.ByCosine)
     four_rows = widespread_terms(hashed.join(members, "doc_id"), "cluster_no", 5)
     described = members.join(F.broadcast(four_rows), "cluster_no")
     return described.select("doc_id", "cluster_no", "cosine", "cluster_size", "top_terms")
@@ -67,6 +78,15 @@ def bisecting_post_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.drop("cluster_no")
 
 
+def new_post_tree_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every post's leaf in a hierarchy that was saved before the last seven days."""
+    older, newer = older_and_newer(spark, data_dir, POST_FILES, "modified_at")
+    model = new_location(spark, "post-tree")
+    fitted = POST_FILES.read(spark, older).join(post_clusters.build_post_tree(spark, older, model), "file_path", "left")
+    routed = post_clusters.route_posts(spark, newer, model, model).withColumn("is_new", F.lit(True))
+    return fitted.selectExpr("file_path", "false AS is_new", "tree_path", "sq_distance").unionByName(routed)
+
+
 def post_clustering_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well k-means, bisecting k-means and a topic model each recover the newsgroups."""
     return post_clusters.compare_methods(spark, POST_FILES.location(data_dir), new_location(spark, "post-methods"))

@@ -6,84 +6,84 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.models.points import Sparse
+from topicmill.jobs.stem_vectors import count_stems, weigh_stems
+from topicmill.models import topics as lda
+from topicmill.models.corpus import Corpus
+from topicmill.models.seeding import sketch_texts
 from topicmill.models.topics import TopicModel
-from topicmill.models.training import TrainingSet
-from topicmill.operators import hashing, tfidf
-from topicmill.operators.blocks import best_columns
+from topicmill.operators import tfidf
 from topicmill.operators.frames import in_rank_order, local_frame
-from topicmill.operators.posts import post_stems
 from topicmill.sources.snapshots import SnapshotTable
 from topicmill.sources.tables import POST_FILES
-from topicmill.sources.workspace import cached
+from topicmill.sources.workspace import materialize, materialize_measured, release
 from topicmill.streaming.inbox import drain
 
-# Stems are hashed, because a stream's vocabulary is not known in advance and must not grow the model.
-BUCKETS = 1 << 16
-
-PASSES_PER_BATCH = 3
 TOP_STEMS = 10
 
-_DRIFT = "batch_no int, topic int, posts bigint, share double, drift double, buckets array<int>"
+_DRIFT = "batch_no int, topic int, posts bigint, share double, drift double, top_stems string"
 
 
 def follow_topics(spark: SparkSession, inbox: str, output: str, topics: int = 20, decay: float = 0.8) -> DataFrame:
-    """Update a topic model with each batch of posts, and report how its topics drift.
+    """Update a topic model with each batch of posts until it settles, and report how its topics drift.
 
-    Earlier evidence counts ``decay`` times as much after each batch. Maintains ``topics``, ``stems`` and
-    ``drift``. The last is returned; it has one row per batch and topic, with the topic's ``share`` of the
-    batch's tokens, its ``top_stems``, and the Hellinger distance (0 to 1) from its state before the batch.
+    Earlier evidence counts ``decay`` times as much after each batch. Maintains ``topics``, which has a row for
+    every stem seen so far, and ``drift``. The latter is returned; it has one row per batch and topic, with the
+    topic's ``share`` of the batch's tokens, its ``top_stems``, and the Hellinger distance (0 to 1) from its
+    state before the batch.
     """
-    saved, stems, report = (SnapshotTable(spark, f"{output}/{name}") for name in ("topics", "stems", "drift"))
-    layout = Sparse("buckets", "occurrences", BUCKETS)
-
-    def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return new.unionByName(stored).groupBy("term", "bucket").agg(F.expr("sum(occurrences) AS occurrences"))
+    saved, report = SnapshotTable(spark, f"{output}/topics"), SnapshotTable(spark, f"{output}/drift")
 
     def handle(batch: DataFrame, label: str) -> None:
         latest = saved.latest()
         if latest and latest.label == label:
             return
-        before = TopicModel.from_frame(saved.read(latest)) if latest else None
-        with cached(post_stems(batch).select("file_path", "terms")) as documents:
-            names = stems.merge(hashing.with_bucket(tfidf.term_totals(documents), BUCKETS), ["term"], add_up, label)
-            counts = hashing.hashed_counts(documents.where("size(terms) > 0"), BUCKETS).drop("terms")
-            with TrainingSet(counts, "file_path", layout) as training:
-                if training.count == 0:
-                    report.append(_named(local_frame(spark, [], _DRIFT), names), label)
-                    return
-                start = [before.remembering(decay)] if before else training.on_sample(TopicModel.seed, [topics])
-                (model,) = training.fit(start, PASSES_PER_BATCH)
-        rows = _drift(latest.version if latest else 0, training.count, before, model)
-        report.append(_named(local_frame(spark, rows, _DRIFT), names), label)
-        # The model comes last: until it is published, a repeat of this batch starts from the same state.
-        saved.publish(model.to_frame(spark), label)
+        bags, measured = materialize_measured(count_stems(batch), posts=F.expr("count_if(size(bag) > 0)"))
+        if measured["posts"]:
+            before = TopicModel.of(saved.read(latest)) if latest else None
+            posts = bags.where("size(bag) > 0")
+            counts = _update(posts, before, decay) if before else _first_fit(posts, measured["posts"], topics)
+            staged = saved.stage(counts.toDF("stem", "counts"), label)
+            described = _describe(before, TopicModel.of(saved.read(staged)), decay)
+            rows = [(staged.version - 1, topic, measured["posts"], *row) for topic, row in enumerate(described)]
+            report.append(local_frame(spark, rows, _DRIFT), label)
+            # The model comes last: until it is published, a repeat of this batch starts from the same state.
+            saved.commit(staged)
+        else:
+            report.append(local_frame(spark, [], _DRIFT), label)
+        release(bags)
 
     drain(POST_FILES.stream(spark, inbox), output, "topics", handle)
     return report.read()
 
 
-def _drift(batch_no: int, posts: int, before: TopicModel | None, after: TopicModel) -> list[tuple]:
-    probabilities = after.term_probabilities()
-    tokens = np.maximum(after.weights - after.memory - after.prior, 0).sum(axis=1)
-    distances = [None] * len(tokens)
-    if before:
-        distances = np.linalg.norm(np.sqrt(probabilities) - np.sqrt(before.term_probabilities()), axis=1) / np.sqrt(2)
-    described = zip(tokens / tokens.sum(), distances, best_columns(probabilities, TOP_STEMS).tolist())
-    return [(batch_no, topic, posts, *description) for topic, description in enumerate(described)]
-
-
-def _named(drift: DataFrame, stems: DataFrame) -> DataFrame:
-    """Replace each topic's top ``buckets`` by ``top_stems``: the most used stem of each, joined by spaces."""
-    columns = [name for name in drift.columns if name != "buckets"]
-    wanted = drift.selectExpr(*columns, "posexplode(buckets) AS (rank, bucket)")
-    names = (
-        stems.join(F.broadcast(wanted), "bucket", "left_semi")
-        .groupBy("bucket")
-        .agg(F.expr("min(struct(-occurrences, term)).term AS stem"))
-    )
-    return (
-        wanted.join(names, "bucket", "left")
-        .groupBy(columns)
-        .agg(F.array_join(in_rank_order("stem"), " ").alias("top_stems"))
+def _first_fit(bags: DataFrame, posts: int, topics: int) -> DataFrame:
+    stems = tfidf.term_statistics(bags.selectExpr("inline(bag)")).selectExpr(
+        "term AS stem", "xxhash64(term) AS stem_index", "occurrences", "df", f"log1p({posts} / df) AS idf"
     )
+    vectors = Corpus(materialize(weigh_stems(bags, materialize(stems))), "file_path", "stems", "unit_weights")
+    sketch, counts = sketch_texts(vectors, topics, "occurrences")
+    with counts:
+        return lda.fit(counts, sketch, topics).counts.frame
+
+
+def _update(bags: DataFrame, before: TopicModel, decay: float) -> DataFrame:
+    rows = bags.selectExpr("file_path", "bag.term AS stems", "bag.occurrences AS occurrences")
+    with Corpus(rows, "file_path", "stems", "occurrences") as counts:
+        return lda.update(counts, before, decay)
+
+
+def _describe(before: TopicModel | None, after: TopicModel, decay: float) -> list[tuple]:
+    """Each topic's share, drift and top stems."""
+    tokens, distances = after.counts.totals(_by_topic), [None] * len(after.totals)
+    if before:
+        tokens = np.maximum(tokens - decay * before.counts.totals(_by_topic), 0)
+        shared = before.term_probabilities().toDF("term", "earlier").join(after.term_probabilities(), "term")
+        sums = (f"nvl(sum(sqrt(earlier[{i}] * probabilities[{i}])), 0)" for i in range(len(tokens)))
+        overlaps = shared.selectExpr(*sums)
+        distances = np.sqrt(np.clip(1 - np.array(overlaps.first()), 0, 1).round(12))
+    top_stems = after.top_terms(TOP_STEMS).groupBy("topic").agg(F.array_join(in_rank_order("term"), " "))
+    return list(zip(tokens / tokens.sum(), distances, (stems for _, stems in sorted(top_stems.collect()))))
+
+
+def _by_topic(counts: np.ndarray) -> np.ndarray:
+    return counts.sum(axis=0)

@@ -12,7 +12,7 @@ from topicmill.functions.vectors import is_usable
 from topicmill.models.classes import Classes, class_moments
 from topicmill.models.kmeans import Centres
 from topicmill.models.points import Dense
-from topicmill.models.training import TrainingSet
+from topicmill.models.training import totals
 from topicmill.operators import dct
 from topicmill.operators.frames import local_frame
 from topicmill.sources.snapshots import SnapshotTable, StateLog
@@ -70,15 +70,14 @@ def follow_centres(
     def handle(batch: DataFrame, label: str) -> None:
         state = log.latest()
         means, weights = np.array(state["means"]), np.array(state["weights"])
-        with TrainingSet(batch, "vector_id", layout) as training:
-            for day in sorted(row.day for row in training.rows.select("day").distinct().collect()):
-                if state.get("batch") == label and day <= state["day"]:
-                    continue
-                centres = Centres(means, weights * decay)
-                ((sums, sizes),) = training.totals([centres.statistics], where=F.expr(f"day = '{day}'"))
-                weights = centres.sizes + sizes
-                means = centres.moved_to(means * centres.sizes[:, None] + sums, np.where(sizes > 0, weights, 0)).means
-                log.save(state | {"batch": label, "day": day, "means": means, "weights": weights})
+        for day in sorted(row.day for row in batch.select("day").distinct().collect()):
+            if state.get("batch") == label and day <= state["day"]:
+                continue
+            centres = Centres(means, weights * decay)
+            ((sums, sizes),) = totals(batch.where(F.col("day") == day), layout, [centres.statistics])
+            weights = centres.sizes + sizes
+            means = centres.moved_to(means * centres.sizes[:, None] + sums, np.where(sizes > 0, weights, 0)).means
+            log.save(state | {"batch": label, "day": day, "means": means, "weights": weights})
 
     arriving = FEATURE_VECTORS.stream(spark, inbox).where(is_usable("features", length))
     dated = arriving.select("vector_id", "features", utc_date("created_at").cast("string").alias("day"))
