@@ -10,11 +10,11 @@ import pytest
 from tests import awkward_rows
 from tests import brute_force as plain
 from tests.support import Crash, assert_same_rows, crash_before_publishing, published, rows_of, versions, write_table
-from topicmill.jobs import index, papers, post_clusters, posts, text, vectors
-from topicmill.models import kmeans
+from topicmill.jobs import index, keyword_search, papers, post_clusters, posts, text, vectors
+from topicmill.models.text_clusters import Descent
 from topicmill.plans import clustering
 from topicmill.plans import index as index_queries
-from topicmill.sources.snapshots import StateLog
+from topicmill.sources.snapshots import SnapshotTable, StateLog
 
 
 def reasons(spark, location):
@@ -158,7 +158,7 @@ def test_refining_centres_goes_on_from_the_last_saved_pass(spark, generated, out
     vectors.refine_class_centres(spark, source, output, max_passes=2)
     result = rows_of(vectors.refine_class_centres(spark, source, output))
     assert_same_rows(result, generated.run(clustering.kmeans_from_label_means))
-    passes = [json.loads(file.read_text())["passes"] for file in sorted(Path(output, "centres").glob("[0-9]*.json"))]
+    passes = [snapshot.details["passes"] for snapshot in SnapshotTable(spark, f"{output}/centres").history()][::-1]
     assert passes == list(range(len(passes))) and len(passes) > 3
 
 
@@ -176,11 +176,33 @@ def test_rare_distinct_vectors_get_clusters_among_many_copies(spark, output, tmp
 
 
 def test_a_tree_without_its_empty_leaves_has_no_one_sided_split():
-    tree = kmeans.Tree(np.eye(4), np.ones(4), ("00", "01", "10", "11"))
-    assert tree.keeping([3, 0, 2]).paths == ("00", "1", "01")
+    tree = Descent(np.ones(4), paths=("00", "01", "10", "11"))
+    assert tree.paths_of([3, 0, 2]) == ("00", "1", "01")
 
 
 def test_the_mixture_is_saved(spark, awkward, output):
     vectors.fit_mixture(spark, awkward.location("feature_vectors"), output, components=3, coefficients=2)
     saved = StateLog(spark, f"{output}/mixture").latest()
     assert [np.shape(saved[name]) for name in ("weights", "means", "covariances")] == [(3,), (3, 2), (3, 2, 2)]
+
+
+def test_a_callers_stop_list_replaces_the_built_in_one(spark, awkward, output, tmp_path):
+    own = write_table(tmp_path / "own.parquet", "stop_words", [("NIÑOS",), ("niños",), (None,), ("",)])
+    rows = write_table(tmp_path / "rows.parquet", "token_rows", [(1, 0, "es", ["Niños", "the", None, "", "Bread"])])
+    (stored,) = text.extend_stop_list(spark, awkward.location("post_files"), rows, output, own).collect()
+    assert (stored.filtered, stored.removed_builtin, stored.removed_added) == (["the", None, ""], 1, 1)
+
+
+def test_one_project_is_searched_like_all_and_a_half_built_index_is_not_seen(spark, awkward, output, tmp_path):
+    def build(bodies):
+        rows = [(str(n), name, "pdf", None, body, "en", 0, 1, None) for n, body in enumerate(bodies) for name in "pq"]
+        keyword_search.build_search_index(spark, write_table(tmp_path / f"{len(rows)}.parquet", "papers", rows), output)
+
+    build(["rope rope", "rope knot", "sail"])
+    searches = write_table(tmp_path / "searches.parquet", "search_queries", [(1, "Rope, rope!")])
+    expected = keyword_search.search_all_projects(spark, output, searches).where("project_id = 'p'").drop("search_id")
+    with crash_before_publishing("postings", version=2), pytest.raises(Crash):
+        build(["rope"])
+    found = rows_of(keyword_search.search_project(spark, output, "p", "rope"))
+    assert [row.doc_id for row in found] == ["0", "1"]
+    assert_same_rows(found, rows_of(expected))

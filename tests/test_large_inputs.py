@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, grouped, settings
-from topicmill.models import classes, training
-from topicmill.operators import similar_pairs, skew, vector_search
-from topicmill.plans import clustering, features, index, posts, runs, search, vectors
+from topicmill.models import classes
+from topicmill.operators import similar_pairs, skew, tfidf, vector_search
+from topicmill.plans import clustering, features, index, posts, runs, search, text, vectors
 
 NO_SHORTCUTS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -59,6 +59,15 @@ def test_a_ranking_is_cut_before_the_shuffle(skewed, capsys):
     assert "row_number(), 3, Partial" in capsys.readouterr().out
 
 
+def test_tfidf_tokenises_once_and_shuffles_no_row_per_term(spark, capsys):
+    documents = spark.range(50).selectExpr("id", "split(repeat('a b ', id % 3) || id, ' ') AS terms")
+    with settings(spark, NO_SHORTCUTS):
+        tfidf.tfidf(documents, ["id"]).explain()
+    plan = capsys.readouterr().out
+    assert "Window" not in plan and "split" not in plan
+    assert plan.index("Generate inline") < plan.index("Exchange hashpartitioning")
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -66,6 +75,8 @@ def test_a_ranking_is_cut_before_the_shuffle(skewed, capsys):
         index.index_request_outcomes,
         index.fetch_as_of_request,
         runs.cluster_representatives,
+        text.custom_stop_list_job,
+        index.index_search_job,
         features.post_stem_vectors,
         vectors.label_feature_profile,
         vectors.nearest_centroid,
@@ -84,7 +95,6 @@ def test_nothing_fits_a_broadcast_or_a_single_tile(spark, awkward, query, monkey
         classes: {"PAGE_CLASSES": 1, "TILE_ROWS": 20},
         vector_search: {"BROADCAST_VECTORS": 2, "TILE_ROWS": 2},
         similar_pairs: {"TILE_ROWS": 1},
-        training: {"PARTITION_ELEMENTS": (100, 1000), "COLLECT_BYTES": 0, "PIECE_ELEMENTS": 50, "FAN_IN": 3},
     }.items():
         for name, limit in limits.items():
             monkeypatch.setattr(module, name, limit)

@@ -43,3 +43,44 @@ def test_known_stems(stemmer, pairs):
 def test_any_text_has_a_stem_that_is_no_longer(word):
     assert len(english.stem(word)) <= len(word)
     assert len(spanish.stem(word)) <= len(word)
+
+
+# One word for each English suffix rule, from the examples of the algorithm's descriptions, traced through all steps.
+ENGLISH_RULES = """
+conditional:condit valency:valenc hesitancy:hesit conformably:conform differently:differ digitizer:digit
+vietnamization:vietnam relational:relat predication:predic operator:oper feudalism:feudal formality:formal
+radically:radic hopefulness:hope analogously:analog callousness:callous decisiveness:decis sensitivity:sensit
+sensibility:sensibl possibly:possibl apology:apolog carefully:care needlessly:needless quickly:quick
+triplicate:triplic formalize:formal electricity:electr electrical:electr hopeful:hope goodness:good
+demonstrative:demonstr additionally:addit operationally:oper
+revival:reviv allowance:allow inference:infer airliner:airlin gyroscopic:gyroscop adjustable:adjust
+defensible:defens irritant:irrit replacement:replac adjustment:adjust dependent:depend criticism:critic
+activate:activ angularity:angular homologous:homolog effective:effect bowdlerize:bowdler adoption:adopt
+"""
+
+# Spanish endings by what they leave of themselves after a root that is long enough for every region.
+SPANISH_RULES = {
+    "": """anza anzas ico ica icos icas ismo ismos able ables ible ibles ista istas oso osa osos osas amiento amientos
+        imiento imientos adora ador ación adoras adores aciones ante antes ancia ancias icador icación amente ivamente
+        ativamente osamente icamente adamente mente antemente ablemente iblemente idad idades abilidad icidad ividad
+        iva ivo ivas ivos ativo arían erás iríais aremos iré aba ada ida ía ara iera ad ed id ase iese aste iste an
+        aban ieron ando iendo ió ar er ir as ís áis asteis ados amos ábamos iésemos en es éis emos os a o á í ó e é
+        arme erse irlo ándola iéndoselos árselas érselo írsela arles arnos""",
+    "log": "logía logías",
+    "u": "ución uciones uya uye uyan uyen uyeron uyendo uyo uyó uyas uyes uyais uyamos uyendolo",
+    "ent": "encia encias",
+    "g": "guen gues guéis guemos gue gué",
+}
+
+
+def test_every_english_suffix_rule():
+    expected = dict(pair.split(":") for pair in ENGLISH_RULES.split())
+    assert {word: english.stem(word) for word in expected} == expected
+
+
+@pytest.mark.parametrize("left", SPANISH_RULES)
+def test_every_spanish_suffix_rule(left):
+    # The root is made up.
+    endings = SPANISH_RULES[left].split()
+    stems = {ending: spanish.stem("zumbarrap" + ending) for ending in endings}
+    assert stems == dict.fromkeys(endings, "zumbarrap" + left)

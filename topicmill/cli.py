@@ -8,7 +8,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicmill.jobs import folders, index, papers, post_clusters, posts, text, topics, vectors, word_vectors
+from topicmill.jobs import (
+    folders,
+    index,
+    keyword_search,
+    papers,
+    post_clusters,
+    posts,
+    text,
+    topics,
+    vectors,
+    word_vectors,
+)
 from topicmill.plans import catalog
 from topicmill.streaming import index as index_streams
 from topicmill.streaming import text as text_streams
@@ -43,6 +54,8 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str = "") -> Da
 COMMANDS = (
     query,
     text.filter_stop_words,
+    text.extend_stop_list,
+    text.filter_with_stop_list,
     text.stem_word_lists,
     text.build_stem_vocabulary,
     text.prepare_papers,
@@ -51,15 +64,21 @@ COMMANDS = (
     vectors.refine_class_centres,
     vectors.assign_vectors,
     vectors.fit_mixture,
+    vectors.score_memberships,
     index.index_documents,
     index.index_by_week,
     index.update_documents,
     index.replay_logs,
+    index.merge_documents,
     index.fetch_document,
     index.fetch_documents,
+    index.fetch_merged_documents,
     index.refresh_term_statistics,
     index.write_back_clusters,
     index.export_clusters,
+    keyword_search.build_search_index,
+    keyword_search.search_project,
+    keyword_search.search_all_projects,
     papers.cluster_papers,
     papers.assign_unclustered,
     posts.unpack_posts,
@@ -72,12 +91,16 @@ COMMANDS = (
     post_clusters.assign_posts,
     post_clusters.report_trends,
     post_clusters.build_post_tree,
+    post_clusters.route_posts,
     post_clusters.compare_methods,
     topics.learn_topics,
+    topics.list_stem_probabilities,
     topics.infer_mixtures,
+    topics.infer_new_mixtures,
     topics.select_topic_count,
     word_vectors.learn_word_vectors,
     word_vectors.embed_posts,
+    word_vectors.embed_new_posts,
     word_vectors.cluster_posts_by_meaning,
     text_streams.ingest_messages,
     text_streams.count_terms,

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
+def accept_repeated_names(spark: SparkSession) -> None:
+    """Let the session parse objects that name a member twice, keeping the last. Spark has only this switch for it."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+
+
 def json_object(text: str) -> Column:
     """The top-level fields of ``text`` as a map; null unless it is exactly one well-formed JSON object.
 
@@ -14,11 +19,11 @@ def json_object(text: str) -> Column:
     of the text, proves that the text did not close the wrapper by itself.
     """
     seal = f"CAST(xxhash64({text}) AS string)"
-    wrapper = f"""try_parse_json(concat('{{"value":', {text}, ',"', {seal}, '":0}}'))"""
+    wrapper = f"""try_parse_json(concat('{{"value', {seal}, '":', {text}, ',"', {seal}, '":0}}'))"""
     return F.expr(f"""transform(
         array(try_cast({wrapper} AS map<string, variant>)),
         members -> IF(size(members) = 2 AND map_contains_key(members, {seal}),
-                      try_cast(members['value'] AS map<string, variant>), NULL))[0]""")
+                      try_cast(members['value' || {seal}] AS map<string, variant>), NULL))[0]""")
 
 
 def _json_type(value: str) -> str:

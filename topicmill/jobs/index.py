@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.text import words
 from topicmill.functions.times import utc_monday
-from topicmill.operators import cluster_runs, index_updates, index_writes, tfidf
+from topicmill.operators import cluster_runs, index_updates, index_writes, json_documents, tfidf
 from topicmill.operators.frames import with_null_columns
 from topicmill.operators.papers import KEY
 from topicmill.operators.skew import salted_join
@@ -63,6 +63,37 @@ def replay_logs(spark: SparkSession, papers: str, requests: str, updates: str, o
     return _apply_once(spark, papers, output, [request_log, update_log], replayed)
 
 
+def merge_documents(spark: SparkSession, papers: str, requests: str, updates: str, output: str) -> DataFrame:
+    """Replay both write logs on whole JSON documents, so that an update may change any field at any depth.
+
+    Publishes ``index``, where every document has its merged ``doc_json`` and columns that agree with it,
+    ``rejected_requests`` and ``rejected_updates``.
+    """
+    request_log, update_log = INDEX_REQUESTS.read(spark, requests), UPDATE_REQUESTS.read(spark, updates)
+
+    def merged(index: DataFrame) -> DataFrame:
+        writes = materialize(_writes(request_log, output))
+        changes = _updates(update_log, index_updates.lifetimes(index, writes), output)
+        return json_documents.apply_patches(index_writes.apply_writes(index, writes), changes)
+
+    return _apply_once(spark, papers, output, [request_log, update_log], merged, "merged ")
+
+
+def fetch_merged_documents(
+    spark: SparkSession, papers: str, requests: str, updates: str, lookups: str, output: str
+) -> DataFrame:
+    """Run merge-documents, then answer each lookup from the published index with one row per leaf of its JSON.
+
+    A miss has one row, with an empty ``path`` and nulls.
+    """
+    index = merge_documents(spark, papers, requests, updates, output)
+    asked = DOC_LOOKUPS.read(spark, lookups).select("lookup_id", *KEY)
+    wanted = index.join(asked.select(KEY).distinct(), KEY, "left_semi")
+    documents = materialize(wanted.select(*KEY, "doc_version", json_documents.leaves("doc_json").alias("leaves")))
+    answers = salted_join(asked, documents, KEY, "left").selectExpr("lookup_id", "inline_outer(leaves)", "doc_version")
+    return answers.fillna("", "path")
+
+
 def write_back_clusters(spark: SparkSession, papers: str, clusters: str, output: str) -> DataFrame:
     """Write each project's newest run into its documents. Publishes ``index`` and ``unknown_documents``."""
     batch = CLUSTERS.read(spark, clusters)
@@ -160,11 +191,16 @@ def export_clusters(spark: SparkSession, clusters: str, output: str) -> DataFram
 
 
 def _apply_once(
-    spark: SparkSession, papers: str, output: str, batch: list[DataFrame], apply: Callable[[DataFrame], DataFrame]
+    spark: SparkSession,
+    papers: str,
+    output: str,
+    batch: list[DataFrame],
+    apply: Callable[[DataFrame], DataFrame],
+    kind: str = "",
 ) -> DataFrame:
     """Publish ``apply(papers)``, unless the index already reflects this batch."""
     index, stored = SnapshotTable(spark, f"{output}/index"), PAPERS.read(spark, papers, "keep")
-    label, base = fingerprint(*batch), fingerprint(stored)
+    label, base = kind + fingerprint(*batch), fingerprint(stored)
     if latest := index.latest():
         current = index.read(latest)
         in_place = sorted(current.inputFiles()) == sorted(stored.inputFiles())

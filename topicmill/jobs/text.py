@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.stemming import STEMMERS, stem_words
-from topicmill.functions.text import lower, or_empty, remove_stop_words
+from topicmill.functions.text import lower, or_empty, remove_stop_words, stop_words
+from topicmill.operators import tfidf
+from topicmill.operators.frames import local_frame, with_null_columns
 from topicmill.operators.papers import prepare, stem_vocabulary
+from topicmill.operators.posts import post_terms
+from topicmill.operators.stop_lists import remove_listed
 from topicmill.sources.snapshots import SnapshotTable
-from topicmill.sources.tables import PAPERS, TOKEN_ROWS, WORD_LISTS
+from topicmill.sources.tables import PAPERS, POST_FILES, STOP_WORDS, TOKEN_ROWS, WORD_LISTS
+from topicmill.sources.workspace import materialize_measured
 
 
 def filter_stop_words(spark: SparkSession, token_rows: str, output: str, lang: str = "en") -> DataFrame:
@@ -22,6 +27,40 @@ def filter_stop_words(spark: SparkSession, token_rows: str, output: str, lang: s
     return SnapshotTable(spark, f"{output}/sentences").publish(sentences)
 
 
+def extend_stop_list(
+    spark: SparkSession, posts: str, token_rows: str, output: str, stop_list: str = "", one_in: int = 1000
+) -> DataFrame:
+    """Add the posts' dominant terms to a stop list, and filter token lists with the result.
+
+    A term is dominant if it makes up at least one in ``one_in`` of all terms. ``stop_list`` may name a table with a
+    ``word`` column, which replaces the built-in English list. Publishes ``stop_list``, where ``added`` marks the
+    new words, and then ``sentences`` as filter-with-stop-list does.
+    """
+    if stop_list:
+        given = STOP_WORDS.read(spark, stop_list).select(lower("word").alias("word"))
+    else:
+        given = local_frame(spark, zip(stop_words("en")), "word string")
+    totals = tfidf.term_totals(post_terms(POST_FILES.read(spark, posts, spread=True)))
+    totals, measured = materialize_measured(totals, all_terms=F.expr("nvl(sum(occurrences), 0)"))
+    dominant = totals.where(F.col("occurrences") * one_in >= measured["all_terms"]).selectExpr("term", "true")
+    listed = given.selectExpr("word", "false AS added").union(dominant)
+    listed = listed.groupBy("word").agg(F.expr("min(added) AS added"))
+    SnapshotTable(spark, f"{output}/stop_list").publish(listed)
+    return filter_with_stop_list(spark, token_rows, f"{output}/stop_list", output)
+
+
+def filter_with_stop_list(spark: SparkSession, token_rows: str, stop_list: str, output: str) -> DataFrame:
+    """Drop the tokens whose lower-cased form is a ``word`` of a table. Null and empty tokens always stay.
+
+    Publishes ``sentences``: the input columns, ``filtered``, and how many tokens went for words that the table
+    marks as ``added`` (``removed_added``) and for its other words (``removed_builtin``).
+    """
+    table = with_null_columns(STOP_WORDS.read(spark, stop_list, "keep"), {"added": "boolean"})
+    listed = table.where("word != ''").groupBy(lower("word").alias("word")).agg(F.expr("min(added IS TRUE) AS added"))
+    filtered = remove_listed(TOKEN_ROWS.read(spark, token_rows), "sentence_id", "raw_tokens", listed)
+    return SnapshotTable(spark, f"{output}/sentences").publish(filtered)
+
+
 def stem_word_lists(spark: SparkSession, word_lists: str, output: str) -> DataFrame:
     """Store each word list beside its Spanish or English stems, in the same order.
 

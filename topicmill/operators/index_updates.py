@@ -25,9 +25,10 @@ def parse_updates(updates: DataFrame, documents: DataFrame) -> DataFrame:
     """The distinct updates, checked against the :func:`lifetimes` of the documents.
 
     For every document column there is its new value and a flag ``sets_<column>``; a JSON null sets it
-    to null, and a later replacement of the document clears the flag. ``reason`` tells why an update
-    does not apply: ``bad_json``, ``no_doc_object``, ``unknown_document`` or ``not_yet_created``.
+    to null, and a later replacement of the document clears the flag and ``survives``. ``reason`` tells why an
+    update does not apply: ``bad_json``, ``no_doc_object``, ``unknown_document`` or ``not_yet_created``.
     """
+    json_fields.accept_repeated_names(updates.sparkSession)
     targeted = salted_join(updates.distinct(), documents, KEY, "left")
     parsed = computed_once(targeted, "patch", json_fields.json_object("patch_json"))
     parsed = computed_once(parsed, "doc", json_fields.object_field("patch", "doc")).withColumns(document_fields("doc"))
@@ -39,7 +40,8 @@ def parse_updates(updates: DataFrame, documents: DataFrame) -> DataFrame:
     reason = F.expr("""CASE WHEN patch IS NULL THEN 'bad_json' WHEN doc IS NULL THEN 'no_doc_object'
                             WHEN stored THEN NULL WHEN created_at IS NULL THEN 'unknown_document'
                             WHEN sent_at < created_at THEN 'not_yet_created' END""")
-    return parsed.withColumns({**flags, "reason": reason}).select(*updates.columns, *JSON_NAMES, *flags, "reason")
+    verdicts = {**flags, "survives": survives, "reason": reason}
+    return parsed.withColumns(verdicts).select(*updates.columns, *JSON_NAMES, *verdicts)
 
 
 def rejected(parsed: DataFrame) -> DataFrame:

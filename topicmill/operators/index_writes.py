@@ -30,6 +30,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     ``reason`` tells why a request is invalid: ``no_project``, ``bad_json`` or ``bad_id``; else it is null.
     An id is a non-empty string or an integer.
     """
+    json_fields.accept_repeated_names(requests.sparkSession)
     doc_id = F.coalesce(json_fields.string_field("fields", "id"), json_fields.integer_text("doc_json", "fields", "id"))
     reason = """CASE WHEN project_id IS NULL THEN 'no_project' WHEN fields IS NULL THEN 'bad_json'
                      WHEN doc_id IS NULL OR doc_id = '' THEN 'bad_id' END"""

@@ -119,7 +119,7 @@ def dct(vector: str, count: str) -> str:
     return f"list_transform(range({count}), lambda f: sqrt(if(f = 0, 1, 2) / len({vector})) * list_sum({wave}))"
 
 
-def nearest_class(points: str) -> str:
+def nearest_class(points: str, compared: str = "sq_distance") -> str:
     """``distances`` from all ``points`` to each label's mean, and the ``nearest`` of them."""
     return f"""cells AS (
     SELECT vector_id, label, unnest(features) AS x, generate_subscripts(features, 1) - 1 AS pos FROM {points}),
@@ -131,7 +131,7 @@ distances AS (
     FROM cells JOIN classes USING (pos) GROUP BY ALL),
 nearest AS (
     SELECT *
-    FROM distances QUALIFY row_number() OVER (PARTITION BY vector_id ORDER BY round(sq_distance, 9), class) = 1)"""
+    FROM distances QUALIFY row_number() OVER (PARTITION BY vector_id ORDER BY {compared}, class) = 1)"""
 
 
 VECTORS = f"valid AS ({valid_vectors('feature_vectors')}), usable AS (SELECT * FROM valid WHERE len(features) = 32)"

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.jobs import index as jobs
+from topicmill.jobs import keyword_search
 from topicmill.jobs.index import DOCUMENT_COLUMNS
 from topicmill.operators import index_history, index_writes
 from topicmill.operators.papers import KEY
-from topicmill.sources.tables import DOC_LOOKUPS, INDEX_REQUESTS, PAPERS, UPDATE_REQUESTS
+from topicmill.sources.tables import DOC_LOOKUPS, INDEX_REQUESTS, PAPERS, SEARCH_QUERIES, UPDATE_REQUESTS
 from topicmill.sources.workspace import new_location
 
 
@@ -64,3 +65,17 @@ def fetch_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_as_of_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which version of its document each lookup saw, if every write is visible at once."""
     return index_history.fetch_as_of(*(table.load(spark, data_dir) for table in (DOC_LOOKUPS, PAPERS, INDEX_REQUESTS)))
+
+
+def fetch_merged_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every leaf of the JSON document that each lookup finds, after updates of any field have been merged in."""
+    inputs = (table.location(data_dir) for table in (PAPERS, INDEX_REQUESTS, UPDATE_REQUESTS, DOC_LOOKUPS))
+    return jobs.fetch_merged_documents(spark, *inputs, new_location(spark, "index"))
+
+
+def index_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best documents of every project for each keyword search, by BM25 over the written index."""
+    output = new_location(spark, "index")
+    jobs.index_documents(spark, PAPERS.location(data_dir), INDEX_REQUESTS.location(data_dir), output)
+    keyword_search.build_search_index(spark, f"{output}/index", output)
+    return keyword_search.search_all_projects(spark, output, SEARCH_QUERIES.location(data_dir))

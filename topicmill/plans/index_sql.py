@@ -87,3 +87,22 @@ FROM doc_lookups l
 LEFT JOIN papers p ON p.project_id = l.project_id AND p.doc_id = l.doc_id
 LEFT JOIN writes w ON w.project_id = l.project_id AND w.doc_id = l.doc_id AND sent_at <= asked_at
 QUALIFY row_number() OVER (PARTITION BY lookup_id ORDER BY write_no DESC) = 1"""
+
+KEYWORD_MATCHES = f"""
+WITH {REQUESTS},
+uses AS (SELECT project_id, doc_id, unnest({words("concat_ws(' ', title, body)")}) AS term FROM indexed),
+counts AS (SELECT *, count(*) AS tf FROM uses GROUP BY ALL),
+projects AS (SELECT project_id, count(DISTINCT doc_id) AS m, count(*) / m AS mean_length FROM uses GROUP BY project_id),
+postings AS (
+    SELECT *, sum(tf) OVER (PARTITION BY project_id, doc_id) AS length,
+           count(*) OVER (PARTITION BY project_id, term) AS df
+    FROM counts JOIN projects USING (project_id)),
+asked AS (SELECT DISTINCT search_id, unnest({words("query_text")}) AS term FROM search_queries),
+scores AS (
+    SELECT search_id, project_id, doc_id,
+           sum(ln(1 + (m - df + 0.5) / (df + 0.5)) * tf / (tf + 1.2 * (0.25 + 0.75 * length / mean_length))) AS score
+    FROM postings JOIN asked USING (term) GROUP BY ALL)
+SELECT search_id, project_id,
+       (row_number() OVER (PARTITION BY search_id, project_id ORDER BY round(score, 9) DESC, doc_id))::integer AS rank,
+       doc_id, score
+FROM scores QUALIFY rank <= 10"""

@@ -10,7 +10,7 @@ from topicmill.jobs import text as jobs
 from topicmill.operators import papers
 from topicmill.operators.frames import local_frame
 from topicmill.operators.papers import KEY
-from topicmill.sources.tables import DOCUMENTS, PAPERS, TOKEN_ROWS, WORD_LISTS
+from topicmill.sources.tables import DOCUMENTS, PAPERS, POST_FILES, TOKEN_ROWS, WORD_LISTS
 from topicmill.sources.workspace import new_location
 
 
@@ -48,6 +48,14 @@ def stopword_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.selectExpr("sentence_id", "coalesce(pos, -1) AS pos", "label", "token")
 
 
+def custom_stop_list_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each sentence under the English stop list extended by the posts' dominant terms."""
+    inputs = POST_FILES.location(data_dir), TOKEN_ROWS.location(data_dir)
+    kept = "bigint(size(filtered)) AS kept_count", "array_join(filtered, ' ') AS kept_tokens"
+    stored = jobs.extend_stop_list(spark, *inputs, new_location(spark, "stop-words"))
+    return stored.selectExpr("sentence_id", "label", "removed_builtin", "removed_added", *kept)
+
+
 def stopword_share_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each language's text its own stop list removes. Languages without a list are ``other``."""
     listed = [(lang, word, True) for lang in text.STOP_LISTS for word in text.stop_words(lang)]

@@ -1,7 +1,7 @@
 """DuckDB SQL for the queries on tokens and stop words."""
 
 from topicmill.functions.text import STOP_LISTS
-from topicmill.plans.common_sql import stop_list, words
+from topicmill.plans.common_sql import POST_COUNTS, stop_list, words
 
 WHITESPACE_TOKENS = r"""
 WITH cut AS (
@@ -27,6 +27,19 @@ WITH filtered AS (
 SELECT sentence_id, (generate_subscripts(kept, 1) - 1)::integer AS pos, label, unnest(kept) AS token FROM filtered
 UNION ALL SELECT sentence_id, -1, label, NULL FROM filtered WHERE coalesce(len(kept), 0) = 0"""
 
+SENTENCES_WITHOUT_DOMINANT_TERMS = f"""
+WITH {POST_COUNTS},
+dominant AS (SELECT term FROM uses GROUP BY term HAVING 1000 * count(*) >= (SELECT count(*) FROM uses)),
+lists AS (SELECT {stop_list("en")} AS builtin, coalesce(list(term), []) AS added FROM dominant),
+sentences AS (
+    SELECT *, coalesce(raw_tokens, []) AS tokens,
+           list_filter(tokens, lambda t: t IS NULL OR NOT list_contains(builtin || added, lower(t))) AS kept
+    FROM token_rows, lists)
+SELECT sentence_id, label, len(list_filter(tokens, lambda t: list_contains(builtin, lower(t)))) AS removed_builtin,
+       len(list_filter(tokens, lambda t: list_contains(added, lower(t)))) AS removed_added,
+       len(kept) AS kept_count, coalesce(array_to_string(kept, ' '), '') AS kept_tokens
+FROM sentences"""
+
 STOP_WORD_SHARES = f"""
 WITH lists(code, listed) AS (VALUES {", ".join(f"('{lang}', {stop_list(lang)})" for lang in STOP_LISTS)})
 SELECT coalesce(code, 'other') AS lang_group, count(*) AS sentences,

@@ -69,7 +69,7 @@ SELECT label, pos::integer AS pos, count(*) AS vectors, avg(x) AS mean_value, st
 FROM cells WHERE label IS NOT NULL GROUP BY label, pos"""
 
 NEAREST_CENTRES = f"""
-WITH {_CLASSES}
+WITH {VECTORS}, {nearest_class("usable", "round(sq_distance, 9)")}
 SELECT vector_id, class AS nearest_label, if(sq_distance < 1e-9, 0, sq_distance) AS sq_distance, class = label AS agrees
 FROM nearest"""
 
@@ -100,3 +100,17 @@ WITH {_CLASSES}
 SELECT vector_id, class AS nearest_label, sqrt(sq_distance) AS distance,
        avg(distance) OVER (PARTITION BY class) + 3 * stddev_pop(distance) OVER (PARTITION BY class) AS threshold
 FROM nearest QUALIFY distance - threshold > 1e-9"""
+
+SCATTER_COUNTS = f"""
+WITH {VECTORS},
+cells AS (SELECT vector_id, unnest(features) AS x, (generate_subscripts(features, 1) - 1)::integer AS pos FROM usable),
+ranges AS (SELECT pos, min(x) AS low, nullif(max(x) - min(x), 0) AS span FROM cells GROUP BY pos),
+binned AS (
+    SELECT *, least(floor(round(coalesce(10 * (x - low) / span, 0), 9)), 9)::integer AS bin
+    FROM cells JOIN ranges USING (pos)),
+pairs AS (
+    SELECT a.pos AS pos_x, b.pos AS pos_y, a.bin AS bin_x, b.bin AS bin_y, a.x / a.span AS x, b.x / b.span AS y
+    FROM binned a JOIN binned b ON a.vector_id = b.vector_id AND a.pos <= b.pos),
+correlations AS (SELECT pos_x, pos_y, corr(x, y) AS r FROM pairs GROUP BY ALL)
+SELECT pos_x, pos_y, bin_x, bin_y, count(*) AS vectors, if(abs(r) < 1e-9, 0, r) AS correlation
+FROM pairs JOIN correlations USING (pos_x, pos_y) GROUP BY ALL"""
