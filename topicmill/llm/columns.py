@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_BOX = "boxed_"
+
 
 def whole_text(name: str = "text") -> Column:
     """The text with null as the empty string and U+FFFD for any bytes that are not UTF-8."""
@@ -29,13 +31,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def boxed(rows: DataFrame, **working: Column) -> DataFrame:
-    """The caller's columns in one struct ``row`` beside the ``working`` columns, so that no names can clash."""
-    return rows.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in working.items()))
+    """The ``working`` columns beside the caller's, which are renamed so that no names can clash."""
+    theirs = (F.col(f"`{name.replace('`', '``')}`").alias(boxed_name(name)) for name in rows.columns)
+    return rows.select(*theirs, *(value.alias(name) for name, value in working.items()))
+
+
+def boxed_name(name: str) -> str:
+    return _BOX + name.encode().hex()
 
 
 def unboxed(rows: DataFrame, **results: Column) -> DataFrame:
     """Undo :func:`boxed` and add ``results``, each of which replaces a caller's column of the same name."""
-    row = F.col("row")
-    for name, value in results.items():
-        row = row.withField(name, value)
-    return rows.select(row.alias("row")).select("row.*")
+    names = (bytes.fromhex(name.removeprefix(_BOX)).decode() for name in rows.columns if name.startswith(_BOX))
+    theirs = {name.lower() if name.lower() in results else name: F.col(boxed_name(name)) for name in names}
+    return rows.select(*(value.alias(name) for name, value in (theirs | results).items()))

@@ -80,9 +80,9 @@ def assign_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     class_ids = texts.selectExpr("node AS root", "first_id AS class_id")
     linked = materialize(roots.join(class_ids, "root").selectExpr("node", "class_id", "true AS follows"))
     grouped = materialize(texts.join(linked, "node", "left").where("follows OR copies > 1").drop("buckets"))
-    rows = boxed(docs, digest=_digest()).join(grouped, "digest", "left")
-    kept = F.expr("node IS NULL OR (follows IS NULL AND row.doc_id <=> first_id)")
-    return unboxed(rows, class_id=F.coalesce("class_id", "first_id", "row.doc_id"), kept=kept)
+    rows = boxed(docs, digest=_digest(), doc_id=F.col("doc_id")).join(grouped, "digest", "left")
+    kept = F.expr("node IS NULL OR (follows IS NULL AND doc_id <=> first_id)")
+    return unboxed(rows, class_id=F.coalesce("class_id", "first_id", "doc_id"), kept=kept)
 
 
 def deduplicate(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

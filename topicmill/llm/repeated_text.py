@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from topicmill.functions.arrays import list_offsets, list_rows
-from topicmill.llm.columns import boxed, document_key, text_bytes, unboxed
+from topicmill.llm.columns import boxed, boxed_name, document_key, text_bytes, unboxed
 from topicmill.llm.suffix_order import Parser, slices
 from topicmill.llm.words import offsets_of, runs_of_size, text_chunks
 from topicmill.operators.blocks import map_blocks
+from topicmill.operators.frames import computed_once
 from topicmill.sources.workspace import materialize, release, short_lived_shuffles
 
 MIN_LENGTH = 200
@@ -57,7 +58,7 @@ def find_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     empty. Every row is a document whatever its id, so repeated rows repeat one another. Other columns are
     kept, and replaced if they have a result's name.
     """
-    kept = F.arrow_udf(_kept_bytes, "binary")(text_bytes("row.text"), "spans")
+    kept = F.arrow_udf(_kept_bytes, "binary")(text_bytes(boxed_name("text")), "spans")
     return unboxed(_with_spans(docs, min_length), removed_spans=F.col("spans"), kept_bytes=kept)
 
 
@@ -67,10 +68,10 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     A document that is cut down to white space is dropped. One without repeats stays as it is, null or not.
     """
     untouched = F.size("spans") == 0
-    remainder = F.arrow_udf(_kept_text, "string")(F.when(~untouched, text_bytes("row.text")), "spans")
-    rows = _with_spans(docs, min_length).select("row", untouched.alias("untouched"), F.explode(F.array(remainder)))
-    text = F.when(F.col("untouched"), F.col("row.text")).otherwise(F.col("col"))
-    return unboxed(rows.where(F.col("untouched") | F.col("col").rlike(r"\S")), text=text)
+    remainder = F.arrow_udf(_kept_text, "string")(F.when(~untouched, text_bytes(boxed_name("text"))), "spans")
+    rows = computed_once(_with_spans(docs, min_length), "remainder", remainder)
+    text = F.when(untouched, F.col(boxed_name("text"))).otherwise(F.col("remainder"))
+    return unboxed(rows.where(untouched | F.col("remainder").rlike(r"\S")), text=text)
 
 
 def _with_spans(docs: DataFrame, min_length: int) -> DataFrame:

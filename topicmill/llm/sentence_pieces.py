@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
 from topicmill.functions.arrays import list_offsets, list_values
-from topicmill.llm.columns import boxed, unboxed, whole_text
+from topicmill.llm.columns import boxed, boxed_name, unboxed, whole_text
 from topicmill.llm.prefix_table import PrefixEncoder
 from topicmill.llm.vocabularies import read_vocabulary
 from topicmill.llm.words import text_chunks
@@ -32,7 +32,7 @@ def encode(docs: DataFrame, model_path: str | None = None, with_decoded: bool =
     """
     model = read_vocabulary(docs.sparkSession, model_path, MODEL_FILE)
     PrefixEncoder(model).check_model()
-    rows = boxed(docs.withColumn("ids", F.lit(0)), text=whole_text()).withColumn("row", F.col("row").dropFields("text"))
+    rows = boxed(docs, text=whole_text()).drop(boxed_name("text"))
     added = StructType.fromDDL("ids array<int>" + ", decoded string" * with_decoded)
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,7 +42,7 @@ def encode(docs: DataFrame, model_path: str | None = None, with_decoded: bool =
             encoded = chunk.append_column("ids", ids).drop_columns("text")
             yield encoded.append_column("decoded", _decoded(encoder.library, ids)) if with_decoded else encoded
 
-    results = rows.mapInArrow(encode_batches, StructType([rows.schema["row"], *added]))
+    results = rows.mapInArrow(encode_batches, StructType([*rows.drop("text").schema, *added]))
     return unboxed(results, **{name: F.col(name) for name in added.names})
 
 

@@ -37,7 +37,7 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
         crowded = Lookup(sizes.where(_oversized(max_bytes)).select("hash", F.lit(True).alias("crowded")), ["hash"])
         fresh = F.when(F.col("crowded"), _hash("hash", F.monotonically_increasing_id())).otherwise(F.col("hash"))
         # Written out, because a task that is run again may see the rows in other positions.
-        hashed = materialize(crowded.join(hashed, "left").select("row", fresh.alias("hash"), "bytes"))
+        hashed = materialize(crowded.join(hashed, "left").withColumn("hash", fresh).drop("crowded"))
         sizes, _ = _sizes(hashed, max_bytes)
     buckets = _split_until_fit(sizes, max_bytes)
     release(sizes)
