@@ -23,10 +23,14 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
 
     In each round a node is hooked to its smallest neighbour, its other smaller neighbours follow it there, and
     every node skips to its grandparent. Rounds go on until nothing moves, which takes a logarithmic number.
+    Before each, tasks contract their own edges; few enough edges need nothing else.
     """
     stale = []
     while True:
-        contracted = materialize(_contract(edges))
+        tasks = max(math.ceil(edges.count() / TASK_EDGES), 1)
+        contracted = materialize(_contract(edges.coalesce(tasks)))
+        if tasks == 1:
+            return contracted
         parents = materialize(contracted.groupBy("node").agg(F.min("root").alias("parent")))
         following = contracted.join(parents, "node").where("root != parent")
         skipping = parents.join(parents.toDF("parent", "grandparent"), "parent", "left")
@@ -68,5 +72,4 @@ def _contract(edges: DataFrame) -> DataFrame:
         if held:
             yield stars(held)
 
-    tasks = max(math.ceil(edges.count() / TASK_EDGES), 1)
-    return edges.select("node", "root").coalesce(tasks).mapInArrow(contract, EDGES)
+    return edges.select("node", "root").mapInArrow(contract, EDGES)

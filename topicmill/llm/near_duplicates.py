@@ -14,7 +14,7 @@ So a crowd of near copies, or of different texts around one passage, takes linea
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -30,13 +30,16 @@ from topicmill.llm.columns import boxed, text_bytes, unboxed, whole_text
 from topicmill.llm.components import EDGES, smallest_connected, spanning_stars
 from topicmill.llm.words import GOLDEN_RATIO, Hashes, enumerate_each, mix, offsets_of, spaced_words, text_chunks
 from topicmill.operators.blocks import map_blocks
-from topicmill.sources.workspace import materialize, materialize_measured, release, short_lived_shuffles
+from topicmill.sources.workspace import materialize, release, short_lived_shuffles
 
 # A tile holds about this many texts at most, and fewer where they have more than this many shingles together.
 TILE_TEXTS = 256
 TILE_SHINGLES = 1 << 19
+TEXTS_PER_FILE = 200_000
 _MATRIX_COLUMNS = 4096
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -77,9 +80,9 @@ def assign_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     results. Other columns are kept, and replaced if they have a result's name.
     """
     texts, roots = _classify(docs, similarity)
-    class_ids = texts.selectExpr("node AS root", "first_id AS class_id")
-    linked = materialize(roots.join(class_ids, "root").selectExpr("node", "class_id", "true AS follows"))
-    grouped = materialize(texts.join(linked, "node", "left").where("follows OR copies > 1").drop("buckets"))
+    class_ids, store = texts.selectExpr("node AS root", "first_id AS class_id"), _store_for(texts)
+    linked = store(roots.join(class_ids, "root").selectExpr("node", "class_id", "true AS follows"))
+    grouped = store(texts.join(linked, "node", "left").where("follows OR copies > 1").drop("buckets"))
     rows = boxed(docs, digest=_digest(), doc_id=F.col("doc_id")).join(grouped, "digest", "left")
     kept = F.expr("node IS NULL OR (follows IS NULL AND doc_id <=> first_id)")
     return unboxed(rows, class_id=F.coalesce("class_id", "first_id", "doc_id"), kept=kept)
@@ -106,17 +109,25 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     """The distinct texts as nodes, and the roots of all nodes that are not the smallest of their class."""
     with short_lived_shuffles(docs.sparkSession):
         texts = _sketch_distinct_texts(docs, similarity)
-        members = _groups(texts)
-        bodies = _fetch_bodies(docs, texts.join(members, "node", "left_semi"))
+        store = _store_for(texts)
+        members = _groups(texts, store)
+        bodies = store(_bodies(docs, texts.join(members, "node", "left_semi")))
         tiles = F.expr("IF(node = leader, sequence(0L, tiles - 1), array(pmod(xxhash64(leader, node), tiles)))")
-        links = _links(members.select("node", "leader", F.explode(tiles).alias("block")), bodies, similarity)
+        links = store(_links(members.select("node", "leader", F.explode(tiles).alias("block")), bodies, similarity))
         roots = smallest_connected(links)
-        if (meetings := _meetings_across_tiles(members.where("tiles > 1"), roots, bodies, similarity)) is not None:
-            roots = smallest_connected(roots.union(_links(meetings, bodies, similarity)))
+        meetings = _meetings_across_tiles(members.where("tiles > 1"), roots, bodies, similarity, store)
+        if meetings is not None:
+            roots = smallest_connected(roots.union(materialize(_links(meetings, bodies, similarity))))
     release(members, bodies, links)
     return texts, roots
 
 
+def _store_for(texts: DataFrame) -> Store:
+    """Writes tables about some of the ``texts`` in as many files as their number calls for, not one per partition."""
+    files = max(texts.sparkSession.sparkContext.defaultParallelism, texts.count() // TEXTS_PER_FILE)
+    return lambda rows: materialize(rows.coalesce(files))
+
+
 def _sketch_distinct_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """A row per text, with its ``size`` in shingles and its ``buckets``. Nodes ascend with the texts' first ids."""
 
@@ -144,22 +155,22 @@ def _tile_count(selected: str = "true") -> Column:
     return F.expr(f"ceil(sum(IF({selected}, {share}, 0)))")
 
 
-def _groups(texts: DataFrame) -> DataFrame:
+def _groups(texts: DataFrame, store: Store) -> DataFrame:
     """The nodes of all buckets that have the same smallest node, their ``leader``, and the ``tiles`` they need."""
     bucketed = texts.where("size > 0").select("node", "size", F.explode("buckets").alias("bucket"))
     ends = bucketed.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-    leaders = materialize(ends.where("leader != last").drop("last"))
-    members = materialize(bucketed.join(leaders, "bucket").select("leader", "node", "size").distinct())
-    tiles = materialize(members.groupBy("leader").agg(_tile_count().alias("tiles")))
-    groups = materialize(members.join(tiles, "leader"))
+    leaders = store(ends.where("leader != last").drop("last"))
+    members = store(bucketed.join(leaders, "bucket").select("leader", "node", "size").distinct())
+    tiles = store(members.groupBy("leader").agg(_tile_count().alias("tiles")))
+    groups = store(members.join(tiles, "leader"))
     release(leaders, members, tiles)
     return groups
 
 
-def _fetch_bodies(docs: DataFrame, candidates: DataFrame) -> DataFrame:
+def _bodies(docs: DataFrame, candidates: DataFrame) -> DataFrame:
     wanted = candidates.select("node", _row_key("digest", "first_id").alias("key"))
     rows = docs.select(_row_key(_digest(), "doc_id").alias("key"), whole_text().alias("text"))
-    return materialize(rows.join(wanted, "key").select("node", "text").dropDuplicates(["node"]))
+    return rows.join(wanted, "key").select("node", "text").dropDuplicates(["node"])
 
 
 def _links(blocks: DataFrame, bodies: DataFrame, similarity: Similarity) -> DataFrame:
@@ -172,7 +183,7 @@ def _links(blocks: DataFrame, bodies: DataFrame, similarity: Similarity) -> Data
             edges.append(spanning_stars(nodes[start + left], nodes[start + right]))
         yield pa.concat_batches(edges)
 
-    return materialize(map_blocks(blocks.join(bodies, "node"), ["leader", "block"], [], link, EDGES))
+    return map_blocks(blocks.join(bodies, "node"), ["leader", "block"], [], link, EDGES)
 
 
 def _similar_pairs(tokens: Hashes, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -195,7 +206,7 @@ def _similar_pairs(tokens: Hashes, threshold: float) -> tuple[np.ndarray, np.nda
 
 
 def _meetings_across_tiles(
-    members: DataFrame, roots: DataFrame, bodies: DataFrame, similarity: Similarity
+    members: DataFrame, roots: DataFrame, bodies: DataFrame, similarity: Similarity, store: Store
 ) -> DataFrame | None:
     """Blocks in which every two texts of a group meet that could still join two classes; None if there are none.
 
@@ -206,17 +217,16 @@ def _meetings_across_tiles(
     members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     largest = F.max_by("root", F.struct("count", "root")).alias("main")
     classes = members.groupBy("leader", "root").count().groupBy("leader").agg(largest, F.count("*").alias("classes"))
-    mixed = members.join(materialize(classes.where("classes > 1")), "leader")
-    mixed = materialize(mixed.selectExpr("main AS leader", "node", "size", "root != main AS outside").distinct())
+    mixed = members.join(store(classes.where("classes > 1")), "leader")
+    mixed = store(mixed.selectExpr("main AS leader", "node", "size", "root != main AS outside").distinct())
 
-    hopeful = mixed.join(_without_possible_match(mixed, bodies, similarity), ["leader", "node"], "left_anti")
-    hopeful, measured = materialize_measured(hopeful, outside=F.count_if("outside"))
-    if not measured["outside"]:
+    hopeful = store(mixed.join(_without_possible_match(mixed, bodies, similarity), ["leader", "node"], "left_anti"))
+    if hopeful.where("outside").isEmpty():
         return None
     tiles = hopeful.groupBy("leader").agg(_tile_count("outside").alias("outer"), _tile_count("NOT outside").alias("inner"))
     partners = "filter(sequence(0L, outer + IF(outside, inner, 0) - 1), other -> other != tile OR outer + inner = 1)"
     return (
-        hopeful.join(materialize(tiles.where("outer > 0")), "leader")
+        hopeful.join(store(tiles.where("outer > 0")), "leader")
         .withColumn("tile", F.expr("IF(outside, pmod(xxhash64(node), outer), outer + pmod(xxhash64(node), inner))"))
         .withColumn("other", F.explode(F.expr(partners)))
         .selectExpr("node", "leader", "greatest(tile, other) * outer + least(tile, other) AS block")
