@@ -14,7 +14,7 @@ So the sorting grows with the number of distinct edges, not with the size of the
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -27,7 +27,7 @@ from xxhash import xxh3_64_intdigest
 from topicmill.functions.arrays import list_offsets, list_rows
 from topicmill.llm.columns import boxed, boxed_name, document_key, text_bytes, unboxed
 from topicmill.llm.suffix_order import Parser, slices
-from topicmill.llm.words import offsets_of, runs_of_size, text_chunks
+from topicmill.llm.words import enumerate_each, offsets_of, runs_of_size, text_chunks
 from topicmill.operators.blocks import map_blocks
 from topicmill.operators.frames import computed_once
 from topicmill.sources.workspace import materialize, release, short_lived_shuffles
@@ -41,6 +41,7 @@ BUCKET_PHRASES = 512
 SCOUTED_SHARE = 1 / 64
 HOT_FROM_SCOUTED = 16
 MAX_HOT_TRIGGERS = 50_000
+PIECE_POSITIONS = 8
 
 PARSE_CHUNK_BYTES = 1 << 20
 
@@ -96,12 +97,14 @@ def _shared_phrases(texts: DataFrame, parser: Parser) -> DataFrame:
     """The phrases that may start a repeat.
 
     ``repeated`` ones do at every position. ``fetch`` marks one of each distinct phrase whose bytes are needed,
-    and ``crowded`` those whose trigger has too many to sort in one place. Frequent triggers are salted.
+    and ``crowded`` those whose trigger has too many to sort in one place. Frequent triggers are lengthened,
+    which makes most of them unique at the edges of a common passage, and those that stay frequent are salted.
     """
-    scouted = _parse(texts.sample(SCOUTED_SHARE, seed=0), parser).where("trigger IS NOT NULL").groupBy("trigger").count()
-    hot = scouted.where(F.col("count") >= HOT_FROM_SCOUTED).orderBy(F.desc("count"), "trigger").limit(MAX_HOT_TRIGGERS)
-    salts = F.ceil(F.col("count") / SCOUTED_SHARE / BUCKET_PHRASES).alias("salts")
-    parsed = _parse(texts, parser).join(F.broadcast(materialize(hot.select("trigger", salts))), "trigger", "left")
+    sample = materialize(texts.sample(SCOUTED_SHARE, seed=0))
+    frequent = _hot_triggers(_parse(sample, parser)).toArrow()["trigger"].to_numpy()
+    still_hot = texts.sparkSession.createDataFrame(_hot_triggers(_parse(sample, parser, frequent)).toArrow())
+    release(sample)
+    parsed = _parse(texts, parser, frequent).join(F.broadcast(still_hot), "trigger", "left")
     salted = F.when(F.col("salts").isNotNull(), F.xxhash64("trigger", F.pmod(F.xxhash64("key", "start"), "salts")))
     dealt = parsed.withColumns({"trigger": F.coalesce(salted, "trigger", "context"), "hot": salted.isNotNull()})
 
@@ -116,25 +119,32 @@ def _shared_phrases(texts: DataFrame, parser: Parser) -> DataFrame:
         .withColumn("repeated", F.expr("repeated OR before <=> context OR after <=> context"))
         .withColumns(totals)
         .withColumns({"fetch": F.expr("first AND (hot OR undecided)"), "crowded": F.expr(f"hot OR kinds > {BUCKET_PHRASES}")})
-        .select("key", "start", "stop", "lead", "repeated", "fetch", "crowded")
+        .select("key", "start", "stop", "lead", F.expr("IF(fetch, trigger, NULL) AS trigger"), "repeated", "fetch", "crowded")
     )
 
 
-def _parse(texts: DataFrame, parser: Parser) -> DataFrame:
+def _hot_triggers(scouted: DataFrame) -> DataFrame:
+    counts = scouted.where("trigger IS NOT NULL").groupBy("trigger").count().where(F.col("count") >= HOT_FROM_SCOUTED)
+    salts = F.ceil(F.col("count") / SCOUTED_SHARE / BUCKET_PHRASES).alias("salts")
+    return counts.orderBy(F.desc("count"), "trigger").limit(MAX_HOT_TRIGGERS).select("trigger", salts)
+
+
+def _parse(texts: DataFrame, parser: Parser, frequent: Sequence[int] = ()) -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in text_chunks(batch["bytes"], PARSE_CHUNK_BYTES):
-                yield _phrase_rows(batch["key"][run], batch["bytes"][run].to_pylist(), parser)
+                yield _phrase_rows(batch["key"][run], batch["bytes"][run].to_pylist(), parser, frequent)
 
     return texts.mapInArrow(parse, _PHRASES)
 
 
-def _phrase_rows(keys: pa.Array, texts: list[bytes], parser: Parser) -> pa.RecordBatch:
+def _phrase_rows(keys: pa.Array, texts: list[bytes], parser: Parser, frequent: Sequence[int]) -> pa.RecordBatch:
     """A row per phrase, for the positions from ``start`` to before ``stop`` whose next trigger is ``lead`` bytes on.
 
     ``trigger`` and ``context`` are fingerprints of that trigger and of all bytes in reach of those positions.
     Of the phrases that already repeat among ``texts``, one per context stays; the others are joined into runs
-    without a trigger.
+    without a trigger. A phrase with a ``frequent`` trigger is cut into pieces, whose trigger is all the text that
+    their positions have in reach in common.
     """
     data, borders = b"".join(texts), offsets_of([len(text) for text in texts])
     text, trigger_at = parser.triggers(data, borders)
@@ -149,18 +159,30 @@ def _phrase_rows(keys: pa.Array, texts: list[bytes], parser: Parser) -> pa.Recor
     runs = later[opens_run[: len(later)]]
     stops[runs] = stops[later[np.roll(opens_run, -1)[: len(later)]]]
 
-    rows = np.concatenate([firsts, runs])
+    # Pieces are counted back from the trigger, so that equal strings fall into pieces with the same common text.
     triggers = _fingerprints(data, trigger_at[firsts], trigger_at[firsts] + parser.trigger_length)
-    columns = {
-        "key": keys.take(text[rows]),
-        "start": (starts - borders[text])[rows].astype(np.int32),
-        "stop": (stops - borders[text])[rows].astype(np.int32),
-        "lead": (trigger_at - starts)[rows].astype(np.int32),
-        "trigger": pa.concat_arrays([pa.array(triggers), pa.nulls(len(runs), pa.int64())]),
-        "context": np.concatenate([contexts[firsts], keys.field("tag").to_numpy()[text[runs]] ^ starts[runs]]),
-        "repeated": np.concatenate([copies > 1, np.ones(len(runs), bool)]),
-    }
-    return pa.record_batch(columns)
+    is_cut = np.isin(triggers, frequent)
+    cut, piece = enumerate_each(is_cut * ((trigger_at - starts)[firsts] // PIECE_POSITIONS + 1))
+    last = trigger_at[firsts[cut]] - piece * PIECE_POSITIONS
+    low, high = np.maximum(last - PIECE_POSITIONS + 1, starts[firsts[cut]]), np.minimum(last + 1, stops[firsts[cut]])
+    cut, last, low, high = (values[low < high] for values in (cut, last, low, high))
+    common = _fingerprints(data, last, last - PIECE_POSITIONS + 1 + parser.min_length)
+
+    def rows(phrase: np.ndarray, start: np.ndarray, stop: np.ndarray, **others: np.ndarray) -> pa.RecordBatch:
+        origin = borders[text[phrase]]
+        places = {"start": start - origin, "stop": stop - origin, "lead": trigger_at[phrase] - start}
+        places = {name: values.astype(np.int32) for name, values in places.items()}
+        return pa.record_batch({"key": keys.take(text[phrase])} | places | others)
+
+    whole, piece_contexts = firsts[~is_cut], _fingerprints(data, low, high + parser.min_length - 1)
+    run_keys, no_trigger = keys.field("tag").to_numpy()[text[runs]] ^ starts[runs], pa.nulls(len(runs), pa.int64())
+    return pa.concat_batches(
+        [
+            rows(whole, starts[whole], stops[whole], trigger=triggers[~is_cut], context=contexts[whole], repeated=copies[~is_cut] > 1),
+            rows(firsts[cut], low, high, trigger=common, context=piece_contexts, repeated=copies[cut] > 1),
+            rows(runs, starts[runs], stops[runs], trigger=no_trigger, context=run_keys, repeated=np.ones(len(runs), bool)),
+        ]
+    )
 
 
 def _fingerprints(data: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
@@ -169,7 +191,7 @@ def _fingerprints(data: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndar
 
 def _fetch_excerpts(texts: DataFrame, phrases: DataFrame, min_length: int) -> DataFrame:
     """The phrases with their ``excerpt``: all bytes in reach of their positions."""
-    phrase = F.struct("start", "stop", "lead", "repeated", "crowded")
+    phrase = F.struct("start", "stop", "lead", "trigger", "repeated", "crowded")
     wanted = materialize(phrases.groupBy("key").agg(F.collect_list(phrase).alias("phrases")))
 
     def with_excerpt(phrase: Column) -> Column:
@@ -195,8 +217,7 @@ def _repeats_by_order(excerpts: DataFrame, parser: Parser) -> DataFrame:
             marks = {"key": rows["key"].take(row[opens]), "start": starts, "stop": stops, "weight": np.ones_like(stops)}
             yield pa.record_batch(marks)
 
-    trigger = F.xxhash64(F.substring("excerpt", F.col("lead") + 1, parser.trigger_length)).alias("trigger")
-    return map_blocks(excerpts.select(trigger, "key", "start", "lead", "excerpt"), ["trigger"], [], mark, _MARKS)
+    return map_blocks(excerpts.select("trigger", "key", "start", "lead", "excerpt"), ["trigger"], [], mark, _MARKS)
 
 
 def _unique_starts(excerpts: DataFrame, min_length: int) -> DataFrame:
