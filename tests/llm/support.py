@@ -34,7 +34,7 @@ ODD_DOCS = [
     (1, None),
     (2, ""),
     (3, " \t\r\n\x0b\x0c "),
-    (None, prose(-1, 70)),
+    (None, prose(1001, 70)),
     (None, None),
     (4, prose(1002, 80)),
     (4, prose(1002, 80)),

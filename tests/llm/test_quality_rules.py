@@ -75,7 +75,8 @@ def test_costs_are_measured(spark):
 
 
 def test_a_rejected_document_meets_no_later_rule(spark):
-    rules = {"a_null": F.lit(None).cast("boolean"), "b_all": F.col("n_words") > 0, "c_fails": F.raise_error("met").isNull()}
+    fails = F.raise_error("met").isNull()
+    rules = {"a_null": F.lit(None).cast("boolean"), "b_all": F.col("n_words") > 0, "c_fails": fails}
     judged = apply_rules(with_clashing_columns(documents(spark, [(1, prose(1, 99))])), rules, sample_docs=0)
     assert judged.first().rejected_by == "b_all"
     assert_clashing_columns_kept(judged)

@@ -178,12 +178,13 @@ def _render(windows: DataFrame, budget: Budget) -> DataFrame:
                 i >= n_repeated AND shows[i].role = 'assistant',
                 array_append(at.spans, named_struct('start', {body_start}, 'stop', {body_stop})),
                 at.spans))).spans"""
+    framed = F.transform("shows", lambda turn: F.concat(turn.header, turn.body, F.lit(TURN_END)))
     n_tokens = F.expr("aggregate(shows, 0L, (total, turn) -> total + turn.stop - turn.start)")
     return windows.select(
         "conv_id",
         "first_turn",
         "n_repeated",
-        F.array_join(F.transform("shows", lambda turn: F.concat(turn.header, turn.body, F.lit(TURN_END))), "").alias("text"),
+        F.array_join(framed, "").alias("text"),
         F.expr(loss_spans).alias("loss_spans"),
         n_tokens.alias("n_tokens"),
         (n_tokens > budget.tokens).alias("over_budget"),

@@ -155,7 +155,8 @@ class _Seeds:
                 continue
             items = np.stack([self.words.offsets[item], self.words.offsets[item + 1]], axis=1)
             runs = runs_of_size(np.diff(passages).ravel(), _CELLS_AT_ONCE)
-            score, start, stop = np.hstack([align(self.words.values, items[r], corpus.values, passages[r]) for r in runs])
+            aligned = [align(self.words.values, items[run], corpus.values, passages[run]) for run in runs]
+            score, start, stop = np.hstack(aligned)
             copies = np.flatnonzero(score >= self.score_needed[item])
             copies = copies[np.argsort(-score[copies], kind="stable")]
             best = copies[np.unique((doc * len(self.ids) + item)[copies], return_index=True)[1]]
@@ -179,6 +180,6 @@ class _Seeds:
         doc = np.searchsorted(corpus.offsets, position, "right") - 1
         # Gaps would have used up the score of any alignment that is longer than this.
         reach = (MATCH + 1) * self.lengths[item]
-        start, stop = np.maximum(position - reach, corpus.offsets[doc]), np.minimum(position + reach, corpus.offsets[doc + 1])
+        start, stop = np.clip([position - reach, position + reach], corpus.offsets[doc], corpus.offsets[doc + 1])
         opens = (np.diff(item, prepend=-1) != 0) | (start >= np.roll(stop, 1))
         return doc[opens], item[opens], np.stack([start[opens], stop[np.roll(opens, -1)]], axis=1)

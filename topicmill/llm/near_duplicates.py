@@ -135,7 +135,8 @@ def _sketch_distinct_texts(docs: DataFrame, similarity: Similarity) -> DataFrame
         shingles, weights = similarity.weighted_shingles(texts)
         signatures = dart_minhash.signatures(shingles, weights, similarity.bands * similarity.band_rows)
         buckets = from_matrix(dart_minhash.band_keys(signatures, similarity.bands))
-        return pa.StructArray.from_arrays([np.diff(offsets_of(weights)[shingles.offsets]), buckets], ["size", "buckets"])
+        sizes = np.diff(offsets_of(weights)[shingles.offsets])
+        return pa.StructArray.from_arrays([sizes, buckets], ["size", "buckets"])
 
     def sketch(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([sketch_chunk(texts[run]) for run in text_chunks(texts, overhead=4096)])
@@ -223,7 +224,8 @@ def _meetings_across_tiles(
     hopeful = store(mixed.join(_without_possible_match(mixed, bodies, similarity), ["leader", "node"], "left_anti"))
     if hopeful.where("outside").isEmpty():
         return None
-    tiles = hopeful.groupBy("leader").agg(_tile_count("outside").alias("outer"), _tile_count("NOT outside").alias("inner"))
+    counts = _tile_count("outside").alias("outer"), _tile_count("NOT outside").alias("inner")
+    tiles = hopeful.groupBy("leader").agg(*counts)
     partners = "filter(sequence(0L, outer + IF(outside, inner, 0) - 1), other -> other != tile OR outer + inner = 1)"
     return (
         hopeful.join(store(tiles.where("outer > 0")), "leader")

@@ -143,7 +143,8 @@ def _training_sample(
     drawn = [row for row, total in zip(drawn, accumulate(row.bytes for row in drawn)) if total <= max_bytes]
 
     chosen = local_frame(docs.sparkSession, drawn, "doc_id long, tag long, bytes long, target double")
-    tagged = docs.select("doc_id", document_key()["tag"].alias("tag"), "text").join(F.broadcast(chosen), ["doc_id", "tag"])
+    tagged = docs.select("doc_id", document_key()["tag"].alias("tag"), "text")
+    tagged = tagged.join(F.broadcast(chosen), ["doc_id", "tag"])
     sample = tagged.select("tag", "target", whole_text().alias("text")).distinct().toArrow().sort_by("tag")
     return sample["text"].combine_chunks(), sample["target"].to_numpy()
 

@@ -85,7 +85,7 @@ def _with_spans(docs: DataFrame, min_length: int) -> DataFrame:
         presumed = phrases.where("repeated OR crowded").selectExpr("key", "start", "stop", "1 AS weight")
         marks = presumed.union(_repeats_by_order(excerpts.where("NOT crowded"), parser))
         marks = marks.union(_unique_starts(excerpts.where("crowded"), min_length))
-        by_document = marks.distinct().groupBy("key").agg(F.collect_list(F.struct("start", "stop", "weight")).alias("marks"))
+        by_document = marks.distinct().groupBy("key").agg(F.expr("collect_list(struct(start, stop, weight)) AS marks"))
         covered = F.arrow_udf(lambda lists: _covered_spans(lists, min_length), _SPANS)
         spans = materialize(by_document.select("key", covered("marks").alias("spans")))
     release(phrases, excerpts)
@@ -118,8 +118,10 @@ def _shared_phrases(texts: DataFrame, parser: Parser) -> DataFrame:
         .withColumn("first", F.expr("NOT before <=> context"))
         .withColumn("repeated", F.expr("repeated OR before <=> context OR after <=> context"))
         .withColumns(totals)
-        .withColumns({"fetch": F.expr("first AND (hot OR undecided)"), "crowded": F.expr(f"hot OR kinds > {BUCKET_PHRASES}")})
-        .select("key", "start", "stop", "lead", F.expr("IF(fetch, trigger, NULL) AS trigger"), "repeated", "fetch", "crowded")
+        .withColumn("fetch", F.expr("first AND (hot OR undecided)"))
+        .withColumn("crowded", F.expr(f"hot OR kinds > {BUCKET_PHRASES}"))
+        .withColumn("trigger", F.expr("IF(fetch, trigger, NULL)"))
+        .select("key", "start", "stop", "lead", "trigger", "repeated", "fetch", "crowded")
     )
 
 
@@ -168,19 +170,20 @@ def _phrase_rows(keys: pa.Array, texts: list[bytes], parser: Parser, frequent: S
     cut, last, low, high = (values[low < high] for values in (cut, last, low, high))
     common = _fingerprints(data, last, last - PIECE_POSITIONS + 1 + parser.min_length)
 
-    def rows(phrase: np.ndarray, start: np.ndarray, stop: np.ndarray, **others: np.ndarray) -> pa.RecordBatch:
+    def rows(phrase: np.ndarray, start: np.ndarray, stop: np.ndarray, *others: np.ndarray) -> pa.RecordBatch:
         origin = borders[text[phrase]]
         places = {"start": start - origin, "stop": stop - origin, "lead": trigger_at[phrase] - start}
         places = {name: values.astype(np.int32) for name, values in places.items()}
-        return pa.record_batch({"key": keys.take(text[phrase])} | places | others)
+        identities = dict(zip(("trigger", "context", "repeated"), others))
+        return pa.record_batch({"key": keys.take(text[phrase])} | places | identities)
 
     whole, piece_contexts = firsts[~is_cut], _fingerprints(data, low, high + parser.min_length - 1)
     run_keys, no_trigger = keys.field("tag").to_numpy()[text[runs]] ^ starts[runs], pa.nulls(len(runs), pa.int64())
     return pa.concat_batches(
         [
-            rows(whole, starts[whole], stops[whole], trigger=triggers[~is_cut], context=contexts[whole], repeated=copies[~is_cut] > 1),
-            rows(firsts[cut], low, high, trigger=common, context=piece_contexts, repeated=copies[cut] > 1),
-            rows(runs, starts[runs], stops[runs], trigger=no_trigger, context=run_keys, repeated=np.ones(len(runs), bool)),
+            rows(whole, starts[whole], stops[whole], triggers[~is_cut], contexts[whole], copies[~is_cut] > 1),
+            rows(firsts[cut], low, high, common, piece_contexts, copies[cut] > 1),
+            rows(runs, starts[runs], stops[runs], no_trigger, run_keys, np.ones(len(runs), bool)),
         ]
     )
 

@@ -38,7 +38,11 @@ _RESULT = "n_tokens long, sections array<struct<name string, start long, stop lo
 
 
 def count_tokens(
-    docs: DataFrame, sections: Column, rule: Rule = "middle", ranks_path: str | None = None, pattern: str = SPLIT_PATTERN
+    docs: DataFrame,
+    sections: Column,
+    rule: Rule = "middle",
+    ranks_path: str | None = None,
+    pattern: str = SPLIT_PATTERN,
 ) -> DataFrame:
     """Add the text's ``n_tokens`` and its ``sections``, each with ``n_tokens`` and ``n_crossing``.
 

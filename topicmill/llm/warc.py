@@ -68,7 +68,8 @@ def write_archive(
     Each attempt of a task writes files of its own, and the index names only those of attempts that succeeded.
     """
     spark = pages.sparkSession
-    rows = pages.select(F.col("page_id").cast("long"), F.make_valid_utf8("url").alias("url"), text_bytes("html").alias("payload"))
+    url, payload = F.make_valid_utf8("url").alias("url"), text_bytes("html").alias("payload")
+    rows = pages.select(F.col("page_id").cast("long"), url, payload)
     rows = rows.withColumn("content", F.sha2("payload", 256))
     rows = rows.withColumn("record_id", F.md5(F.to_json(F.struct("page_id", "url", "content"))))
     originals = (
@@ -117,7 +118,7 @@ def read_records(location: str, selected: DataFrame) -> DataFrame:
         files, path = _open_folder(folder)
         for batch in batches:
             for run in runs_of_size(batch["payload_bytes"].to_numpy(), BATCH_BYTES):
-                records, sources = ([tuple(at.values()) for at in batch[name][run].to_pylist()] for name in ("record", "source"))
+                records, sources = _places(batch["record"][run]), _places(batch["source"][run])
                 parsed = {at: _parse(member) for at, member in _fetch(files, path, {*records, *sources})}
                 rows = [_describe(parsed[record][0], parsed[source][1]) for record, source in zip(records, sources)]
                 yield pa.RecordBatch.from_pylist(rows, schema)
@@ -144,7 +145,9 @@ class _Writer:
         self._date, self._file_bytes = date, file_bytes
         self._stream = self._name = None
 
-    def add_page(self, page_id: int | None, url: str | None, record_id: str, payload: bytes, original: dict | None) -> dict:
+    def add_page(
+        self, page_id: int | None, url: str | None, record_id: str, payload: bytes, original: dict | None
+    ) -> dict:
         """Write a page's record and return its index row."""
         digest, record_type = _digest(payload), "revisit" if original else "response"
         fields = {
@@ -221,6 +224,10 @@ def _target_uri(url: str | None) -> str:
     return quote(url or "about:blank", safe=punctuation)
 
 
+def _places(column: pa.Array) -> list[Place]:
+    return [tuple(place.values()) for place in column.to_pylist()]
+
+
 def _fetch(files: FileSystem, folder: str, places: set[Place]) -> Iterator[tuple[Place, bytes]]:
     by_file = defaultdict(list)
     for name, offset, length in places:
