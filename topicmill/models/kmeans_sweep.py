@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from topicmill.models import kmeans
 from topicmill.models.exact_sums import Arrays
-from topicmill.models.kmeans import Centres
+from topicmill.models.kmeans import Centres, mean_distances
 from topicmill.models.points import Dense, DensePoints, with_scores
 from topicmill.models.training import TrainingSet
 from topicmill.operators.frames import local_frame
@@ -60,7 +60,7 @@ def _scores(centres: Centres, sums: np.ndarray, sizes: np.ndarray, costs: np.nda
     spreads = np.maximum(costs / np.maximum(sizes, 1) - ((means - centres.means) ** 2).sum(axis=1), 0)
     labels = centres.assign(points)
     is_own = labels[:, None] == np.arange(len(sizes))
-    within, between = kmeans.mean_distances(points.squared_distances(means), is_own, sizes, spreads)
+    within, between = mean_distances(points.squared_distances(means), is_own, sizes, spreads)
     larger = np.maximum(within, between)
     defined = (sizes[labels] > 1) & (larger > 0) & np.isfinite(larger)
     return [labels, np.divide(between - within, larger, out=np.zeros(len(points)), where=defined)]

@@ -9,7 +9,6 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
-from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -17,8 +16,6 @@ from topicmill.sources.files import Folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_stored_in: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, or else Hadoop's scratch folder on the session's default file system.
@@ -53,7 +50,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     folder = _new_folder(spark, "stage")
     frame.write.parquet(f"{folder.location}/data")
     stored = spark.read.schema(frame.schema).parquet(f"{folder.location}/data")
-    _stored_in[stored] = folder
+    stored.stored_in = folder
     return stored
 
 
@@ -67,7 +64,7 @@ def materialize_measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFr
 def release(*frames: DataFrame) -> None:
     """Free the space of results of :func:`materialize` that nothing will read again. Other frames are left alone."""
     for frame in frames:
-        if folder := _stored_in.pop(frame, None):
+        if folder := vars(frame).pop("stored_in", None):
             folder.remove_temporary()
 
 
