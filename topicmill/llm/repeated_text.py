@@ -137,7 +137,8 @@ def _parse(texts: DataFrame, parser: Parser, frequent: Sequence[int] = ()) -> Da
             for run in text_chunks(batch["bytes"], PARSE_CHUNK_BYTES):
                 yield _phrase_rows(batch["key"][run], batch["bytes"][run].to_pylist(), parser, frequent)
 
-    return texts.mapInArrow(parse, _PHRASES)
+    # Which phrase stands for its copies depends on the order, so a task that is run again has to see the same one.
+    return texts.sortWithinPartitions("key").mapInArrow(parse, _PHRASES)
 
 
 def _phrase_rows(keys: pa.Array, texts: list[bytes], parser: Parser, frequent: Sequence[int]) -> pa.RecordBatch:

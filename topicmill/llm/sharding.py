@@ -35,9 +35,10 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     sizes, inseparable = _sizes(hashed, max_bytes)
     if inseparable:
         crowded = Lookup(sizes.where(_oversized(max_bytes)).select("hash", F.lit(True).alias("crowded")), ["hash"])
-        fresh = F.when(F.col("crowded"), _hash("hash", F.monotonically_increasing_id())).otherwise(F.col("hash"))
+        marked, fresh = crowded.join(hashed, "left"), _hash("hash", F.monotonically_increasing_id())
         # Written out, because a task that is run again may see the rows in other positions.
-        hashed = materialize(crowded.join(hashed, "left").withColumn("hash", fresh).drop("crowded"))
+        rehashed = materialize(marked.where("crowded").withColumn("hash", fresh))
+        hashed = marked.where("crowded IS NULL").union(rehashed)
         sizes, _ = _sizes(hashed, max_bytes)
     buckets = _split_until_fit(sizes, max_bytes)
     release(sizes)
