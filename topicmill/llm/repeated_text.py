@@ -106,7 +106,9 @@ def _shared_phrases(texts: DataFrame, parser: Parser) -> DataFrame:
     release(sample)
     parsed = _parse(texts, parser, frequent).join(F.broadcast(still_hot), "trigger", "left")
     salted = F.when(F.col("salts").isNotNull(), F.xxhash64("trigger", F.pmod(F.xxhash64("key", "start"), "salts")))
-    dealt = parsed.withColumns({"trigger": F.coalesce(salted, "trigger", "context"), "hot": salted.isNotNull()})
+    # A run without a trigger has to meet nothing.
+    anywhere = F.xxhash64("context", F.spark_partition_id())
+    dealt = parsed.withColumns({"trigger": F.coalesce(salted, "trigger", anywhere), "hot": salted.isNotNull()})
 
     bucket = Window.partitionBy("trigger").orderBy("context", "key", "start")
     whole = bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
