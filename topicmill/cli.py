@@ -114,10 +114,10 @@ COMMANDS = (
 )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Callable] = COMMANDS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="topicmill", description="Prepare, index and cluster documents on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for job in COMMANDS:
+    for job in jobs:
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(job.__name__.replace("_", "-"), help=description.splitlines()[0])
         command.description, command.formatter_class = description, argparse.RawDescriptionHelpFormatter
@@ -143,8 +143,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print (default: 20)")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Callable] = COMMANDS) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, rows_to_show = options.pop("job"), options.pop("show")
     spark = SparkSession.builder.appName(f"topicmill {job.__name__}").config("spark.ui.enabled", "false").getOrCreate()
     for name, value in DEFAULT_SETTINGS.items():

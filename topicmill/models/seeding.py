@@ -162,4 +162,5 @@ def sketch_texts(texts: Corpus, clusters: int, values: str | None = None) -> tup
         )
         located = Corpus(materialize(scored), texts.key, texts.terms, values)
     directions.release()
+    located.vocabulary_size = texts.vocabulary_size
     return Sketch(Dense("at", width), summarise(located, Dense("at", width))), located
