@@ -90,7 +90,7 @@ def _find_copies(docs: DataFrame, benchmark: DataFrame, evidence: Evidence) -> D
         words = bare_words(block["text"].combine_chunks())
         if words.counts.max(initial=0) >= SEED_WORDS:
             seeds = _Seeds(block["item_id"].combine_chunks(), words, _word_frequencies(texts, words.values), evidence)
-            found.append(materialize(texts.mapInArrow(seeds.search, _COPIES)))
+            found.append(texts.mapInArrow(seeds.search, _COPIES))
     return reduce(DataFrame.union, found)
 
 

@@ -54,7 +54,8 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it holds a copy of a benchmark item, and which item aligns best."""
-    return decontamination.flag(_texts(spark, data_dir), BENCHMARK.load(spark, data_dir)).drop("text")
+    docs = DOCUMENTS.load(spark, data_dir).select("doc_id", "text")
+    return decontamination.flag(docs, BENCHMARK.load(spark, data_dir)).drop("text")
 
 
 def section_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
