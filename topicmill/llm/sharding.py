@@ -20,6 +20,7 @@ HASH_BITS = 62
 
 # One pass over the sizes decides this many levels of splits.
 LEVELS_PER_PASS = 12
+SHARDS_PER_TASK = 16
 
 
 def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -31,6 +32,21 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     together too large get new hashes from their positions. An empty table has no shards. Other columns are
     kept, and replaced if they have a result's name.
     """
+    return _assign(docs, max_bytes)[0]
+
+
+def write_shards(docs: DataFrame, location: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
+    """Write one Parquet file per shard under the new folder ``location``, and return a scan of them."""
+    spark, (assigned, shards) = docs.sparkSession, _assign(docs, max_bytes)
+    tasks = max(min(shards, int(spark.conf.get("spark.sql.shuffle.partitions"))), shards // SHARDS_PER_TASK, 1)
+    # Shards of one depth have consecutive numbers, so dealing them out in turn is more even than hashing them.
+    dealt = assigned.repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
+    dealt.write.partitionBy("shard").parquet(location, compression="zstd")
+    return spark.read.schema(assigned.schema).parquet(location)
+
+
+def _assign(docs: DataFrame, max_bytes: int) -> tuple[DataFrame, int]:
+    """The documents with their shards, and the number of shards."""
     hashed = boxed(docs, hash=_hash("doc_id", "text"), bytes=F.length(text_bytes()).cast("long"))
     sizes, inseparable = _sizes(hashed, max_bytes)
     if inseparable:
@@ -40,25 +56,21 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
         rehashed = materialize(marked.where("crowded").withColumn("hash", fresh))
         hashed = marked.where("crowded IS NULL").union(rehashed)
         sizes, _ = _sizes(hashed, max_bytes)
-    buckets = _split_until_fit(sizes, max_bytes)
+    buckets, measured = materialize_measured(_split_until_fit(sizes, max_bytes), n=F.count("*"), depth=F.max("depth"))
     release(sizes)
 
-    directory, global_depth = _directory(buckets)
-    located = Lookup(directory, ["slot"]).join(hashed.withColumn("slot", _prefix(global_depth)))
+    # The directory stops doubling at four slots per bucket; the few deeper buckets share a slot.
+    global_depth = min(measured["depth"] or 0, measured["n"].bit_length() + 1)
+    directory = Lookup(_directory(buckets, global_depth), ["slot"])
+    located = directory.join(hashed.withColumn("slot", _prefix(global_depth)))
     shard = F.expr(f"filter(buckets, b -> b.prefix = shiftright(hash, {HASH_BITS} - b.depth))[0]")
-    return unboxed(
+    assigned = unboxed(
         located.withColumn("bucket", shard),
         shard=F.expr("shiftleft(1L, bucket.depth) + bucket.prefix"),
         shard_depth=F.col("bucket.depth"),
         shard_bytes=F.col("bucket.bytes"),
     )
-
-
-def write_shards(docs: DataFrame, location: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
-    """Write one Parquet file per shard under the new folder ``location``, and return a scan of them."""
-    assigned = assign_shards(docs, max_bytes)
-    assigned.repartition("shard").write.partitionBy("shard").parquet(location, compression="zstd")
-    return docs.sparkSession.read.schema(assigned.schema).parquet(location)
+    return assigned, measured["n"]
 
 
 def _hash(*columns: Column | str) -> Column:
@@ -105,14 +117,9 @@ def _split_until_fit(sizes: DataFrame, max_bytes: int) -> DataFrame:
     return reduce(DataFrame.unionByName, settled)
 
 
-def _directory(buckets: DataFrame) -> tuple[DataFrame, int]:
-    """The buckets by the first bits of a hash, and how many bits that is. A shallow bucket fills several slots.
-
-    The directory stops doubling at four slots per bucket; the few deeper buckets share a slot.
-    """
-    buckets, measured = materialize_measured(buckets, count=F.count("*"), deepest=F.max("depth"))
-    bits = min(measured["deepest"] or 0, measured["count"].bit_length() + 1)
+def _directory(buckets: DataFrame, bits: int) -> DataFrame:
+    """The ``buckets`` for each value of a hash's first ``bits``. A shallow bucket fills several slots."""
     first, following = (f"shiftleft({prefix}, {HASH_BITS} - depth)" for prefix in ("prefix", "prefix + 1"))
     slots = f"sequence(shiftright({first}, {HASH_BITS - bits}), shiftright({following} - 1, {HASH_BITS - bits}))"
     entries = buckets.select(F.explode(F.expr(slots)).alias("slot"), F.struct(*buckets.columns).alias("bucket"))
-    return entries.groupBy("slot").agg(F.collect_list("bucket").alias("buckets")), bits
+    return entries.groupBy("slot").agg(F.collect_list("bucket").alias("buckets"))
