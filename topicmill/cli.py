@@ -28,9 +28,6 @@ from topicmill.streaming import vectors as vector_streams
 
 # Used unless the submitter has set them otherwise.
 DEFAULT_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
 }

@@ -46,7 +46,7 @@ def related_papers(weights: DataFrame, count: int) -> DataFrame:
     marked = large.join(vectors, "left")
     blocks = marked.where("by_stem IS NULL").selectExpr(*KEY, "entries", "'' AS term", *_ONE_TILE_FOR_ALL)
     if not large.is_empty:
-        blocks = blocks.unionByName(_by_stem(marked.where("by_stem")))
+        blocks = blocks.unionByName(_by_stem(marked.where("by_stem"), count))
 
     def search(batch: pa.RecordBatch, spans: list[tuple[int, int]]) -> Iterator[pa.RecordBatch]:
         offsets = list_offsets(batch["entries"])
@@ -71,8 +71,11 @@ def related_papers(weights: DataFrame, count: int) -> DataFrame:
     return top_per_group(distinct, KEY, [best_first("cosine"), "related_id"], count)
 
 
-def _by_stem(vectors: DataFrame) -> DataFrame:
-    """One block for each stem of a project, or a grid of them if the stem is crowded."""
+def _by_stem(vectors: DataFrame, count: int) -> DataFrame:
+    """One block for each stem of a project, or a grid of them if the stem is crowded.
+
+    Of papers with equal vectors only the first few need be offered, because no later copy could outrank them.
+    """
     allowance = f"{UNASKED_SHARE}D * aggregate(entries.unit_weight, 0D, (total, weight) -> total + weight * weight)"
     unasked = f"""aggregate(
         filter(entries, entry -> entry.df > {CROWD}),
@@ -84,9 +87,11 @@ def _by_stem(vectors: DataFrame) -> DataFrame:
     postings = vectors.selectExpr(*KEY, "entries", unasked).selectExpr("*", "inline(entries)")
     crowded = postings.where(f"df > {CROWD}")
     asking = crowded.where("last_unasked IS NULL OR struct(unit_weight, term, df) > last_unasked")
-    heaviest = top_per_group(crowded, stem, [best_first("unit_weight"), "doc_id"], CROWD).drop("rank")
+    heaviest = top_per_group(crowded, stem, [best_first("unit_weight"), "doc_id"], CROWD)
     is_strong = F.col("unit_weight") >= STRONG_WEIGHT
-    offered = crowded.where(is_strong).union(heaviest.where(~is_strong))
+    vector = F.expr("xxhash64(entries.term, CAST(entries.unit_weight AS array<float>))")
+    strong = top_per_group(crowded.where(is_strong).withColumn("copy", vector), [*stem, "copy"], ["doc_id"], count + 1)
+    offered = strong.drop("copy").union(heaviest.where(~is_strong))
     sides = asking.selectExpr(*paper, "false AS is_member").union(offered.selectExpr(*paper, "true"))
     roles = "query_tile", "member_tile", "NOT is_member AS asks", "is_member AS offered"
     grids = tile_grid(sides, stem, "doc_id", TILE_ROWS).selectExpr(*paper, *roles)

@@ -7,15 +7,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from topicmill.sources.files import Folder
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, or else Hadoop's scratch folder on the session's default file system.
@@ -69,19 +67,24 @@ def release(*frames: DataFrame) -> None:
 
 
 @contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop each action's shuffle files as it ends, instead of at some later garbage collection.
-
-    A chain of materialized steps then needs the disk of its largest step, not that of all of them.
-    """
-    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Use a setting for a while, unless the session has made its own choice."""
+    if spark.conf.get(name, None) is not None:
         yield
         return
-    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(_SHUFFLE_CLEANUP)
+        spark.conf.unset(name)
+
+
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark drop each action's shuffle files as it ends, instead of at some later garbage collection.
+
+    A chain of materialized steps then needs the disk of its largest step, not that of all of them.
+    """
+    return default_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 @contextmanager

@@ -11,9 +11,11 @@ from topicmill.operators.frames import with_null_columns
 from topicmill.operators.papers import KEY
 from topicmill.sources.snapshots import SnapshotTable
 from topicmill.sources.tables import CLUSTERS, INDEX_REQUESTS, PAPERS
-from topicmill.sources.workspace import cached
+from topicmill.sources.workspace import cached, default_setting
 from topicmill.streaming.inbox import drain
 
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Its fields are in the order that decides between two assignments of one document.
 _ASSIGNMENT = {"assignment": "struct<run_no: int, assigned_at: timestamp, cluster_no: int>"}
 _NEWEST = "max(struct(run_no, assigned_at, cluster_no))"
@@ -68,7 +70,7 @@ def monitor_requests(spark: SparkSession, inbox: str, output: str) -> DataFrame:
     """Count requests, rejections, documents touched and late arrivals by the UTC hour in which they were sent.
 
     Maintains ``hourly_counts``. Copies count once however far apart they come, so Spark's state store
-    keeps a small key for every request and for every document of an hour, without a watermark.
+    keeps a small key for every request and for every document of an hour, on disk and without a watermark.
     """
     table = SnapshotTable(spark, f"{output}/hourly_counts")
 
@@ -92,7 +94,8 @@ def monitor_requests(spark: SparkSession, inbox: str, output: str) -> DataFrame:
     )
     # Each row is two sightings, of its request and of its document, and either counts only the first time.
     sightings = requests.selectExpr("hour_start", "stack(2, request, NULL, NULL, document) AS (request, document)")
-    drain(_first_sightings(sightings), output, "hourly_counts", handle)
+    with default_setting(spark, "spark.sql.streaming.stateStore.providerClass", _STATE_ON_DISK):
+        drain(_first_sightings(sightings), output, "hourly_counts", handle)
     return table.read()
 
 
