@@ -35,7 +35,7 @@ from topicmill.sources.workspace import materialize, release, short_lived_shuffl
 # A tile holds about this many texts at most, and fewer where they have more than this many shingles together.
 TILE_TEXTS = 256
 TILE_SHINGLES = 1 << 19
-TEXTS_PER_FILE = 200_000
+TEXTS_PER_FILE = 10_000
 _MATRIX_COLUMNS = 4096
 
 Store = Callable[[DataFrame], DataFrame]
