@@ -15,6 +15,9 @@ SYLLABLES = "ba de fi go lu mé na or pi ra st tü va we xo zy".split()
 # Names that the operators use for their own working columns.
 CLASHING = "row key hash bytes slot spans digest node bucket counts copy tokens content original _salt col".split()
 
+# With these, Spark neither broadcasts nor merges nor splits anything by itself.
+UNAIDED = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def prose(seed: int, words: int) -> str:
     """Invented words in sentences and lines. Texts of different seeds share no long passage."""

@@ -5,10 +5,19 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tests.llm.support import ODD_DOCS, assert_clashing_columns_kept, documents, edited, prose, with_clashing_columns
-from tests.support import assert_same_rows, rows_of
+from tests.llm.support import (
+    ODD_DOCS,
+    UNAIDED,
+    assert_clashing_columns_kept,
+    documents,
+    edited,
+    prose,
+    with_clashing_columns,
+)
+from tests.support import assert_same_rows, rows_of, settings
 from topicmill.llm import components, dart_minhash, near_duplicates, queries
 from topicmill.llm.words import Hashes, mix
+from topicmill.operators import skew
 from topicmill.operators.frames import local_frame
 
 
@@ -65,6 +74,18 @@ def test_crowds_lose_no_link_however_they_are_tiled(spark, monkeypatch, tile_tex
     assert_same_rows(classes(spark, list(enumerate(texts))), brute_force(enumerate(texts)))
 
 
+def test_large_groups_stay_spread_out_when_no_table_fits_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 200)
+    monkeypatch.setattr(near_duplicates, "TILE_TEXTS", 16)
+    near_copies = [edited(prose(2, 150), n, n % 6) for n in range(60)]
+    rows = list(enumerate([prose(1, 30)] * 200 + near_copies + [prose(10 + n // 2, 30) for n in range(140)]))
+    with settings(spark, UNAIDED):
+        assigned = near_duplicates.assign_classes(documents(spark, rows, partitions=8))
+        found = rows_of(assigned.selectExpr("doc_id", "class_id", "kept", "spark_partition_id() AS task"))
+    assert_same_rows([row[:3] for row in found], brute_force(rows))
+    assert max(Counter(row.task for row in found).values()) < len(rows) / 4
+
+
 def test_the_threshold_is_exact_and_counts_repeats(spark):
     words = [f"w{n}" for n in range(104)]
     other = [f"v{n}" for n in range(104)]

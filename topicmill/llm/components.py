@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicmill.operators.skew import salted_join
 from topicmill.sources.workspace import materialize, materialize_measured, release
 
 EDGES = "node long, root long"
@@ -33,7 +34,7 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
             return contracted
         parents = materialize(contracted.groupBy("node").agg(F.min("root").alias("parent")))
         following = contracted.join(parents, "node").where("root != parent")
-        skipping = parents.join(parents.toDF("parent", "grandparent"), "parent", "left")
+        skipping = salted_join(parents, parents.toDF("parent", "grandparent"), ["parent"], "left")
         moves = following.selectExpr("root AS node", "parent AS root", "true AS moved").union(
             skipping.selectExpr("node", "coalesce(grandparent, parent)", "grandparent IS NOT NULL")
         )

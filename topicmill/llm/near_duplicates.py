@@ -10,11 +10,12 @@ the threshold. A class is a connected set of linked texts. No table of pairs is
    anything leave it, and tiles of the others meet, unless both lie in the group's largest class.
 
 So a crowd of near copies, or of different texts around one passage, takes linear work, and no candidate is lost.
+What is known of the largest buckets, groups and classes is broadcast, so no join gathers their members in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -30,6 +31,7 @@ from topicmill.llm.columns import boxed, text_bytes, unboxed, whole_text
 from topicmill.llm.components import EDGES, smallest_connected, spanning_stars
 from topicmill.llm.words import GOLDEN_RATIO, Hashes, enumerate_each, mix, offsets_of, spaced_words, text_chunks
 from topicmill.operators.blocks import map_blocks
+from topicmill.operators.skew import Lookup, salted_join
 from topicmill.sources.workspace import materialize, release, short_lived_shuffles
 
 # A tile holds about this many texts at most, and fewer where they have more than this many shingles together.
@@ -38,8 +40,6 @@ TILE_SHINGLES = 1 << 19
 TEXTS_PER_FILE = 10_000
 _MATRIX_COLUMNS = 4096
 
-Store = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -80,10 +80,11 @@ def assign_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     results. Other columns are kept, and replaced if they have a result's name.
     """
     texts, roots = _classify(docs, similarity)
-    class_ids, store = texts.selectExpr("node AS root", "first_id AS class_id"), _store_for(texts)
-    linked = store(roots.join(class_ids, "root").selectExpr("node", "class_id", "true AS follows"))
-    grouped = store(texts.join(linked, "node", "left").where("follows OR copies > 1").drop("buckets"))
-    rows = boxed(docs, digest=_digest(), doc_id=F.col("doc_id")).join(grouped, "digest", "left")
+    class_ids, store = texts.selectExpr("node AS root", "first_id AS class_id"), _Store(texts)
+    classes = store.by("root", roots.groupBy("root").count().join(class_ids, "root"))
+    linked = classes.join(roots).selectExpr("node", "class_id", "true AS follows")
+    grouped = texts.join(linked, "node", "left").where("follows OR copies > 1").drop("size", "buckets")
+    rows = store.by("digest", grouped, "copies").join(boxed(docs, digest=_digest(), doc_id=F.col("doc_id")), "left")
     kept = F.expr("node IS NULL OR (follows IS NULL AND doc_id <=> first_id)")
     return unboxed(rows, class_id=F.coalesce("class_id", "first_id", "doc_id"), kept=kept)
 
@@ -109,7 +110,7 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     """The distinct texts as nodes, and the roots of all nodes that are not the smallest of their class."""
     with short_lived_shuffles(docs.sparkSession):
         texts = _sketch_distinct_texts(docs, similarity)
-        store = _store_for(texts)
+        store = _Store(texts)
         members = _groups(texts, store)
         bodies = store(_bodies(docs, texts.join(members, "node", "left_semi")))
         tiles = F.expr("IF(node = leader, sequence(0L, tiles - 1), array(pmod(xxhash64(leader, node), tiles)))")
@@ -122,10 +123,18 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     return texts, roots
 
 
-def _store_for(texts: DataFrame) -> Store:
+class _Store:
     """Writes tables about some of the ``texts`` in as many files as their number calls for, not one per partition."""
-    files = max(texts.sparkSession.sparkContext.defaultParallelism, texts.count() // TEXTS_PER_FILE)
-    return lambda rows: materialize(rows.coalesce(files))
+
+    def __init__(self, texts: DataFrame):
+        self._files = max(texts.sparkSession.sparkContext.defaultParallelism, texts.count() // TEXTS_PER_FILE)
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return materialize(rows.coalesce(self._files))
+
+    def by(self, key: str, groups: DataFrame, members: str = "count") -> Lookup:
+        """A table with a row per group, to be joined to the groups' rows, which the column ``members`` counts."""
+        return Lookup(groups.coalesce(self._files), [key], popularity=members)
 
 
 def _sketch_distinct_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -156,15 +165,15 @@ def _tile_count(selected: str = "true") -> Column:
     return F.expr(f"ceil(sum(IF({selected}, {share}, 0)))")
 
 
-def _groups(texts: DataFrame, store: Store) -> DataFrame:
+def _groups(texts: DataFrame, store: _Store) -> DataFrame:
     """The nodes of all buckets that have the same smallest node, their ``leader``, and the ``tiles`` they need."""
     bucketed = texts.where("size > 0").select("node", "size", F.explode("buckets").alias("bucket"))
-    ends = bucketed.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-    leaders = store(ends.where("leader != last").drop("last"))
-    members = store(bucketed.join(leaders, "bucket").select("leader", "node", "size").distinct())
-    tiles = store(members.groupBy("leader").agg(_tile_count().alias("tiles")))
-    groups = store(members.join(tiles, "leader"))
-    release(leaders, members, tiles)
+    buckets = bucketed.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("count"))
+    leaders = store.by("bucket", buckets.where("count > 1"))
+    members = store(leaders.join(bucketed).select("leader", "node", "size").distinct())
+    tiles = store.by("leader", members.groupBy("leader").agg(_tile_count().alias("tiles"), F.count("*").alias("count")))
+    groups = store(tiles.join(members).drop("count"))
+    release(leaders.table, members, tiles.table)
     return groups
 
 
@@ -184,7 +193,7 @@ def _links(blocks: DataFrame, bodies: DataFrame, similarity: Similarity) -> Data
             edges.append(spanning_stars(nodes[start + left], nodes[start + right]))
         yield pa.concat_batches(edges)
 
-    return map_blocks(blocks.join(bodies, "node"), ["leader", "block"], [], link, EDGES)
+    return map_blocks(salted_join(blocks, bodies, ["node"]), ["leader", "block"], [], link, EDGES)
 
 
 def _similar_pairs(tokens: Hashes, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -207,7 +216,7 @@ def _similar_pairs(tokens: Hashes, threshold: float) -> tuple[np.ndarray, np.nda
 
 
 def _meetings_across_tiles(
-    members: DataFrame, roots: DataFrame, bodies: DataFrame, similarity: Similarity, store: Store
+    members: DataFrame, roots: DataFrame, bodies: DataFrame, similarity: Similarity, store: _Store
 ) -> DataFrame | None:
     """Blocks in which every two texts of a group meet that could still join two classes; None if there are none.
 
@@ -217,18 +226,19 @@ def _meetings_across_tiles(
         return None
     members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     largest = F.max_by("root", F.struct("count", "root")).alias("main")
-    classes = members.groupBy("leader", "root").count().groupBy("leader").agg(largest, F.count("*").alias("classes"))
-    mixed = members.join(store(classes.where("classes > 1")), "leader")
+    totals = F.count("*").alias("classes"), F.sum("count").alias("count")
+    classes = members.groupBy("leader", "root").count().groupBy("leader").agg(largest, *totals)
+    mixed = store.by("leader", classes.where("classes > 1")).join(members)
     mixed = store(mixed.selectExpr("main AS leader", "node", "size", "root != main AS outside").distinct())
 
     hopeful = store(mixed.join(_without_possible_match(mixed, bodies, similarity), ["leader", "node"], "left_anti"))
     if hopeful.where("outside").isEmpty():
         return None
     counts = _tile_count("outside").alias("outer"), _tile_count("NOT outside").alias("inner")
-    tiles = hopeful.groupBy("leader").agg(*counts)
+    tiles = store.by("leader", hopeful.groupBy("leader").agg(*counts, F.count("*").alias("count")).where("outer > 0"))
     partners = "filter(sequence(0L, outer + IF(outside, inner, 0) - 1), other -> other != tile OR outer + inner = 1)"
     return (
-        hopeful.join(store(tiles.where("outer > 0")), "leader")
+        tiles.join(hopeful)
         .withColumn("tile", F.expr("IF(outside, pmod(xxhash64(node), outer), outer + pmod(xxhash64(node), inner))"))
         .withColumn("other", F.explode(F.expr(partners)))
         .selectExpr("node", "leader", "greatest(tile, other) * outer + least(tile, other) AS block")
