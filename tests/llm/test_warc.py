@@ -1,15 +1,17 @@
 import base64
 import gzip
 import hashlib
+from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
 
-from tests.llm.support import prose, with_clashing_columns
-from tests.support import assert_same_rows, rows_of
+from tests.llm.support import UNAIDED, prose, with_clashing_columns
+from tests.support import assert_same_rows, rows_of, settings
 from topicmill.llm import queries, warc
 from topicmill.llm.tables import PAGES
+from topicmill.operators import skew
 from topicmill.operators.frames import local_frame
 
 # Made-up pages. One tries to forge a header, and one holds what looks like a record.
@@ -70,6 +72,17 @@ def test_an_empty_table(spark, output):
     assert warc.read_records(output, warc.write_archive(pages(spark, []), output)).collect() == []
 
 
+def test_a_payload_that_half_the_pages_share_is_archived_by_many_tasks(spark, output, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 500)
+    rows = [(n, f"http://a.test/{n}", SHARED if n < 200 else f"<p>{n // 2}</p>") for n in range(400)]
+    with settings(spark, UNAIDED):
+        index = warc.write_archive(pages(spark, rows).repartition(8), output)
+        found = rows_of(warc.read_records(output, index).select("page_id", "refers_to"))
+    largest = {html: n for n, _, html in rows}
+    assert_same_rows(found, [(n, None if largest[html] == n else largest[html]) for n, _, html in rows])
+    assert max(Counter(row.file for row in index.collect()).values()) < len(rows) / 4
+
+
 def test_the_query_on_generated_pages(generated):
     expected = [(page.page_id, len(page.html.encode()), digest(page.html)) for page in generated.table("pages")]
     assert_same_rows([row[:3] for row in generated.run(queries.archived_pages)], expected)

@@ -27,9 +27,8 @@ from pyspark.sql.types import StructType
 from topicmill.llm.columns import text_bytes
 from topicmill.llm.words import runs_of_size, text_chunks
 from topicmill.operators.frames import spread_out
-from topicmill.operators.skew import salted_join
+from topicmill.operators.skew import lookup_join, salted_join
 from topicmill.sources.files import Folder
-from topicmill.sources.workspace import materialize
 
 FILE_BYTES = 1 << 30
 COMPRESSION_LEVEL = 6
@@ -65,6 +64,7 @@ def write_archive(
     are all responses. Null html is empty, and a null or empty URL is archived as about:blank. Other columns are
     ignored. An empty table gives an empty index and no files.
 
+    Pages with the most common payloads are written where they are read, so their copies never meet in one task.
     Each attempt of a task writes files of its own, and the index names only those of attempts that succeeded.
     """
     spark = pages.sparkSession
@@ -78,7 +78,7 @@ def write_archive(
         .agg(F.max(F.struct("page_id", "record_id", "url")).alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    records = rows.join(materialize(originals), "content", "left").selectExpr(
+    records = lookup_join(rows, originals, ["content"], "left", popularity="copies").selectExpr(
         "page_id", "url", "record_id", "payload", "IF(page_id <=> original.page_id, NULL, original) AS original"
     )
 
