@@ -11,9 +11,12 @@ from topicmill.llm import (
     quality_classifier,
     quality_rules,
     repeated_text,
+    repeated_windows,
     sentence_pieces,
     sharding,
+    source_divergence,
     token_counts,
+    vector_codes,
     warc,
 )
 from topicmill.llm.tables import BENCHMARK, CONVERSATIONS, PAGES
@@ -61,6 +64,39 @@ def remove_repeats(spark: SparkSession, documents: str, output: str, length: int
     _write(repeated_text.remove_repeats(spark.read.parquet(documents), length), output)
 
 
+def remove_repeated_words(
+    spark: SparkSession, documents: str, output: str, words: int = repeated_windows.WINDOW_WORDS
+) -> None:
+    """Write documents without the runs of so many words that have occurred before. The first occurrence stays."""
+    _write(repeated_windows.remove_repeated_windows(spark.read.parquet(documents), words), output)
+
+
+def audit_sources(
+    spark: SparkSession, documents: str, output: str, min_documents: int = 10, top_terms: int = 10
+) -> DataFrame:
+    """Write how far each source lies from the others of its language and which terms it overuses; list the worst."""
+    report = _write(source_divergence.audit(spark.read.parquet(documents), min_documents, top_terms), output)
+    return report.where("part = 'pair' AND rank = 1").orderBy("value", ascending=False)
+
+
+def learn_codebooks(
+    spark: SparkSession, embeddings: str, model: str, parts: int = vector_codes.PARTS, rounds: int = vector_codes.ROUNDS
+) -> None:
+    """Learn codebooks that compress an embedding to one byte per part, and save them."""
+    vector_codes.fit(spark.read.parquet(embeddings), parts=parts, rounds=rounds).save(spark, model)
+
+
+def compress_embeddings(spark: SparkSession, embeddings: str, model: str, output: str) -> None:
+    """Write embeddings with a code and its error in place of the vector."""
+    _write(vector_codes.Codebooks.load(spark, model).encode(spark.read.parquet(embeddings)).drop("embedding"), output)
+
+
+def restore_embeddings(spark: SparkSession, codes: str, model: str, output: str) -> None:
+    """Write compressed embeddings with the vector that each code stands for in its place."""
+    embedding = vector_codes.Codebooks.load(spark, model).decode("code")
+    _write(spark.read.parquet(codes).withColumn("embedding", embedding).drop("code"), output)
+
+
 def decontaminate(spark: SparkSession, documents: str, benchmark: str, output: str) -> None:
     """Write the documents that copy no benchmark item."""
     _write(decontamination.remove_contaminated(spark.read.parquet(documents), BENCHMARK.read(spark, benchmark)), output)
@@ -113,7 +149,12 @@ COMMANDS = (
     keep_by_score,
     deduplicate,
     remove_repeats,
+    remove_repeated_words,
     decontaminate,
+    audit_sources,
+    learn_codebooks,
+    compress_embeddings,
+    restore_embeddings,
     count_tokens,
     encode,
     decode,

@@ -11,15 +11,18 @@ from topicmill.llm import (
     quality_classifier,
     quality_rules,
     repeated_text,
+    repeated_windows,
     sentence_pieces,
     sharding,
+    source_divergence,
     token_counts,
+    vector_codes,
     warc,
 )
 from topicmill.llm.columns import text_bytes
-from topicmill.llm.tables import BENCHMARK, LABELS, PAGES
+from topicmill.llm.tables import BENCHMARK, EMBEDDINGS, LABELS, PAGES
 from topicmill.sources.tables import DOCUMENTS
-from topicmill.sources.workspace import new_location
+from topicmill.sources.workspace import materialize, new_location
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +104,27 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
 
 
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source lies from the others of its language, and the ten terms that it overuses most."""
+    return source_divergence.audit(DOCUMENTS.load(spark, data_dir, spread=True))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's four-byte code, with its own error and that of its label, and a digest of the codebooks."""
+    embeddings = EMBEDDINGS.load(spark, data_dir, spread=True)
+    codebooks = vector_codes.fit(embeddings)
+    coded = materialize(codebooks.encode(embeddings).drop("embedding"))
+    return vector_codes.with_group_errors(coded, "label", "label_error").selectExpr(
+        "vec_id", "lower(hex(code)) AS code", "error", "label_error", f"'{codebooks.digest()}' AS codebooks_sha256"
+    )
+
+
+def repeated_word_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in runs of twenty that have occurred before, and a digest of the rest."""
+    found = repeated_windows.find_repeated_windows(_texts(spark, data_dir))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that are not held out."""
     return LABELS.load(spark, data_dir).where(~_held_out())

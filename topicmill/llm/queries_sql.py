@@ -36,3 +36,58 @@ SELECT doc_id,
            AND NOT contains(lower(body), 'lorem ipsum') AS kept
 FROM texts LEFT JOIN repeats USING (row_no)
 """
+
+SOURCE_DIVERGENCES = r"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS body
+    FROM documents
+), tokens AS (
+    SELECT row_no, lang, source, unnest(regexp_extract_all(body, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM texts
+), vocabulary AS (
+    SELECT lang, term, count(*) AS lang_uses FROM tokens GROUP BY ALL HAVING count(DISTINCT row_no) >= 10
+), sources AS (
+    SELECT DISTINCT lang, source FROM texts
+), counts AS (
+    SELECT lang, source, term, lang_uses::HUGEINT AS lang_uses, count(row_no)::HUGEINT AS uses
+    FROM sources JOIN vocabulary USING (lang) LEFT JOIN tokens USING (lang, source, term) GROUP BY ALL
+), shares AS (
+    SELECT lang, source, term, uses,
+           1 + 1000000000 * (uses + 2) // sum(uses + 2) OVER own AS p,
+           1 + 1000000000 * (lang_uses + 2) // sum(lang_uses + 2) OVER own AS q
+    FROM counts WINDOW own AS (PARTITION BY lang, source)
+), differences AS (
+    SELECT lang, a.source, b.source AS item, (a.p - b.p) * (a.p - b.p) // (a.p + b.p) AS difference
+    FROM shares a JOIN shares b USING (lang, term)
+    UNION ALL
+    SELECT lang, a.source, b.source, 0 FROM sources a JOIN sources b USING (lang)
+), items AS (
+    SELECT lang, source, 'pair' AS part, item, sum(difference)::BIGINT AS value
+    FROM differences WHERE source != item GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, ((p - q) * (p - q) // (p + q))::BIGINT FROM shares WHERE uses > 0 AND p > q
+)
+SELECT *, (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 10
+"""
+
+REPEATED_WORD_RUNS = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+), words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words FROM texts
+), windows AS (
+    SELECT doc_id, place, string_agg(word, ' ') OVER next AS phrase
+    FROM words WINDOW next AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
+    QUALIFY place + 19 <= n_words
+), covered AS (
+    SELECT doc_id, unnest(range(place, place + 20)) AS place
+    FROM (FROM windows QUALIFY row_number() OVER (PARTITION BY phrase ORDER BY doc_id, place) > 1)
+), kept AS (
+    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS body
+    FROM words ANTI JOIN covered USING (doc_id, place) GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, n_words - coalesce(n_kept, 0) AS n_removed,
+       sha256(coalesce(body, '')) AS kept_sha256
+FROM texts LEFT JOIN kept USING (doc_id)
+"""
