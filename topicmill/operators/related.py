@@ -1,123 +1,178 @@
-"""The most similar papers of the same project, for every paper."""
+"""The most similar papers of the same project, for every paper: exactly, or at a measured recall.
+
+A small project is compared in one block. A large one is searched through the lists of its stems:
+
+1. A cheap first look gives every paper a floor, the cosine of the last of its best matches so far.
+2. With stems ordered from rare to common, a paper's ``rest`` at a stem is its vector's length from there on. The
+   cosine of two papers is at most the product of their rests at the first stem that they share (the l2-norm bound of
+   Anastasiu and Karypis 2015). So a paper need only visit the lists where that product can reach its floor.
+3. For a recall below 1, the exact answers for a sample of each project tell by what margin the product has to
+   exceed the floor.
+
+A paper whose visits would cost more than a scan of its project scans it instead. Long lists are cut into tiles, so
+no task holds a whole stem, and no list or paper has a limit on its candidates.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.functions.arrays import list_offsets
-from topicmill.functions.numbers import SCORE_DECIMALS, best_first
+from topicmill.functions.arrays import list_offsets, list_values
+from topicmill.functions.numbers import NOISE, SCORE_DECIMALS, best_first, draw
+from topicmill.functions.sparse import SparseRows, dot_products
 from topicmill.operators.blocks import best_columns, map_blocks, tile_grid
 from topicmill.operators.papers import KEY
-from topicmill.operators.skew import Lookup, top_per_group
-from topicmill.sources.workspace import materialize
-
-# A stem that more papers of a project hold is crowded. So many of them, the heaviest, are always offered for it,
-# and so is every paper in which it weighs STRONG_WEIGHT or more.
-CROWD = 512
-STRONG_WEIGHT = 0.25
-
-# A paper asks for all its stems but the lightest crowded ones, up to this share of its shared stems' squared weight.
-UNASKED_SHARE = 0.15
+from topicmill.operators.recall import DEFAULT_RECALL, RecallTarget
+from topicmill.operators.skew import Lookup, lookup_join, top_per_group
+from topicmill.sources.workspace import materialize, materialize_measured
 
 # A block holds about this many papers that ask and as many that are offered.
 TILE_ROWS = 512
 
-# A term in more papers of a block than this is multiplied as a dense column.
-_DENSE_FROM = 24
+# In the first look, a paper meets a tile of its project and a tile for each of so many of its heaviest stems.
+FIRST_STEMS = 4
+
+# The holders of a stem that fills more than a tile are put on this many lists, by the size of their rest.
+LEVELS = 8
 
-_ONE_TILE_FOR_ALL = "0L AS query_tile", "0L AS member_tile", "true AS asks", "true AS offered"
+# Sending a paper to a list costs about as much as comparing it with so many others.
+VISIT_COST = 128
 
+_PAIR, _LIST = [*KEY, "related_id"], ["project_id", "list"]
+_COPIES = ["project_id", "vector_hash", "vector_check"]
+_VECTOR = [*KEY, "terms", "weights", "floor"]
 
-def related_papers(weights: DataFrame, count: int) -> DataFrame:
+
+def related_papers(weights: DataFrame, count: int, recall: float = DEFAULT_RECALL) -> DataFrame:
     """Up to ``count`` rows per paper with ``rank``, ``related_id`` and the pair's true, positive ``cosine``.
 
-    A paper gets the best of the papers that are offered for the stems it asks for. That is exact unless stems
-    are crowded. A project too small to have any is compared in one block instead of one per stem.
+    Every project gets at least the share ``recall`` of its exact answer; 1 gives all of it. Of papers with equal
+    vectors only the first ``count`` + 1 take part: no later copy could outrank them, and all get the last one's answer.
     """
-    lightest_first = F.expr("sort_array(collect_list(struct(unit_weight, term, df))) AS entries")
-    vectors = materialize(weights.where("df > 1").groupBy(KEY).agg(lightest_first))
-    sizes = vectors.groupBy("project_id").agg(F.expr(f"count(*) > {min(CROWD, TILE_ROWS)} AS by_stem"))
-    large = Lookup(sizes.where("by_stem"), ["project_id"])
-    marked = large.join(vectors, "left")
-    blocks = marked.where("by_stem IS NULL").selectExpr(*KEY, "entries", "'' AS term", *_ONE_TILE_FOR_ALL)
+    target, vectors = RecallTarget(recall), materialize(_vectors(weights))
+    firsts = top_per_group(vectors, _COPIES, ["doc_id"], count + 1).withColumnRenamed("rank", "copy_no")
+    papers, measured = materialize_measured(firsts, crowds=F.expr(f"count_if(copy_no > {count})"))
+    sizes = papers.groupBy("project_id").agg(F.expr("count(*) AS project_size"))
+    large = Lookup(sizes.where(f"project_size > {TILE_ROWS}"), ["project_id"], "project_size")
+    sized = large.join(papers, "left")
+    matches = _best_in_blocks(sized.where("project_size IS NULL").select(_VECTOR), ["project_id"], count)
     if not large.is_empty:
-        blocks = blocks.unionByName(_by_stem(marked.where("by_stem"), count))
+        matches = matches.union(_search_lists(sized.where("project_size IS NOT NULL"), count, target))
+    best = _ranked(matches, count)
+    return _with_later_copies(materialize(best), papers, vectors, count) if measured["crowds"] else best
+
+
+def _vectors(weights: DataFrame) -> DataFrame:
+    """A row per paper, with the stems that it shares as hashed ``terms``, and the ``lists`` that it is on."""
+    rest = "sqrt(sum(unit_weight * unit_weight) OVER (PARTITION BY project_id, doc_id ORDER BY df DESC, term DESC))"
+    own_list = f"xxhash64(term, IF(df > {TILE_ROWS}, ceil(float(rest) * {LEVELS}), 0L))"
+    entry = f"struct(xxhash64(term) AS term, unit_weight, struct({own_list} AS list, rest) AS listed)"
+    shared = weights.where("df > 1").withColumn("rest", F.expr(rest))
+    return (
+        shared.groupBy(KEY)
+        .agg(F.expr(f"sort_array(collect_list({entry})) AS entries"))
+        .selectExpr(*KEY, "entries.term AS terms", "entries.unit_weight AS weights", "entries.listed AS lists")
+        .withColumn("rounded", F.expr("transform(weights, weight -> rint(weight * 1e12))"))
+        .selectExpr("*", "xxhash64(terms, rounded) AS vector_hash", "xxhash64(rounded, terms) AS vector_check")
+        .selectExpr("* EXCEPT (rounded)", "0D AS floor")
+    )
+
+
+def _search_lists(papers: DataFrame, count: int, target: RecallTarget) -> DataFrame:
+    known = materialize(_ranked(_first_look(papers, count), count))
+    floors = known.where(f"rank = {count}").selectExpr(*KEY, f"greatest(cosine - {2 * NOISE}, 0D) AS floor")
+    papers = materialize(papers.drop("floor").join(floors, KEY, "left").fillna(0.0, "floor"))
+    postings = papers.selectExpr(*KEY, "project_size", "floor", "inline(lists)")
+    lists = postings.groupBy(_LIST).agg(F.expr("count(*) AS holders"), F.expr("max(rest) AS greatest_rest"))
+    margin = F.expr("float(coalesce(try_divide(rest * greatest_rest, floor), double('Infinity')))")
+    visits = lookup_join(postings, lists, _LIST, popularity="holders").withColumn("margin", margin).where("margin >= 1")
+    if not target.is_exact:
+        sample = top_per_group(papers, ["project_id"], [draw("doc_id"), "doc_id"], target.sample_size)
+        truth = materialize(_ranked(_scan(sample, papers, count), count))
+        needed = _needed_margins(truth, known, visits, postings, target)
+        visits = lookup_join(visits, needed, ["project_id"]).where("margin >= needed").join(truth, KEY, "left_anti")
+        known = known.union(truth)
+    return known.drop("rank").union(_pay_visits(papers, visits, count))
+
+
+def _first_look(papers: DataFrame, count: int) -> DataFrame:
+    heaviest = "sort_array(arrays_zip(CAST(weights AS array<float>), terms), false).terms"
+    filed = papers.selectExpr(*_VECTOR, f"explode(array_append(slice({heaviest}, 1, {FIRST_STEMS}), 0L)) AS list")
+    crowded = filed.groupBy(_LIST).agg(F.expr(f"ceil(count(*) / {TILE_ROWS}) AS tiles")).where("tiles > 1")
+    tile = F.expr("pmod(xxhash64(doc_id, list), coalesce(tiles, 1))")
+    tiled = lookup_join(filed, crowded, _LIST, "left", "tiles").withColumn("tile", tile)
+    return _best_in_blocks(tiled, [*_LIST, "tile"], count)
+
+
+def _needed_margins(
+    truth: DataFrame, known: DataFrame, visits: DataFrame, postings: DataFrame, target: RecallTarget
+) -> DataFrame:
+    """Per project, the greatest margin at which the sampled papers still find enough of their true matches."""
+    listed = postings.selectExpr(*_LIST, "doc_id AS related_id").join(truth.select(_PAIR), ["project_id", "related_id"])
+    met = listed.join(visits, [*KEY, "list"]).select(*_PAIR, "margin")
+    met_already = truth.join(known, _PAIR, "left_semi").selectExpr(*_PAIR, "float('Infinity')")
+    margins = met.union(met_already).groupBy(_PAIR).agg(F.expr("max(margin) AS margin"))
+    place = f"int(least(ceil(count(*) * {target.needed_in_sample()}D), count(*)))"
+    needed = F.expr(f"element_at(sort_array(collect_list(margin), false), {place}) AS needed")
+    return margins.groupBy("project_id").agg(needed)
+
+
+def _pay_visits(papers: DataFrame, visits: DataFrame, count: int) -> DataFrame:
+    """List 0 stands for a whole project. Papers are offered only on the lists that somebody visits."""
+    route = f"IF(sum(holders + {VISIT_COST}) > max(project_size), array(0L), collect_list(list)) AS route"
+    routes = materialize(visits.groupBy(KEY).agg(F.expr(route)))
+    visited = routes.selectExpr("project_id", "explode(route) AS list").distinct()
+    offered = papers.selectExpr(*_VECTOR, "explode(array_append(lists.list, 0L)) AS list")
+    asking = papers.join(routes, KEY).selectExpr(*_VECTOR, "explode(route) AS list")
+    return _meet(asking, lookup_join(offered, visited, _LIST), count)
+
+
+def _scan(asking: DataFrame, papers: DataFrame, count: int) -> DataFrame:
+    return _meet(*(side.withColumn("list", F.expr("0L")) for side in (asking, papers)), count)
+
+
+def _meet(asking: DataFrame, offered: DataFrame, count: int) -> DataFrame:
+    columns = [*_VECTOR, "list"]
+    rows = asking.selectExpr(*columns, "false AS is_member").union(offered.selectExpr(*columns, "true"))
+    return _best_in_blocks(tile_grid(rows, _LIST, "doc_id", TILE_ROWS), [*_LIST, "query_tile", "member_tile"], count)
+
+
+def _best_in_blocks(rows: DataFrame, block: Sequence[str], count: int) -> DataFrame:
+    """Each asking paper's best matches above its floor. Without ``is_member``, every paper asks and is offered."""
+    sides = ["is_member"] if "is_member" in rows.columns else []
 
     def search(batch: pa.RecordBatch, spans: list[tuple[int, int]]) -> Iterator[pa.RecordBatch]:
-        offsets = list_offsets(batch["entries"])
-        values, terms, _ = batch["entries"].flatten().flatten()
-        values, terms = values.to_numpy(), terms.dictionary_encode().indices.to_numpy()
-        asks, offered = (batch[role].to_numpy(False) for role in ("asks", "offered"))
+        vectors = SparseRows(list_offsets(batch["terms"]), list_values(batch["terms"]), list_values(batch["weights"]))
         ids, found = batch["doc_id"].dictionary_encode().indices.to_numpy(), []
         for start, stop in spans:
-            held = slice(offsets[start], offsets[stop])
-            cosines = _cosines(np.diff(offsets[start : stop + 1]), terms[held], values[held])
-            cosines *= asks[start:stop, None] & offered[start:stop] & (ids[start:stop, None] != ids[start:stop])
+            asking = offered = slice(start, stop)
+            if sides:
+                border = start + batch["is_member"][start:stop].false_count
+                asking, offered = slice(start, border), slice(border, stop)
+            cosines = dot_products(vectors[asking], vectors[offered]) * (ids[asking, None] != ids[offered])
             best = best_columns(np.where(cosines > 0, np.rint(cosines * 10.0**SCORE_DECIMALS), -1), count)
-            paper = np.repeat(np.arange(stop - start), best.shape[1])
-            found.append((paper + start, best.ravel() + start, cosines[paper, best.ravel()]))
+            paper = np.repeat(np.arange(len(best)), best.shape[1])
+            found.append((paper + asking.start, best.ravel() + offered.start, cosines[paper, best.ravel()]))
         paper, related, cosine = map(np.concatenate, zip(*found))
         matches = batch.select(KEY).take(paper).append_column("related_id", batch["doc_id"].take(related))
-        yield matches.append_column("cosine", pa.array(cosine)).filter(cosine > 0)
+        yield matches.append_column("cosine", pa.array(cosine)).filter(cosine > batch["floor"].to_numpy()[paper])
 
     schema = "project_id string, doc_id string, related_id string, cosine double"
-    matches = map_blocks(blocks, ["project_id", "term", "query_tile", "member_tile"], ["doc_id"], search, schema)
-    distinct = matches.repartition(*KEY).groupBy(*KEY, "related_id").agg(F.expr("max(cosine) AS cosine"))
-    return top_per_group(distinct, KEY, [best_first("cosine"), "related_id"], count)
+    return map_blocks(rows, block, [*sides, "doc_id"], search, schema)
 
 
-def _by_stem(vectors: DataFrame, count: int) -> DataFrame:
-    """One block for each stem of a project, or a grid of them if the stem is crowded.
+def _ranked(matches: DataFrame, count: int) -> DataFrame:
+    distinct = matches.repartition(*KEY).groupBy(_PAIR).agg(F.expr("max(cosine) AS cosine"))
+    return top_per_group(distinct, KEY, [best_first("cosine"), "related_id"], count)
 
-    Of papers with equal vectors only the first few need be offered, because no later copy could outrank them.
-    """
-    allowance = f"{UNASKED_SHARE}D * aggregate(entries.unit_weight, 0D, (total, weight) -> total + weight * weight)"
-    unasked = f"""aggregate(
-        filter(entries, entry -> entry.df > {CROWD}),
-        named_struct('left', {allowance}, 'upto', get(entries, -1)),
-        (so_far, entry) -> named_struct(
-            'left', so_far.left - power(entry.unit_weight, 2),
-            'upto', IF(so_far.left >= power(entry.unit_weight, 2), entry, so_far.upto))).upto AS last_unasked"""
-    stem, paper = ["project_id", "term"], [*KEY, "entries", "term"]
-    postings = vectors.selectExpr(*KEY, "entries", unasked).selectExpr("*", "inline(entries)")
-    crowded = postings.where(f"df > {CROWD}")
-    asking = crowded.where("last_unasked IS NULL OR struct(unit_weight, term, df) > last_unasked")
-    heaviest = top_per_group(crowded, stem, [best_first("unit_weight"), "doc_id"], CROWD)
-    is_strong = F.col("unit_weight") >= STRONG_WEIGHT
-    vector = F.expr("xxhash64(entries.term, CAST(entries.unit_weight AS array<float>))")
-    strong = top_per_group(crowded.where(is_strong).withColumn("copy", vector), [*stem, "copy"], ["doc_id"], count + 1)
-    offered = strong.drop("copy").union(heaviest.where(~is_strong))
-    sides = asking.selectExpr(*paper, "false AS is_member").union(offered.selectExpr(*paper, "true"))
-    roles = "query_tile", "member_tile", "NOT is_member AS asks", "is_member AS offered"
-    grids = tile_grid(sides, stem, "doc_id", TILE_ROWS).selectExpr(*paper, *roles)
-    return postings.where(f"df <= {CROWD}").selectExpr(*paper, *_ONE_TILE_FOR_ALL).union(grids)
-
-
-def _cosines(lengths: np.ndarray, terms: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Dot products between all the sparse rows of one block, with zeros on the diagonal."""
-    size = len(lengths)
-    by_term = np.argsort(terms, kind="stable")
-    rows, values = np.repeat(np.arange(size), lengths)[by_term], values[by_term]
-    _, column, holders = np.unique(terms[by_term], return_inverse=True, return_counts=True)
-
-    is_common = holders > _DENSE_FROM
-    common = is_common[column]
-    dense = np.zeros((size, is_common.sum()))
-    dense[rows[common], np.cumsum(is_common)[column[common]] - 1] = values[common]
-
-    # The holders of a rare term lie side by side, so its pairs are entries a short gap apart.
-    rows, column, values = rows[~common], column[~common], values[~common]
-    upper, entry = np.zeros(size * size), np.arange(len(rows))
-    for gap in range(1, min(size, _DENSE_FROM)):
-        entry = entry[entry + gap < len(rows)]
-        entry = entry[column[entry] == column[entry + gap]]
-        np.add.at(upper, rows[entry] * size + rows[entry + gap], values[entry] * values[entry + gap])
-    upper = upper.reshape(size, size)
-    cosines = dense @ dense.T + upper + upper.T
-    np.fill_diagonal(cosines, 0)
-    return cosines
+
+def _with_later_copies(best: DataFrame, papers: DataFrame, vectors: DataFrame, count: int) -> DataFrame:
+    last_copies = papers.where(f"copy_no > {count}").select(*_COPIES, "doc_id")
+    answers = last_copies.join(best, KEY).withColumnRenamed("doc_id", "last_id")
+    later = lookup_join(vectors.select(*_COPIES, "doc_id"), answers, _COPIES).where("doc_id > last_id")
+    return best.union(later.select(best.columns))
