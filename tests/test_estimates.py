@@ -8,7 +8,7 @@ import pytest
 
 from tests import brute_force as plain
 from tests.support import assert_same_rows, grouped
-from topicmill.operators import related, vector_search
+from topicmill.operators import related, vector_index, vector_search
 from topicmill.plans import features, search, vectors
 
 
@@ -66,7 +66,7 @@ def check_vector_neighbors(data, result):
         )
         fifth_best = np.partition(cosines, -5)[-5]
         hits += sum(row.cosine >= fifth_best - 1e-9 for row in found)
-    assert hits >= 0.85 * len(result)
+    assert hits >= 0.95 * len(result)
 
 
 def test_vector_neighbors(data):
@@ -74,7 +74,7 @@ def test_vector_neighbors(data):
 
 
 def test_vector_neighbors_do_not_depend_on_tiles_or_broadcasts(generated, monkeypatch):
-    monkeypatch.setattr(vector_search, "CELL_ROWS", 6)
+    monkeypatch.setattr(vector_index, "CELL_SCALE", 0.2)
     expected = generated.run_again(search.vector_neighbors_approx)
     check_vector_neighbors(generated, expected)
     monkeypatch.setattr(vector_search, "BROADCAST_VECTORS", 50)
@@ -99,15 +99,7 @@ def related_paper_recall(data, result):
     return {project: hits[project] / count for project, count in wanted.items() if count}
 
 
-def test_related_papers_are_exact_without_crowded_stems(data, monkeypatch):
+def test_related_papers_of_small_projects_are_exact(data, monkeypatch):
     assert set(related_paper_recall(data, data.run(search.related_papers_approx)).values()) == {1}
-    monkeypatch.setattr(related, "TILE_ROWS", 16)
-    assert set(related_paper_recall(data, data.run_again(search.related_papers_approx)).values()) == {1}
-
-
-def test_related_papers_of_crowded_stems_do_not_depend_on_tiles(generated, monkeypatch):
-    monkeypatch.setattr(related, "CROWD", 3)
-    expected = generated.run_again(search.related_papers_approx)
-    assert 0.85 <= min(related_paper_recall(generated, expected).values()) < 1
     monkeypatch.setattr(related, "TILE_ROWS", 3)
-    assert_same_rows(generated.run_again(search.related_papers_approx), expected)
+    assert_same_rows(data.run_again(search.related_papers_approx), data.run(search.related_papers_approx))

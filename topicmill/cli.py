@@ -12,6 +12,7 @@ from topicmill.jobs import (
     folders,
     index,
     keyword_search,
+    neighbors,
     papers,
     post_clusters,
     posts,
@@ -76,6 +77,9 @@ COMMANDS = (
     keyword_search.build_search_index,
     keyword_search.search_project,
     keyword_search.search_all_projects,
+    neighbors.build_vector_index,
+    neighbors.find_neighbors,
+    neighbors.relate_papers,
     papers.cluster_papers,
     papers.assign_unclustered,
     posts.unpack_posts,

@@ -15,6 +15,9 @@ from topicmill.operators.skew import lookup_join
 
 BlockKernel = Callable[[pa.RecordBatch, list[tuple[int, int]]], Iterable[pa.RecordBatch]]
 
+# Sorting a row is cheaper than picking more than this many maxima from it one by one.
+_SORT_FROM = 128
+
 
 def map_blocks(
     rows: DataFrame, block: Sequence[str], order: Sequence[str], kernel: BlockKernel, schema: str
@@ -70,6 +73,8 @@ def tile_grid(rows: DataFrame, cell: Sequence[str], key: str, tile_rows: int) ->
 
 def best_columns(levels: np.ndarray, count: int) -> np.ndarray:
     """Each row's ``count`` greatest columns, best first, ties to the left. Overwrites ``levels``."""
+    if count > _SORT_FROM:
+        return np.argsort(-levels, axis=1, kind="stable")[:, :count]
     rows = np.arange(len(levels))
     best = np.empty((len(levels), min(count, levels.shape[1])), dtype=np.int64)
     for place in range(best.shape[1]):

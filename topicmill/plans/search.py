@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from topicmill.functions.numbers import NOISE
 from topicmill.functions.text import english_terms
 from topicmill.functions.vectors import euclidean_norm, has_direction
-from topicmill.jobs import folders
+from topicmill.jobs import folders, neighbors
 from topicmill.operators import dct, term_centres, text_search, tfidf, vector_search
 from topicmill.operators.papers import KEY, project_weights
 from topicmill.operators.posts import post_terms, split_by_age
 from topicmill.operators.related import related_papers
 from topicmill.operators.similar_pairs import similar_pairs
+from topicmill.operators.vector_index import approximate_neighbors
+from topicmill.plans.arrivals import older_and_newer
 from topicmill.sources.tables import (
     FEATURE_VECTORS,
     PAPERS,
@@ -44,10 +46,23 @@ def vector_cosine_topk(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_neighbors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five close neighbours for every vector of the collection."""
     vectors = _directions(spark, data_dir, FEATURE_VECTORS).withColumnRenamed("features", "vector")
-    top = vector_search.approximate_neighbors(vectors, 5)
+    top = approximate_neighbors(vectors, 5)
     return top.selectExpr("id AS vector_id", "rank", "neighbor AS neighbor_id", "cosine")
 
 
+def vector_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten neighbours for each vector of the last seven days from a saved index of the older ones, at two recalls."""
+    older, newer = older_and_newer(spark, data_dir, FEATURE_VECTORS, "created_at")
+    index = new_location(spark, "vector-index")
+    neighbors.build_vector_index(spark, older, index)
+
+    def answers(target_pct: int) -> DataFrame:
+        found = neighbors.find_neighbors(spark, index, newer, f"{index}/at-{target_pct}", 10, target_pct)
+        return found.selectExpr(f"{target_pct} AS target_pct", "*")
+
+    return answers(90).union(answers(99))
+
+
 def dct_search_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of a probe's ten nearest vectors are still found with only 4, 8 or 16 cosine coefficients."""
 

@@ -45,6 +45,9 @@ class StateLog:
     def latest(self) -> dict[str, Any] | None:
         return next(self.history(), None)
 
+    def get(self, number: int) -> dict[str, Any]:
+        return json.loads(self._folder.read_text(f"{number:010d}.json"))
+
     def next_number(self) -> int:
         return int(next(self._folder.names(descending=True), "0").removesuffix(".json")) + 1
 
@@ -87,6 +90,9 @@ class SnapshotTable:
         """The newest snapshot with this label."""
         return next((snapshot for snapshot in self.history() if snapshot.label == label), None)
 
+    def at(self, version: int) -> Snapshot:
+        return Snapshot(**self._log.get(version))
+
     def read(self, snapshot: Snapshot | None = None) -> DataFrame:
         """The rows of ``snapshot``, by default the newest one."""
         snapshot = snapshot or self.latest()
