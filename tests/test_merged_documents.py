@@ -91,3 +91,17 @@ def test_columns_agree_with_the_json_and_a_second_run_changes_nothing(spark, awk
     for row in stored:
         title = json.loads(row.doc_json).get("title")
         assert row.title == (title if isinstance(title, str) else None)
+
+
+def test_updates_nested_as_deeply_as_json_may_be(spark, tmp_path):
+    values = {"array": "[" * 995 + "1" + "]" * 995, "object": '{"a":' * 995 + "2" + "}" * 995}
+    patches = (f'{{"doc": {{"{name}": {value}}}}}' for name, value in values.items())
+    tables = write_tables(
+        tmp_path,
+        papers=[],
+        index_requests=[awkward_rows.request(1, "p", {"id": 7}, 0)],
+        update_requests=[awkward_rows.update(n, "p", "7", patch, 1) for n, patch in enumerate(patches)],
+        doc_lookups=[(1, "p", "7", awkward_rows.START)],
+    )
+    found = {row.path: row.number_value for row in Dataset(spark, tables).run(index.fetch_merged_documents_job)}
+    assert found == {"/id": 7, "/array" + "/0" * 995: 1, "/object" + "/a" * 995: 2}

@@ -25,7 +25,11 @@ _NODES = "array<struct<path array<string>, value string>>"
 _LEAVES = "array<struct<path string, json_type string, text_value string, number_value double>>"
 
 
-class _Number(str):
+class _Verbatim(str):
+    """A piece of JSON text, as opposed to a string value."""
+
+
+class _Number(_Verbatim):
     """A JSON number as it was written, so that storing it again loses no digit."""
 
 
@@ -75,11 +79,23 @@ def _parse(text: str) -> Any:
 
 
 def _format(value: Any) -> str:
-    if isinstance(value, dict):
-        return "{" + ",".join([f"{_format(name)}:{_format(member)}" for name, member in value.items()]) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join([_format(element) for element in value]) + "]"
-    return value if isinstance(value, _Number) else _storable(json.dumps(value, ensure_ascii=False))
+    """Like the other walks over a document, this one keeps its own stack, since JSON may nest deeper than calls."""
+    pieces, waiting = [], [value]
+    while waiting:
+        value = waiting.pop()
+        if isinstance(value, dict | list) and value:
+            is_object, parts = isinstance(value, dict), []
+            for name, member in _members(value):
+                opening = "," if parts else "{" if is_object else "["
+                parts += [_Verbatim(opening), *((name, _Verbatim(":")) if is_object else ()), member]
+            waiting += [_Verbatim("}" if is_object else "]"), *reversed(parts)]
+        else:
+            pieces.append(value if isinstance(value, _Verbatim) else json.dumps(value, ensure_ascii=False))
+    return _storable("".join(pieces))
+
+
+def _members(container: dict | list) -> list[tuple[str | int, Any]]:
+    return list(container.items() if isinstance(container, dict) else enumerate(container))
 
 
 def _storable(text: str) -> str:
@@ -87,13 +103,16 @@ def _storable(text: str) -> str:
     return text.encode(errors="replace").decode()
 
 
-def _nodes(members: dict, path: tuple[str, ...] = ()) -> Iterator[tuple[tuple[str, ...], str | None]]:
+def _nodes(document: dict) -> Iterator[tuple[tuple[str, ...], str | None]]:
     """Every path of an object with the JSON there, or None where that is an object in turn."""
-    for name, value in members.items():
-        own = *path, _storable(name)
-        yield own, None if isinstance(value, dict) else _format(value)
-        if isinstance(value, dict):
-            yield from _nodes(value, own)
+    waiting = [((), document)]
+    while waiting:
+        path, members = waiting.pop()
+        for name, value in members.items():
+            own = *path, _storable(name)
+            yield own, None if isinstance(value, dict) else _format(value)
+            if isinstance(value, dict):
+                waiting.append((own, value))
 
 
 def _merge(text: str | None, edits: list[dict] | None) -> str | None:
@@ -116,18 +135,21 @@ def _merge(text: str | None, edits: list[dict] | None) -> str | None:
     return _format(document)
 
 
-def _leaves(value: Any, pointer: str = "") -> Iterator[tuple[str, str, str | None, float | None]]:
-    match value:
-        case dict() | list() if value:
-            for name, member in value.items() if isinstance(value, dict) else enumerate(value):
-                yield from _leaves(member, f"{pointer}/{_storable(str(name)).replace('~', '~0').replace('/', '~1')}")
-        case dict() | list():
-            yield pointer, "object" if isinstance(value, dict) else "array", None, None
-        case _Number():
-            yield pointer, "number", None, float(value)
-        case str():
-            yield pointer, "string", _storable(value), None
-        case bool():
-            yield pointer, "boolean", json.dumps(value), None
-        case None:
-            yield pointer, "null", None, None
+def _leaves(document: Any) -> Iterator[tuple[str, str, str | None, float | None]]:
+    waiting = [("", document)]
+    while waiting:
+        pointer, value = waiting.pop()
+        match value:
+            case dict() | list() if value:
+                for name, member in reversed(_members(value)):
+                    waiting.append((f"{pointer}/{_storable(str(name)).replace('~', '~0').replace('/', '~1')}", member))
+            case dict() | list():
+                yield pointer, "object" if isinstance(value, dict) else "array", None, None
+            case _Number():
+                yield pointer, "number", None, float(value)
+            case str():
+                yield pointer, "string", _storable(value), None
+            case bool():
+                yield pointer, "boolean", json.dumps(value), None
+            case None:
+                yield pointer, "null", None, None
