@@ -7,25 +7,17 @@ narrowed to new files before any is opened.
 
 from __future__ import annotations
 
-import os
 import posixpath
 import re
 from collections.abc import Iterator
-from functools import reduce
-from itertools import batched
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from topicmill.operators.frames import spread_out
+from topicmill.sources import listing
 from topicmill.sources.files import Folder
-from topicmill.sources.workspace import materialize_measured
-
-PAGE_ENTRIES = 10_000
-
-_ENTRIES = "file_path string, is_folder boolean, micros bigint"
 
 
 def write_tree(files: DataFrame, root: str) -> int:
@@ -53,63 +45,30 @@ def write_tree(files: DataFrame, root: str) -> int:
 
 
 def list_tree(spark: SparkSession, root: str) -> DataFrame:
-    """The ``file_path``, relative to ``root``, and ``modified_at`` of every file.
+    """The ``file_path`` of every file, relative to ``root``, and its ``modified_at`` if the listing tells it."""
+    return listing.list_files(spark, listing.store_at(_arrow_uri(spark, root)))
 
-    The tree is listed level by level. The folders of a level are spread over the tasks and listed in pages.
-    """
-    uri = _arrow_uri(spark, root)
 
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = FileSystem.from_uri(uri)
-        for folder in (folder for batch in batches for folder in batch["file_path"].to_pylist()):
-            yield from pages(system, base, folder)
-
-    levels, folders = [], spark.sql("SELECT '' AS file_path")
-    while True:
-        entries = spread_out(folders, "file_path").mapInArrow(list_folders, _ENTRIES)
-        entries, measured = materialize_measured(entries, folders=F.count_if("is_folder"))
-        levels.append(entries.where("NOT is_folder").selectExpr("file_path", "timestamp_micros(micros) AS modified_at"))
-        if not measured["folders"]:
-            return reduce(DataFrame.union, levels)
-        folders = entries.where("is_folder").select("file_path")
-
-
-def pages(system: FileSystem, base: str, folder: str) -> Iterator[pa.RecordBatch]:
-    """The entries of one folder. A mounted file system is read as it goes; other clients fetch all names first."""
-    path = posixpath.join(base, folder)
-    if isinstance(system, LocalFileSystem):
-        entries = (system.get_file_info(entry.path) for entry in os.scandir(path))
-    else:
-        entries = system.get_file_info(FileSelector(path))
-    files_and_folders = (entry for entry in entries if entry.type in (FileType.File, FileType.Directory))
-    for page in batched(files_and_folders, PAGE_ENTRIES):
-        yield pa.record_batch(
-            {
-                "file_path": [posixpath.join(folder, entry.base_name) for entry in page],
-                "is_folder": [not entry.is_file for entry in page],
-                "micros": [(entry.mtime_ns or 0) // 1000 for entry in page],
-            }
-        )
-
-
-def read_files(listing: DataFrame, root: str) -> DataFrame:
+def read_files(listed: DataFrame, root: str) -> DataFrame:
     """The listed files in the form of the ``post_files`` table. Bytes that are not UTF-8 become U+FFFD."""
-    uri = _arrow_uri(listing.sparkSession, root)
+    uri = _arrow_uri(listed.sparkSession, root)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = FileSystem.from_uri(uri)
 
-        def text_of(path: str) -> str:
-            with system.open_input_file(posixpath.join(base, path)) as file:
-                return file.read().decode(errors="replace")
+        def row(file_path: str, micros: int | None) -> dict:
+            path = posixpath.join(base, file_path)
+            micros = (system.get_file_info(path).mtime_ns or 0) // 1000 if micros is None else micros
+            with system.open_input_file(path) as file:
+                return {"file_path": file_path, "micros": micros, "raw_text": file.read().decode(errors="replace")}
 
         for batch in batches:
-            yield batch.append_column("raw_text", pa.array(map(text_of, batch["file_path"].to_pylist()), pa.string()))
+            yield pa.RecordBatch.from_pylist([row(**entry) for entry in batch.to_pylist()])
 
-    spread = spread_out(listing.select("file_path", "modified_at"), "file_path")
-    files = spread.mapInArrow(read, "file_path string, modified_at timestamp, raw_text string")
+    spread = spread_out(listed.selectExpr("file_path", "unix_micros(modified_at) AS micros"), "file_path")
+    files = spread.mapInArrow(read, "file_path string, micros bigint, raw_text string")
     folder = "regexp_extract(file_path, '(?s)^(.*)/', 1) AS folder"
-    return files.selectExpr("file_path", folder, "modified_at", "raw_text")
+    return files.selectExpr("file_path", folder, "timestamp_micros(micros) AS modified_at", "raw_text")
 
 
 def _arrow_uri(spark: SparkSession, location: str) -> str:
