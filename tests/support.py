@@ -136,12 +136,12 @@ class Crash(Exception):
 @contextmanager
 def crash_before_publishing(name: str, version: int = 1) -> Iterator[None]:
     """Fail once, at the moment when a snapshot of table ``name`` is written but not yet visible."""
-    commit, crashes = SnapshotTable.commit, [Crash()]
+    show, crashes = SnapshotTable.show, [Crash()]
 
-    def crash_or_commit(table: SnapshotTable, snapshot: Snapshot) -> DataFrame:
+    def crash_or_show(table: SnapshotTable, snapshot: Snapshot) -> None:
         if crashes and table.location.endswith(f"/{name}") and snapshot.version == version:
             raise crashes.pop()
-        return commit(table, snapshot)
+        show(table, snapshot)
 
-    with patch.object(SnapshotTable, "commit", crash_or_commit):
+    with patch.object(SnapshotTable, "show", crash_or_show):
         yield

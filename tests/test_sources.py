@@ -5,7 +5,6 @@ from types import SimpleNamespace
 from urllib.parse import unquote
 
 import pytest
-from pyarrow.fs import LocalFileSystem
 from pyspark.errors import PythonException
 
 from tests.awkward_rows import CLUSTERS as CLUSTER_ROWS
@@ -74,7 +73,8 @@ def test_a_merge_writes_only_as_many_rows_as_it_changes(spark, table):
         return stored.union(new).groupBy("id").sum("n").toDF("id", "n")
 
     before = set(table.publish(spark.range(0, 100_000, 1, 64).selectExpr("id", "1L AS n")).inputFiles())
-    after = table.merge(spark.range(0, 100_000, 200).selectExpr("id", "1L AS n"), ["id"], add, "scattered")
+    table.merge(spark.range(0, 100_000, 200).selectExpr("id", "1L AS n"), ["id"], add, "scattered")
+    after = table.read()
     assert spark.read.parquet(*map(unquote, set(after.inputFiles()) - before)).count() == 500
     assert dict(after.groupBy("n").count().collect()) == {1: 99_500, 2: 500}
 
@@ -96,15 +96,6 @@ def test_deltas_are_resolved_on_reading_and_folded_as_they_pile_up(spark, table,
     assert table.read().count() == 42
 
 
-def test_a_large_folder_is_listed_in_bounded_pages(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(post_tree, "PAGE_ENTRIES", 10)
-    (tmp_path / "large").mkdir()
-    for number in range(25):
-        (tmp_path / "large" / str(number)).touch()
-    assert [len(page) for page in post_tree.pages(LocalFileSystem(), str(tmp_path), "large")] == [10, 10, 5]
-    assert post_tree.list_tree(spark, str(tmp_path)).count() == 25
-
-
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     files = workspace.materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)

@@ -17,8 +17,17 @@ from topicmill.operators import cluster_runs, index_updates, index_writes, json_
 from topicmill.operators.frames import with_null_columns
 from topicmill.operators.papers import KEY
 from topicmill.operators.skew import salted_join
+from topicmill.sources.shards import ShardedTable
 from topicmill.sources.snapshots import SnapshotTable
-from topicmill.sources.tables import CLUSTERS, DOC_LOOKUPS, INDEX_REQUESTS, PAPERS, UPDATE_REQUESTS, fingerprint
+from topicmill.sources.tables import (
+    BY_NAME,
+    CLUSTERS,
+    DOC_LOOKUPS,
+    INDEX_REQUESTS,
+    PAPERS,
+    UPDATE_REQUESTS,
+    fingerprint,
+)
 from topicmill.sources.workspace import materialize
 
 DOCUMENT_COLUMNS = ["doc_type", "title", "body", "lang", "cluster_no", "doc_version"]
@@ -141,14 +150,23 @@ def index_by_week(spark: SparkSession, papers: str, requests: str, output: str,
 
 
 def fetch_documents(spark: SparkSession, papers: str, lookups: str) -> DataFrame:
-    """Answer a table of lookups by project and id. A miss has ``found`` false and null fields."""
-    asked = DOC_LOOKUPS.read(spark, lookups).select("lookup_id", *KEY)
-    answers = salted_join(asked, PAPERS.read(spark, papers).withColumn("found", F.lit(True)), KEY, "left")
+    """Answer a table of lookups by project and id. A miss has ``found`` false and null fields.
+
+    Of an index in shards, only those that own a key are read.
+    """
+    asked, index = DOC_LOOKUPS.read(spark, lookups).select("lookup_id", *KEY), _in_shards(spark, papers)
+    stored = index.holding(asked) if index else PAPERS.read(spark, papers)
+    answers = salted_join(asked, stored.selectExpr(*KEY, *DOCUMENT_COLUMNS, "true AS found"), KEY, "left")
     return answers.selectExpr("lookup_id", "found IS NOT NULL AS found", *DOCUMENT_COLUMNS)
 
 
 def fetch_document(spark: SparkSession, papers: str, project_id: str, doc_id: str) -> DataFrame:
-    """Fetch one document with all its stored columns; no row if it does not exist."""
+    """Fetch one document with all its stored columns; no row if it does not exist.
+
+    Of an index in shards, only the one that owns the key is read.
+    """
+    if index := _in_shards(spark, papers):
+        return index.get(project_id, doc_id)
     return PAPERS.read(spark, papers, "keep").where((F.col("project_id") == project_id) & (F.col("doc_id") == doc_id))
 
 
@@ -181,13 +199,19 @@ def refresh_term_statistics(spark: SparkSession, papers: str, requests: str, out
 
 
 def export_clusters(spark: SparkSession, clusters: str, output: str) -> DataFrame:
-    """Copy the table of cluster assignments row for row. Publishes ``clusters`` once the counts agree."""
-    source, copy = CLUSTERS.read(spark, clusters, "refuse"), SnapshotTable(spark, f"{output}/clusters")
-    staged = copy.stage(source)
-    expected, written = source.count(), copy.read(staged).count()
-    if written != expected:
-        raise OSError(f"the copy of {clusters} has {written} rows instead of {expected} and was not published")
-    return copy.commit(staged)
+    """Copy the table of cluster assignments row for row. Publishes ``clusters`` once the counts agree.
+
+    Like any input, it may be given by its name in SQL, as in ``table:clusters``.
+    """
+    return SnapshotTable(spark, f"{output}/clusters").publish_copy(CLUSTERS.read(spark, clusters, "refuse"))
+
+
+def _in_shards(spark: SparkSession, papers: str) -> ShardedTable | None:
+    if papers.startswith(BY_NAME):
+        return None
+    index = ShardedTable(spark, papers, KEY)
+    latest = index.latest()
+    return index if latest and latest.layout else None
 
 
 def _apply_once(
@@ -198,8 +222,9 @@ def _apply_once(
     apply: Callable[[DataFrame], DataFrame],
     kind: str = "",
 ) -> DataFrame:
-    """Publish ``apply(papers)``, unless the index already reflects this batch."""
-    index, stored = SnapshotTable(spark, f"{output}/index"), PAPERS.read(spark, papers, "keep")
+    """Publish ``apply(papers)``, unless the index already reflects this batch. One in shards stays in shards."""
+    index = _in_shards(spark, f"{output}/index") or SnapshotTable(spark, f"{output}/index")
+    stored = PAPERS.read(spark, papers, "keep")
     label, base = kind + fingerprint(*batch), fingerprint(stored)
     if latest := index.latest():
         current = index.read(latest)

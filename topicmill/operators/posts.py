@@ -33,6 +33,11 @@ def parse(files: DataFrame) -> DataFrame:
     )
 
 
+def post_bodies(files: DataFrame) -> DataFrame:
+    """Replace ``raw_text`` by ``text``, the body; null for a file without one."""
+    return files.withColumn("text", posts.body("raw_text")).drop("raw_text")
+
+
 def post_terms(files: DataFrame) -> DataFrame:
     """Replace ``raw_text`` by ``terms``: the words of the body without English stop words, in order."""
     return files.withColumn("terms", english_terms(posts.body("raw_text"))).drop("raw_text")
@@ -43,10 +48,10 @@ def post_stems(files: DataFrame) -> DataFrame:
     return post_terms(files).withColumn("terms", stem_words(F.col("terms"), F.lit("en")))
 
 
-def split_by_age(rows: DataFrame, days: int, time: str = "modified_at") -> tuple[DataFrame, DataFrame]:
+def split_by_age(rows: DataFrame, days: float, time: str = "modified_at") -> tuple[DataFrame, DataFrame]:
     """The older rows, and those that arrived less than ``days`` before the newest one."""
     newest = rows.selectExpr(f"coalesce(unix_micros(max({time})), 0)").first()[0]
-    is_new = F.expr(f"{time} > timestamp_micros({newest - days * DAY_MICROS}L)")
+    is_new = F.expr(f"{time} > timestamp_micros({newest - round(days * DAY_MICROS)}L)")
     return rows.where(~is_new), rows.where(is_new)
 
 

@@ -3,15 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topicmill.jobs import index as jobs
-from topicmill.jobs import keyword_search
+from topicmill.jobs import keyed_index, keyword_search, named_tables
 from topicmill.jobs.index import DOCUMENT_COLUMNS
 from topicmill.operators import index_history, index_writes
 from topicmill.operators.papers import KEY
-from topicmill.sources.tables import DOC_LOOKUPS, INDEX_REQUESTS, PAPERS, SEARCH_QUERIES, UPDATE_REQUESTS
+from topicmill.operators.skew import lookup_join
+from topicmill.plans.arrivals import older_and_newer
+from topicmill.sources.names import Catalog
+from topicmill.sources.snapshots import SnapshotTable
+from topicmill.sources.tables import CLUSTERS, DOC_LOOKUPS, INDEX_REQUESTS, PAPERS, SEARCH_QUERIES, UPDATE_REQUESTS
 from topicmill.sources.workspace import new_location
 
+_PROJECT_TOTALS = """
+WITH assigned AS (SELECT project_id, doc_id, count(*) AS copies FROM clusters GROUP BY project_id, doc_id)
+SELECT project_id, count(doc_version) AS documents, coalesce(sum(doc_version), 0) AS version_sum,
+       coalesce(sum(copies), 0) AS assignments, coalesce(sum(copies) FILTER (WHERE doc_version IS NULL), 0) AS orphans
+FROM paper_index FULL JOIN assigned USING (project_id, doc_id)
+WHERE project_id IS NOT NULL GROUP BY project_id"""
+
 
 def index_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published index after all requests to insert or replace a document."""
@@ -79,3 +91,45 @@ def index_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.index_documents(spark, PAPERS.location(data_dir), INDEX_REQUESTS.location(data_dir), output)
     keyword_search.build_search_index(spark, f"{output}/index", output)
     return keyword_search.search_all_projects(spark, output, SEARCH_QUERIES.location(data_dir))
+
+
+def keyed_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored or looked-up key with its shard, and whether the last hour's writes had to touch that shard."""
+    earlier, last_batch = older_and_newer(spark, data_dir, INDEX_REQUESTS, "received_at", days=1 / 24)
+    loaded, output = new_location(spark, "index"), new_location(spark, "keyed-index")
+    jobs.index_documents(spark, PAPERS.location(data_dir), earlier, loaded)
+    keyed_index.shard_index(spark, f"{loaded}/index", output)
+    written = keyed_index.write_documents(spark, last_batch, output).where("reason IS NULL")
+
+    index = keyed_index.open_index(spark, output)
+    shard_no = index.owner(index.shards()).alias("shard_no")
+    asked = DOC_LOOKUPS.load(spark, data_dir).dropna(subset=KEY).groupBy(KEY).agg(F.expr("count(*) AS lookups"))
+    stored = index.read().selectExpr(*KEY, "true AS found", "title", "doc_version")
+    keys = stored.join(asked, KEY, "full").select("*", shard_no)
+    touched = written.select(shard_no, F.expr("true AS touched")).distinct()
+    report = lookup_join(keys, touched, ["shard_no"], "left").select(*keys.columns, "touched")
+    return report.fillna({"found": False, "lookups": 0, "touched": False})
+
+
+def named_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What SQL sees of each project by name: before a refresh, after that of the busiest project, and after all."""
+    output, papers, requests = new_location(spark, "names"), PAPERS.location(data_dir), INDEX_REQUESTS.location(data_dir)
+    SnapshotTable(spark, f"{output}/index").publish(PAPERS.read(spark, papers, "keep"))
+    SnapshotTable(spark, f"{output}/clusters").publish(CLUSTERS.load(spark, data_dir).where("run_no <= 1"))
+    catalog, reader = Catalog(spark, output), spark.newSession()
+    catalog.register(paper_index=f"{output}/index", clusters=f"{output}/clusters")
+
+    def report(stage: str) -> DataFrame:
+        named_tables.run_sql(reader, output, _PROJECT_TOTALS).write.parquet(f"{output}/{stage}")
+        return spark.read.parquet(f"{output}/{stage}").select(F.lit(stage).alias("stage"), "*")
+
+    jobs.index_documents(spark, papers, requests, output)
+    jobs.export_clusters(spark, CLUSTERS.location(data_dir), output)
+    pending = report("pending")
+    valid = index_writes.parse_requests(INDEX_REQUESTS.load(spark, data_dir)).where("reason IS NULL")
+    by_project = valid.select("project_id", "request_id").distinct().groupBy("project_id").count()
+    if busiest := by_project.orderBy(F.desc("count"), "project_id").first():
+        catalog.refresh_project("paper_index", busiest.project_id)
+    partial = report("partial")
+    catalog.refresh()
+    return pending.union(partial).union(report("refreshed"))

@@ -106,3 +106,23 @@ SELECT search_id, project_id,
        (row_number() OVER (PARTITION BY search_id, project_id ORDER BY round(score, 9) DESC, doc_id))::integer AS rank,
        doc_id, score
 FROM scores QUALIFY rank <= 10"""
+
+VISIBLE_PROJECT_TOTALS = f"""
+WITH {REQUESTS},
+busiest AS (SELECT project_id FROM writes GROUP BY ALL ORDER BY count(*) DESC, project_id LIMIT 1),
+stages AS (SELECT unnest(['pending', 'partial', 'refreshed']) AS stage),
+versions AS (
+    SELECT false AS is_new, project_id, doc_id, doc_version FROM papers
+    UNION ALL SELECT true, project_id, doc_id, doc_version FROM indexed),
+shown AS (
+    SELECT * FROM stages, versions
+    WHERE is_new = (stage = 'refreshed' OR stage = 'partial' AND project_id IN (FROM busiest))),
+counted AS (
+    SELECT stage, project_id, 1 AS document, doc_version, 0 AS assignment, 0 AS orphan FROM shown
+    UNION ALL
+    SELECT stage, project_id, 0, 0, 1, (doc_version IS NULL)::integer
+    FROM (SELECT * FROM stages, clusters WHERE stage = 'refreshed' OR run_no <= 1)
+    LEFT JOIN shown USING (stage, project_id, doc_id))
+SELECT stage, project_id, sum(document)::bigint AS documents, sum(doc_version)::bigint AS version_sum,
+       sum(assignment)::bigint AS assignments, sum(orphan)::bigint AS orphans
+FROM counted WHERE project_id IS NOT NULL GROUP BY ALL"""

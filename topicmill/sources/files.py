@@ -30,6 +30,10 @@ class Folder:
         """The location with its scheme, also where that is only implied by the session's default."""
         return self._fs.makeQualified(self._path()).toUri().toASCIIString()
 
+    def absolute(self) -> str:
+        """The location in a form that means the same from any working folder."""
+        return self._fs.makeQualified(self._path()).toString()
+
     def names(self, descending: bool = False) -> Iterator[str]:
         """Names of the visible entries in order, fetched as they are asked for; none if there is no folder."""
         entries = self._fs.globStatus(self._path("[^._]*")) or []

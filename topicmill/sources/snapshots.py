@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from typing import Any
 
@@ -59,7 +59,10 @@ class StateLog:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One published state of a table. ``label`` names the batch or the input that produced it."""
+    """One published state of a table. ``label`` names the batch or the input that produced it.
+
+    ``layout`` describes the shards that the ``paths`` are, if the table has been laid out by key.
+    """
 
     version: int
     label: str | None
@@ -69,6 +72,7 @@ class Snapshot:
     deltas: list[str] = field(default_factory=list)
     keys: list[str] = field(default_factory=list)
     aggregates: dict[str, str] = field(default_factory=dict)
+    layout: dict[str, Any] = field(default_factory=dict)
 
 
 class SnapshotTable:
@@ -86,6 +90,12 @@ class SnapshotTable:
     def latest(self) -> Snapshot | None:
         return next(self.history(), None)
 
+    def current(self) -> Snapshot:
+        """The newest snapshot, which must exist."""
+        if snapshot := self.latest():
+            return snapshot
+        raise FileNotFoundError(f"nothing has been published at {self.location}")
+
     def find(self, label: str) -> Snapshot | None:
         """The newest snapshot with this label."""
         return next((snapshot for snapshot in self.history() if snapshot.label == label), None)
@@ -95,9 +105,7 @@ class SnapshotTable:
 
     def read(self, snapshot: Snapshot | None = None) -> DataFrame:
         """The rows of ``snapshot``, by default the newest one."""
-        snapshot = snapshot or self.latest()
-        if snapshot is None:
-            raise FileNotFoundError(f"nothing has been published at {self.location}")
+        snapshot = snapshot or self.current()
         base, deltas = self._scan(snapshot, snapshot.paths), [self._scan(snapshot, [path]) for path in snapshot.deltas]
         if not deltas:
             return base
@@ -105,21 +113,37 @@ class SnapshotTable:
         resolved = _fold([_matching(base, changed, snapshot.keys), *deltas], snapshot.keys, snapshot.aggregates)
         return _matching(base, changed, snapshot.keys, "left_anti").unionByName(resolved)
 
+    def holding(self, wanted: DataFrame) -> DataFrame:
+        """At least the rows whose keys occur in ``wanted``. Without a layout by key, that is all of them."""
+        return self.read()
+
     def stage(self, rows: DataFrame, label: str | None = None, keep: Sequence[str] = (), **details: Any) -> Snapshot:
         """Write the next snapshot without showing it. It consists of ``rows`` and the ``keep`` paths."""
         version, path = self._log.next_number(), f"data/{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.location}/{path}")
         return Snapshot(version, label, rows.schema.jsonValue(), [*keep, path], details)
 
+    def show(self, snapshot: Snapshot) -> None:
+        """Make a staged snapshot the newest. Fails if another was published since it was staged."""
+        self._log.save(vars(snapshot), snapshot.version)
+
     def commit(self, snapshot: Snapshot) -> DataFrame:
-        """Show a staged snapshot and return its rows. Fails if another was published since it was staged."""
-        self._log.save(asdict(snapshot), snapshot.version)
+        """Show a staged snapshot and return its rows."""
+        self.show(snapshot)
         return self.read(snapshot)
 
     def publish(self, rows: DataFrame, label: str | None = None, **details: Any) -> DataFrame:
         """Replace the table's content with ``rows``."""
         return self.commit(self.stage(rows, label, **details))
 
+    def publish_copy(self, source: DataFrame) -> DataFrame:
+        """Replace the table's content with ``source``, provided that every row of it has arrived."""
+        staged = self.stage(source)
+        expected, written = source.count(), self.read(staged).count()
+        if written != expected:
+            raise OSError(f"the copy at {self.location} has {written} rows instead of {expected} and was not published")
+        return self.commit(staged)
+
     def publish_once(self, label: str, build: Callable[[], DataFrame], **details: Any) -> DataFrame:
         """A restartable stage: ``build`` runs only if the table is not already at ``label``."""
         latest = self.latest()
@@ -147,35 +171,53 @@ class SnapshotTable:
             return self.publish_once(label, lambda: changes, **details)
         if self._is_due_for_rewrite(latest, keys, aggregates):
             return self.publish(_fold([self.read(latest), changes], keys, aggregates), label, **details)
-        deltas = latest.deltas
-        if len(deltas) >= MAX_DELTAS:
-            deltas, changes = [], _fold([*(self._scan(latest, [path]) for path in deltas), changes], keys, aggregates)
-        staged = self.stage(changes, label, deltas, **details)
-        rule = {"keys": list(keys), "aggregates": dict(aggregates)}
-        return self.commit(replace(staged, schema=latest.schema, paths=latest.paths, deltas=staged.paths, **rule))
+        return self.commit(self._stage_delta(latest, changes, keys, aggregates, label, **details))
 
     def merge(
         self, changes: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame, DataFrame], DataFrame], label: str
-    ) -> DataFrame:
+    ) -> None:
         """Like :meth:`accumulate`, for a published table whose new rows depend on the stored ones in any way.
 
         ``combine(stored, changes)`` gets at least the stored rows of the changed keys and returns their successors.
         """
-        latest, stored = self.latest(), self.read()
+        latest = self.current()
+        if latest.label == label:
+            return
         if self._is_due_for_rewrite(latest, keys, {}):
-            return self.publish_once(label, lambda: combine(stored, changes))
-        with cached(_matching(stored, changes, keys)) as touched:
-            return self.accumulate(combine(touched, changes), keys, {}, label)
+            self.publish(combine(self.read(latest), changes), label)
+            return
+        with cached(_matching(self.holding(changes), changes, keys)) as touched:
+            self.show(self._stage_delta(latest, combine(touched, changes), keys, {}, label))
+
+    def _stage_delta(
+        self,
+        latest: Snapshot,
+        changes: DataFrame,
+        keys: Sequence[str],
+        aggregates: Mapping[str, str],
+        label: str,
+        **details: Any,
+    ) -> Snapshot:
+        deltas = latest.deltas
+        if len(deltas) >= MAX_DELTAS:
+            deltas, changes = [], _fold([*(self._scan(latest, [path]) for path in deltas), changes], keys, aggregates)
+        staged = self.stage(changes, label, deltas, **details)
+        base = {"schema": latest.schema, "paths": latest.paths, "layout": latest.layout}
+        return replace(staged, deltas=staged.paths, keys=list(keys), aggregates=dict(aggregates), **base)
 
     def _is_due_for_rewrite(self, latest: Snapshot, keys: Sequence[str], aggregates: Mapping[str, str]) -> bool:
         def size(paths: Sequence[str]) -> int:
-            return sum(Folder(self.spark, f"{self.location}/{path}").total_bytes() for path in paths)
+            writes = {path.split("/")[1] for path in paths}
+            return sum(Folder(self.spark, f"{self.location}/data/{write}").total_bytes() for write in writes)
 
         if not latest.deltas:
-            return len(self.read(latest).inputFiles()) <= REWRITE_ALL_FILES
+            return self._is_small(latest)
         other_rule = (latest.keys, latest.aggregates) != (list(keys), dict(aggregates))
         return other_rule or size(latest.deltas) > MAX_DELTA_SHARE * size(latest.paths)
 
+    def _is_small(self, snapshot: Snapshot) -> bool:
+        return len(self.read(snapshot).inputFiles()) <= REWRITE_ALL_FILES
+
     def _scan(self, snapshot: Snapshot, paths: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(snapshot.schema))
         return reader.parquet(*(f"{self.location}/{path}" for path in paths))

@@ -7,6 +7,7 @@ from typing import Literal
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from topicmill.sources.files import Folder
@@ -15,6 +16,9 @@ from topicmill.sources.snapshots import SnapshotTable
 # Below this many bytes per core, a table may have far fewer Parquet row groups than there are cores.
 SPREAD_BELOW_BYTES = 32 << 20
 
+# A location that starts like this names a table or view of the session.
+BY_NAME = "table:"
+
 
 class SchemaMismatch(ValueError):
     """Stored data does not have the columns and types declared for it."""
@@ -42,11 +46,13 @@ class Table:
         other_columns: Literal["drop", "keep", "refuse"] = "drop",
         spread: bool = False,
     ) -> DataFrame:
-        """Read plain Parquet or the newest published snapshot, after checking its schema.
+        """Read plain Parquet, the newest published snapshot or ``table:<name>``, after checking its schema.
 
         ``spread`` is for work that is heavy per row: a table too small for its scan to occupy every
         core is repartitioned by key. Larger tables are never shuffled for this.
         """
+        if location.startswith(BY_NAME):
+            return self._read_named(spark.table(location.removeprefix(BY_NAME)), location, other_columns)
         published = SnapshotTable(spark, location)
         snapshot = published.latest()
         stored = published.read(snapshot) if snapshot else spark.read.parquet(location)
@@ -61,6 +67,12 @@ class Table:
         """The rows of Parquet files as they appear anywhere under ``inbox``."""
         return spark.readStream.schema(self.columns).option("recursiveFileLookup", True).parquet(inbox)
 
+    def _read_named(self, stored: DataFrame, location: str, other_columns: str) -> DataFrame:
+        schema, types = self._checked(stored.schema, location, other_columns), dict(stored.dtypes)
+        declared = (field.name for field in schema if field.dataType.simpleString() == "timestamp")
+        in_utc = {name: F.expr(f"timestamp(string({name}) || 'Z')") for name in declared if types[name] != "timestamp"}
+        return stored.select(schema.names).withColumns(in_utc)
+
     def _checked(self, stored: StructType, location: str, other_columns: str) -> StructType:
         declared = StructType.fromDDL(self.columns)
         found = {field.name: field.dataType.simpleString().replace("timestamp_ntz", "timestamp") for field in stored}

@@ -1,4 +1,7 @@
-"""Streams of requests and assignments that come late, twice and out of order."""
+"""Streams of requests and assignments that come late, twice and out of order.
+
+The index is kept in shards by key. A batch reads only the shards that own its keys, and writes only its own rows.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +12,7 @@ from topicmill.functions.times import HOUR_MICROS, utc_hour
 from topicmill.operators import cluster_runs, index_updates, index_writes
 from topicmill.operators.frames import with_null_columns
 from topicmill.operators.papers import KEY
+from topicmill.sources.shards import ShardedTable
 from topicmill.sources.snapshots import SnapshotTable
 from topicmill.sources.tables import CLUSTERS, INDEX_REQUESTS, PAPERS
 from topicmill.sources.workspace import cached, default_setting
@@ -58,7 +62,7 @@ def set_clusters(spark: SparkSession, papers: str, inbox: str, output: str) -> D
 
     def handle(batch: DataFrame, label: str) -> None:
         offers = batch.groupBy(KEY).agg(F.expr(f"{_NEWEST} AS offer"))
-        known = index.read().join(offers, KEY, "left_semi")
+        known = index.holding(offers).join(offers, KEY, "left_semi")
         unknown.accumulate(offers.join(known, KEY, "left_anti").select(*KEY, "offer.*"), KEY, _NEWEST_OFFER, label)
         index.merge(offers, KEY, keep_newest, label)
 
@@ -99,13 +103,12 @@ def monitor_requests(spark: SparkSession, inbox: str, output: str) -> DataFrame:
     return table.read()
 
 
-def _open_index(spark: SparkSession, papers: str, output: str, needed: dict[str, str]) -> SnapshotTable:
+def _open_index(spark: SparkSession, papers: str, output: str, needed: dict[str, str]) -> ShardedTable:
     """The index under ``output``, started from ``papers`` if it is new, with the columns that a stream needs."""
-    index = SnapshotTable(spark, f"{output}/index")
+    index = ShardedTable(spark, f"{output}/index", KEY)
     latest = index.latest()
-    documents = index.read(latest) if latest else PAPERS.read(spark, papers, "keep")
-    if latest is None or not needed.keys() <= set(documents.columns):
-        index.publish(with_null_columns(documents, needed))
+    if not (latest and latest.layout and needed.keys() <= {field["name"] for field in latest.schema["fields"]}):
+        index.publish(with_null_columns(index.read(latest) if latest else PAPERS.read(spark, papers, "keep"), needed))
     return index
 
 
