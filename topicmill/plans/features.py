@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.numbers import best_first, denoised
 from topicmill.functions.text import or_empty
+from topicmill.jobs import feature_model
 from topicmill.jobs import posts as jobs
+from topicmill.models import text_features
 from topicmill.operators import dct, hashing, sketches, text_search, tfidf
 from topicmill.operators.documents import document_terms
 from topicmill.operators.papers import KEY, project_weights
-from topicmill.operators.posts import post_terms
+from topicmill.operators.posts import post_bodies, post_terms
 from topicmill.operators.skew import top_per_group
-from topicmill.sources.tables import DOCUMENTS, PAPERS, POST_FILES, TOKEN_ROWS
+from topicmill.sources.tables import DOCUMENTS, PAPERS, POST_FILES, SEARCH_QUERIES, TOKEN_ROWS
 from topicmill.sources.workspace import new_location
 
 
@@ -95,3 +98,16 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms that make up a thousandth of the corpus or more, as candidates for a longer stop list."""
     return sketches.frequent_terms(_posts(spark, data_dir), support=0.001)
+
+
+def post_feature_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sparse vectors that a saved and reloaded Spark ML pipeline gives every post and every search text."""
+    output = new_location(spark, "feature-model")
+    feature_model.fit_feature_model(spark, POST_FILES.location(data_dir), f"{output}/model")
+    posts = post_bodies(POST_FILES.load(spark, data_dir, spread=True))
+    searches = SEARCH_QUERIES.load(spark, data_dir).selectExpr("'search'", "string(search_id)", "query_text")
+    posts.selectExpr("'post' AS kind", "file_path AS item", "text").union(searches).write.parquet(f"{output}/texts")
+    vectors = feature_model.vectorize_texts(spark, f"{output}/model", f"{output}/texts", output)
+    vocabulary = text_features.vocabulary(spark, PipelineModel.load(f"{output}/model"))
+    entries = text_features.entries(vectors, vocabulary).withColumn("vector_size", F.lit(vocabulary.count()))
+    return entries.select("kind", "item", "term_index", "term", "occurrences", "weight", "unit_weight", "vector_size")

@@ -1,6 +1,6 @@
 """DuckDB SQL for the queries on term counts and weights."""
 
-from topicmill.plans.common_sql import POST_COUNTS, POST_WEIGHTS
+from topicmill.plans.common_sql import POST_COUNTS, POST_WEIGHTS, english_terms
 
 TERM_COUNTS = f"WITH {POST_COUNTS} SELECT file_path, term, occurrences FROM counts"
 
@@ -22,3 +22,19 @@ ages AS (
 scores AS (SELECT folder, term, sum(exp(-age / 7) * idf) AS score FROM ages GROUP BY ALL)
 SELECT folder, row_number() OVER (PARTITION BY folder ORDER BY round(score, 6) DESC, term)::integer AS rank, term, score
 FROM scores QUALIFY rank <= 20"""
+
+MODEL_VECTORS = f"""
+WITH {POST_COUNTS},
+vocabulary AS (SELECT *, ln(((SELECT count(*) FROM post_files) + 1) / (df + 1)) AS idf FROM ({VOCABULARY})),
+texts AS (
+    SELECT 'post' AS kind, file_path AS item, body FROM posts
+    UNION ALL SELECT 'search', search_id::varchar, query_text FROM search_queries),
+entries AS (
+    SELECT kind, item, term_index, term, count(*) AS uses, count(*) * first(idf) AS weight
+    FROM (SELECT kind, item, unnest({english_terms("body")}) AS term FROM texts) JOIN vocabulary USING (term)
+    GROUP BY kind, item, term_index, term),
+scaled AS (SELECT *, weight / sqrt(sum(weight * weight) OVER (PARTITION BY kind, item)) AS unit_weight FROM entries)
+SELECT kind, item, coalesce(term_index, -1) AS term_index, term, coalesce(uses, 0) AS occurrences,
+       coalesce(weight, 0) AS weight, coalesce(unit_weight, 0) AS unit_weight,
+       (SELECT count(*) FROM vocabulary)::integer AS vector_size
+FROM texts LEFT JOIN scaled USING (kind, item)"""
