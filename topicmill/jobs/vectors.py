@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import asdict
+from typing import Any
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.functions.numbers import denoised
 from topicmill.functions.vectors import defect, is_usable, is_valid
-from topicmill.models import kmeans, mixture
+from topicmill.models import kmeans, mixture, projection
 from topicmill.models.classes import Classes, class_moments
 from topicmill.models.points import Dense
 from topicmill.models.training import TrainingSet
@@ -94,6 +95,28 @@ def assign_vectors(spark: SparkSession, vectors: str, model: str) -> DataFrame:
     return scored.select("vector_id", "cluster_no", denoised("sq_distance").alias("sq_distance"))
 
 
+def fit_projection(
+    spark: SparkSession, vectors: str, output: str, components: int = 8, length: int = VECTOR_LENGTH
+) -> DataFrame:
+    """Learn the principal components of the vectors, and list the share of the variance that each explains.
+
+    Saves ``projection``: the mean, the components and their shares.
+    """
+    fitted = projection.fit(_usable(spark, vectors, length), Dense("features", length), components)
+    StateLog(spark, f"{output}/projection").save(asdict(fitted))
+    return local_frame(spark, enumerate(fitted.shares), "component int, explained_share double")
+
+
+def project_vectors(spark: SparkSession, vectors: str, model: str, output: str) -> DataFrame:
+    """Reduce vectors to their scores under a saved projection, without refitting.
+
+    Publishes ``reduced_vectors`` with the columns of the input, so that every job for vectors can learn from it.
+    """
+    saved = projection.Projection.of(_saved(spark, model, "projection"))
+    reduced = saved.reduce(_usable(spark, vectors, len(saved.mean)), "features")
+    return SnapshotTable(spark, f"{output}/reduced_vectors").publish(reduced)
+
+
 def fit_mixture(
     spark: SparkSession,
     vectors: str,
@@ -101,20 +124,23 @@ def fit_mixture(
     components: int = 10,
     coefficients: int = 8,
     length: int = VECTOR_LENGTH,
+    principal: bool = False,
 ) -> DataFrame:
-    """Learn a Gaussian mixture of the vectors' leading cosine coefficients.
+    """Learn a Gaussian mixture of the vectors' leading cosine coefficients, or their ``principal`` components.
 
     Saves ``mixture`` (weights, means, covariances) and publishes ``memberships``, each vector's
     ``probabilities`` by component and its ``log_density``.
     """
     layout, table = Dense("features", coefficients), SnapshotTable(spark, f"{output}/memberships")
-    reduced = dct.leading_coefficients(_usable(spark, vectors, length).select("vector_id", "features"), coefficients)
-    with TrainingSet(reduced, "vector_id", layout) as training:
+    usable, settings = _usable(spark, vectors, length).select("vector_id", "features"), {"length": length}
+    if principal:
+        settings["projection"] = asdict(projection.fit(usable, Dense("features", length), coefficients))
+    with TrainingSet(_reduced(usable, coefficients, settings), "vector_id", layout) as training:
         if training.count == 0:
-            StateLog(spark, f"{output}/mixture").save({"weights": [], "length": length})
+            StateLog(spark, f"{output}/mixture").save({"weights": []} | settings)
             return table.publish(local_frame(spark, [], _MEMBERSHIPS))
         model = mixture.fit(training, components)
-        StateLog(spark, f"{output}/mixture").save(asdict(model) | {"length": length})
+        StateLog(spark, f"{output}/mixture").save(asdict(model) | settings)
         return table.publish(mixture.with_memberships(training.rows, layout, model).drop("features", "turn", "block"))
 
 
@@ -123,17 +149,28 @@ def score_memberships(spark: SparkSession, vectors: str, model: str, output: str
 
     Publishes ``new_memberships``, which is empty if the mixture was fitted to no vectors.
     """
-    state, table = StateLog(spark, f"{model}/mixture").latest(), SnapshotTable(spark, f"{output}/new_memberships")
-    if state is None:
-        raise FileNotFoundError(f"no mixture has been saved under {model}")
+    state, table = _saved(spark, model, "mixture"), SnapshotTable(spark, f"{output}/new_memberships")
     if not state["weights"]:
         return table.publish(local_frame(spark, [], _MEMBERSHIPS))
     saved = mixture.Mixture(*(np.array(state[name]) for name in ("weights", "means", "covariances")))
     layout = Dense("features", saved.means.shape[1])
     usable = _usable(spark, vectors, state["length"]).select("vector_id", "features")
-    reduced = dct.leading_coefficients(usable, layout.width)
+    reduced = _reduced(usable, layout.width, state)
     return table.publish(mixture.with_memberships(reduced, layout, saved).drop("features"))
 
 
+def _reduced(vectors: DataFrame, width: int, settings: dict[str, Any]) -> DataFrame:
+    if "projection" in settings:
+        return projection.Projection.of(settings["projection"]).reduce(vectors, "features")
+    return dct.leading_coefficients(vectors, width)
+
+
+def _saved(spark: SparkSession, model: str, name: str) -> dict[str, Any]:
+    state = StateLog(spark, f"{model}/{name}").latest()
+    if state is None:
+        raise FileNotFoundError(f"no {name} has been saved under {model}")
+    return state
+
+
 def _usable(spark: SparkSession, vectors: str, length: int) -> DataFrame:
     return FEATURE_VECTORS.read(spark, vectors).where(is_usable("features", length))
