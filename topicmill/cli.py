@@ -9,13 +9,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.jobs import (
+    feature_model,
     folders,
     index,
+    keyed_index,
     keyword_search,
+    named_tables,
     neighbors,
     papers,
     post_clusters,
     posts,
+    recluster,
     text,
     topics,
     vectors,
@@ -61,6 +65,8 @@ COMMANDS = (
     vectors.cluster_vectors,
     vectors.refine_class_centres,
     vectors.assign_vectors,
+    vectors.fit_projection,
+    vectors.project_vectors,
     vectors.fit_mixture,
     vectors.score_memberships,
     index.index_documents,
@@ -74,6 +80,16 @@ COMMANDS = (
     index.refresh_term_statistics,
     index.write_back_clusters,
     index.export_clusters,
+    keyed_index.shard_index,
+    keyed_index.list_shards,
+    keyed_index.write_document,
+    keyed_index.write_documents,
+    named_tables.name_table,
+    named_tables.refresh_tables,
+    named_tables.refresh_project,
+    named_tables.read_table,
+    named_tables.run_sql,
+    named_tables.export_table,
     keyword_search.build_search_index,
     keyword_search.search_project,
     keyword_search.search_all_projects,
@@ -82,10 +98,13 @@ COMMANDS = (
     neighbors.relate_papers,
     papers.cluster_papers,
     papers.assign_unclustered,
+    recluster.recluster_projects,
     posts.unpack_posts,
     posts.ingest_posts,
     posts.build_vocabulary,
     posts.build_stem_vectors,
+    feature_model.fit_feature_model,
+    feature_model.vectorize_texts,
     folders.fit_folder_model,
     folders.file_posts,
     post_clusters.cluster_posts,

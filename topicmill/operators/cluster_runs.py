@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from topicmill.operators.index_writes import parse_requests
 from topicmill.operators.papers import KEY
-from topicmill.operators.skew import lookup_join
+from topicmill.operators.skew import lookup_join, top_per_group
 
 RUN = ["project_id", "run_no"]
 
@@ -56,6 +56,33 @@ def transitions(clusters: DataFrame) -> DataFrame:
     return lookup_join(moves, successions, [*RUN, "previous_run"])
 
 
+def inherit_numbers(fitted: DataFrame, previous: DataFrame, max_clusters: int) -> DataFrame:
+    """Renumber each project's new clusters after the ``previous_cluster`` of their documents.
+
+    Pairs of a new and a previous cluster are matched greedily, those that share most documents first, and ties going
+    to the smaller previous and then new number. The other new clusters follow the greatest previous one, in order.
+    A new cluster can lose only to the other new ones, so its best ``max_clusters`` pairs are all that matter.
+    """
+    cluster = ["project_id", "cluster_no"]
+    overlaps = fitted.join(previous, KEY, "left").groupBy(*cluster, "previous_cluster").count()
+    best = top_per_group(overlaps, cluster, [F.desc("count"), "previous_cluster"], max_clusters + 1)
+    projects = best.groupBy("project_id").agg(
+        F.expr("sort_array(collect_list(struct(-count AS lost, previous_cluster, cluster_no))) AS pairs"),
+        F.expr("sort_array(collect_set(cluster_no)) AS clusters"),
+    )
+    matched = """aggregate(pairs, slice(pairs, 1, 0), (taken, pair) -> IF(
+        pair.previous_cluster IS NULL OR array_contains(taken.previous_cluster, pair.previous_cluster)
+        OR array_contains(taken.cluster_no, pair.cluster_no), taken, array_append(taken, pair))) AS matched"""
+    numbers = """inline(concat(
+        transform(matched, pair -> struct(pair.cluster_no, pair.previous_cluster AS number)),
+        transform(array_except(clusters, matched.cluster_no),
+                  (own, i) -> struct(own AS cluster_no, coalesce(last_number + 1, 0) + i AS number))))"""
+    last_numbers = previous.groupBy("project_id").agg(F.expr("max(previous_cluster) AS last_number"))
+    numbering = projects.join(last_numbers, "project_id", "left").selectExpr("*", matched)
+    renumbered = lookup_join(fitted, numbering.selectExpr("project_id", numbers), cluster)
+    return renumbered.withColumn("cluster_no", F.col("number")).select(fitted.columns)
+
+
 def reconcile(papers: DataFrame, clusters: DataFrame) -> DataFrame:
     """Each document's cluster in the index and in the newest run, with a ``status`` that compares them."""
     indexed = papers.selectExpr(*KEY, "cluster_no AS index_cluster", "true AS stored")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.vectors import is_usable
-from topicmill.jobs import papers, post_clusters, vectors
+from topicmill.jobs import papers, post_clusters, recluster, vectors
 from topicmill.models import text_clusters
 from topicmill.models.corpus import Corpus
 from topicmill.models.kmeans_sweep import sweep
@@ -14,7 +14,15 @@ from topicmill.models.points import Dense
 from topicmill.operators import hashing
 from topicmill.operators.documents import document_terms, widespread_terms
 from topicmill.plans.arrivals import older_and_newer
-from topicmill.sources.tables import DOCUMENTS, FEATURE_VECTORS, PAPERS, POST_FILES, VECTOR_LENGTH
+from topicmill.sources.tables import (
+    CLUSTERS,
+    DOCUMENTS,
+    FEATURE_VECTORS,
+    INDEX_REQUESTS,
+    PAPERS,
+    POST_FILES,
+    VECTOR_LENGTH,
+)
 from topicmill.sources.workspace import new_location
 
 
@@ -100,3 +108,9 @@ def paper_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_unclustered_papers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closest existing cluster for each paper that has none."""
     return papers.assign_unclustered(spark, PAPERS.location(data_dir), new_location(spark, "paper-clusters"))
+
+
+def project_recluster_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new run for every project that is at least a quarter outdated, with its cluster numbers carried over."""
+    inputs = (table.location(data_dir) for table in (PAPERS, INDEX_REQUESTS, CLUSTERS))
+    return recluster.recluster_projects(spark, *inputs, new_location(spark, "reclustered"))
