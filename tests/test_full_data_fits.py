@@ -45,7 +45,10 @@ def test_a_vocabulary_too_large_to_broadcast_keeps_every_term_apart(spark, monke
     assert clusters.table.memory is None and clusters.means().count() == 340_800
 
 
-@pytest.mark.parametrize("query", [clustering.bisecting_post_tree, topics.lda_post_mixtures, topics.post_word_vectors])
+@pytest.mark.parametrize(
+    "query",
+    [clustering.bisecting_post_tree, topics.lda_post_mixtures, topics.online_topic_terms, topics.post_word_vectors],
+)
 def test_models_joined_by_term_equal_those_sent_whole(awkward, query, monkeypatch):
     expected = awkward.run(query)
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 100)

@@ -31,6 +31,7 @@ def rearranged(spark, generated, tmp_path_factory):
         clustering.paper_clustering_job,
         clustering.post_clustering_comparison,
         topics.lda_topic_terms,
+        topics.online_topic_terms,
         topics.word_neighbors,
     ],
 )

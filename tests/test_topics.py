@@ -18,9 +18,10 @@ def test_digamma_matches_the_slope_of_log_gamma(x):
     assert _exp_digamma(np.array(x)) == pytest.approx(math.exp(slope), rel=1e-5, abs=0)
 
 
-def test_topics_list_vocabulary_stems_by_probability(data):
+@pytest.mark.parametrize("query", [topics.lda_topic_terms, topics.online_topic_terms])
+def test_topics_list_vocabulary_stems_by_probability(data, query):
     vocabulary = {stem for stems in plain.post_stems(data).values() for stem in stems}
-    listed = grouped(sorted(data.run(topics.lda_topic_terms)), lambda row: row.topic)
+    listed = grouped(sorted(data.run(query)), lambda row: row.topic)
     assert list(listed) == list(range(20))
     for rows in listed.values():
         probabilities = [row.probability for row in rows]
@@ -31,9 +32,10 @@ def test_topics_list_vocabulary_stems_by_probability(data):
         ) and probabilities[-1] > 0 and sum(probabilities) <= 1
 
 
-def test_topics_follow_the_newsgroups(generated):
+@pytest.mark.parametrize("query", [topics.lda_topic_terms, topics.online_topic_terms])
+def test_topics_follow_the_newsgroups(generated, query):
     homes = plain.homes(plain.post_vectors(generated), plain.post_folders(generated))
-    rows = generated.run(topics.lda_topic_terms)
+    rows = generated.run(query)
     assert len({row.stem for row in rows}) >= 100
     assert len(
         {home for (_, home), stems in Counter((row.topic, homes[row.stem]) for row in rows).items() if stems >= 5}

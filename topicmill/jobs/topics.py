@@ -17,13 +17,16 @@ from topicmill.sources.snapshots import SnapshotTable
 from topicmill.sources.tables import POST_FILES
 
 
-def learn_topics(spark: SparkSession, posts: str, output: str, topics: int = 20, stems: int = 10) -> DataFrame:
+def learn_topics(
+    spark: SparkSession, posts: str, output: str, topics: int = 20, stems: int = 10, online_passes: int = 0
+) -> DataFrame:
     """Learn topics by latent Dirichlet allocation and return the most probable stems of each.
 
-    Publishes the stem vectors and ``topics``, which has each stem's expected counts by topic.
+    Publishes the stem vectors and ``topics``, which has each stem's expected counts by topic. With ``online_passes``,
+    the model takes stochastic steps for so many passes over all posts, instead of full steps until it settles.
     """
     features = StemVectors.build(spark, posts, output)
-    described = features.named(_topics_stage(features, output, topics).top_terms(stems))
+    described = features.named(_topics_stage(features, output, topics, online_passes).top_terms(stems))
     return described.select("topic", "rank", "stem", "probability")
 
 
@@ -91,14 +94,16 @@ def mixtures_stage(features: StemVectors, output: str, topics: int) -> DataFrame
     return table.publish_once(f"{features.label} topics={topics}", infer)
 
 
-def _topics_stage(features: StemVectors, output: str, topics: int) -> lda.TopicModel:
+def _topics_stage(features: StemVectors, output: str, topics: int, online_passes: int = 0) -> lda.TopicModel:
     def fit() -> DataFrame:
         posts = features.corpus("unit_weights", "occurrences")
         if posts.count == 0:
             return features.vocabulary.selectExpr("stem_index", "array(0D) AS counts")
         sketch, counts = sketch_texts(posts, topics, "occurrences")
         with counts:
-            return lda.fit(counts, sketch, topics).counts.frame.toDF("stem_index", "counts")
+            model = lda.fit(counts, sketch, topics, online_passes=online_passes)
+            return model.counts.frame.toDF("stem_index", "counts")
 
     table = SnapshotTable(features.vectors.sparkSession, f"{output}/topics")
-    return lda.TopicModel.of(table.publish_once(f"{features.label} topics={topics}", fit, vocabulary=features.label))
+    label = f"{features.label} topics={topics} online_passes={online_passes}"
+    return lda.TopicModel.of(table.publish_once(label, fit, vocabulary=features.label))

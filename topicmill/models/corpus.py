@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from copy import copy
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -25,8 +27,12 @@ from topicmill.models.exact_sums import Arrays
 from topicmill.models.points import SparsePoints
 from topicmill.models.training import Blocks
 from topicmill.operators import skew
+from topicmill.operators.blocks import map_blocks
 from topicmill.sources.workspace import materialize, release
 
+# A task adds up at most this many blocks' rows of one term.
+FAN_IN = 1024
+
 
 class TermTable:
     """Rows of a ``term`` and its ``width`` numbers, the array ``weights``.
@@ -44,7 +50,8 @@ class TermTable:
         """From two columns, terms and arrays, that are cheap to scan."""
         rows = rows.toDF("term", "weights")
         terms, width = rows.selectExpr("count(*)", "coalesce(max(size(weights)), 1)").first()
-        return cls(rows.sparkSession, rows.toArrow().sort_by("term") if _fits_broadcast(terms, width) else rows, width)
+        is_small = _fits_broadcast(terms, width, 4 if rows.dtypes[1][1] == "array<float>" else 8)
+        return cls(rows.sparkSession, rows.toArrow().sort_by("term") if is_small else rows, width)
 
     @cached_property
     def frame(self) -> DataFrame:
@@ -68,6 +75,25 @@ class TermTable:
             rows = pa.table({"term": self.memory["term"], "weights": from_matrix(matrix)})
         return TermTable(self._spark, rows, self.width + other.width)
 
+    def updated(self, changes: TermTable, rule: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> TermTable:
+        """The same terms with ``rule(their rows, their changes)``, where a term without a change has zeros."""
+        width, change_width = self.width, changes.width
+
+        def apply(rows: pa.RecordBatch | pa.Table) -> dict[str, pa.Array]:
+            current, given = to_matrix(rows["weights"], width), rows["change"].is_valid().to_numpy(False)
+            change = np.zeros((len(current), change_width), current.dtype)
+            change[given] = to_matrix(rows["change"], change_width)
+            return {"term": rows["term"], "weights": from_matrix(rule(current, change).astype(current.dtype))}
+
+        if self.memory is not None:
+            held = changes.frame.toArrow() if changes.memory is None else changes.memory
+            aligned = held["weights"].take(pc.index_in(self.memory["term"], held["term"]))
+            return TermTable(self._spark, pa.table(apply(self.memory.append_column("change", aligned))), width)
+        both = self.frame.join(changes.frame.toDF("term", "change"), "term", "left")
+        schema = ", ".join(map(" ".join, self.frame.dtypes))
+        stored = materialize(both.mapInArrow(lambda batches: (pa.record_batch(apply(b)) for b in batches), schema))
+        return TermTable(self._spark, stored, width, stored)
+
     def heaviest(self, count: int) -> DataFrame:
         """For each ``position`` of the arrays, the ``rank``, ``term`` and ``weight`` of its greatest numbers."""
         entries = self.frame.selectExpr("term", "posexplode(weights) AS (position, weight)")
@@ -116,6 +142,17 @@ class Corpus(Blocks):
             self._routes = materialize(self.rows.selectExpr("block", f"explode({self.terms}) AS term").distinct())
         return self._routes
 
+    @contextmanager
+    def mini_batches(self, count: int) -> Iterator[list[Corpus]]:
+        """Random parts that hold every document once. Each has a share of every block, so nothing is dealt again."""
+        batches = [copy(self) for _ in range(count)]
+        for number, batch in enumerate(batches):
+            batch.rows, batch._routes = self.rows.where(f"pmod(turn, {count}) = {number}"), None
+        try:
+            yield batches
+        finally:
+            release(*(batch._routes for batch in batches if batch._routes is not None))
+
     @cached_property
     def vocabulary_size(self) -> int:
         return self.rows.selectExpr(f"explode({self.terms})").distinct().count()
@@ -156,10 +193,9 @@ class Corpus(Blocks):
             rows = rows.filter(block.known) if only_known else rows
             return pa.concat_tables([rows, pa.table(exact_sums.to_digits(others))], promote_options="default")
 
-        term_type = self.rows.schema[self.terms].dataType.elementType.simpleString()
         weights = F.expr(f"array({', '.join(f'sum(weights[{i}])' for i in range(width))}) AS weights")
         sums = (
-            self._map(model, parts, f"term {term_type}, weights array<double>, {exact_sums.DIGITS}")
+            self._map(model, parts, f"term {self._term_type}, weights array<double>, {exact_sums.DIGITS}")
             .groupBy("term", "place")
             .agg(weights, F.expr("sum(digit) AS digit"))
         )
@@ -175,6 +211,32 @@ class Corpus(Blocks):
         table = TermTable(spark, stored.where("place IS NULL").select("term", "weights"), width, stored)
         return table, exact_sums.from_digits(stored.where("place IS NOT NULL").toArrow(), shapes)
 
+    def sum_steps(self, model: TermTable, measure: Callable[[Block], np.ndarray], width: int) -> TermTable:
+        """Like :meth:`sum_by_term` for the model's own terms, but in single precision, which halves the shuffle.
+
+        The rows of a term are added in the order of their blocks, so the sums are repeatable all the same.
+        """
+
+        def steps(block: Block) -> pa.Table:
+            terms, rows = block.terms.filter(block.known), from_matrix(measure(block)[block.known])
+            return pa.table({"term": terms, "part": np.full(len(terms), block.number), "weights": rows})
+
+        def add(batch: pa.RecordBatch, spans: list[tuple[int, int]]) -> Iterator[pa.RecordBatch]:
+            rows, firsts = to_matrix(batch["weights"], width), batch.drop_columns("weights").take([a for a, _ in spans])
+            sums = np.stack([rows[start:stop].sum(axis=0) for start, stop in spans])
+            yield pa.record_batch({"term": firsts["term"], "part": firsts["group"], "weights": from_matrix(sums)})
+
+        schema = f"term {self._term_type}, part bigint, weights array<float>"
+        rows, parts = self._map(model, steps, schema), self.blocks
+        while parts > 1:
+            grouped = rows.withColumn("group", F.expr(f"part div {FAN_IN}"))
+            rows, parts = map_blocks(grouped, ["term", "group"], ["part"], add, schema), math.ceil(parts / FAN_IN)
+        return TermTable(rows.sparkSession, rows.drop("part"), width)
+
+    @property
+    def _term_type(self) -> str:
+        return self.rows.schema[self.terms].dataType.elementType.simpleString()
+
     def _map(self, model: TermTable | None, kernel: Callable[[Block], pa.Table], schema: str) -> DataFrame:
         key, terms, values, width = self.key, self.terms, self.values, model.width if model else 0
         result = to_arrow_schema(StructType.fromDDL(schema))
@@ -187,8 +249,9 @@ class Corpus(Blocks):
             matrix, known = np.zeros((size, width)), np.zeros(size, bool)
             if model_rows is not None:
                 place = pc.index_in(entries.dictionary, model_rows["term"]).fill_null(-1).to_numpy()
-                known = place >= 0
-                matrix[known] = to_matrix(model_rows["weights"], width)[place[known]]
+                known, weights = place >= 0, to_matrix(model_rows["weights"], width)
+                matrix = np.zeros((size, width), weights.dtype)
+                matrix[known] = weights[place[known]]
             points = SparsePoints(list_offsets(rows[terms]), columns, amounts, size)
             return kernel(Block(rows["block"][0].as_py(), rows, entries.dictionary, points, matrix, known)).cast(result)
 
@@ -205,5 +268,5 @@ class Corpus(Blocks):
         return self.rows.mapInArrow(run_partition, schema)
 
 
-def _fits_broadcast(terms: int, width: int) -> bool:
-    return terms * (8 * width + 32) <= skew.BROADCAST_BYTES
+def _fits_broadcast(terms: int, width: int, number_bytes: int = 8) -> bool:
+    return terms * (number_bytes * width + 32) <= skew.BROADCAST_BYTES

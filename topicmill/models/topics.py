@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -24,6 +25,9 @@ MAX_PASSES = 100
 # A fit has settled when a pass raises the log-likelihood by less than this per token.
 TOLERANCE = 0.005
 
+# The online optimizer takes so many steps a pass, and step t from 0 has the size (t + STEP_DELAY) ** -STEP_DECAY.
+MINI_BATCHES, STEP_DELAY, STEP_DECAY = 4, 4, 0.6
+
 _MIXTURE_STEPS = 20
 _ENTRIES_AT_ONCE = 16_384
 _TINY = np.float32(1e-30)
@@ -138,10 +142,11 @@ class Inference:
         return [shares / shares.sum(axis=1, keepdims=True), factors, likelihoods]
 
 
-def fit(documents: Corpus, sketch: Sketch, topics: int, terms: int | None = None) -> TopicModel:
+def fit(documents: Corpus, sketch: Sketch, topics: int, terms: int | None = None, online_passes: int = 0) -> TopicModel:
     """Learn from all counts, for a vocabulary of so many ``terms`` or else of just those in the documents.
 
-    Each topic starts as a cluster, which saves most of the passes that a random start needs.
+    Each topic starts as a cluster, which saves most of the passes that a random start needs. Full passes then
+    go on until the model settles. With ``online_passes`` there are just so many, each of several stochastic steps.
     """
     clusters, tokens, terms = sketch.summary.partition(topics), _tokens(documents), terms or documents.vocabulary_size
 
@@ -151,6 +156,8 @@ def fit(documents: Corpus, sketch: Sketch, topics: int, terms: int | None = None
 
     counts, (totals,) = documents.sum_by_term(None, count_by_cluster, topics, tokens, [(topics,)])
     # In the first pass every term counts once more in every topic, so that it can leave its cluster.
+    if online_passes:
+        return _learn_online(documents, TopicModel(counts, totals + terms / topics), tokens, terms, online_passes)
     return _settle(documents, TopicModel(counts, totals + terms), tokens, terms / topics, smoothing=1)
 
 
@@ -178,13 +185,8 @@ def _settle(
 ) -> TopicModel:
     topics, before = len(model.totals), -np.inf
     shapes = [(topics,), (2,)]
-
-    def expect(block: Block) -> Arrays:
-        counts, evidence = inference(block).expected_counts(block.points)
-        return [counts, counts.sum(axis=0), evidence]
-
     for _ in range(MAX_PASSES):
-        inference = model.inference(np.float32, smoothing)
+        expect = partial(_expect, model.inference(np.float32, smoothing))
         counts, (totals, evidence) = documents.sum_by_term(model.counts, expect, topics, tokens, shapes, memory)
         model.counts.release()
         model, per_token, smoothing = TopicModel(counts, fixed_totals + totals), evidence[0] / evidence[1], 0
@@ -195,6 +197,35 @@ def _settle(
     return model
 
 
+def _learn_online(documents: Corpus, model: TopicModel, tokens: int, terms: int, passes: int) -> TopicModel:
+    """Each step moves the model toward what it would be if all documents were like one mini-batch."""
+    topics = len(model.totals)
+    with documents.mini_batches(MINI_BATCHES) as batches:
+        for step, batch in enumerate(batches * passes):
+            smoothing = int(step < MINI_BATCHES)
+            inference = TopicModel(model.counts, model.totals + smoothing * terms).inference(np.float32, smoothing)
+            counts, (totals, (_, seen)) = batch.sum_by_term(
+                model.counts, partial(_expect, inference), topics, tokens, [(topics,), (2,)], only_known=True
+            )
+            if seen:
+                size = (step + STEP_DELAY) ** -STEP_DECAY
+                blend = partial(_blend, 1 - size, size * tokens / seen)
+                blended = model.counts.updated(counts, blend)
+                model.counts.release()
+                model = TopicModel(blended, blend(model.totals, totals) + size * terms / topics)
+            counts.release()
+    return model
+
+
+def _expect(inference: Callable[[Block], Inference], block: Block) -> Arrays:
+    counts, evidence = inference(block).expected_counts(block.points)
+    return [counts, counts.sum(axis=0), evidence]
+
+
+def _blend(old_weight: float, new_weight: float, old: np.ndarray, new: np.ndarray) -> np.ndarray:
+    return old_weight * old + new_weight * new
+
+
 def _similar_lengths(lengths: np.ndarray) -> list[np.ndarray]:
     """Groups of documents whose lengths differ by about a quarter at most and that fit the processor's cache."""
     bands = np.ceil(np.log(lengths + 8) / np.log(1.25))
