@@ -1,14 +1,17 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import ODD_DOCS, assert_clashing_columns_kept, documents, prose, with_clashing_columns
+from tests.llm.support import ODD_DOCS, assert_clashing_columns_kept, documents, edited, prose, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
-from topicmill.llm import decontamination, queries
+from topicmill.llm import bloom, decontamination, queries
 from topicmill.llm.alignment import GAP, MATCH, MISMATCH, align
+from topicmill.llm.words import bare_words
+from topicmill.operators import skew
 from topicmill.operators.frames import local_frame
 
 # Made-up benchmark items.
@@ -44,9 +47,11 @@ def test_alignments_equal_the_textbook_table(pairs):
         assert score == plain_score(item, passage) == plain_score(item, corpus[start:stop])
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 200])
-def test_exact_and_edited_copies_are_found_and_nothing_else(spark, monkeypatch, block_bytes):
-    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
+@pytest.mark.parametrize("as_if_large", [False, True])
+def test_exact_and_edited_copies_are_found_and_nothing_else(spark, monkeypatch, as_if_large):
+    if as_if_large:
+        monkeypatch.setattr(bloom, "MAX_WORDS", 2)
+        monkeypatch.setattr(skew, "BROADCAST_BYTES", 100)
     words = ITEM.split()
     copies = {
         10: ITEM,
@@ -74,6 +79,41 @@ def test_an_item_in_most_documents_is_still_found(spark):
     assert_clashing_columns_kept(clean)
 
 
+def test_shared_instructions_prove_nothing_and_short_items_count_whole(spark):
+    instruction, closing = prose(900, 22), prose(901, 30)
+    items = [(n, f"{instruction} {prose(1000 + n, 5)} {closing} {prose(2000 + n, 5)}") for n in range(40)]
+    items += [(50, f"{instruction} qqq"), (51, "qqa qqb"), (52, "qqc"), (53, "ba")]
+    copies = {7: items[7][1], 50: f"{instruction} qqq", 51: "QQA, qqb", 52: "qqc"}
+    others = [instruction + closing] * 60 + ["qqq", "qqb qqa"]
+    texts = [*copies.items(), *enumerate(others, 100)]
+    docs = documents(spark, [(n, f"{prose(n, 40)} {text} {prose(n + 500, 40)}") for n, text in texts])
+    flagged = decontamination.flag(docs, benchmark(spark, items)).where("contaminated")
+    found = rows_of(flagged.select("doc_id", "item_id", "n_items", "similarity"))
+    assert_same_rows(found, [(n, n, 1, 1.0) for n in copies])
+
+
+def test_recall_against_aligning_every_document_with_every_item(spark):
+    def spans(words):
+        return np.stack([words.offsets[:-1], words.offsets[1:]], axis=1)
+
+    def regularly_edited(text, period):
+        return " ".join("changed" if n % period == 1 else word for n, word in enumerate(text.split()))
+
+    items = [prose(3000 + n, 14 + n) for n in range(45)]
+    copies = [regularly_edited(item, period) for item in items for period in (2, 3)]
+    copies += [edited(item, 0, round(share * item.count(" "))) for item in items for share in (0.2, 0.4, 0.5)]
+    texts = [f"{prose(n, 20)} {copy} {prose(n + 500, 20)}" for n, copy in enumerate(copies)]
+    asked, corpus = bare_words(pa.array(items)), bare_words(pa.array(texts))
+    doc, item = np.divmod(np.arange(len(texts) * len(items)), len(items))
+    scores = align(asked.values, spans(asked)[item], corpus.values, spans(corpus)[doc])[0]
+    is_copy = scores >= MATCH * np.clip(asked.counts[item] / 2, 7, 13)
+    expected = set(zip(doc[is_copy].tolist(), item[is_copy].tolist()))
+
+    flagged = decontamination.flag(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
+    found = set(rows_of(flagged.where("contaminated").select("doc_id", "item_id")))
+    assert found <= expected and len(found) >= 0.98 * len(expected) > 100
+
+
 def test_empty_tables(spark):
     assert decontamination.flag(documents(spark, []), benchmark(spark)).collect() == []
     assert not decontamination.flag(documents(spark, [(1, ITEM)]), benchmark(spark, [])).first().contaminated

@@ -13,13 +13,19 @@ _POINT = 1 << 31
 
 
 def align(
-    items: np.ndarray, item_spans: np.ndarray, corpus: np.ndarray, passage_spans: np.ndarray
+    items: np.ndarray,
+    item_spans: np.ndarray,
+    corpus: np.ndarray,
+    passage_spans: np.ndarray,
+    rewards: np.ndarray | int = MATCH,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The best score of each item with its passage, and the start and stop in ``corpus`` of that alignment.
 
     The spans are non-empty (start, stop) rows into ``items`` and ``corpus``. All passages lie side by side in
-    one row of the table, which advances by one word of every item at a time.
+    one row of the table, which advances by one word of every item at a time. ``rewards`` may give each word of
+    ``items`` its own score for a match, from 0 to ``MATCH``.
     """
+    points = np.broadcast_to(rewards * _POINT, items.shape)
     order = np.argsort(item_spans[:, 0] - item_spans[:, 1], kind="stable")
     item_spans, passage_spans = item_spans[order], passage_spans[order]
     item_lengths, widths = np.diff(item_spans).ravel(), np.diff(passage_spans).ravel()
@@ -35,8 +41,9 @@ def align(
         cells, firsts = borders[pairs], borders[:pairs]
         diagonal = np.roll(row[:cells], 1)
         diagonal[firsts] = position[firsts]
-        same = words[:cells] == np.repeat(items[item_spans[:pairs, 0] + step], widths[:pairs])
-        diagonal += np.where(same, MATCH * _POINT, MISMATCH * _POINT)
+        current = item_spans[:pairs, 0] + step
+        same = words[:cells] == np.repeat(items[current], widths[:pairs])
+        diagonal += np.where(same, np.repeat(points[current], widths[:pairs]), MISMATCH * _POINT)
         row = np.maximum(np.maximum(diagonal, row[:cells] + GAP * _POINT), position[:cells] + 1)
         row = np.maximum.accumulate(row + slope[:cells]) - slope[:cells]
         np.maximum(best[:cells], row, out=best[:cells])

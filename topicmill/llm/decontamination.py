@@ -1,55 +1,66 @@
 """Finding copies of benchmark items in a corpus, also edited ones, by seeding and aligning.
 
-Rare word trigrams of the items are the seeds. Wherever one occurs in a document, the passage around it is
-aligned with the item, which tolerates replaced, added and dropped words. Rarity is the chance of a trigram
-under the corpus's word frequencies, not its own count, so an item stays findable however often it has leaked.
+The seeds are an item's rare pairs of words, adjacent or one apart. Rarity is the chance of a pair under the corpus's
+word frequencies, not its own count, so an item stays findable however often it has leaked. Where a document holds two
+seeds of an item at about their distance in it (the two-hit rule of Altschul et al. 1997), the passage around them is
+aligned with the item, which tolerates replaced, added and dropped words.
 
-The benchmark goes to the executors in blocks of measured size, and the corpus is scanned twice per block: once
-to count words and once to search. Its text is not shuffled for either.
+Items and seeds are tables, so the benchmark may have any size. The corpus is tokenised twice, to count words and to
+find seeds. Both scans run behind a Bloom filter, and only what passes it is joined.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from topicmill.functions.arrays import list_offsets, list_rows, list_values
 from topicmill.llm.alignment import MATCH, align
+from topicmill.llm.bloom import BloomFilter
 from topicmill.llm.columns import boxed, document_key, unboxed, whole_text
 from topicmill.llm.words import Hashes, bare_words, enumerate_each, runs_of_size, text_chunks
-from topicmill.operators.frames import local_frame
+from topicmill.operators.skew import Lookup, lookup_join
 from topicmill.sources.workspace import materialize
 
-SEED_WORDS = 3
-# A trigram is rare if fewer chance meetings with items than this are to be expected per word of the corpus.
-# The rarer half of an item's trigrams always counts as rare.
+# A pair is rare if fewer chance meetings with items than this are to be expected per word of the corpus.
+# The rarer half of an item's pairs always counts as rare.
 RARE_BELOW = 1e-7
 
-BLOCK_BYTES = 8 << 20
+# Two seeds of one copy may lie this many words closer or further apart than in the item.
+DRIFT_WORDS = 4
+
+# A run of so many words is boilerplate if more than so many items hold it.
+BOILERPLATE_WORDS, BOILERPLATE_ITEMS = 5, 10
+
+# An item of one or two words proves nothing if each of them makes up more than this share of the corpus.
+EVERYDAY_SHARE = 1e-3
+
+_CHUNK_BYTES = 1 << 20
 _CELLS_AT_ONCE = 1 << 18
 
-_COPIES = "key struct<id long, tag long>, item_id long, score long, similarity double, start_word long, stop_word long"
+_KEY = "key struct<id long, tag long>"
+_COPIES = f"{_KEY}, item long, item_id long, similarity double, start_word long, stop_word long"
 
 
 @dataclass(frozen=True)
 class Evidence:
-    """What makes an alignment a copy: it scores as much as ``share`` of the item would word for word.
+    """What makes an alignment a copy: it scores as much as ``share`` of the item's own words would word for word.
 
-    That is never taken as more than ``enough_words``, nor as fewer than ``least_words`` or the whole item.
+    That is never taken as more than ``enough_words``, nor as fewer than ``least_words``. Boilerplate, such as an
+    instruction that many items share, earns no score. An item with too few own words has to be copied whole.
     """
 
     share: float = 0.5
     least_words: int = 7
     enough_words: int = 13
 
-    def score_needed(self, item_words: np.ndarray) -> np.ndarray:
-        return MATCH * np.minimum(np.clip(self.share * item_words, self.least_words, self.enough_words), item_words)
+    def words_needed(self, own_words: Column) -> Column:
+        return F.least(F.greatest(own_words * self.share, F.lit(self.least_words)), F.lit(self.enough_words))
 
 
 def flag(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
@@ -57,16 +68,18 @@ def flag(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence())
 
     That copy is given by ``item_id``, by ``similarity`` (its score over that of the whole item) and by the
     words from ``start_word`` to before ``stop_word``; all are null for a clean document. Ties go to the smaller
-    id, and so do items with the same text. Case and punctuation are ignored. Null texts are empty, and items
-    of under three words match nothing. Each row is judged by its text alone. Other columns are kept, and
-    replaced if they have a result's name.
+    id, and so do items with the same text. Case and punctuation are ignored.
+
+    Null texts are empty, and empty items match nothing. Long texts are read whole. Each row, repeated or not, is
+    judged by its text alone. An empty table stays empty, and an empty benchmark flags nothing. Other columns are
+    kept, and replaced if they have a result's name.
     """
     fields = "item_id", "similarity", "start_word", "stop_word"
     closest = F.min_by(F.struct(*fields), F.struct(-F.col("similarity"), "item_id", "start_word", "stop_word"))
     copies = _find_copies(docs, benchmark, evidence).distinct()
-    summary = materialize(copies.groupBy("key").agg(F.count("*").alias("n_items"), closest.alias("copy")))
+    summary = copies.groupBy("key").agg(F.count("*").alias("n_items"), closest.alias("copy"))
     return unboxed(
-        boxed(docs, key=document_key()).join(summary, "key", "left"),
+        lookup_join(boxed(docs, key=document_key()), summary, ["key"], "left"),
         contaminated=F.col("copy").isNotNull(),
         n_items=F.coalesce("n_items", F.lit(0)),
         **{name: F.col("copy")[name] for name in fields},
@@ -75,111 +88,152 @@ def flag(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence())
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
     """The rows that :func:`flag` finds clean, unchanged."""
-    contaminated = materialize(_find_copies(docs, benchmark, evidence).select("key").distinct())
-    return unboxed(boxed(docs, key=document_key()).join(contaminated, "key", "left_anti"))
+    contaminated = _find_copies(docs, benchmark, evidence).groupBy("key").count()
+    return unboxed(lookup_join(boxed(docs, key=document_key()), contaminated, ["key"], "left").where("count IS NULL"))
 
 
 def _find_copies(docs: DataFrame, benchmark: DataFrame, evidence: Evidence) -> DataFrame:
     """The best alignment of every document and item that amounts to a copy."""
     texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
+    words = _item_words(benchmark, evidence)
+    seeds = Lookup(_seeds(_with_frequencies(words, texts)), ["seed"])
+    sites = _sites(seeds.join(_occurrences(texts, BloomFilter.of(seeds.table, "seed"))))
+
+    needed = F.when(F.first("verbatim"), F.count("*")).otherwise(evidence.words_needed(F.expr("count_if(reward > 0)")))
+    in_order = F.expr("sort_array(collect_list(struct(offset, word, reward)))")
+    columns = in_order["word"].alias("words"), in_order["reward"].alias("rewards"), (MATCH * needed).alias("needed")
+    wanted = lookup_join(sites, words.groupBy("item", "item_id").agg(*columns), ["item"])
+    by_text = wanted.groupBy("key").agg(F.collect_list(F.struct(wanted.drop("key").columns)).alias("wanted"))
+    return lookup_join(texts, by_text, ["key"]).mapInArrow(_align_sites, _COPIES)
+
+
+def _in_item() -> WindowSpec:
+    return Window.partitionBy("item").orderBy("offset")
+
+
+def _tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Hashes]]:
+    for batch in batches:
+        for run in text_chunks(batch["text"], _CHUNK_BYTES):
+            words = bare_words(batch["text"][run])
+            yield batch[run], Hashes(words.values.view(np.int64), words.offsets)
+
+
+def _item_words(benchmark: DataFrame, evidence: Evidence) -> DataFrame:
+    """A row per distinct ``item`` and ``offset``, with the ``word`` and the ``reward`` for matching it."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk, words in _tokenised(batches):
+            item, offset = enumerate_each(words.counts)
+            ids = {name: chunk[name].take(item) for name in ("item", "item_id")}
+            yield pa.record_batch(ids | {"offset": offset, "word": words.values})
+
     items = benchmark.groupBy(whole_text().alias("text")).agg(F.min("item_id").cast("long").alias("item_id"))
-    blocks = math.ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) / BLOCK_BYTES)
-    found = [local_frame(docs.sparkSession, [], _COPIES)]
-    for number in range(blocks):
-        block = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == number).toArrow()
-        words = bare_words(block["text"].combine_chunks())
-        if words.counts.max(initial=0) >= SEED_WORDS:
-            seeds = _Seeds(block["item_id"].combine_chunks(), words, _word_frequencies(texts, words.values), evidence)
-            found.append(texts.mapInArrow(seeds.search, _COPIES))
-    return reduce(DataFrame.union, found)
-
-
-class _SortedHashes:
-    """Sorted hashes behind a table of their leading bits, which turns most other hashes away in one step."""
-
-    def __init__(self, values: np.ndarray):
-        self.values, self._shift = values, 64 - min(len(values).bit_length() + 6, 25)
-        self._present = np.zeros(1 << (64 - self._shift), bool)
-        self._present[values >> self._shift] = True
-
-    def join(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs (i, j) with ``hashes[i] == values[j]``."""
-        likely = np.flatnonzero(self._present.take((hashes >> self._shift).view(np.int64)))
-        low, high = (np.searchsorted(self.values, hashes[likely], side) for side in ("left", "right"))
-        hit, nth = enumerate_each(high - low)
-        return likely[hit], low[hit] + nth
-
-
-def _word_frequencies(texts: DataFrame, words: np.ndarray) -> np.ndarray:
-    """The share of each of ``words`` among all words of all texts, as if each had been seen once more."""
-    distinct, entry = np.unique(words, return_inverse=True)
-    vocabulary = _SortedHashes(distinct)
+    words = items.withColumn("item", F.xxhash64("text"))
+    words = words.mapInArrow(split, "item long, item_id long, offset long, word long")
+    following = [F.lead("word", step).over(_in_item()) for step in range(BOILERPLATE_WORDS)]
+    runs = materialize(words.withColumn("run", F.when(following[-1].isNotNull(), F.xxhash64(*following))))
+    holders = runs.dropna(subset="run").groupBy("run").agg(F.expr("count(DISTINCT item) AS holders"))
+    marked = lookup_join(runs, holders.where(f"holders > {BOILERPLATE_ITEMS}"), ["run"], "left")
+    is_own = F.max("holders").over(_in_item().rowsBetween(1 - BOILERPLATE_WORDS, 0)).isNull()
+    verbatim = f"count_if(is_own) OVER (PARTITION BY item) < {max(evidence.least_words, 3)} AS verbatim"
+    judged = marked.withColumn("is_own", is_own).selectExpr(*words.columns, "is_own", verbatim)
+    return materialize(judged.selectExpr(*words.columns, "verbatim", f"IF(is_own OR verbatim, {MATCH}, 0L) AS reward"))
+
+
+def _with_frequencies(words: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add each word's ``share`` of all words of all texts, as if it had been seen once more."""
+    known = BloomFilter.of(words, "word")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(distinct) + 1, np.int64)
-        for chunk in (batch["text"][run] for batch in batches for run in text_chunks(batch["text"])):
-            seen, times = np.unique(bare_words(chunk).values, return_counts=True)
-            word, number = vocabulary.join(seen)
-            counts[number] += times[word]
-            counts[-1] += times.sum()
-        yield pa.record_batch({"word": np.flatnonzero(counts), "count": counts[counts > 0]})
-
-    totals = texts.select("text").mapInArrow(count, "word long, count long").groupBy("word").sum("count").toArrow()
-    counts = np.ones(len(distinct) + 1)
-    counts[totals[0].to_numpy()] += totals[1].to_numpy()
-    return counts[entry] / counts[-1]
-
-
-class _Seeds:
-    """A block of benchmark items, indexed by their rare trigrams."""
-
-    def __init__(self, ids: pa.Array, words: Hashes, frequencies: np.ndarray, evidence: Evidence):
-        self.ids, self.words, self.lengths = ids, words, words.counts
-        self.score_needed = evidence.score_needed(self.lengths)
-        trigrams, complete = words.from_each_position(SEED_WORDS)
-        starts = np.flatnonzero(complete & (Hashes(trigrams, words.offsets).earlier_copies() == 0))
-        trigrams, item = trigrams[starts], words.owners[starts]
-        _, distinct, sharing = np.unique(trigrams, return_inverse=True, return_counts=True)
-        chance = sharing[distinct] * np.prod([frequencies[starts + i] for i in range(SEED_WORDS)], axis=0)
-
-        per_item, rare = np.bincount(item), chance < RARE_BELOW
-        rare[np.lexsort([chance, item])] |= 2 * enumerate_each(per_item)[1] < per_item[item]
-        order = np.argsort(trigrams[rare])
-        self.index, self.item_of_seed = _SortedHashes(trigrams[rare][order]), item[rare][order]
-
-    def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in (batch[run] for batch in batches for run in text_chunks(batch["text"], 1 << 20)):
-            corpus = bare_words(chunk["text"])
-            doc, item, passages = self._seeded_passages(corpus)
-            if not len(doc):
-                continue
-            items = np.stack([self.words.offsets[item], self.words.offsets[item + 1]], axis=1)
-            runs = runs_of_size(np.diff(passages).ravel(), _CELLS_AT_ONCE)
-            aligned = [align(self.words.values, items[run], corpus.values, passages[run]) for run in runs]
-            score, start, stop = np.hstack(aligned)
-            copies = np.flatnonzero(score >= self.score_needed[item])
-            copies = copies[np.argsort(-score[copies], kind="stable")]
-            best = copies[np.unique((doc * len(self.ids) + item)[copies], return_index=True)[1]]
-            yield pa.record_batch(
-                {
-                    "key": chunk["key"].take(doc),
-                    "item_id": self.ids.take(item),
-                    "score": score,
-                    "similarity": score / (MATCH * self.lengths[item]),
-                    "start_word": start - corpus.offsets[doc],
-                    "stop_word": stop - corpus.offsets[doc],
-                }
-            ).take(best)
-
-    def _seeded_passages(self, corpus: Hashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Documents, items and the spans to align. The spans of one item's seeds are merged where they overlap."""
-        trigrams, complete = corpus.from_each_position(SEED_WORDS)
-        position, seed = self.index.join(np.where(complete, trigrams, 0))
-        order = np.argsort(self.item_of_seed[seed], kind="stable")
-        position, item = position[order], self.item_of_seed[seed[order]]
-        doc = np.searchsorted(corpus.offsets, position, "right") - 1
-        # Gaps would have used up the score of any alignment that is longer than this.
-        reach = (MATCH + 1) * self.lengths[item]
-        start, stop = np.clip([position - reach, position + reach], corpus.offsets[doc], corpus.offsets[doc + 1])
-        opens = (np.diff(item, prepend=-1) != 0) | (start >= np.roll(stop, 1))
-        return doc[opens], item[opens], np.stack([start[opens], stop[np.roll(opens, -1)]], axis=1)
+        for _, corpus in _tokenised(batches):
+            seen, times = np.unique(corpus.values, return_counts=True)
+            wanted = known.candidates(seen)
+            yield pa.record_batch({"word": seen[wanted], "uses": times[wanted]})
+            yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "uses": [len(corpus.values)]})
+
+    counts = texts.select("text").mapInArrow(count, "word long, uses long")
+    uses = Lookup(counts.groupBy("word").agg(F.expr("sum(uses) AS uses")), ["word"], total=F.max("uses"))
+    share = F.expr(f"(coalesce(uses, 0) + 1) / {(uses.measured['total'] or 0) + 1}")
+    return uses.join(words, "left").withColumn("share", share)
+
+
+def _seeds(words: DataFrame) -> DataFrame:
+    """Each item's ``seed`` hashes with their ``offset``. One that has to be copied whole needs only its best."""
+
+    def pair(gap: int) -> Column:
+        other = F.lead(F.struct("word", "share", "reward"), gap).over(_in_item())
+        seed = F.col("word").bitwiseXOR(F.shiftleft(other["word"], gap))
+        chance = F.when(other["reward"] > 0, F.col("share") * other["share"])
+        return F.struct(seed.alias("seed"), chance.alias("chance"))
+
+    item = "OVER (PARTITION BY item)"
+    whole = words.selectExpr("*", f"count(*) {item} AS length", f"min(share) {item} AS rarest")
+    alone = F.expr("struct(word AS seed, IF(length = 1, share, NULL) AS chance)")
+    paired = whole.withColumn("pairs", F.array(alone, pair(1), pair(2)))
+    telling = paired.where(f"reward > 0 AND (length > 2 OR rarest <= {EVERYDAY_SHARE})")
+    pairs = materialize(telling.selectExpr("item", "offset", "verbatim", "inline(pairs)").where("chance IS NOT NULL"))
+    sharing = pairs.groupBy("seed").agg(F.expr("count(*) AS sharing")).where("sharing > 1")
+    shared = lookup_join(pairs, sharing, ["seed"], "left", "sharing").fillna(1, "sharing")
+
+    # Of a pair that an item repeats, the first two places are enough to make two hits.
+    firsts = shared.withColumn("nth", F.row_number().over(Window.partitionBy("item", "seed").orderBy("offset")))
+    by_rarity = "(PARTITION BY item ORDER BY IF(verbatim, sharing, 1), sharing * chance, seed, offset)"
+    ranked = firsts.where("nth <= 2").selectExpr("*", f"row_number() OVER {by_rarity} AS rank", f"count(*) {item} AS n")
+    is_rare = f"IF(verbatim, rank = 1, rank <= n div 2 + 1 OR sharing * chance < {RARE_BELOW})"
+    return ranked.where(is_rare).select("seed", "item", "offset", "verbatim")
+
+
+def _occurrences(texts: DataFrame, seeds: BloomFilter) -> DataFrame:
+    """The ``position`` of every word and pair of the corpus that may be a ``seed``."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk, corpus in _tokenised(batches):
+            for gap in range(3):
+                hashes = corpus.values[:-gap] ^ (corpus.values[gap:] << gap) if gap else corpus.values
+                place = seeds.candidates(hashes)
+                doc = np.searchsorted(corpus.offsets, place, "right") - 1
+                found = {"key": chunk["key"].take(doc), "position": place - corpus.offsets[doc], "seed": hashes[place]}
+                yield pa.record_batch(found).filter(place + gap < corpus.offsets[doc + 1])
+
+    return texts.mapInArrow(find, f"{_KEY}, position long, seed long")
+
+
+def _sites(hits: DataFrame) -> DataFrame:
+    """For each document and item, the sorted ``positions`` at which a seed has a second one in line with it."""
+    placed = hits.selectExpr("key", "item", "verbatim", "seed", "position", "position - offset AS origin").distinct()
+    by_origin = Window.partitionBy("key", "item").orderBy("origin", "position")
+    in_line = placed.withColumn("drift", F.col("origin") - F.lag("origin").over(by_origin))
+    sites = in_line.where(f"verbatim OR drift <= {DRIFT_WORDS}")
+    return sites.groupBy("key", "item").agg(F.expr("sort_array(collect_set(position)) AS positions"))
+
+
+def _align_sites(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk, corpus in _tokenised(batches):
+        wanted = pa.RecordBatch.from_struct_array(chunk["wanted"].flatten())
+        borders, words, rewards = list_offsets(wanted["words"]), *map(list_values, (wanted["words"], wanted["rewards"]))
+        pair, doc, passages = _passages(wanted["positions"], list_rows(chunk["wanted"]), np.diff(borders), corpus)
+        items = np.stack([borders[pair], borders[pair + 1]], axis=1)
+        runs = runs_of_size(np.diff(passages).ravel(), _CELLS_AT_ONCE)
+        score, start, stop = np.hstack([align(words, items[n], corpus.values, passages[n], rewards) for n in runs])
+        copies = np.flatnonzero(score >= wanted["needed"].to_numpy()[pair])
+        copies = copies[np.argsort(-score[copies], kind="stable")]
+        found = {
+            "key": chunk["key"].take(doc),
+            "item": wanted["item"].take(pair),
+            "item_id": wanted["item_id"].take(pair),
+            "similarity": score / np.add.reduceat(rewards, borders[:-1])[pair],
+            "start_word": start - corpus.offsets[doc],
+            "stop_word": stop - corpus.offsets[doc],
+        }
+        yield pa.record_batch(found).take(copies[np.unique(pair[copies], return_index=True)[1]])
+
+
+def _passages(positions: pa.Array, docs: np.ndarray, lengths: np.ndarray, corpus: Hashes) -> tuple[np.ndarray, ...]:
+    """Pairs, their documents and the spans to align. The spans around one pair's sites are merged where they meet."""
+    pair = list_rows(positions)
+    doc = docs[pair]
+    # Gaps would have used up the score of any alignment that is longer than this.
+    position, reach = corpus.offsets[doc] + list_values(positions), (MATCH + 1) * lengths[pair]
+    start, stop = np.clip([position - reach, position + reach], corpus.offsets[doc], corpus.offsets[doc + 1])
+    opens = (np.diff(pair, prepend=-1) != 0) | (start >= np.roll(stop, 1))
+    return pair[opens], doc[opens], np.stack([start[opens], stop[np.roll(opens, -1)]], axis=1)
