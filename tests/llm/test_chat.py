@@ -1,8 +1,9 @@
-from itertools import accumulate
+import os
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from tests.llm.support import assert_no_python, prose, with_clashing_columns
 from tests.support import grouped, rows_of, settings
@@ -29,17 +30,16 @@ TURNS = [
     (5, 0, "system", "Be brief"),
     *((5, 7 * n, ("assistant", "user")[n % 2], prose(n, Random(n).choice([1, 2, 4, 30]))) for n in range(1, 150)),
     *((6, n, ("user", "assistant")[n % 2], prose(n, 2)) for n in range(40)),
+    (7, 0, "system", "alone " * 200),
 ]
 
 
-def plain_windows(turns, segment_tokens):
+def plain_windows(turns):
     """For each window of one conversation, the places of its repeated turns and of its new ones."""
     sizes = [len(text) + chat.FRAME_TOKENS for _, text in turns]
-    before = [0, *accumulate(sizes)]
     system, windows = [0] * (turns[0][0] == "system"), []
     for i in range(len(turns)):
-        same_segment = i > 0 and before[i] // segment_tokens == before[i - 1] // segment_tokens
-        if same_segment and (windows[-1][1] == system or sum(sizes[j] for j in sum(windows[-1], [i])) <= BUDGET.tokens):
+        if i > 0 and (windows[-1][1] == system or sum(sizes[j] for j in sum(windows[-1], [i])) <= BUDGET.tokens):
             windows[-1][1].append(i)
             continue
         history = list(range(max(i - BUDGET.history_turns, len(system)), i))
@@ -50,9 +50,10 @@ def plain_windows(turns, segment_tokens):
     return windows
 
 
-@pytest.mark.parametrize("segment_budgets", [10_000, 3])
+@pytest.mark.parametrize("segment_budgets", [10_000, 2, 3])
 def test_windows_equal_plain_packing_and_read_back_exactly(spark, monkeypatch, segment_budgets):
     monkeypatch.setattr(chat, "SEGMENT_BUDGETS", segment_budgets)
+    monkeypatch.setattr(chat, "FAN_IN", 6)
     rows = with_clashing_columns(local_frame(spark, TURNS, CONVERSATIONS.columns)).repartition(3)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         windows = chat.format_windows(rows, BUDGET, F.length("text"))
@@ -63,7 +64,7 @@ def test_windows_equal_plain_packing_and_read_back_exactly(spark, monkeypatch, s
     for conv_id, given in grouped(TURNS, lambda row: row[0]).items():
         turns = [turn[2:] for turn in sorted((n is None, n, role or "", text or "") for _, n, role, text in given)]
         own = sorted(found.pop(conv_id), key=lambda row: row.first_turn)
-        for row, (repeated, new) in zip(own, plain_windows(turns, segment_budgets * BUDGET.tokens), strict=True):
+        for row, (repeated, new) in zip(own, plain_windows(turns), strict=True):
             assert [tuple(turn.values()) for turn in row.shown] == [turns[i] for i in repeated + new]
             assert (row.first_turn, row.new) == (new[0], row.shown[len(repeated) :])
             assert row.loss == [turns[i][1] for i in new if turns[i][0] == "assistant"]
@@ -73,6 +74,15 @@ def test_windows_equal_plain_packing_and_read_back_exactly(spark, monkeypatch, s
     assert not found
 
 
+def test_the_budget_holds_under_a_real_tokenizer(spark):
+    tokenizer = SentencePieceProcessor(f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    rare_signs = [(8, n, "assistant", "\U0001f9a9漢\x00" * n) for n in range(25)]
+    windows = chat.format_windows(local_frame(spark, TURNS + rare_signs, CONVERSATIONS.columns), chat.Budget(300, 2, 80))
+    rows = rows_of(windows)
+    assert all(len(tokenizer.encode(row.text)) <= row.n_tokens for row in rows)
+    assert all(row.n_tokens <= 300 or row.over_budget and row.text.count(chat.TURN_START) <= 2 for row in rows)
+
+
 def test_the_template(spark):
     rows = local_frame(spark, [(1, 0, "user", "Hi <|"), (1, 1, "assistant", "Hello")], CONVERSATIONS.columns)
     window = chat.format_windows(rows).first()

@@ -2,13 +2,14 @@
 
 Prefix sums of the turns' tokens choose spans of whole turns. Every window starts with the conversation's system
 turn and repeats a little of the history. The loss mask covers each assistant text in just the window where it
-is new. Long conversations are first cut into segments, so that no task holds one whole.
+is new. Long conversations are cut into segments, so that no task holds one whole; that changes no window.
 """
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,14 +17,15 @@ from pyspark.sql import functions as F
 from topicmill.llm.columns import let, whole_text
 from topicmill.operators.frames import computed_once
 from topicmill.operators.skew import Lookup, running, salted_join
-from topicmill.sources.workspace import materialize
+from topicmill.sources.workspace import materialize, materialize_measured
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
-# The two markers, the role and two line feeds.
+# The two markers, the role and two line feeds, for a tokenizer that knows the markers.
 FRAME_TOKENS = 5
 
-# A segment holds about this many budgets' worth of turns. A new segment always starts a new window.
+# A segment holds about this many budgets' worth of turns, at least two, and so many segments are chained in a task.
 SEGMENT_BUDGETS = 64
+FAN_IN = 256
 
 _ORDER = ["unnumbered", "turn", "role", "text"]
 
@@ -41,9 +43,12 @@ class Budget:
             raise ValueError("the history must be neither negative nor as large as the window")
 
 
-def estimated_tokens(text: Column) -> Column:
-    """About how many tokens a subword tokenizer makes: one per four letters, three digits or other sign."""
-    return F.regexp_count(text, F.lit(r"\p{L}{1,4}|\p{N}{1,3}|[^ ]"))
+def most_tokens(role: Column, text: Column) -> Column:
+    """A bound on a framed turn's tokens, for any tokenizer whose tokens take at least a byte of the text each.
+
+    That is its number of bytes, and one for the space that some tokenizers put first.
+    """
+    return F.octet_length(_header(role)) + F.octet_length(escape(text)) + len(TURN_END) + 1
 
 
 def escape(text: Column) -> Column:
@@ -56,7 +61,10 @@ def unescape(text: Column) -> Column:
 
 
 def format_windows(turns: DataFrame, budget: Budget = Budget(), tokens: Column | None = None) -> DataFrame:
-    """Turn rows of (conv_id, turn, role, text) into windows. ``tokens`` may give each text's exact token count.
+    """Turn rows of (conv_id, turn, role, text) into windows.
+
+    ``tokens`` may give each escaped text's exact count, which fills the windows best. Where a text has no
+    count, its turn is counted by :func:`most_tokens`, so that the budget holds for any such tokenizer.
 
     A window has its ``conv_id``, its ``text`` and its ``loss_spans``, which are (start, stop) in code points from
     0. Its first ``n_repeated`` turns were in earlier windows, and ``first_turn`` is the place from 0 of the next
@@ -65,16 +73,18 @@ def format_windows(turns: DataFrame, budget: Budget = Budget(), tokens: Column |
 
     Only a system turn that opens the conversation is retained. Null roles and texts are empty, null turn numbers
     come last, ties are ordered by role and text, and repeated rows all stay. The rows without an id form one
-    conversation. Other columns are ignored.
+    conversation. Other columns are ignored, and an empty table gives no windows.
     """
-    count = estimated_tokens(whole_text()) if tokens is None else F.greatest(tokens, F.lit(0))
+    count = most_tokens(whole_text("role"), whole_text())
+    if tokens is not None:
+        count = F.when(tokens >= 0, tokens + FRAME_TOKENS).when(F.isnull("text"), FRAME_TOKENS).otherwise(count)
     rows = turns.select(
         F.struct("conv_id").alias("conv"),
         F.isnull("turn").alias("unnumbered"),
         "turn",
         whole_text("role").alias("role"),
         whole_text().alias("text"),
-        (count + FRAME_TOKENS).cast("long").alias("tokens"),
+        count.cast("long").alias("tokens"),
     )
     segment_tokens = SEGMENT_BUDGETS * budget.tokens
     totals = rows.groupBy("conv").agg(F.sum("tokens").alias("total"))
@@ -82,9 +92,8 @@ def format_windows(turns: DataFrame, budget: Budget = Budget(), tokens: Column |
     if long.is_empty:
         return _render(_choose_spans(_single_segments(rows), budget), budget)
     rows = long.join(rows, "left")
-    segments = _single_segments(rows.where("total IS NULL")).unionByName(
-        _many_segments(rows.where("total IS NOT NULL"), segment_tokens, budget.history_tokens)
-    )
+    chained = _with_entries(_many_segments(rows.where("total IS NOT NULL"), segment_tokens, budget), budget)
+    segments = _single_segments(rows.where("total IS NULL")).unionByName(chained)
     return _render(_choose_spans(segments, budget), budget)
 
 
@@ -104,59 +113,113 @@ def loss_texts() -> Column:
     return F.transform("loss_spans", lambda span: unescape(F.substring("text", span.start + 1, span.stop - span.start)))
 
 
+def _header(role: Column) -> Column:
+    return F.concat(F.lit(TURN_START), F.url_encode(role), F.lit("\n"))
+
+
 def _turn_list() -> Column:
     """An aggregate: a segment's turns in order, with the tokens before their ``start`` and their ``stop``."""
     turn = F.struct(
         (F.col("place") - 1).alias("place"),
         (F.col("stop") - F.col("tokens")).alias("start"),
         "stop",
-        "is_new",
+        "is_own",
         "role",
-        F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n")).alias("header"),
+        _header(F.col("role")).alias("header"),
         escape(F.col("text")).alias("body"),
     )
     return F.sort_array(F.collect_list(turn)).alias("turns")
 
 
 def _single_segments(rows: DataFrame) -> DataFrame:
-    """Conversations of at most one segment need a single shuffle."""
+    """Conversations of at most one segment need a single shuffle. Their first window starts after any system turn."""
     so_far = Window.partitionBy("conv").orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, 0)
-    sums = {"place": F.count("*").over(so_far), "stop": F.sum("tokens").over(so_far), "is_new": F.lit(True)}
-    return rows.withColumns(sums).groupBy("conv").agg(_turn_list())
+    sums = {"place": F.count("*").over(so_far), "stop": F.sum("tokens").over(so_far), "is_own": F.lit(True)}
+    segments = _with_pinned(rows.withColumns(sums).groupBy("conv").agg(_turn_list()))
+    return segments.withColumn("entry", F.col("pinned").cast("long"))
 
 
-def _many_segments(rows: DataFrame, segment_tokens: int, history_tokens: int) -> DataFrame:
-    """Each segment also gets the system turn and those turns before it that could serve as history."""
+def _many_segments(rows: DataFrame, segment_tokens: int, budget: Budget) -> DataFrame:
+    """A segment makes the windows that start in it, so it also gets the system turn and the turns in their reach."""
     counted = rows.withColumns({"place": F.lit(1).cast("long"), "stop": F.col("tokens")})
     summed = running(counted, ["conv"], _ORDER, sums=["place", "stop"])
-    own = materialize(summed.withColumn("segment", F.expr(f"(stop - tokens) div {segment_tokens}")))
-    reached = F.expr(f"(stop - tokens + {history_tokens}) div {segment_tokens}")
-    history = own.where(reached != F.col("segment")).withColumn("segment", reached)
-    later_segments = own.where("segment > 0").select("conv", "segment").distinct()
-    system = salted_join(later_segments, own.where("place = 1 AND role = 'system'").drop("segment"), ["conv"])
-    repeated = history.unionByName(system).withColumn("is_new", F.lit(False))
-    all_turns = own.withColumn("is_new", F.lit(True)).unionByName(repeated)
-    return all_turns.groupBy("conv", "segment").agg(_turn_list()).drop("segment")
+    placed = materialize(summed.withColumn("segment", F.expr(f"(stop - tokens) div {segment_tokens}")))
+    is_pinned = F.expr("place = 1 AND role = 'system' AND stop < total")
+    own = placed.where(~is_pinned)
+    history = own.where(f"stop - tokens + {budget.history_tokens} >= (segment + 1) * {segment_tokens}")
+    sequel = own.where(f"stop <= segment * {segment_tokens} + {budget.tokens}")
+    system = salted_join(own.select("conv", "segment").distinct(), placed.where(is_pinned).drop("segment"), ["conv"])
+    moved = (side.withColumn("segment", F.col("segment") + step) for side, step in ((history, 1), (sequel, -1)))
+    lent = reduce(DataFrame.unionByName, moved, system).withColumn("is_own", F.lit(False))
+    segments = own.withColumn("is_own", F.lit(True)).unionByName(lent).groupBy("conv", "segment").agg(_turn_list())
+    return materialize(_with_pinned(segments.where("array_contains(turns.is_own, true)")))
+
+
+def _with_pinned(segments: DataFrame) -> DataFrame:
+    pinned = F.expr("CAST(turns[0].place = 0 AND turns[0].role = 'system' AND size(turns) > 1 AS int)")
+    return computed_once(segments, "pinned", pinned)
+
+
+def _room(budget: Budget) -> str:
+    return f"{budget.tokens} - pinned * turns[0].stop"
+
+
+def _history(budget: Budget) -> str:
+    """SQL for the first turn that a window repeats if its first new one is ``i``."""
+    fits = f"turns[j].start >= greatest(turns[i].start - {budget.history_tokens}, turns[i].stop - ({_room(budget)}))"
+    return f"coalesce(array_min(filter(sequence(greatest(i - {budget.history_turns}, pinned), i), j -> {fits})), i)"
+
+
+def _with_entries(segments: DataFrame, budget: Budget) -> DataFrame:
+    """Add the ``entry``, the place of the turn at which a segment's first window starts.
+
+    That depends on all earlier segments. So each works out, for every entry that it could have, where the next
+    segment's would then be, and only these small tables of moves are chained.
+    """
+    steps = "transform(sequence(int(log2(size(turns))), 0), bit -> shiftleft(1, bit))"
+    following = f"""transform(array(turns[{_history(budget)}].start + {_room(budget)}), limit ->
+        aggregate({steps}, i, (last, step) -> IF(get(turns, last + step).stop <= limit, last + step, last)))[0] + 1"""
+    one_window = f"transform(sequence(0, size(turns)), i -> IF(get(turns, i).is_own, {following}, i))"
+    all_windows = F.expr(f"aggregate({steps}, {one_window}, (jumps, step) -> transform(jumps, i -> jumps[i]))")
+    could_enter = f"turns[i].is_own AND turns[i].start <= turns[first_own].start + {budget.tokens}"
+    moves = f"""transform(filter(sequence(0, size(turns) - 1), i -> {could_enter}),
+        i -> named_struct('entry', turns[i].place, 'exit', turns[exits[i] - 1].place + 1)) AS moves"""
+    first_own = F.expr("int(array_position(turns.is_own, true)) - 1")
+    followed = computed_once(computed_once(segments, "first_own", first_own), "exits", all_windows)
+    return segments.join(_chained(followed.selectExpr("conv", "segment", moves)), ["conv", "segment"]).drop("segment")
+
+
+def _chained(segments: DataFrame) -> DataFrame:
+    """The entry of each segment from all their ``moves``. Runs of segments act as one, until a single run is left."""
+    parts = F.expr("sort_array(collect_list(struct(segment, moves))) AS parts")
+    grouped = segments.groupBy("conv", F.expr(f"segment div {FAN_IN} AS run")).agg(parts)
+    runs, measured = materialize_measured(grouped, last=F.max("run"))
+    follow = "(place, part) -> get(filter(part.moves, move -> move.entry = place), 0).exit"
+    if measured["last"]:
+        across = f"named_struct('entry', first.entry, 'exit', aggregate(parts, first.entry, {follow}))"
+        joined = runs.selectExpr("conv", "run AS segment", f"transform(parts[0].moves, first -> {across}) AS moves")
+        entered = runs.join(_chained(joined).withColumnRenamed("segment", "run"), ["conv", "run"])
+    else:
+        entered = runs.withColumn("entry", F.expr("parts[0].moves[0].entry"))
+    each = f"named_struct('segment', own.segment, 'entry', aggregate(slice(parts, 1, i), entry, {follow}))"
+    return entered.selectExpr("conv", f"inline(transform(parts, (own, i) -> {each}))")
 
 
 def _choose_spans(segments: DataFrame, budget: Budget) -> DataFrame:
     """One row per window, with the turns that it ``shows``. Each takes as many new turns as fit."""
-    room = f"{budget.tokens} - pinned * turns[0].stop"
-    history = f"""coalesce(array_min(filter(sequence(greatest(i - {budget.history_turns}, pinned), i), j ->
-        turns[i].start - turns[j].start <= {budget.history_tokens} AND turns[i].stop - turns[j].start <= {room})), i)"""
     spans = f"""aggregate(
-        filter(sequence(0, size(turns) - 1), i -> turns[i].is_new AND i >= pinned),
+        filter(sequence(0, size(turns) - 1), i -> turns[i].place >= entry),
         CAST(array() AS array<struct<history int, first int>>),
         (spans, i) -> IF(
-            turns[i].stop - turns[try_element_at(spans, -1).history].start <= {room},
+            turns[i].stop - turns[try_element_at(spans, -1).history].start <= {_room(budget)},
             spans,
-            array_append(spans, named_struct('history', {history}, 'first', i))))"""
-    pinned = F.expr("CAST(turns[0].place = 0 AND turns[0].role = 'system' AND size(turns) > 1 AS int)")
+            array_append(spans, named_struct('history', {_history(budget)}, 'first', i))))"""
     stop = "coalesce(get(spans, number + 1).first, size(turns))"
-    opening = "number = 0 AND turns[0].is_new"
+    opening = "turns[span.first].place = pinned"
     return (
-        computed_once(computed_once(segments, "pinned", pinned), "spans", F.expr(spans))
+        computed_once(segments, "spans", F.expr(spans))
         .selectExpr("*", "posexplode(spans) AS (number, span)")
+        .where("turns[span.first].is_own")
         .selectExpr(
             "conv.conv_id",
             f"turns[IF({opening}, 0, span.first)].place AS first_turn",

@@ -122,10 +122,15 @@ def decode(spark: SparkSession, encoded: str, output: str, model: str = "") -> N
     _write(sentence_pieces.decode(spark.read.parquet(encoded), model).drop("ids"), output)
 
 
-def format_chats(spark: SparkSession, conversations: str, output: str, tokens: int = 2048) -> None:
-    """Write conversations as training windows, of which up to a quarter is repeated history."""
-    budget = chat.Budget(tokens, history_tokens=tokens // 4)
-    _write(chat.format_windows(CONVERSATIONS.read(spark, conversations), budget), output)
+def format_chats(
+    spark: SparkSession, conversations: str, output: str, tokens: int = 2048, count_column: str = ""
+) -> None:
+    """Write conversations as training windows, of which up to a quarter is repeated history.
+
+    A column with each text's exact token count fills the windows better than the bound by bytes that is used otherwise.
+    """
+    turns, budget = CONVERSATIONS.read(spark, conversations, "keep"), chat.Budget(tokens, history_tokens=tokens // 4)
+    _write(chat.format_windows(turns, budget, turns[count_column] if count_column else None), output)
 
 
 def archive_pages(spark: SparkSession, pages: str, archive: str, min_revisit_bytes: int = 0) -> DataFrame:
