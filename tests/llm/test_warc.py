@@ -86,3 +86,15 @@ def test_a_payload_that_half_the_pages_share_is_archived_by_many_tasks(spark, ou
 def test_the_query_on_generated_pages(generated):
     expected = [(page.page_id, len(page.html.encode()), digest(page.html)) for page in generated.table("pages")]
     assert_same_rows([row[:3] for row in generated.run(queries.archived_pages)], expected)
+    largest = {html: page_id for page_id, _, html in sorted(generated.table("pages"))}
+    originals = [(page.page_id, largest[page.html]) for page in generated.table("pages")]
+    types = [(own, "response", None) if own == original else (own, "revisit", original) for own, original in originals]
+    assert_same_rows([(row.page_id, *row[3:5]) for row in generated.run(queries.archived_pages)], types)
+
+
+def test_repeated_rows_get_records_with_ids_of_their_own(spark, output):
+    rows = [(1, "http://a.test/", SHARED), (2, "http://a.test/", SHARED), (None, None, None)] * 3
+    index = warc.write_archive(pages(spark, rows), output)
+    assert index.select("record_id").distinct().count() == len(rows)
+    found = rows_of(warc.read_records(output, index).select("page_id", "refers_to"))
+    assert_same_rows(found, [(1, 2), (2, None), (None, None)] * 3)

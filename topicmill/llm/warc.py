@@ -27,8 +27,9 @@ from pyspark.sql.types import StructType
 from topicmill.llm.columns import text_bytes
 from topicmill.llm.words import runs_of_size, text_chunks
 from topicmill.operators.frames import spread_out
-from topicmill.operators.skew import lookup_join, salted_join
+from topicmill.operators.skew import Lookup, lookup_join, running, salted_join
 from topicmill.sources.files import Folder
+from topicmill.sources.workspace import materialize
 
 FILE_BYTES = 1 << 30
 COMPRESSION_LEVEL = 6
@@ -61,8 +62,9 @@ def write_archive(
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is the response
     and the others are revisits without a payload. A null id is the smallest, and rows that tie for the largest
-    are all responses. Null html is empty, and a null or empty URL is archived as about:blank. Other columns are
-    ignored. An empty table gives an empty index and no files.
+    are all responses. Null html is empty, and a null or empty URL is archived as about:blank. Repeated rows each
+    get a record with an id of its own, and a page of any length is one record. Other columns are ignored. An empty
+    table gives an empty index and no files.
 
     Pages with the most common payloads are written where they are read, so their copies never meet in one task.
     Each attempt of a task writes files of its own, and the index names only those of attempts that succeeded.
@@ -78,7 +80,7 @@ def write_archive(
         .agg(F.max(F.struct("page_id", "record_id", "url")).alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    records = lookup_join(rows, originals, ["content"], "left", popularity="copies").selectExpr(
+    records = lookup_join(_with_unique_ids(rows), originals, ["content"], "left", popularity="copies").selectExpr(
         "page_id", "url", "record_id", "payload", "IF(page_id <=> original.page_id, NULL, original) AS original"
     )
 
@@ -95,6 +97,19 @@ def write_archive(
     return read_index(spark, location)
 
 
+def _with_unique_ids(rows: DataFrame) -> DataFrame:
+    """The first of repeated rows keeps their ``record_id``. Only rows that share a page id are looked at."""
+    keyed = rows.withColumn("page", F.array("page_id"))
+    shared = Lookup(keyed.groupBy("page").agg(F.expr("count(*) AS holders")).where("holders > 1"), ["page"], "holders")
+    if shared.is_empty:
+        return rows
+    marked = shared.join(keyed, "left")
+    doubtful = marked.where("holders > 1").selectExpr(*rows.columns, "1L AS nth", "monotonically_increasing_id() AS row")
+    numbered = running(materialize(doubtful), ["record_id"], ["row"], sums=["nth"])
+    renamed = numbered.withColumn("record_id", F.expr("IF(nth = 1, record_id, md5(record_id || nth))"))
+    return marked.where("holders IS NULL").select(rows.columns).union(renamed.select(rows.columns))
+
+
 def read_index(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(INDEX).parquet(f"{location}/index")
 
