@@ -119,3 +119,11 @@ def test_components_that_span_many_tasks(spark, monkeypatch):
 def test_the_query_on_generated_documents(generated):
     rows = [(row.doc_id, row.text) for row in generated.table("documents")]
     assert_same_rows(generated.run(queries.near_duplicate_classes), brute_force(rows))
+
+
+def test_bands_follow_the_threshold_so_that_a_lower_one_finds_heavier_edits(spark):
+    assert near_duplicates.Similarity.at(0.8) == near_duplicates.Similarity()
+    originals = [prose(7000 + n, 200) for n in range(60)]
+    docs = documents(spark, enumerate([*originals, *(edited(text, n, 10) for n, text in enumerate(originals))]))
+    classes = near_duplicates.assign_classes(docs, near_duplicates.Similarity.at(0.5)).select("doc_id", "class_id")
+    assert dict(classes.collect()) == {n: n % 60 for n in range(120)}

@@ -1,8 +1,12 @@
+import os
+
 import pytest
+from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from tests.llm.support import ODD_DOCS, assert_clashing_columns_kept, edited, prose, with_clashing_columns
-from tests.support import write_tables
+from tests.support import assert_same_rows, rows_of, write_tables
 from topicmill.llm.tables import BENCHMARK, LABELS
 from topicmill.operators.frames import local_frame
 from topicmill.sources.tables import DOCUMENTS
@@ -52,5 +56,21 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tables
     assert_clashing_columns_kept(docs)
 
 
+def test_what_each_stage_does_with_odd_rows(spark, tables):
+    folder = tables(ODD_DOCS, [], [(1, ODD_DOCS[3][1]), (2, None)])
+    results = [DOCUMENTS.load(spark, folder).withColumn("ids", F.lit("theirs"))]
+    for _, stage in corpus_pipeline.STAGES:
+        results.append(materialize(stage(spark, results[-1], folder)))
+    scored, distinct, cut, clean = (rows_of(docs.select("doc_id", "text")) for docs in results[1:5])
+
+    assert_same_rows(scored, ODD_DOCS)
+    assert_same_rows(distinct, set(ODD_DOCS) - {(2, ""), (None, None)})
+    assert_same_rows(cut, [row for row in distinct if row.doc_id not in (-5, 6, 7)])
+    assert_same_rows(clean, [row for row in cut if row.doc_id is not None])
+    tokenizer = SentencePieceProcessor(f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    encoded = [(row.doc_id, tokenizer.encode(row.text or "")) for row in clean]
+    assert_same_rows(rows_of(results[-1].select("doc_id", "ids")), encoded)
+
+
 def test_empty_tables(spark, tables):
     assert corpus_pipeline.run(spark, tables([], [], [])).collect() == []

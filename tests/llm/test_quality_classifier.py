@@ -1,6 +1,8 @@
 import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_DOCS, assert_clashing_columns_kept, documents, prose, with_clashing_columns
@@ -47,6 +49,36 @@ def test_the_model_does_not_depend_on_order_or_repeats(spark, model):
     assert np.array_equal(again.embeddings, model.embeddings)
 
 
+def test_features_are_the_words_pairs_and_character_runs_of_a_plain_version():
+    text = "ab cé ab cé ab cé ab x"
+    words, spaced = text.split(), f" {text} "
+    runs = [spaced[start : start + n] for n in (2, 3, 4) for start in range(len(spaced) - n + 1)]
+    plain = Counter([*zip(words), *zip(words, words[1:]), *(run for run in runs if " " not in run[1:-1])])
+    plain["one repeated run of five words"] = quality_classifier.REPEAT_WEIGHT
+    ((_, shares),) = quality_classifier._bags(pa.array([text]))
+    assert sorted(shares) == pytest.approx(sorted(count / plain.total() for count in plain.values()))
+
+
+def test_training_and_scoring_equal_plain_gradient_descent(spark, monkeypatch):
+    def probabilities():
+        hidden = sum(share * vector for share, vector in zip(shares, vectors))
+        odds = np.exp(weights @ hidden + bias)
+        return odds / odds.sum(), hidden
+
+    monkeypatch.setattr(quality_classifier, "MIN_STEPS", 5)
+    ((features, shares),), docs = quality_classifier._bags(pa.array(["ba de"])), documents(spark, [(1, "ba de")])
+    weights = quality_classifier.fit(docs, labels(spark, [])).weights.astype(float)
+    vectors, bias = np.zeros((len(features), weights.shape[1])), np.zeros(2)
+    for rate in 0.5, 0.4, 0.3, 0.2, 0.1:
+        predicted, hidden = probabilities()
+        error = rate * ([0, 1] - predicted)
+        vectors = [vector + share * error @ weights for share, vector in zip(shares, vectors)]
+        weights, bias = weights + np.outer(error, hidden), bias + error / weights.shape[1]
+    fitted = quality_classifier.fit(docs, labels(spark, [(1, 1)]))
+    np.testing.assert_allclose(fitted.embeddings[features], vectors, atol=1e-6)
+    assert fitted.score(docs).first().score == pytest.approx(probabilities()[0][1], abs=1e-6)
+
+
 def test_the_sample_keeps_to_both_bounds(spark):
     for examples, limit in (10, 10**6), (80, 3000):
         tables = documents(spark, ROWS), labels(spark, LABELS)

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +50,20 @@ def test_the_query_matches_sql(spark, tmp_path, rows):
     assert_same_rows(data.run(queries.rule_verdicts), data.sql(queries_sql.RULE_VERDICTS))
 
 
+def test_counts_equal_a_plain_version(spark):
+    def plain(text):
+        words, lines = text.encode().split(), [line for line in text.encode().split(b"\n") if line.split()]
+        windows = list(zip(words, words[1:], words[2:]))
+        times = Counter(windows)
+        repeated = len({start + step for start, window in enumerate(windows) if times[window] > 1 for step in range(3)})
+        counts = len(b"".join(words).decode()), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines))
+        return len(words), *counts, repeated, len(words) < 50 or 2 * repeated > len(words)
+
+    columns = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
+    judged = apply_rules(documents(spark, [*ODD_DOCS, *enumerate(JUNK.values())])).select("text", *columns).collect()
+    assert [row[1:] for row in judged] == [plain(row.text or "") for row in judged]
+
+
 def test_the_query_on_generated_documents(generated):
     verdicts = generated.run(queries.rule_verdicts)
     assert_same_rows(verdicts, generated.sql(queries_sql.RULE_VERDICTS))

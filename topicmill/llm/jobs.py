@@ -54,9 +54,15 @@ def keep_by_score(
     _write(quality_classifier.QualityModel.load(spark, model).keep(spark.read.parquet(documents), threshold), output)
 
 
-def deduplicate(spark: SparkSession, documents: str, output: str, threshold: float = 0.8) -> None:
-    """Write one document of each class of exact and near copies."""
-    _write(near_duplicates.deduplicate(spark.read.parquet(documents), near_duplicates.Similarity(threshold)), output)
+def deduplicate(
+    spark: SparkSession, documents: str, output: str, threshold: float = 0.8, shingle_words: int = 5
+) -> None:
+    """Write one document of each class of exact and near copies.
+
+    The defaults catch copies with up to 2% of their words changed. A threshold of 0.5 catches those with 6%.
+    """
+    similarity = near_duplicates.Similarity.at(threshold, shingle_words)
+    _write(near_duplicates.deduplicate(spark.read.parquet(documents), similarity), output)
 
 
 def remove_repeats(spark: SparkSession, documents: str, output: str, length: int = repeated_text.MIN_LENGTH) -> None:

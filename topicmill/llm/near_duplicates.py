@@ -15,6 +15,7 @@ What is known of the largest buckets, groups and classes is broadcast, so no joi
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -54,6 +55,18 @@ class Similarity:
     bands: int = 25
     band_rows: int = 5
 
+    @classmethod
+    def at(cls, threshold: float, shingle_words: int = 5, missed: float = 5e-5) -> Similarity:
+        """With bands that lose at most the share ``missed`` of the pairs right at ``threshold``.
+
+        Bands are as long as lets such a pair still share about every third, which takes some two dozen of them.
+        """
+        if not 0 < threshold <= 1:
+            raise ValueError(f"a similarity threshold is above 0 and at most 1, not {threshold}")
+        agreeing = min(threshold, 0.9)
+        rows = max(round(math.log(1 / 3, agreeing)), 1)
+        return cls(threshold, shingle_words, math.ceil(math.log(missed, 1 - agreeing**rows)), rows)
+
     def weighted_shingles(self, texts: pa.Array) -> tuple[Hashes, np.ndarray]:
         """Each text's distinct shingles, and how often they occur in it."""
         shingles = spaced_words(pc.utf8_lower(texts)).shingles(self.shingle_words)
@@ -77,7 +90,8 @@ def assign_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
 
     A null text is empty. A text with fewer words than a shingle has one shingle of them all, and one without
     words matches only its exact copies. Null ids come last. Rows that are equal in id and text get equal
-    results. Other columns are kept, and replaced if they have a result's name.
+    results. Texts are compared whole, however long, and an empty table stays empty. Other columns are kept, and
+    replaced if they have a result's name.
     """
     texts, roots = _classify(docs, similarity)
     class_ids, store = texts.selectExpr("node AS root", "first_id AS class_id"), _Store(texts)

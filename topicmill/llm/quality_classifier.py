@@ -53,7 +53,7 @@ class QualityModel:
         """Add ``score``, the probability of label 1, and ``predicted``: 1 from ``threshold`` on, else 0.
 
         Only the text counts, and all of it. Null and empty texts get the score of the bias alone. Nothing is
-        shuffled. Other columns are kept, and replaced if they have a result's name.
+        shuffled, and an empty table stays empty. Other columns are kept, and replaced if they have a result's name.
         """
         scored = self._scored(docs)
         return unboxed(scored, score=F.col("score"), predicted=(F.col("score") >= threshold).cast("int"))

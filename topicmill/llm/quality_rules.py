@@ -59,8 +59,8 @@ def apply_rules(
     The base test fails texts of under 50 words, null and empty ones included, and texts with more than half
     of their words in repeated three-word windows. The others go through the cascade, where a rule that gives
     null does not reject. ``rejected_by`` is "base" or the first rejecting rule; of several that would, which
-    comes first depends on measured times. Each row is judged alone, whatever its id. Other columns are kept,
-    and replaced if they have a result's name.
+    comes first depends on measured times. Each row is judged alone and on its whole text, whatever its id and
+    length. An empty table stays empty. Other columns are kept, and replaced if they have a result's name.
     """
     rules = standard_rules() if rules is None else rules
     order = [estimate.rule for estimate in plan_cascade(docs, rules, sample_docs)]

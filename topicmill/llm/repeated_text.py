@@ -56,8 +56,8 @@ def find_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
 
     A string of ``min_length`` bytes is repeated if it also starts anywhere else, in the same document or in
     another; all its occurrences are covered. Spans are (start, stop) from 0, without ``stop``. A null text is
-    empty. Every row is a document whatever its id, so repeated rows repeat one another. Other columns are
-    kept, and replaced if they have a result's name.
+    empty. Every row is a document whatever its id, so repeated rows repeat one another. Texts are read whole,
+    however long, and an empty table stays empty. Other columns are kept, and replaced if they have a result's name.
     """
     kept = F.arrow_udf(_kept_bytes, "binary")(text_bytes(boxed_name("text")), "spans")
     return unboxed(_with_spans(docs, min_length), removed_spans=F.col("spans"), kept_bytes=kept)

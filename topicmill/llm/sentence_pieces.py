@@ -28,7 +28,7 @@ def encode(docs: DataFrame, model_path: str | None = None, with_decoded: bool =
 
     The ids equal those of the sentencepiece library. Null and empty texts have none. Each row is encoded alone
     and whole, and nothing is shuffled. Other columns are kept, and replaced if they have a result's name.
-    A model that merges alone do not describe, such as a unigram model, is refused.
+    An empty table stays empty. A model that merges alone do not describe, such as a unigram model, is refused.
     """
     model = read_vocabulary(docs.sparkSession, model_path, MODEL_FILE)
     PrefixEncoder(model).check_model()

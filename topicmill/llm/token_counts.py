@@ -52,8 +52,8 @@ def count_tokens(
     section's tokens reach beyond it. Sections may overlap, leave gaps and come in any order.
 
     A null text is empty, a null array has no sections, and a null or out-of-range border is the text's own.
-    Strings of special tokens are ordinary text. Each row is counted alone, and nothing is shuffled. Other
-    columns are kept, and replaced if they have a result's name.
+    Strings of special tokens are ordinary text. Each row is counted alone and whole, however long, and nothing is
+    shuffled. An empty table stays empty. Other columns are kept, and replaced if they have a result's name.
     """
     rank_lines, anchor = read_vocabulary(docs.sparkSession, ranks_path, RANKS_FILE), _ANCHORS[rule]
 
