@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter by quality, deduplicate, decontaminate and encode.
 
 Every stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder that holds the tables. An empty table stays
-empty, and further columns pass through whatever their names. Null ids and other null columns are carried along.
+empty, and further columns pass through whatever their names, except that the last stage replaces ``ids``, ``decoded``
+and ``n_tokens``. Null ids and other null columns are carried along.
 Repeated rows get equal decisions, until the second stage keeps one of them. Texts are read whole, however long.
 """
 
