@@ -75,6 +75,17 @@ class TermTable:
             rows = pa.table({"term": self.memory["term"], "weights": from_matrix(matrix)})
         return TermTable(self._spark, rows, self.width + other.width)
 
+    def mapped(self, function: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+        """The terms with ``function`` applied to matrices of their rows."""
+        width = self.width
+
+        def apply(rows: pa.RecordBatch | pa.Table) -> dict[str, pa.Array]:
+            return {"term": rows["term"], "weights": from_matrix(function(to_matrix(rows["weights"], width)))}
+
+        if self.memory is not None:
+            return self._spark.createDataFrame(pa.table(apply(self.memory)))
+        return self._rewritten(self.frame, apply)
+
     def updated(self, changes: TermTable, rule: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> TermTable:
         """The same terms with ``rule(their rows, their changes)``, where a term without a change has zeros."""
         width, change_width = self.width, changes.width
@@ -90,10 +101,13 @@ class TermTable:
             aligned = held["weights"].take(pc.index_in(self.memory["term"], held["term"]))
             return TermTable(self._spark, pa.table(apply(self.memory.append_column("change", aligned))), width)
         both = self.frame.join(changes.frame.toDF("term", "change"), "term", "left")
-        schema = ", ".join(map(" ".join, self.frame.dtypes))
-        stored = materialize(both.mapInArrow(lambda batches: (pa.record_batch(apply(b)) for b in batches), schema))
+        stored = materialize(self._rewritten(both, apply))
         return TermTable(self._spark, stored, width, stored)
 
+    def _rewritten(self, rows: DataFrame, apply: Callable[[pa.RecordBatch], dict[str, pa.Array]]) -> DataFrame:
+        schema = ", ".join(map(" ".join, self.frame.dtypes))
+        return rows.mapInArrow(lambda batches: (pa.record_batch(apply(batch)) for batch in batches), schema)
+
     def heaviest(self, count: int) -> DataFrame:
         """For each ``position`` of the arrays, the ``rank``, ``term`` and ``weight`` of its greatest numbers."""
         entries = self.frame.selectExpr("term", "posexplode(weights) AS (position, weight)")

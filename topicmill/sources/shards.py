@@ -1,6 +1,6 @@
 """A published table that is laid out in shards by key range, so that work on a few keys touches a few files.
 
-A shard is one sorted Parquet file. Each snapshot lists its shards with their first keys, and shares the files of
+A shard is a folder of sorted Parquet. Each snapshot lists its shards with their first keys, and shares the files of
 those that did not change with the snapshot before it.
 """
 
@@ -10,17 +10,18 @@ import json
 import math
 import uuid
 from bisect import bisect_right
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.operators.frames import local_frame
 from topicmill.operators.skew import number_rows
+from topicmill.sources.files import Folder
 from topicmill.sources.snapshots import Snapshot, SnapshotTable, StateLog
-from topicmill.sources.workspace import materialize_measured, release
 
 SHARD_ROWS = 500_000
 
@@ -125,17 +126,18 @@ class ShardedTable(SnapshotTable):
         min_shards = self._min_shards or before.get("min_shards", 1)
         max_rows = self._max_rows or before.get("max_rows", SHARD_ROWS)
 
-        stored, measured = materialize_measured(rows, rows=F.count("*"))
-        total = measured["rows"] + sum(shard.rows for shard in kept)
-        sizes = dict(stored.groupBy(self.owner(replaced)).count().collect()) if replaced[1:] else {0: measured["rows"]}
-        resized = [Shard(shard.first_key, sizes.get(number, 0)) for number, shard in enumerate(replaced)]
-        pieces = self._cut(stored, resized, max(min(total // min_shards, max_rows), 1))
-        if pieces:
-            tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(measured["rows"] / max_rows))
-            dealt = stored.withColumn("_shard", self.owner(pieces)).repartitionById(min(tasks, len(pieces)), "_shard")
-            in_order = dealt.sortWithinPartitions("_shard", *self.keys)
-            in_order.write.partitionBy("_shard").parquet(f"{self.location}/{folder}")
-        release(stored)
+        with self._draft(rows.sortWithinPartitions(*self.keys)) as (draft, stored, count):
+            total = count + sum(shard.rows for shard in kept)
+            sizes = dict(stored.groupBy(self.owner(replaced)).count().collect()) if replaced[1:] else {0: count}
+            resized = [Shard(shard.first_key, sizes.get(number, 0)) for number, shard in enumerate(replaced)]
+            pieces = self._cut(stored, resized, max(min(total // min_shards, max_rows), 1))
+            if len(pieces) == 1:
+                draft.move("rows", f"{self.location}/{folder}/_shard=0")
+            elif pieces:
+                tasks = min(max(self.spark.sparkContext.defaultParallelism, math.ceil(count / max_rows)), len(pieces))
+                dealt = stored.withColumn("_shard", self.owner(pieces)).repartitionById(tasks, "_shard")
+                in_order = dealt.sortWithinPartitions("_shard", *self.keys)
+                in_order.write.partitionBy("_shard").parquet(f"{self.location}/{folder}")
 
         paths = (f"{folder}/_shard={number}" if piece.rows else None for number, piece in enumerate(pieces))
         shards = sorted([*kept, *(piece._replace(path=path) for piece, path in zip(pieces, paths))])
@@ -143,6 +145,17 @@ class ShardedTable(SnapshotTable):
         version, paths = latest.version + 1 if latest else 1, [shard.path for shard in shards if shard.rows]
         return Snapshot(version, label, rows.schema.jsonValue(), paths, details, layout=layout)
 
+    @contextmanager
+    def _draft(self, rows: DataFrame) -> Iterator[tuple[Folder, DataFrame, int]]:
+        """The rows written once and counted. They lie beside the table, so that a lone shard need only be moved."""
+        draft, counted = Folder(self.spark, f"{self.location}/draft-{uuid.uuid4().hex}"), Observation()
+        draft.create_temporary()
+        try:
+            rows.observe(counted, F.expr("count(*) AS rows")).write.parquet(f"{draft.location}/rows")
+            yield draft, self.spark.read.schema(rows.schema).parquet(f"{draft.location}/rows"), counted.get["rows"]
+        finally:
+            draft.remove_temporary()
+
     def _cut(self, rows: DataFrame, shards: list[Shard], limit: int) -> list[Shard]:
         """Cut the shards that are over the ``limit`` into equal pieces. Only their keys are sorted for that."""
         oversized = [number for number, shard in enumerate(shards) if shard.rows > limit]
