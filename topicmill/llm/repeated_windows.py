@@ -5,8 +5,8 @@
 2. Spark deals the windows into buckets and counts, for each, those with the same hash at earlier places.
 3. The windows with a predecessor return to their documents and merge into maximal intervals.
 
-A window has two independent hashes: one picks its bucket and the other, of 64 bits, identifies it there.
-Buckets have a bounded size, so at any scale about one window in 10^13 is mistaken for another.
+A window has two independent hashes: one picks its bucket and the other, of 64 bits, identifies it there. The chance
+that a window is mistaken for another is about 10^-13 up to 300 GB of text, and 10^-10 at 100 TB.
 """
 
 from __future__ import annotations
@@ -32,8 +32,9 @@ WINDOW_WORDS = 20
 # The windows of this much text are compared in a task before any is shuffled.
 CHUNK_BYTES = 4 << 20
 
-# There is a bucket for every so many bytes of text.
+# There is a bucket, and a task, for every so many bytes of text. Beyond the most, buckets grow and are sorted on disk.
 BUCKET_BYTES = 16 << 20
+MAX_BUCKETS = 20_000
 
 # The bases of the two polynomial hashes. Being odd, they can be inverted modulo 2^64.
 _IDENTITY_BASE, _BUCKET_BASE = 0xD1342543DE82EF95, 0xAF251AF3B0F025B5
@@ -93,7 +94,8 @@ def _with_intervals(docs: DataFrame, window: int) -> DataFrame:
     texts = rows.select(*_DOCUMENT, text_bytes(boxed_name("text")).alias("bytes"))
     with short_lived_shuffles(docs.sparkSession):
         size = texts.selectExpr("coalesce(sum(length(bytes)), 0)").first()[0]
-        buckets = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(size / BUCKET_BYTES))
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        buckets = max(cores, min(math.ceil(size / BUCKET_BYTES), MAX_BUCKETS))
         covered = f"sort_array(collect_set(shiftleft(bigint(start), 32) + start + greatest(settled, 1) + {window - 1}))"
         by_document = _later_windows(texts, window, buckets).groupBy(_DOCUMENT).agg(F.expr(covered).alias("covered"))
         merged = by_document.select(*_DOCUMENT, F.arrow_udf(_merge, _INTERVALS)("covered").alias("intervals"))
