@@ -77,8 +77,8 @@ def test_windows_equal_plain_packing_and_read_back_exactly(spark, monkeypatch, s
 def test_the_budget_holds_under_a_real_tokenizer(spark):
     tokenizer = SentencePieceProcessor(f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
     rare_signs = [(8, n, "assistant", "\U0001f9a9漢\x00" * n) for n in range(25)]
-    windows = chat.format_windows(local_frame(spark, TURNS + rare_signs, CONVERSATIONS.columns), chat.Budget(300, 2, 80))
-    rows = rows_of(windows)
+    turns = local_frame(spark, TURNS + rare_signs, CONVERSATIONS.columns)
+    rows = rows_of(chat.format_windows(turns, chat.Budget(300, 2, 80)))
     assert all(len(tokenizer.encode(row.text)) <= row.n_tokens for row in rows)
     assert all(row.n_tokens <= 300 or row.over_budget and row.text.count(chat.TURN_START) <= 2 for row in rows)
 

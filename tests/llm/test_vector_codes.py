@@ -60,7 +60,9 @@ def test_odd_rows_and_ties_equal_the_plain_version(spark, tmp_path, count):
     assert_same_rows(rows_of(queries.embedding_codes(spark, str(tmp_path))), plain_codes(rows, object))
 
 
-@pytest.mark.parametrize(("size", "width", "reach"), [(1, 3, 9), (17, 1, 4), (256, 2, 6), (256, 16, 99), (40, 3, 2**62)])
+@pytest.mark.parametrize(
+    ("size", "width", "reach"), [(1, 3, 9), (17, 1, 4), (256, 2, 6), (256, 16, 99), (40, 3, 2**62)]
+)
 def test_orchard_search_finds_the_first_nearest_entry(size, width, reach):
     entries, points = np.split(np.random.default_rng(size).integers(-reach, reach, (size + 1100, width)), [size])
     best, distance = Orchard(entries).nearest(points)

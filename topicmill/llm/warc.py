@@ -104,7 +104,7 @@ def _with_unique_ids(rows: DataFrame) -> DataFrame:
     if shared.is_empty:
         return rows
     marked = shared.join(keyed, "left")
-    doubtful = marked.where("holders > 1").selectExpr(*rows.columns, "1L AS nth", "monotonically_increasing_id() AS row")
+    doubtful = marked.where("holders > 1").withColumns({"nth": F.expr("1L"), "row": F.monotonically_increasing_id()})
     numbered = running(materialize(doubtful), ["record_id"], ["row"], sums=["nth"])
     renamed = numbered.withColumn("record_id", F.expr("IF(nth = 1, record_id, md5(record_id || nth))"))
     return marked.where("holders IS NULL").select(rows.columns).union(renamed.select(rows.columns))
