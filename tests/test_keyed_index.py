@@ -119,3 +119,9 @@ def test_a_stream_batch_reads_only_its_shards_and_writes_a_delta(spark, tmp_path
     repair()
     titles = Counter(row.title.split()[0] for row in published(spark, table.location))
     assert titles == {"title": 1498, "streamed": 1, "direct": 1} and not table.current().deltas
+
+
+def test_repeated_keys_stay_in_one_shard(spark, output):
+    table = ShardedTable(spark, output, ["key"], max_rows=4)
+    assert table.publish(spark.range(30).selectExpr("string(greatest(id, 20)) AS key")).count() == 30
+    assert table.get("20").count() == 21 and len(table.shards()) == 4

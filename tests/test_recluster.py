@@ -26,8 +26,10 @@ def carried_over(members, previous):
 def test_due_projects_get_a_run_that_continues_the_last(data):
     due = {row.project_id for row in data.sql(runs_sql.OUTDATED_SHARES) if row.outdated_share >= 0.25}
     rows = sorted(data.run(clustering.project_recluster_job))
-    assert [row[:2] for row in rows] == sorted(row[:2] for row in data.sql(index_sql.INDEXED_DOCUMENTS) if row[0] in due)
-    newest = data.sql(f"WITH {ASSIGNMENTS} FROM assignments QUALIFY run_no = max(run_no) OVER (PARTITION BY project_id)")
+    documents = data.sql(index_sql.INDEXED_DOCUMENTS)
+    assert [row[:2] for row in rows] == sorted(row[:2] for row in documents if row.project_id in due)
+    is_newest = "run_no = max(run_no) OVER (PARTITION BY project_id)"
+    newest = data.sql(f"WITH {ASSIGNMENTS} FROM assignments QUALIFY {is_newest}")
     stored = grouped(data.table("clusters"), lambda row: row.project_id)
     for project, own in grouped(rows, lambda row: row.project_id).items():
         previous = {row.doc_id: row.cluster_no for row in newest if row.project_id == project}
@@ -44,13 +46,15 @@ def test_a_cluster_that_loses_its_best_match_takes_its_next(spark):
     pairs = [(0, 7)] * 3 + [(1, 7)] * 2 + [(1, 4), (1, None), (1, None), (2, 7), (3, None), (None, 9)]
     schema = "project_id string, doc_id string, cluster_no int, previous_cluster int"
     rows = spark.createDataFrame([("p", f"{n:02d}", *pair) for n, pair in enumerate(pairs)], schema)
-    renumbered = cluster_runs.inherit_numbers(rows.drop("previous_cluster").dropna(), rows.drop("cluster_no").dropna(), 4)
+    fitted, previous = rows.drop("previous_cluster").dropna(), rows.drop("cluster_no").dropna()
+    renumbered = cluster_runs.inherit_numbers(fitted, previous, 4)
     assert [row.cluster_no for row in sorted(renumbered.collect())] == [7] * 3 + [4] * 5 + [10, 11]
 
 
 def test_runs_and_index_appear_together_and_only_once(spark, awkward, output):
     def run():
-        return rows_of(recluster_projects(spark, *map(awkward.location, ("papers", "index_requests", "clusters")), output))
+        inputs = map(awkward.location, ("papers", "index_requests", "clusters"))
+        return rows_of(recluster_projects(spark, *inputs, output))
 
     catalog = Catalog(spark, output)
     with crash_before_publishing("paper_index"), pytest.raises(Crash):

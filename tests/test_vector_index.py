@@ -77,3 +77,9 @@ def test_a_build_that_stops_leaves_the_saved_index_whole(spark, output):
         VectorIndex.build(frame(spark, second), refinements=0).save(output)
     found = VectorIndex.load(spark, output).search(frame(spark, second), 10)
     assert share_of_hits(rows_of(found.rows), second, first, 10) == 1
+
+
+@pytest.mark.parametrize("size", [1, 3])
+def test_fewer_vectors_than_neighbours(spark, size):
+    rows = rows_of(vector_index.approximate_neighbors(frame(spark, np.eye(3)[:size]), 5))
+    assert sorted(row[:2] for row in rows) == [(a, b) for a in range(size) for b in range(size) if a != b]

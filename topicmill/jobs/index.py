@@ -1,6 +1,6 @@
 """Jobs that write to the document index and read from it.
 
-Writers publish ``<output>/index`` and leave the snapshot they read untouched. ``papers`` may be plain
+Writers publish ``<output>/index`` in shards by key and leave the snapshot they read untouched. ``papers`` may be plain
 Parquet or such an index, including the job's own, which then moves on by one snapshot.
 """
 
@@ -222,9 +222,8 @@ def _apply_once(
     apply: Callable[[DataFrame], DataFrame],
     kind: str = "",
 ) -> DataFrame:
-    """Publish ``apply(papers)``, unless the index already reflects this batch. One in shards stays in shards."""
-    index = _in_shards(spark, f"{output}/index") or SnapshotTable(spark, f"{output}/index")
-    stored = PAPERS.read(spark, papers, "keep")
+    """Publish ``apply(papers)``, unless the index already reflects this batch."""
+    index, stored = ShardedTable(spark, f"{output}/index", KEY), PAPERS.read(spark, papers, "keep")
     label, base = kind + fingerprint(*batch), fingerprint(stored)
     if latest := index.latest():
         current = index.read(latest)

@@ -46,10 +46,10 @@ class TermTable:
         self.memory = rows if isinstance(rows, pa.Table) else None
 
     @classmethod
-    def of(cls, rows: DataFrame) -> TermTable:
-        """From two columns, terms and arrays, that are cheap to scan."""
+    def of(cls, rows: DataFrame, shape: tuple[int, int] | None = None) -> TermTable:
+        """From two columns, terms and arrays. They are scanned to measure their ``shape`` unless it is given."""
         rows = rows.toDF("term", "weights")
-        terms, width = rows.selectExpr("count(*)", "coalesce(max(size(weights)), 1)").first()
+        terms, width = shape or rows.selectExpr("count(*)", "coalesce(max(size(weights)), 1)").first()
         is_small = _fits_broadcast(terms, width, 4 if rows.dtypes[1][1] == "array<float>" else 8)
         return cls(rows.sparkSession, rows.toArrow().sort_by("term") if is_small else rows, width)
 

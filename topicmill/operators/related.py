@@ -92,7 +92,7 @@ def _search_lists(papers: DataFrame, count: int, target: RecallTarget) -> DataFr
     margin = F.expr("float(coalesce(try_divide(rest * greatest_rest, floor), double('Infinity')))")
     visits = lookup_join(postings, lists, _LIST, popularity="holders").withColumn("margin", margin).where("margin >= 1")
     if not target.is_exact:
-        sample = top_per_group(papers, ["project_id"], [draw("doc_id"), "doc_id"], target.sample_size)
+        sample = papers.where(draw("doc_id") * F.col("project_size") < target.sample_size)
         truth = materialize(_ranked(_scan(sample, papers, count), count))
         needed = _needed_margins(truth, known, visits, postings, target)
         visits = lookup_join(visits, needed, ["project_id"]).where("margin >= needed").join(truth, KEY, "left_anti")
@@ -101,10 +101,11 @@ def _search_lists(papers: DataFrame, count: int, target: RecallTarget) -> DataFr
 
 
 def _first_look(papers: DataFrame, count: int) -> DataFrame:
-    heaviest = "sort_array(arrays_zip(CAST(weights AS array<float>), terms), false).terms"
-    filed = papers.selectExpr(*_VECTOR, f"explode(array_append(slice({heaviest}, 1, {FIRST_STEMS}), 0L)) AS list")
+    """Copies share their tiles, so the one that answers for a crowd of them is sure to find the others."""
+    heaviest = f"slice(sort_array(arrays_zip(CAST(weights AS array<float>), terms), false).terms, 1, {FIRST_STEMS})"
+    filed = papers.selectExpr(*_VECTOR, "vector_hash", f"explode(array_append({heaviest}, 0L)) AS list")
     crowded = filed.groupBy(_LIST).agg(F.expr(f"ceil(count(*) / {TILE_ROWS}) AS tiles")).where("tiles > 1")
-    tile = F.expr("pmod(xxhash64(doc_id, list), coalesce(tiles, 1))")
+    tile = F.expr("pmod(xxhash64(vector_hash, list), coalesce(tiles, 1))")
     tiled = lookup_join(filed, crowded, _LIST, "left", "tiles").withColumn("tile", tile)
     return _best_in_blocks(tiled, [*_LIST, "tile"], count)
 

@@ -113,7 +113,8 @@ def keyed_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def named_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What SQL sees of each project by name: before a refresh, after that of the busiest project, and after all."""
-    output, papers, requests = new_location(spark, "names"), PAPERS.location(data_dir), INDEX_REQUESTS.location(data_dir)
+    output = new_location(spark, "names")
+    papers, requests = PAPERS.location(data_dir), INDEX_REQUESTS.location(data_dir)
     SnapshotTable(spark, f"{output}/index").publish(PAPERS.read(spark, papers, "keep"))
     SnapshotTable(spark, f"{output}/clusters").publish(CLUSTERS.load(spark, data_dir).where("run_no <= 1"))
     catalog, reader = Catalog(spark, output), spark.newSession()

@@ -13,6 +13,7 @@ from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
+from itertools import pairwise
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -169,6 +170,8 @@ class ShardedTable(SnapshotTable):
             total += shard.rows
         numbered = number_rows(rows.select(self.keys).where(self.owner(shards).isin(oversized)), self.keys, "_place")
         borders = numbered.join(local_frame(self.spark, zip(starts), "_place long"), "_place").collect()
-        first_keys = {place: key for place, *key in borders} | first_keys
-        pieces = (Shard(first_keys[start], stop - start) for start, stop in zip(starts, [*starts[1:], total]))
+        found = {place: key for place, *key in borders}
+        starts = [start for before, start in pairwise([None, *starts]) if found[start] != found.get(before)]
+        first_keys = found | first_keys
+        pieces = (Shard(first_keys[start], stop - start) for start, stop in pairwise([*starts, total]))
         return sorted([*(shard for shard in shards if shard.rows <= limit), *pieces])
