@@ -69,6 +69,24 @@ def test_dense_repeats_under_every_plan(spark, monkeypatch, plan):
     assert_matches_brute_force(spark, rows + rows[:3], 31)
 
 
+def test_a_passage_in_many_settings_is_compared_across_ranges(spark, monkeypatch):
+    def setting():
+        return "".join(draw.choices("abé", k=7))
+
+    monkeypatch.setattr(repeated_text, "BUCKET_PHRASES", 16)
+    draw, passage = random.Random(1), prose(5, 200).encode("ascii", "ignore").decode()
+    rows = [(n, setting() + passage[:length] + setting()) for n, length in enumerate([190, 195, 400] * 300)]
+    assert_matches_brute_force(spark, rows, 200)
+
+
+def test_a_range_passes_on_one_of_each_string_that_could_cross_its_borders():
+    parser = Parser(20)
+    trigger, sequels = b"t" * parser.trigger_length, [b"aaaaaa", b"aaaaab", b"bbbbbb", b"cccccc"]
+    excerpts = [b"lll" + trigger + sequel for sequel in sequels]
+    strings = [excerpts[row][at : at + 20] for row, at in zip(*parser.border_suffixes(excerpts, np.full(4, 3)))]
+    assert sorted(strings) == sorted(excerpts[row][at : at + 20] for row in (0, 3) for at in range(4))
+
+
 def test_removal_leaves_valid_text_and_other_columns(spark):
     shared = prose(3, 60)
     # The two characters before the passage end in the same byte, and the two after it start with the same.

@@ -7,6 +7,8 @@ the order is only needed among the phrases that one trigger closes, and Spark de
    no repeat. One that recurs together with the text after it starts a repeat at every position.
 2. The rest lie at the edges of repeats. Their bytes are fetched, each distinct one once, and the suffix arrays
    of their dictionary and their parse are combined into corpus order, where neighbours tell what repeats.
+   A trigger with too many phrases for one task is cut into ranges of the parse order. Each range is sorted in the
+   same way, and only the suffixes at its borders are compared with those of other ranges.
 3. The repeated positions return to their documents as spans.
 
 So the sorting grows with the number of distinct edges, not with the size of the corpus.
@@ -48,6 +50,7 @@ PARSE_CHUNK_BYTES = 1 << 20
 _KEY = "key struct<id long, tag long>"
 _PHRASES = f"{_KEY}, start int, stop int, lead int, trigger long, context long, repeated boolean"
 _MARKS = f"{_KEY}, start int, stop int, weight int"
+_UNMATCHED = f"{_KEY}, start int, repeated boolean, string binary"
 _SPANS = "array<struct<start int, stop int>>"
 
 
@@ -81,14 +84,15 @@ def _with_spans(docs: DataFrame, min_length: int) -> DataFrame:
     with short_lived_shuffles(docs.sparkSession):
         phrases = materialize(_shared_phrases(texts, parser))
         excerpts = _fetch_excerpts(texts, phrases.where("fetch"), min_length)
+        unmatched = materialize(_unmatched_in_ranges(excerpts.where("crowded"), parser))
         # A crowded phrase counts as repeated throughout, less the positions that turn out to be unique.
         presumed = phrases.where("repeated OR crowded").selectExpr("key", "start", "stop", "1 AS weight")
         marks = presumed.union(_repeats_by_order(excerpts.where("NOT crowded"), parser))
-        marks = marks.union(_unique_starts(excerpts.where("crowded"), min_length))
+        marks = marks.union(_unique_starts(unmatched))
         by_document = marks.distinct().groupBy("key").agg(F.expr("collect_list(struct(start, stop, weight)) AS marks"))
         covered = F.arrow_udf(lambda lists: _covered_spans(lists, min_length), _SPANS)
         spans = materialize(by_document.select("key", covered("marks").alias("spans")))
-    release(phrases, excerpts)
+    release(phrases, excerpts, unmatched)
     joined = boxed(docs, key=document_key()).join(spans, "key", "left")
     return joined.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
 
@@ -226,21 +230,44 @@ def _repeats_by_order(excerpts: DataFrame, parser: Parser) -> DataFrame:
     return map_blocks(excerpts.select("trigger", "key", "start", "lead", "excerpt"), ["trigger"], [], mark, _MARKS)
 
 
-def _unique_starts(excerpts: DataFrame, min_length: int) -> DataFrame:
-    """Marks of weight -1 for the positions of crowded phrases at which no repeat starts.
+def _unmatched_in_ranges(excerpts: DataFrame, parser: Parser) -> DataFrame:
+    """Sort the phrases of crowded triggers in ranges of the parse order, and return what each range leaves over.
 
-    A crowded trigger's part of the corpus order is cut into its intervals of equal first ``min_length`` bytes,
-    which Spark counts before and after the shuffle. A suffix alone in its interval is unique.
+    A row without a ``string`` is a position that repeats nowhere. The others may have their neighbour in another
+    range, and tell whether they are already known to be ``repeated``.
     """
-    suffixes = excerpts.withColumn("offset", F.explode(F.expr("sequence(0, stop - start - 1)"))).selectExpr(
-        f"unhex(md5(substring(excerpt, offset + 1, {min_length}))) AS prefix",
-        "IF(repeated, 2, 1) AS copies",
-        "key.*",
-        "start + offset AS start",
-    )
-    place = (F.first(name).alias(name) for name in ("id", "tag", "start"))
-    alone = suffixes.groupBy("prefix").agg(F.sum("copies").alias("copies"), *place).where("copies = 1")
-    return alone.selectExpr("struct(id, tag) AS key", "start", "start + 1 AS stop", "-1 AS weight")
+
+    def compare(rows: pa.RecordBatch) -> pa.RecordBatch:
+        texts, leads, starts = rows["excerpt"].to_pylist(), rows["lead"].to_numpy(), rows["start"].to_numpy()
+        positions = rows["stop"].to_numpy() - starts
+        (row, offset), firsts = enumerate_each(positions), offsets_of(positions)
+        repeated, on_border = rows["repeated"].to_numpy(False)[row], np.zeros(len(row), bool)
+        for flags, find in (repeated, parser.repeated_suffixes), (on_border, parser.border_suffixes):
+            excerpt, place = find(texts, leads)
+            flags[firsts[excerpt] + place] = True
+        row, offset, repeated, on_border = (each[on_border | ~repeated] for each in (row, offset, repeated, on_border))
+        origins = offsets_of([len(text) for text in texts])[row] + offset
+        strings = pa.array(slices(b"".join(texts), origins, origins + parser.min_length), pa.binary(), ~on_border)
+        place = {"key": rows["key"].take(row), "start": (starts[row] + offset).astype(np.int32)}
+        return pa.record_batch(place | {"repeated": repeated, "string": strings})
+
+    def over_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (compare(batch.slice(first, BUCKET_PHRASES)) for first in range(0, len(batch), BUCKET_PHRASES))
+
+    # Equal sequels are cut apart as well, so that no range is larger than the others.
+    ordered = excerpts.orderBy(F.expr("substring(excerpt, lead + 1)"), "key", "start")
+    return ordered.select("key", "start", "stop", "lead", "repeated", "excerpt").mapInArrow(over_ranges, _UNMATCHED)
+
+
+def _unique_starts(unmatched: DataFrame) -> DataFrame:
+    """Marks of weight -1 for the positions that have no equal in their own range nor across its borders."""
+    places = unmatched.select("key.*", "start", "repeated", "string")
+    place = [F.first(name).alias(name) for name in ("id", "tag", "start")]
+    alone = F.expr("count(*) = 1 AND NOT bool_or(repeated) AS alone")
+    across = places.where("string IS NOT NULL").groupBy("string").agg(*place, alone).where("alone")
+    unique = places.where("string IS NULL").select("id", "tag", "start").union(across.select("id", "tag", "start"))
+    return unique.selectExpr("struct(id, tag) AS key", "start", "start + 1 AS stop", "-1 AS weight")
 
 
 def _covered_spans(marks: pa.Array, min_length: int) -> pa.Array:

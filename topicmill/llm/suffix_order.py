@@ -80,6 +80,23 @@ class Parser:
         repeated[upper[long_enough]] = repeated[lower[long_enough]] = True
         return excerpt[repeated], offset[repeated]
 
+    def border_suffixes(self, excerpts: list[bytes], leads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs (excerpt, offset) that stand for all suffixes which could repeat outside this range of excerpts.
+
+        The excerpts are a range of those sorted by their sequels, the text from the trigger on. No sequel shares
+        more with one beyond the range than with the range's own first or last. So each suffix of the dictionary
+        has at most one string of ``min_length`` bytes that crosses the lower border, and one for the upper.
+        """
+        phrases = [excerpt[: lead + self.trigger_length] for excerpt, lead in zip(excerpts, leads.tolist())]
+        sequels = [excerpt[lead:] for excerpt, lead in zip(excerpts, leads.tolist())]
+        shared, found = self._common_prefixes(sequels)[1:], []
+        with_first = np.minimum.accumulate(np.append(len(sequels[0]), shared))
+        with_last = np.minimum.accumulate(np.append(len(sequels[-1]), shared[::-1]))[::-1]
+        for with_border in with_first, with_last:
+            suffixes = np.stack(enumerate_each(np.maximum(leads + with_border - self.min_length + 1, 0)))
+            found.append(suffixes[:, np.unique(_dictionary_ranks(phrases, *suffixes), return_index=True)[1]])
+        return tuple(np.unique(np.hstack(found), axis=1))
+
     def _parse_order(self, sequels: list[bytes]) -> np.ndarray:
         """The suffix array of the parse: texts that start with a trigger, sorted by the ranks of their phrases."""
         data, borders = b"".join(sequels), offsets_of([len(sequel) for sequel in sequels])
