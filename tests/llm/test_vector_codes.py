@@ -46,6 +46,15 @@ def embeddings(count, seed=0):
     return [(3 * n - 50, vector.tolist(), [0, 0, 1, None][n % 4]) for n, vector in enumerate(vectors)]
 
 
+@pytest.mark.parametrize("size", [1, 9, 255, 256])
+@pytest.mark.parametrize("magnitude", [0, 1022, 1026, 40_000, 2**40])
+def test_near_ties_are_exact_in_every_width_of_number(size, magnitude):
+    draw = np.random.default_rng(size)
+    points, entries = draw.integers(-2, 3, (300, 4)) + magnitude, draw.integers(-2, 3, (size, 4)) - magnitude
+    expected, (best, distance) = all_distances(points.astype(object), entries), Orchard(entries).nearest(points)
+    assert best.tolist() == expected.argmin(axis=1).tolist() and distance.tolist() == expected.min(axis=1).tolist()
+
+
 def test_the_query_equals_the_plain_version(generated):
     assert_same_rows(generated.run(queries.embedding_codes), plain_codes(generated.table("embeddings")))
 

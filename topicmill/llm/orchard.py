@@ -7,22 +7,32 @@ distance from its entry can be as good, so the walk stops there.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
-# All points walk together, so many places of their lists at a step.
-STRIDE = 16
+# All points walk together. The first step on a list takes so many places, and the next goes GROWTH times as far.
+STRIDE, GROWTH = 8, 4
+
+_POINTS_AT_ONCE = 2048
 
-_POINTS_AT_ONCE = 1024
+# The differences of so many pairs fit the processor's cache.
+_PAIRS_AT_ONCE = 8192
 
 
 class Orchard:
-    """The neighbour lists of integer ``entries``. Distances are squared Euclidean."""
+    """The neighbour lists of integer ``entries``. Distances are squared Euclidean.
+
+    ``distances[e]`` are those along the list of entry ``e``, and ``places[e]`` tell where each entry stands in it.
+    """
 
     def __init__(self, entries: np.ndarray):
         self.entries = without_overflow(entries)
         apart = np.stack([_squared_lengths(self.entries - entry) for entry in self.entries])
-        self.neighbours = np.argsort(apart, axis=1, kind="stable")
-        self.distances = np.take_along_axis(apart, self.neighbours, axis=1)
+        neighbours = np.argsort(apart, axis=1)
+        self.distances = np.take_along_axis(apart, neighbours, axis=1)
+        self.places = np.empty(apart.shape, np.min_scalar_type(len(apart)))
+        np.put_along_axis(self.places, neighbours, np.arange(len(apart)), axis=1)
         self.evaluations = 0
 
     def nearest(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -32,31 +42,41 @@ class Orchard:
         return np.concatenate(best), np.concatenate(distance)
 
     def _walk(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        size, walking = len(self.entries), np.arange(len(points))
+        size, walking, measure = len(self.entries), np.arange(len(points)), _pair_distances(points, self.entries)
         best = self._first_guesses(points)
         distance = _squared_lengths(points - self.entries[best])
-        place, visited = np.zeros(len(points), np.int64), best[:, None] == np.arange(size)
+        stop, visited = np.full(len(points), STRIDE), best[:, None] == np.arange(size)
         while len(walking):
-            current, places = best[walking, None], place[walking, None] + np.arange(STRIDE)
-            in_list, places = places < size, np.minimum(places, size - 1)
-            in_reach = in_list & (self.distances[current, places] <= 4 * distance[walking, None])
-            offered = self.neighbours[current, places]
-            row, column = np.nonzero(in_reach & ~visited[walking[:, None], offered])
-            point, entry = walking[row], offered[row, column]
-            visited[point, entry] = True
-            found = _squared_lengths(points.take(point, axis=0) - self.entries.take(entry, axis=0))
+            current = best[walking]
+            reach = self._places_within(current, 4 * distance[walking])
+            offered = (self.places[current] < np.minimum(stop, reach).astype(self.places.dtype)[:, None]) & ~visited
+            visited |= offered
+            pairs = np.flatnonzero(offered)
+            counts = np.diff(np.searchsorted(pairs, np.arange(len(walking) + 1) * size))
+            asked, counts = np.flatnonzero(counts), counts[counts > 0]
+            point, entry, firsts = walking[asked], pairs - np.repeat(asked * size, counts), np.cumsum(counts) - counts
+            found = measure(np.repeat(point, counts), entry)
             self.evaluations += len(found)
 
-            before = distance[point]
-            np.minimum.at(distance, point, found)
-            best[point[found < before]] = size
-            is_least = found == distance[point]
-            np.minimum.at(best, point[is_least], entry[is_least])
-            jumped = best[walking] != current[:, 0]
-            place[walking] = np.where(jumped, 0, place[walking] + STRIDE)
-            walking = walking[jumped | in_reach[:, -1]]
+            # A point's entries come in the order of their indexes, so the first of the nearest wins a tie.
+            least = np.minimum.reduceat(found, firsts)
+            nearest = np.flatnonzero(found == np.repeat(least, counts))
+            rival = entry[nearest[np.searchsorted(nearest, firsts)]]
+            wins = (least < distance[point]) | ((least == distance[point]) & (rival < best[point]))
+            best[point[wins]], distance[point[wins]] = rival[wins], least[wins]
+            jumped = best[walking] != current
+            goes_on, stop = jumped | (stop < reach), np.where(jumped, STRIDE, stop * GROWTH)
+            walking, visited, stop = walking[goes_on], visited[goes_on], stop[goes_on]
         return best, distance
 
+    def _places_within(self, lists: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """How many places of each list lie within its limit, by bisection."""
+        size, count = len(self.entries), np.zeros(len(lists), np.int64)
+        for bit in reversed(range(size.bit_length())):
+            further = np.minimum(count + (1 << bit), size)
+            count = np.where(self.distances.take(lists * size + further - 1) <= limits, further, count)
+        return count
+
     def _first_guesses(self, points: np.ndarray) -> np.ndarray:
         """An entry that is close along the codebook's widest axis."""
         axis = np.ptp(self.entries, axis=0).argmax()
@@ -70,5 +90,23 @@ def without_overflow(rows: np.ndarray) -> np.ndarray:
     return rows if 16 * rows.shape[1] * largest**2 < 2**63 else rows.astype(object)
 
 
+def _pair_distances(points: np.ndarray, entries: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Measures pairs of a point and an entry, given by their indexes, in narrow numbers wherever those are exact."""
+    stored = summed = np.result_type(points, entries)
+    if all(4 * _squared_lengths(rows).max(initial=0) <= 2**24 for rows in (points, entries)):
+        stored, summed = np.int16, np.float32
+    points, entries = points.astype(stored, order="C"), entries.astype(stored, order="C")
+
+    def measure(point: np.ndarray, entry: np.ndarray) -> np.ndarray:
+        found = np.empty(len(point), summed)
+        for start in range(0, len(point), _PAIRS_AT_ONCE):
+            run = slice(start, start + _PAIRS_AT_ONCE)
+            differences = points.take(point[run], axis=0) - entries.take(entry[run], axis=0)
+            found[run] = _squared_lengths(differences.astype(summed, copy=False))
+        return found
+
+    return measure
+
+
 def _squared_lengths(rows: np.ndarray) -> np.ndarray:
     return np.einsum("nd,nd->n", rows, rows)
