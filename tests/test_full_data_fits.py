@@ -23,6 +23,12 @@ def test_sums_of_digits_lose_nothing_at_any_scale():
     assert exact_sums.from_digits(added, [(4,)])[0] == pytest.approx(list(map(math.fsum, parts.T)), rel=1e-15, abs=0)
 
 
+def test_sums_of_digits_keep_infinities_and_nan():
+    parts = np.array([[np.nan, np.inf, np.inf, -np.inf, 1e308], [1, -1e308, -np.inf, -np.inf, -1e308]])
+    digits = pa.Table.from_batches(exact_sums.to_digits([part]) for part in parts)
+    np.testing.assert_equal(exact_sums.from_digits(digits, [(5,)])[0], [np.nan, np.inf, np.nan, -np.inf, 0])
+
+
 def test_a_tiny_far_class_gets_its_own_cluster(spark, monkeypatch):
     monkeypatch.setattr(seeding, "FAN_IN", 2)
     rng = np.random.default_rng(0)

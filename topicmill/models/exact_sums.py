@@ -1,6 +1,7 @@
 """Sums over all tasks that do not depend on the order in which Spark adds them.
 
 A task writes each number as a few whole digits to the base 2 ** 30, and Spark adds the digits as integers.
+Infinities and NaN come out as they would from ordinary addition.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ DIGITS = "place bigint, digit bigint"
 
 _BITS, _PLACES_PER_NUMBER, _LOWEST_BIT = 30, 128, -1170
 
+# No finite number reaches these places. They count the infinities of either sign, and a NaN counts as one of each.
+_INFINITE_PLACES = {126: np.inf, 127: -np.inf}
+
 
 def total(rows: DataFrame, measure: Callable[[pa.RecordBatch], Arrays], shapes: Sequence[tuple]) -> Arrays:
     """The sums of the arrays that ``measure`` gives for the batches of ``rows``."""
@@ -35,8 +39,8 @@ def total(rows: DataFrame, measure: Callable[[pa.RecordBatch], Arrays], shapes:
 
 
 def to_digits(arrays: Arrays) -> pa.RecordBatch:
-    numbers = np.nan_to_num(np.concatenate([np.zeros(0), *map(np.ravel, arrays)]))
-    position = np.flatnonzero(numbers)
+    numbers = np.concatenate([np.zeros(0), *map(np.ravel, arrays)])
+    position = np.flatnonzero(np.isfinite(numbers) & (numbers != 0))
     rest, places, digits = numbers[position], [], []
     highest = (np.frexp(rest)[1] - _LOWEST_BIT) // _BITS
     for place in highest, highest - 1, highest - 2:
@@ -44,6 +48,9 @@ def to_digits(arrays: Arrays) -> pa.RecordBatch:
         digits.append(np.trunc(np.ldexp(rest, -unit)))
         places.append(position * _PLACES_PER_NUMBER + place)
         rest = rest - np.ldexp(digits[-1], unit)
+    for place, infinity in _INFINITE_PLACES.items():
+        places.append(np.flatnonzero((numbers == infinity) | np.isnan(numbers)) * _PLACES_PER_NUMBER + place)
+        digits.append(np.ones(len(places[-1])))
     digits = np.concatenate(digits).astype(np.int64)
     return pa.record_batch({"place": np.concatenate(places), "digit": digits}).filter(digits != 0)
 
@@ -51,6 +58,9 @@ def to_digits(arrays: Arrays) -> pa.RecordBatch:
 def from_digits(digits: pa.Table, shapes: Sequence[tuple]) -> Arrays:
     digits, sizes = digits.sort_by("place"), [math.prod(shape) for shape in shapes]
     position, place = np.divmod(digits["place"].to_numpy(), _PLACES_PER_NUMBER)
-    values = np.ldexp(digits["digit"].to_numpy().astype(float), place * _BITS + _LOWEST_BIT)
+    values = digits["digit"].to_numpy().astype(float)
+    for reserved, infinity in _INFINITE_PLACES.items():
+        values[place == reserved] = infinity
+    values = np.ldexp(values, place * _BITS + _LOWEST_BIT)
     numbers = np.bincount(position, values, sum(sizes)).astype(float)
     return [part.reshape(shape) for part, shape in zip(np.split(numbers, np.cumsum(sizes, dtype=int)), shapes)]
