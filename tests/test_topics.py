@@ -8,7 +8,8 @@ import pytest
 
 from tests import brute_force as plain
 from tests.support import grouped
-from topicmill.models.topics import _exp_digamma
+from topicmill.models.points import SparsePoints
+from topicmill.models.topics import Inference, _exp_digamma
 from topicmill.plans import streams, topics
 
 
@@ -56,6 +57,25 @@ def test_every_post_is_a_mixture_with_one_strongest_topic(data):
     assert plain.purity(strongest, plain.post_folders(data)) >= 0.5
 
 
+def test_each_mixture_goes_on_until_it_settles_or_says_that_it_has_not(monkeypatch):
+    def infer(counts):
+        row, column = np.nonzero(counts)
+        points = SparsePoints(np.searchsorted(row, np.arange(len(counts) + 1)), column, counts[row, column], 30)
+        return Inference(factors, 0.25).mixtures(points)
+
+    # Topics that overlap this much take many steps to tell apart.
+    rng = np.random.default_rng(0)
+    factors, counts = rng.dirichlet(np.full(30, 8), 4).T, rng.poisson(3, (40, 30)).astype(float)
+    shares, settled = infer(counts)
+    factor = _exp_digamma(shares * (counts.sum(axis=1, keepdims=True) + 1))
+    stepped = 0.25 + factor * ((counts / (factor @ factors.T)) @ factors)
+    assert settled.all() and np.abs(stepped / stepped.sum(axis=1, keepdims=True) - shares).max() < 2e-5
+    np.testing.assert_allclose(infer(counts[7:8])[0], shares[7:8], atol=1e-12)
+    monkeypatch.setattr("topicmill.models.topics.MAX_MIXTURE_ROUNDS", 1)
+    early, settled = infer(counts)
+    assert not settled.any() and np.abs(early - shares).max() > 0.05
+
+
 def test_the_chosen_topic_count_predicts_held_out_posts_best(generated):
     rows = generated.run(topics.lda_topic_count_selection)
     (chosen,) = (row for row in rows if row.chosen)

@@ -28,7 +28,13 @@ TOLERANCE = 0.005
 # The online optimizer takes so many steps a pass, and step t from 0 has the size (t + STEP_DELAY) ** -STEP_DECAY.
 MINI_BATCHES, STEP_DELAY, STEP_DECAY = 4, 4, 0.6
 
-_MIXTURE_STEPS = 20
+# A document's mixture has settled when a step moves no share by more than this, which is checked after every round.
+SHARE_TOLERANCE = 1e-5
+
+# Topics that largely overlap can take a few hundred rounds to tell apart. Only the documents that still move go on.
+MAX_MIXTURE_ROUNDS = 500
+
+_STEPS_PER_ROUND = 20
 _ENTRIES_AT_ONCE = 16_384
 _TINY = np.float32(1e-30)
 
@@ -73,14 +79,14 @@ class TopicModel:
         return for_block
 
     def mixtures(self, documents: Corpus) -> DataFrame:
-        """Each document's array of topic ``shares`` and its ``strongest`` topic."""
+        """Each document's array of topic ``shares``, its ``strongest`` topic and whether they have ``settled``."""
         inference = self.inference()
 
         def scorer(block: Block) -> dict[str, np.ndarray]:
-            shares = inference(block).mixtures(block.points)
-            return {"shares": shares, "strongest": shares.argmax(axis=1).astype(np.int32)}
+            shares, settled = inference(block).mixtures(block.points)
+            return {"shares": shares, "strongest": shares.argmax(axis=1).astype(np.int32), "settled": settled}
 
-        return documents.scores(self.counts, scorer, "shares array<double>, strongest int")
+        return documents.scores(self.counts, scorer, "shares array<double>, strongest int, settled boolean")
 
     def perplexity(self, documents: Corpus) -> float:
         """Of the tokens of every second term, given each document's other terms."""
@@ -89,7 +95,7 @@ class TopicModel:
         def complete(block: Block) -> dict[str, np.ndarray]:
             points = block.points
             hidden = points.values * ((np.arange(len(points.values)) - points.offsets[points.rows]) % 2)
-            shares = inference(block).mixtures(points.with_values(points.values - hidden))
+            shares, _ = inference(block).mixtures(points.with_values(points.values - hidden))
             topics = ((block.model + prior) / totals).T
             likelihood = sum(share[points.rows] * topic[points.columns] for share, topic in zip(shares.T, topics))
             log_likelihood = points.row_totals(hidden * np.log(likelihood))
@@ -106,25 +112,28 @@ class Inference:
     term_factors: np.ndarray
     prior: float
 
-    def mixtures(self, documents: SparsePoints) -> np.ndarray:
-        """Each document's topic shares."""
-        return self._infer(documents)[0]
+    def mixtures(self, documents: SparsePoints) -> Arrays:
+        """Each document's topic shares, and whether they have settled."""
+        return self._infer(documents, MAX_MIXTURE_ROUNDS)[:2]
 
     def expected_counts(self, documents: SparsePoints) -> Arrays:
-        """How often each term came from each topic, and the log-likelihood and number of all tokens."""
-        _, topic_factors, likelihoods = self._infer(documents)
+        """How often each term came from each topic, and the log-likelihood and number of all tokens.
+
+        The mixtures get a single round, since the model that they are fitted to is itself still moving.
+        """
+        _, _, topic_factors, likelihoods = self._infer(documents, 1)
         credit = documents.with_values(documents.values / likelihoods).weighted_sums(topic_factors)
         evidence = np.array([documents.values @ np.log(likelihoods), documents.values.sum()])
         return [credit.T * self.term_factors, evidence]
 
-    def _infer(self, documents: SparsePoints) -> Arrays:
-        """Topic shares and factors per document, and each entry's likelihood under them.
+    def _infer(self, documents: SparsePoints, max_rounds: int) -> Arrays:
+        """Per document its topic shares, whether they have settled and its factors; then each entry's likelihood.
 
         Documents of similar length are padded into one array, so a step is two stacked matrix products.
         """
         lengths, topics = np.diff(documents.offsets), self.term_factors.shape[1]
         shares, factors = np.empty((2, len(documents), topics))
-        likelihoods = np.empty(len(documents.values))
+        likelihoods, settled = np.empty(len(documents.values)), np.zeros(len(documents), bool)
         for members in _similar_lengths(lengths):
             real = np.arange(lengths[members].max()) < lengths[members, None]
             entries = np.where(real, documents.offsets[members, None] + np.arange(real.shape[1]), 0)
@@ -133,13 +142,24 @@ class Inference:
             scale = terms @ np.ones(topics, terms.dtype)
             terms /= scale[:, :, None]
             mixture = np.ones((len(members), topics), terms.dtype)
-            for _ in range(_MIXTURE_STEPS):
-                factor = _exp_expected_log(mixture)
-                likelihood = (terms @ factor[:, :, None])[:, :, 0] + _TINY
-                mixture = self.prior + factor * ((counts / likelihood)[:, None] @ terms)[:, 0]
-            shares[members], factors[members] = mixture, factor
-            likelihoods[entries[real]] = likelihood[real].astype(np.float64) * scale[real]
-        return [shares / shares.sum(axis=1, keepdims=True), factors, likelihoods]
+            for _ in range(max_rounds):
+                mixture, factor, likelihood, moving = self._round(mixture, terms, counts)
+                shares[members], factors[members], settled[members] = mixture, factor, ~moving
+                likelihoods[entries[real]] = likelihood[real].astype(np.float64) * scale[real]
+                if not moving.any():
+                    break
+                state = members, mixture, terms, counts, entries, real, scale
+                members, mixture, terms, counts, entries, real, scale = (each[moving] for each in state)
+        return [shares / shares.sum(axis=1, keepdims=True), settled, factors, likelihoods]
+
+    def _round(self, mixture: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> Arrays:
+        """The next mixtures, the factors and likelihoods behind them, and which documents the last step still moved."""
+        for _ in range(_STEPS_PER_ROUND):
+            before, factor = mixture, _exp_expected_log(mixture)
+            likelihood = (terms @ factor[:, :, None])[:, :, 0] + _TINY
+            mixture = self.prior + factor * ((counts / likelihood)[:, None] @ terms)[:, 0]
+        moving = np.abs(mixture - before).max(axis=1) > SHARE_TOLERANCE * mixture.sum(axis=1)
+        return [mixture, factor, likelihood, moving]
 
 
 def fit(documents: Corpus, sketch: Sketch, topics: int, terms: int | None = None, online_passes: int = 0) -> TopicModel:
