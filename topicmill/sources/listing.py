@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import os
 import posixpath
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from datetime import datetime
 from functools import reduce
 from importlib import import_module
 from importlib.util import find_spec
-from itertools import batched, pairwise
+from itertools import accumulate, batched, pairwise
 from typing import Any, ClassVar, Protocol
 from urllib.parse import unquote, urlsplit
 
@@ -79,14 +80,45 @@ class ObjectStore:
         start = {"StartAfter": prefix + after} if after else {}
         while True:
             page = client.list_objects_v2(**request, **start)
-            files = [(item["Key"], round(item["LastModified"].timestamp() * 1e6)) for item in page.get("Contents", ())]
-            folders = [(item["Prefix"], None) for item in page.get("CommonPrefixes", ())]
-            yield from ((key[len(prefix) :], micros) for key, micros in sorted(files + folders) if key > prefix + after)
+            files = ((item["Key"], item["LastModified"]) for item in page.get("Contents", ()))
+            yield from _page_entries(files, (item["Prefix"] for item in page.get("CommonPrefixes", ())), prefix, after)
             if not page["IsTruncated"]:
                 return
             start = {"ContinuationToken": page["NextContinuationToken"]}
 
 
+@dataclass(frozen=True)
+class GoogleStore:
+    """A bucket of Google Cloud Storage. ``connect`` makes a ``google.cloud.storage.Client`` inside a task."""
+
+    bucket: str
+    prefix: str
+    connect: Callable[[], Any]
+    is_ordered: ClassVar[bool] = True
+
+    def entries(self, folder: str, after: str) -> Iterator[Entry]:
+        prefix = self.prefix + folder
+        request = {"prefix": prefix, "delimiter": "/", "start_offset": prefix + after, "page_size": PAGE_ENTRIES}
+        for page in self.connect().list_blobs(self.bucket, **request).pages:
+            yield from _page_entries(((blob.name, blob.updated) for blob in page), page.prefixes, prefix, after)
+
+
+@dataclass(frozen=True)
+class AzureStore:
+    """A container of Azure Storage, whose pages follow one another. ``connect`` makes its ``ContainerClient``."""
+
+    prefix: str
+    connect: Callable[[], Any]
+    is_ordered: ClassVar[bool] = False
+
+    def entries(self, folder: str, after: str) -> Iterator[Entry]:
+        prefix = self.prefix + folder
+        found = self.connect().walk_blobs(name_starts_with=prefix, delimiter="/", results_per_page=PAGE_ENTRIES)
+        for page in map(list, found.by_page()):
+            files = ((item.name, item.last_modified) for item in page if not item.name.endswith("/"))
+            yield from _page_entries(files, (item.name for item in page if item.name.endswith("/")), prefix, after)
+
+
 @dataclass(frozen=True)
 class ArrowStore:
     """Any other file system of pyarrow, which fetches a folder at once. HDFS itself limits the size of a folder."""
@@ -102,13 +134,17 @@ class ArrowStore:
 
 
 def store_at(uri: str) -> Store:
-    """S3 is listed in pages where boto3 is installed."""
+    """S3, Google Cloud Storage and Azure are listed in pages where their Python clients are installed."""
     scheme, bucket, path = urlsplit(uri)[:3]
+    prefix = posixpath.join(unquote(path).strip("/"), "")
     if scheme == "file":
         return MountedStore(unquote(path))
-    if scheme == "s3" and find_spec("boto3"):
-        prefix = posixpath.join(unquote(path).strip("/"), "")
+    if scheme == "s3" and _is_installed("boto3"):
         return ObjectStore(bucket, prefix, lambda: import_module("boto3").client("s3"))
+    if scheme == "gs" and _is_installed("google.cloud.storage"):
+        return GoogleStore(bucket, prefix, lambda: import_module("google.cloud.storage").Client())
+    if scheme in ("abfs", "abfss") and _is_installed("azure.storage.blob") and _is_installed("azure.identity"):
+        return AzureStore(prefix, lambda: _azure_container(*bucket.split("@")))
     return ArrowStore(uri)
 
 
@@ -146,6 +182,23 @@ def list_range(store: Store, path: str, after: str, upto: str | None) -> Iterato
                 return
 
 
+def _page_entries(
+    files: Iterable[tuple[str, datetime]], folders: Iterable[str], prefix: str, after: str
+) -> list[Entry]:
+    """One page of whole keys as names in order. The folder's own marker and names up to ``after`` are left out."""
+    keys = {key: round(time.timestamp() * 1e6) for key, time in files} | dict.fromkeys(folders)
+    return [(key[len(prefix) :], keys[key]) for key in sorted(keys) if key > prefix + after]
+
+
+def _is_installed(module: str) -> bool:
+    return all(map(find_spec, accumulate(module.split("."), "{}.{}".format)))
+
+
+def _azure_container(container: str, host: str) -> Any:
+    account, identity = f"https://{host.replace('.dfs.', '.blob.')}", import_module("azure.identity")
+    return import_module("azure.storage.blob").ContainerClient(account, container, identity.DefaultAzureCredential())
+
+
 def _later_prefixes(first: str, last: str, alphabet: set[str]) -> list[str]:
     """Where names beyond ``last`` may branch off, down to the length of prefix that one range has just covered."""
     characters = sorted(alphabet)[:: len(alphabet) // FAN_OUT + 1]
