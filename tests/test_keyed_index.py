@@ -84,6 +84,15 @@ def test_fetches_open_only_the_owning_shards(spark, tmp_path, table, only_owners
     assert [row.title for row in answers] == ["title 700", "title 5", None]
 
 
+def test_a_project_is_listed_from_its_own_shards(spark, output, table):
+    for number in range(3):
+        listed = keyed_index.list_documents(spark, output, f"p{number}")
+        assert sorted(row.doc_id for row in listed.collect()) == [f"{n:04d}" for n in range(number, 1500, 3)]
+        assert len(listed.inputFiles()) <= len(table.shards()) / 3 + 2
+    absent = keyed_index.list_documents(spark, output, "p10")
+    assert absent.collect() == [] and len(absent.inputFiles()) == 1
+
+
 def test_a_write_replaces_only_its_shards_once_and_all_at_once(spark, tmp_path, output, table, only_owners_readable):
     crowd = [request(n, "p0", {"id": f"0300-{n}"}, 1) for n in range(200)]
     others = [request(200, "p1", {"id": "0700", "title": "new"}, 1), request(201, "p1", "{", 1)]

@@ -40,6 +40,11 @@ def list_shards(spark: SparkSession, output: str) -> DataFrame:
     return local_frame(spark, rows, "shard_no int, first_key array<string>, documents bigint, path string")
 
 
+def list_documents(spark: SparkSession, output: str, project_id: str) -> DataFrame:
+    """All documents of one project. They lie in consecutive shards, and no other is opened."""
+    return open_index(spark, output).get(project_id)
+
+
 def write_documents(spark: SparkSession, requests: str, output: str) -> DataFrame:
     """Insert or wholly replace documents, reading and rewriting only the shards that own them.
 

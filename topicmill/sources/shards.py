@@ -64,11 +64,16 @@ class ShardedTable(SnapshotTable):
         return F.aggregate(steps, F.lit(0), advance)
 
     def get(self, *key: str) -> DataFrame:
-        """The row of one key. Only its shard is opened, and Parquet's statistics narrow that to a page."""
+        """The row of one key, or all rows whose key starts with these values.
+
+        Only the shards that own them are opened, and Parquet's statistics narrow those to pages.
+        """
         snapshot = self.current()
-        number = bisect_right(self.shards(snapshot), list(key), key=lambda shard: shard.first_key) - 1
-        rows = self._read_shards(snapshot, [number])
-        for name, value in zip(self.keys, key, strict=True):
+        shards = self.shards(snapshot)
+        first = bisect_right(shards, list(key), key=lambda shard: shard.first_key) - 1
+        stop = bisect_right(shards, list(key), key=lambda shard: shard.first_key[: len(key)])
+        rows = self._read_shards(snapshot, range(first, stop))
+        for name, value in zip(self.keys[: len(key)], key, strict=True):
             rows = rows.where(F.col(name) == value)
         return rows
 
