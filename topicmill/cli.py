@@ -82,6 +82,7 @@ COMMANDS = (
     index.export_clusters,
     keyed_index.shard_index,
     keyed_index.list_shards,
+    keyed_index.list_documents,
     keyed_index.write_document,
     keyed_index.write_documents,
     named_tables.name_table,
@@ -94,8 +95,11 @@ COMMANDS = (
     keyword_search.search_project,
     keyword_search.search_all_projects,
     neighbors.build_vector_index,
+    neighbors.add_vectors,
     neighbors.find_neighbors,
     neighbors.relate_papers,
+    neighbors.build_text_index,
+    neighbors.find_posts,
     papers.cluster_papers,
     papers.assign_unclustered,
     recluster.recluster_projects,
@@ -129,6 +133,7 @@ COMMANDS = (
     index_streams.set_clusters,
     index_streams.monitor_requests,
     vector_streams.watch_vectors,
+    vector_streams.index_vectors,
     vector_streams.follow_centres,
     topic_streams.follow_topics,
 )

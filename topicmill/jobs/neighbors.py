@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicmill.functions.text import english_terms
 from topicmill.functions.vectors import has_direction
 from topicmill.operators.papers import KEY, project_weights
+from topicmill.operators.posts import post_terms
 from topicmill.operators.related import related_papers
-from topicmill.operators.vector_index import VectorIndex
+from topicmill.operators.text_index import TextIndex
+from topicmill.operators.vector_index import VectorIndex, add_to_saved
 from topicmill.sources.snapshots import SnapshotTable
-from topicmill.sources.tables import FEATURE_VECTORS, PAPERS, VECTOR_LENGTH
+from topicmill.sources.tables import FEATURE_VECTORS, PAPERS, POST_FILES, SEARCH_QUERIES, VECTOR_LENGTH, fingerprint
 
 
 def build_vector_index(spark: SparkSession, vectors: str, output: str, length: int = VECTOR_LENGTH) -> DataFrame:
@@ -23,6 +26,16 @@ def build_vector_index(spark: SparkSession, vectors: str, output: str, length: i
     return index.centres.table.selectExpr("id AS cell", "size")
 
 
+def add_vectors(spark: SparkSession, vectors: str, output: str, length: int = VECTOR_LENGTH) -> DataFrame:
+    """Insert or replace vectors in the index at ``output`` without building it again, and list its cells' sizes.
+
+    The centres are fitted anew whenever the index has doubled. Running the newest batch again changes nothing.
+    """
+    rows = FEATURE_VECTORS.read(spark, vectors)
+    add_to_saved(newest_directions(rows, length), output, fingerprint(rows))
+    return VectorIndex.load(spark, output).centres.table.selectExpr("id AS cell", "size")
+
+
 def find_neighbors(
     spark: SparkSession, index: str, vectors: str, output: str, count: int = 10, target_pct: float = 95.0
 ) -> DataFrame:
@@ -32,8 +45,7 @@ def find_neighbors(
     Vectors that are zero, not finite or of another length than those of the index get no rows.
     """
     saved = VectorIndex.load(spark, index)
-    length = saved.centres.table.selectExpr("coalesce(max(size(vector)), 0)").first()[0]
-    found = saved.search(_directions(spark, vectors, length), count, target_pct / 100)
+    found = saved.search(_directions(spark, vectors, saved.length), count, target_pct / 100)
     rows = found.rows.selectExpr("id AS vector_id", "rank", "neighbor AS neighbor_id", "cosine")
     return SnapshotTable(spark, f"{output}/neighbors").publish(
         rows.withColumn("estimated_recall", F.lit(found.estimated_recall)),
@@ -49,6 +61,37 @@ def relate_papers(spark: SparkSession, papers: str, output: str, count: int = 3,
     return SnapshotTable(spark, f"{output}/related").publish(related.select(*KEY, "rank", "related_id", "cosine"))
 
 
+def build_text_index(spark: SparkSession, posts: str, output: str) -> DataFrame:
+    """Save the posts' tf-idf vectors as an index for searches by cosine, and list its terms.
+
+    Publishes ``postings``, ``vectors``, ``copies`` and ``terms``. A search sees all four of one build.
+    """
+    documents = post_terms(POST_FILES.read(spark, posts, spread=True))
+    index = TextIndex.build(documents.withColumnRenamed("file_path", "id"))
+    index.save(output)
+    return index.terms.drop("champions")
+
+
+def find_posts(spark: SparkSession, index: str, searches: str, output: str, count: int = 10) -> DataFrame:
+    """Find the posts closest to each search text in a saved index, exactly and without reading the posts.
+
+    Publishes ``matches``, whose snapshot records how many postings were visited and how many skipped.
+    """
+    texts = SEARCH_QUERIES.read(spark, searches).withColumn("terms", english_terms("query_text"))
+    found = TextIndex.load(spark, index).search(texts.withColumnRenamed("search_id", "id"), count)
+    return SnapshotTable(spark, f"{output}/matches").publish(
+        found.rows.toDF("search_id", "rank", "file_path", "cosine"),
+        visited_postings=found.visited_postings,
+        skipped_postings=found.skipped_postings,
+    )
+
+
+def newest_directions(rows: DataFrame, length: int) -> DataFrame:
+    """For each ``id`` of some feature vectors, the newest ``vector`` that can be indexed; on a tie, the greatest."""
+    usable = rows.where(has_direction("features", length))
+    return usable.groupBy(F.expr("vector_id AS id")).agg(F.expr("max((created_at, features)).features AS vector"))
+
+
 def _directions(spark: SparkSession, vectors: str, length: int) -> DataFrame:
     rows = FEATURE_VECTORS.read(spark, vectors, spread=True)
     return rows.where(has_direction("features", length)).selectExpr("vector_id AS id", "features AS vector")

@@ -92,6 +92,13 @@ def post_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_search.search(posts, "file_path", searches, 10).select("search_id", "rank", "file_path", "cosine")
 
 
+def text_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten posts closest to each search text, from a saved index whose longest lists the searches skip."""
+    index = new_location(spark, "text-index")
+    neighbors.build_text_index(spark, POST_FILES.location(data_dir), index)
+    return neighbors.find_posts(spark, index, SEARCH_QUERIES.location(data_dir), index)
+
+
 def post_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of posts whose tf-idf cosine is at least 0.8."""
     posts = post_terms(POST_FILES.load(spark, data_dir, spread=True)).drop("modified_at")

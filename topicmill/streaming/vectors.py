@@ -1,4 +1,4 @@
-"""Streams of dense vectors: scoring them against fixed centres, and letting centres follow them."""
+"""Streams of dense vectors: scoring them against fixed centres, letting centres follow them, and indexing them."""
 
 from __future__ import annotations
 
@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from topicmill.functions.numbers import denoised
 from topicmill.functions.times import utc_date
 from topicmill.functions.vectors import is_usable
+from topicmill.jobs.neighbors import newest_directions
 from topicmill.models.classes import Classes, class_moments
 from topicmill.models.kmeans import Centres
 from topicmill.models.points import Dense
 from topicmill.models.training import totals
 from topicmill.operators import dct
 from topicmill.operators.frames import local_frame
+from topicmill.operators.vector_index import VectorIndex, add_to_saved
 from topicmill.sources.snapshots import SnapshotTable, StateLog
 from topicmill.sources.tables import FEATURE_VECTORS, VECTOR_LENGTH
 from topicmill.streaming.inbox import drain
@@ -46,6 +48,20 @@ def watch_vectors(
     )
 
 
+def index_vectors(spark: SparkSession, inbox: str, output: str, length: int = VECTOR_LENGTH) -> DataFrame:
+    """Keep the search index at ``output`` current as vectors arrive, and list the sizes of its cells.
+
+    A later delivery replaces an earlier one's vector of the same id. Vectors that are zero, not finite or of another
+    ``length`` are passed over. ``find-neighbors`` can search the index at any time.
+    """
+
+    def handle(batch: DataFrame, label: str) -> None:
+        add_to_saved(newest_directions(batch, length), output, label)
+
+    drain(FEATURE_VECTORS.stream(spark, inbox), output, "index", handle)
+    return VectorIndex.load(spark, output).centres.table.selectExpr("id AS cell", "size")
+
+
 def follow_centres(
     spark: SparkSession,
     seeds: str,
