@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.text import english_terms
 from topicmill.functions.vectors import has_direction
+from topicmill.operators import neighbor_graph
 from topicmill.operators.papers import KEY, project_weights
 from topicmill.operators.posts import post_terms
 from topicmill.operators.related import related_papers
@@ -55,6 +56,25 @@ def find_neighbors(
     )
 
 
+def link_vectors(spark: SparkSession, index: str, output: str, count: int = 5, target_pct: float = 95.0) -> DataFrame:
+    """Give every vector of a saved index its nearest others, and keep those lists current as the index grows.
+
+    Publishes ``nearest``, whose snapshot records the measured recall after every step, and the ``links`` that the next
+    run starts from. Only new and changed vectors start afresh; the older ones learn of them from their neighbours.
+    """
+    links = SnapshotTable(spark, f"{output}/links")
+    earlier = links.read() if links.latest() else None
+    graph = neighbor_graph.link(VectorIndex.load(spark, index), count, target_pct / 100, earlier)
+    links.publish(graph.links)
+    return SnapshotTable(spark, f"{output}/nearest").publish(
+        graph.rows.toDF("vector_id", "rank", "neighbor_id", "cosine"),
+        target_pct=target_pct,
+        fresh_vectors=graph.fresh_vectors,
+        recalls=graph.recalls,
+        needed_search=graph.needed_search,
+    )
+
+
 def relate_papers(spark: SparkSession, papers: str, output: str, count: int = 3, target_pct: float = 95.0) -> DataFrame:
     """Suggest for every paper the most similar ones of its project, by the tf-idf of stems. Publishes ``related``."""
     related = related_papers(project_weights(PAPERS.read(spark, papers, spread=True)), count, target_pct / 100)
