@@ -20,6 +20,7 @@ from topicmill.jobs import (
     post_clusters,
     posts,
     recluster,
+    related_refresh,
     text,
     topics,
     vectors,
@@ -30,6 +31,7 @@ from topicmill.streaming import index as index_streams
 from topicmill.streaming import text as text_streams
 from topicmill.streaming import topics as topic_streams
 from topicmill.streaming import vectors as vector_streams
+from topicmill.streaming import word_vectors as word_streams
 
 # Used unless the submitter has set them otherwise.
 DEFAULT_SETTINGS = {
@@ -97,7 +99,9 @@ COMMANDS = (
     neighbors.build_vector_index,
     neighbors.add_vectors,
     neighbors.find_neighbors,
+    neighbors.link_vectors,
     neighbors.relate_papers,
+    related_refresh.refresh_related,
     neighbors.build_text_index,
     neighbors.find_posts,
     papers.cluster_papers,
@@ -136,6 +140,7 @@ COMMANDS = (
     vector_streams.index_vectors,
     vector_streams.follow_centres,
     topic_streams.follow_topics,
+    word_streams.follow_words,
 )
 
 

@@ -9,15 +9,20 @@ from topicmill.functions.numbers import NOISE
 from topicmill.functions.text import english_terms
 from topicmill.functions.vectors import euclidean_norm, has_direction
 from topicmill.jobs import folders, neighbors
+from topicmill.jobs.index import index_documents
+from topicmill.jobs.related_refresh import refresh_related
 from topicmill.operators import dct, term_centres, text_search, tfidf, vector_search
 from topicmill.operators.papers import KEY, project_weights
 from topicmill.operators.posts import post_terms, split_by_age
 from topicmill.operators.related import related_papers
 from topicmill.operators.similar_pairs import similar_pairs
+from topicmill.operators.skew import lookup_join
 from topicmill.operators.vector_index import approximate_neighbors
 from topicmill.plans.arrivals import older_and_newer
+from topicmill.sources.snapshots import SnapshotTable
 from topicmill.sources.tables import (
     FEATURE_VECTORS,
+    INDEX_REQUESTS,
     PAPERS,
     POST_FILES,
     PROBE_VECTORS,
@@ -63,6 +68,16 @@ def vector_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers(90).union(answers(99))
 
 
+def neighbor_graph_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five neighbours for every vector, from a saved graph of the older ones that has taken in the last seven days."""
+    older, newer = older_and_newer(spark, data_dir, FEATURE_VECTORS, "created_at")
+    index = new_location(spark, "neighbor-graph")
+    neighbors.build_vector_index(spark, older, index)
+    neighbors.link_vectors(spark, index, index)
+    neighbors.add_vectors(spark, newer, index)
+    return neighbors.link_vectors(spark, index, index)
+
+
 def dct_search_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of a probe's ten nearest vectors are still found with only 4, 8 or 16 cosine coefficients."""
 
@@ -113,6 +128,17 @@ def related_papers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return related_papers(weights, 3).select(*KEY, "rank", "related_id", "cosine")
 
 
+def related_papers_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three related papers for every paper after the last hour's writes, and whether those had it searched again."""
+    _, last_hour = older_and_newer(spark, data_dir, INDEX_REQUESTS, "received_at", days=1 / 24)
+    output = new_location(spark, "related")
+    refresh_related(spark, PAPERS.location(data_dir), output)
+    index_documents(spark, PAPERS.location(data_dir), last_hour, output)
+    related = refresh_related(spark, f"{output}/index", output)
+    projects = SnapshotTable(spark, f"{output}/related_projects").read()
+    return lookup_join(related, projects, ["project_id"], popularity="papers").select(*related.columns, "searched")
+
+
 def folder_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cosine between the mean vectors of every two newsgroups: which topics will be confused."""
     weights = tfidf.tfidf(post_terms(POST_FILES.load(spark, data_dir, spread=True)), ["file_path"])
