@@ -64,6 +64,12 @@ def test_chunks_buckets_and_join_strategy_change_nothing(spark, monkeypatch, win
     assert_equals_plain_version(documents(spark, rows + rows[:20]), window)
 
 
+def test_ids_and_starts_of_any_size_arrive_whole(spark):
+    ids = [-(2**63), -257, -256, -129, -1, 127, 128, 255, 256, 2**40 + 200, 2**63 - 2]
+    rows = [(doc_id, f"{prose(10 + n, 115 + 30 * n)} {prose(4, 40)}") for n, doc_id in enumerate(ids)]
+    assert_equals_plain_version(documents(spark, rows), 20)
+
+
 def test_a_chunk_sends_a_common_passage_once(spark):
     texts = documents(spark, [(n, prose(2, 120)) for n in range(500)], 2)
     texts = texts.selectExpr("doc_id AS id", "0L AS tie", "binary(text) AS bytes")

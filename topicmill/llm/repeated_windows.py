@@ -40,7 +40,12 @@ MAX_BUCKETS = 20_000
 _IDENTITY_BASE, _BUCKET_BASE = 0xD1342543DE82EF95, 0xAF251AF3B0F025B5
 
 _DOCUMENT = ["id", "tie"]
+
+# Ids and starts travel without their last byte, which goes apart. What is left of them comes in runs that compress
+# well even when a bucket gets just a few windows of each document.
 _FIELDS = {"hash": "long", "id": "long", "tie": "long", "start": "int", "settled": "int"}
+_LAST_BYTES = {"id": "id_byte", "start": "start_byte"}
+
 _INTERVALS = "array<struct<start int, stop int>>"
 
 
@@ -120,11 +125,14 @@ def _later_windows(texts: DataFrame, window: int, buckets: int) -> DataFrame:
             for run in text_chunks(batch["bytes"], CHUNK_BYTES):
                 yield _by_bucket(*_chunk_windows(batch[run], window), buckets)
 
+    kinds = _FIELDS | dict.fromkeys(_LAST_BYTES.values(), "byte")
+    schema = ", ".join(["bucket int", *(f"{name} array<{kind}>" for name, kind in kinds.items())])
     # What a chunk settles depends on the order of the texts, so a task that is run again has to see the same one.
-    schema = ", ".join(["bucket int", *(f"{name} array<{kind}>" for name, kind in _FIELDS.items())])
     packed = texts.sortWithinPartitions(_DOCUMENT).mapInArrow(hash_windows, schema).repartitionById(buckets, "bucket")
     windows = packed.selectExpr("*", "explode(sequence(0, size(hash) - 1)) AS i")
-    windows = windows.selectExpr("bucket", *(f"{name}[i] AS {name}" for name in _FIELDS))
+    windows = windows.selectExpr("bucket", *(f"{name}[i] AS {name}" for name in kinds))
+    windows = windows.withColumns({name: F.expr(f"{name} | ({byte} & 255)") for name, byte in _LAST_BYTES.items()})
+    windows = windows.drop(*_LAST_BYTES.values())
     earlier = F.rank().over(Window.partitionBy("hash", "bucket").orderBy(*_DOCUMENT, "start")) - 1
     return windows.withColumn("earlier", earlier).where("earlier > 0 OR settled > 0")
 
@@ -164,7 +172,10 @@ def _by_bucket(routing: np.ndarray, fields: dict[str, np.ndarray], buckets: int)
     order = np.argsort(bucket, kind="stable")
     numbers = bucket[order].astype(np.int32)
     offsets = np.flatnonzero(np.diff(numbers, prepend=-1, append=buckets)).astype(np.int32)
-    arrays = {name: pa.ListArray.from_arrays(offsets, values[order]) for name, values in fields.items()}
+    fields = {name: values[order] for name, values in fields.items()}
+    for name, byte in _LAST_BYTES.items():
+        fields[name], fields[byte] = fields[name] & ~255, fields[name].astype(np.int8)
+    arrays = {name: pa.ListArray.from_arrays(offsets, values) for name, values in fields.items()}
     return pa.record_batch({"bucket": numbers[offsets[:-1]]} | arrays)
 
 
