@@ -6,7 +6,7 @@ stop or beside another job with the same output, goes on from the stages that ar
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +16,7 @@ from topicmill.jobs.stem_vectors import StemVectors
 from topicmill.jobs.topics import mixtures_stage
 from topicmill.models import text_clusters
 from topicmill.models.corpus import TermTable
+from topicmill.models.seeding import Sketched, sketch_texts
 from topicmill.models.text_clusters import Clusters, Descent, Nearest
 from topicmill.operators.agreement import agreement
 from topicmill.operators.frames import in_rank_order, local_frame
@@ -92,13 +93,15 @@ def compare_methods(spark: SparkSession, posts: str, output: str, clusters: int
     """Measure how well k-means, bisecting k-means and a topic model recover the folders.
 
     Publishes each method's tables. Returns the ``posts`` per method, cluster and folder, with the
-    method's ``purity`` and normalised mutual information.
+    method's ``purity`` and normalised mutual information. All three start from one sketch of the posts.
     """
     features = StemVectors.build(spark, posts, output)
+    posts = features.corpus("unit_weights", "occurrences")
+    sketched = cache(lambda: sketch_texts(posts, clusters, keep=["occurrences"]))
     assignments = {
-        "kmeans": _kmeans_stage(features, output, clusters),
-        "bisecting": _tree_stage(features, output, clusters),
-        "lda": mixtures_stage(features, output, clusters).withColumnRenamed("strongest", "cluster_no"),
+        "kmeans": _kmeans_stage(features, output, clusters, sketched),
+        "bisecting": _tree_stage(features, output, clusters, sketched),
+        "lda": mixtures_stage(features, output, clusters, sketched).withColumnRenamed("strongest", "cluster_no"),
     }
     labelled = (rows.selectExpr(f"'{name}' AS method", "file_path", "cluster_no") for name, rows in assignments.items())
     cells = materialize(
@@ -112,11 +115,11 @@ def compare_methods(spark: SparkSession, posts: str, output: str, clusters: int
     return cells.join(scores.select("method", "purity", "nmi"), "method")
 
 
-def _kmeans_stage(features: StemVectors, output: str, clusters: int) -> DataFrame:
+def _kmeans_stage(features: StemVectors, output: str, clusters: int, sketched: Sketched | None = None) -> DataFrame:
     spark, label = features.vectors.sparkSession, f"{features.label} clusters={clusters}"
 
     def fit() -> DataFrame:
-        assignments, fitted = text_clusters.cluster(features.corpus("unit_weights"), clusters)
+        assignments, fitted = text_clusters.cluster(features.corpus("unit_weights"), clusters, sketched=sketched)
         centres = _publish_centres(fitted.means(), f"{output}/centres", label, features)
         heaviest = features.named(TermTable.of(centres).heaviest(10).where("weight > 0"))
         top_stems = heaviest.groupBy("position").agg(in_rank_order("stem")).toDF("cluster_no", "top_stems")
@@ -135,11 +138,11 @@ def _nearest_saved_cluster(files: DataFrame, model: str) -> DataFrame:
     return clusters.assign(features.corpus("unit_weights")).selectExpr("file_path", "int(label) AS cluster_no")
 
 
-def _tree_stage(features: StemVectors, output: str, leaves: int) -> DataFrame:
+def _tree_stage(features: StemVectors, output: str, leaves: int, sketched: Sketched | None = None) -> DataFrame:
     spark, label = features.vectors.sparkSession, f"{features.label} leaves={leaves}"
 
     def fit() -> DataFrame:
-        assignments, tree = text_clusters.bisect(features.corpus("unit_weights"), leaves)
+        assignments, tree = text_clusters.bisect(features.corpus("unit_weights"), leaves, sketched)
         paths, below = tree.rule.nodes()
         _publish_centres(tree.means(below), f"{output}/tree_centres", label, features)
         nodes = zip((f"r{path}" for path in paths), (below @ tree.rule.sizes).astype(int), range(len(paths)))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from topicmill.functions.numbers import draw
 from topicmill.jobs.stem_vectors import StemVectors
 from topicmill.models import topics as lda
-from topicmill.models.seeding import sketch_texts
+from topicmill.models.seeding import Sketched, sketch_texts
 from topicmill.operators.frames import local_frame
 from topicmill.sources.snapshots import SnapshotTable
 from topicmill.sources.tables import POST_FILES
@@ -86,21 +86,23 @@ def select_topic_count(
     return SnapshotTable(spark, f"{output}/topic_counts").publish(local_frame(spark, report, schema), features.label)
 
 
-def mixtures_stage(features: StemVectors, output: str, topics: int) -> DataFrame:
+def mixtures_stage(features: StemVectors, output: str, topics: int, sketched: Sketched | None = None) -> DataFrame:
     def infer() -> DataFrame:
-        return _topics_stage(features, output, topics).mixtures(features.corpus("occurrences"))
+        return _topics_stage(features, output, topics, sketched=sketched).mixtures(features.corpus("occurrences"))
 
     table = SnapshotTable(features.vectors.sparkSession, f"{output}/mixtures")
     return table.publish_once(f"{features.label} topics={topics}", infer)
 
 
-def _topics_stage(features: StemVectors, output: str, topics: int, online_passes: int = 0) -> lda.TopicModel:
+def _topics_stage(
+    features: StemVectors, output: str, topics: int, online_passes: int = 0, sketched: Sketched | None = None
+) -> lda.TopicModel:
     def fit() -> DataFrame:
         posts = features.corpus("unit_weights", "occurrences")
         if posts.count == 0:
             return features.vocabulary.selectExpr("stem_index", "array(0D) AS counts")
-        sketch, counts = sketch_texts(posts, topics, "occurrences")
-        with counts:
+        sketch, located = sketched() if sketched else sketch_texts(posts, topics, "occurrences")
+        with located.with_values("occurrences") as counts:
             model = lda.fit(counts, sketch, topics, online_passes=online_passes)
             return model.counts.frame.toDF("stem_index", "counts")
 

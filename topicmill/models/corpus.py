@@ -148,6 +148,13 @@ class Corpus(Blocks):
         super().__exit__(*error)
         if self._routes is not None:
             release(self._routes)
+            self._routes = None
+
+    def with_values(self, values: str) -> Corpus:
+        """The same documents in the same blocks, with another of their columns as the ``values``."""
+        other = copy(self)
+        other.values, other._routes = values, None
+        return other
 
     @property
     def routes(self) -> DataFrame:

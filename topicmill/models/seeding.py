@@ -8,6 +8,7 @@ way until few are left. A grouping of these weighted points costs, up to a const
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -136,8 +137,17 @@ class Sketch:
         return np.concatenate([((means**2).sum(axis=1) - 2 * part @ means.T).argmin(axis=1) for part in parts])
 
 
-def sketch_texts(texts: Corpus, clusters: int, values: str | None = None) -> tuple[Sketch, Corpus]:
-    """Power iteration on non-empty unit vectors. Returns them with their coordinates, and other ``values``."""
+# Gives a result of sketch_texts on demand, so that several fits to the same texts can share it.
+Sketched = Callable[[], tuple[Sketch, Corpus]]
+
+
+def sketch_texts(
+    texts: Corpus, clusters: int, values: str | None = None, keep: Sequence[str] = ()
+) -> tuple[Sketch, Corpus]:
+    """Power iteration on non-empty unit vectors.
+
+    Returns them with their coordinates, other ``values`` and the further columns to ``keep``.
+    """
     width, values = clusters + clusters // 4 + 1, values or texts.values
     directions, whitening = None, np.eye(width)
 
@@ -157,9 +167,8 @@ def sketch_texts(texts: Corpus, clusters: int, values: str | None = None) -> tup
                 directions.release()
             strengths, axes = np.linalg.eigh(gram)
             directions, whitening = following, axes / np.sqrt(np.maximum(strengths, 1e-9 * strengths.max()))
-        scored = texts.scores(
-            directions, lambda block: {"at": unit_rows(coordinates(block))}, "at array<double>", [texts.terms, values]
-        )
+        kept = [texts.terms, values, *keep]
+        scored = texts.scores(directions, lambda block: {"at": unit_rows(coordinates(block))}, "at array<double>", kept)
         located = Corpus(materialize(scored), texts.key, texts.terms, values)
     directions.release()
     located.vocabulary_size = texts.vocabulary_size

@@ -19,7 +19,7 @@ from topicmill.functions.numbers import SCORE_DECIMALS, denoised
 from topicmill.models import kmeans
 from topicmill.models.corpus import Block, Corpus, TermTable
 from topicmill.models.exact_sums import Arrays
-from topicmill.models.seeding import Sketch, Summary, sketch_texts
+from topicmill.models.seeding import Sketch, Sketched, Summary, sketch_texts
 from topicmill.models.training import report_unsettled
 
 
@@ -128,18 +128,20 @@ class Clusters:
         return self.table.frame.selectExpr("term", f"CAST(array({', '.join(means)}) AS array<double>) AS weights")
 
 
-def cluster(texts: Corpus, clusters: int, kind: type[Nearest] = Nearest) -> tuple[DataFrame, Clusters]:
+def cluster(
+    texts: Corpus, clusters: int, kind: type[Nearest] = Nearest, sketched: Sketched | None = None
+) -> tuple[DataFrame, Clusters]:
     """Assignments as in :class:`kmeans.Clustering`, and at most ``clusters`` clusters in their order."""
     if texts.count == 0:
         return _no_clusters(texts, kind(np.zeros(0)))
-    sketch, located = sketch_texts(texts, clusters)
+    sketch, located = sketched() if sketched else sketch_texts(texts, clusters)
     start = sketch.summary.partition(clusters)
     with located:
         first, _ = _regroup(located, None, lambda block: [start[sketch.groups(block)]], kind(np.zeros(clusters)))
         return _settle(located, first)
 
 
-def bisect(texts: Corpus, leaves: int) -> tuple[DataFrame, Clusters]:
+def bisect(texts: Corpus, leaves: int, sketched: Sketched | None = None) -> tuple[DataFrame, Clusters]:
     """Like :func:`cluster`, for the leaves of a tree that grows level by level on all texts.
 
     Each pass routes every text down the tree so far and tries a split of every leaf. The better half of the
@@ -147,7 +149,7 @@ def bisect(texts: Corpus, leaves: int) -> tuple[DataFrame, Clusters]:
     """
     if texts.count == 0:
         return _no_clusters(texts, Descent(np.zeros(0), paths=()))
-    sketch, located = sketch_texts(texts, leaves)
+    sketch, located = sketched() if sketched else sketch_texts(texts, leaves)
     tree, paths, members = None, ("",), sketch.summary.sizes[None]
     with located:
         while True:
