@@ -1,9 +1,11 @@
 """Passes over a corpus repeat no work, move only what they need and hold little of it at once."""
 
 import numpy as np
+from pyspark.sql import GroupedData
 
 from topicmill.models import seeding
 from topicmill.models.corpus import Corpus, TermTable
+from topicmill.operators import skew
 from topicmill.plans import clustering
 
 
@@ -29,3 +31,19 @@ def test_a_corpus_serves_one_joined_model_after_another(spark):
         with texts:
             sums, _ = texts.sum_by_term(model, lambda block: [count_uses(block) * block.model], 1, 18)
         assert dict(sums.frame.collect()) == dict.fromkeys(range(3), [6])
+
+
+def test_steps_shuffle_no_model_rows_of_the_commonest_terms(spark, monkeypatch):
+    def counted(rows, model_rows):
+        shuffled.append(sum(size for _, size in model_rows.count().collect()))
+        return cogroup(rows, model_rows)
+
+    cogroup, shuffled = GroupedData.cogroup, []
+    monkeypatch.setattr(GroupedData, "cogroup", counted)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 10 * 36)
+    model = TermTable.of(spark.range(-10, 100).selectExpr("id", "array(float(id))"))
+    rows = spark.range(100).selectExpr("id", "array_append(sequence(-10L, -1L), id) AS terms")
+    with Corpus(rows, "id", "terms", small_block=1) as texts:
+        steps = texts.sum_steps(model, lambda block: count_uses(block).astype(np.float32) * block.model, 1)
+        assert dict(steps.frame.collect()) == {term: [term * 100 if term < 0 else term] for term in range(-10, 100)}
+    assert shuffled == [100]
