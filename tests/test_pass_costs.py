@@ -47,3 +47,12 @@ def test_steps_shuffle_no_model_rows_of_the_commonest_terms(spark, monkeypatch):
         steps = texts.sum_steps(model, lambda block: count_uses(block).astype(np.float32) * block.model, 1)
         assert dict(steps.frame.collect()) == {term: [term * 100 if term < 0 else term] for term in range(-10, 100)}
     assert shuffled == [100]
+
+
+def test_a_pass_gets_only_the_further_columns_that_it_reads(spark):
+    def measure(block):
+        return [count_uses(block), np.isin(["wanted", "unwanted"], block.rows.column_names) * len(block.rows)]
+
+    texts = Corpus(spark.range(9).selectExpr("id", "array(id) AS terms", "1 AS wanted", "2 AS unwanted"), "id", "terms")
+    _, (seen,) = texts.sum_by_term(None, measure, 1, 9, [(2,)], reads=["wanted"])
+    assert seen.tolist() == [9, 0]

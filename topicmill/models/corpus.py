@@ -154,6 +154,7 @@ class Corpus(Blocks):
         """The same documents in the same blocks, with another of their columns as the ``values``."""
         other = copy(self)
         other.values, other._routes = values, None
+        vars(other).pop("tokens", None)
         return other
 
     @property
@@ -178,6 +179,11 @@ class Corpus(Blocks):
     def vocabulary_size(self) -> int:
         return self.rows.selectExpr(f"explode({self.terms})").distinct().count()
 
+    @cached_property
+    def tokens(self) -> int:
+        """The sum of all ``values``, where those are counts."""
+        return self.rows.selectExpr(f"sum(aggregate({self.values}, 0L, (a, b) -> a + b))").first()[0]
+
     def scores(
         self, model: TermTable, scorer: Callable[[Block], dict[str, np.ndarray]], schema: str, keep: Sequence[str] = ()
     ) -> DataFrame:
@@ -188,7 +194,7 @@ class Corpus(Blocks):
             added = {name: from_matrix(each) if each.ndim == 2 else each for name, each in scorer(block).items()}
             return pa.table({name: block.rows[name] for name in kept} | added)
 
-        return self._map(model, score, ", ".join([*(f"{name} {types[name]}" for name in kept), schema]))
+        return self._map(model, score, ", ".join([*(f"{name} {types[name]}" for name in kept), schema]), keep)
 
     def sum_by_term(
         self,
@@ -199,12 +205,14 @@ class Corpus(Blocks):
         shapes: Sequence[tuple] = (),
         start: DataFrame | None = None,
         only_known: bool = False,
+        reads: Sequence[str] = (),
     ) -> tuple[TermTable, Arrays]:
         """One pass. ``measure`` gives a row of ``width`` numbers per term of a block, and further small arrays.
 
         Returns the sums of both, the former added to the ``weights`` that ``start`` has for their terms. No sum
         of a term may exceed ``bound``. Its parts are rounded to the precision that a double has at that size,
         which makes adding them exact in any order. With ``only_known``, terms that ``model`` lacks get no row.
+        Of the documents' further columns, only those that ``measure`` ``reads`` leave the JVM.
         """
         spark, step = self.rows.sparkSession, 2.0 ** (math.ceil(math.log2(max(bound, 1))) - 52)
 
@@ -216,7 +224,7 @@ class Corpus(Blocks):
 
         weights = F.expr(f"array({', '.join(f'sum(weights[{i}])' for i in range(width))}) AS weights")
         sums = (
-            self._map(model, parts, f"term {self._term_type}, weights array<double>, {exact_sums.DIGITS}")
+            self._map(model, parts, f"term {self._term_type}, weights array<double>, {exact_sums.DIGITS}", reads)
             .groupBy("term", "place")
             .agg(weights, F.expr("sum(digit) AS digit"))
         )
@@ -249,7 +257,7 @@ class Corpus(Blocks):
             yield pa.record_batch({"term": firsts["term"], "part": firsts["group"], "weights": from_matrix(sums)})
 
         schema = f"term {self._term_type}, part bigint, weights array<float>"
-        rows, parts = self._map(model, steps, schema, broadcast_common=True), self.blocks
+        rows, parts = self._map(model, steps, schema, self.rows.columns, broadcast_common=True), self.blocks
         while parts > 1:
             grouped = rows.withColumn("group", F.expr(f"part div {FAN_IN}"))
             rows, parts = map_blocks(grouped, ["term", "group"], ["part"], add, schema), math.ceil(parts / FAN_IN)
@@ -270,10 +278,12 @@ class Corpus(Blocks):
         model: TermTable | None,
         kernel: Callable[[Block], pa.Table],
         schema: str,
+        reads: Sequence[str],
         broadcast_common: bool = False,
     ) -> DataFrame:
         key, terms, values, width = self.key, self.terms, self.values, model.width if model else 0
-        result = to_arrow_schema(StructType.fromDDL(schema))
+        result, used = to_arrow_schema(StructType.fromDDL(schema)), {"block", "turn", key, terms, values, *reads}
+        documents = self.rows.select([name for name in self.rows.columns if name in used])
 
         def run(rows: pa.Table, model_parts: list[pa.Table]) -> pa.Table:
             rows = rows.sort_by([("turn", "ascending"), (key, "ascending")])
@@ -292,7 +302,7 @@ class Corpus(Blocks):
                 routes, sent = routes.join(common, "term", "left_anti"), [model.frame.join(common, "term").toArrow()]
             needed = routes.join(model.frame, "term").toDF("term", "model_block", "weights")
             routed = needed.repartitionById(self.blocks, "model_block").groupBy("model_block")
-            both = self.rows.groupBy("block").cogroup(routed)
+            both = documents.groupBy("block").cogroup(routed)
             return both.applyInArrow(lambda rows, joined: run(rows, [joined, *sent]), schema)
         whole = [model.memory] if model else []
 
@@ -300,7 +310,7 @@ class Corpus(Blocks):
             if batches := list(batches):
                 yield from run(pa.Table.from_batches(batches), whole).to_batches()
 
-        return self.rows.mapInArrow(run_partition, schema)
+        return documents.mapInArrow(run_partition, schema)
 
 
 def _model_rows(terms: pa.Array, parts: Sequence[tuple[pa.ChunkedArray, np.ndarray]]) -> Arrays:

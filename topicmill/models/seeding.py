@@ -130,6 +130,11 @@ class Sketch:
     layout: Dense
     summary: Summary
 
+    @property
+    def columns(self) -> list[str]:
+        """What :meth:`groups` reads of a block's rows."""
+        return [self.layout.column]
+
     def groups(self, block: Block) -> np.ndarray:
         """For each text of a block, the nearest group of the summary."""
         points, means = self.layout.points(block.rows).matrix, self.summary.means

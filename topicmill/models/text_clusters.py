@@ -135,9 +135,9 @@ def cluster(
     if texts.count == 0:
         return _no_clusters(texts, kind(np.zeros(0)))
     sketch, located = sketched() if sketched else sketch_texts(texts, clusters)
-    start = sketch.summary.partition(clusters)
+    start, like = sketch.summary.partition(clusters), kind(np.zeros(clusters))
     with located:
-        first, _ = _regroup(located, None, lambda block: [start[sketch.groups(block)]], kind(np.zeros(clusters)))
+        first, _ = _regroup(located, None, lambda block: [start[sketch.groups(block)]], like, reads=sketch.columns)
         return _settle(located, first)
 
 
@@ -187,7 +187,8 @@ def _try_splits(
         np.add.at(counts, (half, group), 1)
         return [half, counts]
 
-    halves, (counts,) = _regroup(texts, tree and tree.table, split, Nearest(np.zeros(shape[0])), [shape])
+    like = Nearest(np.zeros(shape[0]))
+    halves, (counts,) = _regroup(texts, tree and tree.table, split, like, [shape], sketch.columns)
     return halves, counts
 
 
@@ -204,6 +205,7 @@ def _regroup(
     label: Callable[[Block], Arrays],
     like: Nearest,
     shapes: Sequence[tuple] = (),
+    reads: Sequence[str] = (),
 ) -> tuple[Clusters, Arrays]:
     """One pass: the clusters that ``label`` forms under a rule ``like`` this one, and its other arrays' sums."""
     count = len(like.sizes)
@@ -212,7 +214,7 @@ def _regroup(
         labels, *others = label(block)
         return [block.points.sums(labels, count).T, np.bincount(labels, minlength=count), *others]
 
-    table, (sizes, *others) = texts.sum_by_term(model, measure, count, texts.count, [(count,), *shapes])
+    table, (sizes, *others) = texts.sum_by_term(model, measure, count, texts.count, [(count,), *shapes], reads=reads)
     return Clusters.of(table, np.eye(count), replace(like, sizes=sizes)), others
 
 

@@ -168,13 +168,13 @@ def fit(documents: Corpus, sketch: Sketch, topics: int, terms: int | None = None
     Each topic starts as a cluster, which saves most of the passes that a random start needs. Full passes then
     go on until the model settles. With ``online_passes`` there are just so many, each of several stochastic steps.
     """
-    clusters, tokens, terms = sketch.summary.partition(topics), _tokens(documents), terms or documents.vocabulary_size
+    clusters, tokens, terms = sketch.summary.partition(topics), documents.tokens, terms or documents.vocabulary_size
 
     def count_by_cluster(block: Block) -> Arrays:
         counts = block.points.sums(clusters[sketch.groups(block)], topics)
         return [counts.T, counts.sum(axis=1)]
 
-    counts, (totals,) = documents.sum_by_term(None, count_by_cluster, topics, tokens, [(topics,)])
+    counts, (totals,) = documents.sum_by_term(None, count_by_cluster, topics, tokens, [(topics,)], reads=sketch.columns)
     # In the first pass every term counts once more in every topic, so that it can leave its cluster.
     if online_passes:
         return _learn_online(documents, TopicModel(counts, totals + terms / topics), tokens, terms, online_passes)
@@ -187,14 +187,10 @@ def update(documents: Corpus, earlier: TopicModel, decay: float) -> DataFrame:
     new_terms = documents.routes.select("term").distinct().join(memory, "term", "left_anti").count()
     priors = earlier.prior * earlier.counts.frame.count()
     fixed = decay * (earlier.totals - priors) + priors + earlier.prior * new_terms
-    learned = _settle(documents, earlier, _tokens(documents), fixed, memory).counts.frame
+    learned = _settle(documents, earlier, documents.tokens, fixed, memory).counts.frame
     return learned.unionByName(memory.join(learned, "term", "left_anti"))
 
 
-def _tokens(documents: Corpus) -> int:
-    return documents.rows.selectExpr(f"sum(aggregate({documents.values}, 0L, (a, b) -> a + b))").first()[0]
-
-
 def _settle(
     documents: Corpus,
     model: TopicModel,
