@@ -84,3 +84,18 @@ def test_a_crowd_of_copies_and_a_hub_that_most_vectors_link_to(spark, monkeypatc
 def test_few_vectors_and_a_recall_of_one_are_exact(spark, size, recall):
     matrix = np.random.default_rng(3).standard_normal((size, 8))
     assert hits_by_vector(rows_of(graph_of(spark, matrix, recall).rows), matrix).min() == 1
+
+
+def test_a_round_sends_a_vector_once_to_a_district_and_finds_the_same_links(spark, monkeypatch):
+    def counted(rows, *arguments):
+        sent.append(rows.count())
+        return map_blocks(rows, *arguments)
+
+    map_blocks, sent = neighbor_graph.map_blocks, []
+    monkeypatch.setattr(neighbor_graph, "map_blocks", counted)
+    monkeypatch.setattr(neighbor_graph, "FIRST_CELLS", 2)
+    matrix = np.random.default_rng(4).standard_normal((1000, 10))
+    graph = graph_of(spark, matrix, 0.97)
+    assert sent and max(sent) < 10 * len(matrix)
+    monkeypatch.setattr(neighbor_graph, "DISTRICT_CIRCLES", 1)
+    assert sorted(rows_of(graph_of(spark, matrix, 0.97).links)) == sorted(rows_of(graph.links))

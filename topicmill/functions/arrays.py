@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,6 +26,12 @@ def list_values(lists: ListColumn) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy()
 
 
+def row_spans(offsets: np.ndarray, values: int) -> list[tuple[int, int]]:
+    """Cut lists into runs of (start, stop) rows. Apart from its last list, a run holds fewer than ``values``."""
+    starts = np.flatnonzero(np.diff(offsets[:-1] // values, prepend=-1))
+    return list(pairwise([*starts.tolist(), len(offsets) - 1]))
+
+
 def to_matrix(lists: ListColumn, width: int) -> np.ndarray:
     """One matrix row per list. All lists hold ``width`` numbers."""
     return list_values(lists).reshape(-1, width)

@@ -3,6 +3,7 @@
 1. A vector starts with its links from an earlier graph, or else with the best members of its nearest cells.
 2. Those that a vector links to, and those that link to it, form its circle. In a round the members of each circle
    are compared, and each keeps its best links. A circle without a new link has nothing to tell and is not formed.
+   The circles of one cell share most of their members, so they meet in a *district*, which gets each vector once.
 3. Rounds go on until the exact answers for a sample show that the recall is met. Vectors that start afresh are
    sampled apart from the others, so a good old graph cannot hide poor links of a few newcomers.
 
@@ -12,18 +13,19 @@ for each vector at any size of the collection, whereas the cells that a search v
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.functions.arrays import list_values
-from topicmill.functions.numbers import NOISE, draw
-from topicmill.operators.blocks import map_blocks
+from topicmill.functions.arrays import list_rows, list_values, row_spans
+from topicmill.functions.numbers import NOISE, SCORE_DECIMALS, draw
+from topicmill.operators.blocks import BlockKernel, map_blocks
 from topicmill.operators.recall import DEFAULT_RECALL, RecallTarget
 from topicmill.operators.skew import Lookup, lookup_join, salted_join, top_per_group
 from topicmill.operators.vector_index import DIRECTION, VectorIndex
@@ -39,12 +41,17 @@ FIRST_CELLS = 3
 # A larger circle is dealt into tiles of about so many, differently in every round.
 TILE_ROWS = 96
 
+# The circles of a larger cell are dealt into districts of about so many.
+DISTRICT_CIRCLES = 8192
+
 # The rounds have stalled when the new links are down to this share of those at the start.
 STALLED_SHARE = 0.005
 
 # Tiles are padded to a multiple of this, so that those of similar size are multiplied in one call.
 _PADDING = 8
 
+_SEATS_AT_ONCE, _OFFERS_AT_ONCE = 10_000, 1 << 19
+
 _LINK = ["id", "neighbor", "cosine"]
 
 
@@ -115,7 +122,7 @@ class _Descent:
         visits = materialize(routed.selectExpr("explode(cells) AS cell", "id", "vector"))
         found = search_tiles(visits, self.members, self.width + 1).where("id != neighbor")
         offers = found.selectExpr("stack(2, id, neighbor, neighbor, id) AS (id, neighbor)", "cosine")
-        self._keep_best(offers, kept)
+        self._keep_best(offers.mapInArrow(partial(_shortlists, width=self.width), offers.schema), kept)
         release(visits)
 
     def refine(self) -> None:
@@ -124,9 +131,13 @@ class _Descent:
         ends = before.selectExpr("stack(2, id, neighbor, neighbor, id) AS (circle, id)", "is_new")
         seats = materialize(ends.groupBy("circle", "id").agg(F.expr("max(is_new) AS is_new")))
         sizes = seats.groupBy("circle").agg(F.expr("count(*) AS size"), F.expr("max(is_new) AS has_news"))
-        circles = Lookup(sizes, ["circle"], "size")
+        circles = Lookup(sizes.join(self._districts, "circle"), ["circle"], "size")
         tile = f"pmod(xxhash64(id, circle, {len(self.recalls)}), ceil(size / {TILE_ROWS})) AS tile"
-        seated = circles.join(seats).where("has_news").selectExpr("circle", tile, "id", "is_new")
+        seated = circles.join(seats).where("has_news").selectExpr("district", "circle", tile, "id", "is_new")
+        guests = seated.groupBy("district", "tile", "id").agg(
+            F.expr("collect_list(IF(is_new, circle, NULL)) AS new_in"),
+            F.expr("collect_list(IF(is_new, NULL, circle)) AS old_in"),
+        )
 
         lists = before.groupBy("id").agg(
             F.expr(f"concat(collect_list(neighbor), array_repeat(id, {self.width + 1} - int(count(*)))) AS known"),
@@ -135,9 +146,16 @@ class _Descent:
         described = self.members.select("id", "vector").join(lists, "id")
         cards = Lookup(described.join(circles.table.selectExpr("circle AS id", "size"), "id"), ["id"], "size")
         schema = "id bigint, neighbor bigint, cosine double"
-        self._keep_best(map_blocks(cards.join(seated), ["circle", "tile"], ["id"], _better_links, schema), before)
+        meet = partial(_district_offers, compare=_better_links, width=self.width)
+        self._keep_best(map_blocks(cards.join(guests), ["district", "tile"], ["id"], meet, schema), before)
         release(before, seats, circles.table, cards.table)
 
+    @cached_property
+    def _districts(self) -> DataFrame:
+        cells = self.index.centres.table.selectExpr("id AS cell", f"ceil(size / {DISTRICT_CIRCLES}) AS districts")
+        filed = lookup_join(self.members.select("id", "cell"), cells, ["cell"])
+        return filed.selectExpr("id AS circle", "hash(cell, pmod(hash(id), districts)) AS district")
+
     def search_for_the_rest(self) -> None:
         before, askers = self.links, self.unserved()
         found = (self.index.search(rows, self.count, self.target.share, skip_own_id=True) for rows in askers)
@@ -153,12 +171,15 @@ class _Descent:
         return short
 
     def _keep_best(self, offers: DataFrame, known: DataFrame | None) -> None:
-        """Store each vector's best links and measure them on the way. A link is new until a round has used it."""
+        """Store each vector's best links and measure them on the way. A link is new until a round has used it.
+
+        The ``offers`` are shortlists, so even those to a hub can go to one task.
+        """
         candidates = offers.selectExpr(*_LINK, "true AS is_new")
         if known is not None:
             candidates = candidates.union(known.selectExpr(*_LINK, "false" if self.recalls else "is_new"))
         merged = F.expr("max(cosine) AS cosine"), F.expr("min(is_new) AS is_new")
-        best = ranked(candidates.groupBy("id", "neighbor").agg(*merged), ["id"], self.width)
+        best = ranked(candidates.repartition("id").groupBy("id", "neighbor").agg(*merged), ["id"], self.width)
         hits = {part: F.expr(f"count_if({part} AND rank <= {self.count} AND cosine >= bar)") for part in self.parts}
         totals = {"new": F.count_if("is_new"), "answered": F.expr(f"count_if(rank = {self.count})")}
         self.links, measured = materialize_measured(self._bars.join(best, "left"), **hits, **totals)
@@ -168,6 +189,45 @@ class _Descent:
         self.recalls.append(min(self._recall_of.values()))
 
 
+def _shortlists(offers: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Of every long run of offers, only each vector's ``width`` best distinct ones, since no other can be kept."""
+    waiting, count = [], 0
+    for batch in offers:
+        waiting.append(batch)
+        count += len(batch)
+        if count >= _OFFERS_AT_ONCE:
+            yield _best_offers(pa.Table.from_batches(waiting), width)
+            waiting, count = [], 0
+    if count:
+        yield _best_offers(pa.Table.from_batches(waiting), width)
+
+
+def _best_offers(offers: pa.Table, width: int) -> pa.RecordBatch:
+    distinct = offers.group_by(["id", "neighbor"], use_threads=False).aggregate([("cosine", "max")])
+    ids, neighbors, cosines = (distinct[name].to_numpy() for name in ("id", "neighbor", "cosine_max"))
+    order = np.lexsort((neighbors, -np.rint(cosines * 10.0**SCORE_DECIMALS), ids))
+    best = order[np.arange(len(order)) - np.searchsorted(ids[order], ids[order]) < width]
+    return pa.record_batch({"id": ids[best], "neighbor": neighbors[best], "cosine": cosines[best]})
+
+
+def _district_offers(guests: pa.RecordBatch, _: list, compare: BlockKernel, width: int) -> Iterator[pa.RecordBatch]:
+    return _shortlists((offers for tiles in _seated_tiles(guests) for offers in compare(*tiles)), width)
+
+
+def _seated_tiles(guests: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[tuple[int, int]]]]:
+    """A few tiles at a time, with their spans. A guest has a row in each circle that it is ``new_in`` or ``old_in``."""
+    new, old = guests["new_in"], guests["old_in"]
+    guest, circle = (np.concatenate([read(new), read(old)]) for read in (list_rows, list_values))
+    tile, cards = guests["tile"].to_numpy()[guest], guests.select(["id", "vector", "known", "floor"])
+    order = np.lexsort((guest, tile, circle))
+    borders = np.flatnonzero(np.diff(circle[order]) | np.diff(tile[order])) + 1
+    offsets, is_new = np.concatenate([[0], borders, [len(order)]]), order < len(new.flatten())
+    for first, stop in row_spans(offsets, _SEATS_AT_ONCE):
+        seats = slice(offsets[first], offsets[stop])
+        spans = list(pairwise((offsets[first : stop + 1] - offsets[first]).tolist()))
+        yield cards.take(guest[order[seats]]).append_column("is_new", pa.array(is_new[seats])), spans
+
+
 def _better_links(batch: pa.RecordBatch, spans: list[tuple[int, int]]) -> Iterator[pa.RecordBatch]:
     """The pairs of a tile, with at least one new to it, that beat the ``floor`` of the first and are not ``known``."""
     ids, floors, is_new = (batch[name].to_numpy(False) for name in ("id", "floor", "is_new"))
