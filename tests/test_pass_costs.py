@@ -1,14 +1,27 @@
 """Passes over a corpus repeat no work, move only what they need and hold little of it at once."""
 
 import numpy as np
+import pytest
 from pyspark.sql import GroupedData
 
-from topicmill.models import seeding
+from topicmill.models import corpus, seeding, topics
 from topicmill.models.corpus import Corpus, TermTable
 from topicmill.operators import skew
 from topicmill.plans import clustering
 
 
+@pytest.fixture
+def posts(spark):
+    """One block of 120 texts. Each has eight terms of one of three subjects and one that all subjects use."""
+    terms = "array_append(sequence(id % 3 * 20 + id % 7, id % 3 * 20 + id % 7 + 7), 100 + id % 11) AS terms"
+    rows = spark.range(120).selectExpr("id", terms, "array_repeat(1 / 3, 9) AS units", "array_repeat(2L, 9) AS counts")
+    return Corpus(rows, "id", "terms", "units")
+
+
+def numbers(rows):
+    return np.array([row[1] for row in sorted(rows.collect())])
+
+
 def count_uses(block):
     return np.bincount(block.points.columns, minlength=len(block.terms))[:, None]
 
@@ -56,3 +69,28 @@ def test_a_pass_gets_only_the_further_columns_that_it_reads(spark):
     texts = Corpus(spark.range(9).selectExpr("id", "array(id) AS terms", "1 AS wanted", "2 AS unwanted"), "id", "terms")
     _, (seen,) = texts.sum_by_term(None, measure, 1, 9, [(2,)], reads=["wanted"])
     assert seen.tolist() == [9, 0]
+
+
+def test_a_pass_unpacks_its_block_in_slices(posts, monkeypatch):
+    def measure(block):
+        assert len(block.points.values) < 109
+        return [count_uses(block), np.array([len(block.points)])]
+
+    monkeypatch.setattr(corpus, "SLICE_ELEMENTS", 100)
+    sums, (texts,) = posts.sum_by_term(None, measure, 1, 120, [(1,)])
+    expected = posts.rows.selectExpr("explode(terms) AS term").groupBy("term").count()
+    assert texts == 120 and numbers(sums.frame)[:, 0].tolist() == numbers(expected).tolist()
+
+
+def test_slices_change_neither_the_sketch_nor_the_topics(posts, monkeypatch):
+    def fitted():
+        sketch, counts = seeding.sketch_texts(posts, 3, "counts")
+        with counts:
+            at, by_topic = numbers(counts.rows.select("id", "at")), numbers(topics.fit(counts, sketch, 3).counts.frame)
+        # Neither the signs of the axes nor the numbers of the topics mean anything.
+        return at @ at.T, by_topic[:, np.argsort(by_topic.argmax(axis=0))]
+
+    whole = fitted()
+    monkeypatch.setattr(corpus, "SLICE_ELEMENTS", 100)
+    for sliced, expected in zip(fitted(), whole):
+        np.testing.assert_allclose(sliced, expected, atol=1e-5)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from topicmill.functions.arrays import from_matrix, list_offsets, list_values, to_matrix
+from topicmill.functions.arrays import from_matrix, list_offsets, list_values, row_spans, to_matrix
 from topicmill.models import exact_sums
 from topicmill.models.exact_sums import Arrays
 from topicmill.models.points import SparsePoints
@@ -33,6 +33,9 @@ from topicmill.sources.workspace import materialize, release
 # A task adds up at most this many blocks' rows of one term.
 FAN_IN = 1024
 
+# A task unpacks about this many array elements of its block at a time.
+SLICE_ELEMENTS = 1 << 18
+
 
 class TermTable:
     """Rows of a ``term`` and its ``width`` numbers, the array ``weights``.
@@ -124,6 +127,7 @@ class Block:
     """What a task sees: its ``rows``, their distinct ``terms``, and for each of those a row of the ``model``.
 
     ``points`` are the rows as vectors over these terms. A term that is not ``known`` to the model has zeros.
+    The rows may be a slice of the block of this ``number``, in which they start at ``first_row``.
     """
 
     number: int
@@ -132,6 +136,29 @@ class Block:
     points: SparsePoints
     model: np.ndarray
     known: np.ndarray
+    first_row: int = 0
+
+
+@dataclass(frozen=True)
+class _Packed:
+    """A block as it reaches its task. Unpacked for numpy and worked on, it takes many times this space."""
+
+    rows: pa.Table
+    terms: str
+    values: str | None
+    model: Sequence[tuple[pa.ChunkedArray, np.ndarray]]
+    slice_elements: int
+
+    def unpack(self, start: int = 0, stop: int | None = None) -> Block:
+        rows = self.rows[start:stop]
+        entries = pc.list_flatten(rows[self.terms]).combine_chunks().dictionary_encode()
+        amounts = list_values(rows[self.values]).astype(float) if self.values else np.ones(len(entries))
+        terms, columns = entries.dictionary, entries.indices.to_numpy().astype(np.int64)
+        points = SparsePoints(list_offsets(rows[self.terms]), columns, amounts, len(terms))
+        return Block(rows["block"][0].as_py(), rows, terms, points, *_model_rows(terms, self.model), start)
+
+    def slices(self) -> Iterator[Block]:
+        return (self.unpack(*span) for span in row_spans(list_offsets(self.rows[self.terms]), self.slice_elements))
 
 
 class Corpus(Blocks):
@@ -190,7 +217,8 @@ class Corpus(Blocks):
         """The key, the columns to ``keep`` and those that ``scorer`` computes. Matrices become array columns."""
         kept, types = [self.key, *keep], dict(self.rows.dtypes)
 
-        def score(block: Block) -> pa.Table:
+        def score(packed: _Packed) -> pa.Table:
+            block = packed.unpack()
             added = {name: from_matrix(each) if each.ndim == 2 else each for name, each in scorer(block).items()}
             return pa.table({name: block.rows[name] for name in kept} | added)
 
@@ -207,7 +235,7 @@ class Corpus(Blocks):
         only_known: bool = False,
         reads: Sequence[str] = (),
     ) -> tuple[TermTable, Arrays]:
-        """One pass. ``measure`` gives a row of ``width`` numbers per term of a block, and further small arrays.
+        """One pass. ``measure`` gives a row of ``width`` numbers per term of a slice, and further small arrays.
 
         Returns the sums of both, the former added to the ``weights`` that ``start`` has for their terms. No sum
         of a term may exceed ``bound``. Its parts are rounded to the precision that a double has at that size,
@@ -216,10 +244,19 @@ class Corpus(Blocks):
         """
         spark, step = self.rows.sparkSession, 2.0 ** (math.ceil(math.log2(max(bound, 1))) - 52)
 
-        def parts(block: Block) -> pa.Table:
-            by_term, *others = measure(block)
-            rows = pa.table({"term": block.terms, "weights": from_matrix(np.rint(by_term.astype(float) / step) * step)})
-            rows = rows.filter(block.known) if only_known else rows
+        def parts(packed: _Packed) -> pa.Table:
+            terms = pc.list_flatten(packed.rows[packed.terms]).unique()
+            by_term, known = np.zeros((len(terms), width)), np.zeros(len(terms), bool)
+            others = [np.zeros(shape) for shape in shapes]
+            for block in packed.slices():
+                place, (own, *more) = pc.index_in(block.terms, terms).to_numpy(), measure(block)
+                by_term[place] += own
+                known[place], others = block.known, [so_far + part for so_far, part in zip(others, more, strict=True)]
+            by_term /= step
+            np.rint(by_term, out=by_term)
+            by_term *= step
+            rows = pa.table({"term": terms, "weights": from_matrix(by_term)})
+            rows = rows.filter(known) if only_known else rows
             return pa.concat_tables([rows, pa.table(exact_sums.to_digits(others))], promote_options="default")
 
         weights = F.expr(f"array({', '.join(f'sum(weights[{i}])' for i in range(width))}) AS weights")
@@ -247,7 +284,8 @@ class Corpus(Blocks):
         Mini-batches are short and share most of their terms, so the commonest rows of a large model are broadcast.
         """
 
-        def steps(block: Block) -> pa.Table:
+        def steps(packed: _Packed) -> pa.Table:
+            block = packed.unpack()
             terms, rows = block.terms.filter(block.known), from_matrix(measure(block)[block.known])
             return pa.table({"term": terms, "part": np.full(len(terms), block.number), "weights": rows})
 
@@ -276,24 +314,20 @@ class Corpus(Blocks):
     def _map(
         self,
         model: TermTable | None,
-        kernel: Callable[[Block], pa.Table],
+        kernel: Callable[[_Packed], pa.Table],
         schema: str,
         reads: Sequence[str],
         broadcast_common: bool = False,
     ) -> DataFrame:
         key, terms, values, width = self.key, self.terms, self.values, model.width if model else 0
         result, used = to_arrow_schema(StructType.fromDDL(schema)), {"block", "turn", key, terms, values, *reads}
-        documents = self.rows.select([name for name in self.rows.columns if name in used])
+        documents, at_once = self.rows.select([name for name in self.rows.columns if name in used]), SLICE_ELEMENTS
 
         def run(rows: pa.Table, model_parts: list[pa.Table]) -> pa.Table:
-            rows = rows.sort_by([("turn", "ascending"), (key, "ascending")])
-            entries = pc.list_flatten(rows[terms]).combine_chunks().dictionary_encode()
-            amounts = list_values(rows[values]).astype(float) if values else np.ones(len(entries))
-            size, columns = len(entries.dictionary), entries.indices.to_numpy().astype(np.int64)
+            order = pc.sort_indices(rows, [("turn", "ascending"), (key, "ascending")]).to_numpy()
+            rows = rows if (order[:-1] < order[1:]).all() else rows.take(order)
             held = [(part["term"], to_matrix(part["weights"], width)) for part in model_parts]
-            matrix, known = _model_rows(entries.dictionary, held)
-            points = SparsePoints(list_offsets(rows[terms]), columns, amounts, size)
-            return kernel(Block(rows["block"][0].as_py(), rows, entries.dictionary, points, matrix, known)).cast(result)
+            return kernel(_Packed(rows, terms, values, held, at_once)).cast(result)
 
         if model is not None and model.memory is None:
             routes, sent = self.routes, []

@@ -158,7 +158,8 @@ def sketch_texts(
 
     def coordinates(block: Block) -> np.ndarray:
         if block.model.size == 0:
-            return np.random.default_rng([SEED, block.number]).uniform(-1, 1, (len(block.points), width))
+            draws = np.random.PCG64([SEED, block.number]).advance(block.first_row * width)
+            return np.random.Generator(draws).uniform(-1, 1, (len(block.points), width))
         return block.points.dot((block.model @ whitening).T.copy())
 
     def multiply(block: Block) -> Arrays:
