@@ -94,3 +94,16 @@ def test_slices_change_neither_the_sketch_nor_the_topics(posts, monkeypatch):
     monkeypatch.setattr(corpus, "SLICE_ELEMENTS", 100)
     for sliced, expected in zip(fitted(), whole):
         np.testing.assert_allclose(sliced, expected, atol=1e-5)
+
+
+def test_texts_are_scored_in_slices_even_if_some_are_empty_or_long(spark, monkeypatch):
+    def scorer(block):
+        points = block.points
+        assert points.offsets[-2] < 10
+        return {"total": np.bincount(points.rows, block.model[points.columns, 0], len(points))}
+
+    monkeypatch.setattr(corpus, "SLICE_ELEMENTS", 10)
+    model = TermTable.of(spark.range(20).selectExpr("id", "array(double(id))"))
+    rows = spark.range(60).selectExpr("id", "slice(sequence(0L, 99L), 1, int(id % 3 * 12)) AS terms")
+    scored = Corpus(rows, "id", "terms", small_block=1).scores(model, scorer, "total double")
+    assert dict(scored.collect()) == {number: [0, 66, 190][number % 3] for number in range(60)}

@@ -217,12 +217,14 @@ class Corpus(Blocks):
         """The key, the columns to ``keep`` and those that ``scorer`` computes. Matrices become array columns."""
         kept, types = [self.key, *keep], dict(self.rows.dtypes)
 
-        def score(packed: _Packed) -> pa.Table:
-            block = packed.unpack()
+        def score(block: Block) -> pa.Table:
             added = {name: from_matrix(each) if each.ndim == 2 else each for name, each in scorer(block).items()}
             return pa.table({name: block.rows[name] for name in kept} | added)
 
-        return self._map(model, score, ", ".join([*(f"{name} {types[name]}" for name in kept), schema]), keep)
+        def score_slices(packed: _Packed) -> pa.Table:
+            return pa.concat_tables(map(score, packed.slices()), promote_options="permissive")
+
+        return self._map(model, score_slices, ", ".join([*(f"{name} {types[name]}" for name in kept), schema]), keep)
 
     def sum_by_term(
         self,
