@@ -1,13 +1,16 @@
 """The filters of the similarity join lose no pair, however crowded the terms are."""
 
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force as plain
 from tests.support import assert_same_rows
+from topicmill.functions.arrays import from_matrix
 from topicmill.operators import similar_pairs
 
 
@@ -33,3 +36,25 @@ def test_the_pairs_of_many_copies_come_from_many_tasks(spark):
     by_task = similar_pairs.similar_pairs(texts, "id", 0.8).groupBy(F.spark_partition_id()).count()
     sizes = [size for _, size in by_task.collect()]
     assert sum(sizes) == 300 * 299 / 2 and max(sizes) < sum(sizes) / 4
+
+
+def test_the_cosines_of_long_texts_take_less_memory_than_their_vectors():
+    terms, weights = np.tile(np.arange(2000), (500, 1)), np.random.default_rng(0).random((500, 2000))
+    sides = {"terms_a": terms, "weights_a": weights, "terms_b": terms + 1, "weights_b": weights}
+    pairs = pa.record_batch({name: from_matrix(matrix) for name, matrix in sides.items()})
+    tracemalloc.start()
+    try:
+        cosines, (_, peak) = similar_pairs._dot_products(pairs)["cosine"], tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_allclose(cosines, (weights[:, 1:] * weights[:, :-1]).sum(axis=1))
+    assert peak < pairs.nbytes / 2
+
+
+def test_a_crowd_of_like_sketches_gives_all_its_pairs_in_small_batches():
+    sketch = bytes([16] * similar_pairs.SKETCH_BUCKETS)
+    crowd = pa.record_batch({"vector_id": np.arange(1503), "sketch": [sketch] * 1503})
+    batches = list(similar_pairs._compare_sketches(crowd, [(0, 1), (1, 1501), (1501, 1503)], 0.8))
+    expected = np.column_stack([np.add(np.triu_indices(1500, 1), 1), [1501, 1502]])
+    np.testing.assert_equal([column.to_numpy() for column in pa.Table.from_batches(batches).columns], list(expected))
+    assert max(map(len, batches)) < 300_000

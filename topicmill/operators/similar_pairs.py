@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.functions.arrays import list_offsets, list_rows, list_values
+from topicmill.functions.arrays import list_offsets, list_rows, list_values, row_spans
 from topicmill.functions.numbers import SCORE_DECIMALS, score_level
 from topicmill.operators import tfidf
 from topicmill.operators.blocks import map_blocks, tile_meetings
@@ -42,6 +42,9 @@ _SKETCH_LEVELS = 255
 # The filters use a threshold this much lower, so that floating-point error cannot lose a pair.
 _SAFETY = 1e-6
 
+# A task works on about so many terms of vectors, or holds so many pairs, at a time.
+_ENTRIES_AT_ONCE = 1 << 17
+
 
 def similar_pairs(documents: DataFrame, key: str, threshold: float) -> DataFrame:
     """Pairs (``a``, ``b``, ``cosine``) with ``a.<key>`` < ``b.<key>``.
@@ -73,7 +76,8 @@ def _distinct_vectors(described: DataFrame, threshold: float) -> DataFrame:
     shared = "IF(df > 1, struct(df, xxhash64(term) AS term, occurrences * idf AS weight), NULL)"
 
     def summarise(weights: pa.Array, terms: pa.Array) -> pa.Array:
-        return _summaries(weights, terms, threshold)
+        spans = row_spans(list_offsets(terms), _ENTRIES_AT_ONCE)
+        return pa.concat_arrays([_summaries(weights[a:b], terms[a:b], threshold) for a, b in spans])
 
     return (
         counts.groupBy("vector_id", "copies")
@@ -137,14 +141,23 @@ def _promising_pairs(blocks: DataFrame, threshold: float) -> DataFrame:
 def _compare_sketches(batch: pa.RecordBatch, spans: list, threshold: float) -> Iterator[pa.RecordBatch]:
     sketches = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint8)
     sketches = sketches.reshape(-1, SKETCH_BUCKETS).astype(np.float32)
-    found = [np.empty((0, 2), np.int64)]
+    found, count = [], 0
     for start, stop in spans:
-        if stop - start > 1:
-            bounds = sketches[start:stop] @ sketches[start:stop].T
-            found.append(np.argwhere(bounds >= threshold * _SKETCH_LEVELS**2) + start)
+        step = _ENTRIES_AT_ONCE // (stop - start) + 1
+        for first in range(start, stop - 1, step):
+            bounds = sketches[first : min(first + step, stop)] @ sketches[first:stop].T
+            found.append(np.argwhere(bounds >= threshold * _SKETCH_LEVELS**2) + first)
+            count += len(found[-1])
+            if count >= _ENTRIES_AT_ONCE:
+                yield _named_pairs(batch["vector_id"], found)
+                found, count = [], 0
+    if found:
+        yield _named_pairs(batch["vector_id"], found)
+
+
+def _named_pairs(ids: pa.Array, found: list[np.ndarray]) -> pa.RecordBatch:
     first, second = np.concatenate(found).T
-    ids = batch["vector_id"]
-    yield pa.record_batch({"id_a": ids.take(first[first < second]), "id_b": ids.take(second[first < second])})
+    return pa.record_batch({"id_a": ids.take(first[first < second]), "id_b": ids.take(second[first < second])})
 
 
 def _with_cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -156,13 +169,18 @@ def _with_cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 def _dot_products(pairs: pa.RecordBatch) -> dict[str, np.ndarray]:
-    # Every (pair, term) gets a number of its own, so that a single intersection serves the whole batch.
+    spans = row_spans(list_offsets(pairs["terms_a"]) + list_offsets(pairs["terms_b"]), _ENTRIES_AT_ONCE)
+    return {"cosine": np.concatenate([_sums_over_shared_terms(pairs[start:stop]) for start, stop in spans])}
+
+
+def _sums_over_shared_terms(pairs: pa.RecordBatch) -> np.ndarray:
+    # Every (pair, term) gets a number of its own, so that a single intersection serves all the pairs.
     both = pa.concat_arrays([pairs["terms_a"], pairs["terms_b"]])
     terms, pair = both.flatten().dictionary_encode(), list_rows(both) % len(pairs)
     numbers = np.split(pair * len(terms.dictionary) + terms.indices.to_numpy(), [list_offsets(both)[len(pairs)]])
     _, in_a, in_b = np.intersect1d(*numbers, assume_unique=True, return_indices=True)
     products = list_values(pairs["weights_a"])[in_a] * list_values(pairs["weights_b"])[in_b]
-    return {"cosine": np.bincount(pair[in_a], products, len(pairs))}
+    return np.bincount(pair[in_a], products, len(pairs))
 
 
 def _pair_copies(pairs: DataFrame, described: DataFrame, key: str) -> DataFrame:
