@@ -6,6 +6,7 @@ from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_rows import START, request
@@ -134,3 +135,16 @@ def test_repeated_keys_stay_in_one_shard(spark, output):
     table = ShardedTable(spark, output, ["key"], max_rows=4)
     assert table.publish(spark.range(30).selectExpr("string(greatest(id, 20)) AS key")).count() == 30
     assert table.get("20").count() == 21 and len(table.shards()) == 4
+
+
+def test_large_shards_are_written_by_many_tasks_in_ranges_of_keys(spark, output, monkeypatch):
+    monkeypatch.setattr("topicmill.sources.shards.TASK_BYTES", 20_000)
+    rows = spark.range(3000).selectExpr("string(id) AS key", "sha2(string(id), 512) AS body")
+    table = ShardedTable(spark, output, ["key"], max_rows=2000)
+    assert_same_rows(rows_of(table.publish(rows)), rows_of(rows))
+    folders = [Path(table.location, shard.path).glob("*.parquet") for shard in table.shards()]
+    by_shard = [sorted(pq.read_table(file)["key"].to_pylist() for file in files) for files in folders]
+    by_file = [keys for files in by_shard for keys in files]
+    assert [sum(map(len, files)) for files in by_shard] == [shard.rows for shard in table.shards()] == [1500, 1500]
+    assert [key for keys in by_file for key in keys] == sorted(map(str, range(3000)))
+    assert max(map(len, by_file)) < 400 and table.get("2999").count() == 1

@@ -29,6 +29,9 @@ SHARD_ROWS = 500_000
 # A shard that is over its limit is cut into pieces of this share of it, which leaves them room to grow.
 FILL = 0.75
 
+# A task sorts and writes about so many bytes of Parquet. A larger shard has several files, each of one range of keys.
+TASK_BYTES = 32 << 20
+
 
 class Shard(NamedTuple):
     """It owns the keys from ``first_key`` to before the next shard's. One without rows has no ``path``."""
@@ -140,8 +143,9 @@ class ShardedTable(SnapshotTable):
             if len(pieces) == 1:
                 draft.move("rows", f"{self.location}/{folder}/_shard=0")
             elif pieces:
-                tasks = min(max(self.spark.sparkContext.defaultParallelism, math.ceil(count / max_rows)), len(pieces))
-                dealt = stored.withColumn("_shard", self.owner(pieces)).repartitionById(tasks, "_shard")
+                needed = math.ceil(max(count / max_rows, draft.total_bytes() / TASK_BYTES))
+                tasks = max(min(self.spark.sparkContext.defaultParallelism, len(pieces)), needed)
+                dealt = stored.repartitionByRange(tasks, *self.keys).withColumn("_shard", self.owner(pieces))
                 in_order = dealt.sortWithinPartitions("_shard", *self.keys)
                 in_order.write.partitionBy("_shard").parquet(f"{self.location}/{folder}")
 
