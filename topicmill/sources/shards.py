@@ -143,10 +143,7 @@ class ShardedTable(SnapshotTable):
             if len(pieces) == 1:
                 draft.move("rows", f"{self.location}/{folder}/_shard=0")
             elif pieces:
-                needed = math.ceil(max(count / max_rows, draft.total_bytes() / TASK_BYTES))
-                tasks = max(min(self.spark.sparkContext.defaultParallelism, len(pieces)), needed)
-                dealt = stored.repartitionByRange(tasks, *self.keys).withColumn("_shard", self.owner(pieces))
-                in_order = dealt.sortWithinPartitions("_shard", *self.keys)
+                in_order = self._deal(stored, pieces, draft.total_bytes()).sortWithinPartitions("_shard", *self.keys)
                 in_order.write.partitionBy("_shard").parquet(f"{self.location}/{folder}")
 
         paths = (f"{folder}/_shard={number}" if piece.rows else None for number, piece in enumerate(pieces))
@@ -155,6 +152,14 @@ class ShardedTable(SnapshotTable):
         version, paths = latest.version + 1 if latest else 1, [shard.path for shard in shards if shard.rows]
         return Snapshot(version, label, rows.schema.jsonValue(), paths, details, layout=layout)
 
+    def _deal(self, rows: DataFrame, shards: list[Shard], total_bytes: int) -> DataFrame:
+        """The rows with their ``_shard``, in tasks of bounded size. Shards that all fit a task stay in one file."""
+        sizes, needed = [shard.rows for shard in shards], total_bytes / TASK_BYTES
+        tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(needed))
+        if max(sizes) * needed > sum(sizes):
+            return rows.repartitionByRange(tasks, *self.keys).withColumn("_shard", self.owner(shards))
+        return rows.withColumn("_shard", self.owner(shards)).repartitionById(min(tasks, len(shards)), "_shard")
+
     @contextmanager
     def _draft(self, rows: DataFrame) -> Iterator[tuple[Folder, DataFrame, int]]:
         """The rows written once and counted. They lie beside the table, so that a lone shard need only be moved."""
