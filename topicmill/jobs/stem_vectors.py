@@ -18,7 +18,7 @@ from topicmill.operators.posts import post_stems
 from topicmill.operators.skew import fits_broadcast, lookup_join
 from topicmill.sources.snapshots import SnapshotTable
 from topicmill.sources.tables import POST_FILES, fingerprint
-from topicmill.sources.workspace import materialize
+from topicmill.sources.workspace import materialize, release
 
 _VECTOR_COLUMNS = (
     "file_path string, folder string, "
@@ -59,7 +59,11 @@ class StemVectors:
         """Further posts, weighed by the vocabulary that was published under ``model`` with this label."""
         saved = SnapshotTable(files.sparkSession, f"{model}/vocabulary")
         vocabulary = saved.read(saved.find(label))
-        return cls(label, vocabulary, materialize(weigh_stems(count_stems(files), vocabulary)))
+        # Stemming and weighing in one task would take two Python workers for every core, and both would stay.
+        bags = materialize(count_stems(files))
+        vectors = materialize(weigh_stems(bags, vocabulary))
+        release(bags)
+        return cls(label, vocabulary, vectors)
 
     @property
     def non_zero(self) -> DataFrame:
